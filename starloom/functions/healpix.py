@@ -74,7 +74,7 @@ def disc_cover(discs: DataFrame, order: int | Sql = LAYOUT_ORDER) -> DataFrame:
                   (2 * {side} - ring) / (1.5D * {side}))""",
         _cosine="""(cos(radians(reach)) - _z * sin(radians(center_dec)))
                    / (sqrt(1 - _z * _z) * cos(radians(center_dec)))""",
-        _half_arc="if(reach = 180, 180, degrees(acos(greatest(-1, least(_cosine, 1)))))",
+        _half_arc="CASE WHEN reach = 180 OR _cosine <= -1 THEN 180 WHEN _cosine <= 1 THEN degrees(acos(_cosine)) END",
         cell_dec="degrees(asin(_z))",
         spacing="90 / _per_quarter",
         phase=f"if(_per_quarter < {side} OR (ring - {side}) % 2 = 0, 0.5D, 0)",

@@ -6,13 +6,16 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.paths import IMAGE_SUFFIX, base_name, has_suffix, stem
+from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, has_suffix, stem
 from starloom.plans.session import split_skewed_joins
 from starloom.sources.storage import current_edition, locate
 from starloom.sources.tables import BINARY_FILES, read_parquet
 
 PACKED_SUFFIX = ".parquet"
+
+# Spark hides names that start like this. They are bookkeeping, unless they end like a data file.
 HIDDEN_PREFIXES = ("_", ".")
+DATA_SUFFIXES = (IMAGE_SUFFIX, CATALOG_SUFFIX, SOLUTION_SUFFIX, ".csv", ".txt")
 
 # Spark starts a task for every few dozen files, however small they are.
 TASKS_PER_CORE = 2
@@ -51,12 +54,12 @@ def image_listing(files: DataFrame) -> DataFrame:
 
 
 def _passed_over(spark: SparkSession, location: str, suffix: str) -> DataFrame:
-    """The files that Spark's scan silently skips: empty ones, and those asked for that it takes for hidden."""
+    """The files that Spark's scan silently skips: empty ones, and data files that it takes for hidden."""
 
     def is_passed_over(file: fs.FileInfo) -> bool:
-        if not (file.is_file and file.base_name.endswith(suffix)):
-            return False
-        return bool(suffix) if file.base_name.startswith(HIDDEN_PREFIXES) else file.size == 0
+        name = file.base_name
+        skipped = name.endswith(DATA_SUFFIXES) if name.startswith(HIDDEN_PREFIXES) else file.size == 0
+        return file.is_file and name.endswith(suffix) and skipped
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = locate(location)
