@@ -35,6 +35,6 @@ def cube_at(point: Sequence[Sql], side: float) -> Sql:
 def with_touched_cubes(frame: DataFrame, low: Sequence[Sql], high: Sequence[Sql], side: float) -> DataFrame:
     """One row per row and `cube` that the box from `low` to `high` touches. Boxes are no larger than a cube."""
     corners = ", ".join(pack(corner) for corner in product(("0L", "1L"), repeat=3))
-    spans = pin(define(frame, low_cube=cube_at(low, side), high_cube=cube_at(high, side)), "low_cube", "high_cube")
+    spans = pin(frame, low_cube=cube_at(low, side), high_cube=cube_at(high, side))
     touched = define(spans, corner=f"explode(array({corners}))").where("corner & (high_cube - low_cube) = corner")
     return define(touched, cube="low_cube + corner").drop("low_cube", "high_cube", "corner")

@@ -22,34 +22,9 @@ def with_cell(
     """Add the number of the cell that holds each position. The order may differ from row to row."""
     if isinstance(order, int) and not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}.")
-    side = f"shiftleft(1L, {order})"
-    return define(
-        frame,
-        _turn=f"pmod(360 - {ra}, 360) / 90",
-        _z=f"cos(radians(90 - {dec}))",
-        _belt="abs(_z) <= 2 / 3",
-        _quarter="least(floor(_turn), 3)",
-        _from_pole=f"if(_belt, 0, {side} * sqrt(6) * sin(radians(90 - abs({dec})) / 2))",
-        # The two families of cell edges, each counted up to the position.
-        _rising=f"""if(_belt, floor({side} * (0.5D + _turn) - {side} * 0.75D * _z),
-                       least(floor((_turn - _quarter) * _from_pole), {side} - 1))""",
-        _falling=f"""if(_belt, floor({side} * (0.5D + _turn) + {side} * 0.75D * _z),
-                        least(floor((1 - (_turn - _quarter)) * _from_pole), {side} - 1))""",
-        _face=f"""CASE WHEN NOT _belt THEN if(_z > 0, _quarter, _quarter + 8)
-                       WHEN _rising >> {order} = _falling >> {order} THEN (_rising >> {order}) | 4
-                       WHEN _rising < _falling THEN _rising >> {order}
-                       ELSE (_falling >> {order}) + 8 END""",
-        _ix=f"CASE WHEN _belt THEN _falling & ({side} - 1) WHEN _z > 0 THEN {side} - 1 - _falling ELSE _rising END",
-        _iy=f"if(_belt OR _z > 0, {side} - 1 - (_rising & ({side} - 1)), _falling)",
-        # Both coordinates share one word while their bits are spread apart for interleaving.
-        _both="_ix | (_iy << 32)",
-        _bytes=f"(_both | (_both << 8)) & {0x00FF00FF00FF00FF}",
-        _nibbles=f"(_bytes | (_bytes << 4)) & {0x0F0F0F0F0F0F0F0F}",
-        _pairs=f"(_nibbles | (_nibbles << 2)) & {0x3333333333333333}",
-        _bits=f"(_pairs | (_pairs << 1)) & {0x5555555555555555}",
-        # Declared never null, or a join on the cell would compute all of this again as a null check.
-        **{name: f"coalesce((_face << 2 * {order}) | ((_bits | (_bits >> 31)) & {0xFFFFFFFF}), -1)"},
-    )
+    turn, z = _wrapped(f"((360 - {ra}) / 90)", 4), f"cos(radians(90 - {dec}))"
+    from_pole = f"sqrt(6) * sin(radians(90 - abs({dec})) / 2)"
+    return define(frame, _turn=turn, _z=z, _from_pole=from_pole, **_cell_steps(name, order, "_turn", "_z", "_from_pole"))
 
 
 def ancestor(cell: Sql, order: int | Sql, coarser_order: int | Sql) -> Sql:
@@ -63,32 +38,73 @@ def disc_cover(discs: DataFrame, order: int | Sql = LAYOUT_ORDER) -> DataFrame:
     Adds hid and the cell's centre (cell_ra, cell_dec). Centres lie on rings of equal declination, so
     the cover is one arc per ring: the centres within the radius plus that of a cell.
     """
-    side = f"shiftleft(1L, {order})"
-    reaching = define(discs, reach=f"least(search_radius + {CELL_RADIUS_SCALE}D / {side}, 180)")
-    first_ring = f"greatest(floor({_ring_at('least(center_dec + reach, 90)', side)}), 1)"
-    last_ring = f"least(ceil({_ring_at('greatest(center_dec - reach, -90)', side)}), 4 * {side} - 1)"
-    arcs = define(
-        define(reaching, ring=f"explode(sequence({first_ring}, {last_ring}))"),
-        _per_quarter=f"least(ring, {side}, 4 * {side} - ring)",
-        _z=f"""if(_per_quarter < {side}, sign(2 * {side} - ring) * (1 - pow(_per_quarter / {side}, 2) / 3),
+    side = _side(order)
+    reach = f"least(search_radius + {CELL_RADIUS_SCALE}D / {side}, 180)"
+    banded = define(discs, top=f"least(center_dec + {reach}, 90)", bottom=f"greatest(center_dec - {reach}, -90)", reach=reach)
+    first_ring = f"greatest(floor({_ring_at('top', side)}), 1)"
+    last_ring = f"least(ceil({_ring_at('bottom', side)}), 4 * {side} - 1)"
+    per_quarter = f"least(ring, {side}, 4 * {side} - ring)"
+    arcs = pin(
+        define(banded, ring=f"explode(sequence({first_ring}, {last_ring}))"),
+        _z=f"""if({per_quarter} < {side}, sign(2 * {side} - ring) * (1 - pow({per_quarter} / {side}, 2) / 3),
                   (2 * {side} - ring) / (1.5D * {side}))""",
-        _cosine="""(cos(radians(reach)) - _z * sin(radians(center_dec)))
-                   / (sqrt(1 - _z * _z) * cos(radians(center_dec)))""",
-        _half_arc="CASE WHEN reach = 180 OR _cosine <= -1 THEN 180 WHEN _cosine <= 1 THEN degrees(acos(_cosine)) END",
-        cell_dec="degrees(asin(_z))",
-        spacing="90 / _per_quarter",
-        phase=f"if(_per_quarter < {side} OR (ring - {side}) % 2 = 0, 0.5D, 0)",
-        _middle="pmod(360 - center_ra, 360) / spacing - phase",
-        first_slot="ceil(_middle - _half_arc / 90 * _per_quarter)",
-        last_slot="least(floor(_middle + _half_arc / 90 * _per_quarter), first_slot + 4 * _per_quarter - 1)",
+        _phase=f"if({per_quarter} < {side} OR (ring - {side}) % 2 = 0, 0.5D, 0)",
+        _middle=f"pmod(360 - center_ra, 360) / 90 * {per_quarter} - _phase",
+        _cosine="(cos(radians(reach)) - _z * sin(radians(center_dec))) / (sqrt(1 - _z * _z) * cos(radians(center_dec)))",
+        _half_arc=f"if(reach = 180, 2, degrees(acos(greatest(_cosine, -1))) / 90) * {per_quarter}",
+        ring_z="_z",
+        per_quarter=per_quarter,
+        first_place="ceil(_middle - _half_arc) + _phase",
+        n_cells=f"if(isnan(_half_arc), 0, least(floor(_middle + _half_arc) - ceil(_middle - _half_arc) + 1, 4 * {per_quarter}))",
+    )
+    cells = define(
+        define(arcs, slot="explode(if(n_cells > 0, sequence(0, int(n_cells) - 1), NULL))"),
+        _turn=_wrapped("((first_place + slot) / per_quarter)", 4),
+        cell_ra="360 - 90 * _turn",
+        cell_dec="degrees(asin(ring_z))",
+        **_cell_steps("hid", order, "_turn", "ring_z", f"(per_quarter / {side})"),
     )
-    filled = pin(arcs, "first_slot", "last_slot").where("first_slot <= last_slot")
-    slots = define(filled, slot="explode(sequence(first_slot, last_slot))")
-    centres = define(slots, cell_ra="pmod(360 - (slot + phase) * spacing, 360)")
-    return with_cell(centres.select(*discs.columns, "cell_ra", "cell_dec"), "cell_ra", "cell_dec", order=order)
+    return cells.drop("top", "bottom", "reach", "ring", "ring_z", "per_quarter", "first_place", "n_cells", "slot")
+
+
+def _cell_steps(name: str, order: int | Sql, turn: Sql, z: Sql, from_pole: Sql) -> dict[str, Sql]:
+    """The steps to a cell number from longitude in quarter turns, height z, and sqrt(3 * (1 - |z|))."""
+    side, belt, quarter = _side(order), f"abs({z}) <= 2 / 3", f"least(floor({turn}), 3)"
+    face = f"""CASE WHEN NOT {belt} THEN {quarter} + if({z} > 0, 0, 8)
+                    WHEN _rising >> {order} = _falling >> {order} THEN (_rising >> {order}) | 4
+                    WHEN _rising < _falling THEN _rising >> {order}
+                    ELSE (_falling >> {order}) + 8 END"""
+    ix = f"CASE WHEN {belt} THEN _falling & ({side} - 1) WHEN {z} > 0 THEN {side} - 1 - _falling ELSE _rising END"
+    iy = f"if({belt} OR {z} > 0, {side} - 1 - (_rising & ({side} - 1)), _falling)"
+    return {
+        # The two families of cell edges, each counted up to the position.
+        "_rising": f"""floor(if({belt}, {side} * (0.5D + {turn}) - {side} * 0.75D * {z},
+                                least({side} * ({turn} - {quarter}) * {from_pole}, {side} - 1)))""",
+        "_falling": f"""floor(if({belt}, {side} * (0.5D + {turn}) + {side} * 0.75D * {z},
+                                 least({side} * (1 - ({turn} - {quarter})) * {from_pole}, {side} - 1)))""",
+        # Both coordinates within the base cell share one word while their bits are spread apart for interleaving.
+        "_both": f"({ix}) | ({iy} << 32)",
+        "_nibbles": _spread(_spread("_both", 8, 0x00FF00FF00FF00FF), 4, 0x0F0F0F0F0F0F0F0F),
+        "_bits": _spread(_spread("_nibbles", 2, 0x3333333333333333), 1, 0x5555555555555555),
+        # Declared never null, or a join on the cell would compute all of this again as a null check.
+        name: f"coalesce((({face}) << 2 * {order}) | ((_bits | (_bits >> 31)) & {0xFFFFFFFF}), -1)",
+    }
+
+
+def _spread(word: Sql, shift: int, mask: int) -> Sql:
+    return f"(({word} | ({word} << {shift})) & {mask})"
+
+
+def _side(order: int | Sql) -> Sql:
+    """The number of cells along one side of a base cell."""
+    return f"{2**order}L" if isinstance(order, int) else f"shiftleft(1L, {order})"
+
+
+def _wrapped(value: Sql, period: int) -> Sql:
+    return f"{value} - {period} * floor({value} / {period})"
 
 
 def _ring_at(dec: Sql, side: Sql) -> Sql:
     """The ring number of a declination, with a fraction between rings; 0 is the north pole."""
     z = f"sin(radians({dec}))"
-    return f"{side} * (2 - if(abs({z}) <= 2 / 3, 1.5D * {z}, sign({z}) * (2 - sqrt(3 * (1 - abs({z}))))))"
+    return f"{side} * (2 - if(abs({z}) <= 2 / 3, 1.5D * {z}, sign({dec}) * (2 - sqrt(3 * (1 - abs({z}))))))"

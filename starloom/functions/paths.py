@@ -41,7 +41,7 @@ def with_named_region(files: DataFrame) -> DataFrame:
     def field(group: int) -> Sql:
         return f"regexp_extract({base_name()}, r'{REGION_NAME}', {group})"
 
-    named = define(
+    named = pin(
         files,
         _ra=f"try_cast({field(2)} AS double)",
         _dec=f"try_cast({field(3)} AS double)",
@@ -52,4 +52,4 @@ def with_named_region(files: DataFrame) -> DataFrame:
         center_dec="if(_good, _dec, NULL)",
         radius="if(_good, _radius, NULL)",
     )
-    return define(pin(named, "stem", "center_ra", "center_dec", "radius"), search_radius=padded("radius"))
+    return define(named, search_radius=padded("radius"))

@@ -42,7 +42,7 @@ def direction(x: Sql, y: Sql, z: Sql, ra_origin: Sql = "0") -> tuple[Sql, Sql]:
     """The (ra, dec) that a vector of any length points to, with its x axis at `ra_origin`."""
     return (
         f"pmod({ra_origin} + degrees(atan2({y}, {x})), 360)",
-        f"degrees(atan2({z}, hypot({x}, {y})))",
+        f"degrees(atan2({z}, sqrt({x} * {x} + {y} * {y})))",
     )
 
 

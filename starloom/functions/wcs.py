@@ -43,33 +43,30 @@ def plane_to_pixel(u: Sql, v: Sql) -> tuple[Sql, Sql]:
 def plane_to_sky(frame: DataFrame, u: Sql, v: Sql, ra: str = "ra", dec: str = "dec") -> DataFrame:
     """Add the sky position of a plane point; null if it is not finite or lies beyond the SIN horizon."""
     longitude, latitude = direction("_outward", "_east", "_up", ra_origin="crval1")
-    placed = define(
+    # 1 under TAN; NaN for a point that is not finite or is beyond the horizon.
+    depth = "sqrt(1 - int(NOT is_tan) * (_east * _east + _north * _north))"
+    return pin(
         frame,
         _east=f"radians({u})",
         _north=f"radians({v})",
-        _depth=f"""CASE WHEN is_tan THEN if({finite("_east", "_north")}, 1D, NULL)
-                        WHEN _east * _east + _north * _north <= 1 THEN sqrt(1 - (_east * _east + _north * _north))
-                   END""",
-        _outward="_depth * cos(radians(crval2)) - _north * sin(radians(crval2))",
-        _up="_depth * sin(radians(crval2)) + _north * cos(radians(crval2))",
-        **{ra: longitude, dec: latitude},
+        _outward=f"{depth} * cos(radians(crval2)) - _north * sin(radians(crval2))",
+        _up=f"{depth} * sin(radians(crval2)) + _north * cos(radians(crval2))",
+        **{ra: f"nanvl({longitude}, NULL)", dec: f"nanvl({latitude}, NULL)"},
     )
-    return pin(placed, ra, dec)
 
 
 def sky_to_plane(frame: DataFrame, ra: Sql, dec: Sql, u: str = "u", v: str = "v") -> DataFrame:
     """Add the plane coordinates of a sky position; null on the far half of the sky."""
-    projected = define(
+    divisor = "CASE WHEN _depth > 0 THEN if(is_tan, _depth, 1D) END"
+    return pin(
         frame,
         _outward=f"cos(radians({dec})) * cos(radians({ra} - crval1))",
         _depth=f"sin(radians({dec})) * sin(radians(crval2)) + _outward * cos(radians(crval2))",
-        _divisor="CASE WHEN _depth > 0 THEN if(is_tan, _depth, 1D) END",
         **{
-            u: f"degrees(cos(radians({dec})) * sin(radians({ra} - crval1))) / _divisor",
-            v: f"degrees(sin(radians({dec})) * cos(radians(crval2)) - _outward * sin(radians(crval2))) / _divisor",
+            u: f"degrees(cos(radians({dec})) * sin(radians({ra} - crval1))) / {divisor}",
+            v: f"degrees(sin(radians({dec})) * cos(radians(crval2)) - _outward * sin(radians(crval2))) / {divisor}",
         },
     )
-    return pin(projected, u, v)
 
 
 def pixel_to_sky(frame: DataFrame, x: Sql, y: Sql, ra: str = "ra", dec: str = "dec") -> DataFrame:
@@ -91,5 +88,5 @@ def with_sky_disc(frames: DataFrame) -> DataFrame:
     """
     centred = pixel_to_sky(frames, *MIDPOINT, "center_ra", "center_dec")
     cornered = pixel_to_sky(centred, "0", "0", "corner_ra", "corner_dec")
-    measured = define(cornered, radius=great_circle_distance("center_ra", "center_dec", "corner_ra", "corner_dec"))
-    return define(pin(measured, "radius"), search_radius=padded("radius")).drop("corner_ra", "corner_dec")
+    measured = pin(cornered, radius=great_circle_distance("center_ra", "center_dec", "corner_ra", "corner_dec"))
+    return define(measured, search_radius=padded("radius")).drop("corner_ra", "corner_dec")

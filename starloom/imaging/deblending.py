@@ -20,7 +20,7 @@ def deblend(sources: DataFrame) -> DataFrame:
     """
     find_peaks = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")
     large = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
-    blends = pin(large.select("path", "source_no", "pixels", find_peaks("pixels").alias("peaks")), "peaks")
+    blends = pin(large.select("path", "source_no", "pixels", find_peaks("pixels").alias("leaves")), peaks="leaves")
     pixels = blends.where("size(peaks) > 1").selectExpr("path", "source_no", "peaks", "inline(pixels)")
     nearest = """array_min(transform(peaks, peak ->
                      struct(pow(x - peak.peak_x, 2) + pow(y - peak.peak_y, 2), peak.peak_y, peak.peak_x)))"""

@@ -26,14 +26,12 @@ def near_join(
     """
     reach = 1.001 * chord(arcsec / ARCSEC_PER_DEGREE)
     side = max(CUBE_SIDE_IN_RADII * reach, SMALLEST_SIDE)
-    position = unit_vector("near_ra", "near_dec")
+    position = dict(zip(("near_x", "near_y", "near_z"), unit_vector("near_ra", "near_dec")))
     low = [f"{coordinate} - {double(reach)}" for coordinate in position]
     high = [f"{coordinate} + {double(reach)}" for coordinate in position]
-    return define(points, home_cube=cube_at(unit_vector(), side)).join(
-        shuffled(with_touched_cubes(partners, low, high, side)),
-        F.expr(f"home_cube = cube AND {SEPARATION} <= {double(arcsec)} AND ({condition})"),
-        how,
-    ).drop("cube")
+    visitors = with_touched_cubes(define(partners, **position), low, high, side).drop(*position)
+    close = F.expr(f"home_cube = cube AND {SEPARATION} <= {double(arcsec)} AND ({condition})")
+    return define(points, home_cube=cube_at(unit_vector(), side)).join(shuffled(visitors), close, how).drop("cube")
 
 
 def plane_join(points: DataFrame, partners: DataFrame, key: str, radius: float, side: float) -> DataFrame:

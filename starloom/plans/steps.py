@@ -23,14 +23,18 @@ def define(frame: DataFrame, **columns: Sql) -> DataFrame:
     return extended.drop(*intermediate) if intermediate else extended
 
 
-def pin(frame: DataFrame, *names: str) -> DataFrame:
-    """Have costly columns computed once, here.
+def pin(frame: DataFrame, **columns: Sql) -> DataFrame:
+    """As `define`, for costly columns that must be computed once, here. They may use intermediates, not each other.
 
     Catalyst pushes a filter below a projection by pasting the projection's formulas into it, which
     repeats the work and can outgrow code generation. It never does so through a generator.
     """
-    listed = ", ".join(names)
-    return frame.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    intermediate = {name: sql for name, sql in columns.items() if name.startswith("_")}
+    results = ", ".join(f"{sql} AS {name}" for name, sql in columns.items() if name not in intermediate)
+    if not intermediate:
+        return frame.selectExpr("*", f"inline(array(struct({results})))")
+    prepared = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in intermediate.items()))
+    return prepared.selectExpr(f"* EXCEPT ({', '.join(intermediate)})", f"inline(array(struct({results})))")
 
 
 def summarise(frame: DataFrame, keys: Sequence[str], **measures: Sql) -> DataFrame:

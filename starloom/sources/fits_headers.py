@@ -54,14 +54,15 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     card counts, and a value that is absent or unreadable is null.
     """
     wanted = ", ".join(f"'{keyword}'" for keyword in KEYWORDS)
-    indexed = define(
+    indexed = pin(
         _with_header_text(files, content),
         _last_first=f"reverse(filter({_cards()}, card -> {_keyword('card')} IN ({wanted})))",
         _keywords=f"transform(_last_first, card -> {_keyword('card')})",
         _present="array_distinct(_keywords)",
         _counting="transform(_present, keyword -> _last_first[int(array_position(_keywords, keyword)) - 1])",
-        texts=f"map_from_arrays(_present, transform(_counting, card -> {_value('card')}))",
-        numbers=f"transform_values(texts, (keyword, text) -> {_number('text')})",
+        _texts=f"map_from_arrays(_present, transform(_counting, card -> {_value('card')}))",
+        texts="_texts",
+        numbers=f"transform_values(_texts, (keyword, text) -> {_number('text')})",
         data_offset=f"ceil((length(nullif(header, '')) + {CARD_BYTES}) / {BLOCK_BYTES}) * {BLOCK_BYTES}",
     )
     values = {
@@ -72,7 +73,7 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
         "bscale": "coalesce(numbers['BSCALE'], 1)",
         "bzero": "coalesce(numbers['BZERO'], 0)",
     }
-    typed = pin(define(pin(indexed, "texts", "numbers"), **values), *values)
+    typed = pin(indexed, **values)
     missing = " ".join(
         f"WHEN NOT ({_has(name + '1')} AND {_has(name + '2')}) THEN 'no_{name.lower()}'"
         for name in ("CTYPE", "CRVAL", "CRPIX")
@@ -100,7 +101,7 @@ def _with_header_text(files: DataFrame, content: str) -> DataFrame:
         return f"get(regexp_extract_all(decode({data}, 'ISO-8859-1'), r'{HEADER}', 1), 0)"
 
     text = f"coalesce({search(f'substring({content}, 1, {USUAL_HEADER_BYTES})')}, {search(content)}, '')"
-    return pin(define(files, header=text), "header")
+    return pin(files, header=text)
 
 
 def _cards() -> Sql:

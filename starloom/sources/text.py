@@ -64,12 +64,12 @@ def parse_solutions(files: DataFrame) -> DataFrame:
         card = rf"(?<![^\r\n]){name.upper()} *= *({DECIMAL}) */ *{comment}"
         return f"double(try_element_at(regexp_extract_all(content, r'{card}', 1), -1))"
 
-    values = define(files, **{name: last_value(name, comment) for name, comment in SOLUTION_CARDS.items()})
+    values = pin(files, **{name: last_value(name, comment) for name, comment in SOLUTION_CARDS.items()})
     complete = " AND ".join(f"{name} IS NOT NULL" for name in SOLUTION_CARDS)
-    return define(pin(values.drop("content"), *SOLUTION_CARDS), complete=complete)
+    return define(values.drop("content"), complete=complete)
 
 
 def _parse_numbers(lines: DataFrame, grammar: str, fields: Sql, columns: Sequence[str]) -> DataFrame:
-    judged = pin(define(lines, good=f"line RLIKE r'{grammar}'"), "good")
+    judged = pin(lines, good=f"line RLIKE r'{grammar}'")
     numbers = {name: f"double(_fields[{index}])" for index, name in enumerate(columns)}
     return define(judged, _fields=f"if(good, {fields}, NULL)", **numbers)
