@@ -7,7 +7,7 @@ from starloom.calibration.observations import KEY, Observations
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, POINTING_ERROR
 from starloom.functions.wcs import MATRIX_COLUMNS
 from starloom.operators.clipping import clipped_mean
-from starloom.operators.least_squares import solve_normal_equations
+from starloom.operators.least_squares import covariance, plane_moments, solve_normal_equations, with_plane_fits
 from starloom.operators.near import plane_join
 from starloom.plans.steps import Sql, define, summarise
 
@@ -15,8 +15,6 @@ MAX_SHIFT_ARCSEC = round(POINTING_ERROR * ARCSEC_PER_DEGREE)
 TRUSTED_VOTES = 5
 
 MIN_LINEAR_PAIRS = 6
-# Pixels lie on one line if the variance across it is below this share of the variance along it.
-COLLINEAR = "1e-12"
 
 INSTRUMENT = ("band", "qrunid")
 DISTORTION_DEGREE = 3
@@ -82,25 +80,20 @@ def fit_linear_wcs(observations: Observations) -> DataFrame:
     a fit of the stars' coordinates, without subtracting large, nearly equal sums.
     """
     moments = summarise(
-        define(observations.best_pairs, dx="xwin_image - crpix1", dy="ywin_image - crpix2"),
+        observations.best_pairs,
         [KEY, *MATRIX_COLUMNS],
         n_pairs="count(*)",
-        **{f"mean_{axis}": f"avg(d{axis})" for axis in "xyuv"},
-        **{a + b: f"covar_pop(d{a}, d{b})" for a, b in ("xx", "xy", "yy", "xu", "yu", "uu", "xv", "yv", "vv")},
+        **plane_moments("xwin_image - crpix1", "ywin_image - crpix2", {"u": "du", "v": "dv"}),
+        **{f"{axis}_variance": f"var_pop(d{axis})" for axis in "uv"},
     )
-    fits = moments.where(f"n_pairs >= {MIN_LINEAR_PAIRS} AND xx * yy - xy * xy > {COLLINEAR} * pow(xx + yy, 2)")
-    for axis in "uv":
-        per_x, per_y = f"{axis}_per_x", f"{axis}_per_y"
-        fitted = {
-            per_x: f"(yy * x{axis} - xy * y{axis}) / (xx * yy - xy * xy)",
-            per_y: f"(xx * y{axis} - xy * x{axis}) / (xx * yy - xy * xy)",
-            f"shift_{axis}": f"mean_{axis} - {per_x} * mean_x - {per_y} * mean_y",
-            f"rms_{axis}": f"sqrt(greatest({axis}{axis} - {per_x} * x{axis} - {per_y} * y{axis}, 0))",
-        }
-        fits = define(fits, **fitted)
     slopes = ("u_per_x", "u_per_y", "v_per_x", "v_per_y")
-    matrix = (f"{name} + {slope} / {ARCSEC_PER_DEGREE} AS {name}" for name, slope in zip(MATRIX_COLUMNS, slopes))
-    return fits.selectExpr(KEY, "n_pairs", *matrix, "shift_u", "shift_v", "rms_u", "rms_v")
+    return with_plane_fits(moments.where(f"n_pairs >= {MIN_LINEAR_PAIRS}"), "uv").selectExpr(
+        KEY,
+        "n_pairs",
+        *(f"{name} + {slope} / {ARCSEC_PER_DEGREE} AS {name}" for name, slope in zip(MATRIX_COLUMNS, slopes)),
+        *(f"{a}_at_origin AS shift_{a}" for a in "uv"),
+        *(f"sqrt(greatest({a}_variance - {a}_per_x * {a}_x - {a}_per_y * {a}_y, 0)) AS rms_{a}" for a in "uv"),
+    )
 
 
 def fit_distortion(observations: Observations) -> DataFrame:
@@ -110,9 +103,7 @@ def fit_distortion(observations: Observations) -> DataFrame:
     """
     terms = powers(DISTORTION_DEGREE)
     sums = {f"sum_{i}_{j}": f"sum({monomial(i, j)})" for i, j in powers(2 * DISTORTION_DEGREE)}
-    moments = {
-        f"{axis}_{i}_{j}": f"count(*) * covar_pop(d{axis}, {monomial(i, j)})" for axis in "uv" for i, j in terms
-    }
+    moments = {f"{d}_{i}_{j}": f"count(*) * {covariance(d, monomial(i, j))}" for d in ("du", "dv") for i, j in terms}
     pairs = define(_instrument_pairs(observations), **DETECTOR_PLACE)
     per_exposure = summarise(pairs, [*INSTRUMENT, KEY], n_pairs="count(*)", **sums, **moments)
     totals = summarise(per_exposure, INSTRUMENT, **{name: f"sum({name})" for name in ("n_pairs", *sums, *moments)})

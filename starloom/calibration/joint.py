@@ -11,14 +11,15 @@ exposure, instrument or object, so no task ever holds a group.
 """
 
 import logging
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.calibration.astrometry import (
-    COLLINEAR,
     DETECTOR_PLACE,
     DISTORTION_DEGREE,
+    INSTRUMENT,
     MIN_DISTORTION_PAIRS,
     MIN_LINEAR_PAIRS,
     monomial,
@@ -27,33 +28,36 @@ from starloom.calibration.astrometry import (
 from starloom.calibration.frames import field_groups
 from starloom.calibration.matching import MATCH_ARCSEC, with_position, with_star_plane
 from starloom.calibration.observations import KEY, Observations
-from starloom.functions.sphere import ARCSEC_PER_DEGREE, direction, unit_vector
+from starloom.functions.numbers import double
+from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
 from starloom.operators.friends import friends_of_friends
-from starloom.operators.least_squares import solve_normal_equations
+from starloom.operators.least_squares import (
+    PLANE_PARTS,
+    covariance,
+    plane_moments,
+    solve_normal_equations,
+    with_plane_fits,
+)
 from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import define, summarise
+from starloom.plans.steps import Sql, define, summarise
 
 log = logging.getLogger(__name__)
 
 # A catalogue position counts as much as this many detections.
 CATALOG_WEIGHT = 10
 
-MAX_PASSES = 20
+MAX_PASSES = 30
 # The fit has settled when a pass moves the objects by less than this in the root mean square.
-SETTLED_ARCSEC = 0.005
+SETTLED_ARCSEC = 0.003
+# Objects are moved a little past their best place. Overlapping exposures drag each other, and this makes up for it.
+OVERRELAXATION = 1.15
 
 OBJECT = ["catalogued", "object_id"]
-AXES = ("vx", "vy", "vz")
+MOVE = [f"move_{axis}" for axis in AXES]
 CURVED = {f"curve_{i}_{j}": monomial(i, j) for i, j in powers(DISTORTION_DEGREE) if i + j > 1}
-# Per exposure, these three are orthonormal over its ties and span the affine maps.
-BASIS = {"level": "1D", "first": "first_axis", "second": "second_axis"}
-BASIS_AT_PQ = {
-    "first_axis": "(p - mean_p) / sqrt(pp)",
-    "second_axis": "(q - mean_q - pq / pp * (p - mean_p)) / sqrt(qq - pq * pq / pp)",
-}
+
 # The directions of u and v in space. An object's move is kept as a vector, as frames around a pole face all ways.
-EAST = ("-sin(radians(crval1))", "cos(radians(crval1))", "0")
-NORTH = unit_vector("crval1", "crval2 + 90")
+HEADINGS = {"u": unit_vector("crval1 + 90", "0"), "v": unit_vector("crval1", "crval2 + 90")}
 
 
 def joint_astrometry(observations: Observations) -> DataFrame:
@@ -63,113 +67,135 @@ def joint_astrometry(observations: Observations) -> DataFrame:
     after the joint fit, and rms_internal the scatter about the other sightings of the same objects. An
     exposure with too few catalogue stars has status too_few_stars and no solution.
     """
-    ties = _orthogonalised(_ties(observations))
-    moves = summarise(ties, OBJECT, **{f"move_{axis}": "max(0D)" for axis in AXES})
-    for _ in range(MAX_PASSES):
-        fitted = checkpoint(_fit_corrections(ties, moves))
-        moves = stash(_fit_objects(fitted))
-        if (summarise(moves, [], rms="sqrt(avg(step_squared))").first().rms or 0) < SETTLED_ARCSEC:
+    ties = _ties(observations)
+    designs = stash(_designs(ties))
+    aimed = define(ties, **dict.fromkeys(MOVE, "0D"))
+    for number in range(MAX_PASSES):
+        models = stash(_fit_models(aimed, designs))
+        objects = stash(_fit_objects(_corrected(aimed, models), OVERRELAXATION if number else 1))
+        if (summarise(objects, [], rms="sqrt(avg(step_squared))").first().rms or 0) < SETTLED_ARCSEC:
             break
+        aimed = checkpoint(ties.join(objects.select(*OBJECT, *MOVE), OBJECT))
     else:
         log.warning("The joint fit was still moving after %d passes.", MAX_PASSES)
-    return _report(observations, fitted.drop(*(f"move_{axis}" for axis in AXES)).join(moves, OBJECT, "left"))
+    return _report(observations, _corrected(ties, models).join(objects, OBJECT))
 
 
 def _ties(observations: Observations) -> DataFrame:
     """Detections with their object, and the residual (du, dv) to that object's starting position."""
-    kept = [KEY, "instrument", "crval1", "crval2", "p", "q"]
-    detections = define(observations.identified, **DETECTOR_PLACE, instrument="to_json(array(band, qrunid))")
+    kept = [KEY, *INSTRUMENT, "crval1", "crval2", "p", "q"]
+    detections = define(observations.identified, **DETECTOR_PLACE)
     detections = checkpoint(detections.select(*kept, "is_tan", "u", "v", "du", "dv", "source_id", "is_best"))
     shifts = summarise(detections.where("is_best"), [KEY], n_stars="count(*)", shift_u="avg(du)", shift_v="avg(dv)")
-    solvable = detections.join(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}"), KEY)
+    solvable = detections.join(stash(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}")), KEY)
     to_stars = solvable.where("is_best").selectExpr(*kept, "true AS catalogued", "source_id AS object_id", "du", "dv")
 
     strangers = with_position(solvable.where("source_id IS NULL"), "u + shift_u", "v + shift_v")
-    members = friends_of_friends(strangers.select(*kept, "is_tan", "u", "v", "ra", "dec"), MATCH_ARCSEC / ARCSEC_PER_DEGREE)
-    ra, dec = direction(*(f"sum({coordinate})" for coordinate in unit_vector()))
-    objects = summarise(members, ["component"], n="count(*)", n_exposures=f"count(DISTINCT {KEY})", mean_ra=ra, mean_dec=dec)
+    members = friends_of_friends(
+        strangers.select(*kept, "is_tan", "u", "v", "ra", "dec"), MATCH_ARCSEC / ARCSEC_PER_DEGREE
+    )
+    ra, dec = mean_position()
+    objects = summarise(
+        members, ["component"], n="count(*)", n_exposures=f"count(DISTINCT {KEY})", mean_ra=ra, mean_dec=dec
+    )
     # An object with two detections on one exposure is a blend and would pull them together.
-    sightings = members.join(objects.where("n > 1 AND n = n_exposures"), "component")
-    to_objects = with_star_plane(sightings, "mean_ra", "mean_dec").selectExpr(*kept, "false", "component", "star_u - u", "star_v - v")
-    return checkpoint(to_stars.union(to_objects))
+    sightings = with_star_plane(
+        members.join(objects.where("n > 1 AND n = n_exposures"), "component"), "mean_ra", "mean_dec"
+    )
+    return checkpoint(to_stars.union(sightings.selectExpr(*kept, "false", "component", "star_u - u", "star_v - v")))
 
 
-def _orthogonalised(ties: DataFrame) -> DataFrame:
-    """Add each exposure's affine basis, and the curved terms less their affine part.
+def _designs(ties: DataFrame) -> DataFrame:
+    """What the fit needs to know of where each exposure's ties lie, which no pass changes.
 
-    The two sets are then orthogonal, so exposures and instruments can be fitted side by side.
+    These are the means and covariances of p, q and the curved terms; the affine part of each curved
+    term; and the products that the curved terms keep once this part is taken out.
     """
-    shapes = summarise(ties, [KEY], mean_p="avg(p)", mean_q="avg(q)", pp="var_pop(p)", pq="covar_pop(p, q)", qq="var_pop(q)")
-    spanning = ties.join(shapes.where(f"pp * qq - pq * pq > {COLLINEAR} * pow(pp + qq, 2)"), KEY)
-    # Each exposure also gets a row without an object at its reference pixel, where its pointing is read off.
-    origins = spanning.selectExpr(KEY, "instrument", *shapes.columns[1:], "0D AS p", "0D AS q").distinct()
-    based = define(spanning.unionByName(origins, allowMissingColumns=True), **BASIS_AT_PQ)
-    parts = _affine_parts(based.where("object_id IS NOT NULL"), CURVED)
-    curved = define(based.join(parts, KEY), **{name: f"{term} - {_affine(name)}" for name, term in CURVED.items()})
-    return stash(curved.select(KEY, "instrument", "crval1", "crval2", *OBJECT, "du", "dv", *BASIS_AT_PQ, *CURVED))
-
-
-def _affine_parts(ties: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Per exposure, the coefficients of the affine least-squares fit to each of the named values."""
-    means = {f"{name}_{part}": f"avg(({value}) * {axis})" for name, value in values.items() for part, axis in BASIS.items()}
-    return summarise(ties, [KEY], **means)
-
-
-def _affine(name: str) -> str:
-    return "(" + " + ".join(f"{name}_{part} * {axis}" for part, axis in BASIS.items()) + ")"
-
-
-def _along(heading: tuple[str, ...], vector: str) -> str:
-    return "(" + " + ".join(f"{component} * {vector}_{axis}" for component, axis in zip(heading, AXES)) + ")"
-
-
-def _fit_corrections(ties: DataFrame, moves: DataFrame) -> DataFrame:
-    """With the objects held where they are, the best correction (fit_u, fit_v) of every row."""
-    aimed = define(ties.join(moves, OBJECT, "left"), aim_u=f"du + {_along(EAST, 'move')}", aim_v=f"dv + {_along(NORTH, 'move')}")
-    measured = aimed.where("object_id IS NOT NULL")
-    equations = summarise(
-        measured.where("NOT exists(from_json(instrument, 'array<string>'), part -> part IS NULL)"),
-        ["instrument"],
-        n_ties="count(*)",
-        gram=f"array({', '.join(f'sum({min(a, b)} * {max(a, b)})' for a in CURVED for b in CURVED)})",
-        moments=f"array({', '.join(f'sum(aim_{axis} * {term})' for axis in 'uv' for term in CURVED)})",
-    ).where(f"n_ties >= {MIN_DISTORTION_PAIRS}")
-    distortions = equations.select("instrument", solve_normal_equations(F.col("gram"), F.col("moments")).alias("bend"))
-    models = aimed.join(_affine_parts(measured, {"u": "aim_u", "v": "aim_v"}), KEY).join(distortions, "instrument", "left")
-    fits = []
+    products = {f"{a}_by_{b}": covariance(CURVED[a], CURVED[b]) for a, b in combinations_with_replacement(CURVED, 2)}
+    spreads = summarise(ties, [KEY, *INSTRUMENT], n_ties="count(*)", **plane_moments("p", "q", CURVED))
+    designs = with_plane_fits(spreads, CURVED).join(summarise(ties, [KEY], **products), KEY)
+    kept = {
+        f"gram_{a}_{b}": f"n_ties * ({a}_by_{b} - {a}_per_x * {b}_x - {a}_per_y * {b}_y)"
+        for a, b in combinations_with_replacement(CURVED, 2)
+    }
+    return define(designs, **kept).select(
+        KEY, *INSTRUMENT, "n_ties", *kept, *(f"{a}_{part}" for a in CURVED for part in PLANE_PARTS)
+    )
+
+
+def _fit_models(aimed: DataFrame, designs: DataFrame) -> DataFrame:
+    """With the objects held where they are: per exposure, the coefficients of its correction in u and in v.
+
+    The affine terms are eliminated exposure by exposure, which leaves one small system per instrument.
+    """
+    aims = define(aimed, **{axis: f"d{axis} + {_along(axis, 'move')}" for axis in "uv"})
+    curved = {f"{axis}_by_{name}": covariance(axis, term) for axis in "uv" for name, term in CURVED.items()}
+    moments = summarise(aims, [KEY], **plane_moments("p", "q", {"u": "u", "v": "v"}), **curved)
+    affine = checkpoint(with_plane_fits(moments, "uv").join(designs, KEY))
+    order = list(CURVED).index
+    gram = (f"sum(gram_{min(a, b, key=order)}_{max(a, b, key=order)})" for a in CURVED for b in CURVED)
+    left = (
+        f"sum(n_ties * ({axis}_by_{a} - {a}_per_x * {axis}_x - {a}_per_y * {axis}_y))" for axis in "uv" for a in CURVED
+    )
+    systems = summarise(
+        affine, INSTRUMENT, n="sum(n_ties)", gram=f"array({', '.join(gram)})", sums=f"array({', '.join(left)})"
+    )
+    bends = systems.where(f"n >= {MIN_DISTORTION_PAIRS}").select(
+        *INSTRUMENT, solve_normal_equations(F.col("gram"), F.col("sums")).alias("bend")
+    )
+
+    coefficients = []
     for start, axis in ((0, "u"), (len(CURVED), "v")):
-        bent = " + ".join(f"bend[{index}] * {term}" for index, term in enumerate(CURVED, start))
-        fits.append(f"{_affine(axis)} + coalesce({bent}, 0) AS fit_{axis}")
-    return models.selectExpr(KEY, "crval1", "crval2", *OBJECT, "du", "dv", *(f"move_{axis}" for axis in AXES), *fits)
+        bend = {name: f"coalesce(bend[{index}], 0)" for index, name in enumerate(CURVED, start)}
+        coefficients += [f"{value} AS {axis}_{name}" for name, value in bend.items()]
+        for part in PLANE_PARTS:
+            absorbed = " + ".join(f"{value} * {name}_{part}" for name, value in bend.items())
+            coefficients.append(f"{axis}_{part} - ({absorbed}) AS {axis}_{part}")
+    return affine.join(bends, list(INSTRUMENT), "left").selectExpr(KEY, *coefficients)
+
+
+def _corrected(ties: DataFrame, models: DataFrame) -> DataFrame:
+    """Add (off_u, off_v): where the corrected detection lies, seen from its object's starting position."""
+    terms = dict(zip(PLANE_PARTS, ("1", "p", "q"))) | CURVED
+    offsets = {
+        f"off_{axis}": " + ".join(f"{axis}_{name} * {term}" for name, term in terms.items()) + f" - d{axis}"
+        for axis in "uv"
+    }
+    return define(ties.join(models, KEY), **offsets)
 
 
-def _fit_objects(fitted: DataFrame) -> DataFrame:
-    """With the corrections held, each object's best move from its starting position, and its sightings' mean."""
+def _fit_objects(corrected: DataFrame, relaxation: float) -> DataFrame:
+    """With the corrections held: each object's next move from its starting position, and the mean of its sightings."""
     means = {
-        f"mean_{axis}": f"avg((fit_u - du) * {east} + (fit_v - dv) * {north})" for axis, east, north in zip(AXES, EAST, NORTH)
+        f"mean_{axis}": f"avg(off_u * {east} + off_v * {north})" for axis, east, north in zip(AXES, *HEADINGS.values())
     }
     earlier = {f"earlier_{axis}": f"any_value(move_{axis})" for axis in AXES}
-    objects = summarise(fitted.where("object_id IS NOT NULL"), OBJECT, n_sightings="count(*)", **means, **earlier)
     return define(
-        objects,
+        summarise(corrected, OBJECT, n_sightings="count(*)", **means, **earlier),
         _share=f"n_sightings / (n_sightings + if(catalogued, {CATALOG_WEIGHT}, 0))",
-        **{f"move_{axis}": f"_share * mean_{axis}" for axis in AXES},
-        step_squared=" + ".join(f"pow(move_{axis} - earlier_{axis}, 2)" for axis in AXES),
-    )
+        **{f"_step_{axis}": f"{double(relaxation)} * (_share * mean_{axis} - earlier_{axis})" for axis in AXES},
+        **{f"move_{axis}": f"earlier_{axis} + _step_{axis}" for axis in AXES},
+        step_squared=" + ".join(f"pow(_step_{axis}, 2)" for axis in AXES),
+    ).drop(*earlier)
+
+
+def _along(heading: str, vector: str) -> Sql:
+    """The component in the direction of u or v of the vector whose columns start with `vector`."""
+    return "(" + " + ".join(f"{component} * {vector}_{axis}" for component, axis in zip(HEADINGS[heading], AXES)) + ")"
 
 
-def _report(observations: Observations, fitted: DataFrame) -> DataFrame:
+def _report(observations: Observations, corrected: DataFrame) -> DataFrame:
     """The solution and scatter of each exposure, beside its field group."""
-    off_centre = f"pow(fit_u - du - {_along(EAST, 'mean')}, 2) + pow(fit_v - dv - {_along(NORTH, 'mean')}, 2)"
+    off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "uv")
     solutions = summarise(
-        fitted,
+        corrected,
         [KEY],
         n_stars="count_if(catalogued)",
         n_shared="count_if(n_sightings > 1)",
-        shift_u="max(fit_u) FILTER (WHERE object_id IS NULL)",
-        shift_v="max(fit_v) FILTER (WHERE object_id IS NULL)",
+        shift_u="any_value(u_at_origin)",
+        shift_v="any_value(v_at_origin)",
         rms_before="sqrt(var_pop(if(catalogued, du, NULL)) + var_pop(if(catalogued, dv, NULL)))",
-        rms_catalog="sqrt(avg(if(catalogued, pow(du - fit_u, 2) + pow(dv - fit_v, 2), NULL)))",
+        rms_catalog="sqrt(avg(if(catalogued, off_u * off_u + off_v * off_v, NULL)))",
         rms_internal=f"sqrt(avg(({off_centre}) * try_divide(n_sightings, n_sightings - 1)))",
     )
     frames = observations.frames.join(field_groups(observations.exposures), KEY).join(solutions, KEY, "left")

@@ -51,7 +51,9 @@ def locate(detections: DataFrame, frames: DataFrame, key: str) -> DataFrame:
 def with_star_plane(rows: DataFrame, ra: Sql, dec: Sql) -> DataFrame:
     """Add (star_u, star_v), the plane coordinates of a star under the WCS in its row."""
     projected = sky_to_plane(rows, ra, dec, "east", "north")
-    return define(projected, star_u=f"east * {ARCSEC_PER_DEGREE}", star_v=f"north * {ARCSEC_PER_DEGREE}").drop("east", "north")
+    return define(
+        projected, star_u=f"east * {ARCSEC_PER_DEGREE}", star_v=f"north * {ARCSEC_PER_DEGREE}"
+    ).drop("east", "north")
 
 
 def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
@@ -71,7 +73,9 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
     )
     is_reference = f"{great_circle_distance('center_ra', 'center_dec', 'near_ra', 'near_dec')} < search_radius"
     candidates = near_join(located, sites, MATCH_ARCSEC, is_reference, "left" if keep_unmatched else "inner")
-    nearest = first_row(define(candidates, separation=SEPARATION), ["home_cube", key, "detection_id"], "separation, source_id")
+    nearest = first_row(
+        define(candidates, separation=SEPARATION), ["home_cube", key, "detection_id"], "separation, source_id"
+    )
     return define(with_star_plane(nearest, "near_ra", "near_dec"), du="star_u - u", dv="star_v - v")
 
 

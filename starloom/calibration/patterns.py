@@ -1,12 +1,10 @@
 """Matching star patterns when a header is wrong in rotation and scale as well as in position.
 
-A map turns the detections' plane coordinates, stretches them and shifts them. Two detections with
-one possible star each propose a map. Proposals come from a fixed number of anchor detections per
-exposure, taken in threes: if over a third of the anchors are catalogue stars, some three hold two
-of them. The best proposal is then counted and refitted on all detections until it stops gaining.
+A map turns the detections' plane coordinates, stretches them and shifts them. The identity is tried
+first. Where it leaves most detections without a star, a few anchor detections propose a better
+map. Every map is counted on all detections, and refitted to its matches until it stops gaining.
 """
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,35 +12,29 @@ from pyspark.sql import DataFrame
 from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
 from starloom.calibration.matching import MATCH_ARCSEC
 from starloom.calibration.observations import KEY, Observations
+from starloom.calibration.proposals import MAX_ANGLE, MAX_SCALE, N_ANCHORS, anchor_matches
 from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.functions.wcs import MATRIX_COLUMNS, plane_to_pixel
 from starloom.operators.near import plane_join
-from starloom.plans.joins import shuffled
-from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import Sql, define, first_row, suffixed, summarise, top_rows
+from starloom.plans.lineage import checkpoint, stash
+from starloom.plans.steps import define, first_row, summarise
 
 MIN_POINTS = 10
-MAX_ANGLE = 5
-MAX_SCALE = 1.2
 
-N_ANCHORS = 48
-# Anchors are first those nearest the origin, which a wrong angle or scale moves least. An exposure that
-# they fail to solve gets a second set, drawn evenly from the whole frame.
-ANCHOR_ORDERS = ("u * u + v * v", "xxhash64(detection_id)")
-SOLVED_SHARE = 0.4
-
-# A map from two noisy points is rough: it may exceed the limits by this factor, and miss by this distance.
-PROPOSAL_SLACK = 1.15
-PROPOSAL_ARCSEC = 3
+# Which exposures are searched, and from which anchors. First come those nearest the origin, which a wrong
+# angle or scale moves least. A large exposure whose stars lie elsewhere then gets anchors from all over.
+SEARCHES = {
+    f"n_matched < greatest(n_detections / 2, {MIN_POINTS})": "u * u + v * v",
+    f"n_matched < n_detections * 0.4D AND n_detections > {N_ANCHORS} * 4 / 3": "xxhash64(detection_id)",
+}
 
 # A refit that moves no detection by this much is not tried.
-SETTLED_ARCSEC = 0.5
+SETTLED_ARCSEC = 1
 
 MAP_COLUMNS = ("angle", "scale", "shift_u", "shift_v")
-IDENTITY = ("0D AS angle", "1D AS scale", "0D AS shift_u", "0D AS shift_v")
+IDENTITY = "struct(0D AS angle, 1D AS scale, 0D AS shift_u, 0D AS shift_v)"
 TURN = {"along": "scale * cos(radians(angle))", "across": "scale * sin(radians(angle))"}
-MAPPED_U, MAPPED_V = "(along * u - across * v + shift_u)", "(across * u + along * v + shift_v)"
 FIT_SUMS = {
     **{f"mean_{name}": f"avg({name})" for name in ("u", "v", "star_u", "star_v")},
     "spread": "var_pop(u) + var_pop(v)",
@@ -54,23 +46,28 @@ FIT_SUMS = {
 def match_patterns(observations: Observations) -> DataFrame:
     """Per exposure with enough detections and stars: the best map found, and how many detections it matches."""
     detections = checkpoint(observations.selected.select(KEY, "detection_id", "u", "v").distinct())
-    stars = checkpoint(summarise(observations.references, [KEY, "star_u", "star_v"], n_stars="count(*)"))
-    sizes = summarise(detections, [KEY], n_detections="count(*)", extent="max(hypot(u, v))").join(
-        summarise(stars, [KEY], n_reference="sum(n_stars)"), KEY
-    )
-    pending = sizes = checkpoint(sizes.where(f"least(n_detections, n_reference) >= {MIN_POINTS}"))
-
-    maps = sizes.selectExpr(KEY, *IDENTITY)
-    best = define(maps, n_matched="0L")
-    for order in ANCHOR_ORDERS:
-        proposals = _best_proposals(detections.join(pending.select(KEY, "n_detections"), KEY), stars, order)
-        best = _climb(best, maps.unionByName(proposals), detections, stars, sizes)
-        pending = best.join(sizes, KEY).where(f"n_detections > 2 * {N_ANCHORS} - {N_ANCHORS // 2}")
-        pending = pending.where(f"n_matched < {SOLVED_SHARE}D * n_detections")
-        if pending.isEmpty():
-            break
-        maps = maps.limit(0)
-    return sizes.join(best, KEY).select(KEY, "n_detections", "n_reference", *MAP_COLUMNS, "n_matched")
+    stars = checkpoint(observations.references.select(KEY, "star_u", "star_v"))
+    sizes = summarise(
+        detections.unionByName(stars.select(KEY), allowMissingColumns=True),
+        [KEY],
+        n_detections="count(detection_id)",
+        n_reference="count_if(detection_id IS NULL)",
+        extent="sqrt(max(u * u + v * v))",
+    ).where(f"least(n_detections, n_reference) >= {MIN_POINTS}")
+
+    state = stash(define(sizes, n_matched="0L", best=IDENTITY, untried=IDENTITY))
+    state = _improve(state, _untried(state), detections, stars)
+    for unsolved, anchor_order in SEARCHES.items():
+        pending = state.where(unsolved)
+        if not pending.isEmpty():
+            anchored = anchor_matches(
+                *(rows.join(pending, KEY, "left_semi") for rows in (detections, stars)), anchor_order
+            )
+            proposed = stash(_with_refit(summarise(anchored, [KEY], **FIT_SUMS)).select(KEY, "refit.*"))
+            state = _improve(state, _untried(state).union(proposed), detections, stars)
+        while not _untried(state).isEmpty():
+            state = _improve(state, _untried(state), detections, stars)
+    return state.select(KEY, "n_detections", "n_reference", "best.*", "n_matched")
 
 
 def repaired(observations: Observations) -> Observations:
@@ -91,62 +88,30 @@ def apply_maps(exposures: DataFrame, maps: DataFrame) -> DataFrame:
     return exposures.join(maps, KEY, "left_anti").unionByName(moved.select(*exposures.columns))
 
 
-def _best_proposals(detections: DataFrame, stars: DataFrame, anchor_order: Sql) -> DataFrame:
-    """Per exposure, the proposed map that puts most anchors on a star, refitted to those anchors."""
-    anchors = top_rows(detections, [KEY], f"{anchor_order}, detection_id", N_ANCHORS, "anchor")
-    anchors = define(anchors, trio=f"anchor % (least(n_detections, {N_ANCHORS}) DIV 3)", length="hypot(u, v)")
-    candidates = stars.join(shuffled(anchors), KEY).where(_within_reach())
-    candidates = checkpoint(candidates.select(KEY, "trio", "anchor", "u", "v", "star_u", "star_v"))
-
-    shared = [KEY, "trio"]
-    couples = candidates.join(shuffled(suffixed(candidates, "2", shared)), shared).where("anchor < anchor2")
-    proposals = define(
-        couples,
-        _base="nullif(pow(u2 - u, 2) + pow(v2 - v, 2), 0)",
-        along="((star_u2 - star_u) * (u2 - u) + (star_v2 - star_v) * (v2 - v)) / _base",
-        across="((star_v2 - star_v) * (u2 - u) - (star_u2 - star_u) * (v2 - v)) / _base",
-        shift_u="star_u - (along * u - across * v)",
-        shift_v="star_v - (across * u + along * v)",
-    ).where(
-        f"""along >= {double(MAX_SCALE**-PROPOSAL_SLACK)} AND along <= {double(MAX_SCALE**PROPOSAL_SLACK)}
-            AND abs(across) <= along * {double(math.tan(math.radians(MAX_ANGLE * PROPOSAL_SLACK)))}
-            AND hypot(shift_u, shift_v) <= {double(MAX_SHIFT_ARCSEC * PROPOSAL_SLACK)}"""
+def _untried(state: DataFrame) -> DataFrame:
+    return state.where("untried IS NOT NULL").select(KEY, "untried.*")
+
+
+def _improve(state: DataFrame, maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+    """Count the maps. One that beats its exposure's record becomes the `best`, and leaves its refit `untried`."""
+    trials = first_row(_try(maps, detections, stars), [KEY], "n_found DESC, hypot(shift_u, shift_v)")
+    movement = """hypot(refit.shift_u - shift_u, refit.shift_v - shift_v)
+                  + extent * hypot(refit.scale - scale, radians(refit.angle - angle))"""
+    improved = state.join(trials, KEY, "left").selectExpr(
+        *(KEY, "n_detections", "n_reference", "extent"),
+        "greatest(n_matched, n_found) AS n_matched",
+        f"if(n_found > n_matched, struct({', '.join(MAP_COLUMNS)}), best) AS best",
+        f"if(n_found > greatest(n_matched, {MIN_POINTS} / 2) AND {movement} > {SETTLED_ARCSEC}, refit, NULL) AS untried",
     )
-    proposal = [KEY, *TURN, "shift_u", "shift_v"]
-    hits = proposals.select(*proposal).join(shuffled(candidates), KEY)
-    hits = hits.where(f"abs({MAPPED_U} - star_u) <= {PROPOSAL_ARCSEC} AND abs({MAPPED_V} - star_v) <= {PROPOSAL_ARCSEC}")
-    scored = summarise(hits, proposal, n_anchors="bit_count(bit_or(shiftleft(1L, anchor)))", **FIT_SUMS)
-    winners = first_row(scored, [KEY], "n_anchors DESC, hypot(shift_u, shift_v), along")
-    return _with_refit(winners).select(KEY, "refit.*")
-
-
-def _within_reach() -> Sql:
-    """Whether some allowed map could put an anchor on a star: a box around the sector that it can sweep."""
-    play = f"{MAX_SHIFT_ARCSEC + MATCH_ARCSEC}"
-    angle = math.radians(MAX_ANGLE)
-    return f"""abs(star_v * u - star_u * v) <= length * (length * {double(MAX_SCALE * math.sin(angle))} + {play})
-               AND star_u * u + star_v * v >= length * (length * {double(math.cos(angle) / MAX_SCALE)} - {play})
-               AND star_u * star_u + star_v * star_v <= pow(length * {MAX_SCALE}D + {play}, 2)"""
-
-
-def _climb(best: DataFrame, maps: DataFrame, detections: DataFrame, stars: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Try the maps on all detections, then their refits, for as long as an exposure gains matches."""
-    while True:
-        trials = first_row(_try(maps, detections, stars), [KEY], "n_matched DESC, hypot(shift_u, shift_v)")
-        records = trials.join(best.selectExpr(KEY, "n_matched AS record"), KEY)
-        gains = checkpoint(records.where("n_matched > record").join(sizes.select(KEY, "extent"), KEY))
-        best = first_row(best.unionByName(gains.select(*best.columns)), [KEY], "n_matched DESC")
-        movement = """hypot(refit.shift_u - shift_u, refit.shift_v - shift_v)
-                      + extent * hypot(refit.scale - scale, radians(refit.angle - angle))"""
-        maps = gains.where(f"{movement} > {SETTLED_ARCSEC}D").select(KEY, "refit.*")
-        if maps.isEmpty():
-            return best
+    return stash(improved)
 
 
 def _try(maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
-    """Per map that matches anything: n_matched, and the `refit` to its matches."""
+    """Per map that matches anything: the number of detections n_found, and the `refit` to its matches."""
     mapped = detections.join(define(maps, **TURN), KEY).selectExpr(
-        KEY, *MAP_COLUMNS, "detection_id", "u AS own_u", "v AS own_v", f"{MAPPED_U} AS u", f"{MAPPED_V} AS v"
+        *(KEY, *MAP_COLUMNS, "detection_id", "u AS own_u", "v AS own_v"),
+        "along * u - across * v + shift_u AS u",
+        "across * u + along * v + shift_v AS v",
     )
     pairs = plane_join(mapped, stars.join(maps, KEY, "left_semi"), KEY, MATCH_ARCSEC, side=16 * MATCH_ARCSEC)
     nearest = summarise(
@@ -155,8 +120,8 @@ def _try(maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
         **{axis: f"any_value(own_{axis})" for axis in "uv"},
         **{f"star_{axis}": f"min_by(star_{axis}, du * du + dv * dv)" for axis in "uv"},
     )
-    fits = _with_refit(summarise(nearest, [KEY, *MAP_COLUMNS], n_matched="count(*)", **FIT_SUMS))
-    return fits.select(KEY, *MAP_COLUMNS, "n_matched", "refit")
+    fits = _with_refit(summarise(nearest, [KEY, *MAP_COLUMNS], n_found="count(*)", **FIT_SUMS))
+    return fits.select(KEY, *MAP_COLUMNS, "n_found", "refit")
 
 
 def _with_refit(sums: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from starloom.calibration.matching import MATCH_ARCSEC, with_position
 from starloom.calibration.observations import KEY, Observations
 from starloom.calibration.photometry import PAIR_ZEROPOINT
 from starloom.functions.photometry import instrumental_mag, mag_error
-from starloom.functions.sphere import ARCSEC_PER_DEGREE, MAS_PER_DEGREE, direction, unit_vector
+from starloom.functions.sphere import ARCSEC_PER_DEGREE, MAS_PER_DEGREE, mean_position
 from starloom.functions.wcs import sky_to_plane
 from starloom.operators.cones import footprint_join
 from starloom.operators.friends import friends_of_friends
@@ -64,7 +64,9 @@ def variable_stars(catalog: DataFrame) -> DataFrame:
         amplitude="max(mag) - min(mag)",
         chi2="greatest(sum(weight * mag * mag) - pow(sum(weight * mag), 2) / sum(weight), 0)",
     ).where(f"n_epochs >= {MIN_EPOCHS}")
-    return define(curves, reduced_chi2="chi2 / (n_epochs - 1)", is_variable=f"reduced_chi2 > {VARIABLE_CHI2}").drop("chi2")
+    return define(
+        curves, reduced_chi2="chi2 / (n_epochs - 1)", is_variable=f"reduced_chi2 > {VARIABLE_CHI2}"
+    ).drop("chi2")
 
 
 def proper_motions(catalog: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def merge_detections(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Chain detections that lie within two arcseconds into objects. Returns the objects, and each detection's link."""
     sightings = catalog.select("detection_id", KEY, "source_id", "ra", "dec")
     members = friends_of_friends(sightings, MATCH_ARCSEC / ARCSEC_PER_DEGREE)
-    ra, dec = direction(*(f"sum({coordinate})" for coordinate in unit_vector()))
+    ra, dec = mean_position()
     objects = checkpoint(
         summarise(
             members,

@@ -66,8 +66,12 @@ def completeness(observations: Observations) -> DataFrame:
     found = sky_to_pixel(observations.best_pairs, "near_ra", "near_dec").selectExpr(
         KEY, BAND_OR_UNKNOWN, f"if({ON_FRAME}, {mag_bin}, NULL)", "true"
     )
-    bins = summarise(expected.union(found), [KEY, "band", "mag_bin"], n_expected="count_if(NOT found)", n_found="count_if(found)")
-    solved = define(bins, n_pairs=f"sum(n_found) OVER (PARTITION BY {KEY})").where("n_pairs > 0 AND mag_bin IS NOT NULL")
+    bins = summarise(
+        expected.union(found), [KEY, "band", "mag_bin"], n_expected="count_if(NOT found)", n_found="count_if(found)"
+    )
+    solved = define(
+        bins, n_pairs=f"sum(n_found) OVER (PARTITION BY {KEY})"
+    ).where("n_pairs > 0 AND mag_bin IS NOT NULL")
     totals = summarise(solved, ["band", "mag_bin"], n_expected="sum(n_expected)", n_found="sum(n_found)")
     return define(totals, completeness="n_found / n_expected")
 
@@ -89,6 +93,8 @@ def coverage_sketches(exposures: DataFrame, detections: DataFrame) -> DataFrame:
 
 def sky_coverage(sketches: DataFrame) -> DataFrame:
     """The estimated number of cells with detections, per band and overall, from any set of coverage sketches."""
-    measures = {"n_detections": "coalesce(sum(n_detections), 0)", "n_cells": "hll_sketch_estimate(hll_union_agg(cells))"}
+    measures = {
+        "n_detections": "coalesce(sum(n_detections), 0)", "n_cells": "hll_sketch_estimate(hll_union_agg(cells))"
+    }
     bands = summarise(sketches, ["band"], **measures).selectExpr("'band' AS scope", "*")
     return bands.union(summarise(sketches, [], **measures).selectExpr("'total'", "'all'", "*"))

@@ -21,13 +21,19 @@ REJECTION = """
 
 
 def revise_layout(
-    spark: SparkSession, updates_path: str, table_path: str, bounds_path: str, rejected_path: str
+    spark: SparkSession,
+    updates_path: str,
+    table_path: str,
+    bounds_path: str,
+    rejected_path: str,
+    table_name: str | None = None,
 ) -> list[int]:
     """Merge inserts, replacements and deletes into a stored layout and keep its bounds true.
 
     The latest valid update of a star wins; invalid ones go to `rejected_path` with the reason. Only
     partitions whose content changes are rewritten, and their pids are returned. Running the job again
-    rewrites nothing, or finishes what an interrupted run left undone.
+    rewrites nothing, or finishes what an interrupted run left undone. Give the layout's `table_name`
+    if it has one, so that the session's catalog sees the new files.
     """
     layout = SkyLayout(spark, table_path, bounds_path)
     updates = define(read_parquet(spark, updates_path, SCHEMAS["star_updates"]), reason=REJECTION)
@@ -44,6 +50,8 @@ def revise_layout(
         staying = stored.where(stored["pid"].isin(pids)).join(winners, "source_id", "left_anti")
         _rewrite_partitions(staying.unionByName(incoming), pids, table_path)
     layout.refresh_bounds()
+    if table_name is not None:
+        spark.catalog.refreshTable(table_name)
     log.info("Rewrote %d partitions of %s: %s", len(pids), table_path, pids)
     return pids
 

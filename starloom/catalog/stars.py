@@ -105,7 +105,11 @@ def close_groups(stars: DataFrame, arcsec: float = 2) -> DataFrame:
     )
     members = friends_of_friends(points, arcsec / ARCSEC_PER_DEGREE)
     groups = summarise(
-        members, ["component"], group_id="min(source_id)", group_size="count(*)", brightest="min(struct(mag, source_id))"
+        members,
+        ["component"],
+        group_id="min(source_id)",
+        group_size="count(*)",
+        brightest="min(struct(mag, source_id))",
     )
     return members.join(groups.where("group_size > 1"), "component").selectExpr(
         "source_id", "group_id", "group_size", "source_id = brightest.source_id AS is_primary"

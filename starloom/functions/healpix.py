@@ -6,7 +6,7 @@ those of tools that take ra itself as the longitude.
 
 from pyspark.sql import DataFrame
 
-from starloom.plans.steps import Sql, define, pin
+from starloom.plans.steps import Sql, define, pin, spread
 
 LAYOUT_ORDER = 10
 LAST_LAYOUT_CELL = 12 * 4**LAYOUT_ORDER - 1
@@ -15,6 +15,9 @@ MAX_ORDER = 16
 # No point of a cell lies farther from the cell's centre than this many degrees over 2**order.
 CELL_RADIUS_SCALE = 61.3
 
+# The shifts and masks that, one after the other, put a zero bit between any two bits of a 16-bit number.
+SPREAD_MASKS = {8: 0x00FF00FF00FF00FF, 4: 0x0F0F0F0F0F0F0F0F, 2: 0x3333333333333333, 1: 0x5555555555555555}
+
 
 def with_cell(
     frame: DataFrame, ra: Sql = "ra", dec: Sql = "dec", name: str = "hid", order: int | Sql = LAYOUT_ORDER
@@ -24,7 +27,9 @@ def with_cell(
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}.")
     turn, z = _wrapped(f"((360 - {ra}) / 90)", 4), f"cos(radians(90 - {dec}))"
     from_pole = f"sqrt(6) * sin(radians(90 - abs({dec})) / 2)"
-    return define(frame, _turn=turn, _z=z, _from_pole=from_pole, **_cell_steps(name, order, "_turn", "_z", "_from_pole"))
+    return define(
+        frame, _turn=turn, _z=z, _from_pole=from_pole, **_cell_steps(name, order, "_turn", "_z", "_from_pole")
+    )
 
 
 def ancestor(cell: Sql, order: int | Sql, coarser_order: int | Sql) -> Sql:
@@ -40,7 +45,12 @@ def disc_cover(discs: DataFrame, order: int | Sql = LAYOUT_ORDER) -> DataFrame:
     """
     side = _side(order)
     reach = f"least(search_radius + {CELL_RADIUS_SCALE}D / {side}, 180)"
-    banded = define(discs, top=f"least(center_dec + {reach}, 90)", bottom=f"greatest(center_dec - {reach}, -90)", reach=reach)
+    banded = define(
+        spread(discs),
+        top=f"least(center_dec + {reach}, 90)",
+        bottom=f"greatest(center_dec - {reach}, -90)",
+        reach=reach,
+    )
     first_ring = f"greatest(floor({_ring_at('top', side)}), 1)"
     last_ring = f"least(ceil({_ring_at('bottom', side)}), 4 * {side} - 1)"
     per_quarter = f"least(ring, {side}, 4 * {side} - ring)"
@@ -84,15 +94,15 @@ def _cell_steps(name: str, order: int | Sql, turn: Sql, z: Sql, from_pole: Sql)
                                  least({side} * (1 - ({turn} - {quarter})) * {from_pole}, {side} - 1)))""",
         # Both coordinates within the base cell share one word while their bits are spread apart for interleaving.
         "_both": f"({ix}) | ({iy} << 32)",
-        "_nibbles": _spread(_spread("_both", 8, 0x00FF00FF00FF00FF), 4, 0x0F0F0F0F0F0F0F0F),
-        "_bits": _spread(_spread("_nibbles", 2, 0x3333333333333333), 1, 0x5555555555555555),
+        "_nibbles": _space_out(_space_out("_both", 8), 4),
+        "_bits": _space_out(_space_out("_nibbles", 2), 1),
         # Declared never null, or a join on the cell would compute all of this again as a null check.
         name: f"coalesce((({face}) << 2 * {order}) | ((_bits | (_bits >> 31)) & {0xFFFFFFFF}), -1)",
     }
 
 
-def _spread(word: Sql, shift: int, mask: int) -> Sql:
-    return f"(({word} | ({word} << {shift})) & {mask})"
+def _space_out(word: Sql, shift: int) -> Sql:
+    return f"(({word} | ({word} << {shift})) & {SPREAD_MASKS[shift]})"
 
 
 def _side(order: int | Sql) -> Sql:

@@ -2,11 +2,14 @@
 
 import math
 
+from pyspark.sql import DataFrame
+
 from starloom.functions.numbers import double
-from starloom.plans.steps import Sql
+from starloom.plans.steps import Sql, define
 
 ARCSEC_PER_DEGREE = 3600
 MAS_PER_DEGREE = 3_600_000
+AXES = ("vx", "vy", "vz")
 
 # How wrong the pointing of an uncalibrated image may be: one arcminute.
 POINTING_ERROR = 1 / 60
@@ -38,6 +41,11 @@ def unit_vector(ra: Sql = "ra", dec: Sql = "dec") -> tuple[Sql, Sql, Sql]:
     )
 
 
+def with_unit_vector(frame: DataFrame, ra: Sql = "ra", dec: Sql = "dec") -> DataFrame:
+    """Add the unit vector of a position as the columns `AXES`."""
+    return define(frame, **dict(zip(AXES, unit_vector(ra, dec))))
+
+
 def direction(x: Sql, y: Sql, z: Sql, ra_origin: Sql = "0") -> tuple[Sql, Sql]:
     """The (ra, dec) that a vector of any length points to, with its x axis at `ra_origin`."""
     return (
@@ -46,6 +54,11 @@ def direction(x: Sql, y: Sql, z: Sql, ra_origin: Sql = "0") -> tuple[Sql, Sql]:
     )
 
 
+def mean_position() -> tuple[Sql, Sql]:
+    """Aggregates for the mean of positions (ra, dec): the direction of the sum of their unit vectors."""
+    return direction(*(f"sum({coordinate})" for coordinate in unit_vector()))
+
+
 def chord(angle: float) -> float:
     """The straight distance between two unit vectors that are `angle` apart."""
     return 2 * math.sin(math.radians(angle) / 2)

@@ -1,36 +1,56 @@
 """Stacking overlapping images into one deeper sky map."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from starloom.functions.healpix import with_cell
+from starloom.functions.arrays import pixel_cells
 from starloom.functions.photometry import BAND_OR_UNKNOWN
-from starloom.functions.wcs import WCS_COLUMNS, pixel_to_sky
-from starloom.imaging.background import signal_tiles
-from starloom.plans.steps import summarise
+from starloom.functions.wcs import WCS_COLUMNS
+from starloom.imaging.background import sky_maps
+from starloom.imaging.strips import Strip, strip_rows
+from starloom.plans.steps import pin, summarise
 
 MAP_ORDER = 16
 
+SUMS = {name: f"sum({name})" for name in ("n_pixels", "weight", "weighted_signal")}
+CELL_FIELDS = "cell bigint, n_pixels bigint, weight double, weighted_signal double"
+
 
 def coadd(strips: DataFrame, order: int = MAP_ORDER) -> DataFrame:
-    """Per band and sky cell, the mean of the background-free pixels in it, weighted by their inverse variance."""
-    pixels = (
-        signal_tiles(strips)
-        .where("sigma > 0")
-        .selectExpr(
-            "path",
-            f"{BAND_OR_UNKNOWN} AS band",
-            *(*WCS_COLUMNS, "tile_x", "tile_y", "tile_width"),
-            "pow(sigma, -2) AS weight",
-            "posexplode(signals) AS (position, signal)",
-        )
-        .where("NOT isnan(signal)")
-    )
-    placed = pixel_to_sky(pixels, "tile_x + position % tile_width", "tile_y + position DIV tile_width")
+    """Per band and sky cell, the mean of the background-free pixels in it, weighted by their inverse variance.
+
+    Pixels are summed per cell inside their strip. Once the strips of a tall image are added up too,
+    each row stands for one image, and counting images needs no distinct aggregate.
+    """
+
+    def cell_sums(chosen: DataFrame) -> DataFrame:
+        sums = strip_rows(chosen, partial(_cell_sums, order), CELL_FIELDS, WCS_COLUMNS)
+        return sums.selectExpr("path", f"{BAND_OR_UNKNOWN} AS band", "cell", *SUMS)
+
+    # Pinned, so that both branches read the same shuffled strips.
+    marked = pin(strips, whole="first_y = 1 AND strip.last_y = naxis2")
+    tall = summarise(cell_sums(marked.where("NOT whole")), ["path", "band", "cell"], **SUMS)
     return summarise(
-        with_cell(placed.where("ra IS NOT NULL"), name="cell", order=order),
+        cell_sums(marked.where("whole")).union(tall),
         ["band", "cell"],
-        n_pixels="count(*)",
-        n_images="count(DISTINCT path)",
-        signal="sum(weight * signal) / sum(weight)",
+        n_pixels="sum(n_pixels)",
+        n_images="count(*)",
+        signal="sum(weighted_signal) / sum(weight)",
         signal_error="1 / sqrt(sum(weight))",
     )
+
+
+def _cell_sums(order: int, strip: Strip) -> dict[str, np.ndarray]:
+    background, sigma = sky_maps(strip)
+    rows, columns = used = np.nonzero((sigma > 0) & ~np.isnan(strip.values))
+    cells, index = np.unique(pixel_cells(strip.header, columns + 1, rows + strip.first_y, order), return_inverse=True)
+    weight = 1 / sigma[used] ** 2
+    sums = {
+        "cell": cells,
+        "n_pixels": np.bincount(index),
+        "weight": np.bincount(index, weight),
+        "weighted_signal": np.bincount(index, weight * (strip.values - background)[used]),
+    }
+    return {name: values[cells >= 0] for name, values in sums.items()}

@@ -57,7 +57,9 @@ def kron_photometry(strips: DataFrame) -> DataFrame:
         **{name: f"any_value({name})" for name in ELLIPSE_COLUMNS},
         radius=f"greatest({KRON_FACTOR}D * {mean_radius}, {MIN_KRON_RADIUS}D)",
     )
-    measured = summarise(aperture_pixels(fitted, tiles), ["path", "source_no"], kron_radius="any_value(radius)", **LIGHT)
+    measured = summarise(
+        aperture_pixels(fitted, tiles), ["path", "source_no"], kron_radius="any_value(radius)", **LIGHT
+    )
     return measured.withColumnsRenamed({"flux": "flux_auto", "flux_error": "fluxerr_auto"})
 
 
@@ -83,7 +85,9 @@ def aperture_pixels(apertures: DataFrame, tiles: DataFrame) -> DataFrame:
         first, last = (f"int(({limit} - 1) DIV {MESH_SIZE})" for limit in limits)
         apertures = define(define(apertures, **limits), **{f"mesh_{axis}": f"explode(sequence({first}, {last}))"})
     keys = ["path", "mesh_x", "mesh_y"]
-    pixels = apertures.join(shuffled(tiles.select(*keys, "tile_x", "tile_y", "tile_width", "sigma", "signals")), keys, "left")
+    pixels = apertures.join(
+        shuffled(tiles.select(*keys, "tile_x", "tile_y", "tile_width", "sigma", "signals")), keys, "left"
+    )
     for axis in "yx":
         first, last = f"greatest(low_{axis}, mesh_{axis} * {MESH_SIZE} + 1)", f"least(high_{axis}, (mesh_{axis} + 1) * {MESH_SIZE})"
         pixels = define(pixels, **{f"pixel_{axis}": f"explode(sequence({first}, {last}))"})

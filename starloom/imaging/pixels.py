@@ -78,7 +78,9 @@ def _strip_stats(strip: Strip) -> dict[str, list]:
     stats = dict.fromkeys(("lowest", "highest", "total", "x", "y"))
     if len(present):
         row, column = np.unravel_index(np.nanargmax(strip.values), strip.values.shape)
-        stats = dict(lowest=present.min(), highest=present.max(), total=present.sum(), x=column + 1, y=row + strip.first_y)
+        stats = dict(
+            lowest=present.min(), highest=present.max(), total=present.sum(), x=column + 1, y=row + strip.first_y
+        )
     stats.update(
         n_present=len(present),
         n_missing=strip.values.size - len(present),

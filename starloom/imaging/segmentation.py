@@ -109,7 +109,9 @@ def _joined_across_seams(fragments: DataFrame) -> DataFrame:
     bordering = checkpoint(define(bordering, fragment_id="monotonically_increasing_id()"))
     seams = bordering.selectExpr("path", "first_y", "fragment_id", "inline(seam)")
     above = seams.where("y != first_y").selectExpr("path", "fragment_id AS a", "y + 1 AS y", "x")
-    below = seams.where("y = first_y").selectExpr("path", "fragment_id AS b", "y", "explode(array(x - 1, x, x + 1)) AS x")
+    below = seams.where("y = first_y").selectExpr(
+        "path", "fragment_id AS b", "y", "explode(array(x - 1, x, x + 1)) AS x"
+    )
     edges = above.join(shuffled(below), ["path", "x", "y"]).select("a", "b").distinct()
     return inner.unionByName(with_component(bordering, "fragment_id", edges).drop("fragment_id"))
 
@@ -120,9 +122,9 @@ def _fragments(with_pixels: bool, strip: Strip) -> dict[str, pa.Array]:
     if not len(pixels["x"]):
         return {}
     roots = unite(np.arange(len(pixels["x"])), *touching_pairs(pixels["x"], pixels["y"]))
-    n_rows, width = strip.values.shape
-    y, last_y = pixels["y"], strip.first_y + n_rows - 1
-    pixels["on_seam"] = (y == strip.first_y) & (y > 1) | (y == last_y) & (y < strip.image_height)
+    width, height, last_y = (strip.header[name] for name in ("naxis1", "naxis2", "last_y"))
+    y = pixels["y"]
+    pixels["on_seam"] = (y == strip.first_y) & (y > 1) | (y == last_y) & (y < height)
     promising = (np.bincount(roots) >= MIN_SOURCE_PIXELS) | (np.bincount(roots, pixels["on_seam"]) > 0)
     order = np.argsort(roots, kind="stable")
     order = order[promising[roots[order]]]
@@ -137,7 +139,7 @@ def _fragments(with_pixels: bool, strip: Strip) -> dict[str, pa.Array]:
     x, y, signal = pixels["x"].astype(np.int64), pixels["y"].astype(np.int64), pixels["signal"]
     weight = np.maximum(signal, 0)
     terms = (signal, pixels["sigma"] ** 2, *(weight * factor for factor in (1, x, y, x * x, y * y, x * y)))
-    truncated = (x == 1) | (x == width) | (y == 1) | (y == strip.image_height)
+    truncated = (x == 1) | (x == width) | (y == 1) | (y == height)
     flags = SATURATED_FLAG * (pixels["value"] >= SATURATION_LEVEL) + TRUNCATED_FLAG * truncated
     columns = {
         "first_pixel": (y[starts] - 1) * width + x[starts] - 1,

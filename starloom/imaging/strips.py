@@ -5,7 +5,7 @@ background, the detection filter and the threshold need, so the strips of a larg
 on by different tasks and none of them decodes the whole image. A small image is a single strip.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from starloom.sources.fits_headers import PIXEL_TYPES
 
 MESH_SIZE = 64
 STRIP_PIXELS = 1 << 20
+RESULT_BATCH_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,12 @@ class Strip:
     """Decoded pixels inside a frame one pixel wide. NaN marks missing pixels and places outside the image."""
 
     framed: np.ndarray
-    first_y: int
-    image_height: int
+    header: Mapping[str, float]
+
+    @property
+    def first_y(self) -> int:
+        """The image row, counted from 1, of the strip's first own row."""
+        return self.header["first_y"]
 
     @property
     def values(self) -> np.ndarray:
@@ -70,34 +75,54 @@ def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFrame
     return strips.drop("content", "strip_rows").repartition("path", "first_y")
 
 
-def per_strip(kernel: Kernel, fields: str) -> Column:
-    """A column with a list of rows of `fields` for each strip; `kernel` gives them as columns by name."""
+def per_strip(kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -> Column:
+    """A column with a list of rows of `fields` for each strip; `kernel` gives them as columns by name.
+
+    The strip's header holds the size of the image and the values of `header_columns`.
+    """
     row_type = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(row_type))
 
+    def rows_of(strip: pa.StructScalar) -> pa.Array:
+        columns = kernel(_decode(strip.as_py())) if strip.is_valid else {}
+        arrays = [pa.array(columns.get(field.name, []), field.type) for field in arrow_fields]
+        rows = pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        return pa.ListArray.from_arrays([0, len(rows)], rows)
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for strip in batch:
-                columns = kernel(_decode(**strip.as_py())) if strip.is_valid else {}
-                arrays = [pa.array(columns.get(field.name, []), field.type) for field in arrow_fields]
-                rows = pa.StructArray.from_arrays(arrays, fields=arrow_fields)
-                yield pa.ListArray.from_arrays([0, len(rows)], rows)
+            yield from _gathered(map(rows_of, batch))
 
-    return F.arrow_udf(run, ArrayType(row_type))("strip")
+    strip = F.col("strip")
+    for name in header_columns:
+        strip = strip.withField(name, F.col(name))
+    return F.arrow_udf(run, ArrayType(row_type))(strip)
 
 
-def strip_rows(strips: DataFrame, kernel: Kernel, fields: str) -> DataFrame:
+def strip_rows(strips: DataFrame, kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -> DataFrame:
     """The rows that `kernel` finds in the strips, beside the columns of their image."""
-    return strips.select("*", F.inline(per_strip(kernel, fields))).drop("strip")
+    return strips.select("*", F.inline(per_strip(kernel, fields, header_columns))).drop("strip")
+
+
+def _gathered(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Join the results of small strips into batches of a few megabytes."""
+    waiting, size = [], 0
+    for result in results:
+        waiting.append(result)
+        size += result.get_total_buffer_size()
+        if size >= RESULT_BATCH_BYTES:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
 
 
-def _decode(
-    naxis1: int, naxis2: int, bitpix: int, bscale: float, bzero: float, first_y: int, last_y: int, data: bytes
-) -> Strip:
+def _decode(header: dict) -> Strip:
+    stored = np.frombuffer(header.pop("data"), PIXEL_TYPES[header["bitpix"]]).reshape(-1, header["naxis1"])
     with np.errstate(invalid="ignore", over="ignore"):
-        values = bzero + bscale * np.frombuffer(data, PIXEL_TYPES[bitpix]).astype(np.float64).reshape(-1, naxis1)
+        values = header["bzero"] + header["bscale"] * stored.astype(np.float64)
     values[~np.isfinite(values)] = np.nan
-    framed = np.full((last_y - first_y + 3, naxis1 + 2), np.nan)
-    top = int(first_y == 1)
+    framed = np.full((header["last_y"] - header["first_y"] + 3, header["naxis1"] + 2), np.nan)
+    top = int(header["first_y"] == 1)
     framed[top : top + len(values), 1:-1] = values
-    return Strip(framed, first_y, naxis2)
+    return Strip(framed, header)

@@ -18,7 +18,9 @@ from starloom.sources.tables import read_tables
 def publish_catalog(spark: SparkSession, data_dir: str, output_path: str, area_order: int = 1) -> DataFrame:
     """Store the calibrated detections, partitioned by sky_area: their HEALPix cell at `area_order`."""
     catalog = calibrated_detections(Observations.read(spark, data_dir)).select(*CATALOG_COLUMNS)
-    return replace_table(with_cell(catalog, name="sky_area", order=area_order), output_path, "sky_area")
+    # Rebalancing gives a sparse area one file and a crowded one many writers.
+    by_area = with_cell(catalog, name="sky_area", order=area_order).hint("rebalance", "sky_area")
+    return replace_table(by_area, output_path, "sky_area")
 
 
 def publish_objects(spark: SparkSession, data_dir: str, objects_path: str, links_path: str) -> DataFrame:

@@ -115,7 +115,9 @@ def apply_solutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the register of exposures and merge the solution files into it."""
     output = scratch_path(spark, "register")
     publish_table(read_table(spark, data_dir, "exposures"), f"{output}/exposures")
-    merged = register.apply_solutions(spark, f"{output}/exposures", table_path(data_dir, "head_files"), f"{output}/unused")
+    merged = register.apply_solutions(
+        spark, f"{output}/exposures", table_path(data_dir, "head_files"), f"{output}/unused"
+    )
     return merged.select("exposure_id", "path", "crval1", "crval2", *register.SOLVED_FIELDS)
 
 

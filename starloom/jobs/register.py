@@ -30,7 +30,9 @@ def apply_solutions(spark: SparkSession, register_folder: str, head_folder: str,
     an exposure are listed at `unused_path`.
     """
     register = read_register(spark, register_folder)
-    new_columns = {name: f"CAST(NULL AS {kind})" for name, kind in SOLVED_FIELDS.items() if name not in register.columns}
+    new_columns = {
+        name: f"CAST(NULL AS {kind})" for name, kind in SOLVED_FIELDS.items() if name not in register.columns
+    }
     register = define(register, **new_columns)
     images = register.selectExpr(f"{base_name()} AS image", "true AS known").distinct()
     solutions = solution_files(read_text_files(spark, head_folder, SOLUTION_SUFFIX)).join(images, "image", "left")

@@ -57,6 +57,8 @@ class BatchedCalibration:
         return BatchTable(self._spark, f"{self.output_folder}/finished", "batch int, n_batches int")
 
 
-def calibrate_in_batches(spark: SparkSession, data_dir: str, output_folder: str, n_batches: int = N_BATCHES) -> DataFrame:
+def calibrate_in_batches(
+    spark: SparkSession, data_dir: str, output_folder: str, n_batches: int = N_BATCHES
+) -> DataFrame:
     """Calibrate all exposures of a data folder in batches, taking up where an earlier run stopped."""
     return BatchedCalibration(Observations.read(spark, data_dir), output_folder, n_batches).run()

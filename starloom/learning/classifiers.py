@@ -9,19 +9,17 @@ ARTIFACTS = Classifier(
     key="detection_id",
     label="is_artifact",
     score="score",
-    features=(
-        "try_divide(flux_auto, fluxerr_auto)",
-        "fluxerr_auto",
-        "errawin_image",
-        "try_divide(errawin_image, errbwin_image)",
-        "errawin_image * try_divide(flux_auto, fluxerr_auto)",
-        "errbwin_image * try_divide(flux_auto, fluxerr_auto)",
-        "hypot(x_image - xwin_image, y_image - ywin_image)",
-        "try_divide(hypot(x_image - xwin_image, y_image - ywin_image), errawin_image)",
-        "abs(errthetawin_image)",
-        "flags",
-        "flags_weight",
-    ),
+    features={
+        "strength": "ln(try_divide(flux_auto, fluxerr_auto))",
+        "elongation": "ln(try_divide(errawin_image, errbwin_image))",
+        "disagreement": "log1p(try_divide(hypot(x_image - xwin_image, y_image - ywin_image), errawin_image))",
+        "width": "ln(errbwin_image) + strength",
+        "width_squared": "width * width",
+        "elongation_squared": "elongation * elongation",
+        "disagreement_squared": "disagreement * disagreement",
+        "flagged": "sign(flags)",
+        "near_bad_pixels": "sign(flags_weight)",
+    },
 )
 
 # A star's area at each level is set by the seeing and grows with the logarithm of its peak; a galaxy's is larger.
@@ -29,10 +27,11 @@ STARS = Classifier(
     key="profile_id",
     label="is_star",
     score="stellarity",
-    features=(
-        *(f"try_divide(get(iso_areas, {level}), seeing * seeing * ln(peak_ratio))" for level in range(N_ISOPHOTES)),
-        *(f"try_divide(get(iso_areas, {level}), get(iso_areas, 0))" for level in range(2, N_ISOPHOTES, 2)),
-        "peak_ratio",
-        "seeing",
-    ),
+    features={
+        "depth": "ln(ln(peak_ratio))",
+        "blur": "ln(seeing)",
+        **{f"surplus_{level}": f"ln(get(iso_areas, {level})) - 2 * blur - depth" for level in range(N_ISOPHOTES)},
+        "deep_surplus": "surplus_0 * depth",
+        "blurred_surplus": "surplus_0 * blur",
+    },
 )

@@ -1,104 +1,99 @@
-"""Cross-fitted scoring: every row is scored by a model that never saw its label."""
+"""Cross-fitted logistic regression: every labelled row is scored by a model that never saw its label."""
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.numbers import if_finite
+from starloom.functions.numbers import double, finite
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import Sql, define, summarise
-from starloom.sinks.folders import new_edition
 from starloom.sinks.tables import replace_table
-from starloom.sources.storage import current_edition
-
-log = logging.getLogger(__name__)
 
 N_FOLDS = 3
-FOREST = {"numTrees": 24, "maxDepth": 7, "minInstancesPerNode": 3, "seed": 1}
+REGRESSION = {"maxIter": 12, "regParam": 1e-3, "tol": 1e-3}
 
-# Stands for a null or NaN measure. It lies below all real ones, so a tree can split it off.
-MISSING = "-1e9"
-# The score of a row for which there is nothing to learn from.
-UNDECIDED = 0.5
 # The quality report counts scores in this many bins.
 SCORE_BINS = 10_000
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A yes-or-no question about rows: their key, the column with a label of 0 or 1, the features and the score's name."""
+    """A yes-or-no question about rows: their key, their label of 0 or 1, named features, and the score's name.
+
+    A feature may use those before it. A model is a list of weights: the intercept, then for each feature
+    the weight of its value and the weight that applies when it is null or not finite.
+    """
 
     key: str
     label: str
-    features: Sequence[Sql]
+    features: Mapping[str, Sql]
     score: str
 
     def learn(self, rows: DataFrame, output_folder: str) -> DataFrame:
-        """Score every row from 0 to 1, and store under `output_folder` a `model` and its held-out `quality`.
+        """Score every row, once, from 0 to 1. Stores a `model` and its held-out `quality` under `output_folder`.
 
-        Labelled rows are dealt into folds by their key, so repeats of a row share a fold, and each fold is
-        scored by a forest grown on the others. The stored forest is grown on all labels and scores the rest.
+        Labelled rows are dealt into folds by their key, so repeats of a row share a fold, and each fold
+        is scored by a model of the others. The stored model is the mean of these, and scores the rest.
         """
-        fold = f"if({self.label} IN (0, 1), pmod(xxhash64({self.key}), {N_FOLDS}), {N_FOLDS})"
-        examples = checkpoint(define(self._featured(rows, self.label).distinct(), fold=fold))
-        labelled = examples.where(f"fold < {N_FOLDS}")
+        fold = f"if({self.label} IN (0, 1), int(pmod(xxhash64({self.key}), {N_FOLDS})), {N_FOLDS})"
+        examples = define(rows, **self.features, fold=fold).select(self.key, self.label, "fold", *self.features)
+        labelled = checkpoint(examples.where(f"fold < {N_FOLDS}").distinct())
         classes = labelled.select("fold", self.label).distinct().collect()
 
-        def score_fold(held_out: int) -> DataFrame:
-            seen = {label for fold, label in classes if fold != held_out}
-            model = self._grow(labelled.where(f"fold != {held_out}")) if len(seen) == 2 else None
-            if model and held_out == N_FOLDS:
-                with new_edition(rows.sparkSession, f"{output_folder}/model") as edition:
-                    model.save(f"{edition}/forest")
-            return self._scored(examples.where(f"fold = {held_out}"), model)
-
-        with ThreadPoolExecutor(N_FOLDS + 1) as pool:
-            scored = reduce(DataFrame.union, pool.map(score_fold, range(N_FOLDS + 1)))
-        scores = checkpoint(scored.select(self.key, self.label, self.score))
-        quality = replace_table(self.quality(scores), f"{output_folder}/quality")
-        log.info("Held-out quality of %s: %s", self.score, quality.first().asDict())
-        return scores
+        def fit_without(held_out: int) -> list[float]:
+            if len({label for fold, label in classes if fold != held_out}) < 2:
+                return [0.0] * (1 + len(self._terms()))
+            return self._fit(labelled.where(f"fold != {held_out}"))
+
+        with ThreadPoolExecutor(N_FOLDS) as pool:
+            fits = list(pool.map(fit_without, range(N_FOLDS)))
+        models = [_array(weights) for weights in (*fits, np.mean(fits, axis=0))]
+        names = ", ".join(f"'{name}'" for name in self.features)
+        model = rows.sparkSession.sql(f"SELECT array({names}) AS features, {models[-1]} AS weights")
+        replace_table(model, f"{output_folder}/model")
+        own_model = f"array({', '.join(models)})[fold]"
+        replace_table(self.quality(self._scored(labelled, own_model)), f"{output_folder}/quality")
+        return self._scored(examples, own_model).select(self.key, self.label, self.score).distinct()
 
     def apply(self, rows: DataFrame, output_folder: str) -> DataFrame:
         """Score new rows with the model that `learn` stored."""
-        edition = current_edition(rows.sparkSession, f"{output_folder}/model")
-        model = RandomForestClassificationModel.load(f"{edition}/forest")
-        return self._scored(self._featured(rows), model).select(self.key, self.score)
+        model = rows.sparkSession.read.parquet(f"{output_folder}/model").first()
+        if model.features != list(self.features):
+            raise ValueError(f"The model in {output_folder} was made for the features {model.features}.")
+        return self._scored(define(rows, **self.features), _array(model.weights)).select(self.key, self.score)
 
     def quality(self, scores: DataFrame) -> DataFrame:
-        """One row: the number of labels of each class and the area under the ROC curve, ties counting half."""
+        """One row: the number of labels of each class, and the area under the ROC curve with ties counting half."""
         binned = define(scores, score_bin=f"floor({self.score} * {SCORE_BINS})")
         bins = summarise(binned, ["score_bin"], yes=f"count_if({self.label} = 1)", no=f"count_if({self.label} = 0)")
-        beaten = """aggregate(sort_array(collect_list(struct(score_bin, yes, no))), struct(0D AS wins, 0D AS below),
-                              (sofar, bin) -> struct(sofar.wins + bin.yes * (sofar.below + bin.no / 2), sofar.below + bin.no))"""
+        contest = """aggregate(
+            sort_array(collect_list(struct(score_bin, yes, no))), struct(0D AS wins, 0D AS below),
+            (sofar, bin) -> struct(sofar.wins + bin.yes * (sofar.below + bin.no / 2), sofar.below + bin.no))"""
         return summarise(
             bins,
             [],
             n_positive="coalesce(sum(yes), 0)",
             n_negative="coalesce(sum(no), 0)",
-            roc_area=f"try_divide({beaten}.wins, double(sum(yes)) * sum(no))",
+            roc_area=f"try_divide({contest}.wins, double(sum(yes)) * sum(no))",
         )
 
-    def _featured(self, rows: DataFrame, *kept: str) -> DataFrame:
-        values = ", ".join(f"coalesce({if_finite(f'double({feature})')}, {MISSING})" for feature in self.features)
-        return rows.selectExpr(self.key, *kept, f"array({values}) AS measures")
+    def _terms(self) -> list[Sql]:
+        return [f"if({finite(name)}, {known})" for name in self.features for known in (f"{name}, 0D", "0D, 1D")]
 
-    def _grow(self, examples: DataFrame) -> RandomForestClassificationModel:
-        return RandomForestClassifier(labelCol=self.label, **FOREST).fit(_vectorised(examples))
+    def _fit(self, examples: DataFrame) -> list[float]:
+        terms = examples.selectExpr(f"{self.label} AS label", f"array({', '.join(self._terms())}) AS terms")
+        model = LogisticRegression(**REGRESSION).fit(terms.select("label", array_to_vector("terms").alias("features")))
+        return [model.intercept, *model.coefficients]
 
-    def _scored(self, examples: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-        if model is None:
-            return examples.withColumn(self.score, F.lit(UNDECIDED))
-        score = vector_to_array("probability")[1].alias(self.score)
-        return model.transform(_vectorised(examples)).select(*examples.columns, score)
+    def _scored(self, examples: DataFrame, weights: Sql) -> DataFrame:
+        logit = " + ".join(f"_weights[{index}] * {term}" for index, term in enumerate(["1", *self._terms()]))
+        return define(examples, _weights=weights, **{self.score: f"1 / (1 + exp(-({logit})))"})
 
 
-def _vectorised(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector("measures"))
+def _array(values: Sequence[float]) -> Sql:
+    return f"array({', '.join(map(double, values))})"

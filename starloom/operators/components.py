@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     if bridges.isEmpty():
         return parents.withColumnRenamed("parent", "component")
     upper = connected_components(bridges, depth + 1).withColumnRenamed("node", "parent")
-    return checkpoint(parents.join(upper, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component"))
+    return checkpoint(
+        parents.join(upper, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+    )
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.cubes import AXIS_BITS, cube_at, grid_position, pack, with_touched_cubes
 from starloom.functions.numbers import double
-from starloom.functions.sphere import chord, unit_vector
+from starloom.functions.sphere import AXES, chord, with_unit_vector
 from starloom.operators.components import with_component
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import Sql, define, suffixed, summarise
 
-AXES = ("vx", "vy", "vz")
-
 # Just under 1 / sqrt(3): the diagonal of such a cube is shorter than the linking length.
 CLIQUE_SIDE = 0.577
 SEARCH_SIDE = 8
@@ -33,8 +31,7 @@ FEW_POINTS = 128
 def friends_of_friends(points: DataFrame, radius: float) -> DataFrame:
     """Add `component`, equal for all points (ra, dec) that chains of steps of at most `radius` degrees join."""
     length = chord(radius)
-    vectors = dict(zip(AXES, unit_vector()))
-    placed = checkpoint(define(points, **vectors, clique=cube_at(AXES, CLIQUE_SIDE * length)))
+    placed = checkpoint(define(with_unit_vector(points), clique=cube_at(AXES, CLIQUE_SIDE * length)))
     return with_component(placed.drop(*AXES), "clique", _clique_links(placed, length)).drop("clique")
 
 

@@ -1,12 +1,45 @@
-"""Linear least squares per group: Spark sums the normal equations, and NumPy solves one small system per group."""
+"""Linear least squares per group, from sums that Spark aggregates before the shuffle."""
+
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.plans.steps import Sql, define
+
 # A system whose eigenvalues, after scaling, span more than this ratio has no unique solution.
 MAX_CONDITION = 1e13
+# Points lie on one line if the variance across it is below this share of the variance along it.
+COLLINEAR = "1e-12"
+
+PLANE_PARTS = ("at_origin", "per_x", "per_y")
+
+
+def covariance(a: Sql, b: Sql) -> Sql:
+    """The population covariance of values near zero. Many of these share their sums, which `covar_pop` cannot."""
+    return f"((sum(({a}) * ({b})) - sum({a}) * sum({b}) / count(*)) / count(*))"
+
+
+def plane_moments(x: Sql, y: Sql, targets: Mapping[str, Sql]) -> dict[str, Sql]:
+    """The aggregates that `with_plane_fits` needs: means, and the covariances xx, xy, yy, <target>_x and <target>_y."""
+    moments = {"x_mean": f"avg({x})", "y_mean": f"avg({y})"}
+    moments |= {"xx": f"var_pop({x})", "xy": f"covar_pop({x}, {y})", "yy": f"var_pop({y})"}
+    for name, target in targets.items():
+        moments[f"{name}_mean"] = f"sum({target}) / count(*)"
+        moments |= {f"{name}_x": covariance(target, x), f"{name}_y": covariance(target, y)}
+    return moments
+
+
+def with_plane_fits(moments: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """Add the fit target = <target>_at_origin + <target>_per_x * x + <target>_per_y * y. Collinear groups are dropped."""
+    fits = {}
+    for name in targets:
+        fits[f"{name}_per_x"] = f"(yy * {name}_x - xy * {name}_y) / (xx * yy - xy * xy)"
+        fits[f"{name}_per_y"] = f"(xx * {name}_y - xy * {name}_x) / (xx * yy - xy * xy)"
+        fits[f"{name}_at_origin"] = f"{name}_mean - {name}_per_x * x_mean - {name}_per_y * y_mean"
+    return define(moments.where(f"xx * yy - xy * xy > {COLLINEAR} * pow(xx + yy, 2)"), **fits)
 
 
 def solve_normal_equations(gram: Column, moments: Column) -> Column:

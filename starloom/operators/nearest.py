@@ -1,56 +1,110 @@
-"""Exact k nearest neighbours on the sphere, in two passes over the points.
+"""Exact k nearest neighbours on the sphere, by branch and bound over sky cells.
 
-The first pass counts points in cells of many sizes. Any cell around a centre that holds k points
-proves a radius within which the answer lies. The second pass searches the smallest such radius on
-a grid to match, so crowded and empty sky both cost a few cells per centre.
+A cell is summed up by its number of points and the box around them. Any cell of k points proves a
+distance within which a centre's answer lies, and cells wholly beyond that distance are dropped.
+Crowded cells that remain are split and judged again, so neither empty sky nor a dense cluster
+next door makes a centre meet more than a few cells' worth of points.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from starloom.functions.healpix import CELL_RADIUS_SCALE, ancestor, disc_cover, with_cell
-from starloom.functions.sphere import unit_vector
+from starloom.functions.sphere import AXES, with_unit_vector
 from starloom.operators.cones import CENTRE_DISTANCE, RIM_MARGIN
-from starloom.plans.joins import shuffled
+from starloom.plans.joins import broadcast_if_small, shuffled
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise, top_rows
 
-ORDERS = (0, 3, 6, 9, 12, 15)
-AXES = ("vx", "vy", "vz")
-CENTRE = ("center_ra", "center_dec")
+# Cells of these orders are summed up for the whole sky, and finer ones only where they are needed.
+WHOLE_SKY_ORDERS = (1, 3, 5, 7, 9)
+FINEST_ORDER = 15
+SPLIT_ORDERS = 2
+CROWDED = f"n_points > 1000 AND cell_order < {FINEST_ORDER}"
+
+CENTRE = ["center_ra", "center_dec"]
+CELL = ["cell_order", "hid"]
+ENDS = [(end, axis) for end in ("min", "max") for axis in AXES]
+BOX = {"n_points": "count(*)", **{f"{end}_{axis}": f"{end}({axis})" for end, axis in ENDS}}
+
+# The straight distance from a centre to the nearest point of a cell's box, and to the farthest.
+NEAREST = f"sqrt({' + '.join(f'pow(greatest(0, min_{axis} - {axis}, {axis} - max_{axis}), 2)' for axis in AXES)})"
+FARTHEST = f"sqrt({' + '.join(f'pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)' for axis in AXES)})"
 
 
 def nearest_join(centres: DataFrame, points: DataFrame, point_id: str, k: int, rank: str) -> DataFrame:
     """Pair each centre (center_ra, center_dec) with its `k` nearest points (ra, dec), ties to the smaller id.
 
     Adds the point's id, its `distance` in degrees and its `rank`. Equal centres are searched once, and
-    of many points at one position only the first k can win.
+    of many points at one position only the first k take part.
     """
-    places = centres.select(*CENTRE).distinct()
-    contenders = top_rows(points.select(point_id, "ra", "dec"), ["ra", "dec"], point_id, k, rank).drop(rank)
-    discs = checkpoint(_proven_discs(places, contenders, k))
-    orders = [row.cell_order for row in discs.select("cell_order").distinct().collect()] or ORDERS[:1]
-    cover = disc_cover(discs, "cell_order")
-    candidates = _in_cells(contenders, "ra", "dec", orders).join(shuffled(cover), ["cell_order", "hid"])
-    reached = define(candidates, distance=CENTRE_DISTANCE).where("distance <= search_radius")
-    nearest = top_rows(reached.select(*CENTRE, point_id, "distance"), CENTRE, f"distance, {point_id}", k, rank)
-    return centres.join(nearest, list(CENTRE))
-
-
-def _in_cells(frame: DataFrame, ra: str, dec: str, orders=ORDERS) -> DataFrame:
-    """One row per row and `cell_order`, with the position's unit vector and its cell (hid) at that order."""
-    placed = with_cell(define(frame, **dict(zip(AXES, unit_vector(ra, dec)))), ra, dec, "finest", ORDERS[-1])
-    levels = define(placed, cell_order=f"explode(array({', '.join(map(str, orders))}))")
-    return define(levels, hid=ancestor("finest", ORDERS[-1], "cell_order"))
-
-
-def _proven_discs(places: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Per centre: a search_radius that is sure to hold `k` points, and the cell_order to search it at."""
-    extents = {f"{end}_{axis}": f"{end}({axis})" for axis in AXES for end in ("min", "max")}
-    cells = summarise(_in_cells(points, "ra", "dec"), ["cell_order", "hid"], n_points="count(*)", **extents)
-    full = cells.where(f"n_points >= {k}")
-    around = _in_cells(places, *CENTRE).join(shuffled(full), ["cell_order", "hid"], "left")
-    far_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in AXES)
-    # Without a full cell the minimum is null, which `least` skips: the whole sky is searched.
-    radius = f"degrees(2 * asin(least(sqrt(min({far_corner})) / 2, 1))) + {RIM_MARGIN}"
-    fitting = " ".join(f"WHEN search_radius > {CELL_RADIUS_SCALE / 2**order}D THEN {order}" for order in ORDERS)
-    return define(summarise(around, CENTRE, search_radius=radius), cell_order=f"CASE {fitting} ELSE {ORDERS[-1]} END")
+    placed = with_cell(with_unit_vector(points.select(point_id, "ra", "dec")), name="finest", order=FINEST_ORDER)
+    frontier = _prune(_cells_around(centres.select(*CENTRE).distinct(), _pyramid(placed), k), k)
+    while True:
+        levels = summarise(frontier, ["cell_order"], n_cells="count(*)", crowded=f"bool_or({CROWDED})").collect()
+        n_cells = sum(level.n_cells for level in levels)
+        crowded_orders = [level.cell_order for level in levels if level.crowded]
+        if not crowded_orders:
+            break
+        crowded = frontier.where(CROWDED)
+        finer = _split(crowded, _points_in(placed, crowded, crowded_orders, n_cells))
+        frontier = _prune(frontier.where(f"NOT ({CROWDED})").unionByName(finer), k)
+
+    inside = _points_in(placed, frontier, [level.cell_order for level in levels] or [0], n_cells)
+    contenders = top_rows(inside.select(*CELL, point_id, "ra", "dec"), [*CELL, "ra", "dec"], point_id, k, rank)
+    candidates = contenders.join(broadcast_if_small(frontier.select(*CENTRE, *CELL), n_cells), CELL)
+    measured = candidates.selectExpr(*CENTRE, point_id, f"{CENTRE_DISTANCE} AS distance")
+    return centres.join(top_rows(measured, CENTRE, f"distance, {point_id}", k, rank), CENTRE)
+
+
+def _at_orders(rows: DataFrame, cell: str, order: int, coarser_orders: Iterable[int]) -> DataFrame:
+    """One row per row and coarser cell_order, with its cell there as hid."""
+    levels = define(rows, cell_order=f"explode(array({', '.join(map(str, coarser_orders))}))")
+    return define(levels, hid=ancestor(cell, order, "cell_order"))
+
+
+def _pyramid(placed: DataFrame) -> DataFrame:
+    """The boxes of all occupied cells of `WHOLE_SKY_ORDERS`."""
+    order = max(WHOLE_SKY_ORDERS)
+    base = summarise(define(placed, base=ancestor("finest", FINEST_ORDER, order)), ["base"], **BOX)
+    extents = {f"{end}_{axis}": f"{end}({end}_{axis})" for end, axis in ENDS}
+    return checkpoint(
+        summarise(_at_orders(base, "base", order, WHOLE_SKY_ORDERS), CELL, n_points="sum(n_points)", **extents)
+    )
+
+
+def _cells_around(places: DataFrame, pyramid: DataFrame, k: int) -> DataFrame:
+    """Per centre, the cells within the distance that its own cells prove, on a grid that suits this distance."""
+    order = max(WHOLE_SKY_ORDERS)
+    homes = _at_orders(
+        with_cell(with_unit_vector(places, *CENTRE), *CENTRE, "base", order), "base", order, WHOLE_SKY_ORDERS
+    )
+    around = homes.join(shuffled(pyramid.where(f"n_points >= {k}")), CELL, "left")
+    # Without such a cell the minimum is null, which `least` skips: the whole sky is searched.
+    radius = f"degrees(2 * asin(least(min(if(n_points IS NULL, NULL, {FARTHEST})) / 2, 1))) + {RIM_MARGIN}"
+    suiting = " ".join(
+        f"WHEN search_radius > {CELL_RADIUS_SCALE / 2**level}D THEN {level}" for level in WHOLE_SKY_ORDERS
+    )
+    discs = define(
+        summarise(around, [*CENTRE, *AXES], search_radius=radius), cell_order=f"CASE {suiting} ELSE {order} END"
+    )
+    return disc_cover(discs, "cell_order").select(*CENTRE, *AXES, *CELL).join(shuffled(pyramid), CELL)
+
+
+def _prune(frontier: DataFrame, k: int) -> DataFrame:
+    proven = f"min(if(n_points >= {k}, {FARTHEST}, 2)) OVER (PARTITION BY {', '.join(CENTRE)})"
+    return checkpoint(define(frontier, proven=proven).where(f"{NEAREST} <= proven + 1e-12").drop("proven"))
+
+
+def _points_in(placed: DataFrame, cells: DataFrame, orders: Iterable[int], n_cells: int) -> DataFrame:
+    wanted = broadcast_if_small(cells.select(*CELL), n_cells)
+    return _at_orders(placed, "finest", FINEST_ORDER, orders).join(wanted, CELL, "left_semi")
+
+
+def _split(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace each crowded cell of a centre by its occupied parts."""
+    part = ancestor("finest", FINEST_ORDER, f"(cell_order + {SPLIT_ORDERS})")
+    parts = summarise(define(members, part=part), [*CELL, "part"], **BOX)
+    joined = crowded.select(*CENTRE, *AXES, *CELL).join(shuffled(parts), CELL)
+    return joined.selectExpr(*CENTRE, *AXES, f"cell_order + {SPLIT_ORDERS} AS cell_order", "part AS hid", *BOX)

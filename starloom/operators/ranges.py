@@ -20,7 +20,9 @@ def range_join(cells: DataFrame, ranges: DataFrame, how: str = "inner") -> DataF
     An interval condition alone makes Spark try every range on every row. Listing each range under the
     buckets it spans gives an equi-join, and adds at most one row per bucket because ranges are disjoint.
     """
-    first, last = (f"least(greatest({end}, 0), {LAST_LAYOUT_CELL}) >> {BUCKET_BITS}" for end in ("first_hid", "last_hid"))
+    first, last = (
+        f"least(greatest({end}, 0), {LAST_LAYOUT_CELL}) >> {BUCKET_BITS}" for end in ("first_hid", "last_hid")
+    )
     listed = define(ranges, bucket=f"explode(sequence({first}, {last}))")
     enclosed = F.expr(f"hid >> {BUCKET_BITS} = bucket AND hid >= first_hid AND hid <= last_hid")
     return cells.join(listed, enclosed, how).drop("bucket")

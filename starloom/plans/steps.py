@@ -56,6 +56,14 @@ def first_row(frame: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
     return top_rows(frame, keys, order, 1, "place").drop("place")
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by `keys`, ahead of a step that makes much work of few bytes.
+
+    Left alone, Spark sizes tasks by their input bytes and would give such a step a single core.
+    """
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def suffixed(frame: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFrame:
     """Append `suffix` to all column names but the `shared` ones, to tell the sides of a self-join apart."""
     return frame.toDF(*(name if name in shared else name + suffix for name in frame.columns))

@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame
 
 from starloom.sinks.folders import new_edition
+from starloom.sources.tables import read_parquet
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store rows as the table at `path`, in place of an earlier one, and return the stored table.
-
-    A partitioned table is rebalanced first: small partitions get one file, crowded ones many writers.
-    """
-    if partition_by is None:
-        rows.write.parquet(path, mode="overwrite")
-    else:
-        rows.hint("rebalance", partition_by).write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Store rows as the table at `path`, in place of an earlier one, and return the stored table."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
 def publish_table(rows: DataFrame, folder: str) -> None:

@@ -17,8 +17,8 @@ HEADER = r"(?s)\A(SIMPLE  .{72}(?:.{80})*?)END {5}.{72}"
 # A quoted value up to its closing quote; a doubled quote does not close it.
 QUOTED = r"\A *\x27((?:[^\x27]|\x27\x27)*+)\x27"
 
-# Nearly all headers end within this many bytes. The rest of a file is decoded only if its header does not.
-USUAL_HEADER_BYTES = 4 * BLOCK_BYTES
+# Most headers end within this many bytes. The rest of a file is decoded only if its header does not.
+USUAL_HEADER_BYTES = 2 * BLOCK_BYTES
 
 WHOLE_COLUMNS = ("bitpix", "naxis", "naxis1", "naxis2")
 NUMBER_COLUMNS = ("crval1", "crval2", "crpix1", "crpix2", "exptime")
@@ -56,30 +56,37 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     wanted = ", ".join(f"'{keyword}'" for keyword in KEYWORDS)
     indexed = pin(
         _with_header_text(files, content),
-        _last_first=f"reverse(filter({_cards()}, card -> {_keyword('card')} IN ({wanted})))",
-        _keywords=f"transform(_last_first, card -> {_keyword('card')})",
-        _present="array_distinct(_keywords)",
-        _counting="transform(_present, keyword -> _last_first[int(array_position(_keywords, keyword)) - 1])",
-        _texts=f"map_from_arrays(_present, transform(_counting, card -> {_value('card')}))",
-        texts="_texts",
-        numbers=f"transform_values(_texts, (keyword, text) -> {_number('text')})",
+        _last_first=f"reverse({_cards()})",
+        last_first="_last_first",
+        keywords=f"transform(_last_first, card -> {_keyword('card')})",
         data_offset=f"ceil((length(nullif(header, '')) + {CARD_BYTES}) / {BLOCK_BYTES}) * {BLOCK_BYTES}",
     )
-    values = {
+    # Three lists in the order of KEYWORDS: the card that counts, its value, and that value as a number.
+    listed = pin(
+        indexed,
+        _cards=f"transform(array({wanted}), keyword -> get(last_first, int(array_position(keywords, keyword)) - 1))",
+        _texts=f"transform(_cards, card -> if(card IS NULL, NULL, {_value('card')}))",
+        cards="_cards",
+        texts="_texts",
+        numbers=f"transform(_texts, text -> {_number('text')})",
+    )
+    typed = pin(
+        listed,
         **{name: _whole(name.upper()) for name in WHOLE_COLUMNS},
-        **{name: f"numbers['{name.upper()}']" for name in NUMBER_COLUMNS},
-        **{name: f"trim(texts['{keyword}'])" for name, keyword in TEXT_KEYWORDS.items()},
+        **{name: _entry("numbers", name.upper()) for name in NUMBER_COLUMNS},
+        **{name: f"trim({_entry('texts', keyword)})" for name, keyword in TEXT_KEYWORDS.items()},
+        bscale=f"coalesce({_entry('numbers', 'BSCALE')}, 1)",
+        bzero=f"coalesce({_entry('numbers', 'BZERO')}, 0)",
         **{f"cd{index}": _matrix_entry(index) for index in MATRIX_INDICES},
-        "bscale": "coalesce(numbers['BSCALE'], 1)",
-        "bzero": "coalesce(numbers['BZERO'], 0)",
-    }
-    typed = pin(indexed, **values)
+    )
     missing = " ".join(
         f"WHEN NOT ({_has(name + '1')} AND {_has(name + '2')}) THEN 'no_{name.lower()}'"
         for name in ("CTYPE", "CRVAL", "CRPIX")
     )
     fault = f"CASE WHEN data_offset IS NULL THEN 'no_header' {missing} WHEN NOT {SOUND_WCS} THEN 'bad_wcs' END"
-    return define(typed, is_tan=IS_TAN, wcs_fault=fault).drop("header", "texts", "numbers")
+    return define(typed, is_tan=IS_TAN, wcs_fault=fault).drop(
+        "header", "last_first", "keywords", "cards", "texts", "numbers"
+    )
 
 
 def checked_images(files: DataFrame) -> DataFrame:
@@ -123,22 +130,28 @@ def _value(card: Sql) -> Sql:
 
 
 def _number(text: Sql) -> Sql:
-    return rf"try_cast(regexp_extract(translate({text}, 'dD', 'eE'), r'\A{DECIMAL}\z', 0) AS double)"
+    plain = f"translate({text}, 'dD', 'eE')"
+    return rf"if({plain} RLIKE r'\A{DECIMAL}\z', double({plain}), NULL)"
 
 
 def _whole(keyword: str) -> Sql:
-    return f"if(numbers['{keyword}'] % 1 = 0, try_cast(numbers['{keyword}'] AS int), NULL)"
+    number = _entry("numbers", keyword)
+    return f"if({number} % 1 = 0 AND abs({number}) < {2**31}, int({number}), NULL)"
 
 
 def _has(keyword: str) -> Sql:
-    return f"map_contains_key(numbers, '{keyword}')"
+    return f"{_entry('cards', keyword)} IS NOT NULL"
+
+
+def _entry(listing: str, keyword: str) -> Sql:
+    return f"get({listing}, {KEYWORDS.index(keyword)})"
 
 
 def _matrix_entry(index: str) -> Sql:
     """An entry of the pixel-to-plane matrix: CDi_j if the header has any such card, else CDELTi times PCi_j."""
 
     def number_or(keyword: str, default: int) -> Sql:
-        return f"if({_has(keyword)}, numbers['{keyword}'], {default})"
+        return f"if({_has(keyword)}, {_entry('numbers', keyword)}, {default})"
 
     row, column = index.split("_")
     uses_cd = " OR ".join(_has(f"CD{other}") for other in MATRIX_INDICES)

@@ -1,8 +1,9 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from starloom.plans.session import split_skewed_joins
+from starloom.plans.session import settings, split_skewed_joins
 
 # What calibration needs of a catalogue star, in the order of CSV star lists.
 REFERENCE_COLUMNS = (
@@ -61,9 +62,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read the declared columns of a Parquet table. All plans start here, so this also readies the session."""
-    return split_skewed_joins(spark).read.schema(schema).parquet(path)
+    # Spark would otherwise start one task for each partition folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with settings(split_skewed_joins(spark), listing):
+        return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

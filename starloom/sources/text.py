@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import DECIMAL
-from starloom.plans.steps import Sql, define, pin, summarise
+from starloom.plans.steps import Sql, define, pin, spread, summarise
 from starloom.sources.tables import REFERENCE_COLUMNS
 
 ASCII_COLUMNS = ("x", "y", "center_x", "center_y", "flux")
@@ -22,19 +22,12 @@ ASCII_LINE = rf"\A *+{DECIMAL}(?: ++{DECIMAL}){{{len(ASCII_COLUMNS) - 1},}}+ *\z
 SOLUTION_CARDS = {"crval1": "World", "crval2": "World", "astrrms1": "Astrom", "astrrms2": "Astrom"}
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """Replace each file's content by its `lines`. They end at LF, CRLF or CR; a final line end starts none."""
-    return define(
-        files,
-        _pieces=r"split(content, r'\r\n|\n|\r')",
-        lines="slice(_pieces, 1, size(_pieces) - int(element_at(_pieces, -1) = ''))",
-    ).drop("content")
-
-
 def numbered_lines(files: DataFrame) -> DataFrame:
-    """One row per line: path, line_no from 1, and line."""
-    lines = split_lines(files).selectExpr("path", "posexplode(lines) AS (position, line)")
-    return lines.selectExpr("path", "position + 1 AS line_no", "line")
+    """One row per line: path, line_no from 1, and line. Lines end at LF, CRLF or CR; a final line end starts none."""
+    text = pin(files, text=r"replace(replace(content, '\r\n', '\n'), '\r', '\n')").where("text != ''")
+    lines = r"split(left(text, length(text) - int(endswith(text, '\n'))), '\n')"
+    numbered = text.selectExpr("path", f"posexplode({lines}) AS (position, line)")
+    return spread(numbered.selectExpr("path", "position + 1 AS line_no", "line"), "path", "line_no")
 
 
 def parse_star_lists(files: DataFrame) -> DataFrame:
@@ -48,7 +41,7 @@ def parse_star_lists(files: DataFrame) -> DataFrame:
 def parse_detection_lists(files: DataFrame) -> DataFrame:
     """The lines of text detection lists that are no comments, with `good` and `ASCII_COLUMNS`."""
     lines = numbered_lines(files).where("NOT startswith(line, '#')")
-    return _parse_numbers(lines, ASCII_LINE, "split(trim(line), ' +')", ASCII_COLUMNS)
+    return _parse_numbers(lines, ASCII_LINE, "array_remove(split(line, ' '), '')", ASCII_COLUMNS)
 
 
 def line_report(files: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ class ConeCounts(StreamJob):
         requests = self.detach(batch)
         self.rejected.write(requests.where(f"NOT {VALID_REGION}"), batch_id)
         brightest = f"min(struct(phot_g_mean_mag, source_id)) FILTER (WHERE {finite('phot_g_mean_mag')})"
-        found = summarise(cone_join(search_discs(requests), self.stars), ["path"], n_stars="count(*)", brightest=brightest)
+        found = summarise(
+            cone_join(search_discs(requests), self.stars), ["path"], n_stars="count(*)", brightest=brightest
+        )
         answers = requests.where(VALID_REGION).join(found, "path", "left")
         columns = ("path", "requested_at", "coalesce(n_stars, 0) AS n_stars", "brightest.source_id AS brightest_id")
         self.results.write(answers.selectExpr(*columns), batch_id)

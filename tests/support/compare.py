@@ -36,7 +36,11 @@ def assert_same_rows(actual, expected, key, tolerance=1e-8):
     assert found.keys() == wanted.keys()
     for identity, row in wanted.items():
         assert list(found[identity]) == list(row)
-        wrong = {name: (found[identity][name], row[name]) for name in row if not _same(found[identity][name], row[name], tolerance)}
+        wrong = {
+            name: (found[identity][name], row[name])
+            for name in row
+            if not _same(found[identity][name], row[name], tolerance)
+        }
         assert not wrong, identity
 
 

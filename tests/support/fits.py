@@ -111,7 +111,9 @@ def image_status(content):
 def read_pixels(content):
     cards = primary_cards(content)
     row, values = typed_header(cards), dict(cards)
-    stored = struct.unpack_from(f">{row['naxis1'] * row['naxis2']}{PIXEL_CODES[row['bitpix']]}", content, data_start(cards))
+    stored = struct.unpack_from(
+        f">{row['naxis1'] * row['naxis2']}{PIXEL_CODES[row['bitpix']]}", content, data_start(cards)
+    )
     zero, scale = number(values.get("BZERO")), number(values.get("BSCALE"))
     pixels = (zero or 0) + (1 if scale is None else scale) * np.array(stored, float).reshape(row["naxis2"], -1)
     return np.where(np.isfinite(pixels), pixels, np.nan)

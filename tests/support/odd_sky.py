@@ -42,7 +42,9 @@ def write_odd_sky(folder):
     tables = dict(
         stars=stars,
         star_updates=_updates(stars),
-        sky_ranges=[dict(pid=pid, first_hid=pid * 400_000, last_hid=pid * 400_000 + 10 ** (pid % 6) * 3) for pid in range(31)],
+        sky_ranges=[
+            dict(pid=pid, first_hid=pid * 400_000, last_hid=pid * 400_000 + 10 ** (pid % 6) * 3) for pid in range(31)
+        ],
         sky_regions=_regions(),
         exposures=exposures,
         detections=detections,
@@ -152,7 +154,13 @@ def _regions():
     discs += [(251.3, -33.2, 0.04), (100.0, -20.0, 0.1), (nan, 0.0, 1.0), (1.0, None, 1.0), (1.0, 90.5, 1.0)]
     discs += [(1.0, 1.0, -0.001), (1.0, 1.0, inf), (1.0, nan, 1.0), (1.0, 1.0, nan)]
     regions = [
-        dict(path=f"tiles/{number % 2}/é tile#{number // 2}.fits", center_ra=ra, center_dec=dec, radius=radius, requested_at=START)
+        dict(
+            path=f"tiles/{number % 2}/é tile#{number // 2}.fits",
+            center_ra=ra,
+            center_dec=dec,
+            radius=radius,
+            requested_at=START,
+        )
         for number, (ra, dec, radius) in enumerate(discs)
     ]
     return regions + regions[::3]
@@ -167,18 +175,28 @@ def _observations(rng, stars):
         strangers = [star(0, *place) for place in zip(*scattered(ra, dec, *rng.uniform(-0.03, 0.03, (2, 8))))]
         for visit, delay in enumerate(delays):
             exposure_id, observed_at = 10 * field_id + visit, START + delay
-            header = frame(*scattered(ra, dec, *rng.uniform(-0.01, 0.01, 2)), angle=50.0 * visit, projection=("TAN", "SIN")[visit % 2])
+            header = frame(
+                *scattered(ra, dec, *rng.uniform(-0.01, 0.01, 2)),
+                angle=50.0 * visit,
+                projection=("TAN", "SIN")[visit % 2],
+            )
             header["crpix1"] -= 40 * (visit == 2)
             details = dict(exposure_id=exposure_id, path=f"frames/e{exposure_id}.fits", field_id=field_id, exptime=30.0)
-            details |= dict(band="ggrggrg"[visit], qrunid="run", airmass=rng.uniform(1, 2), photflag=True, observed_at=observed_at)
+            details |= dict(
+                band="ggrggrg"[visit], qrunid="run", airmass=rng.uniform(1, 2), photflag=True, observed_at=observed_at
+            )
             exposures.append(header | details)
             shift = (31.3, -17.6) if exposure_id == 45 else rng.normal(0, 0.3, 2)
             seen = seen_on(header, stars + strangers, shift) + [(star(0, 0, 0, 12), *rng.uniform(100, 160, 2))]
             for source, x, y in seen:
                 mag = source["phot_g_mean_mag"] if 0 < (source["phot_g_mean_mag"] or 0) < 30 else 15
-                flux = 10 ** (0.4 * (24.5 - mag - 0.2 * details["airmass"] + rng.normal(0, 0.02) + (rng.random() < 0.02)))
+                flux = 10 ** (
+                    0.4 * (24.5 - mag - 0.2 * details["airmass"] + rng.normal(0, 0.02) + (rng.random() < 0.02))
+                )
                 noise = rng.normal(0, 0.05 if rng.random() < 0.95 else 0.8, 2)
-                extracted_at = observed_at + timedelta(minutes=int(rng.choice([-1, 0, 60, 61, 4000])) + 100 * (visit == 4))
+                extracted_at = observed_at + timedelta(
+                    minutes=int(rng.choice([-1, 0, 60, 61, 4000])) + 100 * (visit == 4)
+                )
                 extras = dict(extracted_at=extracted_at, flags=(0, 4, 7, None)[len(detections) % 4], is_artifact=None)
                 detections.append(detection(next(ids), exposure_id, x + noise[0], y + noise[1], flux, **extras))
 
@@ -187,13 +205,24 @@ def _observations(rng, stars):
     exposures[6].update(ctype1=" RA---TAN ", airmass=nan, exptime=inf, band="unknown")
     flaws = [dict(ctype1=None), dict(ctype2="DEC--SIN"), dict(ctype1="ra---tan"), dict(crval1=nan), dict(crval2=90.5)]
     flaws += [dict(crpix2=inf), dict(cd1_1=0.0, cd1_2=0.0), dict(naxis1=0), dict(naxis2=None), dict(cd2_2=None)]
-    flaws += [frame(20, 20, arcsec=2000, projection="SIN"), frame(100, -20), frame(140, 10), frame(140, 10.0001, projection="SIN")]
+    flaws += [
+        frame(20, 20, arcsec=2000, projection="SIN"),
+        frame(100, -20),
+        frame(140, 10),
+        frame(140, 10.0001, projection="SIN"),
+    ]
     for exposure_id, change in enumerate(flaws, 100):
         exposures.append(exposures[0] | dict(exposure_id=exposure_id, path=f"e{exposure_id}.FITS") | change)
         detections.append(detection(next(ids), exposure_id, 150.5, 130.5 + 20 * (exposure_id == 112)))
-    flaws = [dict(xwin_image=None), dict(ywin_image=nan), dict(xwin_image=inf), dict(xwin_image=3e5), dict(flux_auto=nan)]
-    flaws += [dict(fluxerr_auto=0.0), dict(fluxerr_auto=None), dict(flux_auto=-900.0, fluxerr_auto=-3.0), dict(flux_auto=inf)]
-    flaws += [dict(flux_auto=300.0), dict(flux_auto=3000.0), dict(exposure_id=999), dict(is_artifact=1), dict(is_artifact=2)]
+    flaws = [
+        dict(xwin_image=None), dict(ywin_image=nan), dict(xwin_image=inf), dict(xwin_image=3e5), dict(flux_auto=nan)
+    ]
+    flaws += [
+        dict(fluxerr_auto=0.0), dict(fluxerr_auto=None), dict(flux_auto=-900.0, fluxerr_auto=-3.0), dict(flux_auto=inf)
+    ]
+    flaws += [
+        dict(flux_auto=300.0), dict(flux_auto=3000.0), dict(exposure_id=999), dict(is_artifact=1), dict(is_artifact=2)
+    ]
     detections += [detection(next(ids), 1, 20.0 + 5 * number, 20.0) | change for number, change in enumerate(flaws)]
     return exposures, detections + detections[::17] + detections[:1] * 50
 
@@ -202,7 +231,13 @@ def _profiles():
     shapes = [[9, 8, 7, 6, 5, 4, 3, 2], None, [], [0] * 8, [5, None, 3]]
     measures = [(4.0, 2.0), (None, nan), (1.0, 0.0), (-1.0, inf)]
     return [
-        dict(profile_id=n, iso_areas=shapes[n % 5], peak_ratio=measures[n % 4][0], seeing=measures[n % 4][1], is_star=(0, 1, None)[n % 3])
+        dict(
+            profile_id=n,
+            iso_areas=shapes[n % 5],
+            peak_ratio=measures[n % 4][0],
+            seeing=measures[n % 4][1],
+            is_star=(0, 1, None)[n % 3],
+        )
         for n in range(20)
     ]
 
@@ -226,14 +261,18 @@ def _images(rng, stars):
     blend += blob((100, 90), 20, 20, 900) + blob((100, 90), 26, 21, 500) + blob((100, 90), 23, 27, 300)
     good = image(wcs, pixels)
     no_matrix = dict.fromkeys(("CD1_1", "CD1_2", "CD2_1", "CD2_2"))
-    odd_cards = ["OBJECT  = 'it''s a/b  ' / note", "OPEN    = 'never''", "EMPTY   = ''", "NOVALUE =  / none", "", "TIGHT   =5"]
+    odd_cards = [
+        "OBJECT  = 'it''s a/b  ' / note", "OPEN    = 'never''", "EMPTY   = ''", "NOVALUE =  / none", "", "TIGHT   =5"
+    ]
     odd_cards += ["COMMENT = 3", "ENDTIME = 5", "lower   = ' \xe9 '", "CRVAL2  = -3.32D1", *["HISTORY END     "] * 300]
     return {
         "north.fits": image(*exposed(0, angle=30.0), FILTER="'g  '"),
         "south v1.2#b.fits": image(*exposed(1, projection="SIN", crpix1=20.0), -64, FILTER="' r'"),
         "_seam 100%.fits": image(*exposed(2), 16, BZERO=32768, BSCALE=0.5, FILTER="''"),
         "bytes.fits.fits": image(wcs, np.minimum(pixels, 255), 8, BSCALE="'big'", FILTER="'g'", CD1_2=None, CD2_1=None),
-        "longs.fits": image(wcs, pixels, 64, **no_matrix, CDELT1=wcs["cd1_1"], CDELT2=wcs["cd2_2"], PC1_2="0d0", FILTER="'g'"),
+        "longs.fits": image(
+            wcs, pixels, 64, **no_matrix, CDELT1=wcs["cd1_1"], CDELT2=wcs["cd2_2"], PC1_2="0d0", FILTER="'g'"
+        ),
         "cards.fits": image(wcs, pixels, 32, odd_cards, CRVAL2=5, EXPTIME="1.5e1/s") + good,
         "holed.fits": image(wcs, holed),
         "snake.fits": image(tall, snake),
@@ -251,13 +290,25 @@ def _images(rng, stars):
         **{f"no {name}.fits": image(wcs, pixels, **{name: None}) for name in ("CTYPE2", "CRVAL1", "CRPIX2", "NAXIS1")},
         **{
             f"bad {name}.fits": image(wcs, pixels, **{name: value})
-            for name, value in dict(CTYPE1="'RA---AIT'", CRVAL1="1e999", CRVAL2=91, CRPIX1="x", CD1_1="", CD2_2=0, NAXIS=3, NAXIS2=2.5, BITPIX=12).items()
+            for name, value in dict(
+                CTYPE1="'RA---AIT'",
+                CRVAL1="1e999",
+                CRVAL2=91,
+                CRPIX1="x",
+                CD1_1="",
+                CD2_2=0,
+                NAXIS=3,
+                NAXIS2=2.5,
+                BITPIX=12,
+            ).items()
         },
     }
 
 
 def _catalogs(rng, stars):
-    usual = dict.fromkeys(fits.EXTRACTOR_NAMES, "1E") | dict(XWIN_IMAGE="1D", YWIN_IMAGE="1D", FLAGS="1I", FLAGS_WEIGHT="1I")
+    usual = dict.fromkeys(fits.EXTRACTOR_NAMES, "1E") | dict(
+        XWIN_IMAGE="1D", YWIN_IMAGE="1D", FLAGS="1I", FLAGS_WEIGHT="1I"
+    )
 
     def catalog(field, forms=usual, keep=slice(None), **changes):
         wcs = frame(*FIELDS[field], angle=70.0 * field)
@@ -271,7 +322,9 @@ def _catalogs(rng, stars):
     good = catalog(4)
     return {
         "north#12#89.99#0.05.ldac": catalog(0),
-        "south v1.2#b#2.0E2#-8.9995e+1#.05.ldac": catalog(1, dict(NOTE="3A") | dict.fromkeys(reversed(usual), "D") | dict(FLAGS="1J")),
+        "south v1.2#b#2.0E2#-8.9995e+1#.05.ldac": catalog(
+            1, dict(NOTE="3A") | dict.fromkeys(reversed(usual), "D") | dict(FLAGS="1J")
+        ),
         "seam#-0.003#+0#0..ldac": catalog(2),
         "twin#251.3#-33.2#0.05.ldac": good,
         "twin#251.3#-33.2#0.01.ldac": good,
@@ -302,7 +355,8 @@ DETECTION_LISTS = {
 SOLUTION = "CRVAL1  = 1.5E+01 / World 1\nCRVAL2=-8.25/World\r\nASTRRMS1= 2e-5 / Astrom.\rASTRRMS2=  .00003 / Astrometric\nEND\n"
 HEADS = {
     "e0.head": SOLUTION,
-    "e1.head": SOLUTION + "CRVAL2  = -9 / World\nCRVAL1A = 3 / World\n CRVAL1 = 4 / World\nCRVAL1 = 5 / Astrom\nCRVAL1 = *** / World",
+    "e1.head": SOLUTION
+    + "CRVAL2  = -9 / World\nCRVAL1A = 3 / World\n CRVAL1 = 4 / World\nCRVAL1 = 5 / Astrom\nCRVAL1 = *** / World",
     "e2.head": SOLUTION.replace("ASTRRMS2", "ASTIRMS2"),
     "e3.head": SOLUTION.replace("-8.25", "95"),
     "e4.head": "",

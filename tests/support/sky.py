@@ -91,7 +91,9 @@ def cell(ra, dec, order=10):
     dx, dy = (x[:, None] + 1e-14 - FACE_X + 4) % 8 - 4, y[:, None] - FACE_Y
     face = np.argmin(np.abs(dx) + np.abs(dy), axis=1)
     dx, dy = dx[np.arange(len(x)), face], dy[np.arange(len(x)), face]
-    ix, iy = (np.clip(np.floor((1 + dy + sign * dx) / 2 * 2**order), 0, 2**order - 1).astype(np.int64) for sign in (1, -1))
+    ix, iy = (
+        np.clip(np.floor((1 + dy + sign * dx) / 2 * 2**order), 0, 2**order - 1).astype(np.int64) for sign in (1, -1)
+    )
     return face * 4**order + sum(((ix >> bit & 1) + 2 * (iy >> bit & 1)) << 2 * bit for bit in range(order))
 
 

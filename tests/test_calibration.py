@@ -23,7 +23,9 @@ def write_observations(folder, stars, headers, pixels):
     """Store exposures numbered from 0, with one strong detection at each of their pixels."""
     places = [(exposure_id, x, y) for exposure_id, own in enumerate(pixels) for x, y in own]
     write_table(folder, "stars", stars)
-    write_table(folder, "exposures", [header | dict(exposure_id=n, band="g", qrunid="run") for n, header in enumerate(headers)])
+    write_table(
+        folder, "exposures", [header | dict(exposure_id=n, band="g", qrunid="run") for n, header in enumerate(headers)]
+    )
     write_table(folder, "detections", [detection(number, *place) for number, place in enumerate(places)])
     return str(folder)
 
@@ -45,12 +47,22 @@ def test_clipped_shift(spark, data_dir):
 def test_linear_fit(spark, data_dir):
     expected = []
     for exposure_id, pairs in grouped(step(data_dir, "pairs WHERE is_best"), "exposure_id").items():
-        design = np.c_[columns(pairs, "xwin_image", "ywin_image") - columns(pairs, "crpix1", "crpix2"), np.ones(len(pairs))]
+        design = np.c_[
+            columns(pairs, "xwin_image", "ywin_image") - columns(pairs, "crpix1", "crpix2"), np.ones(len(pairs))
+        ]
         stars = columns(pairs, "star_u", "star_v")
         fit, _, rank, _ = np.linalg.lstsq(design, stars)
         if len(pairs) >= 6 and rank == 3:
-            values = (exposure_id, len(pairs), *(3600 * fit[:2].T.ravel()), *(3600 * fit[2]), *(3600 * (stars - design @ fit).std(0)))
-            expected.append(dict(zip("exposure_id n_pairs cd1_1 cd1_2 cd2_1 cd2_2 shift_u shift_v rms_u rms_v".split(), values)))
+            values = (
+                exposure_id,
+                len(pairs),
+                *(3600 * fit[:2].T.ravel()),
+                *(3600 * fit[2]),
+                *(3600 * (stars - design @ fit).std(0)),
+            )
+            expected.append(
+                dict(zip("exposure_id n_pairs cd1_1 cd1_2 cd2_1 cd2_2 shift_u shift_v rms_u rms_v".split(), values))
+            )
     fits = queries.fit_linear_wcs(spark, data_dir)
     in_arcsec = fits.withColumns({name: fits[name] * 3600 for name in fits.columns if name.startswith("cd")})
     assert_same_rows(in_arcsec, expected, "exposure_id")
@@ -59,14 +71,18 @@ def test_linear_fit(spark, data_dir):
 def test_distortion_fit(spark, data_dir):
     powers = [(i, j) for i in range(4) for j in range(4 - i)]
     expected = []
-    for (band, qrunid), pairs in grouped(step(data_dir, "pairs JOIN shifts USING (exposure_id)"), "band", "qrunid").items():
+    for (band, qrunid), pairs in grouped(
+        step(data_dir, "pairs JOIN shifts USING (exposure_id)"), "band", "qrunid"
+    ).items():
         offsets = columns(pairs, "xwin_image", "ywin_image") - columns(pairs, "crpix1", "crpix2")
         p, q = (offsets / columns(pairs, "naxis1", "naxis2")).T
         remainders = columns(pairs, "du", "dv") - columns(pairs, "shift_u", "shift_v")
         fit, _, rank, _ = np.linalg.lstsq(np.transpose([p**i * q**j for i, j in powers]), remainders)
         if None not in (band, qrunid) and len(pairs) >= 30 and rank == 10:
             for (i, j), (u, v) in zip(powers, fit):
-                expected.append(dict(band=band, qrunid=qrunid, power_x=i, power_y=j, n_pairs=len(pairs), coef_u=u, coef_v=v))
+                expected.append(
+                    dict(band=band, qrunid=qrunid, power_x=i, power_y=j, n_pairs=len(pairs), coef_u=u, coef_v=v)
+                )
     assert_same_rows(queries.fit_distortion(spark, data_dir), expected, "band qrunid power_x power_y", tolerance=1e-7)
 
 
@@ -83,21 +99,31 @@ def test_relative_photometry(spark, data_dir):
     for band, pairs in grouped(step(data_dir, "pairs WHERE is_best AND band IS NOT NULL"), "band").items():
         by_exposure = grouped(pairs, "exposure_id")
         ids = sorted(by_exposure)
-        links = [(ids.index(row["exposure_id"]), ids.index(rows[0]["exposure_id"])) for rows in grouped(pairs, "source_id").values() for row in rows]
+        links = [
+            (ids.index(row["exposure_id"]), ids.index(rows[0]["exposure_id"]))
+            for rows in grouped(pairs, "source_id").values()
+            for row in rows
+        ]
         groups = defaultdict(list)
         for exposure_id, root in zip(ids, sky.groups_of(len(ids), links)):
-            groups[ids[root]] += [(exposure_id, row["source_id"], -2.5 * np.log10(row["flux_auto"])) for row in by_exposure[exposure_id]]
+            groups[ids[root]] += [
+                (exposure_id, row["source_id"], -2.5 * np.log10(row["flux_auto"])) for row in by_exposure[exposure_id]
+            ]
         for group_id, observations in groups.items():
             for exposure_id, offset in least_squares_offsets(observations).items():
                 membership = dict(exposure_id=exposure_id, band=band, group_id=group_id)
-                expected.append(membership | dict(n_stars=len(by_exposure[exposure_id]), flux_scale=10 ** (-0.4 * offset)))
+                expected.append(
+                    membership | dict(n_stars=len(by_exposure[exposure_id]), flux_scale=10 ** (-0.4 * offset))
+                )
     assert_same_rows(queries.relative_photometry(spark, data_dir), expected, "exposure_id")
 
 
 def test_coverage_depth(spark, data_dir):
     covering = defaultdict(list)
     for exposure in step(data_dir, "frames"):
-        wcs, cells = sky.Wcs(exposure), sky.cells_near(exposure["center_ra"], exposure["center_dec"], 1.5 * exposure["search_radius"])
+        wcs, cells = sky.Wcs(exposure), sky.cells_near(
+            exposure["center_ra"], exposure["center_dec"], 1.5 * exposure["search_radius"]
+        )
         for cell in cells[wcs.on_frame(wcs.sky_pixel(*sky.cell_centre(cells)))]:
             covering[cell].append(exposure)
     expected = [
@@ -114,9 +140,13 @@ def test_coverage_depth(spark, data_dir):
 
 
 def test_separation_quantiles_are_near_their_ranks(spark, data_dir):
-    groups = grouped(step(data_dir, "(SELECT coalesce(band, 'unknown') AS band, high_sn, separation FROM pairs)"), "band", "high_sn")
+    groups = grouped(
+        step(data_dir, "(SELECT coalesce(band, 'unknown') AS band, high_sn, separation FROM pairs)"), "band", "high_sn"
+    )
     estimates = rows_of(queries.approx_separation_quantiles(spark, data_dir))
-    assert {(row["band"], row["high_sn"]): row["n_pairs"] for row in estimates} == {key: len(rows) for key, rows in groups.items()}
+    assert {
+        (row["band"], row["high_sn"]): row["n_pairs"] for row in estimates
+    } == {key: len(rows) for key, rows in groups.items()}
     for row in estimates:
         values, n = columns(groups[row["band"], row["high_sn"]], "separation"), row["n_pairs"]
         for name, share in dict(p50=0.5, p90=0.9, p99=0.99).items():
@@ -128,7 +158,9 @@ def test_sky_coverage_is_near_the_true_count(spark, data_dir):
     placed = step(data_dir, "(SELECT 'band' AS scope, coalesce(band, 'unknown') AS band, ra, dec FROM placed)")
     groups = grouped(placed, "scope", "band") | {("total", "all"): placed}
     estimates = approx_sky_coverage(spark, data_dir).collect()
-    assert {(row.scope, row.band): row.n_detections for row in estimates} == {key: len(rows) for key, rows in groups.items()}
+    assert {
+        (row.scope, row.band): row.n_detections for row in estimates
+    } == {key: len(rows) for key, rows in groups.items()}
     for row in estimates:
         n_cells = len(set(sky.cell(*columns(groups[row.scope, row.band], "ra", "dec").T)))
         assert row.n_cells == pytest.approx(n_cells, rel=0.05, abs=2)
@@ -141,7 +173,9 @@ def test_pattern_counts_are_exact_and_never_below_the_identity(spark, data_dir):
     def n_matched(points, stars):
         return sum(abs(stars - point).min() <= 2 for point in points)
 
-    detections, stars = in_plane(step(data_dir, "selected"), "u", "v"), in_plane(step(data_dir, "refs"), "star_u", "star_v")
+    detections, stars = in_plane(step(data_dir, "selected"), "u", "v"), in_plane(
+        step(data_dir, "refs"), "star_u", "star_v"
+    )
     maps = queries.match_patterns(spark, data_dir).collect()
     sizes = {key: (len(own), len(stars.get(key, []))) for key, own in detections.items()}
     assert sorted((row.exposure_id, (row.n_detections, row.n_reference)) for row in maps) == sorted(
@@ -150,7 +184,9 @@ def test_pattern_counts_are_exact_and_never_below_the_identity(spark, data_dir):
     for row in maps:
         own, shift = detections[row.exposure_id], complex(row.shift_u, row.shift_v)
         assert abs(row.angle) <= 5 and 1 / 1.2 <= row.scale <= 1.2 and abs(shift) <= 60
-        assert row.n_matched == n_matched(own * row.scale * np.exp(1j * np.radians(row.angle)) + shift, stars[row.exposure_id])
+        assert row.n_matched == n_matched(
+            own * row.scale * np.exp(1j * np.radians(row.angle)) + shift, stars[row.exposure_id]
+        )
         assert row.n_matched >= n_matched(own, stars[row.exposure_id])
 
 
@@ -168,7 +204,9 @@ def test_known_maps_are_found_and_repair_the_headers(spark, tmp_path):
     for number, (n_stars, size, hole, angle, scale, shift) in enumerate(cases):
         field = star_field(rng, 40 * number, 20, n_stars, size / 3600 * 0.8, len(stars))
         headers.append(frame(40 * number, 20, (size, size)))
-        seen = np.array([place for _, *place in seen_on(headers[-1], field, shift, scale * np.exp(1j * np.radians(angle)))])
+        seen = np.array(
+            [place for _, *place in seen_on(headers[-1], field, shift, scale * np.exp(1j * np.radians(angle)))]
+        )
         radius = np.hypot(*(seen - size / 2).T) / (size / 2)
         real = seen[(radius > hole) & (radius < 1.1)]
         pixels.append([*(real + rng.normal(0, 0.15, real.shape)), *rng.uniform(1, size, real.shape)])

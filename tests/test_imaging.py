@@ -37,7 +37,12 @@ def test_pixel_stats(strips, images):
     expected = []
     for image in images:
         present = image.values[image.present]
-        row = dict(path=image.path, n_present=len(present), n_missing=(~image.present).sum(), n_saturated=(present >= 50000).sum())
+        row = dict(
+            path=image.path,
+            n_present=len(present),
+            n_missing=(~image.present).sum(),
+            n_saturated=(present >= 50000).sum(),
+        )
         extremes = [None] * 5
         if len(present):
             peak = image.values == present.max()
@@ -48,7 +53,14 @@ def test_pixel_stats(strips, images):
 
 def test_mesh_background(strips, images):
     expected = [
-        dict(path=image.path, mesh_x=i, mesh_y=j, n_pixels=inside.sum(), background=image.background[inside][0], sigma=image.sigma[inside][0])
+        dict(
+            path=image.path,
+            mesh_x=i,
+            mesh_y=j,
+            n_pixels=inside.sum(),
+            background=image.background[inside][0],
+            sigma=image.sigma[inside][0],
+        )
         for image in images
         for (i, j), inside in image.meshes.items()
     ]
@@ -103,8 +115,12 @@ def test_positions_fluxes_and_shapes(strips, sources):
         minor, major = np.sqrt(np.linalg.eigvalsh(source.moments))
         saturated = (source.image.values[source.index] >= 50000).any()
         truncated = (source.places == 1).any() or (source.places.T == source.image.wcs.size).any()
-        light = dict(n_pixels=len(source.pixels), flux=source.flux, flux_error=source.flux_error, peak=source.signal.max())
-        shape = dict(x=x, y=y, x2=x2, y2=y2, xy=xy, semi_major=major, semi_minor=minor, flags=4 * saturated + 8 * truncated)
+        light = dict(
+            n_pixels=len(source.pixels), flux=source.flux, flux_error=source.flux_error, peak=source.signal.max()
+        )
+        shape = dict(
+            x=x, y=y, x2=x2, y2=y2, xy=xy, semi_major=major, semi_minor=minor, flags=4 * saturated + 8 * truncated
+        )
         expected.append(source.key | light | shape)
     assert_same_rows(segmentation.detect_sources(strips).select(*expected[0]), expected, "path source_no")
 
@@ -122,7 +138,10 @@ def test_deblending(strips, sources):
         if len(peaks) > 1:
             for (row, column), signal in zip(source.pixels, source.signal):
                 shares[min(((row - y) ** 2 + (column - x) ** 2, y, x) for y, x in peaks)[1:]].append(signal)
-        expected += [source.key | dict(peak_x=x + 1, peak_y=y + 1, n_pixels=len(own), flux=sum(own)) for (y, x), own in shares.items()]
+        expected += [
+            source.key | dict(peak_x=x + 1, peak_y=y + 1, n_pixels=len(own), flux=sum(own))
+            for (y, x), own in shares.items()
+        ]
     parts = deblending.deblend(segmentation.detect_sources(strips, with_pixels=True))
     assert_same_rows(parts, expected, "path source_no peak_x peak_y")
 
@@ -180,7 +199,9 @@ def test_cleaning_takes_only_what_the_wings_explain(spark):
     bright, on_wing, real_neighbour, far_away = (20, 20, 30000), (30, 20, 5.5), (20, 33, 300), (55, 55, 5.5)
     light = sum(odd_sky.blob(size, *source) for source in (bright, on_wing, real_neighbour, far_away))
     files = odd_sky.file_rows("images", {"wings.fits": odd_sky.image(odd_sky.frame(10, 10, size), ripple + light)})
-    detected = segmentation.detect_sources(cut_strips(valid_images(spark.createDataFrame(files, BINARY_FILES))), with_pixels=True)
+    detected = segmentation.detect_sources(
+        cut_strips(valid_images(spark.createDataFrame(files, BINARY_FILES))), with_pixels=True
+    )
     assert detected.count() == 4
     survivors = {(round(row.x), round(row.y)): row.n_merged for row in cleaning.clean_sources(detected).collect()}
     assert survivors == {bright[:2]: 1, real_neighbour[:2]: 0, far_away[:2]: 0}

@@ -30,14 +30,20 @@ def test_extracted_catalogs(spark, data_dir):
     for image in images_of(data_dir):
         totals = [None] * 3
         if image.sources:
-            totals = sum(source.flux for source in image.sources), *np.mean([source.centroid for source in image.sources], 0)
+            totals = sum(source.flux for source in image.sources), *np.mean(
+                [source.centroid for source in image.sources], 0
+            )
         values = (base_name(image.path)[:-5], *image.wcs.disc(), len(image.sources), *totals)
-        expected.append(dict(zip("stem center_ra center_dec radius n_sources total_flux mean_x mean_y".split(), values)))
+        expected.append(
+            dict(zip("stem center_ra center_dec radius n_sources total_flux mean_x mean_y".split(), values))
+        )
     assert_same_rows(queries.extract_catalogs(spark, data_dir), expected, "stem")
 
 
 def test_calibration_of_images(spark, data_dir):
-    assert_same_rows(queries.calibrate_images(spark, data_dir), without(image_solutions(data_dir), "modified_at"), "image")
+    assert_same_rows(
+        queries.calibrate_images(spark, data_dir), without(image_solutions(data_dir), "modified_at"), "image"
+    )
 
 
 def test_calibration_of_catalogs(spark, data_dir):
@@ -46,7 +52,9 @@ def test_calibration_of_catalogs(spark, data_dir):
 
 
 def test_calibration_in_two_phases(spark, data_dir):
-    expected = [dict(image=base_name(image.path)) | solve_image(data_dir, image, "midpoint") for image in images_of(data_dir)]
+    expected = [
+        dict(image=base_name(image.path)) | solve_image(data_dir, image, "midpoint") for image in images_of(data_dir)
+    ]
     assert_same_rows(queries.extract_then_calibrate(spark, data_dir), expected, "image")
 
 
@@ -55,7 +63,9 @@ def test_calibration_of_a_loose_folder_reports_its_partitions(spark, odd_dir, tm
         (tmp_path / base_name(row["path"])).write_bytes(row["content"])
     layout = scratch_layout(spark, table_path(odd_dir, "stars"))
     with caplog.at_level(logging.INFO, "starloom"):
-        solved = calibrate.calibrate_images(spark, str(tmp_path), layout.table_path, layout.bounds_path, f"{tmp_path}-out", "midpoint")
+        solved = calibrate.calibrate_images(
+            spark, str(tmp_path), layout.table_path, layout.bounds_path, f"{tmp_path}-out", "midpoint"
+        )
     assert_same_rows(solved, without(image_solutions(odd_dir, "midpoint"), "modified_at"), "image")
     ((count, _, pids),) = (record.args for record in caplog.records if record.name.startswith("starloom"))
     assert pids == sorted(pids) and count == len(pids) > 0
@@ -76,7 +86,9 @@ def test_extraction_replaces_earlier_catalogs_and_lists_skipped_files(spark, odd
     (file,) = published(catalogs)
     header, rows = fits.read_catalog(file.read_bytes())
     assert fits.primary_cards(header) == fits.primary_cards(content)
-    assert [row["XWIN_IMAGE"] for row in rows] == pytest.approx([source.centroid[0] for source in images_of(odd_dir)[0].sources])
+    assert [row["XWIN_IMAGE"] for row in rows] == pytest.approx(
+        [source.centroid[0] for source in images_of(odd_dir)[0].sources]
+    )
 
 
 def test_reference_catalogs_are_standard_fits(spark, odd_dir, tmp_path):
@@ -109,9 +121,13 @@ def test_solution_files_read_back_unchanged(spark, data_dir, tmp_path):
 
 
 def test_merging_solutions_twice_changes_nothing(spark, odd_dir, tmp_path):
-    folder, unused, exposures = str(tmp_path / "register"), str(tmp_path / "unused"), read_table(spark, odd_dir, "exposures")
+    folder, unused, exposures = str(tmp_path / "register"), str(tmp_path / "unused"), read_table(
+        spark, odd_dir, "exposures"
+    )
     publish_table(exposures, folder)
-    first, second = (rows_of(register.apply_solutions(spark, folder, table_path(odd_dir, "head_files"), unused)) for _ in range(2))
+    first, second = (
+        rows_of(register.apply_solutions(spark, folder, table_path(odd_dir, "head_files"), unused)) for _ in range(2)
+    )
     assert_same_rows(second, first, "exposure_id", tolerance=0)
     solved = ("crval1", "crval2", *register.SOLVED_FIELDS)
     assert_same_rows(without(first, *solved), without(rows_of(exposures), *solved), "exposure_id", tolerance=0)
@@ -139,7 +155,9 @@ def test_a_restart_skips_finished_batches(spark, odd_dir, tmp_path):
     calibrate_in_batches(spark, odd_dir, str(tmp_path))
     assert files_of(0) == finished and files_of(1).isdisjoint(unfinished)
     everything = files_of("*")
-    assert_same_rows(calibrate_in_batches(spark, odd_dir, str(tmp_path)), sql_rows(odd_dir, POINTING_PER_EXPOSURE), "exposure_id")
+    assert_same_rows(
+        calibrate_in_batches(spark, odd_dir, str(tmp_path)), sql_rows(odd_dir, POINTING_PER_EXPOSURE), "exposure_id"
+    )
     assert files_of("*") == everything
     with pytest.raises(ValueError, match="3 batches"):
         calibrate_in_batches(spark, odd_dir, str(tmp_path), n_batches=5)
@@ -148,6 +166,8 @@ def test_a_restart_skips_finished_batches(spark, odd_dir, tmp_path):
 def test_every_detection_is_linked_to_its_object(spark, odd_dir, tmp_path):
     objects = publish.publish_objects(spark, odd_dir, f"{tmp_path}/objects", f"{tmp_path}/links")
     links = grouped(rows_of(spark.read.parquet(f"{tmp_path}/links")), "object_id")
-    expected = [dict(object_id=min(row["detection_id"] for row in rows), n_detections=len(rows)) for rows in links.values()]
+    expected = [
+        dict(object_id=min(row["detection_id"] for row in rows), n_detections=len(rows)) for rows in links.values()
+    ]
     assert_same_rows(objects.select("object_id", "n_detections"), expected, "object_id")
     assert [row["object_id"] for row in expected] == list(links)

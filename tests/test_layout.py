@@ -20,7 +20,10 @@ from tests.support.odd_sky import START, star, write_table
 
 def assert_sound_layout(stored, stars):
     cells = sky.cell(*columns(stars, "ra", "dec").T)
-    expected = [{name: row[name] for name in ("source_id", *REFERENCE_COLUMNS)} | dict(hid=hid) for row, hid in zip(stars, cells)]
+    expected = [
+        {name: row[name] for name in ("source_id", *REFERENCE_COLUMNS)} | dict(hid=hid)
+        for row, hid in zip(stars, cells)
+    ]
     assert_same_rows(without(stored, "pid", "first_hid", "last_hid"), expected, "source_id", tolerance=0)
     previous = -1
     for _, rows in sorted(grouped(stored, "pid").items()):
@@ -52,14 +55,19 @@ def test_revisions_are_merged(spark, data_dir):
 def test_revisions_rewrite_only_what_changes(spark, tmp_path):
     stars = [star(number, ra, 50.0) for number, ra in enumerate((320, 230, 140, 50))]
     moved = stars[3] | dict(source_id=0)
-    updates = [moved | dict(update_id=1, change_kind="upsert", issued_at=START), dict(update_id=2, source_id=1, change_kind="drop")]
+    updates = [
+        moved | dict(update_id=1, change_kind="upsert", issued_at=START),
+        dict(update_id=2, source_id=1, change_kind="drop"),
+    ]
     table, bounds, rejected = (str(tmp_path / name) for name in ("table", "bounds", "rejected"))
-    layout = build_layout(spark, write_table(tmp_path, "stars", stars), table, bounds, n_ranges=4, table_name="four_stars")
+    layout = build_layout(
+        spark, write_table(tmp_path, "stars", stars), table, bounds, n_ranges=4, table_name="four_stars"
+    )
     untouched = {file for pid in (1, 2) for file in Path(table).glob(f"pid={pid}/*")}
     assert spark.table("four_stars").count() == 4
 
     updates_path = write_table(tmp_path, "star_updates", updates)
-    assert revise_layout(spark, updates_path, table, bounds, rejected) == [0, 3]
+    assert revise_layout(spark, updates_path, table, bounds, rejected, "four_stars") == [0, 3]
     assert revise_layout(spark, updates_path, table, bounds, rejected) == []
     assert untouched and all(file.exists() for file in untouched)
     assert_sound_layout(rows_of(layout.stars_with_bounds()), [moved, *stars[1:]])
@@ -69,7 +77,9 @@ def test_revisions_rewrite_only_what_changes(spark, tmp_path):
 
 
 def test_search_opens_only_needed_partitions(spark, sample_dir, tmp_path):
-    layout = build_layout(spark, table_path(sample_dir, "stars"), f"{tmp_path}/table", f"{tmp_path}/bounds", n_ranges=24)
+    layout = build_layout(
+        spark, table_path(sample_dir, "stars"), f"{tmp_path}/table", f"{tmp_path}/bounds", n_ranges=24
+    )
     path, expected = min(grouped(sql_rows(sample_dir, STARS_IN_REGIONS), "path").items(), key=lambda item: len(item[1]))
     holding = {row.pid for row in layout.stars().collect() if row.source_id == expected[0]["source_id"]}
     # Made-up damage in a far partition: reading it would fail the search.
@@ -87,14 +97,19 @@ def test_covers_miss_no_cell_and_add_few(spark, data_dir):
     for disc in discs:
         cells = [row["hid"] for row in covers[disc["path"]]]
         # A cell that touches the disc has its centre within the largest cell radius, 0.0598 degrees, of it.
-        needed, allowed = (set(sky.cells_near(disc["center_ra"], disc["center_dec"], disc["search_radius"] + pad)) for pad in (0.05981, 0.06))
+        needed, allowed = (
+            set(sky.cells_near(disc["center_ra"], disc["center_dec"], disc["search_radius"] + pad))
+            for pad in (0.05981, 0.06)
+        )
         assert len(cells) == len(set(cells))
         assert needed <= set(cells) <= allowed
 
 
 def test_partitions_follow_from_the_covers(spark, data_dir):
     ranges = {row["pid"]: row for row in table_rows(data_dir, "sky_ranges")}
-    discs = {row["path"]: row for row in sql_rows(data_dir, f"{REGION_MEMBERS} SELECT * EXCLUDE (requested_at) FROM discs")}
+    discs = {
+        row["path"]: row for row in sql_rows(data_dir, f"{REGION_MEMBERS} SELECT * EXCLUDE (requested_at) FROM discs")
+    }
     needs = []
     for path, rows in grouped(rows_of(queries.region_cell_cover(spark, data_dir)), "path").items():
         cells = np.sort([row["hid"] for row in rows])

@@ -29,7 +29,9 @@ def test_held_out_accuracy_and_stored_model(spark, sample_dir, tmp_path, classif
     scores = classifier.learn(rows, str(tmp_path)).toPandas()
     assert_every_row_is_scored(scores, rows, classifier)
     assert roc_area(scores, classifier) >= 0.85
-    assert spark.read.parquet(f"{tmp_path}/quality").first().roc_area == pytest.approx(roc_area(scores, classifier), abs=0.002)
+    assert spark.read.parquet(f"{tmp_path}/quality").first().roc_area == pytest.approx(
+        roc_area(scores, classifier), abs=0.002
+    )
 
     fresh = classifier.apply(rows.where(f"{classifier.label} IS NULL").drop(classifier.label), str(tmp_path)).toPandas()
     earlier = scores.set_index(classifier.key).loc[fresh[classifier.key], classifier.score]
@@ -46,6 +48,6 @@ def test_random_labels_are_not_learned_through_repeats(spark, tmp_path):
     rng = np.random.default_rng(2)
     features = [f"f{n}" for n in range(40)]
     rows = [(key, int(rng.integers(2)), *rng.normal(size=40).tolist()) for key in range(240)] * 5
-    classifier = Classifier("key", "label", features, "score")
+    classifier = Classifier("key", "label", {f"plain_{name}": name for name in features}, "score")
     scores = classifier.learn(spark.createDataFrame(rows, ["key", "label", *features]), str(tmp_path)).toPandas()
     assert roc_area(scores, classifier) == pytest.approx(0.5, abs=0.12)

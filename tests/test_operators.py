@@ -68,8 +68,14 @@ def test_cells_equal_those_of_the_projection(spark, rng, order):
 def test_cone_join_with_large_discs(spark, rng):
     ra, dec = all_sky(rng, 5000)
     discs = [(0, 0.0, 90.0, 20.0), (1, 359.0, -75.0, 31.0), (2, 45.0, 41.8, 12.0)]
-    pairs = cone_join(spark.createDataFrame(discs, ["disc", "center_ra", "center_dec", "search_radius"]), point_frame(spark, ra, dec))
-    expected = [(disc, point) for disc, *centre, radius in discs for point in np.flatnonzero(sky.distance(*centre, ra, dec) < radius)]
+    pairs = cone_join(
+        spark.createDataFrame(discs, ["disc", "center_ra", "center_dec", "search_radius"]), point_frame(spark, ra, dec)
+    )
+    expected = [
+        (disc, point)
+        for disc, *centre, radius in discs
+        for point in np.flatnonzero(sky.distance(*centre, ra, dec) < radius)
+    ]
     assert sorted(pairs.select("disc", "point").collect()) == expected
 
 
@@ -81,8 +87,14 @@ def test_footprints_of_sheared_and_far_off_axis_frames(spark, rng):
         odd_sky.frame(200, -10, arcsec=120, angle=30, projection="SIN", crpix1=-1000.0),
         odd_sky.frame(200, -10, arcsec=300, crpix2=900.0),
     ]
-    frames = spark.createDataFrame([dict(header, frame=n, is_tan="TAN" in header["ctype1"]) for n, header in enumerate(headers)])
-    expected = [(n, point) for n, wcs in enumerate(map(sky.Wcs, headers)) for point in np.flatnonzero(wcs.on_frame(wcs.sky_pixel(ra, dec)))]
+    frames = spark.createDataFrame(
+        [dict(header, frame=n, is_tan="TAN" in header["ctype1"]) for n, header in enumerate(headers)]
+    )
+    expected = [
+        (n, point)
+        for n, wcs in enumerate(map(sky.Wcs, headers))
+        for point in np.flatnonzero(wcs.on_frame(wcs.sky_pixel(ra, dec)))
+    ]
     assert sorted(footprint_join(frames, point_frame(spark, ra, dec)).select("frame", "point").collect()) == expected
 
 
@@ -90,9 +102,17 @@ def test_footprints_of_sheared_and_far_off_axis_frames(spark, rng):
 def test_nearest_points_in_and_far_from_a_clump(spark, rng, n_points):
     ra, dec = sky.scattered(0, 0, *rng.standard_cauchy((2, n_points)) / 3600)
     centres = [(0, 0.0, 0.0), (1, 180.0, 0.1), (2, 3.0, -90.0), (3, 359.999, 0.002), (4, 0.0, 0.0)]
-    found = nearest_join(spark.createDataFrame(centres, ["centre", "center_ra", "center_dec"]), point_frame(spark, ra, dec), "point", 5, "place")
+    found = nearest_join(
+        spark.createDataFrame(centres, ["centre", "center_ra", "center_dec"]),
+        point_frame(spark, ra, dec),
+        "point",
+        5,
+        "place",
+    )
     expected = [
-        (centre, place, point) for centre, *position in centres for place, point in enumerate(np.argsort(sky.distance(*position, ra, dec))[:5], 1)
+        (centre, place, point)
+        for centre, *position in centres
+        for place, point in enumerate(np.argsort(sky.distance(*position, ra, dec))[:5], 1)
     ]
     assert sorted(found.select("centre", "place", "point").collect()) == expected
 
@@ -113,7 +133,14 @@ def test_friends_in_crowds_that_barely_touch_or_barely_miss(spark, rng):
     east = np.concatenate([(ring_centres + 0.3 * np.cos(turn)).ravel(), rng.uniform(8, 60, 600), [-3] * 300])
     north = np.concatenate([(0.3 * np.sin(turn)).ravel(), rng.uniform(-25, 25, 600), [0] * 300])
     ra, dec = sky.scattered(37, 61, east / 3600, north / 3600)
-    roots = sky.groups_of(len(ra), ((a, b) for a in range(len(ra)) for b in np.flatnonzero(sky.distance(ra[a], dec[a], ra[:a], dec[:a]) <= 2 / 3600)))
+    roots = sky.groups_of(
+        len(ra),
+        (
+            (a, b)
+            for a in range(len(ra))
+            for b in np.flatnonzero(sky.distance(ra[a], dec[a], ra[:a], dec[:a]) <= 2 / 3600)
+        ),
+    )
     assert roots[0] == roots[1200] != roots[2400]
     found = friends_of_friends(point_frame(spark, ra, dec), 2 / 3600).select("point", "component").collect()
     assert partition_of(found) == partition_of(list(enumerate(roots)))
@@ -121,7 +148,9 @@ def test_friends_in_crowds_that_barely_touch_or_barely_miss(spark, rng):
 
 def test_median_proxy_is_exact_and_has_few_values(spark, rng):
     groups = [rng.normal(size=size) for size in (*range(1, 40), 100, 101, 5000, 60_001)] + [rng.integers(0, 2, 4000)]
-    rows = pd.DataFrame([(key, float(value)) for key, values in enumerate(groups) for value in values], columns=["key", "value"])
+    rows = pd.DataFrame(
+        [(key, float(value)) for key, values in enumerate(groups) for value in values], columns=["key", "value"]
+    )
     proxies = with_median_proxy(spark.createDataFrame(rows), ["key"], "value", "proxy", accuracy=200)
     for row in summarise(proxies, ["key"], median="median(proxy)", n_values="count(DISTINCT proxy)").collect():
         assert row.median == pytest.approx(np.median(groups[row.key]), abs=1e-15)
@@ -130,7 +159,9 @@ def test_median_proxy_is_exact_and_has_few_values(spark, rng):
 
 def test_clipping_across_tasks_equals_clipping_in_one(spark, rng):
     groups = [rng.standard_t(3, (size, 2)) for size in (1, 9, 40, 300, 900)] + [np.full((200, 2), 0.1)]
-    rows = spark.createDataFrame([(key, *value) for key, values in enumerate(groups) for value in values.tolist()], ["key", "u", "v"])
+    rows = spark.createDataFrame(
+        [(key, *value) for key, values in enumerate(groups) for value in values.tolist()], ["key", "u", "v"]
+    )
     names = ("key", "n_rows", "n_kept", "n_rounds", "mean_u", "mean_v", "rms")
     expected = [dict(zip(names, (key, *clip(values)))) for key, values in enumerate(groups)]
     assert_same_rows(clipped_mean(rows, "key", max_local_rows=100), expected, "key")
@@ -141,6 +172,12 @@ def test_offsets_across_tasks_equal_dense_least_squares(spark, rng):
         0: [(frame, star, rng.normal(frame)) for frame in range(4) for star in range(3 * frame, 3 * frame + 7)],
         10: [(frame, star, rng.normal()) for frame in (10, 11) for star in range(3)],
     }
-    rows = spark.createDataFrame([(key, *row) for key, own in groups.items() for row in own], ["group_id", "frame", "star", "value"])
-    expected = [dict(frame=frame, offset=offset) for own in groups.values() for frame, offset in least_squares_offsets(own).items()]
+    rows = spark.createDataFrame(
+        [(key, *row) for key, own in groups.items() for row in own], ["group_id", "frame", "star", "value"]
+    )
+    expected = [
+        dict(frame=frame, offset=offset)
+        for own in groups.values()
+        for frame, offset in least_squares_offsets(own).items()
+    ]
     assert_same_rows(solve_offsets(rows, max_local_rows=10), expected, "frame")

@@ -65,7 +65,9 @@ def test_region_names(spark, data_dir, catalogs):
 
 def test_images_are_validated_and_quarantined(spark, data_dir, images, tmp_path):
     expected = [dict(path=row["path"], status=fits.image_status(row["content"])) for row in images]
-    assert_same_rows(validate.validate_images(spark, table_path(data_dir, "image_files"), str(tmp_path)), expected, "path")
+    assert_same_rows(
+        validate.validate_images(spark, table_path(data_dir, "image_files"), str(tmp_path)), expected, "path"
+    )
     rejected = [dict(path=row["path"], reason=row["status"]) for row in expected if row["status"] != "ok"]
     assert_same_rows(spark.read.parquet(str(tmp_path)), rejected, "path")
 

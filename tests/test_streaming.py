@@ -15,7 +15,9 @@ from tests.support.solving import image_solutions
 
 
 def test_images_are_calibrated_as_they_arrive(spark, data_dir, tmp_path):
-    job = ImageCalibration(spark, f"{tmp_path}/in", f"{tmp_path}/out", scratch_layout(spark, table_path(data_dir, "stars")))
+    job = ImageCalibration(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", scratch_layout(spark, table_path(data_dir, "stars"))
+    )
     expected = image_solutions(data_dir)
     assert_same_rows(job.replay(data_dir), expected, "image")
     broken = [row for row in expected if row["status"] not in ("ok", "no_match", "no_reference")]
