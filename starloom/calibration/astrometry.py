@@ -1,38 +1,20 @@
-"""Astrometric solutions beyond the plain shift: robust, wide-range, linear and distorted."""
+"""Astrometric solutions beyond the plain shift: robust, wide-range and linear."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.calibration.observations import KEY, Observations
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, POINTING_ERROR
 from starloom.functions.wcs import MATRIX_COLUMNS
 from starloom.operators.clipping import clipped_mean
-from starloom.operators.least_squares import covariance, plane_moments, solve_normal_equations, with_plane_fits
 from starloom.operators.near import plane_join
-from starloom.plans.steps import Sql, define, summarise
+from starloom.plans.steps import define, summarise
 
 MAX_SHIFT_ARCSEC = round(POINTING_ERROR * ARCSEC_PER_DEGREE)
 TRUSTED_VOTES = 5
 
 MIN_LINEAR_PAIRS = 6
-
-INSTRUMENT = ("band", "qrunid")
-DISTORTION_DEGREE = 3
-MIN_DISTORTION_PAIRS = 30
-N_ZONES = 8
-
-# A detection's place on the detector, in frame sizes from the reference pixel.
-DETECTOR_PLACE = {"p": "(xwin_image - crpix1) / naxis1", "q": "(ywin_image - crpix2) / naxis2"}
-
-
-def powers(degree: int) -> list[tuple[int, int]]:
-    """The exponents (i, j) of all terms p**i * q**j up to a degree, lowest degree first."""
-    return [(total - j, j) for total in range(degree + 1) for j in range(total + 1)]
-
-
-def monomial(i: int, j: int) -> Sql:
-    """The term p**i * q**j."""
-    return " * ".join(["p"] * i + ["q"] * j) or "1D"
+# Pixels lie on one line if the variance across it is below this share of the variance along it.
+COLLINEAR = "1e-12"
 
 
 def clipped_shift(observations: Observations) -> DataFrame:
@@ -80,70 +62,21 @@ def fit_linear_wcs(observations: Observations) -> DataFrame:
     a fit of the stars' coordinates, without subtracting large, nearly equal sums.
     """
     moments = summarise(
-        observations.best_pairs,
+        define(observations.best_pairs, dx="xwin_image - crpix1", dy="ywin_image - crpix2"),
         [KEY, *MATRIX_COLUMNS],
         n_pairs="count(*)",
-        **plane_moments("xwin_image - crpix1", "ywin_image - crpix2", {"u": "du", "v": "dv"}),
-        **{f"{axis}_variance": f"var_pop(d{axis})" for axis in "uv"},
+        **{f"mean_{axis}": f"avg(d{axis})" for axis in "xyuv"},
+        **{a + b: f"covar_pop(d{a}, d{b})" for a, b in ("xx", "xy", "yy", "xu", "yu", "uu", "xv", "yv", "vv")},
     )
-    slopes = ("u_per_x", "u_per_y", "v_per_x", "v_per_y")
-    return with_plane_fits(moments.where(f"n_pairs >= {MIN_LINEAR_PAIRS}"), "uv").selectExpr(
+    spanning = moments.where(f"n_pairs >= {MIN_LINEAR_PAIRS} AND xx * yy - xy * xy > {COLLINEAR} * pow(xx + yy, 2)")
+    slopes = {}
+    for axis in "uv":
+        slopes[f"{axis}_per_x"] = f"(yy * x{axis} - xy * y{axis}) / (xx * yy - xy * xy)"
+        slopes[f"{axis}_per_y"] = f"(xx * y{axis} - xy * x{axis}) / (xx * yy - xy * xy)"
+    return define(spanning, **slopes).selectExpr(
         KEY,
         "n_pairs",
         *(f"{name} + {slope} / {ARCSEC_PER_DEGREE} AS {name}" for name, slope in zip(MATRIX_COLUMNS, slopes)),
-        *(f"{a}_at_origin AS shift_{a}" for a in "uv"),
-        *(f"sqrt(greatest({a}_variance - {a}_per_x * {a}_x - {a}_per_y * {a}_y, 0)) AS rms_{a}" for a in "uv"),
+        *(f"mean_{a} - {a}_per_x * mean_x - {a}_per_y * mean_y AS shift_{a}" for a in "uv"),
+        *(f"sqrt(greatest({a}{a} - {a}_per_x * x{a} - {a}_per_y * y{a}, 0)) AS rms_{a}" for a in "uv"),
     )
-
-
-def fit_distortion(observations: Observations) -> DataFrame:
-    """Each instrument's cubic distortion: the fit to what the residuals leave after their exposure's shift.
-
-    The shift is taken out of each exposure's sums and not of its rows, so the pairs are read once.
-    """
-    terms = powers(DISTORTION_DEGREE)
-    sums = {f"sum_{i}_{j}": f"sum({monomial(i, j)})" for i, j in powers(2 * DISTORTION_DEGREE)}
-    moments = {f"{d}_{i}_{j}": f"count(*) * {covariance(d, monomial(i, j))}" for d in ("du", "dv") for i, j in terms}
-    pairs = define(_instrument_pairs(observations), **DETECTOR_PLACE)
-    per_exposure = summarise(pairs, [*INSTRUMENT, KEY], n_pairs="count(*)", **sums, **moments)
-    totals = summarise(per_exposure, INSTRUMENT, **{name: f"sum({name})" for name in ("n_pairs", *sums, *moments)})
-    gram = F.expr(f"array({', '.join(f'sum_{i + k}_{j + m}' for i, j in terms for k, m in terms)})")
-    solved = totals.where(f"n_pairs >= {MIN_DISTORTION_PAIRS}").select(
-        *INSTRUMENT, "n_pairs", solve_normal_equations(gram, F.expr(f"array({', '.join(moments)})")).alias("fit")
-    )
-    rows = ", ".join(
-        f"struct({i} AS power_x, {j} AS power_y, n_pairs, fit[{index}] AS coef_u, fit[{index + len(terms)}] AS coef_v)"
-        for index, (i, j) in enumerate(terms)
-    )
-    return solved.selectExpr(*INSTRUMENT, f"inline(if(fit IS NULL, NULL, array({rows})))")
-
-
-def residual_map(observations: Observations) -> DataFrame:
-    """The mean and rms, per zone of each instrument's detector, of what the exposures' shifts leave."""
-    zones = {
-        f"zone_{axis}": f"int(least(greatest(floor({N_ZONES} * ({axis}win_image - 0.5D) / {length}), 0), {N_ZONES - 1}))"
-        for axis, length in (("x", "naxis1"), ("y", "naxis2"))
-    }
-    cells = summarise(
-        define(_instrument_pairs(observations), **zones),
-        [*INSTRUMENT, KEY, *zones],
-        n="count(*)",
-        du="avg(du)",
-        dv="avg(dv)",
-        scatter="var_pop(du) + var_pop(dv)",
-    )
-    exposure = f"OVER (PARTITION BY {KEY})"
-    remainders = {f"left_{axis}": f"d{axis} - sum(n * d{axis}) {exposure} / sum(n) {exposure}" for axis in "uv"}
-    return summarise(
-        define(cells, **remainders),
-        [*INSTRUMENT, *zones],
-        n_pairs="sum(n)",
-        mean_u="sum(n * left_u) / sum(n)",
-        mean_v="sum(n * left_v) / sum(n)",
-        rms="sqrt(sum(n * (scatter + left_u * left_u + left_v * left_v)) / sum(n))",
-    )
-
-
-def _instrument_pairs(observations: Observations) -> DataFrame:
-    known = observations.exposures.dropna(subset=INSTRUMENT)
-    return Observations(known, observations.detections, observations.stars).pairs

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.calibration.frames import usable
+from starloom.calibration.frames import frame_discs
 from starloom.calibration.matching import MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, solve_pointing
 from starloom.catalog.layout import SkyLayout
 from starloom.functions.numbers import finite, positive
@@ -42,7 +42,7 @@ def solve_images(files: DataFrame, layout: SkyLayout, center: str = "crval") ->
 
 def solve_catalogs(files: DataFrame, layout: SkyLayout) -> DataFrame:
     """Calibrate from extracted catalogues: path, image and `SOLUTION_COLUMNS` for every file, broken or not."""
-    frames = checkpoint(checked_catalogs(files).selectExpr(*FRAME_COLUMNS, f"stem || '{IMAGE_SUFFIX}' AS image"))
+    frames = checked_catalogs(files).selectExpr(*FRAME_COLUMNS, f"stem || '{IMAGE_SUFFIX}' AS image")
     detections = read_objects(files).withColumnRenamed("row_no", "detection_id")
     return _solve(frames, detections, layout).select("path", "image", *SOLUTION_COLUMNS)
 
@@ -65,5 +65,6 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 
 
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
-    needed = layout.needed_by(usable(frames))
-    return solve_pointing(frames, detections.where(STRONG), needed.stars, "path", needed.n_cover_cells)
+    frames = checkpoint(frames)
+    found = layout.search(frame_discs(frames, "path"))
+    return solve_pointing(frames, detections.where(STRONG), found.stars, found.members, "path")

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import if_positive
-from starloom.functions.wcs import IS_TAN, SOUND_WCS, with_sky_disc
-from starloom.operators.cones import footprint_cells
+from starloom.functions.wcs import IS_TAN, SOUND_WCS, WCS_COLUMNS, with_sky_disc
+from starloom.operators.cones import DISC_COLUMNS, footprint_cells
 from starloom.operators.friends import friends_of_friends
 from starloom.plans.steps import define, summarise
 
 FIELD_GROUP_DEGREES = 1.0
 
+FRAME_COLUMNS = ("exposure_id", "naxis1", "naxis2", *WCS_COLUMNS, "band", "qrunid", "exptime", "observed_at")
 SOUND_FRAME = f"{SOUND_WCS} AND naxis1 > 0 AND naxis2 > 0"
 TOTAL_EXPTIME = f"coalesce(sum({if_positive('exptime')}), 0)"
 
 
 def checked_frames(exposures: DataFrame) -> DataFrame:
     """Every exposure with its sky disc and a `fault`: bad_wcs if it cannot be placed on the sky, else null."""
-    frames = with_sky_disc(define(exposures, is_tan=IS_TAN))
-    return define(frames, fault=f"if({SOUND_FRAME} AND radius IS NOT NULL, NULL, 'bad_wcs')")
+    frames = with_sky_disc(define(exposures, is_tan=IS_TAN, sound=SOUND_FRAME).select(*FRAME_COLUMNS, "sound"))
+    return define(frames, fault="if(sound AND radius IS NOT NULL, NULL, 'bad_wcs')").drop("sound")
 
 
 def usable(frames: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def usable(frames: DataFrame) -> DataFrame:
     return frames.where("fault IS NULL AND radius IS NOT NULL")
 
 
+def frame_discs(frames: DataFrame, key: str) -> DataFrame:
+    """The discs in which the usable frames seek their reference stars."""
+    return usable(frames).select(key, *DISC_COLUMNS)
+
+
 def field_groups(exposures: DataFrame, degrees: float = FIELD_GROUP_DEGREES) -> DataFrame:
     """Chain usable exposures whose centres are close into groups that can be calibrated independently."""
     centres = usable(checked_frames(exposures)).selectExpr("exposure_id", "center_ra AS ra", "center_dec AS dec")

@@ -11,33 +11,19 @@ exposure, instrument or object, so no task ever holds a group.
 """
 
 import logging
-from itertools import combinations_with_replacement
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starloom.calibration.astrometry import (
-    DETECTOR_PLACE,
-    DISTORTION_DEGREE,
-    INSTRUMENT,
-    MIN_DISTORTION_PAIRS,
-    MIN_LINEAR_PAIRS,
-    monomial,
-    powers,
-)
+
+from starloom.calibration.astrometry import MIN_LINEAR_PAIRS
+from starloom.calibration.distortion import DETECTOR_PLACE, INSTRUMENT, TERMS, fit_models, model_at
 from starloom.calibration.frames import field_groups
 from starloom.calibration.matching import MATCH_ARCSEC, with_position, with_star_plane
 from starloom.calibration.observations import KEY, Observations
 from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
+from starloom.functions.wcs import DETERMINANT
 from starloom.operators.friends import friends_of_friends
-from starloom.operators.least_squares import (
-    PLANE_PARTS,
-    covariance,
-    plane_moments,
-    solve_normal_equations,
-    with_plane_fits,
-)
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import Sql, define, summarise
 
@@ -48,158 +34,138 @@ CATALOG_WEIGHT = 10
 
 MAX_PASSES = 30
 # The fit has settled when a pass moves the objects by less than this in the root mean square.
-SETTLED_ARCSEC = 0.003
+SETTLED_ARCSEC = 0.005
 # Objects are moved a little past their best place. Overlapping exposures drag each other, and this makes up for it.
 OVERRELAXATION = 1.15
+# After each pass, a detection this many times the general scatter away from its object is a false match.
+OUTLIER_RMS = 4
 
 OBJECT = ["catalogued", "object_id"]
 MOVE = [f"move_{axis}" for axis in AXES]
-CURVED = {f"curve_{i}_{j}": monomial(i, j) for i, j in powers(DISTORTION_DEGREE) if i + j > 1}
 
-# The directions of u and v in space. An object's move is kept as a vector, as frames around a pole face all ways.
-HEADINGS = {"u": unit_vector("crval1 + 90", "0"), "v": unit_vector("crval1", "crval2 + 90")}
+# The axes x and y along which an instrument's distortion is the same in all exposures, each as its components
+# east and north. They are those of the plane, as in `fit_distortion`, or turn with the detector.
+Axes = Mapping[str, tuple[Sql, Sql]]
+_ROW_EAST, _ROW_NORTH = (f"({entry} / hypot(cd1_1, cd2_1))" for entry in ("cd1_1", "cd2_1"))
+PLANE_AXES: Axes = {"x": ("1", "0"), "y": ("0", "1")}
+DETECTOR_AXES: Axes = {
+    "x": (_ROW_EAST, _ROW_NORTH),
+    "y": (f"(-sign({DETERMINANT}) * {_ROW_NORTH})", f"(sign({DETERMINANT}) * {_ROW_EAST})"),
+}
 
 
-def joint_astrometry(observations: Observations) -> DataFrame:
+def joint_astrometry(observations: Observations, axes: Axes = PLANE_AXES) -> DataFrame:
     """One row per usable exposure, with its field group, its jointly solved pointing and its remaining scatter.
 
     In arcseconds: rms_before is the scatter about the catalogue after a plain shift, rms_catalog that
     after the joint fit, and rms_internal the scatter about the other sightings of the same objects. An
     exposure with too few catalogue stars has status too_few_stars and no solution.
     """
-    ties = _ties(observations)
-    designs = stash(_designs(ties))
-    aimed = define(ties, **dict.fromkeys(MOVE, "0D"))
+    ties = define(_ties(observations, axes), **dict.fromkeys(MOVE, "0D"))
     for number in range(MAX_PASSES):
-        models = stash(_fit_models(aimed, designs))
-        objects = stash(_fit_objects(_corrected(aimed, models), OVERRELAXATION if number else 1))
-        if (summarise(objects, [], rms="sqrt(avg(step_squared))").first().rms or 0) < SETTLED_ARCSEC:
+        corrected = _corrected(ties)
+        objects = stash(_fit_objects(corrected, OVERRELAXATION if number else 1))
+        rms = summarise(
+            objects, [], step="sqrt(avg(step_squared))", miss="sqrt(sum(misses) / sum(n_sightings))"
+        ).first()
+        log.info("Pass %d moved the objects by %s arcseconds and left a scatter of %s.", number + 1, *rms)
+        judged = corrected.drop(*MOVE).join(objects, OBJECT)
+        if (rms.step or 0) < SETTLED_ARCSEC:
             break
-        aimed = checkpoint(ties.join(objects.select(*OBJECT, *MOVE), OBJECT))
+        miss = f"hypot(off_x - {_along('x', 'move')}, off_y - {_along('y', 'move')})"
+        ties = checkpoint(judged.where(f"{miss} <= {double(OUTLIER_RMS * rms.miss)}").select(*ties.columns))
     else:
         log.warning("The joint fit was still moving after %d passes.", MAX_PASSES)
-    return _report(observations, _corrected(ties, models).join(objects, OBJECT))
+    return _report(observations, judged, axes)
+
 
+def _ties(observations: Observations, axes: Axes) -> DataFrame:
+    """Detections with their object, and the residual (dx, dy) to that object's starting position.
 
-def _ties(observations: Observations) -> DataFrame:
-    """Detections with their object, and the residual (du, dv) to that object's starting position."""
-    kept = [KEY, *INSTRUMENT, "crval1", "crval2", "p", "q"]
+    Each also carries its frame's axes as vectors in space. An object's move is such a vector too,
+    because the frames that share it may face any way, as they do around a pole.
+    """
     detections = define(observations.identified, **DETECTOR_PLACE)
-    detections = checkpoint(detections.select(*kept, "is_tan", "u", "v", "du", "dv", "source_id", "is_best"))
+    detections = checkpoint(detections.select(KEY, "p", "q", "u", "v", "du", "dv", "source_id", "is_best"))
     shifts = summarise(detections.where("is_best"), [KEY], n_stars="count(*)", shift_u="avg(du)", shift_v="avg(dv)")
-    solvable = detections.join(stash(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}")), KEY)
-    to_stars = solvable.where("is_best").selectExpr(*kept, "true AS catalogued", "source_id AS object_id", "du", "dv")
-
-    strangers = with_position(solvable.where("source_id IS NULL"), "u + shift_u", "v + shift_v")
-    members = friends_of_friends(
-        strangers.select(*kept, "is_tan", "u", "v", "ra", "dec"), MATCH_ARCSEC / ARCSEC_PER_DEGREE
+    frames = stash(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(observations.frames, KEY))
+    to_stars = detections.where("is_best").selectExpr(
+        KEY, "p", "q", "true AS catalogued", "source_id AS object_id", "du", "dv"
     )
+    ties = to_stars.union(_ties_without_catalog(detections.where("source_id IS NULL"), frames)).join(frames, KEY)
+
+    columns = [KEY, *INSTRUMENT, *OBJECT, "p", "q"]
+    plane_axes = list(zip(AXES, unit_vector("crval1 + 90", "0"), unit_vector("crval1", "crval2 + 90")))
+    for name, (east, north) in axes.items():
+        columns.append(f"du * {east} + dv * {north} AS d{name}")
+        columns += [f"{east} * {u} + {north} * {v} AS {name}_{axis}" for axis, u, v in plane_axes]
+    return checkpoint(ties.selectExpr(*columns))
+
+
+def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame:
+    """Group the detections that have no star into objects, which start at the mean of their shifted positions."""
+    shifted = with_position(detections.join(frames, KEY), "u + shift_u", "v + shift_v")
+    points = shifted.select(KEY, "p", "q", "u", "v", "is_tan", "crval1", "crval2", "ra", "dec")
+    members = friends_of_friends(points, MATCH_ARCSEC / ARCSEC_PER_DEGREE)
     ra, dec = mean_position()
     objects = summarise(
         members, ["component"], n="count(*)", n_exposures=f"count(DISTINCT {KEY})", mean_ra=ra, mean_dec=dec
     )
     # An object with two detections on one exposure is a blend and would pull them together.
-    sightings = with_star_plane(
-        members.join(objects.where("n > 1 AND n = n_exposures"), "component"), "mean_ra", "mean_dec"
-    )
-    return checkpoint(to_stars.union(sightings.selectExpr(*kept, "false", "component", "star_u - u", "star_v - v")))
-
-
-def _designs(ties: DataFrame) -> DataFrame:
-    """What the fit needs to know of where each exposure's ties lie, which no pass changes.
-
-    These are the means and covariances of p, q and the curved terms; the affine part of each curved
-    term; and the products that the curved terms keep once this part is taken out.
-    """
-    products = {f"{a}_by_{b}": covariance(CURVED[a], CURVED[b]) for a, b in combinations_with_replacement(CURVED, 2)}
-    spreads = summarise(ties, [KEY, *INSTRUMENT], n_ties="count(*)", **plane_moments("p", "q", CURVED))
-    designs = with_plane_fits(spreads, CURVED).join(summarise(ties, [KEY], **products), KEY)
-    kept = {
-        f"gram_{a}_{b}": f"n_ties * ({a}_by_{b} - {a}_per_x * {b}_x - {a}_per_y * {b}_y)"
-        for a, b in combinations_with_replacement(CURVED, 2)
-    }
-    return define(designs, **kept).select(
-        KEY, *INSTRUMENT, "n_ties", *kept, *(f"{a}_{part}" for a in CURVED for part in PLANE_PARTS)
+    sightings = members.join(objects.where("n > 1 AND n = n_exposures"), "component")
+    return with_star_plane(sightings, "mean_ra", "mean_dec").selectExpr(
+        KEY, "p", "q", "false", "component", "star_u - u", "star_v - v"
     )
 
 
-def _fit_models(aimed: DataFrame, designs: DataFrame) -> DataFrame:
-    """With the objects held where they are: per exposure, the coefficients of its correction in u and in v.
+def _corrected(ties: DataFrame) -> DataFrame:
+    """With the objects held where they are, fit the corrections.
 
-    The affine terms are eliminated exposure by exposure, which leaves one small system per instrument.
+    Adds the exposure's model and (off_x, off_y): the corrected detection, seen from its object's starting position.
     """
-    aims = define(aimed, **{axis: f"d{axis} + {_along(axis, 'move')}" for axis in "uv"})
-    curved = {f"{axis}_by_{name}": covariance(axis, term) for axis in "uv" for name, term in CURVED.items()}
-    moments = summarise(aims, [KEY], **plane_moments("p", "q", {"u": "u", "v": "v"}), **curved)
-    affine = checkpoint(with_plane_fits(moments, "uv").join(designs, KEY))
-    order = list(CURVED).index
-    gram = (f"sum(gram_{min(a, b, key=order)}_{max(a, b, key=order)})" for a in CURVED for b in CURVED)
-    left = (
-        f"sum(n_ties * ({axis}_by_{a} - {a}_per_x * {axis}_x - {a}_per_y * {axis}_y))" for axis in "uv" for a in CURVED
-    )
-    systems = summarise(
-        affine, INSTRUMENT, n="sum(n_ties)", gram=f"array({', '.join(gram)})", sums=f"array({', '.join(left)})"
-    )
-    bends = systems.where(f"n >= {MIN_DISTORTION_PAIRS}").select(
-        *INSTRUMENT, solve_normal_equations(F.col("gram"), F.col("sums")).alias("bend")
-    )
-
-    coefficients = []
-    for start, axis in ((0, "u"), (len(CURVED), "v")):
-        bend = {name: f"coalesce(bend[{index}], 0)" for index, name in enumerate(CURVED, start)}
-        coefficients += [f"{value} AS {axis}_{name}" for name, value in bend.items()]
-        for part in PLANE_PARTS:
-            absorbed = " + ".join(f"{value} * {name}_{part}" for name, value in bend.items())
-            coefficients.append(f"{axis}_{part} - ({absorbed}) AS {axis}_{part}")
-    return affine.join(bends, list(INSTRUMENT), "left").selectExpr(KEY, *coefficients)
-
-
-def _corrected(ties: DataFrame, models: DataFrame) -> DataFrame:
-    """Add (off_u, off_v): where the corrected detection lies, seen from its object's starting position."""
-    terms = dict(zip(PLANE_PARTS, ("1", "p", "q"))) | CURVED
-    offsets = {
-        f"off_{axis}": " + ".join(f"{axis}_{name} * {term}" for name, term in terms.items()) + f" - d{axis}"
-        for axis in "uv"
-    }
-    return define(ties.join(models, KEY), **offsets)
+    models = stash(fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy")))
+    return define(ties.join(models, KEY), **{f"off_{axis}": f"{model_at(n)} - d{axis}" for n, axis in enumerate("xy")})
 
 
 def _fit_objects(corrected: DataFrame, relaxation: float) -> DataFrame:
     """With the corrections held: each object's next move from its starting position, and the mean of its sightings."""
-    means = {
-        f"mean_{axis}": f"avg(off_u * {east} + off_v * {north})" for axis, east, north in zip(AXES, *HEADINGS.values())
-    }
+    means = {f"mean_{axis}": f"avg(off_x * x_{axis} + off_y * y_{axis})" for axis in AXES}
     earlier = {f"earlier_{axis}": f"any_value(move_{axis})" for axis in AXES}
+    explained = " + ".join(f"move_{axis} * (2 * mean_{axis} - move_{axis})" for axis in AXES)
     return define(
-        summarise(corrected, OBJECT, n_sightings="count(*)", **means, **earlier),
+        summarise(
+            corrected, OBJECT, n_sightings="count(*)", squares="sum(off_x * off_x + off_y * off_y)", **means, **earlier
+        ),
         _share=f"n_sightings / (n_sightings + if(catalogued, {CATALOG_WEIGHT}, 0))",
         **{f"_step_{axis}": f"{double(relaxation)} * (_share * mean_{axis} - earlier_{axis})" for axis in AXES},
         **{f"move_{axis}": f"earlier_{axis} + _step_{axis}" for axis in AXES},
         step_squared=" + ".join(f"pow(_step_{axis}, 2)" for axis in AXES),
-    ).drop(*earlier)
+        misses=f"greatest(squares - n_sightings * ({explained}), 0)",
+    ).drop("squares", *earlier)
 
 
-def _along(heading: str, vector: str) -> Sql:
-    """The component in the direction of u or v of the vector whose columns start with `vector`."""
-    return "(" + " + ".join(f"{component} * {vector}_{axis}" for component, axis in zip(HEADINGS[heading], AXES)) + ")"
+def _along(frame_axis: str, vector: str) -> Sql:
+    """The component along x or y of the vector whose columns start with `vector`."""
+    return "(" + " + ".join(f"{frame_axis}_{axis} * {vector}_{axis}" for axis in AXES) + ")"
 
 
-def _report(observations: Observations, corrected: DataFrame) -> DataFrame:
+def _report(observations: Observations, corrected: DataFrame, axes: Axes) -> DataFrame:
     """The solution and scatter of each exposure, beside its field group."""
-    off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "uv")
+    off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "xy")
     solutions = summarise(
         corrected,
         [KEY],
         n_stars="count_if(catalogued)",
         n_shared="count_if(n_sightings > 1)",
-        shift_u="any_value(u_at_origin)",
-        shift_v="any_value(v_at_origin)",
-        rms_before="sqrt(var_pop(if(catalogued, du, NULL)) + var_pop(if(catalogued, dv, NULL)))",
-        rms_catalog="sqrt(avg(if(catalogued, off_u * off_u + off_v * off_v, NULL)))",
+        shift_x="any_value(model[0])",
+        shift_y=f"any_value(model[{len(TERMS)}])",
+        rms_before="sqrt(var_pop(if(catalogued, dx, NULL)) + var_pop(if(catalogued, dy, NULL)))",
+        rms_catalog="sqrt(avg(if(catalogued, off_x * off_x + off_y * off_y, NULL)))",
         rms_internal=f"sqrt(avg(({off_centre}) * try_divide(n_sightings, n_sightings - 1)))",
     )
     frames = observations.frames.join(field_groups(observations.exposures), KEY).join(solutions, KEY, "left")
-    return with_position(frames, "shift_u", "shift_v").selectExpr(
+    shifts = {f"shift_{axis}": f"shift_x * {x} + shift_y * {y}" for axis, x, y in zip("uv", *axes.values())}
+    return with_position(define(frames, **shifts), *shifts).selectExpr(
         KEY,
         "group_id",
         "if(n_stars IS NULL, 'too_few_stars', 'ok') AS status",

@@ -10,7 +10,6 @@ from starloom.calibration.frames import usable
 from starloom.functions.numbers import finite, positive
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, great_circle_distance
 from starloom.functions.wcs import pixel_to_plane, plane_to_sky, sky_to_plane
-from starloom.operators.cones import DISC_COLUMNS, cone_join
 from starloom.operators.near import SEPARATION, near_join
 from starloom.plans.steps import Sql, define, first_row, summarise
 
@@ -80,14 +79,14 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
 
 
 def solve_pointing(
-    frames: DataFrame, detections: DataFrame, stars: DataFrame, key: str, n_cover_cells: int | None = None
+    frames: DataFrame, detections: DataFrame, stars: DataFrame, references: DataFrame, key: str
 ) -> DataFrame:
     """Every checked frame with its `SOLUTION_COLUMNS`, from its strong detections.
 
     The pointing is moved by the mean residual of the frame's pairs, and the scatter is what remains.
+    `references` has one row per frame and reference star, and is only counted.
     """
-    discs = usable(frames).select(key, *DISC_COLUMNS)
-    counts = summarise(cone_join(discs, stars, n_cover_cells), [key], n_reference="count(*)")
+    counts = summarise(references, [key], n_reference="count(*)")
     residuals = summarise(match_stars(locate(detections, frames, key), stars, key), [key], **RESIDUAL_SUMMARY)
     solved = with_position(frames.join(counts, key, "left").join(residuals, key, "left"), "shift_u", "shift_v")
     return solved.selectExpr(

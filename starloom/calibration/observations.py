@@ -1,11 +1,11 @@
 """Exposures, their detections and the star catalogue, with the views of them that calibration shares."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.calibration.frames import checked_frames, usable
+from starloom.calibration.frames import checked_frames, frame_discs, usable
 from starloom.calibration.matching import (
     SOLUTION_COLUMNS,
     locate,
@@ -15,10 +15,11 @@ from starloom.calibration.matching import (
     with_star_plane,
 )
 from starloom.operators.cones import cone_join
-from starloom.plans.steps import define, first_row
+from starloom.plans.steps import Sql, define, first_row
 from starloom.sources.tables import read_tables
 
 KEY = "exposure_id"
+DETECTION_COLUMNS = ("detection_id", KEY, "xwin_image", "ywin_image", "flux_auto", "fluxerr_auto", "extracted_at")
 BEST_FIRST = "separation, detection_id"
 
 
@@ -35,15 +36,24 @@ class Observations:
         """The three tables of a data folder."""
         return cls(*read_tables(spark, data_dir, "exposures", "detections", "stars"))
 
+    def of_exposures(self, condition: Sql) -> "Observations":
+        """The observations of those exposures that meet a condition."""
+        return replace(self, exposures=self.exposures.where(condition))
+
     @cached_property
     def frames(self) -> DataFrame:
         """Every exposure with its sky disc and fault."""
         return checked_frames(self.exposures)
 
+    @cached_property
+    def strong(self) -> DataFrame:
+        """What calibration needs of the detections that are strong enough for it."""
+        return strong_detections(self.detections.select(*DETECTION_COLUMNS))
+
     @cached_property
     def selected(self) -> DataFrame:
         """The strong detections that have a place on the sky. Repeated rows are still among them."""
-        return locate(strong_detections(self.detections), self.frames, KEY)
+        return locate(self.strong, self.frames, KEY)
 
     @cached_property
     def references(self) -> DataFrame:
@@ -65,11 +75,16 @@ class Observations:
         """All selected detections, once each, with their star if they have one, and is_best."""
         return mark_best(match_stars(self.selected, self.stars, KEY, keep_unmatched=True))
 
+    @cached_property
+    def solved_frames(self) -> DataFrame:
+        """Every frame with its pointing solution, or the reason for having none."""
+        references = cone_join(frame_discs(self.frames, KEY), self.stars)
+        return solve_pointing(self.frames, self.strong, self.stars, references, KEY)
+
     @cached_property
     def solutions(self) -> DataFrame:
-        """The pointing solution, or the reason for having none, of every exposure."""
-        solved = solve_pointing(self.frames, strong_detections(self.detections), self.stars, KEY)
-        return solved.select(KEY, *SOLUTION_COLUMNS)
+        """The solutions alone, by exposure_id."""
+        return self.solved_frames.select(KEY, *SOLUTION_COLUMNS)
 
 
 def mark_best(matched: DataFrame) -> DataFrame:

@@ -34,11 +34,10 @@ def zeropoints(observations: Observations) -> DataFrame:
 
 def fit_extinction(observations: Observations) -> DataFrame:
     """Per band, the line of zero point per second against airmass, over exposures under a clear sky."""
-    clear = observations.exposures.where(
+    clear = observations.of_exposures(
         f"photflag AND band IS NOT NULL AND {finite('airmass')} AND {positive('exptime')}"
     )
-    solved = zeropoints(Observations(clear, observations.detections, observations.stars))
-    points = solved.where(f"n_stars >= {MIN_EXTINCTION_STARS}").join(clear, KEY)
+    points = zeropoints(clear).where(f"n_stars >= {MIN_EXTINCTION_STARS}").join(clear.exposures, KEY)
     lines = summarise(
         define(points, y=f"median_zeropoint + {instrumental_mag('exptime')}"),
         ["band"],

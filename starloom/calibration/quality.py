@@ -33,9 +33,7 @@ def sky_positions(exposures: DataFrame, detections: DataFrame) -> DataFrame:
 
 def nightly_quality(observations: Observations) -> DataFrame:
     """Per night and band: exposures by status, their pairs, the median scatter and the largest shift."""
-    dated = observations.exposures.where("observed_at IS NOT NULL")
-    solutions = Observations(dated, observations.detections, observations.stars).solutions
-    results = solutions.join(dated.select(KEY, "band", "observed_at"), KEY).selectExpr(
+    results = observations.of_exposures("observed_at IS NOT NULL").solved_frames.selectExpr(
         f"{NIGHT} AS night",
         f"{BAND_OR_UNKNOWN} AS band",
         "status",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.calibration import astrometry, frames, joint, patterns, photometry, products, quality
+from starloom.calibration import astrometry, distortion, frames, joint, patterns, photometry, products, quality
 from starloom.calibration.files import recorded_solutions
 from starloom.calibration.matching import strong_detections
 from starloom.calibration.observations import KEY, Observations, mark_best
@@ -81,12 +81,12 @@ def fit_linear_wcs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third-degree optical distortion of each instrument."""
-    return astrometry.fit_distortion(Observations.read(spark, data_dir))
+    return distortion.fit_distortion(Observations.read(spark, data_dir))
 
 
 def residual_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where on each instrument's detector position errors remain after calibration."""
-    return astrometry.residual_map(Observations.read(spark, data_dir))
+    return distortion.residual_map(Observations.read(spark, data_dir))
 
 
 def joint_astrometry(spark: SparkSession, data_dir: str) -> DataFrame:

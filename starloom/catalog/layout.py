@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.healpix import LAST_LAYOUT_CELL, disc_cover, with_cell
-from starloom.operators.cones import DISC_COLUMNS
+from starloom.operators.cones import cover_join
 from starloom.operators.ranges import range_cuts, range_join
-from starloom.plans.lineage import scratch_path
+from starloom.plans.joins import broadcast_if_small
+from starloom.plans.lineage import checkpoint, scratch_path
 from starloom.plans.steps import summarise
 from starloom.sources.tables import SCHEMAS, read_parquet
 
@@ -28,12 +29,12 @@ BOUNDS_SCHEMA = "pid int, first bigint, last bigint"
 
 
 @dataclass(frozen=True)
-class NeededStars:
-    """The part of a layout that a set of discs touches."""
+class Search:
+    """The partitions that a set of discs touches, their stars, and the cone join of discs and stars."""
 
-    stars: DataFrame
     pids: list[int]
-    n_cover_cells: int
+    stars: DataFrame
+    members: DataFrame
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,18 @@ class SkyLayout:
         stars = self.stars()
         return stars.join(self.bounds(), "pid").select(*stars.columns, "first_hid", "last_hid")
 
-    def needed_by(self, discs: DataFrame) -> NeededStars:
-        """Find and report the partitions that the discs touch. One row per partition is collected."""
-        cover = range_join(disc_cover(discs.select(*DISC_COLUMNS)), self.bounds(), "left")
-        cells_by_pid = dict(cover.groupBy("pid").count().collect())
+    def search(self, discs: DataFrame) -> Search:
+        """Find the stars in discs, reading and reporting only the partitions that these touch.
+
+        One row per partition is collected. It also tells whether the discs' cells are few enough to
+        broadcast, in which case the stars are not shuffled at all.
+        """
+        cover = checkpoint(disc_cover(discs).select(*discs.columns, "hid"))
+        cells_by_pid = dict(range_join(cover, self.bounds(), "left").groupBy("pid").count().collect())
         pids = sorted(pid for pid in cells_by_pid if pid is not None)
         log.info("Reading %d partitions of %s: %s", len(pids), self.table_path, pids)
-        return NeededStars(self.stars(pids), pids, sum(cells_by_pid.values()))
+        stars = self.stars(pids)
+        return Search(pids, stars, cover_join(broadcast_if_small(cover, sum(cells_by_pid.values())), stars))
 
     def refresh_bounds(self) -> None:
         """Derive the bounds from the stored stars."""

@@ -5,11 +5,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from starloom.catalog.layout import build_layout
 from starloom.catalog.revisions import revise_layout
 from starloom.jobs import calibrate, extract, publish, reference_catalogs, register, resume, validate
+from starloom.plans.session import session_builder
 
 JOBS = (
     build_layout,
@@ -44,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     job = options.pop("job")
-    job(SparkSession.builder.appName(f"starloom {job.__name__}").getOrCreate(), **options)
+    job(session_builder(f"starloom {job.__name__}").getOrCreate(), **options)
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:

@@ -56,7 +56,7 @@ def signal_tiles(strips: DataFrame) -> DataFrame:
         tile_x=f"mesh_x * {MESH_SIZE} + 1",
         tile_y=f"mesh_y * {MESH_SIZE} + 1",
         tile_width=f"least({MESH_SIZE}, naxis1 - tile_x + 1)",
-    )
+    ).select("path", "mesh_x", "mesh_y", "tile_x", "tile_y", "tile_width", "sigma", "signals")
 
 
 def sky_maps(strip: Strip) -> tuple[np.ndarray, np.ndarray]:

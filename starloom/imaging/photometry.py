@@ -9,6 +9,7 @@ from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.strips import MESH_SIZE
 from starloom.operators.cones import footprint_join
 from starloom.plans.joins import shuffled
+from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import Sql, define, summarise
 
 APERTURE_DIAMETER = 5
@@ -49,7 +50,7 @@ def forced_photometry(images: DataFrame, strips: DataFrame, stars: DataFrame) ->
 
 def kron_photometry(strips: DataFrame) -> DataFrame:
     """The total light of every source, in an ellipse that scales with the mean radius of that light (Kron 1980)."""
-    tiles = signal_tiles(strips)
+    tiles = checkpoint(signal_tiles(strips))
     mean_radius = "try_divide(sum(r * greatest(signal, 0)), sum(greatest(signal, 0)))"
     fitted = summarise(
         aperture_pixels(define(ellipses(strips), radius=f"{PROFILE_RADIUS}D"), tiles),
@@ -84,12 +85,10 @@ def aperture_pixels(apertures: DataFrame, tiles: DataFrame) -> DataFrame:
         }
         first, last = (f"int(({limit} - 1) DIV {MESH_SIZE})" for limit in limits)
         apertures = define(define(apertures, **limits), **{f"mesh_{axis}": f"explode(sequence({first}, {last}))"})
-    keys = ["path", "mesh_x", "mesh_y"]
-    pixels = apertures.join(
-        shuffled(tiles.select(*keys, "tile_x", "tile_y", "tile_width", "sigma", "signals")), keys, "left"
-    )
+    pixels = apertures.join(shuffled(tiles), ["path", "mesh_x", "mesh_y"], "left")
     for axis in "yx":
-        first, last = f"greatest(low_{axis}, mesh_{axis} * {MESH_SIZE} + 1)", f"least(high_{axis}, (mesh_{axis} + 1) * {MESH_SIZE})"
+        first = f"greatest(low_{axis}, mesh_{axis} * {MESH_SIZE} + 1)"
+        last = f"least(high_{axis}, (mesh_{axis} + 1) * {MESH_SIZE})"
         pixels = define(pixels, **{f"pixel_{axis}": f"explode(sequence({first}, {last}))"})
     return define(
         pixels,

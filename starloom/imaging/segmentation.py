@@ -10,7 +10,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.imaging.pixels import BRIGHT_FIELDS, SATURATION_LEVEL, bright_pixels
 from starloom.imaging.strips import Strip, per_strip
@@ -41,9 +40,9 @@ def segment(strips: DataFrame, with_pixels: bool = False) -> DataFrame:
     return checkpoint(strips.select("*", fragments).drop("strip"))
 
 
-def source_fragments(segmented: DataFrame) -> DataFrame:
+def source_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
     """One row per fragment of a source, with the source's n_pixels and its source_no in the image."""
-    fragments = _joined_across_seams(segmented.select("*", F.inline("fragments")).drop("fragments"))
+    fragments = _joined_across_seams(segmented.selectExpr("path", "first_y", *image_columns, "inline(fragments)"))
     source = "OVER (PARTITION BY path, component)"
     sized = define(fragments.repartition("path"), n_pixels=f"sum(size) {source}", start=f"min(first_pixel) {source}")
     kept = sized.where(f"n_pixels >= {MIN_SOURCE_PIXELS}")
@@ -62,7 +61,7 @@ def measure_sources(segmented: DataFrame, image_columns: Sequence[str] = ()) ->
 
     If the fragments list their pixels, so does the source. `image_columns` are carried along.
     """
-    fragments = source_fragments(segmented)
+    fragments = source_fragments(segmented, image_columns)
     measures = {name: f"sum({name})" for name in SUMS}
     if "pixels" in fragments.columns:
         measures["pixels"] = "flatten(collect_list(pixels))"

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.healpix import LAYOUT_ORDER, disc_cover, with_cell
+from starloom.functions.healpix import disc_cover, with_cell
 from starloom.functions.sphere import great_circle_distance
 from starloom.functions.wcs import MIDPOINT, ON_FRAME, pixel_to_plane, pixel_to_sky, sky_to_pixel
-from starloom.plans.joins import broadcast_if_small
-from starloom.plans.steps import define
+from starloom.plans.joins import shuffled
+from starloom.plans.steps import define, pin
 
 DISC_COLUMNS = ("center_ra", "center_dec", "search_radius")
 CENTRE_DISTANCE = great_circle_distance("center_ra", "center_dec", "ra", "dec")
@@ -15,18 +15,20 @@ CENTRE_DISTANCE = great_circle_distance("center_ra", "center_dec", "ra", "dec")
 RIM_MARGIN = "1e-6"
 
 
-def cone_join(discs: DataFrame, points: DataFrame, n_cover_cells: int | None = None) -> DataFrame:
+def cone_join(discs: DataFrame, points: DataFrame) -> DataFrame:
     """Pair each disc (`DISC_COLUMNS`) with the points (ra, dec) strictly inside it, and add their `distance`.
 
     A point lies in one cell and a cover lists each cell once, so no pair is doubled. A large disc
-    spreads over many tasks with its cells. Points from a stored layout bring their hid along.
-    Callers that have counted the cover pass its size, which lets a small one be broadcast.
+    spreads over many tasks with its cells.
     """
+    return cover_join(shuffled(disc_cover(discs)), points)
+
+
+def cover_join(cover: DataFrame, points: DataFrame) -> DataFrame:
+    """As `cone_join`, for discs that are already expanded to their cells. Points may bring their hid along."""
     placed = points if "hid" in points.columns else with_cell(points)
-    cover = disc_cover(discs, LAYOUT_ORDER).drop("cell_ra", "cell_dec")
-    candidates = placed.join(broadcast_if_small(cover, n_cover_cells), "hid")
-    inside = candidates.where(f"abs(dec - center_dec) <= search_radius AND {CENTRE_DISTANCE} < search_radius")
-    return define(inside, distance=CENTRE_DISTANCE)
+    inside = f"abs(dec - center_dec) <= search_radius AND {CENTRE_DISTANCE} < search_radius"
+    return define(placed.join(cover, "hid").where(inside), distance=CENTRE_DISTANCE)
 
 
 def footprint_join(frames: DataFrame, points: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def _with_bounding_disc(frames: DataFrame) -> DataFrame:
     these bounds get the whole hemisphere that their projection sees.
     """
     middle_u, middle_v = pixel_to_plane(*MIDPOINT)
-    bounded = define(
+    bounded = pin(
         pixel_to_sky(frames.drop(*DISC_COLUMNS), *MIDPOINT, "middle_ra", "middle_dec"),
         _half_diagonal="""greatest(hypot(cd1_1 * naxis1 + cd1_2 * naxis2, cd2_1 * naxis1 + cd2_2 * naxis2),
                                    hypot(cd1_1 * naxis1 - cd1_2 * naxis2, cd2_1 * naxis1 - cd2_2 * naxis2)) / 2""",

@@ -1,45 +1,14 @@
-"""Linear least squares per group, from sums that Spark aggregates before the shuffle."""
+"""Many small least-squares problems at once: Spark sums the normal equations, and NumPy solves them by the batch."""
 
-from collections.abc import Iterable, Mapping
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.plans.steps import Sql, define
-
 # A system whose eigenvalues, after scaling, span more than this ratio has no unique solution.
 MAX_CONDITION = 1e13
-# Points lie on one line if the variance across it is below this share of the variance along it.
-COLLINEAR = "1e-12"
-
-PLANE_PARTS = ("at_origin", "per_x", "per_y")
-
-
-def covariance(a: Sql, b: Sql) -> Sql:
-    """The population covariance of values near zero. Many of these share their sums, which `covar_pop` cannot."""
-    return f"((sum(({a}) * ({b})) - sum({a}) * sum({b}) / count(*)) / count(*))"
-
-
-def plane_moments(x: Sql, y: Sql, targets: Mapping[str, Sql]) -> dict[str, Sql]:
-    """The aggregates that `with_plane_fits` needs: means, and the covariances xx, xy, yy, <target>_x and <target>_y."""
-    moments = {"x_mean": f"avg({x})", "y_mean": f"avg({y})"}
-    moments |= {"xx": f"var_pop({x})", "xy": f"covar_pop({x}, {y})", "yy": f"var_pop({y})"}
-    for name, target in targets.items():
-        moments[f"{name}_mean"] = f"sum({target}) / count(*)"
-        moments |= {f"{name}_x": covariance(target, x), f"{name}_y": covariance(target, y)}
-    return moments
-
-
-def with_plane_fits(moments: DataFrame, targets: Iterable[str]) -> DataFrame:
-    """Add the fit target = <target>_at_origin + <target>_per_x * x + <target>_per_y * y. Collinear groups are dropped."""
-    fits = {}
-    for name in targets:
-        fits[f"{name}_per_x"] = f"(yy * {name}_x - xy * {name}_y) / (xx * yy - xy * xy)"
-        fits[f"{name}_per_y"] = f"(xx * {name}_y - xy * {name}_x) / (xx * yy - xy * xy)"
-        fits[f"{name}_at_origin"] = f"{name}_mean - {name}_per_x * x_mean - {name}_per_y * y_mean"
-    return define(moments.where(f"xx * yy - xy * xy > {COLLINEAR} * pow(xx + yy, 2)"), **fits)
 
 
 def solve_normal_equations(gram: Column, moments: Column) -> Column:
@@ -51,19 +20,30 @@ def solve_normal_equations(gram: Column, moments: Column) -> Column:
     return F.arrow_udf(_solve_batch, "array<double>")(gram, moments)
 
 
-def _solve_batch(grams: pa.Array, moments: pa.Array) -> pa.Array:
-    systems = zip(grams.to_pylist(), moments.to_pylist())
-    return pa.array([_solve(np.array(gram), np.array(sums)) for gram, sums in systems], pa.list_(pa.float64()))
+def solve_systems(grams: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """The same for stacked matrices of shape (n, k, k) and (n, targets, k), with NaN where there is no unique solution."""
+    with np.errstate(invalid="ignore", divide="ignore"):
+        scale = np.sqrt(np.diagonal(grams, axis1=1, axis2=2))[:, None, :]
+        balanced = np.nan_to_num(grams / scale / scale.swapaxes(1, 2))
+    eigenvalues = np.linalg.eigvalsh(balanced)
+    unique = eigenvalues[:, 0] * MAX_CONDITION > eigenvalues[:, -1]
+    solutions = np.full(moments.shape, np.nan)
+    targets = (moments[unique] / scale[unique]).swapaxes(1, 2)
+    solutions[unique] = np.linalg.solve(balanced[unique], targets).swapaxes(1, 2) / scale[unique]
+    return solutions
 
 
-def _solve(gram: np.ndarray, moments: np.ndarray) -> np.ndarray | None:
-    n_terms = round(len(gram) ** 0.5)
-    gram = gram.reshape(n_terms, n_terms)
-    if not (np.isfinite(gram).all() and (gram.diagonal() > 0).all()):
-        return None
-    scale = np.sqrt(gram.diagonal())
-    balanced = gram / np.outer(scale, scale)
-    eigenvalues = np.linalg.eigvalsh(balanced)
-    if eigenvalues[0] * MAX_CONDITION <= eigenvalues[-1]:
-        return None
-    return (np.linalg.solve(balanced, (moments.reshape(-1, n_terms) / scale).T).T / scale).ravel()
+def as_matrices(lists: pa.Array, n_columns: int) -> np.ndarray:
+    """Lists of equal length as a stack of matrices."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1, n_columns)
+
+
+def as_lists(matrices: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
+    """A stack of matrices as lists, row by row."""
+    return pa.array(list(matrices.reshape(len(matrices), -1)), pa.list_(pa.float64()), mask=missing)
+
+
+def _solve_batch(grams: pa.Array, moments: pa.Array) -> pa.Array:
+    n_terms = math.isqrt(len(grams[0]))
+    solutions = solve_systems(as_matrices(grams, n_terms), as_matrices(moments, n_terms))
+    return as_lists(solutions, np.isnan(solutions).any(axis=(1, 2)))

@@ -23,6 +23,9 @@ FINEST_ORDER = 15
 SPLIT_ORDERS = 2
 CROWDED = f"n_points > 1000 AND cell_order < {FINEST_ORDER}"
 
+# Splitting costs a pass over the points. Comparing up to this many pairs from crowded cells costs less.
+PAIRS_PER_CORE = 1_000_000
+
 CENTRE = ["center_ra", "center_dec"]
 CELL = ["cell_order", "hid"]
 ENDS = [(end, axis) for end in ("min", "max") for axis in AXES]
@@ -33,7 +36,9 @@ NEAREST = f"sqrt({' + '.join(f'pow(greatest(0, min_{axis} - {axis}, {axis} - max
 FARTHEST = f"sqrt({' + '.join(f'pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)' for axis in AXES)})"
 
 
-def nearest_join(centres: DataFrame, points: DataFrame, point_id: str, k: int, rank: str) -> DataFrame:
+def nearest_join(
+    centres: DataFrame, points: DataFrame, point_id: str, k: int, rank: str, pairs_per_core: int = PAIRS_PER_CORE
+) -> DataFrame:
     """Pair each centre (center_ra, center_dec) with its `k` nearest points (ra, dec), ties to the smaller id.
 
     Adds the point's id, its `distance` in degrees and its `rank`. Equal centres are searched once, and
@@ -42,11 +47,13 @@ def nearest_join(centres: DataFrame, points: DataFrame, point_id: str, k: int, r
     placed = with_cell(with_unit_vector(points.select(point_id, "ra", "dec")), name="finest", order=FINEST_ORDER)
     frontier = _prune(_cells_around(centres.select(*CENTRE).distinct(), _pyramid(placed), k), k)
     while True:
-        levels = summarise(frontier, ["cell_order"], n_cells="count(*)", crowded=f"bool_or({CROWDED})").collect()
+        levels = summarise(
+            frontier, ["cell_order"], n_cells="count(*)", load=f"sum(if({CROWDED}, n_points, 0))"
+        ).collect()
         n_cells = sum(level.n_cells for level in levels)
-        crowded_orders = [level.cell_order for level in levels if level.crowded]
-        if not crowded_orders:
+        if sum(level.load for level in levels) <= pairs_per_core * points.sparkSession.sparkContext.defaultParallelism:
             break
+        crowded_orders = [level.cell_order for level in levels if level.load]
         crowded = frontier.where(CROWDED)
         finer = _split(crowded, _points_in(placed, crowded, crowded_orders, n_cells))
         frontier = _prune(frontier.where(f"NOT ({CROWDED})").unionByName(finer), k)

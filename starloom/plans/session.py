@@ -13,6 +13,12 @@ SKEW_SETTINGS = {
 }
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the settings that can only be made before a session starts."""
+    # A job here compiles several hundred classes and repeats them batch after batch; Spark keeps only 100.
+    return SparkSession.builder.appName(name).config("spark.sql.codegen.cache.maxEntries", "2000")
+
+
 def split_skewed_joins(spark: SparkSession) -> SparkSession:
     """Let adaptive execution split every crowded join partition, unless the user has set otherwise."""
     for key, value in SKEW_SETTINGS.items():

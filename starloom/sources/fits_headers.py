@@ -23,12 +23,17 @@ USUAL_HEADER_BYTES = 2 * BLOCK_BYTES
 WHOLE_COLUMNS = ("bitpix", "naxis", "naxis1", "naxis2")
 NUMBER_COLUMNS = ("crval1", "crval2", "crpix1", "crpix2", "exptime")
 TEXT_KEYWORDS = {"ctype1": "CTYPE1", "ctype2": "CTYPE2", "band": "FILTER"}
-MATRIX_INDICES = ("1_1", "1_2", "2_1", "2_2")
+
+# The cards that make up the pixel-to-plane matrix, and what the FITS standard assumes for an absent one.
+CD_DEFAULTS = {"CD1_1": 0, "CD1_2": 0, "CD2_1": 0, "CD2_2": 0}
+PC_DEFAULTS = {"PC1_1": 1, "PC1_2": 0, "PC2_1": 0, "PC2_2": 1}
+MATRIX_DEFAULTS = CD_DEFAULTS | PC_DEFAULTS | {"CDELT1": 1, "CDELT2": 1}
+
 KEYWORDS = (
+    *MATRIX_DEFAULTS,
     *(name.upper() for name in WHOLE_COLUMNS + NUMBER_COLUMNS),
     *TEXT_KEYWORDS.values(),
-    *(f"{matrix}{index}" for matrix in ("CD", "PC") for index in MATRIX_INDICES),
-    *("CDELT1", "CDELT2", "BSCALE", "BZERO"),
+    *("BSCALE", "BZERO"),
 )
 HEADER_COLUMNS = (
     *WHOLE_COLUMNS,
@@ -54,6 +59,11 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     card counts, and a value that is absent or unreadable is null.
     """
     wanted = ", ".join(f"'{keyword}'" for keyword in KEYWORDS)
+    defaults = ", ".join(f"{value}D" for value in MATRIX_DEFAULTS.values())
+    missing = " ".join(
+        f"WHEN {_entry('_cards', name + '1')} IS NULL OR {_entry('_cards', name + '2')} IS NULL THEN 'no_{name.lower()}'"
+        for name in ("CTYPE", "CRVAL", "CRPIX")
+    )
     indexed = pin(
         _with_header_text(files, content),
         _last_first=f"reverse({_cards()})",
@@ -61,32 +71,30 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
         keywords=f"transform(_last_first, card -> {_keyword('card')})",
         data_offset=f"ceil((length(nullif(header, '')) + {CARD_BYTES}) / {BLOCK_BYTES}) * {BLOCK_BYTES}",
     )
-    # Three lists in the order of KEYWORDS: the card that counts, its value, and that value as a number.
+    # The first three lists follow KEYWORDS: the card that counts, its value, and that value as a number.
     listed = pin(
         indexed,
         _cards=f"transform(array({wanted}), keyword -> get(last_first, int(array_position(keywords, keyword)) - 1))",
         _texts=f"transform(_cards, card -> if(card IS NULL, NULL, {_value('card')}))",
-        cards="_cards",
+        _numbers=f"transform(_texts, text -> {_number('text')})",
+        _factors=f"transform(array({defaults}), (assumed, i) -> if(_cards[i] IS NULL, assumed, _numbers[i]))",
         texts="_texts",
-        numbers=f"transform(_texts, text -> {_number('text')})",
+        numbers="_numbers",
+        wholes="transform(_numbers, number -> if(number % 1 = 0, try_cast(number AS int), NULL))",
+        matrix=f"if(exists(slice(_cards, 1, {len(CD_DEFAULTS)}), card -> card IS NOT NULL), _factors, {_scaled_pc()})",
+        absence=f"CASE WHEN data_offset IS NULL THEN 'no_header' {missing} END",
     )
-    typed = pin(
+    return define(
         listed,
-        **{name: _whole(name.upper()) for name in WHOLE_COLUMNS},
+        **{name: _entry("wholes", name.upper()) for name in WHOLE_COLUMNS},
         **{name: _entry("numbers", name.upper()) for name in NUMBER_COLUMNS},
         **{name: f"trim({_entry('texts', keyword)})" for name, keyword in TEXT_KEYWORDS.items()},
+        **{name: _entry("matrix", name.upper()) for name in MATRIX_COLUMNS},
         bscale=f"coalesce({_entry('numbers', 'BSCALE')}, 1)",
         bzero=f"coalesce({_entry('numbers', 'BZERO')}, 0)",
-        **{f"cd{index}": _matrix_entry(index) for index in MATRIX_INDICES},
-    )
-    missing = " ".join(
-        f"WHEN NOT ({_has(name + '1')} AND {_has(name + '2')}) THEN 'no_{name.lower()}'"
-        for name in ("CTYPE", "CRVAL", "CRPIX")
-    )
-    fault = f"CASE WHEN data_offset IS NULL THEN 'no_header' {missing} WHEN NOT {SOUND_WCS} THEN 'bad_wcs' END"
-    return define(typed, is_tan=IS_TAN, wcs_fault=fault).drop(
-        "header", "last_first", "keywords", "cards", "texts", "numbers"
-    )
+        is_tan=IS_TAN,
+        wcs_fault=f"coalesce(absence, if({SOUND_WCS}, NULL, 'bad_wcs'))",
+    ).drop("header", "last_first", "keywords", "texts", "numbers", "wholes", "matrix", "absence")
 
 
 def checked_images(files: DataFrame) -> DataFrame:
@@ -134,26 +142,11 @@ def _number(text: Sql) -> Sql:
     return rf"if({plain} RLIKE r'\A{DECIMAL}\z', double({plain}), NULL)"
 
 
-def _whole(keyword: str) -> Sql:
-    number = _entry("numbers", keyword)
-    return f"if({number} % 1 = 0 AND abs({number}) < {2**31}, int({number}), NULL)"
-
-
-def _has(keyword: str) -> Sql:
-    return f"{_entry('cards', keyword)} IS NOT NULL"
-
-
 def _entry(listing: str, keyword: str) -> Sql:
     return f"get({listing}, {KEYWORDS.index(keyword)})"
 
 
-def _matrix_entry(index: str) -> Sql:
-    """An entry of the pixel-to-plane matrix: CDi_j if the header has any such card, else CDELTi times PCi_j."""
-
-    def number_or(keyword: str, default: int) -> Sql:
-        return f"if({_has(keyword)}, {_entry('numbers', keyword)}, {default})"
-
-    row, column = index.split("_")
-    uses_cd = " OR ".join(_has(f"CD{other}") for other in MATRIX_INDICES)
-    scaled = f"{number_or(f'CDELT{row}', 1)} * {number_or(f'PC{index}', int(row == column))}"
-    return f"if({uses_cd}, {number_or(f'CD{index}', 0)}, {scaled})"
+def _scaled_pc() -> Sql:
+    """The matrix of a header without any CDi_j card: CDELTi times PCi_j."""
+    entries = (f"{_entry('_factors', f'CDELT{i}')} * {_entry('_factors', f'PC{i}_{j}')}" for i in "12" for j in "12")
+    return f"array({', '.join(entries)})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.calibration.files import solve_images
 from starloom.calibration.matching import RESIDUAL_SUMMARY, SOLUTION_FIELDS, strong_detections
-from starloom.calibration.observations import KEY, Observations
+from starloom.calibration.observations import DETECTION_COLUMNS, KEY, Observations
 from starloom.catalog.layout import SkyLayout
 from starloom.catalog.regions import VALID_REGION, search_discs
 from starloom.functions.numbers import finite
@@ -60,8 +60,7 @@ class ExposureShifts(StreamJob):
         self.exposures, self.stars = exposures, stars
 
     def stream(self, detections: DataFrame) -> DataFrame:
-        measures = ("xwin_image", "ywin_image", "flux_auto", "fluxerr_auto", "extracted_at")
-        return strong_detections(detections).select("detection_id", KEY, *measures).dropDuplicates(["detection_id"])
+        return strong_detections(detections).select(*DETECTION_COLUMNS).dropDuplicates(["detection_id"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         pairs = Observations(self.exposures, self.detach(batch), self.stars).pairs

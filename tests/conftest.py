@@ -1,8 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from starloom.plans.session import session_builder
 from tests.support.odd_sky import write_odd_sky
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -11,7 +11,8 @@ pytest.register_assert_rewrite("tests.support.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("starloom tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starloom.calibration import queries
+from starloom.calibration import joint, queries
+from starloom.calibration.observations import Observations
 from starloom.calibration.plain_sql import MATCHED_PAIRS
 from starloom.jobs.queries import approx_sky_coverage
 from tests.support import sky
@@ -220,7 +221,8 @@ def test_known_maps_are_found_and_repair_the_headers(spark, tmp_path):
         assert row.status == "ok" and row.n_matched >= n
 
 
-def test_joint_fit_removes_distortion_and_recovers_the_pointing(spark, tmp_path):
+@pytest.mark.parametrize("axes", [joint.PLANE_AXES, joint.DETECTOR_AXES], ids=["plane", "detector"])
+def test_joint_fit_removes_distortion_and_recovers_the_pointing(spark, tmp_path, axes):
     rng = np.random.default_rng(5)
     objects = star_field(rng, 0, 89.98, 500, 0.1)
     shifts, headers, pixels = rng.normal(0, 0.3, (8, 2)), [], []
@@ -228,12 +230,23 @@ def test_joint_fit_removes_distortion_and_recovers_the_pointing(spark, tmp_path)
         headers.append(frame(*sky.scattered(0, 89.98, *rng.uniform(-0.03, 0.03, 2)), (400, 400), angle=45.0 * number))
         true = np.array([place for _, *place in seen_on(headers[-1], objects, shift)])
         place = (true - 200.5) / 400
-        pixels.append(true + 3 * place * (place**2).sum(1, keepdims=True) + rng.normal(0, 0.02, true.shape))
+        distortion = 3 * place * (place**2).sum(1, keepdims=True)
+        if axes is joint.PLANE_AXES:
+            distortion = distortion @ np.linalg.inv(3600 * sky.Wcs(headers[-1]).matrix).T
+        pixels.append(true + distortion + rng.normal(0, 0.02, true.shape))
     folder = write_observations(tmp_path, objects[:300], [*headers, frame(100, 0)], [*pixels, [(5, 5)]])
-    *solved, starless = sorted(queries.joint_astrometry(spark, folder).collect())
+    *solved, starless = sorted(joint.joint_astrometry(Observations.read(spark, folder), axes).collect())
     assert (starless.status, starless.group_id) == ("too_few_stars", 8)
     for row, shift in zip(solved, shifts, strict=True):
         assert (row.status, row.group_id) == ("ok", 0)
         assert (row.shift_u, row.shift_v) == pytest.approx(shift, abs=0.015)
         assert row.n_shared > row.n_stars
         assert max(row.rms_catalog, row.rms_internal) < 0.04 and row.rms_before > 0.2
+
+
+def test_joint_fit_beats_the_plain_shift(spark, data_dir):
+    solutions = queries.joint_astrometry(spark, data_dir).toPandas()
+    assert sorted(solutions.exposure_id) == sorted(row["exposure_id"] for row in step(data_dir, "frames"))
+    solved = solutions[solutions.status == "ok"]
+    assert len(solved) > 0.8 * len(solutions)
+    assert solved.rms_catalog.mean() < solved.rms_before.mean()

@@ -108,6 +108,7 @@ def test_nearest_points_in_and_far_from_a_clump(spark, rng, n_points):
         "point",
         5,
         "place",
+        pairs_per_core=0,
     )
     expected = [
         (centre, place, point)
