@@ -67,4 +67,4 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
-    return solve_pointing(frames, detections.where(STRONG), found.stars, found.members, "path")
+    return solve_pointing(frames, detections.where(STRONG), found.stars, define(found.members, n_points="1"), "path")

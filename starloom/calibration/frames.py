@@ -6,6 +6,7 @@ from starloom.functions.numbers import if_positive
 from starloom.functions.wcs import IS_TAN, SOUND_WCS, WCS_COLUMNS, with_sky_disc
 from starloom.operators.cones import DISC_COLUMNS, footprint_cells
 from starloom.operators.friends import friends_of_friends
+from starloom.plans.joins import join_back
 from starloom.plans.steps import define, summarise
 
 FIELD_GROUP_DEGREES = 1.0
@@ -36,7 +37,7 @@ def field_groups(exposures: DataFrame, degrees: float = FIELD_GROUP_DEGREES) ->
     centres = usable(checked_frames(exposures)).selectExpr("exposure_id", "center_ra AS ra", "center_dec AS dec")
     members = friends_of_friends(centres, degrees)
     groups = summarise(members, ["component"], group_id="min(exposure_id)", group_size="count(*)")
-    return members.join(groups, "component").select("exposure_id", "group_id", "group_size")
+    return join_back(members, groups, ["component"]).select("exposure_id", "group_id", "group_size")
 
 
 def coverage_depth(exposures: DataFrame) -> DataFrame:

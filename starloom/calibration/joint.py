@@ -24,6 +24,7 @@ from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
 from starloom.functions.wcs import DETERMINANT
 from starloom.operators.friends import friends_of_friends
+from starloom.plans.joins import join_back
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import Sql, define, summarise
 
@@ -112,7 +113,7 @@ def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame
         members, ["component"], n="count(*)", n_exposures=f"count(DISTINCT {KEY})", mean_ra=ra, mean_dec=dec
     )
     # An object with two detections on one exposure is a blend and would pull them together.
-    sightings = members.join(objects.where("n > 1 AND n = n_exposures"), "component")
+    sightings = join_back(members, objects.where("n > 1 AND n = n_exposures"), ["component"])
     return with_star_plane(sightings, "mean_ra", "mean_dec").selectExpr(
         KEY, "p", "q", "false", "component", "star_u - u", "star_v - v"
     )

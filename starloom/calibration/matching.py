@@ -10,7 +10,8 @@ from starloom.calibration.frames import usable
 from starloom.functions.numbers import finite, positive
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, great_circle_distance
 from starloom.functions.wcs import pixel_to_plane, plane_to_sky, sky_to_plane
-from starloom.operators.near import SEPARATION, near_join
+from starloom.operators.cones import sites
+from starloom.operators.near import SEPARATION, as_partners, near_join
 from starloom.plans.steps import Sql, define, first_row, summarise
 
 # Signal-to-noise ratios from which a detection is strong, and very strong.
@@ -63,15 +64,10 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
     however many frames show it, and a huge frame spreads over all tasks. Of stars at one position only
     the smallest id can win, so they are merged first. Repeated detections come out once.
     """
-    sites = summarise(
-        stars.withColumnsRenamed({"ra": "near_ra", "dec": "near_dec"}),
-        ["near_ra", "near_dec"],
-        source_id="min(source_id)",
-        phot_g_mean_flux="min_by(phot_g_mean_flux, source_id)",
-        phot_g_mean_mag="min_by(phot_g_mean_mag, source_id)",
-    )
+    photometry = {name: f"min_by({name}, source_id)" for name in ("phot_g_mean_flux", "phot_g_mean_mag")}
+    places = as_partners(sites(stars, source_id="min(source_id)", **photometry))
     is_reference = f"{great_circle_distance('center_ra', 'center_dec', 'near_ra', 'near_dec')} < search_radius"
-    candidates = near_join(located, sites, MATCH_ARCSEC, is_reference, "left" if keep_unmatched else "inner")
+    candidates = near_join(located, places, MATCH_ARCSEC, is_reference, "left" if keep_unmatched else "inner")
     nearest = first_row(
         define(candidates, separation=SEPARATION), ["home_cube", key, "detection_id"], "separation, source_id"
     )
@@ -84,9 +80,9 @@ def solve_pointing(
     """Every checked frame with its `SOLUTION_COLUMNS`, from its strong detections.
 
     The pointing is moved by the mean residual of the frame's pairs, and the scatter is what remains.
-    `references` has one row per frame and reference star, and is only counted.
+    `references` pairs the frames with their reference stars, n_points to a row, and is only counted.
     """
-    counts = summarise(references, [key], n_reference="count(*)")
+    counts = summarise(references, [key], n_reference="sum(n_points)")
     residuals = summarise(match_stars(locate(detections, frames, key), stars, key), [key], **RESIDUAL_SUMMARY)
     solved = with_position(frames.join(counts, key, "left").join(residuals, key, "left"), "shift_u", "shift_v")
     return solved.selectExpr(

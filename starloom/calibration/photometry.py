@@ -8,6 +8,7 @@ from starloom.functions.photometry import instrumental_mag
 from starloom.operators.components import with_component
 from starloom.operators.medians import with_median_proxy
 from starloom.operators.offsets import solve_offsets
+from starloom.plans.joins import join_back
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 
@@ -57,10 +58,10 @@ def relative_photometry(observations: Observations) -> DataFrame:
     seen = checkpoint(pairs.selectExpr(KEY, *star, f"{instrumental_mag('flux_auto')} AS value"))
     # Linking the exposures of a star to the first of them connects them as well as all pairs would.
     hubs = summarise(seen, star, hub=f"min({KEY})", n_seen="count(*)").where("n_seen > 1")
-    shared = seen.join(hubs, star)
+    shared = join_back(seen, hubs, star)
     links = shared.where(f"{KEY} != hub").selectExpr("hub AS a", f"{KEY} AS b").distinct()
     members = with_component(summarise(seen, [KEY, "band"], n_stars="count(*)"), KEY, links)
-    grouped = checkpoint(members.join(summarise(members, ["component"], group_id=f"min({KEY})"), "component"))
+    grouped = checkpoint(join_back(members, summarise(members, ["component"], group_id=f"min({KEY})"), ["component"]))
     ties = shared.join(grouped.select(KEY, "group_id"), KEY).withColumnsRenamed({KEY: "frame", "source_id": "star"})
     return grouped.join(solve_offsets(ties).withColumnRenamed("frame", KEY), KEY, "left").selectExpr(
         KEY, "band", "group_id", "n_stars", "pow(10, -0.4D * coalesce(offset, 0)) AS flux_scale"

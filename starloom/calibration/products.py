@@ -8,10 +8,11 @@ from starloom.calibration.photometry import PAIR_ZEROPOINT
 from starloom.functions.photometry import instrumental_mag, mag_error
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, MAS_PER_DEGREE, mean_position
 from starloom.functions.wcs import sky_to_plane
-from starloom.operators.cones import footprint_join
+from starloom.operators.cones import footprint_join, sites
 from starloom.operators.friends import friends_of_friends
 from starloom.operators.medians import with_median_proxy
-from starloom.operators.near import near_join
+from starloom.operators.near import as_partners, near_join
+from starloom.plans.joins import join_back
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 
@@ -43,7 +44,7 @@ def calibrated_detections(observations: Observations) -> DataFrame:
         zeropoint="median(middling)",
     )
     frames = observations.frames.select(KEY, "is_tan", "crval1", "crval2", "band", "observed_at")
-    corrected = with_position(detections.join(corrections.join(frames, KEY), KEY), "u + shift_u", "v + shift_v")
+    corrected = with_position(join_back(detections, corrections.join(frames, KEY), [KEY]), "u + shift_u", "v + shift_v")
     measured = define(
         corrected, mag=f"zeropoint + {instrumental_mag('flux_auto')}", mag_error=mag_error("flux_auto", "fluxerr_auto")
     )
@@ -103,14 +104,16 @@ def merge_detections(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
             source_id="min(source_id)",
         )
     )
-    links = members.join(objects.select("component", "object_id"), "component").select("detection_id", "object_id")
+    links = join_back(
+        members, objects.select("component", "object_id"), ["component"]
+    ).select("detection_id", "object_id")
     return objects.drop("component"), links
 
 
 def transient_candidates(observations: Observations) -> DataFrame:
     """Very strong detections with no star and no second sighting, where other solved exposures looked too."""
     catalog = checkpoint(calibrated_detections(observations).select("detection_id", KEY, "ra", "dec", "mag", "high_sn"))
-    stars = observations.stars.selectExpr("ra AS near_ra", "dec AS near_dec")
+    stars = as_partners(sites(observations.stars))
     sightings = catalog.selectExpr("ra AS near_ra", "dec AS near_dec", f"{KEY} AS other_id")
     uncatalogued = near_join(catalog.where("high_sn"), stars, MATCH_ARCSEC, how="left_anti").drop("home_cube")
     unconfirmed = near_join(uncatalogued, sightings, MATCH_ARCSEC, f"other_id != {KEY}", "left_anti")

@@ -18,7 +18,7 @@ from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
 from starloom.calibration.matching import MATCH_ARCSEC
 from starloom.calibration.observations import KEY
 from starloom.functions.numbers import double
-from starloom.plans.joins import shuffled
+from starloom.plans.joins import join_back
 from starloom.plans.steps import Sql, define, spread, summarise, top_rows
 
 MAX_ANGLE = 5
@@ -37,7 +37,7 @@ def anchor_matches(detections: DataFrame, stars: DataFrame, anchor_order: Sql) -
     stars that an allowed map could put them on, however large the exposure is.
     """
     anchors = top_rows(detections, [KEY], f"{anchor_order}, detection_id", N_ANCHORS, "anchor")
-    candidates = stars.join(shuffled(define(anchors, length="hypot(u, v)")), KEY).where(_within_reach())
+    candidates = join_back(stars, define(anchors, length="hypot(u, v)"), [KEY]).where(_within_reach())
     listed = summarise(candidates, [KEY], listed="sort_array(collect_set(struct(anchor, u, v, star_u, star_v)))")
     choose = F.arrow_udf(_choose_in_batch, listed.schema["listed"].dataType.simpleString())
     return spread(listed).select(KEY, F.inline(choose("listed")))

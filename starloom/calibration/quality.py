@@ -9,7 +9,7 @@ from starloom.functions.healpix import with_cell
 from starloom.functions.photometry import BAND_OR_UNKNOWN, within_mag_limits
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.functions.wcs import ON_FRAME, sky_to_pixel
-from starloom.operators.cones import footprint_join
+from starloom.operators.cones import footprint_join, sites
 from starloom.operators.medians import with_median_proxy
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
@@ -58,19 +58,18 @@ def completeness(observations: Observations) -> DataFrame:
     sets are never joined row by row.
     """
     mag_bin = f"if({within_mag_limits('phot_g_mean_mag')}, int(floor(phot_g_mean_mag)), NULL)"
-    expected = footprint_join(usable(observations.frames), observations.stars).selectExpr(
-        KEY, f"{BAND_OR_UNKNOWN} AS band", f"{mag_bin} AS mag_bin", "false AS found"
+    places = sites(define(observations.stars, mag_bin=mag_bin), "mag_bin")
+    expected = footprint_join(usable(observations.frames), places).selectExpr(
+        KEY, f"{BAND_OR_UNKNOWN} AS band", "mag_bin", "n_points AS n_expected", "0 AS n_found"
     )
+    # A matched star that lies off the frame gets no bin, but still shows that its exposure is solved.
     found = sky_to_pixel(observations.best_pairs, "near_ra", "near_dec").selectExpr(
-        KEY, BAND_OR_UNKNOWN, f"if({ON_FRAME}, {mag_bin}, NULL)", "true"
+        KEY, BAND_OR_UNKNOWN, f"if({ON_FRAME}, {mag_bin}, NULL)", "0", "1"
     )
-    bins = summarise(
-        expected.union(found), [KEY, "band", "mag_bin"], n_expected="count_if(NOT found)", n_found="count_if(found)"
-    )
-    solved = define(
-        bins, n_pairs=f"sum(n_found) OVER (PARTITION BY {KEY})"
-    ).where("n_pairs > 0 AND mag_bin IS NOT NULL")
-    totals = summarise(solved, ["band", "mag_bin"], n_expected="sum(n_expected)", n_found="sum(n_found)")
+    counts = {"n_expected": "sum(n_expected)", "n_found": "sum(n_found)"}
+    bins = summarise(expected.union(found), [KEY, "band", "mag_bin"], **counts)
+    solved = define(bins, n_pairs=f"sum(n_found) OVER (PARTITION BY {KEY})").where("n_pairs > 0")
+    totals = summarise(solved.where("mag_bin IS NOT NULL"), ["band", "mag_bin"], **counts)
     return define(totals, completeness="n_found / n_expected")
 
 

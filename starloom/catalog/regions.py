@@ -7,7 +7,7 @@ from starloom.functions.healpix import disc_cover, with_cell
 from starloom.functions.numbers import finite, positive
 from starloom.functions.photometry import within_mag_limits
 from starloom.functions.sphere import padded
-from starloom.operators.cones import DISC_COLUMNS, cone_join
+from starloom.operators.cones import DISC_COLUMNS, cone_join, sites
 from starloom.operators.nearest import nearest_join
 from starloom.operators.ranges import range_join
 from starloom.plans.joins import shuffled
@@ -31,12 +31,9 @@ def search_layout(regions: DataFrame, layout: SkyLayout) -> DataFrame:
 
 def match_counts(regions: DataFrame, stars: DataFrame) -> DataFrame:
     """Per region, valid or not: a status, its number of stars, and how many of them have a measured flux."""
-    counts = summarise(
-        cone_join(search_discs(regions), stars),
-        ["path"],
-        n_stars="count(*)",
-        n_measured=f"count_if({positive('phot_g_mean_flux')})",
-    )
+    places = sites(stars, n_measured=f"count_if({positive('phot_g_mean_flux')})")
+    members = cone_join(search_discs(regions), places)
+    counts = summarise(members, ["path"], n_stars="sum(n_points)", n_measured="sum(n_measured)")
     requests = regions.selectExpr("path", f"{VALID_REGION} AS valid").distinct()
     return requests.join(counts, "path", "left").selectExpr(
         "path",
@@ -59,7 +56,8 @@ def nested_stars(discs: DataFrame, stars: DataFrame) -> DataFrame:
 def brightest_stars(regions: DataFrame, stars: DataFrame, limit: int = 20) -> DataFrame:
     """The brightest stars with usable photometry in each region, as anchors for matching."""
     usable = stars.where(f"{positive('phot_g_mean_flux')} AND {within_mag_limits('phot_g_mean_mag')}")
-    members = cone_join(search_discs(regions), usable).selectExpr("path", "source_id", "phot_g_mean_mag AS mag")
+    contenders = top_rows(usable, ["ra", "dec"], "phot_g_mean_mag, source_id", limit, "place")
+    members = cone_join(search_discs(regions), contenders).selectExpr("path", "source_id", "phot_g_mean_mag AS mag")
     ranked = top_rows(members, ["path"], "mag, source_id", limit, "star_rank")
     return ranked.select("path", "star_rank", "source_id", "mag")
 

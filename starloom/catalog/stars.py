@@ -8,10 +8,12 @@ from starloom.functions.healpix import LAYOUT_ORDER, ancestor, with_cell
 from starloom.functions.numbers import if_finite, if_positive
 from starloom.functions.photometry import mag_error
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, MAS_PER_DEGREE
+from starloom.operators.cones import sites
 from starloom.operators.friends import friends_of_friends
 from starloom.operators.near import SEPARATION, near_join
 from starloom.operators.ranges import range_join
-from starloom.plans.steps import define, summarise
+from starloom.plans.joins import join_back
+from starloom.plans.steps import define, summarise, top_rows
 
 # The magnitude, and its error, that calibration programs read as "not measured".
 UNMEASURED_MAG = 99
@@ -19,6 +21,8 @@ UNMEASURED_MAG = 99
 # The pid under which an audit lists the stars that no range holds.
 NO_RANGE = -1
 
+SITE = ["ra", "dec"]
+
 
 def calibration_form(stars: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the seven that calibration programs read: position, errors, magnitude and epoch."""
@@ -76,24 +80,25 @@ def neighbours(stars: DataFrame, arcsec: float = 10) -> DataFrame:
     Stars at one position form a site and are searched as one, so a pile of copies makes no pairs.
     """
     lights = stars.selectExpr("source_id", "ra", "dec", f"coalesce({if_positive('phot_g_mean_flux')}, 0) AS flux")
-    sites = summarise(lights, ["ra", "dec"], n_here="count(*)", first_id="min(source_id)", flux_here="sum(flux)")
-    others = sites.toDF("near_ra", "near_dec", "n_there", "other_id", "flux_there")
-    pairs = near_join(sites.select("ra", "dec", "first_id"), others, arcsec, "first_id != other_id")
+    places = sites(lights, first_id="min(source_id)", flux_here="sum(flux)")
+    others = places.toDF("near_ra", "near_dec", "n_there", "other_id", "flux_there")
+    pairs = near_join(places.select("ra", "dec", "first_id"), others, arcsec, "first_id != other_id")
     around = summarise(
         define(pairs, separation=SEPARATION),
-        ["first_id"],
+        SITE,
         n_around="sum(n_there)",
         flux_around="sum(flux_there)",
         nearest="min(struct(separation, other_id))",
     )
-    settled = lights.join(sites, ["ra", "dec"])
-    twins = summarise(settled.where("source_id != first_id"), ["first_id"], second_id="min(source_id)")
-    return settled.join(around, "first_id", "left").join(twins, "first_id", "left").selectExpr(
+    twins = top_rows(
+        lights, SITE, "source_id", 2, "place"
+    ).where("place = 2").selectExpr(*SITE, "source_id AS second_id")
+    return join_back(lights, places.join(around, SITE, "left").join(twins, SITE, "left"), SITE).selectExpr(
         "source_id",
-        "n_here - 1 + coalesce(n_around, 0) AS n_neighbours",
-        "CASE WHEN n_here = 1 THEN nearest.other_id WHEN source_id = first_id THEN second_id ELSE first_id END"
+        "n_points - 1 + coalesce(n_around, 0) AS n_neighbours",
+        "CASE WHEN n_points = 1 THEN nearest.other_id WHEN source_id = first_id THEN second_id ELSE first_id END"
         " AS nearest_id",
-        "if(n_here = 1, nearest.separation, 0) AS separation",
+        "if(n_points = 1, nearest.separation, 0) AS separation",
         "flux_here - flux + coalesce(flux_around, 0) AS neighbour_flux",
     )
 
@@ -111,6 +116,6 @@ def close_groups(stars: DataFrame, arcsec: float = 2) -> DataFrame:
         group_size="count(*)",
         brightest="min(struct(mag, source_id))",
     )
-    return members.join(groups.where("group_size > 1"), "component").selectExpr(
+    return join_back(members, groups.where("group_size > 1"), ["component"]).selectExpr(
         "source_id", "group_id", "group_size", "source_id = brightest.source_id AS is_primary"
     )

@@ -3,28 +3,19 @@
 from starloom.calibration.plain_sql import CALIBRATED_ROWS, HEAD_FILE_VALUES
 from starloom.catalog.plain_sql import CALIBRATION_FORM, REGION_MEMBERS
 from starloom.functions.plain_sql import chained, distance
-from starloom.sources.tables import REFERENCE_COLUMNS
+from starloom.sources.plain_sql import ALL_NUMBERS, GOOD_STAR_LINES, LINES
 
-_ALL_NUMBERS = r"list_bool_and([regexp_full_match(field, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?') FOR field IN fields])"
 _STORED = "COLUMNS(* EXCLUDE (path, row_no))"
-_LINES = r"""
-    SELECT path, unnest(pieces) AS line, generate_subscripts(pieces, 1)::INT AS line_no
-    FROM (SELECT path, regexp_split_to_array(content, '\r\n|\n|\r') AS pieces FROM {files})"""
 
 GOOD_DETECTION_LINES = f"""
     SELECT path, line_no, fields[1]::DOUBLE AS x, fields[2]::DOUBLE AS y,
         fields[3]::DOUBLE AS center_x, fields[4]::DOUBLE AS center_y, fields[5]::DOUBLE AS flux
-    FROM (SELECT *, regexp_extract_all(line, '[^ ]+') AS fields FROM ({_LINES.format(files="ascii_files")}))
-    WHERE len(fields) >= 5 AND {_ALL_NUMBERS}"""
+    FROM (SELECT *, regexp_extract_all(line, '[^ ]+') AS fields FROM ({LINES.format(files="ascii_files")}))
+    WHERE len(fields) >= 5 AND {ALL_NUMBERS}"""
 
 CONVERTED_STAR_LISTS = f"""
-    WITH split AS (
-        SELECT *, [trim(field, ' ' || chr(9)) FOR field IN string_split(line, ',')] AS fields
-        FROM ({_LINES.format(files="csv_files")}) WHERE line_no > 1),
-    listed AS MATERIALIZED (
-        SELECT path, line_no, {", ".join(f"fields[{n}]::DOUBLE AS {name}" for n, name in enumerate(REFERENCE_COLUMNS, 1))}
-        FROM split WHERE len(fields) >= 8 AND {_ALL_NUMBERS})
-    SELECT path, row_number() OVER (PARTITION BY path ORDER BY line_no)::INT AS row_no, {CALIBRATION_FORM} FROM listed"""
+    SELECT path, row_number() OVER (PARTITION BY path ORDER BY line_no)::INT AS row_no, {CALIBRATION_FORM}
+    FROM ({GOOD_STAR_LINES})"""
 
 REFERENCE_ROWS_PER_REGION = f"""{REGION_MEMBERS}
     SELECT path, row_no, if(isnan({_STORED}), NULL, {_STORED}) FROM (

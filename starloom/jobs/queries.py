@@ -89,6 +89,14 @@ def write_reference_ldac(spark: SparkSession, data_dir: str) -> DataFrame:
     return reference_catalogs.read_reference_catalogs(index, catalogs)
 
 
+def pair_catalogs_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extracted catalogue beside a newly written reference catalogue of its region."""
+    catalogs, stars = table_path(data_dir, "catalog_files"), table_path(data_dir, "stars")
+    return reference_catalogs.pair_catalogs_with_references(
+        spark, catalogs, stars, scratch_path(spark, "reference-catalogs")
+    )
+
+
 def convert_reference_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the CSV star lists to reference catalogues, and read the files back."""
     catalogs, bad_lines = scratch_path(spark, "reference-catalogs"), scratch_path(spark, "bad-lines")

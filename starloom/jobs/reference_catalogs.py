@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog.regions import search_discs
 from starloom.catalog.stars import calibration_form
-from starloom.functions.paths import CATALOG_SUFFIX, base_name
-from starloom.operators.cones import cone_join
+from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, base_name, with_named_region
+from starloom.operators.cones import DISC_COLUMNS, cone_join
+from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import define
+from starloom.plans.steps import define, summarise
 from starloom.sinks.ldac import REFERENCE_TABLE, spark_fields, write_catalogs
 from starloom.sinks.tables import replace_table
 from starloom.sources.files import read_files, read_text_files
@@ -23,8 +24,23 @@ FILE_NAME = f"concat(right(url_encode({base_name()}), 120), '-', md5(path), '{CA
 def write_region_catalogs(spark: SparkSession, regions_path: str, stars_path: str, catalog_folder: str) -> DataFrame:
     """Publish one reference catalogue per region that has stars. Returns each region's path and file name."""
     regions = read_parquet(spark, regions_path, SCHEMAS["sky_regions"])
-    members = cone_join(search_discs(regions), read_parquet(spark, stars_path, SCHEMAS["stars"]))
-    return _publish(checkpoint(calibration_form(members, ["path", "source_id"])), "source_id", catalog_folder)
+    return _publish_discs(search_discs(regions), stars_path, catalog_folder)
+
+
+def pair_catalogs_with_references(
+    spark: SparkSession, catalog_folder: str, stars_path: str, reference_folder: str
+) -> DataFrame:
+    """Publish a reference catalogue for each extracted catalogue whose region has stars.
+
+    Returns what an outside calibration program needs per image: the extracted file's path, image and
+    content, beside the name of its reference file and the number of stars in it.
+    """
+    files = with_named_region(read_files(spark, catalog_folder, CATALOG_SUFFIX)).where("stem IS NOT NULL")
+    index = _publish_discs(files.select("path", *DISC_COLUMNS), stars_path, reference_folder)
+    columns = (
+        "path", f"stem || '{IMAGE_SUFFIX}' AS image", "name AS reference_file", "n_rows AS n_reference", "content"
+    )
+    return shuffled(files).join(index, "path").selectExpr(*columns)
 
 
 def convert_star_lists(spark: SparkSession, csv_folder: str, catalog_folder: str, bad_lines_path: str) -> DataFrame:
@@ -42,8 +58,13 @@ def read_reference_catalogs(index: DataFrame, catalog_folder: str) -> DataFrame:
     return rows.join(index, "name").select(*stored.columns)
 
 
+def _publish_discs(discs: DataFrame, stars_path: str, catalog_folder: str) -> DataFrame:
+    members = cone_join(discs, read_parquet(discs.sparkSession, stars_path, SCHEMAS["stars"]))
+    return _publish(checkpoint(calibration_form(members, ["path", "source_id"])), "source_id", catalog_folder)
+
+
 def _publish(objects: DataFrame, order: str, catalog_folder: str) -> DataFrame:
-    index = define(objects.select("path").distinct(), name=FILE_NAME)
+    index = define(summarise(objects, ["path"], n_rows="count(*)"), name=FILE_NAME)
     files = define(index, image_header=f"binary(rpad('END', {CARD_BYTES}))")
     write_catalogs(files, objects, order, REFERENCE_TABLE, catalog_folder)
     return index

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.plans.joins import split_by_group_size
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import summarise
 
@@ -24,12 +25,9 @@ def clipped_mean(rows: DataFrame, key: str, max_local_rows: int = MAX_LOCAL_ROWS
     Each pass drops the values farther than three times the rms from the mean. Small groups take all
     their passes inside one task. Larger ones stay spread out and take one Spark job per pass.
     """
-    values = checkpoint(rows.select(key, "u", "v"))
-    large = values.groupBy(key).count().where(f"count > {max_local_rows}")
-    if large.isEmpty():
-        return _clip_in_tasks(values, key)
-    small_results = _clip_in_tasks(values.join(large, key, "left_anti"), key)
-    return small_results.unionByName(_clip_across_tasks(values.join(large, key, "left_semi"), key))
+    small, large = split_by_group_size(checkpoint(rows.select(key, "u", "v")), key, max_local_rows)
+    results = _clip_in_tasks(small, key)
+    return results if large is None else results.unionByName(_clip_across_tasks(large, key))
 
 
 def _clip_in_tasks(values: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.plans.joins import join_back
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import define, summarise
 
@@ -26,20 +27,20 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         return forest.withColumnRenamed("root", "component")
 
     parents = summarise(forest, ["node"], parent=f"min_by(root, xxhash64(root, {depth}))")
-    ends = forest.join(parents.toDF("node", "b"), "node").join(parents.toDF("root", "a"), "root")
+    ends = join_back(forest.join(parents.toDF("node", "b"), "node"), parents.toDF("root", "a"), ["root"])
     bridges = stash(ends.where("a != b").select("a", "b").distinct())
     if bridges.isEmpty():
         return parents.withColumnRenamed("parent", "component")
     upper = connected_components(bridges, depth + 1).withColumnRenamed("node", "parent")
     return checkpoint(
-        parents.join(upper, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+        join_back(parents, upper, ["parent"], "left").selectExpr("node", "coalesce(component, parent) AS component")
     )
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's node. A node without edges is its own component."""
     labels = connected_components(edges).toDF(node, "label")
-    return define(rows.join(labels, node, "left"), component=f"coalesce(label, {node})").drop("label")
+    return define(join_back(rows, labels, [node], "left"), component=f"coalesce(label, {node})").drop("label")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

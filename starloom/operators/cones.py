@@ -6,7 +6,7 @@ from starloom.functions.healpix import disc_cover, with_cell
 from starloom.functions.sphere import great_circle_distance
 from starloom.functions.wcs import MIDPOINT, ON_FRAME, pixel_to_plane, pixel_to_sky, sky_to_pixel
 from starloom.plans.joins import shuffled
-from starloom.plans.steps import define, pin
+from starloom.plans.steps import Sql, define, pin, summarise
 
 DISC_COLUMNS = ("center_ra", "center_dec", "search_radius")
 CENTRE_DISTANCE = great_circle_distance("center_ra", "center_dec", "ra", "dec")
@@ -31,6 +31,14 @@ def cover_join(cover: DataFrame, points: DataFrame) -> DataFrame:
     return define(placed.join(cover, "hid").where(inside), distance=CENTRE_DISTANCE)
 
 
+def sites(points: DataFrame, *keys: str, **measures: Sql) -> DataFrame:
+    """Merge the points at one position that agree in `keys`, and count them as n_points.
+
+    Whoever only counts or sums over a join should join these, so that a pile of copies makes one pair.
+    """
+    return summarise(points, ["ra", "dec", *keys], n_points="count(*)", **measures)
+
+
 def footprint_join(frames: DataFrame, points: DataFrame) -> DataFrame:
     """Pair each frame (its WCS and size) with the points (ra, dec) that fall on it, and add their pixel (x, y)."""
     return sky_to_pixel(cone_join(_with_bounding_disc(frames), points), "ra", "dec").where(ON_FRAME)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import double
+from starloom.plans.joins import join_back
 from starloom.plans.steps import define, summarise
 
 SKETCH_ACCURACY = 10_000
@@ -23,4 +24,4 @@ def with_median_proxy(
     fractions = f"array({double(0.5 - margin)}, {double(0.5 + margin)})"
     brackets = summarise(rows, keys, bracket=f"percentile_approx({value}, {fractions}, {accuracy})")
     clamped = f"CASE WHEN {value} < bracket[0] THEN bracket[0] WHEN {value} > bracket[1] THEN bracket[1] ELSE {value} END"
-    return define(rows.join(brackets, list(keys)), **{proxy: clamped}).drop("bracket")
+    return define(join_back(rows, brackets, keys), **{proxy: clamped}).drop("bracket")

@@ -15,6 +15,11 @@ CUBE_SIDE_IN_RADII = 16
 SEPARATION = f"({great_circle_distance('ra', 'dec', 'near_ra', 'near_dec')} * {ARCSEC_PER_DEGREE})"
 
 
+def as_partners(points: DataFrame) -> DataFrame:
+    """Rename (ra, dec) to (near_ra, near_dec), for the second side of a `near_join`."""
+    return points.withColumnsRenamed({"ra": "near_ra", "dec": "near_dec"})
+
+
 def near_join(
     points: DataFrame, partners: DataFrame, arcsec: float, condition: Sql = "true", how: str = "inner"
 ) -> DataFrame:

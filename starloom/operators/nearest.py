@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from starloom.functions.healpix import CELL_RADIUS_SCALE, ancestor, disc_cover, with_cell
 from starloom.functions.sphere import AXES, with_unit_vector
 from starloom.operators.cones import CENTRE_DISTANCE, RIM_MARGIN
-from starloom.plans.joins import broadcast_if_small, shuffled
+from starloom.plans.joins import broadcast_if_small, join_back, shuffled
 from starloom.plans.lineage import checkpoint
+from starloom.plans.session import task_slots
 from starloom.plans.steps import define, summarise, top_rows
 
 # Cells of these orders are summed up for the whole sky, and finer ones only where they are needed.
@@ -51,7 +52,7 @@ def nearest_join(
             frontier, ["cell_order"], n_cells="count(*)", load=f"sum(if({CROWDED}, n_points, 0))"
         ).collect()
         n_cells = sum(level.n_cells for level in levels)
-        if sum(level.load for level in levels) <= pairs_per_core * points.sparkSession.sparkContext.defaultParallelism:
+        if sum(level.load for level in levels) <= pairs_per_core * task_slots(points.sparkSession):
             break
         crowded_orders = [level.cell_order for level in levels if level.load]
         crowded = frontier.where(CROWDED)
@@ -62,7 +63,7 @@ def nearest_join(
     contenders = top_rows(inside.select(*CELL, point_id, "ra", "dec"), [*CELL, "ra", "dec"], point_id, k, rank)
     candidates = contenders.join(broadcast_if_small(frontier.select(*CENTRE, *CELL), n_cells), CELL)
     measured = candidates.selectExpr(*CENTRE, point_id, f"{CENTRE_DISTANCE} AS distance")
-    return centres.join(top_rows(measured, CENTRE, f"distance, {point_id}", k, rank), CENTRE)
+    return join_back(centres, top_rows(measured, CENTRE, f"distance, {point_id}", k, rank), CENTRE)
 
 
 def _at_orders(rows: DataFrame, cell: str, order: int, coarser_orders: Iterable[int]) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starloom.plans.joins import join_back, split_by_group_size
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import summarise
 
@@ -29,15 +30,9 @@ def solve_offsets(observations: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS)
     joins and aggregates across the cluster.
     """
     rows = checkpoint(observations.select("group_id", "frame", "star", "value"))
-    large = rows.groupBy("group_id").count().where(f"count > {max_local_rows}")
-    if large.isEmpty():
-        return _solve_in_tasks(rows)
-    small_results = _solve_in_tasks(rows.join(large, "group_id", "left_anti"))
-    return small_results.union(_solve_across_tasks(stash(rows.join(large, "group_id", "left_semi"))))
-
-
-def _solve_in_tasks(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("group_id").applyInArrow(_solve_group, "frame bigint, offset double")
+    small, large = split_by_group_size(rows, "group_id", max_local_rows)
+    offsets = small.groupBy("group_id").applyInArrow(_solve_group, "frame bigint, offset double")
+    return offsets if large is None else offsets.union(_solve_across_tasks(stash(large)))
 
 
 def _solve_group(rows: pa.Table) -> pa.Table:
@@ -77,7 +72,7 @@ def _solve_across_tasks(rows: DataFrame) -> DataFrame:
 
 def _imbalance(rows: DataFrame) -> DataFrame:
     """Per frame: its number of observations n, and how far their values exceed their stars' means in sum."""
-    centred = rows.join(summarise(rows, STAR, mean="avg(value)"), STAR)
+    centred = join_back(rows, summarise(rows, STAR, mean="avg(value)"), STAR)
     return summarise(centred, ["frame"], n="count(*)", imbalance="sum(if(frame = group_id, 0, value - mean))")
 
 

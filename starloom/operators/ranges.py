@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.healpix import LAST_LAYOUT_CELL
 from starloom.functions.numbers import double
+from starloom.plans.session import task_slots
 from starloom.plans.steps import define, summarise
 
 # 1,024 cells to a bucket and 12,288 buckets to the sky.
@@ -33,7 +34,7 @@ def range_cuts(cells: DataFrame, n_ranges: int) -> DataFrame:
     fractions = ", ".join(double(cut / n_ranges) for cut in range(1, n_ranges + 1))
     accuracy = max(CUT_ACCURACY, 4 * n_ranges)
     # One sketch per task is merged at the end, so their number follows the cluster's size and not the table's.
-    tasks = 4 * cells.sparkSession.sparkContext.defaultParallelism
+    tasks = 4 * task_slots(cells.sparkSession)
     sketch = summarise(cells.coalesce(tasks), [], hids=f"percentile_approx(hid, array({fractions}), {accuracy})")
     cuts = sketch.selectExpr("posexplode(hids) AS (position, hid)").selectExpr("position + 1 AS cut_no", "hid")
     return cuts.where(f"cut_no < {n_ranges}")

@@ -1,11 +1,16 @@
-"""Join strategies for sides whose size the planner cannot know.
+"""Joins that stay safe when a side is larger, or a key more crowded, than the planner can know.
 
 Spark's size estimates ignore `explode`, so a small table that was expanded a thousandfold would be
 broadcast as if it were still small. Such sides are shuffled unless their rows have been counted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from starloom.plans.lineage import checkpoint
+from starloom.plans.steps import define
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -14,7 +19,29 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(side: DataFrame, n_rows: int | None) -> DataFrame:
-    """Broadcast a side of narrow rows if it is known to have few of them; shuffle it otherwise."""
-    small = n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
-    return side.hint("broadcast") if small else shuffled(side)
+def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a side of narrow rows if it was counted to have few of them; shuffle it otherwise."""
+    return side.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else shuffled(side)
+
+
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with something that was computed per key, without gathering a crowded key in one task.
+
+    A summary is already partitioned by its keys. Spark would reuse that and run the join inside the
+    summary's stage, where adaptive execution cannot split a partition. Joining on a hash of the keys as
+    well gives the summary a shuffle of its own: its true size is then known, so it is broadcast if it
+    is small, and otherwise the crowded partitions of `rows` are split.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    joined = define(rows, key_hash=key_hash).join(define(summary, key_hash=key_hash), [*keys, "key_hash"], how)
+    return joined.drop("key_hash")
+
+
+def split_by_group_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups of at most `limit` rows, and those of the larger groups if there are any."""
+    large = rows.groupBy(key).count().where(f"count > {limit}").select(key)
+    n_large = large.count()
+    if n_large == 0:
+        return rows, None
+    large = broadcast_if_small(checkpoint(large), n_large)
+    return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A job here compiles several hundred classes and repeats them batch after batch; Spark keeps only 100.
+STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
 # One exposure or one sky cell may hold much of a table. By default Spark leaves such a join
 # partition whole whenever splitting it would cost the next step a shuffle.
 SKEW_SETTINGS = {
@@ -15,8 +18,15 @@ SKEW_SETTINGS = {
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings that can only be made before a session starts."""
-    # A job here compiles several hundred classes and repeats them batch after batch; Spark keeps only 100.
-    return SparkSession.builder.appName(name).config("spark.sql.codegen.cache.maxEntries", "2000")
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster that is still gaining executors goes by its shuffle width."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def split_skewed_joins(spark: SparkSession) -> SparkSession:

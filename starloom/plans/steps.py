@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.plans.session import task_slots
+
 Sql = str
 """A Spark SQL expression, in the simplest case a column name."""
 
@@ -56,12 +58,12 @@ def first_row(frame: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame:
     return top_rows(frame, keys, order, 1, "place").drop("place")
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores by `keys`, ahead of a step that makes much work of few bytes.
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of a step that makes much work of few bytes.
 
     Left alone, Spark sizes tasks by their input bytes and would give such a step a single core.
     """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    return frame.repartition(task_slots(frame.sparkSession))
 
 
 def suffixed(frame: DataFrame, suffix: str, shared: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, has_suffix, stem
-from starloom.plans.session import split_skewed_joins
+from starloom.plans.session import split_skewed_joins, task_slots
 from starloom.sources.storage import current_edition, locate
 from starloom.sources.tables import BINARY_FILES, read_parquet
 
@@ -33,7 +33,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     location = current_edition(spark, folder)
     scanned = split_skewed_joins(spark).read.load(location, format="binaryFile", pathGlobFilter=f"*{suffix}")
     files = scanned.selectExpr("path", "modificationTime AS modified_at", "content")
-    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = TASKS_PER_CORE * task_slots(spark)
     return files.coalesce(tasks).union(_passed_over(spark, location, suffix))
 
 

@@ -6,7 +6,8 @@ from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, with_named_re
 from starloom.functions.wcs import with_sky_disc
 from starloom.sources.files import image_listing, read_files
 from starloom.sources.fits_headers import HEADER_COLUMNS, header_cards, valid_images, with_header
-from starloom.sources.tables import table_path
+from starloom.sources.tables import REFERENCE_COLUMNS, read_table, table_path
+from starloom.sources.text import parse_star_lists
 
 REGION_COLUMNS = ("center_ra", "center_dec", "radius", "search_radius")
 
@@ -41,3 +42,9 @@ def parse_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image and sky region that each well-named catalogue file stands for."""
     named = with_named_region(read_files(spark, table_path(data_dir, "catalog_files"), CATALOG_SUFFIX))
     return named.where("stem IS NOT NULL").select("path", "stem", *REGION_COLUMNS)
+
+
+def read_star_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines of all CSV star lists as one table of the reference columns."""
+    lines = parse_star_lists(read_table(spark, data_dir, "csv_files"))
+    return lines.where("good").select("path", "line_no", *REFERENCE_COLUMNS)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import DECIMAL
-from starloom.plans.steps import Sql, define, pin, spread, summarise
+from starloom.plans.steps import Sql, define, pin, summarise
 from starloom.sources.tables import REFERENCE_COLUMNS
 
 ASCII_COLUMNS = ("x", "y", "center_x", "center_y", "flux")
@@ -27,7 +27,7 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     text = pin(files, text=r"replace(replace(content, '\r\n', '\n'), '\r', '\n')").where("text != ''")
     lines = r"split(left(text, length(text) - int(endswith(text, '\n'))), '\n')"
     numbered = text.selectExpr("path", f"posexplode({lines}) AS (position, line)")
-    return spread(numbered.selectExpr("path", "position + 1 AS line_no", "line"), "path", "line_no")
+    return numbered.selectExpr("path", "position + 1 AS line_no", "line")
 
 
 def parse_star_lists(files: DataFrame) -> DataFrame:

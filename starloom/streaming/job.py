@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.lineage import checkpoint
-from starloom.plans.session import settings
+from starloom.plans.session import settings, task_slots
 from starloom.sinks.batches import BatchTable
 from starloom.sources.tables import SCHEMAS, read_table
 
 N_DELIVERIES = 3
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_SETTINGS = {
+    # Telling a late repeat from a new row takes every key ever seen, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle too, so that one busy key does not send all its rows to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -58,7 +63,7 @@ class StreamJob(ABC):
         ]
         writer = self.stream(*arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         # State partitions are fixed at the first start and each costs files per batch: one per core is enough.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
         with settings(self.spark, STREAM_SETTINGS | partitions):
             writer = writer.trigger(**trigger) if trigger else writer
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")

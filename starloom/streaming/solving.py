@@ -10,7 +10,7 @@ from starloom.catalog.regions import VALID_REGION, search_discs
 from starloom.functions.numbers import finite
 from starloom.functions.paths import IMAGE_SUFFIX, has_suffix
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
-from starloom.operators.cones import cone_join
+from starloom.operators.cones import cone_join, sites
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 from starloom.sources.tables import SCHEMAS
@@ -35,9 +35,8 @@ class ConeCounts(StreamJob):
         requests = self.detach(batch)
         self.rejected.write(requests.where(f"NOT {VALID_REGION}"), batch_id)
         brightest = f"min(struct(phot_g_mean_mag, source_id)) FILTER (WHERE {finite('phot_g_mean_mag')})"
-        found = summarise(
-            cone_join(search_discs(requests), self.stars), ["path"], n_stars="count(*)", brightest=brightest
-        )
+        members = cone_join(search_discs(requests), sites(self.stars, brightest=brightest))
+        found = summarise(members, ["path"], n_stars="sum(n_points)", brightest="min(brightest)")
         answers = requests.where(VALID_REGION).join(found, "path", "left")
         columns = ("path", "requested_at", "coalesce(n_stars, 0) AS n_stars", "brightest.source_id AS brightest_id")
         self.results.write(answers.selectExpr(*columns), batch_id)

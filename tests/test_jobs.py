@@ -13,10 +13,10 @@ from starloom.jobs import calibrate, extract, publish, queries, reference_catalo
 from starloom.jobs.resume import BatchedCalibration, calibrate_in_batches
 from starloom.sinks.tables import publish_table
 from starloom.sources.tables import read_table, table_path
-from tests.support import fits
+from tests.support import fits, sky
 from tests.support.compare import assert_same_rows, grouped, rows_of, sql_rows, table_rows, without
 from tests.support.extraction import images_of
-from tests.support.solving import base_name, image_solutions, solve_catalog, solve_image
+from tests.support.solving import base_name, image_solutions, named_region, solve_catalog, solve_image, star_positions
 
 
 def published(folder):
@@ -107,6 +107,21 @@ def test_reference_catalogs_are_standard_fits(spark, odd_dir, tmp_path):
         assert all(header[f"TDISP{n}"] for n in range(1, 8))
 
 
+def test_extracted_catalogs_are_paired_with_their_references(spark, data_dir, tmp_path):
+    catalogs, stars = table_path(data_dir, "catalog_files"), table_path(data_dir, "stars")
+    pairs = rows_of(reference_catalogs.pair_catalogs_with_references(spark, catalogs, stars, str(tmp_path)))
+    stored = {file.name: fits.read_tables(file.read_bytes())["LDAC_OBJECTS"][1] for file in published(tmp_path)}
+    _, ra, dec = star_positions(data_dir)
+    expected = []
+    for file in table_rows(data_dir, "catalog_files"):
+        if region := named_region(file["path"]):
+            inside = ra[sky.distance(*region[1:3], ra, dec) < region[3] + 1 / 60].tolist()
+            row = dict(path=file["path"], image=f"{region[0]}.fits", reference_file=inside, n_reference=len(inside))
+            expected += [row | dict(content=file["content"])] if inside else []
+    opened = [row | dict(reference_file=[star["X_WORLD"] for star in stored[row["reference_file"]]]) for row in pairs]
+    assert_same_rows(opened, expected, "path", tolerance=0)
+
+
 def test_solution_files_read_back_unchanged(spark, data_dir, tmp_path):
     expected = [
         dict(exposure_id=row["exposure_id"], file_name=f"{row['exposure_id']}.head")

@@ -8,6 +8,8 @@ from starloom.catalog import plain_sql as catalog_sql
 from starloom.catalog import queries as catalog
 from starloom.jobs import plain_sql as jobs_sql
 from starloom.jobs import queries as jobs
+from starloom.sources import plain_sql as sources_sql
+from starloom.sources import queries as sources
 from starloom.streaming import plain_sql as streaming_sql
 from starloom.streaming import queries as streaming
 from tests.support.compare import assert_same_rows, sql_rows
@@ -40,6 +42,7 @@ CASES = [
     (calibration.transient_candidates, calibration_sql.SOURCES_SEEN_ONCE, "detection_id"),
     (calibration.detection_completeness, calibration_sql.RECOVERED_SHARE_PER_MAGNITUDE, "band mag_bin"),
     (calibration.nightly_quality, calibration_sql.QUALITY_PER_NIGHT, "night band"),
+    (sources.read_star_lists, sources_sql.GOOD_STAR_LINES, "path line_no"),
     (jobs.read_ascii_catalogs, jobs_sql.GOOD_DETECTION_LINES, "path line_no"),
     (jobs.convert_reference_csv, jobs_sql.CONVERTED_STAR_LISTS, "path row_no"),
     (jobs.write_reference_ldac, jobs_sql.REFERENCE_ROWS_PER_REGION, "path row_no"),
