@@ -43,6 +43,7 @@ OUTLIER_RMS = 4
 
 OBJECT = ["catalogued", "object_id"]
 MOVE = [f"move_{axis}" for axis in AXES]
+PROGRESS = {"step": "sqrt(avg(step_squared))", "miss": "sqrt(sum(misses) / sum(n_sightings))"}
 
 # The axes x and y along which an instrument's distortion is the same in all exposures, each as its components
 # east and north. They are those of the plane, as in `fit_distortion`, or turn with the detector.
@@ -66,9 +67,7 @@ def joint_astrometry(observations: Observations, axes: Axes = PLANE_AXES) -> Dat
     for number in range(MAX_PASSES):
         corrected = _corrected(ties)
         objects = stash(_fit_objects(corrected, OVERRELAXATION if number else 1))
-        rms = summarise(
-            objects, [], step="sqrt(avg(step_squared))", miss="sqrt(sum(misses) / sum(n_sightings))"
-        ).first()
+        rms = summarise(objects, [], **PROGRESS).first()
         log.info("Pass %d moved the objects by %s arcseconds and left a scatter of %s.", number + 1, *rms)
         judged = corrected.drop(*MOVE).join(objects, OBJECT)
         if (rms.step or 0) < SETTLED_ARCSEC:

@@ -42,7 +42,7 @@ def strong_detections(detections: DataFrame) -> DataFrame:
 
 
 def locate(detections: DataFrame, frames: DataFrame, key: str) -> DataFrame:
-    """The detections of usable frames that have a place on the sky, with their frame's columns, (u, v) and (ra, dec)."""
+    """The detections that a usable frame places on the sky, with that frame's columns, (u, v) and (ra, dec)."""
     u, v = pixel_to_plane("xwin_image", "ywin_image")
     placed = plane_to_sky(detections.join(usable(frames), key), u, v).where("ra IS NOT NULL")
     return define(placed, u=f"{u} * {ARCSEC_PER_DEGREE}", v=f"{v} * {ARCSEC_PER_DEGREE}")
@@ -51,9 +51,8 @@ def locate(detections: DataFrame, frames: DataFrame, key: str) -> DataFrame:
 def with_star_plane(rows: DataFrame, ra: Sql, dec: Sql) -> DataFrame:
     """Add (star_u, star_v), the plane coordinates of a star under the WCS in its row."""
     projected = sky_to_plane(rows, ra, dec, "east", "north")
-    return define(
-        projected, star_u=f"east * {ARCSEC_PER_DEGREE}", star_v=f"north * {ARCSEC_PER_DEGREE}"
-    ).drop("east", "north")
+    scaled = define(projected, star_u=f"east * {ARCSEC_PER_DEGREE}", star_v=f"north * {ARCSEC_PER_DEGREE}")
+    return scaled.drop("east", "north")
 
 
 def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:

@@ -18,7 +18,7 @@ from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.functions.wcs import MATRIX_COLUMNS, plane_to_pixel
 from starloom.operators.near import plane_join
 from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import define, first_row, summarise
+from starloom.plans.steps import Sql, define, first_row, summarise
 
 MIN_POINTS = 10
 
@@ -55,15 +55,13 @@ def match_patterns(observations: Observations) -> DataFrame:
         extent="sqrt(max(u * u + v * v))",
     ).where(f"least(n_detections, n_reference) >= {MIN_POINTS}")
 
+    # The state is one row per exposure: its `best` map so far, that map's n_matched, and a map yet `untried`.
     state = stash(define(sizes, n_matched="0L", best=IDENTITY, untried=IDENTITY))
     state = _improve(state, _untried(state), detections, stars)
     for unsolved, anchor_order in SEARCHES.items():
         pending = state.where(unsolved)
         if not pending.isEmpty():
-            anchored = anchor_matches(
-                *(rows.join(pending, KEY, "left_semi") for rows in (detections, stars)), anchor_order
-            )
-            proposed = stash(_with_refit(summarise(anchored, [KEY], **FIT_SUMS)).select(KEY, "refit.*"))
+            proposed = _proposals(pending, detections, stars, anchor_order)
             state = _improve(state, _untried(state).union(proposed), detections, stars)
         while not _untried(state).isEmpty():
             state = _improve(state, _untried(state), detections, stars)
@@ -88,6 +86,13 @@ def apply_maps(exposures: DataFrame, maps: DataFrame) -> DataFrame:
     return exposures.join(maps, KEY, "left_anti").unionByName(moved.select(*exposures.columns))
 
 
+def _proposals(pending: DataFrame, detections: DataFrame, stars: DataFrame, anchor_order: Sql) -> DataFrame:
+    """For each pending exposure, the map that fits the matches of its anchors."""
+    own_detections, own_stars = (rows.join(pending, KEY, "left_semi") for rows in (detections, stars))
+    sums = summarise(anchor_matches(own_detections, own_stars, anchor_order), [KEY], **FIT_SUMS)
+    return stash(_with_refit(sums).select(KEY, "refit.*"))
+
+
 def _untried(state: DataFrame) -> DataFrame:
     return state.where("untried IS NOT NULL").select(KEY, "untried.*")
 
@@ -97,11 +102,12 @@ def _improve(state: DataFrame, maps: DataFrame, detections: DataFrame, stars: Da
     trials = first_row(_try(maps, detections, stars), [KEY], "n_found DESC, hypot(shift_u, shift_v)")
     movement = """hypot(refit.shift_u - shift_u, refit.shift_v - shift_v)
                   + extent * hypot(refit.scale - scale, radians(refit.angle - angle))"""
+    promising = f"n_found > greatest(n_matched, {MIN_POINTS} / 2) AND {movement} > {SETTLED_ARCSEC}"
     improved = state.join(trials, KEY, "left").selectExpr(
         *(KEY, "n_detections", "n_reference", "extent"),
         "greatest(n_matched, n_found) AS n_matched",
         f"if(n_found > n_matched, struct({', '.join(MAP_COLUMNS)}), best) AS best",
-        f"if(n_found > greatest(n_matched, {MIN_POINTS} / 2) AND {movement} > {SETTLED_ARCSEC}, refit, NULL) AS untried",
+        f"if({promising}, refit, NULL) AS untried",
     )
     return stash(improved)
 

@@ -52,7 +52,7 @@ def fit_extinction(observations: Observations) -> DataFrame:
 
 
 def relative_photometry(observations: Observations) -> DataFrame:
-    """The factor that brings each exposure onto the flux scale of the first one that it is chained to by shared stars."""
+    """The factor that brings each exposure onto the flux scale of the first one that shared stars chain it to."""
     star = ["band", "source_id"]
     pairs = observations.best_pairs.where("band IS NOT NULL")
     seen = checkpoint(pairs.selectExpr(KEY, *star, f"{instrumental_mag('flux_auto')} AS value"))

@@ -45,7 +45,8 @@ MATCHED_PAIRS = f"""{_PLACED},
         FROM selected JOIN refs USING (exposure_id) WHERE abs(dec - star_dec) < 0.001 AND separation <= 2
         QUALIFY row_number() OVER (PARTITION BY detection_id ORDER BY separation, source_id) = 1),
     pairs AS MATERIALIZED (
-        SELECT *, row_number() OVER (PARTITION BY exposure_id, source_id ORDER BY separation, detection_id) = 1 AS is_best
+        SELECT *,
+            row_number() OVER (PARTITION BY exposure_id, source_id ORDER BY separation, detection_id) = 1 AS is_best
         FROM nearest),
     shifts AS MATERIALIZED (
         SELECT exposure_id, count(*) AS n_matched, avg(du) AS shift_u, avg(dv) AS shift_v,
@@ -53,11 +54,14 @@ MATCHED_PAIRS = f"""{_PLACED},
         FROM pairs GROUP BY exposure_id)"""
 
 _SOLUTIONS = f"""{MATCHED_PAIRS},
-    moved AS (SELECT *, {to_sky("shift_u / 3600", "shift_v / 3600", "ra", "dec")} FROM shifts JOIN frames USING (exposure_id)),
+    moved AS (
+        SELECT *, {to_sky("shift_u / 3600", "shift_v / 3600", "ra", "dec")}
+        FROM shifts JOIN frames USING (exposure_id)),
     solutions AS (
         SELECT exposure_id,
             CASE WHEN exposure_id NOT IN (SELECT exposure_id FROM frames) THEN 'bad_wcs'
-                 WHEN n IS NULL THEN 'no_reference' WHEN moved.n_matched IS NULL THEN 'no_match' ELSE 'ok' END AS status,
+                 WHEN n IS NULL THEN 'no_reference'
+                 WHEN moved.n_matched IS NULL THEN 'no_match' ELSE 'ok' END AS status,
             coalesce(n, 0) AS n_reference, coalesce(moved.n_matched, 0) AS n_matched,
             coalesce(ra, -1) AS crval1, coalesce(dec, -1) AS crval2,
             coalesce(astrrms1, -1) AS astrrms1, coalesce(astrrms2, -1) AS astrrms2, shift_u, shift_v
@@ -103,8 +107,10 @@ MOST_VOTED_OFFSETS = f"""{MATCHED_PAIRS},
         SELECT exposure_id, 3600 * (star_u - u) AS du, 3600 * (star_v - v) AS dv
         FROM selected JOIN refs USING (exposure_id) WHERE sqrt(du * du + dv * dv) <= 60),
     tally AS (
-        SELECT exposure_id, round(du) + di AS i, round(dv) + dj AS j, count(*) AS n_votes, avg(du) AS shift_u, avg(dv) AS shift_v
-        FROM offsets, range(-1, 2) AS a(di), range(-1, 2) AS b(dj) WHERE abs(du - i) < 1 AND abs(dv - j) < 1 GROUP BY ALL)
+        SELECT exposure_id, round(du) + di AS i, round(dv) + dj AS j,
+            count(*) AS n_votes, avg(du) AS shift_u, avg(dv) AS shift_v
+        FROM offsets, range(-1, 2) AS a(di), range(-1, 2) AS b(dj)
+        WHERE abs(du - i) < 1 AND abs(dv - j) < 1 GROUP BY ALL)
     SELECT exposure_id, n_offsets, n_votes, shift_u, shift_v, n_votes >= 5 AS trusted
     FROM tally JOIN (SELECT exposure_id, count(*) AS n_offsets FROM offsets GROUP BY ALL) USING (exposure_id)
     QUALIFY row_number() OVER (PARTITION BY exposure_id ORDER BY n_votes DESC, i * i + j * j, i, j) = 1"""
@@ -121,12 +127,15 @@ ZEROPOINT_PER_EXPOSURE = f"{_ZEROPOINTS} SELECT * FROM zeropoints"
 
 EXTINCTION_PER_BAND = f"""{_ZEROPOINTS},
     points AS MATERIALIZED (
-        SELECT band, airmass, median_zeropoint - 2.5 * log10(exptime) AS y FROM zeropoints JOIN exposures USING (exposure_id)
-        WHERE photflag AND band IS NOT NULL AND isfinite(airmass) AND isfinite(exptime) AND exptime > 0 AND n_stars >= 5),
+        SELECT band, airmass, median_zeropoint - 2.5 * log10(exptime) AS y
+        FROM zeropoints JOIN exposures USING (exposure_id)
+        WHERE photflag AND band IS NOT NULL AND isfinite(airmass)
+            AND isfinite(exptime) AND exptime > 0 AND n_stars >= 5),
     lines AS (
         SELECT band, regr_intercept(y, airmass) AS zeropoint, -regr_slope(y, airmass) AS extinction
         FROM points GROUP BY band HAVING count(*) >= 3 AND count(DISTINCT airmass) > 1)
-    SELECT band, count(*) AS n_exposures, zeropoint, extinction, sqrt(avg(pow(y - zeropoint + extinction * airmass, 2))) AS rms
+    SELECT band, count(*) AS n_exposures, zeropoint, extinction,
+        sqrt(avg(pow(y - zeropoint + extinction * airmass, 2))) AS rms
     FROM points JOIN lines USING (band) GROUP BY band, zeropoint, extinction"""
 
 LIGHT_CURVE_SUMMARIES = f"""{CALIBRATED_ROWS},
@@ -147,7 +156,8 @@ MOTION_PER_STAR = f"""{CALIBRATED_ROWS},
     FROM offsets GROUP BY source_id HAVING n_epochs >= 3 AND span_years >= 1"""
 
 SOURCES_SEEN_ONCE = f"""{CALIBRATED_ROWS},
-    witnesses AS MATERIALIZED (SELECT NULL AS seen_on, ra, dec FROM stars UNION ALL SELECT exposure_id, ra, dec FROM calibrated),
+    witnesses AS MATERIALIZED (
+        SELECT NULL AS seen_on, ra, dec FROM stars UNION ALL SELECT exposure_id, ra, dec FROM calibrated),
     explained AS (
         SELECT detection_id FROM calibrated c JOIN witnesses w ON w.dec BETWEEN c.dec - 0.001 AND c.dec + 0.001
         WHERE seen_on IS DISTINCT FROM exposure_id AND 3600 * {distance("c.ra", "c.dec", "w.ra", "w.dec")} <= 2),
@@ -164,7 +174,8 @@ RECOVERED_SHARE_PER_MAGNITUDE = f"""{MATCHED_PAIRS},
         WHERE {_ON_FRAME} AND phot_g_mean_mag BETWEEN -99 AND 99)
     SELECT coalesce(band, 'unknown') AS band, floor(phot_g_mean_mag)::INT AS mag_bin,
         count(*) AS n_expected, count(found) AS n_found, count(found) / count(*) AS completeness
-    FROM expected LEFT JOIN (SELECT DISTINCT exposure_id, source_id, true AS found FROM pairs) USING (exposure_id, source_id)
+    FROM expected
+    LEFT JOIN (SELECT DISTINCT exposure_id, source_id, true AS found FROM pairs) USING (exposure_id, source_id)
     GROUP BY ALL"""
 
 QUALITY_PER_NIGHT = f"""{_SOLUTIONS}
@@ -190,13 +201,16 @@ HEAD_FILE_VALUES = r"""
         SELECT path, card.keyword AS keyword, arg_max(card.number, line_no)::DOUBLE AS number FROM cards
         WHERE card.word = if(card.keyword LIKE 'CRVAL%', 'World', 'Astrom') GROUP BY ALL),
     heads AS (
-        SELECT regexp_extract(path, '([^/]*)\.head$', 1) || '.fits' AS image, modified_at, count(number) = 4 AS complete,
+        SELECT regexp_extract(path, '([^/]*)\.head$', 1) || '.fits' AS image, modified_at,
+            count(number) = 4 AS complete,
             max(number) FILTER (keyword = 'CRVAL1') AS ra, max(number) FILTER (keyword = 'CRVAL2') AS dec,
             max(number) FILTER (keyword = 'ASTRRMS1') AS rms1, max(number) FILTER (keyword = 'ASTRRMS2') AS rms2
         FROM head_files LEFT JOIN latest USING (path) WHERE path LIKE '%.head' GROUP BY path, modified_at),
-    recorded AS (FROM (SELECT *, regexp_extract(path, '[^/]*$') AS image FROM exposures) LEFT JOIN heads USING (image))"""
+    recorded AS (
+        FROM (SELECT *, regexp_extract(path, '[^/]*$') AS image FROM exposures) LEFT JOIN heads USING (image))"""
 
 RECORDED_SOLUTIONS = f"""{HEAD_FILE_VALUES}
     SELECT exposure_id, image, if(complete IS NULL, 'no_file', if(complete, 'ok', 'incomplete')) AS status,
-        coalesce(ra, -1) AS crval1, coalesce(dec, -1) AS crval2, coalesce(rms1, -1) AS astrrms1, coalesce(rms2, -1) AS astrrms2
+        coalesce(ra, -1) AS crval1, coalesce(dec, -1) AS crval2,
+        coalesce(rms1, -1) AS astrrms1, coalesce(rms2, -1) AS astrrms2
     FROM recorded"""

@@ -65,9 +65,8 @@ def variable_stars(catalog: DataFrame) -> DataFrame:
         amplitude="max(mag) - min(mag)",
         chi2="greatest(sum(weight * mag * mag) - pow(sum(weight * mag), 2) / sum(weight), 0)",
     ).where(f"n_epochs >= {MIN_EPOCHS}")
-    return define(
-        curves, reduced_chi2="chi2 / (n_epochs - 1)", is_variable=f"reduced_chi2 > {VARIABLE_CHI2}"
-    ).drop("chi2")
+    judged = define(curves, reduced_chi2="chi2 / (n_epochs - 1)", is_variable=f"reduced_chi2 > {VARIABLE_CHI2}")
+    return judged.drop("chi2")
 
 
 def proper_motions(catalog: DataFrame) -> DataFrame:
@@ -104,10 +103,8 @@ def merge_detections(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
             source_id="min(source_id)",
         )
     )
-    links = join_back(
-        members, objects.select("component", "object_id"), ["component"]
-    ).select("detection_id", "object_id")
-    return objects.drop("component"), links
+    links = join_back(members, objects.select("component", "object_id"), ["component"])
+    return objects.drop("component"), links.select("detection_id", "object_id")
 
 
 def transient_candidates(observations: Observations) -> DataFrame:

@@ -29,6 +29,9 @@ N_ANCHORS = 48
 SLACK = 1.15
 HIT_ARCSEC = 3
 
+# In a crowded field, couples of stars are worked through in portions of this size.
+COUPLES_AT_ONCE = 250_000
+
 
 def anchor_matches(detections: DataFrame, stars: DataFrame, anchor_order: Sql) -> DataFrame:
     """Per exposure, the pairs (u, v, star_u, star_v) of the proposal that puts most anchors on a star.
@@ -69,11 +72,10 @@ def _choose(anchor: np.ndarray, points: np.ndarray, stars: np.ndarray) -> np.nda
     for turns, shifts in _proposals(np.append(starts, len(anchor)), points, stars):
         landed = _squares(turns[:, None] * points[starts] + shifts[:, None])
         n_hits = (starry.take(np.searchsorted(starry, landed), mode="clip") == landed).sum(axis=1)
-        if n_hits.max() > most:
+        if n_hits.max(initial=0) > most:
             winner = n_hits.argmax()
-            best, most = np.flatnonzero(
-                np.abs(turns[winner] * points + shifts[winner] - stars) <= HIT_ARCSEC
-            ), n_hits[winner]
+            misses = np.abs(turns[winner] * points + shifts[winner] - stars)
+            best, most = np.flatnonzero(misses <= HIT_ARCSEC), n_hits[winner]
     return best
 
 
@@ -89,12 +91,17 @@ def _proposals(edges: np.ndarray, points: np.ndarray, stars: np.ndarray) -> Iter
     n_threes = max(1, n_anchors // 3)
     for three in range(n_threes):
         for i, j in combinations(range(three, n_anchors, n_threes), 2):
-            if baseline := points[edges[j]] - points[edges[i]]:
-                first, second = stars[edges[i] : edges[i + 1], None], stars[edges[j] : edges[j + 1]]
-                turns = (second - first) / baseline
-                shifts = first - turns * points[edges[i]]
-                allowed = (turns.real >= MAX_SCALE**-SLACK) & (turns.real <= MAX_SCALE**SLACK)
-                allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(MAX_ANGLE * SLACK))
-                allowed &= np.abs(shifts) <= MAX_SHIFT_ARCSEC * SLACK
-                if allowed.any():
-                    yield turns[allowed], shifts[allowed]
+            if points[edges[i]] != points[edges[j]]:
+                first, second = stars[edges[i] : edges[i + 1]], stars[edges[j] : edges[j + 1]]
+                for some in np.array_split(first, math.ceil(len(first) * len(second) / COUPLES_AT_ONCE)):
+                    yield _allowed_maps(points[edges[i]], some[:, None], points[edges[j]], second)
+
+
+def _allowed_maps(a: complex, stars_a: np.ndarray, b: complex, stars_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The turns and shifts within the limits that put two anchors on one of their stars each."""
+    turns = (stars_b - stars_a) / (b - a)
+    shifts = stars_a - turns * a
+    allowed = (turns.real >= MAX_SCALE**-SLACK) & (turns.real <= MAX_SCALE**SLACK)
+    allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(MAX_ANGLE * SLACK))
+    allowed &= np.abs(shifts) <= MAX_SHIFT_ARCSEC * SLACK
+    return turns[allowed], shifts[allowed]

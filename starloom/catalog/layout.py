@@ -124,7 +124,7 @@ def with_pid(stars: DataFrame, starts: dict[int, int]) -> DataFrame:
     edges = [0, *(starts[pid] for pid in pids[1:]), LAST_LAYOUT_CELL + 1]
     rows = ", ".join(f"({pid}, {first}L, {after - 1}L)" for pid, first, after in zip(pids, edges, edges[1:]))
     ranges = stars.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS ranges(pid, first_hid, last_hid)")
-    return range_join(stars, ranges).drop("first_hid", "last_hid")
+    return range_join(stars, ranges, n_ranges=len(pids)).drop("first_hid", "last_hid")
 
 
 def in_file_order(stars: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ REGION_MEMBERS = f"""
         WHERE distance < search_radius)"""
 
 CALIBRATION_FORM = """
-    ra AS x_world, dec AS y_world, (ra_error / 3600000)::FLOAT AS erra_world, (dec_error / 3600000)::FLOAT AS errb_world,
+    ra AS x_world, dec AS y_world,
+    (ra_error / 3600000)::FLOAT AS erra_world, (dec_error / 3600000)::FLOAT AS errb_world,
     if(phot_g_mean_flux IS NULL OR phot_g_mean_flux <= 0, 99, phot_g_mean_mag)::FLOAT AS mag,
     if(phot_g_mean_flux IS NULL OR phot_g_mean_flux <= 0, 99,
        1.0857 * phot_g_mean_flux_error / phot_g_mean_flux)::FLOAT AS magerr,
@@ -42,7 +43,8 @@ BRIGHTEST_STARS_PER_REGION = f"""{REGION_MEMBERS}
     FROM members WHERE {_FLUX} IS NOT NULL AND phot_g_mean_mag BETWEEN -99 AND 99 QUALIFY star_rank <= 20"""
 
 NEAREST_STARS_PER_REGION = f"""{REGION_MEMBERS}
-    SELECT path, row_number() OVER (PARTITION BY path ORDER BY distance, source_id)::INT AS star_rank, source_id, distance
+    SELECT path, row_number() OVER (PARTITION BY path ORDER BY distance, source_id)::INT AS star_rank,
+        source_id, distance
     FROM (SELECT path, source_id, {distance("center_ra", "center_dec", "ra", "dec")} AS distance FROM discs, stars)
     QUALIFY star_rank <= 5"""
 

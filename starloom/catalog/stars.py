@@ -90,9 +90,8 @@ def neighbours(stars: DataFrame, arcsec: float = 10) -> DataFrame:
         flux_around="sum(flux_there)",
         nearest="min(struct(separation, other_id))",
     )
-    twins = top_rows(
-        lights, SITE, "source_id", 2, "place"
-    ).where("place = 2").selectExpr(*SITE, "source_id AS second_id")
+    seconds = top_rows(lights, SITE, "source_id", 2, "place").where("place = 2")
+    twins = seconds.selectExpr(*SITE, "source_id AS second_id")
     return join_back(lights, places.join(around, SITE, "left").join(twins, SITE, "left"), SITE).selectExpr(
         "source_id",
         "n_points - 1 + coalesce(n_around, 0) AS n_neighbours",

@@ -25,10 +25,12 @@ def with_cell(
     """Add the number of the cell that holds each position. The order may differ from row to row."""
     if isinstance(order, int) and not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}.")
-    turn, z = _wrapped(f"((360 - {ra}) / 90)", 4), f"cos(radians(90 - {dec}))"
-    from_pole = f"sqrt(6) * sin(radians(90 - abs({dec})) / 2)"
     return define(
-        frame, _turn=turn, _z=z, _from_pole=from_pole, **_cell_steps(name, order, "_turn", "_z", "_from_pole")
+        frame,
+        _turn=_wrapped(f"((360 - {ra}) / 90)"),
+        _z=f"cos(radians(90 - {dec}))",
+        _from_pole=f"sqrt(6) * sin(radians(90 - abs({dec})) / 2)",
+        **_cell_steps(name, order, "_turn", "_z", "_from_pole"),
     )
 
 
@@ -43,38 +45,49 @@ def disc_cover(discs: DataFrame, order: int | Sql = LAYOUT_ORDER) -> DataFrame:
     Adds hid and the cell's centre (cell_ra, cell_dec). Centres lie on rings of equal declination, so
     the cover is one arc per ring: the centres within the radius plus that of a cell.
     """
-    side = _side(order)
-    reach = f"least(search_radius + {CELL_RADIUS_SCALE}D / {side}, 180)"
-    banded = define(
-        spread(discs),
-        top=f"least(center_dec + {reach}, 90)",
-        bottom=f"greatest(center_dec - {reach}, -90)",
-        reach=reach,
+    arcs = _arcs(_rings(spread(discs), _side(order)), _side(order))
+    cells = define(
+        define(arcs, slot="explode(if(n_cells > 0, sequence(0, int(n_cells) - 1), NULL))"),
+        _turn=_wrapped("((first_place + slot) / per_quarter)"),
+        cell_ra="360 - 90 * _turn",
+        cell_dec="degrees(asin(ring_z))",
+        **_cell_steps("hid", order, "_turn", "ring_z", f"(per_quarter / {_side(order)})"),
     )
-    first_ring = f"greatest(floor({_ring_at('top', side)}), 1)"
-    last_ring = f"least(ceil({_ring_at('bottom', side)}), 4 * {side} - 1)"
+    return cells.drop("top", "bottom", "reach", "ring", "ring_z", "per_quarter", "first_place", "n_cells", "slot")
+
+
+def _rings(discs: DataFrame, side: Sql) -> DataFrame:
+    """One row per disc and `ring` near it, counted from the north. `reach` is its radius plus that of a cell."""
+    reach = f"least(search_radius + {CELL_RADIUS_SCALE}D / {side}, 180)"
+    top, bottom = f"least(center_dec + {reach}, 90)", f"greatest(center_dec - {reach}, -90)"
+    first = f"greatest(floor({_ring_at('top', side)}), 1)"
+    last = f"least(ceil({_ring_at('bottom', side)}), 4 * {side} - 1)"
+    return define(define(discs, top=top, bottom=bottom, reach=reach), ring=f"explode(sequence({first}, {last}))")
+
+
+def _arcs(rings: DataFrame, side: Sql) -> DataFrame:
+    """Add the run of `n_cells` centres within reach, which starts `first_place` cells along the ring.
+
+    A ring lies at height ring_z and has per_quarter cells to a quarter turn.
+    """
     per_quarter = f"least(ring, {side}, 4 * {side} - ring)"
-    arcs = pin(
-        define(banded, ring=f"explode(sequence({first_ring}, {last_ring}))"),
-        _z=f"""if({per_quarter} < {side}, sign(2 * {side} - ring) * (1 - pow({per_quarter} / {side}, 2) / 3),
+    in_cap = f"{per_quarter} < {side}"
+    n_within = "floor(_middle + _half_arc) - ceil(_middle - _half_arc) + 1"
+    return pin(
+        rings,
+        _z=f"""if({in_cap}, sign(2 * {side} - ring) * (1 - pow({per_quarter} / {side}, 2) / 3),
                   (2 * {side} - ring) / (1.5D * {side}))""",
-        _phase=f"if({per_quarter} < {side} OR (ring - {side}) % 2 = 0, 0.5D, 0)",
+        _phase=f"if({in_cap} OR (ring - {side}) % 2 = 0, 0.5D, 0)",
         _middle=f"pmod(360 - center_ra, 360) / 90 * {per_quarter} - _phase",
-        _cosine="(cos(radians(reach)) - _z * sin(radians(center_dec))) / (sqrt(1 - _z * _z) * cos(radians(center_dec)))",
+        _cosine="""(cos(radians(reach)) - _z * sin(radians(center_dec)))
+                   / (sqrt(1 - _z * _z) * cos(radians(center_dec)))""",
+        # NaN if the ring passes the disc by.
         _half_arc=f"if(reach = 180, 2, degrees(acos(greatest(_cosine, -1))) / 90) * {per_quarter}",
         ring_z="_z",
         per_quarter=per_quarter,
         first_place="ceil(_middle - _half_arc) + _phase",
-        n_cells=f"if(isnan(_half_arc), 0, least(floor(_middle + _half_arc) - ceil(_middle - _half_arc) + 1, 4 * {per_quarter}))",
+        n_cells=f"if(isnan(_half_arc), 0, least({n_within}, 4 * {per_quarter}))",
     )
-    cells = define(
-        define(arcs, slot="explode(if(n_cells > 0, sequence(0, int(n_cells) - 1), NULL))"),
-        _turn=_wrapped("((first_place + slot) / per_quarter)", 4),
-        cell_ra="360 - 90 * _turn",
-        cell_dec="degrees(asin(ring_z))",
-        **_cell_steps("hid", order, "_turn", "ring_z", f"(per_quarter / {side})"),
-    )
-    return cells.drop("top", "bottom", "reach", "ring", "ring_z", "per_quarter", "first_place", "n_cells", "slot")
 
 
 def _cell_steps(name: str, order: int | Sql, turn: Sql, z: Sql, from_pole: Sql) -> dict[str, Sql]:
@@ -110,8 +123,9 @@ def _side(order: int | Sql) -> Sql:
     return f"{2**order}L" if isinstance(order, int) else f"shiftleft(1L, {order})"
 
 
-def _wrapped(value: Sql, period: int) -> Sql:
-    return f"{value} - {period} * floor({value} / {period})"
+def _wrapped(quarter_turns: Sql) -> Sql:
+    """A longitude brought into one full turn. The JVM's remainder of doubles is several times slower."""
+    return f"{quarter_turns} - 4 * floor({quarter_turns} / 4)"
 
 
 def _ring_at(dec: Sql, side: Sql) -> Sql:

@@ -5,11 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.imaging.segmentation import gather, source_fragments
+
 WINDOW_STEPS = 16
 
 
-def windowed_centroids(sources: DataFrame) -> DataFrame:
-    """Refine the position of sources that list their pixels. The window is as wide as the source."""
+def windowed_centroids(strips: DataFrame) -> DataFrame:
+    """Refine the position of every detected source. The window is as wide as the source."""
+    sources = gather(source_fragments(strips), pixels="pixels")
     refine = F.arrow_udf(_refine, "xwin double, ywin double")
     position = refine("pixels", "x", "y", F.expr("semi_major * semi_minor")).alias("position")
     return sources.select("path", "source_no", position).select("path", "source_no", "position.*")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.imaging.photometry import elliptical_radius_squared
 from starloom.imaging.pixels import THRESHOLD_SIGMAS
-from starloom.imaging.segmentation import MIN_SOURCE_PIXELS
+from starloom.imaging.segmentation import MIN_SOURCE_PIXELS, gather, source_fragments
 from starloom.imaging.strips import MESH_SIZE
 from starloom.operators.components import with_component
 from starloom.plans.joins import shuffled
@@ -26,20 +26,17 @@ WING_CORE = 2 * (WING_POWER - 2)
 NEGLIGIBLE_SIGMAS = 0.01
 
 
-def clean_sources(sources: DataFrame) -> DataFrame:
+def clean_sources(strips: DataFrame) -> DataFrame:
     """The sources that stay, each with the pixels of the spurious ones that it gave rise to.
 
-    The input must list its pixels. Size, centroid, flux and peak are those of the united pixels, and
-    n_merged counts the sources taken in, so that no pixel and no flux is lost.
+    Size, centroid, flux and peak are those of the united pixels, so no pixel and no flux is lost.
+    n_merged counts the sources taken in.
     """
+    # A source's margin is how far the sky could rise before too few of its pixels pass the threshold.
     clearances = f"sort_array(transform(pixels, pixel -> pixel.excess - {THRESHOLD_SIGMAS}D * pixel.sigma), false)"
-    described = define(
-        sources,
-        margin=f"{clearances}[{MIN_SOURCE_PIXELS - 1}]",
-        weight="aggregate(pixels, 0D, (total, pixel) -> total + greatest(pixel.signal, 0))",
-        node="monotonically_increasing_id()",
-    )
-    described = checkpoint(described.drop("pixels"))
+    sources = gather(source_fragments(strips), clearest=f"slice({clearances}, 1, {MIN_SOURCE_PIXELS})")
+    margin = f"sort_array(clearest, false)[{MIN_SOURCE_PIXELS - 1}]"
+    described = checkpoint(define(sources, margin=margin, node="monotonically_increasing_id()"))
     # Every source has at most one host, which is brighter: a component is a tree below its brightest source.
     return summarise(
         with_component(described, "node", _hosts(described)),

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.segmentation import MIN_SOURCE_PIXELS, touching_pairs
+from starloom.imaging.segmentation import MIN_SOURCE_PIXELS, gather, source_fragments, touching_pairs
 from starloom.operators.components import unite
 from starloom.plans.steps import pin, summarise
 
@@ -13,11 +13,9 @@ N_LEVELS = 32
 MIN_CONTRAST = 0.005
 
 
-def deblend(sources: DataFrame) -> DataFrame:
-    """One row per part of each source that has several: its peak, and the pixels and flux nearest to that peak.
-
-    The sources must list their pixels.
-    """
+def deblend(strips: DataFrame) -> DataFrame:
+    """One row per part of each source that has several: its peak, and the pixels and flux nearest to that peak."""
+    sources = gather(source_fragments(strips), pixels="pixels")
     find_peaks = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")
     large = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
     blends = pin(large.select("path", "source_no", "pixels", find_peaks("pixels").alias("leaves")), peaks="leaves")

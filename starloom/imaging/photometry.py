@@ -6,7 +6,7 @@ from starloom.functions.photometry import instrumental_mag
 from starloom.functions.wcs import WCS_COLUMNS
 from starloom.imaging.background import signal_tiles
 from starloom.imaging.segmentation import measure_sources, segment
-from starloom.imaging.strips import MESH_SIZE
+from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
 from starloom.operators.cones import footprint_join
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint
@@ -66,7 +66,7 @@ def kron_photometry(strips: DataFrame) -> DataFrame:
 
 def ellipses(strips: DataFrame) -> DataFrame:
     """The centroid and second moments of every detected source, with the size of its image."""
-    segmented = segment(strips.select("path", "first_y", "strip", "naxis1", "naxis2"))
+    segmented = segment(strips.select(*STRIP_COLUMNS, "naxis1", "naxis2"))
     return measure_sources(segmented, ["naxis1", "naxis2"]).select("path", "source_no", *ELLIPSE_COLUMNS)
 
 

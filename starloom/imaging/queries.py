@@ -53,17 +53,17 @@ def source_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deblend_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of those sources that are blends of several objects."""
-    return deblending.deblend(_sources_with_pixels(spark, data_dir))
+    return deblending.deblend(_strips(spark, data_dir))
 
 
 def clean_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sources that stay after those raised by a brighter neighbour's wings were given to that neighbour."""
-    return cleaning.clean_sources(_sources_with_pixels(spark, data_dir))
+    return cleaning.clean_sources(_strips(spark, data_dir))
 
 
 def windowed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source positions refined under a Gaussian window."""
-    return centroids.windowed_centroids(_sources_with_pixels(spark, data_dir))
+    return centroids.windowed_centroids(_strips(spark, data_dir))
 
 
 def aperture_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,3 @@ def forced_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _strips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_strips(valid_images(image_files(spark, data_dir)))
-
-
-def _sources_with_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segmentation.detect_sources(_strips(spark, data_dir), with_pixels=True)

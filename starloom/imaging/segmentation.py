@@ -12,17 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.imaging.pixels import BRIGHT_FIELDS, SATURATION_LEVEL, bright_pixels
-from starloom.imaging.strips import Strip, per_strip
+from starloom.imaging.strips import STRIP_COLUMNS, Strip, per_strip
 from starloom.operators.components import unite, with_component
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import define, summarise
+from starloom.plans.steps import Sql, define, summarise
 
 MIN_SOURCE_PIXELS = 5
 
 SATURATED_FLAG = 4
 TRUNCATED_FLAG = 8
 
+SOURCE = ["path", "component"]
 SUMS = ("flux", "variance", "weight", "weight_x", "weight_y", "weight_xx", "weight_yy", "weight_xy")
 FRAGMENT_FIELDS = f"""first_pixel bigint, size bigint, peak double, flags int,
                       {", ".join(f"{name} double" for name in SUMS)}, seam array<struct<x: int, y: int>>"""
@@ -40,51 +41,36 @@ def segment(strips: DataFrame, with_pixels: bool = False) -> DataFrame:
     return checkpoint(strips.select("*", fragments).drop("strip"))
 
 
-def source_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per fragment of a source, with the source's n_pixels and its source_no in the image."""
-    fragments = _joined_across_seams(segmented.selectExpr("path", "first_y", *image_columns, "inline(fragments)"))
-    source = "OVER (PARTITION BY path, component)"
-    sized = define(fragments.repartition("path"), n_pixels=f"sum(size) {source}", start=f"min(first_pixel) {source}")
-    kept = sized.where(f"n_pixels >= {MIN_SOURCE_PIXELS}")
-    return define(kept, source_no="dense_rank() OVER (PARTITION BY path ORDER BY start)")
-
-
-def label_pixels(strips: DataFrame) -> DataFrame:
-    """The segmentation map: one row per pixel of a source."""
-    fragments = source_fragments(segment(strips.select("path", "first_y", "strip"), with_pixels=True))
-    pixels = fragments.selectExpr("path", "source_no", "n_pixels", "inline(pixels)")
-    return pixels.select("path", "x", "y", "source_no", "n_pixels")
-
-
 def measure_sources(segmented: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
     """One row per source with positive flux: size, flux, centroid, second moments, axes and flags.
 
-    If the fragments list their pixels, so does the source. `image_columns` are carried along.
+    `image_columns` of the strips are carried along.
     """
-    fragments = source_fragments(segmented, image_columns)
-    measures = {name: f"sum({name})" for name in SUMS}
-    if "pixels" in fragments.columns:
-        measures["pixels"] = "flatten(collect_list(pixels))"
-    keys = ["path", "source_no", *image_columns]
-    totals = summarise(fragments, keys, n_pixels="sum(size)", peak="max(peak)", flags="bit_or(flags)", **measures)
-    return define(
-        totals.where("flux > 0"),
-        flux_error="sqrt(variance)",
-        x="try_divide(weight_x, weight)",
-        y="try_divide(weight_y, weight)",
-        # A twelfth is the variance of light spread evenly over one pixel.
-        x2="try_divide(weight_xx, weight) - x * x + 1 / 12",
-        y2="try_divide(weight_yy, weight) - y * y + 1 / 12",
-        xy="try_divide(weight_xy, weight) - x * y",
-        _split="hypot((x2 - y2) / 2, xy)",
-        semi_major="sqrt((x2 + y2) / 2 + _split)",
-        semi_minor="sqrt((x2 + y2) / 2 - _split)",
-    ).drop(*SUMS[1:])
+    return _measure(_joined_fragments(segmented, image_columns), image_columns).where("flux > 0")
 
 
-def detect_sources(strips: DataFrame, with_pixels: bool = False) -> DataFrame:
+def detect_sources(strips: DataFrame) -> DataFrame:
     """Segment and measure in one step."""
-    return measure_sources(segment(strips.select("path", "first_y", "strip"), with_pixels))
+    return measure_sources(segment(strips.select(*STRIP_COLUMNS)))
+
+
+def source_fragments(strips: DataFrame) -> DataFrame:
+    """One row per fragment with its `pixels`, beside the measures of its source, whose flux may have any sign."""
+    fragments = _joined_fragments(segment(strips.select(*STRIP_COLUMNS), with_pixels=True))
+    return shuffled(fragments.select(*SOURCE, "pixels")).join(_measure(fragments), SOURCE)
+
+
+def label_pixels(strips: DataFrame) -> DataFrame:
+    """The segmentation map: one row per pixel of a source."""
+    pixels = source_fragments(strips).selectExpr("path", "source_no", "n_pixels", "inline(pixels)")
+    return pixels.select("path", "x", "y", "source_no", "n_pixels")
+
+
+def gather(fragments: DataFrame, **lists: Sql) -> DataFrame:
+    """One row per source with positive flux from `source_fragments`, with the named lists of its fragments joined."""
+    measures = [name for name in fragments.columns if name != "pixels"]
+    joined = {name: f"flatten(collect_list({values}))" for name, values in lists.items()}
+    return summarise(fragments.where("flux > 0"), measures, **joined).drop("component")
 
 
 def touching_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +85,36 @@ def touching_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[np.nonzero(hit)[1]], order[found[hit]]
 
 
-def _joined_across_seams(fragments: DataFrame) -> DataFrame:
-    """Add `component`, which within an image is equal for fragments that are chained across strip borders."""
+def _measure(fragments: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
+    """Add up the sums of each source's fragments, number the sources of an image, and derive their measures."""
+    totals = summarise(
+        fragments.repartition("path"),
+        [*SOURCE, *image_columns],
+        n_pixels="sum(size)",
+        first_pixel="min(first_pixel)",
+        peak="max(peak)",
+        flags="bit_or(flags)",
+        **{name: f"sum({name})" for name in SUMS},
+    )
+    large = totals.where(f"n_pixels >= {MIN_SOURCE_PIXELS}")
+    return define(
+        define(large, source_no="row_number() OVER (PARTITION BY path ORDER BY first_pixel)"),
+        flux_error="sqrt(variance)",
+        x="try_divide(weight_x, weight)",
+        y="try_divide(weight_y, weight)",
+        # A twelfth is the variance of light spread evenly over one pixel.
+        x2="try_divide(weight_xx, weight) - x * x + 1 / 12",
+        y2="try_divide(weight_yy, weight) - y * y + 1 / 12",
+        xy="try_divide(weight_xy, weight) - x * y",
+        _split="hypot((x2 - y2) / 2, xy)",
+        semi_major="sqrt((x2 + y2) / 2 + _split)",
+        semi_minor="sqrt((x2 + y2) / 2 - _split)",
+    ).drop("first_pixel", *(set(SUMS) - {"flux", "weight"}))
+
+
+def _joined_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
+    """One row per fragment. Within an image, `component` is equal for those that are chained across strip borders."""
+    fragments = segmented.selectExpr("path", "first_y", *image_columns, "inline(fragments)")
     inner = define(fragments.where("size(seam) = 0"), component="-1 - first_pixel")
     bordering = fragments.where("size(seam) > 0")
     if bordering.count() == 0:

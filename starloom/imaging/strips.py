@@ -23,6 +23,8 @@ MESH_SIZE = 64
 STRIP_PIXELS = 1 << 20
 RESULT_BATCH_BYTES = 1 << 21
 
+STRIP_COLUMNS = ("path", "first_y", "strip")
+
 
 @dataclass(frozen=True)
 class Strip:

@@ -44,7 +44,7 @@ def pair_catalogs_with_references(
 
 
 def convert_star_lists(spark: SparkSession, csv_folder: str, catalog_folder: str, bad_lines_path: str) -> DataFrame:
-    """Publish one reference catalogue per CSV star list, and store the bad lines. Returns each list's path and file name."""
+    """Publish one reference catalogue per CSV star list, and store the bad lines. Returns paths and file names."""
     lines = checkpoint(parse_star_lists(read_text_files(spark, csv_folder)))
     replace_table(lines.where("NOT good").select("path", "line_no", "line"), bad_lines_path)
     return _publish(calibration_form(lines.where("good"), ["path", "line_no"]), "line_no", catalog_folder)

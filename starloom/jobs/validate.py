@@ -16,7 +16,7 @@ def validate_images(spark: SparkSession, image_folder: str, quarantine_path: str
 
 
 def validate_catalogs(spark: SparkSession, catalog_folder: str, quarantine_path: str) -> DataFrame:
-    """Give every file of a catalogue folder a status and a row count, and store the rejected paths with their reason."""
+    """Give every file of a catalogue folder a status and a row count, and store the rejected ones with the reason."""
     return _verdicts(checked_catalogs(read_files(spark, catalog_folder)), quarantine_path, "n_rows")
 
 

@@ -21,7 +21,7 @@ def solve_normal_equations(gram: Column, moments: Column) -> Column:
 
 
 def solve_systems(grams: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """The same for stacked matrices of shape (n, k, k) and (n, targets, k), with NaN where there is no unique solution."""
+    """The same for stacks of shape (n, k, k) and (n, targets, k), with NaN where there is no unique solution."""
     with np.errstate(invalid="ignore", divide="ignore"):
         scale = np.sqrt(np.diagonal(grams, axis1=1, axis2=2))[:, None, :]
         balanced = np.nan_to_num(grams / scale / scale.swapaxes(1, 2))

@@ -23,5 +23,5 @@ def with_median_proxy(
     margin = 3 / accuracy
     fractions = f"array({double(0.5 - margin)}, {double(0.5 + margin)})"
     brackets = summarise(rows, keys, bracket=f"percentile_approx({value}, {fractions}, {accuracy})")
-    clamped = f"CASE WHEN {value} < bracket[0] THEN bracket[0] WHEN {value} > bracket[1] THEN bracket[1] ELSE {value} END"
+    clamped = f"if({value} IS NULL, NULL, greatest(bracket[0], least({value}, bracket[1])))"
     return define(join_back(rows, brackets, keys), **{proxy: clamped}).drop("bracket")

@@ -48,9 +48,8 @@ def nearest_join(
     placed = with_cell(with_unit_vector(points.select(point_id, "ra", "dec")), name="finest", order=FINEST_ORDER)
     frontier = _prune(_cells_around(centres.select(*CENTRE).distinct(), _pyramid(placed), k), k)
     while True:
-        levels = summarise(
-            frontier, ["cell_order"], n_cells="count(*)", load=f"sum(if({CROWDED}, n_points, 0))"
-        ).collect()
+        sizes = summarise(frontier, ["cell_order"], n_cells="count(*)", load=f"sum(if({CROWDED}, n_points, 0))")
+        levels = sizes.collect()
         n_cells = sum(level.n_cells for level in levels)
         if sum(level.load for level in levels) <= pairs_per_core * task_slots(points.sparkSession):
             break

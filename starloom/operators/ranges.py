@@ -5,28 +5,30 @@ from pyspark.sql import functions as F
 
 from starloom.functions.healpix import LAST_LAYOUT_CELL
 from starloom.functions.numbers import double
+from starloom.plans.joins import broadcast_if_small
 from starloom.plans.session import task_slots
 from starloom.plans.steps import define, summarise
 
-# 1,024 cells to a bucket and 12,288 buckets to the sky.
 BUCKET_BITS = 10
+N_BUCKETS = (LAST_LAYOUT_CELL + 1) >> BUCKET_BITS
 
 # The rank of a cut is off by at most the number of rows divided by this.
 CUT_ACCURACY = 20_000
 
 
-def range_join(cells: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
+def range_join(cells: DataFrame, ranges: DataFrame, how: str = "inner", n_ranges: int | None = None) -> DataFrame:
     """Join rows with the range whose first_hid and last_hid enclose their hid.
 
     An interval condition alone makes Spark try every range on every row. Listing each range under the
     buckets it spans gives an equi-join, and adds at most one row per bucket because ranges are disjoint.
+    The ranges are counted, unless the caller knows their number, and are broadcast if they are few.
     """
-    first, last = (
-        f"least(greatest({end}, 0), {LAST_LAYOUT_CELL}) >> {BUCKET_BITS}" for end in ("first_hid", "last_hid")
-    )
+    first = f"least(greatest(first_hid, 0), {LAST_LAYOUT_CELL}) >> {BUCKET_BITS}"
+    last = f"least(greatest(last_hid, 0), {LAST_LAYOUT_CELL}) >> {BUCKET_BITS}"
     listed = define(ranges, bucket=f"explode(sequence({first}, {last}))")
+    n_listed = N_BUCKETS + (ranges.count() if n_ranges is None else n_ranges)
     enclosed = F.expr(f"hid >> {BUCKET_BITS} = bucket AND hid >= first_hid AND hid <= last_hid")
-    return cells.join(listed, enclosed, how).drop("bucket")
+    return cells.join(broadcast_if_small(listed, n_listed), enclosed, how).drop("bucket")
 
 
 def range_cuts(cells: DataFrame, n_ranges: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Folders of named files, written by tasks and replaced as a whole.
 
 Each run writes a new edition, a subfolder of its own, and then points the folder's `_CURRENT` file
-at it. Readers see either the old set or the new one, never a mixture or a partial file. Nothing
-is deleted: editions that are no longer current are left to the storage's retention rules.
+at it. Readers see either the old set or the new one, never a mixture or a partial file. Editions
+that are no longer current are not deleted, but left to the storage's retention rules.
 """
 
 import uuid
@@ -21,6 +21,9 @@ from starloom.sources.storage import POINTER_FILE, locate, qualified
 
 MAX_NAME_BYTES = 255
 
+# The subfolder in which a run keeps its unfinished files. It makes this folder itself and removes it at the end.
+DRAFTS = "_drafts"
+
 Render = Callable[[Iterator[dict]], Iterable[bytes]]
 
 
@@ -35,9 +38,10 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     root = qualified(spark, folder)
     edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     store, path = locate(root)
-    store.create_dir(f"{path}/{edition}")
+    store.create_dir(f"{path}/{edition}/{DRAFTS}")
     yield f"{root}/{edition}"
-    _write_whole(store, path, POINTER_FILE, [f"{edition}\n".encode()])
+    _write_whole(store, f"{path}/{edition}", f"{path}/{POINTER_FILE}", [f"{edition}\n".encode()])
+    store.delete_dir(f"{path}/{edition}/{DRAFTS}")
 
 
 def publish_files(parts: DataFrame, folder: str, render: Render = concatenate) -> str:
@@ -56,16 +60,16 @@ def _write_files(edition: str, render: Render, batches: Iterator[pa.RecordBatch]
     store, folder = locate(edition)
     rows = (row for batch in batches for row in batch.to_pylist())
     for name, parts in groupby(rows, itemgetter("name")):
-        _write_whole(store, folder, name, render(parts))
+        if "/" in name:
+            raise ValueError(f"A file name must not hold a slash: {name!r}")
+        _write_whole(store, folder, f"{folder}/{name}", render(parts))
     return iter(())
 
 
-def _write_whole(store: fs.FileSystem, folder: str, name: str, chunks: Iterable[bytes]) -> None:
-    """Write under a hidden name and then rename, so that a lost or repeated task shows no partial file."""
-    if "/" in name:
-        raise ValueError(f"A file name must not hold a slash: {name!r}")
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+def _write_whole(store: fs.FileSystem, edition: str, target: str, chunks: Iterable[bytes]) -> None:
+    """Write a draft and then rename it, so that a lost or repeated task shows no partial file."""
+    draft = f"{edition}/{DRAFTS}/{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
         for chunk in chunks:
             stream.write(chunk)
-    store.move(draft, f"{folder}/{name}")
+    store.move(draft, target)

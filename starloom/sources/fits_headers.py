@@ -58,34 +58,8 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     reason why the header cannot place its image on the sky, or null. Of a repeated keyword the last
     card counts, and a value that is absent or unreadable is null.
     """
-    wanted = ", ".join(f"'{keyword}'" for keyword in KEYWORDS)
-    defaults = ", ".join(f"{value}D" for value in MATRIX_DEFAULTS.values())
-    missing = " ".join(
-        f"WHEN {_entry('_cards', name + '1')} IS NULL OR {_entry('_cards', name + '2')} IS NULL THEN 'no_{name.lower()}'"
-        for name in ("CTYPE", "CRVAL", "CRPIX")
-    )
-    indexed = pin(
-        _with_header_text(files, content),
-        _last_first=f"reverse({_cards()})",
-        last_first="_last_first",
-        keywords=f"transform(_last_first, card -> {_keyword('card')})",
-        data_offset=f"ceil((length(nullif(header, '')) + {CARD_BYTES}) / {BLOCK_BYTES}) * {BLOCK_BYTES}",
-    )
-    # The first three lists follow KEYWORDS: the card that counts, its value, and that value as a number.
-    listed = pin(
-        indexed,
-        _cards=f"transform(array({wanted}), keyword -> get(last_first, int(array_position(keywords, keyword)) - 1))",
-        _texts=f"transform(_cards, card -> if(card IS NULL, NULL, {_value('card')}))",
-        _numbers=f"transform(_texts, text -> {_number('text')})",
-        _factors=f"transform(array({defaults}), (assumed, i) -> if(_cards[i] IS NULL, assumed, _numbers[i]))",
-        texts="_texts",
-        numbers="_numbers",
-        wholes="transform(_numbers, number -> if(number % 1 = 0, try_cast(number AS int), NULL))",
-        matrix=f"if(exists(slice(_cards, 1, {len(CD_DEFAULTS)}), card -> card IS NOT NULL), _factors, {_scaled_pc()})",
-        absence=f"CASE WHEN data_offset IS NULL THEN 'no_header' {missing} END",
-    )
     return define(
-        listed,
+        _with_value_lists(_with_header_text(files, content)),
         **{name: _entry("wholes", name.upper()) for name in WHOLE_COLUMNS},
         **{name: _entry("numbers", name.upper()) for name in NUMBER_COLUMNS},
         **{name: f"trim({_entry('texts', keyword)})" for name, keyword in TEXT_KEYWORDS.items()},
@@ -94,7 +68,7 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
         bzero=f"coalesce({_entry('numbers', 'BZERO')}, 0)",
         is_tan=IS_TAN,
         wcs_fault=f"coalesce(absence, if({SOUND_WCS}, NULL, 'bad_wcs'))",
-    ).drop("header", "last_first", "keywords", "texts", "numbers", "wholes", "matrix", "absence")
+    ).drop("texts", "numbers", "wholes", "matrix", "absence")
 
 
 def checked_images(files: DataFrame) -> DataFrame:
@@ -119,6 +93,39 @@ def _with_header_text(files: DataFrame, content: str) -> DataFrame:
     return pin(files, header=text)
 
 
+def _with_value_lists(headers: DataFrame) -> DataFrame:
+    """Replace `header` by lists of its values in the order of `KEYWORDS`: as texts, numbers and wholes.
+
+    Also adds the matrix, the data_offset, and `absence`: the fault of a missing header or WCS card.
+    """
+    cards = pin(
+        headers,
+        _last_first=f"reverse({_cards()})",
+        last_first="_last_first",
+        keywords=f"transform(_last_first, card -> {_keyword('card')})",
+        data_offset=f"ceil((length(nullif(header, '')) + {CARD_BYTES}) / {BLOCK_BYTES}) * {BLOCK_BYTES}",
+    )
+    wanted = ", ".join(f"'{keyword}'" for keyword in KEYWORDS)
+    defaults = ", ".join(f"{value}D" for value in MATRIX_DEFAULTS.values())
+    missing = " ".join(
+        f"WHEN {_entry('_cards', name + axis)} IS NULL THEN 'no_{name.lower()}'"
+        for name in ("CTYPE", "CRVAL", "CRPIX")
+        for axis in "12"
+    )
+    return pin(
+        cards,
+        _cards=f"transform(array({wanted}), keyword -> get(last_first, int(array_position(keywords, keyword)) - 1))",
+        _texts=f"transform(_cards, card -> if(card IS NULL, NULL, {_value('card')}))",
+        _numbers=f"transform(_texts, text -> {_number('text')})",
+        _factors=f"transform(array({defaults}), (assumed, i) -> if(_cards[i] IS NULL, assumed, _numbers[i]))",
+        texts="_texts",
+        numbers="_numbers",
+        wholes="transform(_numbers, number -> if(number % 1 = 0, try_cast(number AS int), NULL))",
+        matrix=f"if(exists(slice(_cards, 1, {len(CD_DEFAULTS)}), card -> card IS NOT NULL), _factors, {_scaled_pc()})",
+        absence=f"CASE WHEN data_offset IS NULL THEN 'no_header' {missing} END",
+    ).drop("header", "last_first", "keywords")
+
+
 def _cards() -> Sql:
     return f"regexp_extract_all(header, '(?s).{{{CARD_BYTES}}}', 0)"
 

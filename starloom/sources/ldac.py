@@ -18,6 +18,7 @@ from starloom.sources.tables import EXTRACTOR_FIELDS, FLAG_COLUMNS, MEASURE_COLU
 
 HEADER_TABLE = "LDAC_IMHEAD"
 OBJECTS_TABLE = "LDAC_OBJECTS"
+ROWS_PER_BATCH = 20_000
 
 # TFORM letters of the FITS standard: the numeric types, and the bits that one element of any type takes.
 NUMBER_TYPES = {"B": "u1", "I": ">i2", "J": ">i4", "K": ">i8", "E": ">f4", "D": ">f8"}
@@ -42,15 +43,16 @@ def read_objects(files: DataFrame, fields: str = EXTRACTOR_FIELDS) -> DataFrame:
         for batch in batches:
             catalogs = (_parse(content.as_py(), wanted.names) for content in batch["content"])
             tables = {index: catalog.objects for index, catalog in enumerate(catalogs) if catalog}
-            if tables:
-                sizes = [len(table) for table in tables.values()]
-                yield pa.record_batch(
-                    {
-                        "path": batch["path"].take(np.repeat(list(tables), sizes)),
-                        "row_no": np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes]),
-                        **{field.name: _column(list(tables.values()), field) for field in wanted},
-                    }
-                )
+            if not tables:
+                continue
+            sizes = [len(table) for table in tables.values()]
+            file_index = np.repeat(list(tables), sizes)
+            row_no = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
+            columns = [row_no, *(_column(list(tables.values()), field) for field in wanted)]
+            for start in range(0, len(row_no), ROWS_PER_BATCH):
+                part = slice(start, start + ROWS_PER_BATCH)
+                arrays = [batch["path"].take(file_index[part]), *(column[part] for column in columns)]
+                yield pa.record_batch(arrays, ["path", "row_no", *wanted.names])
 
     return files.select("path", "content").mapInArrow(decode, f"path string, row_no int, {fields}")
 

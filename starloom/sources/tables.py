@@ -47,7 +47,8 @@ SCHEMAS = {
         cd1_1 double, cd1_2 double, cd2_1 double, cd2_2 double,
         band string, qrunid string, exptime double, airmass double, photflag boolean, observed_at timestamp,
         remarks string""",
-    "detections": f"detection_id bigint, exposure_id bigint, {EXTRACTOR_FIELDS}, extracted_at timestamp, is_artifact int",
+    "detections": f"""
+        detection_id bigint, exposure_id bigint, {EXTRACTOR_FIELDS}, extracted_at timestamp, is_artifact int""",
     "source_profiles": "profile_id bigint, iso_areas array<int>, peak_ratio double, seeing double, is_star int",
     "image_files": BINARY_FILES,
     "catalog_files": BINARY_FILES,

@@ -23,7 +23,8 @@ class DetectionRates(StreamJob):
     """Per hour of extraction: how many detections came out, and how many are strong or saturated."""
 
     inputs = ("detections",)
-    result_fields = "window_start timestamp, n_detections bigint, n_selected bigint, n_high_sn bigint, n_saturated bigint"
+    result_fields = """window_start timestamp, n_detections bigint, n_selected bigint,
+                       n_high_sn bigint, n_saturated bigint"""
     result_key = ("window_start",)
     output_mode = "update"
 

@@ -17,11 +17,14 @@ DETECTIONS_PER_HOUR = f"""
 
 VISITS_PER_FIELD = """
     WITH gaps AS (
-        SELECT *, epoch_us(observed_at) - lag(epoch_us(observed_at)) OVER (PARTITION BY field_id ORDER BY observed_at) AS gap
+        SELECT *,
+            epoch_us(observed_at) - lag(epoch_us(observed_at)) OVER (PARTITION BY field_id ORDER BY observed_at) AS gap
         FROM exposures WHERE observed_at IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY field_id ORDER BY observed_at) AS visit FROM gaps)
-    SELECT field_id, min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at, count(*) AS n_exposures,
+        SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY field_id ORDER BY observed_at) AS visit
+        FROM gaps)
+    SELECT field_id, min(observed_at) AS first_observed_at, max(observed_at) AS last_observed_at,
+        count(*) AS n_exposures,
         coalesce(sum(exptime) FILTER (isfinite(exptime) AND exptime > 0), 0) AS total_exptime
     FROM numbered GROUP BY field_id, visit"""
 

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -46,3 +48,15 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def start(spark):
+    """Begin a query in the background, once, in a session of its own. Planning uses one core, so several fit."""
+
+    def run(query, folder):
+        return query(spark.newSession(), folder).toArrow().to_pylist()
+
+    pool = ThreadPoolExecutor(4)
+    yield cache(lambda query, folder: pool.submit(run, query, folder))
+    pool.shutdown(cancel_futures=True)

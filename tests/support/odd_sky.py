@@ -340,19 +340,28 @@ def _catalogs(rng, stars):
 
 
 STAR_LISTS = {
-    "mixed.csv": "1,2,3,4,5,6,7,8\r\n 10.5\t,-2e1,+.5,4.,2015.5,0,7,8\r1,2,3,4,5,6,7\n\n1,2,3,4,5,6,7,8,\n1,2,3,4,5,6,7,8,9\n"
-    '1,2,3,4,5,6,7,8,x\n"1",2,3,4,5,6,7,8\n1,−2,3,4,5,6,7,8\n1,2,3,4,5,NaN,7,8\n1,2,3,4,5,6d,7,8\n400,2,3,4,5,-6,7,8',
+    "mixed.csv": (
+        "1,2,3,4,5,6,7,8\r\n 10.5\t,-2e1,+.5,4.,2015.5,0,7,8\r1,2,3,4,5,6,7\n\n1,2,3,4,5,6,7,8,\n"
+        '1,2,3,4,5,6,7,8,9\n1,2,3,4,5,6,7,8,x\n"1",2,3,4,5,6,7,8\n1,−2,3,4,5,6,7,8\n1,2,3,4,5,NaN,7,8\n'
+        "1,2,3,4,5,6d,7,8\n400,2,3,4,5,-6,7,8"
+    ),
     "repeats #2.csv": "ra,dec\n" + "1,2,3,4,5,6,7,8\n" * 3,
     "header only.csv": "ra,dec\n",
     "empty.csv": "",
 }
 DETECTION_LISTS = {
-    "mixed.txt": "# é\r\n1 2 3 4 5\r  -1.5   2e3 .3 4. +5  \n\n # indented\n1 2 3 4\n1 2 3 4 5 6\n1 2 3 4 5 x\n1\t2 3 4 5\n1 2 3 4 5",
+    "mixed.txt": (
+        "# é\r\n1 2 3 4 5\r  -1.5   2e3 .3 4. +5  \n\n # indented\n"
+        "1 2 3 4\n1 2 3 4 5 6\n1 2 3 4 5 x\n1\t2 3 4 5\n1 2 3 4 5"
+    ),
     "stars.txt": "1 2 *** 4 5\n1 2 3 4 5\n\n",
     "comments.txt": "# nothing\n",
     "empty.txt": "",
 }
-SOLUTION = "CRVAL1  = 1.5E+01 / World 1\nCRVAL2=-8.25/World\r\nASTRRMS1= 2e-5 / Astrom.\rASTRRMS2=  .00003 / Astrometric\nEND\n"
+SOLUTION = (
+    "CRVAL1  = 1.5E+01 / World 1\nCRVAL2=-8.25/World\r\n"
+    "ASTRRMS1= 2e-5 / Astrom.\rASTRRMS2=  .00003 / Astrometric\nEND\n"
+)
 HEADS = {
     "e0.head": SOLUTION,
     "e1.head": SOLUTION

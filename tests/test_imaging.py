@@ -9,6 +9,7 @@ import pytest
 from starloom.imaging import background, centroids, cleaning, deblending, photometry, pixels, segmentation
 from starloom.imaging.strips import STRIP_PIXELS, cut_strips
 from starloom.jobs.publish import publish_coadd
+from starloom.plans.lineage import checkpoint
 from starloom.sources.fits_headers import valid_images
 from starloom.sources.queries import image_files
 from starloom.sources.tables import BINARY_FILES, read_table, table_path
@@ -18,9 +19,9 @@ from tests.support.extraction import AROUND, images_of
 from tests.support.solving import star_positions
 
 
-@pytest.fixture(params=[STRIP_PIXELS, 1], ids=["whole", "thin_strips"])
+@pytest.fixture(scope="module", params=[STRIP_PIXELS, 1], ids=["whole", "thin_strips"])
 def strips(request, spark, data_dir):
-    return cut_strips(valid_images(image_files(spark, data_dir)), request.param)
+    return checkpoint(cut_strips(valid_images(image_files(spark, data_dir)), request.param))
 
 
 @pytest.fixture
@@ -127,7 +128,7 @@ def test_positions_fluxes_and_shapes(strips, sources):
 
 def test_windowed_centroids(strips, sources):
     expected = [source.key | dict(zip(("xwin", "ywin"), source.windowed())) for source in sources]
-    refined = centroids.windowed_centroids(segmentation.detect_sources(strips, with_pixels=True))
+    refined = centroids.windowed_centroids(strips)
     assert_same_rows(refined, expected, "path source_no")
 
 
@@ -142,7 +143,7 @@ def test_deblending(strips, sources):
             source.key | dict(peak_x=x + 1, peak_y=y + 1, n_pixels=len(own), flux=sum(own))
             for (y, x), own in shares.items()
         ]
-    parts = deblending.deblend(segmentation.detect_sources(strips, with_pixels=True))
+    parts = deblending.deblend(strips)
     assert_same_rows(parts, expected, "path source_no peak_x peak_y")
 
 
@@ -187,7 +188,7 @@ def test_coadd(spark, data_dir, images, tmp_path):
 
 
 def test_cleaning_loses_no_pixel_and_no_flux(strips, sources):
-    cleaned = rows_of(cleaning.clean_sources(segmentation.detect_sources(strips, with_pixels=True)))
+    cleaned = rows_of(cleaning.clean_sources(strips))
     assert sum(row["n_merged"] + 1 for row in cleaned) == len(sources)
     assert sum(row["n_pixels"] for row in cleaned) == sum(len(source.pixels) for source in sources)
     assert sum(row["flux"] for row in cleaned) == pytest.approx(sum(source.flux for source in sources))
@@ -199,9 +200,7 @@ def test_cleaning_takes_only_what_the_wings_explain(spark):
     bright, on_wing, real_neighbour, far_away = (20, 20, 30000), (30, 20, 5.5), (20, 33, 300), (55, 55, 5.5)
     light = sum(odd_sky.blob(size, *source) for source in (bright, on_wing, real_neighbour, far_away))
     files = odd_sky.file_rows("images", {"wings.fits": odd_sky.image(odd_sky.frame(10, 10, size), ripple + light)})
-    detected = segmentation.detect_sources(
-        cut_strips(valid_images(spark.createDataFrame(files, BINARY_FILES))), with_pixels=True
-    )
-    assert detected.count() == 4
-    survivors = {(round(row.x), round(row.y)): row.n_merged for row in cleaning.clean_sources(detected).collect()}
+    strips = cut_strips(valid_images(spark.createDataFrame(files, BINARY_FILES)))
+    assert segmentation.detect_sources(strips).count() == 4
+    survivors = {(round(row.x), round(row.y)): row.n_merged for row in cleaning.clean_sources(strips).collect()}
     assert survivors == {bright[:2]: 1, real_neighbour[:2]: 0, far_away[:2]: 0}
