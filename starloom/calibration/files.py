@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.calibration.frames import frame_discs
-from starloom.calibration.matching import MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, solve_pointing
+from starloom.calibration.frames import frame_discs, usable
+from starloom.calibration.matching import MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, locate, solve_pointing
 from starloom.catalog.layout import SkyLayout
 from starloom.functions.numbers import finite, positive
 from starloom.functions.paths import IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, stem
@@ -11,6 +11,7 @@ from starloom.functions.wcs import WCS_COLUMNS, with_sky_disc
 from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.strips import cut_strips
 from starloom.operators.cones import DISC_COLUMNS
+from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define
 from starloom.sources.fits_headers import checked_images
@@ -67,4 +68,5 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
-    return solve_pointing(frames, detections.where(STRONG), found.stars, define(found.members, n_points="1"), "path")
+    located = locate(detections.where(STRONG), broadcast_if_small(usable(frames)), "path")
+    return solve_pointing(frames, located, found.stars, define(found.members, n_points="1"), "path")

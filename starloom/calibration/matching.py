@@ -74,15 +74,15 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
 
 
 def solve_pointing(
-    frames: DataFrame, detections: DataFrame, stars: DataFrame, references: DataFrame, key: str
+    frames: DataFrame, located: DataFrame, stars: DataFrame, references: DataFrame, key: str
 ) -> DataFrame:
-    """Every checked frame with its `SOLUTION_COLUMNS`, from its strong detections.
+    """Every checked frame with its `SOLUTION_COLUMNS`, from its strong, `located` detections.
 
     The pointing is moved by the mean residual of the frame's pairs, and the scatter is what remains.
     `references` pairs the frames with their reference stars, n_points to a row, and is only counted.
     """
     counts = summarise(references, [key], n_reference="sum(n_points)")
-    residuals = summarise(match_stars(locate(detections, frames, key), stars, key), [key], **RESIDUAL_SUMMARY)
+    residuals = summarise(match_stars(located, stars, key), [key], **RESIDUAL_SUMMARY)
     solved = with_position(frames.join(counts, key, "left").join(residuals, key, "left"), "shift_u", "shift_v")
     return solved.selectExpr(
         *(name for name in frames.columns if name not in SOLUTION_COLUMNS),

@@ -45,15 +45,10 @@ class Observations:
         """Every exposure with its sky disc and fault."""
         return checked_frames(self.exposures)
 
-    @cached_property
-    def strong(self) -> DataFrame:
-        """What calibration needs of the detections that are strong enough for it."""
-        return strong_detections(self.detections.select(*DETECTION_COLUMNS))
-
     @cached_property
     def selected(self) -> DataFrame:
         """The strong detections that have a place on the sky. Repeated rows are still among them."""
-        return locate(self.strong, self.frames, KEY)
+        return locate(strong_detections(self.detections.select(*DETECTION_COLUMNS)), self.frames, KEY)
 
     @cached_property
     def references(self) -> DataFrame:
@@ -79,7 +74,7 @@ class Observations:
     def solved_frames(self) -> DataFrame:
         """Every frame with its pointing solution, or the reason for having none."""
         references = cone_join(frame_discs(self.frames, KEY), sites(self.stars))
-        return solve_pointing(self.frames, self.strong, self.stars, references, KEY)
+        return solve_pointing(self.frames, self.selected, self.stars, references, KEY)
 
     @cached_property
     def solutions(self) -> DataFrame:

@@ -76,8 +76,8 @@ def region_partitions(regions: DataFrame, ranges: DataFrame) -> DataFrame:
 def partition_demand(regions: DataFrame, ranges: DataFrame) -> DataFrame:
     """The partitions that some region needs, with the number of regions on each and their own number."""
     needs = range_join(disc_cover(search_discs(regions)), ranges)
-    demand = summarise(needs, ["pid", "first_hid", "last_hid"], n_regions="count(DISTINCT path)")
-    return demand.withColumn("n_needed", summarise(demand, [], n_needed="count(n_regions)").scalar())
+    demand = checkpoint(summarise(needs, ["pid", "first_hid", "last_hid"], n_regions="count(DISTINCT path)"))
+    return define(demand, n_needed=f"{demand.count()}L")
 
 
 def overlaps(regions: DataFrame, stars: DataFrame) -> DataFrame:

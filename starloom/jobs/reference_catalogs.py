@@ -6,7 +6,7 @@ from starloom.catalog.regions import search_discs
 from starloom.catalog.stars import calibration_form
 from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, base_name, with_named_region
 from starloom.operators.cones import DISC_COLUMNS, cone_join
-from starloom.plans.joins import shuffled
+from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 from starloom.sinks.ldac import REFERENCE_TABLE, spark_fields, write_catalogs
@@ -40,7 +40,7 @@ def pair_catalogs_with_references(
     columns = (
         "path", f"stem || '{IMAGE_SUFFIX}' AS image", "name AS reference_file", "n_rows AS n_reference", "content"
     )
-    return shuffled(files).join(index, "path").selectExpr(*columns)
+    return files.join(broadcast_if_small(index), "path").selectExpr(*columns)
 
 
 def convert_star_lists(spark: SparkSession, csv_folder: str, catalog_folder: str, bad_lines_path: str) -> DataFrame:
@@ -55,7 +55,7 @@ def read_reference_catalogs(index: DataFrame, catalog_folder: str) -> DataFrame:
     stored = read_objects(read_files(index.sparkSession, catalog_folder, CATALOG_SUFFIX), spark_fields(REFERENCE_TABLE))
     values = (f"if(isnan({name}), NULL, {name}) AS {name}" for name in stored.columns[2:])
     rows = stored.selectExpr(f"{base_name()} AS name", "row_no", *values)
-    return rows.join(index, "name").select(*stored.columns)
+    return rows.join(broadcast_if_small(index), "name").select(*stored.columns)
 
 
 def _publish_discs(discs: DataFrame, stars_path: str, catalog_folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def _publish_discs(discs: DataFrame, stars_path: str, catalog_folder: str) -> Da
 
 
 def _publish(objects: DataFrame, order: str, catalog_folder: str) -> DataFrame:
-    index = define(summarise(objects, ["path"], n_rows="count(*)"), name=FILE_NAME)
+    index = checkpoint(define(summarise(objects, ["path"], n_rows="count(*)"), name=FILE_NAME))
     files = define(index, image_header=f"binary(rpad('END', {CARD_BYTES}))")
     write_catalogs(files, objects, order, REFERENCE_TABLE, catalog_folder)
     return index

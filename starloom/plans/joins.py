@@ -19,9 +19,10 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(side: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a side of narrow rows if it was counted to have few of them; shuffle it otherwise."""
-    return side.hint("broadcast") if n_rows <= MAX_BROADCAST_ROWS else shuffled(side)
+def broadcast_if_small(side: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Broadcast a side of narrow rows if it has few of them, else shuffle it. Without `n_rows` they are counted."""
+    few = (side.count() if n_rows is None else n_rows) <= MAX_BROADCAST_ROWS
+    return side.hint("broadcast") if few else shuffled(side)
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

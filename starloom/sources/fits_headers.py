@@ -58,7 +58,7 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     reason why the header cannot place its image on the sky, or null. Of a repeated keyword the last
     card counts, and a value that is absent or unreadable is null.
     """
-    return define(
+    typed = define(
         _with_value_lists(_with_header_text(files, content)),
         **{name: _entry("wholes", name.upper()) for name in WHOLE_COLUMNS},
         **{name: _entry("numbers", name.upper()) for name in NUMBER_COLUMNS},
@@ -66,16 +66,16 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
         **{name: _entry("matrix", name.upper()) for name in MATRIX_COLUMNS},
         bscale=f"coalesce({_entry('numbers', 'BSCALE')}, 1)",
         bzero=f"coalesce({_entry('numbers', 'BZERO')}, 0)",
-        is_tan=IS_TAN,
-        wcs_fault=f"coalesce(absence, if({SOUND_WCS}, NULL, 'bad_wcs'))",
-    ).drop("texts", "numbers", "wholes", "matrix", "absence")
+    )
+    judged = pin(typed, is_tan=IS_TAN, wcs_fault=f"coalesce(absence, if({SOUND_WCS}, NULL, 'bad_wcs'))")
+    return judged.drop("texts", "numbers", "wholes", "matrix", "absence")
 
 
 def checked_images(files: DataFrame) -> DataFrame:
     """Image files with their typed header and `fault`: the first reason to reject the image, or null."""
     sound_data = f"""naxis = 2 AND naxis1 > 0 AND naxis2 > 0 AND bitpix IN ({", ".join(map(str, PIXEL_TYPES))})
                      AND length(content) - data_offset >= abs(double(bitpix)) / 8 * naxis1 * naxis2"""
-    return define(with_header(files), fault=f"coalesce(wcs_fault, if({sound_data}, NULL, 'bad_data'))")
+    return pin(with_header(files), fault=f"coalesce(wcs_fault, if({sound_data}, NULL, 'bad_data'))")
 
 
 def valid_images(files: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ from starloom.sources.tables import SCHEMAS, read_table
 
 N_DELIVERIES = 3
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STREAM_SETTINGS = {
     # Telling a late repeat from a new row takes every key ever seen, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join keeps one store per partition in this format, and four in the default one.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Sessions are merged before the shuffle too, so that one busy key does not send all its rows to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -55,17 +57,15 @@ class StreamJob(ABC):
 
     def start(self, files_per_batch: int | None = None, **trigger: bool | str) -> StreamingQuery:
         """Start or restart the job. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
-        arrivals = [
-            self.spark.readStream.load(
-                f"{self.inbox}/{name}", "parquet", SCHEMAS[name], **_limit_option(files_per_batch)
-            )
-            for name in self.inputs
-        ]
+        reader = self.spark.readStream
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        arrivals = [reader.schema(SCHEMAS[name]).parquet(f"{self.inbox}/{name}") for name in self.inputs]
         writer = self.stream(*arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        if trigger:
+            writer = writer.trigger(**trigger)
         # State partitions are fixed at the first start and each costs files per batch: one per core is enough.
-        partitions = {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}
-        with settings(self.spark, STREAM_SETTINGS | partitions):
-            writer = writer.trigger(**trigger) if trigger else writer
+        with settings(self.spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(task_slots(self.spark))}):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
@@ -73,7 +73,7 @@ class StreamJob(ABC):
         self.start(files_per_batch, availableNow=True).awaitTermination()
 
     def replay(self, data_dir: str, n_deliveries: int = N_DELIVERIES) -> DataFrame:
-        """Backfill from stored tables: deliver their rows in shuffled parts, and catch up after each part."""
+        """Run the job once over stored tables: deliver their rows in shuffled parts, and catch up after each."""
         for delivery in range(n_deliveries):
             due = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {n_deliveries}) = {delivery}"
             for name in self.inputs:
@@ -88,7 +88,3 @@ class StreamJob(ABC):
     def detach(self, batch: DataFrame) -> DataFrame:
         """Compute a batch once and bind it to the job's own session, where adaptive execution is on."""
         return self.spark.createDataFrame([], batch.schema).limit(0).union(checkpoint(batch))
-
-
-def _limit_option(files_per_batch: int | None) -> dict[str, int]:
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the tables of a data folder with a restart after every delivery."""
+"""The streaming jobs, replayed over the tables of a data folder with a restart after every delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 
