@@ -69,4 +69,4 @@ def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataF
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
     located = locate(detections.where(STRONG), broadcast_if_small(usable(frames)), "path")
-    return solve_pointing(frames, located, found.stars, define(found.members, n_points="1"), "path")
+    return solve_pointing(frames, located, found.nearby(), define(found.members(), n_points="1"), "path")

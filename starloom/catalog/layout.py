@@ -30,11 +30,19 @@ BOUNDS_SCHEMA = "pid int, first bigint, last bigint"
 
 @dataclass(frozen=True)
 class Search:
-    """The partitions that a set of discs touches, their stars, and the cone join of discs and stars."""
+    """The partitions that a set of discs touches, the stars stored in them, and the discs' cells."""
 
     pids: list[int]
-    stars: DataFrame
-    members: DataFrame
+    stored: DataFrame
+    cover: DataFrame
+
+    def nearby(self) -> DataFrame:
+        """The stars, once each, in the cells that some disc touches."""
+        return self.stored.join(self.cover, "hid", "left_semi")
+
+    def members(self) -> DataFrame:
+        """One row per disc and star inside it."""
+        return cover_join(self.cover, self.stored)
 
 
 @dataclass(frozen=True)
@@ -71,8 +79,7 @@ class SkyLayout:
         cells_by_pid = dict(range_join(cover, self.bounds(), "left").groupBy("pid").count().collect())
         pids = sorted(pid for pid in cells_by_pid if pid is not None)
         log.info("Reading %d partitions of %s: %s", len(pids), self.table_path, pids)
-        stars = self.stars(pids)
-        return Search(pids, stars, cover_join(broadcast_if_small(cover, sum(cells_by_pid.values())), stars))
+        return Search(pids, self.stars(pids), broadcast_if_small(cover, sum(cells_by_pid.values())))
 
     def refresh_bounds(self) -> None:
         """Derive the bounds from the stored stars."""

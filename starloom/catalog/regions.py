@@ -26,7 +26,7 @@ def search_discs(regions: DataFrame) -> DataFrame:
 
 def search_layout(regions: DataFrame, layout: SkyLayout) -> DataFrame:
     """Every star of every region, read from only those partitions of a layout that the regions touch."""
-    return layout.search(search_discs(regions)).members
+    return layout.search(search_discs(regions)).members()
 
 
 def match_counts(regions: DataFrame, stars: DataFrame) -> DataFrame:

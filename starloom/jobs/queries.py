@@ -23,6 +23,13 @@ def build_sky_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.stars_with_bounds()
 
 
+def partition_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bounds table of a newly stored layout, in order of pid."""
+    output = scratch_path(spark, "layout")
+    layout = build_layout(spark, table_path(data_dir, "stars"), f"{output}/stars", f"{output}/bounds")
+    return layout.bounds().orderBy("pid")
+
+
 def upsert_sky_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the catalogue revisions into a stored layout, and read it back with its bounds."""
     output = scratch_path(spark, "layout")

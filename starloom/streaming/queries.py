@@ -2,27 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.catalog.layout import scratch_layout
+from starloom.catalog.layout import SkyLayout, scratch_layout
 from starloom.plans.lineage import scratch_path
-from starloom.sources.tables import read_table, read_tables, table_path
+from starloom.sources.tables import read_table, table_path
 from starloom.streaming.monitoring import DetectionRates, ExtractionDelays, FieldVisits
 from starloom.streaming.solving import ConeCounts, ExposureShifts, ImageCalibration
 
 
 def stream_image_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solution of every image, calibrated as it arrives."""
-    layout = scratch_layout(spark, table_path(data_dir, "stars"))
-    return ImageCalibration(spark, *_folders(spark), layout).replay(data_dir)
+    return ImageCalibration(spark, *_folders(spark), _layout(spark, data_dir)).replay(data_dir)
 
 
 def stream_cone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every region request, given once as it arrives."""
-    return ConeCounts(spark, *_folders(spark), read_table(spark, data_dir, "stars")).replay(data_dir)
+    return ConeCounts(spark, *_folders(spark), _layout(spark, data_dir)).replay(data_dir)
 
 
 def stream_exposure_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pointing solution of each exposure, kept current while its detections arrive."""
-    return ExposureShifts(spark, *_folders(spark), *read_tables(spark, data_dir, "exposures", "stars")).replay(data_dir)
+    exposures = read_table(spark, data_dir, "exposures")
+    return ExposureShifts(spark, *_folders(spark), exposures, _layout(spark, data_dir)).replay(data_dir)
 
 
 def stream_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,10 @@ def stream_extraction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExtractionDelays(spark, *_folders(spark)).replay(data_dir)
 
 
+def _layout(spark: SparkSession, data_dir: str) -> SkyLayout:
+    return scratch_layout(spark, table_path(data_dir, "stars"))
+
+
 def _folders(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_path(spark, "stream")
     return f"{folder}/inbox", f"{folder}/output"

@@ -1,16 +1,19 @@
-"""Answering region requests and solving pointings as their inputs arrive."""
+"""Answering region requests and solving pointings as their inputs arrive.
+
+The stars come from a stored layout, of which each batch reads only the partitions that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.calibration.files import solve_images
-from starloom.calibration.matching import RESIDUAL_SUMMARY, SOLUTION_FIELDS, strong_detections
-from starloom.calibration.observations import DETECTION_COLUMNS, KEY, Observations
+from starloom.calibration.frames import checked_frames, frame_discs
+from starloom.calibration.matching import RESIDUAL_SUMMARY, SOLUTION_FIELDS, locate, match_stars, strong_detections
+from starloom.calibration.observations import DETECTION_COLUMNS, KEY
 from starloom.catalog.layout import SkyLayout
-from starloom.catalog.regions import VALID_REGION, search_discs
+from starloom.catalog.regions import VALID_REGION, search_layout
 from starloom.functions.numbers import finite
 from starloom.functions.paths import IMAGE_SUFFIX, has_suffix
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
-from starloom.operators.cones import cone_join, sites
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 from starloom.sources.tables import SCHEMAS
@@ -23,9 +26,9 @@ class ConeCounts(StreamJob):
     inputs = ("sky_regions",)
     result_fields = "path string, requested_at timestamp, n_stars bigint, brightest_id bigint"
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, stars: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output: str, layout: SkyLayout) -> None:
         super().__init__(spark, inbox, output)
-        self.stars = stars
+        self.layout = layout
         self.rejected = self.table("rejected", SCHEMAS["sky_regions"])
 
     def stream(self, requests: DataFrame) -> DataFrame:
@@ -35,8 +38,7 @@ class ConeCounts(StreamJob):
         requests = self.detach(batch)
         self.rejected.write(requests.where(f"NOT {VALID_REGION}"), batch_id)
         brightest = f"min(struct(phot_g_mean_mag, source_id)) FILTER (WHERE {finite('phot_g_mean_mag')})"
-        members = cone_join(search_discs(requests), sites(self.stars, brightest=brightest))
-        found = summarise(members, ["path"], n_stars="sum(n_points)", brightest="min(brightest)")
+        found = summarise(search_layout(requests, self.layout), ["path"], n_stars="count(*)", brightest=brightest)
         answers = requests.where(VALID_REGION).join(found, "path", "left")
         columns = ("path", "requested_at", "coalesce(n_stars, 0) AS n_stars", "brightest.source_id AS brightest_id")
         self.results.write(answers.selectExpr(*columns), batch_id)
@@ -54,15 +56,18 @@ class ExposureShifts(StreamJob):
                        astrrms1 double, astrrms2 double, last_extracted_at timestamp"""
     result_key = (KEY,)
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, exposures: DataFrame, stars: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output: str, exposures: DataFrame, layout: SkyLayout) -> None:
         super().__init__(spark, inbox, output)
-        self.exposures, self.stars = exposures, stars
+        self.exposures, self.layout = exposures, layout
 
     def stream(self, detections: DataFrame) -> DataFrame:
         return strong_detections(detections).select(*DETECTION_COLUMNS).dropDuplicates(["detection_id"])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = Observations(self.exposures, self.detach(batch), self.stars).pairs
+        detections = self.detach(batch)
+        frames = checkpoint(checked_frames(self.exposures.join(detections.select(KEY).distinct(), KEY)))
+        stars = self.layout.search(frame_discs(frames, KEY)).nearby()
+        pairs = match_stars(locate(detections, frames, KEY), stars, KEY)
         added = checkpoint(summarise(pairs, [KEY], **RESIDUAL_SUMMARY, last_extracted_at="max(extracted_at)"))
         parts = added.unionByName(self.results.read(before=batch_id, matching=added))
         self.results.write(_pooled(parts), batch_id)

@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.support.compare")
 def spark(tmp_path_factory):
     session = (
         session_builder("starloom tests")
-        .master("local[*]")
+        # A task may fail once, as it does when its executor is lost.
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

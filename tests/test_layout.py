@@ -11,7 +11,7 @@ from starloom.catalog.layout import build_layout
 from starloom.catalog.plain_sql import REGION_MEMBERS, STARS_IN_REGIONS
 from starloom.catalog.regions import search_layout
 from starloom.catalog.revisions import revise_layout
-from starloom.jobs.queries import build_sky_layout, upsert_sky_layout
+from starloom.jobs.queries import build_sky_layout, partition_bounds, upsert_sky_layout
 from starloom.sources.tables import REFERENCE_COLUMNS, SCHEMAS, read_table, table_path
 from tests.support import sky
 from tests.support.compare import assert_same_rows, columns, grouped, rows_of, sql_rows, table_rows, without
@@ -41,6 +41,13 @@ def test_layout_is_whole_ordered_and_balanced(spark, data_dir):
     assert max(loads.values()) <= 1.2 * len(stars) / n_ranges + max(Counter(row["hid"] for row in stored).values())
 
 
+def test_bounds_are_sorted_tight_and_hold_every_star(spark, data_dir):
+    pids, first, last = np.array(partition_bounds(spark, data_dir).collect()).T
+    cells = sky.cell(*columns(table_rows(data_dir, "stars"), "ra", "dec").T)
+    assert (np.diff(pids) > 0).all() and (first[1:] > last[:-1]).all() and np.isin([first, last], cells).all()
+    assert (first[last.searchsorted(cells)] <= cells).all()
+
+
 def test_revisions_are_merged(spark, data_dir):
     stars = {row["source_id"]: row for row in table_rows(data_dir, "stars")}
     for update in sorted(table_rows(data_dir, "star_updates"), key=lambda row: (row["issued_at"], row["update_id"])):

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 
 from starloom.catalog.layout import scratch_layout
-from starloom.sources.tables import SCHEMAS, read_table, read_tables, table_path
+from starloom.catalog.plain_sql import STAR_COUNTS_PER_REGION
+from starloom.sources.tables import SCHEMAS, read_table, table_path
 from starloom.streaming import plain_sql
 from starloom.streaming.monitoring import DetectionRates, ExtractionDelays, FieldVisits
 from starloom.streaming.solving import ConeCounts, ExposureShifts, ImageCalibration
@@ -14,9 +15,13 @@ from tests.support.odd_sky import START
 from tests.support.solving import image_solutions
 
 
+def fixed_input(spark, data_dir, name):
+    return scratch_layout(spark, table_path(data_dir, name)) if name == "stars" else read_table(spark, data_dir, name)
+
+
 def test_images_are_calibrated_as_they_arrive(spark, data_dir, tmp_path):
     job = ImageCalibration(
-        spark, f"{tmp_path}/in", f"{tmp_path}/out", scratch_layout(spark, table_path(data_dir, "stars"))
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", fixed_input(spark, data_dir, "stars")
     )
     expected = image_solutions(data_dir)
     assert_same_rows(job.replay(data_dir), expected, "image")
@@ -43,7 +48,7 @@ def test_a_crash_between_storing_and_committing_doubles_nothing(spark, odd_dir,
 
     for name in kind.inputs:
         read_table(spark, odd_dir, name).repartition(3).write.parquet(f"{tmp_path}/in/{name}")
-    arguments = (spark, f"{tmp_path}/in", f"{tmp_path}/out", *read_tables(spark, odd_dir, *fixed))
+    arguments = (spark, f"{tmp_path}/in", f"{tmp_path}/out", *(fixed_input(spark, odd_dir, name) for name in fixed))
     with pytest.raises(Exception, match="made-up crash"):
         Crashing(*arguments).catch_up(files_per_batch=1)
     restarted = kind(*arguments)
@@ -51,6 +56,13 @@ def test_a_crash_between_storing_and_committing_doubles_nothing(spark, odd_dir,
     assert_same_rows(restarted.result(), sql_rows(odd_dir, sql), key)
 
 
+def test_invalid_requests_are_set_aside_once(spark, odd_dir, tmp_path):
+    job = ConeCounts(spark, f"{tmp_path}/in", f"{tmp_path}/out", fixed_input(spark, odd_dir, "stars"))
+    job.replay(odd_dir, n_deliveries=2)
+    invalid = sql_rows(odd_dir, f"SELECT path FROM ({STAR_COUNTS_PER_REGION}) WHERE status = 'invalid'")
+    assert_same_rows(job.rejected.read().select("path"), invalid, "path")
+
+
 def test_a_late_exposure_joins_two_visits(spark, tmp_path):
     job = FieldVisits(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     for minutes, sizes in (((0, 60), [1, 1]), ((30,), [3])):
