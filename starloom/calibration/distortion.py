@@ -33,6 +33,7 @@ def fit_distortion(observations: Observations) -> DataFrame:
     """
     equations = _normal_equations(define(_instrument_pairs(observations), **DETECTOR_PLACE), "du", "dv")
     n = len(TERMS)
+    # The first term is the constant: its moment over n_pairs is the shift, and its row of gram sums each term.
     unshifted = f"transform(moments, (moment, i) -> moment - moments[i - i % {n}] / n_pairs * gram[i % {n}])"
     fits = _solve_per_instrument(equations.withColumn("moments", F.expr(unshifted)), n)
     rows = ", ".join(
@@ -117,6 +118,7 @@ def _normal_equations(pairs: DataFrame, u: Sql, v: Sql) -> DataFrame:
         moments=_sums([f"{_monomial(*term)} * {axis}" for axis in "uv" for term in TERMS]),
     )
     places = ", ".join(str(distinct.index(product)) for product in products)
+    # Pinned, or the list of sums would be built anew for every entry that is picked from it.
     return pin(pin(sums, totals="powers"), gram=f"transform(array({places}), place -> totals[place])")
 
 

@@ -13,7 +13,7 @@ from starloom.imaging.strips import cut_strips
 from starloom.operators.cones import DISC_COLUMNS
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import define
+from starloom.plans.steps import define, summarise
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import checked_catalogs, read_objects
 from starloom.sources.text import SOLUTION_CARDS, parse_solutions
@@ -68,5 +68,6 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
+    counts = summarise(found.members(), ["path"], n_points="count(*)")
     located = locate(detections.where(STRONG), broadcast_if_small(usable(frames)), "path")
-    return solve_pointing(frames, located, found.nearby(), define(found.members(), n_points="1"), "path")
+    return solve_pointing(frames, located, found.nearby(), counts, "path")

@@ -74,21 +74,20 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
 
 
 def solve_pointing(
-    frames: DataFrame, located: DataFrame, stars: DataFrame, references: DataFrame, key: str
+    frames: DataFrame, located: DataFrame, stars: DataFrame, counts: DataFrame, key: str
 ) -> DataFrame:
     """Every checked frame with its `SOLUTION_COLUMNS`, from its strong, `located` detections.
 
     The pointing is moved by the mean residual of the frame's pairs, and the scatter is what remains.
-    `references` pairs the frames with their reference stars, n_points to a row, and is only counted.
+    `counts` gives the number of reference stars, as n_points, for the frames that have any.
     """
-    counts = summarise(references, [key], n_reference="sum(n_points)")
     residuals = summarise(match_stars(located, stars, key), [key], **RESIDUAL_SUMMARY)
     solved = with_position(frames.join(counts, key, "left").join(residuals, key, "left"), "shift_u", "shift_v")
     return solved.selectExpr(
         *(name for name in frames.columns if name not in SOLUTION_COLUMNS),
-        """coalesce(fault, CASE WHEN n_reference IS NULL THEN 'no_reference'
+        """coalesce(fault, CASE WHEN n_points IS NULL THEN 'no_reference'
                                 WHEN n_matched IS NULL THEN 'no_match' ELSE 'ok' END) AS status""",
-        "coalesce(n_reference, 0) AS n_reference",
+        "coalesce(n_points, 0) AS n_reference",
         "coalesce(n_matched, 0) AS n_matched",
         f"coalesce(ra, {UNSOLVED}) AS crval1",
         f"coalesce(dec, {UNSOLVED}) AS crval2",

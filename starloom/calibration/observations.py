@@ -14,7 +14,7 @@ from starloom.calibration.matching import (
     strong_detections,
     with_star_plane,
 )
-from starloom.operators.cones import cone_join, sites
+from starloom.operators.cones import cone_counts, cone_join
 from starloom.plans.steps import Sql, define, first_row
 from starloom.sources.tables import read_tables
 
@@ -73,8 +73,8 @@ class Observations:
     @cached_property
     def solved_frames(self) -> DataFrame:
         """Every frame with its pointing solution, or the reason for having none."""
-        references = cone_join(frame_discs(self.frames, KEY), sites(self.stars))
-        return solve_pointing(self.frames, self.selected, self.stars, references, KEY)
+        counts = cone_counts(frame_discs(self.frames, KEY), self.stars, KEY)
+        return solve_pointing(self.frames, self.selected, self.stars, counts, KEY)
 
     @cached_property
     def solutions(self) -> DataFrame:

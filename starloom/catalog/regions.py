@@ -7,7 +7,7 @@ from starloom.functions.healpix import disc_cover, with_cell
 from starloom.functions.numbers import finite, positive
 from starloom.functions.photometry import within_mag_limits
 from starloom.functions.sphere import padded
-from starloom.operators.cones import DISC_COLUMNS, cone_join, sites
+from starloom.operators.cones import DISC_COLUMNS, cone_counts, cone_join
 from starloom.operators.nearest import nearest_join
 from starloom.operators.ranges import range_join
 from starloom.plans.joins import shuffled
@@ -31,14 +31,12 @@ def search_layout(regions: DataFrame, layout: SkyLayout) -> DataFrame:
 
 def match_counts(regions: DataFrame, stars: DataFrame) -> DataFrame:
     """Per region, valid or not: a status, its number of stars, and how many of them have a measured flux."""
-    places = sites(stars, n_measured=f"count_if({positive('phot_g_mean_flux')})")
-    members = cone_join(search_discs(regions), places)
-    counts = summarise(members, ["path"], n_stars="sum(n_points)", n_measured="sum(n_measured)")
+    counts = cone_counts(search_discs(regions), stars, "path", n_measured=positive("phot_g_mean_flux"))
     requests = regions.selectExpr("path", f"{VALID_REGION} AS valid").distinct()
     return requests.join(counts, "path", "left").selectExpr(
         "path",
-        "CASE WHEN NOT valid THEN 'invalid' WHEN n_stars IS NULL THEN 'no_reference' ELSE 'ok' END AS status",
-        "coalesce(n_stars, 0) AS n_stars",
+        "CASE WHEN NOT valid THEN 'invalid' WHEN n_points IS NULL THEN 'no_reference' ELSE 'ok' END AS status",
+        "coalesce(n_points, 0) AS n_stars",
         "coalesce(n_measured, 0) AS n_measured",
     )
 

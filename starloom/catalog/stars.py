@@ -12,7 +12,8 @@ from starloom.operators.cones import sites
 from starloom.operators.friends import friends_of_friends
 from starloom.operators.near import SEPARATION, near_join
 from starloom.operators.ranges import range_join
-from starloom.plans.joins import join_back
+from starloom.plans.joins import join_back, shuffled
+from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise, top_rows
 
 # The magnitude, and its error, that calibration programs read as "not measured".
@@ -80,7 +81,7 @@ def neighbours(stars: DataFrame, arcsec: float = 10) -> DataFrame:
     Stars at one position form a site and are searched as one, so a pile of copies makes no pairs.
     """
     lights = stars.selectExpr("source_id", "ra", "dec", f"coalesce({if_positive('phot_g_mean_flux')}, 0) AS flux")
-    places = sites(lights, first_id="min(source_id)", flux_here="sum(flux)")
+    places = checkpoint(sites(lights, first_id="min(source_id)", flux_here="sum(flux)"))
     others = places.toDF("near_ra", "near_dec", "n_there", "other_id", "flux_there")
     pairs = near_join(places.select("ra", "dec", "first_id"), others, arcsec, "first_id != other_id")
     around = summarise(
@@ -92,7 +93,7 @@ def neighbours(stars: DataFrame, arcsec: float = 10) -> DataFrame:
     )
     seconds = top_rows(lights, SITE, "source_id", 2, "place").where("place = 2")
     twins = seconds.selectExpr(*SITE, "source_id AS second_id")
-    return join_back(lights, places.join(around, SITE, "left").join(twins, SITE, "left"), SITE).selectExpr(
+    return join_back(shuffled(lights), places.join(around, SITE, "left").join(twins, SITE, "left"), SITE).selectExpr(
         "source_id",
         "n_points - 1 + coalesce(n_around, 0) AS n_neighbours",
         "CASE WHEN n_points = 1 THEN nearest.other_id WHEN source_id = first_id THEN second_id ELSE first_id END"

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.healpix import disc_cover, with_cell
+from starloom.functions.healpix import CELL_RADIUS_SCALE, LAYOUT_ORDER, disc_cover, with_cell
 from starloom.functions.sphere import great_circle_distance
 from starloom.functions.wcs import MIDPOINT, ON_FRAME, pixel_to_plane, pixel_to_sky, sky_to_pixel
 from starloom.plans.joins import shuffled
 from starloom.plans.steps import Sql, define, pin, summarise
 
+CELL_RADIUS = CELL_RADIUS_SCALE / 2**LAYOUT_ORDER
 DISC_COLUMNS = ("center_ra", "center_dec", "search_radius")
 CENTRE_DISTANCE = great_circle_distance("center_ra", "center_dec", "ra", "dec")
+INSIDE = f"abs(dec - center_dec) <= search_radius AND {CENTRE_DISTANCE} < search_radius"
 
 # Degrees by which a bounding disc is widened, so that rounding cannot lose a point on its rim.
 RIM_MARGIN = "1e-6"
@@ -27,8 +29,22 @@ def cone_join(discs: DataFrame, points: DataFrame) -> DataFrame:
 def cover_join(cover: DataFrame, points: DataFrame) -> DataFrame:
     """As `cone_join`, for discs that are already expanded to their cells. Points may bring their hid along."""
     placed = points if "hid" in points.columns else with_cell(points)
-    inside = f"abs(dec - center_dec) <= search_radius AND {CENTRE_DISTANCE} < search_radius"
-    return define(placed.join(cover, "hid").where(inside), distance=CENTRE_DISTANCE)
+    return define(placed.join(cover, "hid").where(INSIDE), distance=CENTRE_DISTANCE)
+
+
+def cone_counts(discs: DataFrame, points: DataFrame, key: str, **conditions: Sql) -> DataFrame:
+    """Per `key` of a disc that holds any: n_points, and how many of them meet each named condition.
+
+    A cell that lies wholly inside a disc contributes its counts as one row, however crowded it is.
+    Points are compared one by one only in the cells on a disc's rim.
+    """
+    on_rim = with_cell(sites(points, **{name: f"count_if({condition})" for name, condition in conditions.items()}))
+    totals = {name: f"sum({name})" for name in ("n_points", *conditions)}
+    whole_cells = define(summarise(on_rim, ["hid"], **totals), whole="true")
+    counts = define(on_rim, whole="false").unionByName(whole_cells, allowMissingColumns=True)
+    to_cell = great_circle_distance("center_ra", "center_dec", "cell_ra", "cell_dec")
+    cover = define(disc_cover(discs), whole=f"({to_cell} + {CELL_RADIUS}D < search_radius) IS TRUE")
+    return summarise(counts.join(shuffled(cover), ["hid", "whole"]).where(f"whole OR {INSIDE}"), [key], **totals)
 
 
 def sites(points: DataFrame, *keys: str, **measures: Sql) -> DataFrame:

@@ -1,6 +1,5 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 import pytest
 
@@ -51,13 +50,23 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session")
-def start(spark):
-    """Begin a query in the background, once, in a session of its own. Planning uses one core, so several fit."""
+@pytest.fixture(scope="module")
+def started_queries(request, spark):
+    """Run the queries of a module's selected tests side by side, each in its own session. Planning uses one core."""
 
     def run(query, folder):
         return query(spark.newSession(), folder).toArrow().to_pylist()
 
-    pool = ThreadPoolExecutor(4)
-    yield cache(lambda query, folder: pool.submit(run, query, folder))
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and (marker := test.get_closest_marker("runs")):
+            folder = request.getfixturevalue(test.callspec.params["data_dir"])
+            futures[test] = pool.submit(run, marker.kwargs["query"], folder)
+    yield futures
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries, data_dir):
+    """The rows that the query in the test's `runs` marker returns for `data_dir`."""
+    return started_queries[request.node].result()

@@ -3,14 +3,16 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from starloom.calibration import joint, queries
 from starloom.calibration.observations import Observations
 from starloom.calibration.plain_sql import MATCHED_PAIRS
 from starloom.jobs.queries import approx_sky_coverage
 from tests.support import sky
-from tests.support.compare import assert_same_rows, columns, grouped, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, columns, grouped, sql_rows
 from tests.support.fitting import clip, least_squares_offsets
 from tests.support.odd_sky import detection, frame, seen_on, star, write_table
 
@@ -36,16 +38,18 @@ def star_field(rng, ra, dec, n_stars, half_width, first_id=0):
     return [star(source_id, *place) for source_id, place in enumerate(places, first_id)]
 
 
-def test_clipped_shift(spark, data_dir):
+@pytest.mark.runs(query=queries.clipped_shift)
+def test_clipped_shift(result, data_dir):
     names = ("n_matched", "n_kept", "n_rounds", "shift_u", "shift_v", "rms")
     expected = [
         dict(exposure_id=exposure_id) | dict(zip(names, clip(columns(pairs, "du", "dv"))))
         for exposure_id, pairs in grouped(step(data_dir, "pairs"), "exposure_id").items()
     ]
-    assert_same_rows(queries.clipped_shift(spark, data_dir), expected, "exposure_id")
+    assert_same_rows(result, expected, "exposure_id")
 
 
-def test_linear_fit(spark, data_dir):
+@pytest.mark.runs(query=queries.fit_linear_wcs)
+def test_linear_fit(result, data_dir):
     expected = []
     for exposure_id, pairs in grouped(step(data_dir, "pairs WHERE is_best"), "exposure_id").items():
         design = np.c_[
@@ -64,12 +68,12 @@ def test_linear_fit(spark, data_dir):
             expected.append(
                 dict(zip("exposure_id n_pairs cd1_1 cd1_2 cd2_1 cd2_2 shift_u shift_v rms_u rms_v".split(), values))
             )
-    fits = queries.fit_linear_wcs(spark, data_dir)
-    in_arcsec = fits.withColumns({name: fits[name] * 3600 for name in fits.columns if name.startswith("cd")})
+    in_arcsec = [row | {name: 3600 * row[name] for name in row if name.startswith("cd")} for row in result]
     assert_same_rows(in_arcsec, expected, "exposure_id")
 
 
-def test_distortion_fit(spark, data_dir):
+@pytest.mark.runs(query=queries.fit_distortion)
+def test_distortion_fit(result, data_dir):
     powers = [(i, j) for i in range(4) for j in range(4 - i)]
     expected = []
     for (band, qrunid), pairs in grouped(
@@ -84,7 +88,7 @@ def test_distortion_fit(spark, data_dir):
                 expected.append(
                     dict(band=band, qrunid=qrunid, power_x=i, power_y=j, n_pairs=len(pairs), coef_u=u, coef_v=v)
                 )
-    assert_same_rows(queries.fit_distortion(spark, data_dir), expected, "band qrunid power_x power_y", tolerance=1e-7)
+    assert_same_rows(result, expected, "band qrunid power_x power_y", tolerance=1e-7)
 
 
 def test_pixels_on_one_line_give_no_fit(spark, tmp_path):
@@ -95,7 +99,8 @@ def test_pixels_on_one_line_give_no_fit(spark, tmp_path):
     assert queries.fit_linear_wcs(spark, folder).count() == queries.fit_distortion(spark, folder).count() == 0
 
 
-def test_relative_photometry(spark, data_dir):
+@pytest.mark.runs(query=queries.relative_photometry)
+def test_relative_photometry(result, data_dir):
     expected = []
     for band, pairs in grouped(step(data_dir, "pairs WHERE is_best AND band IS NOT NULL"), "band").items():
         by_exposure = grouped(pairs, "exposure_id")
@@ -116,10 +121,11 @@ def test_relative_photometry(spark, data_dir):
                 expected.append(
                     membership | dict(n_stars=len(by_exposure[exposure_id]), flux_scale=10 ** (-0.4 * offset))
                 )
-    assert_same_rows(queries.relative_photometry(spark, data_dir), expected, "exposure_id")
+    assert_same_rows(result, expected, "exposure_id")
 
 
-def test_coverage_depth(spark, data_dir):
+@pytest.mark.runs(query=queries.coverage_depth)
+def test_coverage_depth(result, data_dir):
     covering = defaultdict(list)
     for exposure in step(data_dir, "frames"):
         wcs, cells = sky.Wcs(exposure), sky.cells_near(
@@ -137,14 +143,15 @@ def test_coverage_depth(spark, data_dir):
         )
         for cell, rows in covering.items()
     ]
-    assert_same_rows(queries.coverage_depth(spark, data_dir), expected, "hid")
+    assert_same_rows(result, expected, "hid")
 
 
-def test_separation_quantiles_are_near_their_ranks(spark, data_dir):
+@pytest.mark.runs(query=queries.approx_separation_quantiles)
+def test_separation_quantiles_are_near_their_ranks(result, data_dir):
     groups = grouped(
         step(data_dir, "(SELECT coalesce(band, 'unknown') AS band, high_sn, separation FROM pairs)"), "band", "high_sn"
     )
-    estimates = rows_of(queries.approx_separation_quantiles(spark, data_dir))
+    estimates = result
     assert {
         (row["band"], row["high_sn"]): row["n_pairs"] for row in estimates
     } == {key: len(rows) for key, rows in groups.items()}
@@ -155,10 +162,11 @@ def test_separation_quantiles_are_near_their_ranks(spark, data_dir):
             assert (values <= row[name] + 1e-8).sum() >= (share - 0.005) * n - 1
 
 
-def test_sky_coverage_is_near_the_true_count(spark, data_dir):
+@pytest.mark.runs(query=approx_sky_coverage)
+def test_sky_coverage_is_near_the_true_count(result, data_dir):
     placed = step(data_dir, "(SELECT 'band' AS scope, coalesce(band, 'unknown') AS band, ra, dec FROM placed)")
     groups = grouped(placed, "scope", "band") | {("total", "all"): placed}
-    estimates = approx_sky_coverage(spark, data_dir).collect()
+    estimates = [Row(**row) for row in result]
     assert {
         (row.scope, row.band): row.n_detections for row in estimates
     } == {key: len(rows) for key, rows in groups.items()}
@@ -167,7 +175,8 @@ def test_sky_coverage_is_near_the_true_count(spark, data_dir):
         assert row.n_cells == pytest.approx(n_cells, rel=0.05, abs=2)
 
 
-def test_pattern_counts_are_exact_and_never_below_the_identity(spark, data_dir):
+@pytest.mark.runs(query=queries.match_patterns)
+def test_pattern_counts_are_exact_and_never_below_the_identity(result, data_dir):
     def in_plane(rows, u, v):
         return {key: 3600 * columns(own, u, v) @ [1, 1j] for key, own in grouped(rows, "exposure_id").items()}
 
@@ -177,7 +186,7 @@ def test_pattern_counts_are_exact_and_never_below_the_identity(spark, data_dir):
     detections, stars = in_plane(step(data_dir, "selected"), "u", "v"), in_plane(
         step(data_dir, "refs"), "star_u", "star_v"
     )
-    maps = queries.match_patterns(spark, data_dir).collect()
+    maps = [Row(**row) for row in result]
     sizes = {key: (len(own), len(stars.get(key, []))) for key, own in detections.items()}
     assert sorted((row.exposure_id, (row.n_detections, row.n_reference)) for row in maps) == sorted(
         (key, size) for key, size in sizes.items() if min(size) >= 10
@@ -244,8 +253,9 @@ def test_joint_fit_removes_distortion_and_recovers_the_pointing(spark, tmp_path,
         assert max(row.rms_catalog, row.rms_internal) < 0.04 and row.rms_before > 0.2
 
 
-def test_joint_fit_beats_the_plain_shift(spark, data_dir):
-    solutions = queries.joint_astrometry(spark, data_dir).toPandas()
+@pytest.mark.runs(query=queries.joint_astrometry)
+def test_joint_fit_beats_the_plain_shift(result, data_dir):
+    solutions = pd.DataFrame(result)
     assert sorted(solutions.exposure_id) == sorted(row["exposure_id"] for row in step(data_dir, "frames"))
     solved = solutions[solutions.status == "ok"]
     assert len(solved) > 0.8 * len(solutions)

@@ -25,7 +25,8 @@ def published(folder):
     return sorted(file for file in edition.iterdir() if file.is_file())
 
 
-def test_extracted_catalogs(spark, data_dir):
+@pytest.mark.runs(query=queries.extract_catalogs)
+def test_extracted_catalogs(result, data_dir):
     expected = []
     for image in images_of(data_dir):
         totals = [None] * 3
@@ -37,25 +38,26 @@ def test_extracted_catalogs(spark, data_dir):
         expected.append(
             dict(zip("stem center_ra center_dec radius n_sources total_flux mean_x mean_y".split(), values))
         )
-    assert_same_rows(queries.extract_catalogs(spark, data_dir), expected, "stem")
+    assert_same_rows(result, expected, "stem")
 
 
-def test_calibration_of_images(spark, data_dir):
-    assert_same_rows(
-        queries.calibrate_images(spark, data_dir), without(image_solutions(data_dir), "modified_at"), "image"
-    )
+@pytest.mark.runs(query=queries.calibrate_images)
+def test_calibration_of_images(result, data_dir):
+    assert_same_rows(result, without(image_solutions(data_dir), "modified_at"), "image")
 
 
-def test_calibration_of_catalogs(spark, data_dir):
+@pytest.mark.runs(query=queries.calibrate_catalogs)
+def test_calibration_of_catalogs(result, data_dir):
     expected = [solve_catalog(data_dir, file) for file in table_rows(data_dir, "catalog_files")]
-    assert_same_rows(queries.calibrate_catalogs(spark, data_dir), expected, "path")
+    assert_same_rows(result, expected, "path")
 
 
-def test_calibration_in_two_phases(spark, data_dir):
+@pytest.mark.runs(query=queries.extract_then_calibrate)
+def test_calibration_in_two_phases(result, data_dir):
     expected = [
         dict(image=base_name(image.path)) | solve_image(data_dir, image, "midpoint") for image in images_of(data_dir)
     ]
-    assert_same_rows(queries.extract_then_calibrate(spark, data_dir), expected, "image")
+    assert_same_rows(result, expected, "image")
 
 
 def test_calibration_of_a_loose_folder_reports_its_partitions(spark, odd_dir, tmp_path, caplog):

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from starloom.catalog import queries
 from starloom.catalog.layout import build_layout
@@ -33,22 +34,25 @@ def assert_sound_layout(stored, stars):
         previous = max(hids)
 
 
-def test_layout_is_whole_ordered_and_balanced(spark, data_dir):
-    stored, stars = rows_of(build_sky_layout(spark, data_dir)), table_rows(data_dir, "stars")
+@pytest.mark.runs(query=build_sky_layout)
+def test_layout_is_whole_ordered_and_balanced(result, data_dir):
+    stored, stars = result, table_rows(data_dir, "stars")
     assert_sound_layout(stored, stars)
     n_ranges, loads = min(1024, math.ceil(len(stars) / 500)), Counter(row["pid"] for row in stored)
     assert set(loads) <= set(range(n_ranges))
     assert max(loads.values()) <= 1.2 * len(stars) / n_ranges + max(Counter(row["hid"] for row in stored).values())
 
 
-def test_bounds_are_sorted_tight_and_hold_every_star(spark, data_dir):
-    pids, first, last = np.array(partition_bounds(spark, data_dir).collect()).T
+@pytest.mark.runs(query=partition_bounds)
+def test_bounds_are_sorted_tight_and_hold_every_star(result, data_dir):
+    pids, first, last = columns(result, "pid", "first_hid", "last_hid").T
     cells = sky.cell(*columns(table_rows(data_dir, "stars"), "ra", "dec").T)
     assert (np.diff(pids) > 0).all() and (first[1:] > last[:-1]).all() and np.isin([first, last], cells).all()
     assert (first[last.searchsorted(cells)] <= cells).all()
 
 
-def test_revisions_are_merged(spark, data_dir):
+@pytest.mark.runs(query=upsert_sky_layout)
+def test_revisions_are_merged(result, data_dir):
     stars = {row["source_id"]: row for row in table_rows(data_dir, "stars")}
     for update in sorted(table_rows(data_dir, "star_updates"), key=lambda row: (row["issued_at"], row["update_id"])):
         ra, dec = columns([update], "ra", "dec")[0]
@@ -56,7 +60,7 @@ def test_revisions_are_merged(spark, data_dir):
             stars.pop(update["source_id"], None)
         elif update["change_kind"] == "upsert" and 0 <= ra < 360 and abs(dec) <= 90:
             stars[update["source_id"]] = update
-    assert_sound_layout(rows_of(upsert_sky_layout(spark, data_dir)), list(stars.values()))
+    assert_sound_layout(result, list(stars.values()))
 
 
 def test_revisions_rewrite_only_what_changes(spark, tmp_path):
@@ -97,8 +101,9 @@ def test_search_opens_only_needed_partitions(spark, sample_dir, tmp_path):
     assert search_layout(spark.createDataFrame([], SCHEMAS["sky_regions"]), layout).count() == 0
 
 
-def test_covers_miss_no_cell_and_add_few(spark, data_dir):
-    covers = grouped(rows_of(queries.region_cell_cover(spark, data_dir)), "path")
+@pytest.mark.runs(query=queries.region_cell_cover)
+def test_covers_miss_no_cell_and_add_few(result, data_dir):
+    covers = grouped(result, "path")
     discs = sql_rows(data_dir, f"{REGION_MEMBERS} SELECT * FROM discs")
     assert covers.keys() == {disc["path"] for disc in discs}
     for disc in discs:
@@ -129,9 +134,10 @@ def test_partitions_follow_from_the_covers(spark, data_dir):
     assert_same_rows(queries.needed_partitions(spark, data_dir), expected, "pid")
 
 
-def test_range_cuts_are_near_their_quantiles(spark, data_dir):
+@pytest.mark.runs(query=queries.approx_range_cuts)
+def test_range_cuts_are_near_their_quantiles(result, data_dir):
     cells = np.sort(sky.cell(*columns(table_rows(data_dir, "stars"), "ra", "dec").T))
-    numbers, cuts = np.array(sorted(queries.approx_range_cuts(spark, data_dir).collect())).T
+    numbers, cuts = np.array(sorted((row["cut_no"], row["hid"]) for row in result)).T
     target, error = numbers * len(cells) / 1024, 1 + len(cells) / 10000
     assert numbers.tolist() == list(range(1, 1024))
     assert np.isin(cuts, cells).all() and (np.diff(cuts) >= 0).all()

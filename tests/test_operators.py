@@ -1,6 +1,7 @@
 """The distributed building blocks on inputs that force their large-scale paths."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from starloom.functions.healpix import with_cell
 from starloom.functions.sphere import great_circle_distance
 from starloom.operators.clipping import clipped_mean
 from starloom.operators.components import connected_components
-from starloom.operators.cones import cone_join, footprint_join
+from starloom.operators.cones import DISC_COLUMNS, cone_counts, cone_join, footprint_join
 from starloom.operators.friends import friends_of_friends
 from starloom.operators.medians import with_median_proxy
 from starloom.operators.nearest import nearest_join
@@ -65,18 +66,17 @@ def test_cells_equal_those_of_the_projection(spark, rng, order):
     assert cells.tolist() == sky.cell(ra, dec, order).tolist()
 
 
-def test_cone_join_with_large_discs(spark, rng):
-    ra, dec = all_sky(rng, 5000)
+def test_cone_join_and_counts_with_large_discs(spark, rng):
+    ra, dec = all_sky(rng, 100_000)
     discs = [(0, 0.0, 90.0, 20.0), (1, 359.0, -75.0, 31.0), (2, 45.0, 41.8, 12.0)]
-    pairs = cone_join(
-        spark.createDataFrame(discs, ["disc", "center_ra", "center_dec", "search_radius"]), point_frame(spark, ra, dec)
-    )
+    sides = spark.createDataFrame(discs, ["disc", *DISC_COLUMNS]), point_frame(spark, ra, dec)
     expected = [
         (disc, point)
         for disc, *centre, radius in discs
         for point in np.flatnonzero(sky.distance(*centre, ra, dec) < radius)
     ]
-    assert sorted(pairs.select("disc", "point").collect()) == expected
+    assert sorted(cone_join(*sides).select("disc", "point").collect()) == expected
+    assert dict(cone_counts(*sides, "disc").collect()) == Counter(disc for disc, _ in expected)
 
 
 def test_footprints_of_sheared_and_far_off_axis_frames(spark, rng):

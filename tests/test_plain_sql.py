@@ -61,14 +61,9 @@ CASES = [
 TOLERANCES = {calibration.proper_motions: 1e-5}
 
 
-@pytest.fixture(scope="module", autouse=True)
-def start_selected_queries(request, start):
-    for test in request.session.items:
-        if test.module is request.module:
-            start(test.callspec.params["query"], request.getfixturevalue(test.callspec.params["data_dir"]))
-
-
-@pytest.mark.parametrize(("query", "sql", "key"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_query_equals_plain_sql(start, data_dir, query, sql, key):
-    expected = sql_rows(data_dir, sql)
-    assert_same_rows(start(query, data_dir).result(), expected, key, TOLERANCES.get(query, 1e-8))
+@pytest.mark.parametrize(
+    ("query", "sql", "key"),
+    [pytest.param(*case, id=case[0].__name__, marks=pytest.mark.runs(query=case[0])) for case in CASES],
+)
+def test_query_equals_plain_sql(result, data_dir, query, sql, key):
+    assert_same_rows(result, sql_rows(data_dir, sql), key, TOLERANCES.get(query, 1e-8))
