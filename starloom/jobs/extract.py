@@ -14,7 +14,7 @@ from starloom.sources.files import read_files
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import read_objects
 
-SKIPPED_TABLE = "_skipped"
+SKIPPED_TABLE = "_reports/skipped"
 
 # A source as a catalogue row. The error ellipse of a centroid is the source's own, divided by its signal to noise.
 CATALOG_ROW = {
@@ -36,7 +36,7 @@ def extract_catalogs(spark: SparkSession, image_folder: str, catalog_folder: str
 
     The name carries the image's sky region and the file its header, so calibration needs the images no
     more. The new catalogues replace those of an earlier run. The files that were skipped are listed
-    with the reason in the table `_skipped` beside them, which is returned.
+    with the reason in the table `_reports/skipped` beside them, which is returned.
     """
     images = checked_images(read_files(spark, image_folder, IMAGE_SUFFIX))
     segmented = segment(cut_strips(define(images, image_header="substring(content, 1, int(data_offset))")))

@@ -74,8 +74,10 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
 def checked_images(files: DataFrame) -> DataFrame:
     """Image files with their typed header and `fault`: the first reason to reject the image, or null."""
     sound_data = f"""naxis = 2 AND naxis1 > 0 AND naxis2 > 0 AND bitpix IN ({", ".join(map(str, PIXEL_TYPES))})
-                     AND length(content) - data_offset >= abs(double(bitpix)) / 8 * naxis1 * naxis2"""
-    return pin(with_header(files), fault=f"coalesce(wcs_fault, if({sound_data}, NULL, 'bad_data'))")
+                     AND n_bytes - data_offset >= abs(double(bitpix)) / 8 * naxis1 * naxis2"""
+    # Measured first, so that a query of headers alone does not carry the pixels through every step.
+    sized = define(files, n_bytes="length(content)")
+    return pin(with_header(sized), fault=f"coalesce(wcs_fault, if({sound_data}, NULL, 'bad_data'))")
 
 
 def valid_images(files: DataFrame) -> DataFrame:
