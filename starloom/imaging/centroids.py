@@ -5,17 +5,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.segmentation import gather, source_fragments
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels
+from starloom.plans.lineage import stash
+from starloom.plans.steps import define, summarise
 
 WINDOW_STEPS = 16
+WINDOW_VARIANCE = "semi_major * semi_minor"
 
+KEY = ["path", "source_no"]
 
-def windowed_centroids(strips: DataFrame) -> DataFrame:
-    """Refine the position of every detected source. The window is as wide as the source."""
-    sources = gather(source_fragments(strips), pixels="pixels")
-    refine = F.arrow_udf(_refine, "xwin double, ywin double")
-    position = refine("pixels", "x", "y", F.expr("semi_major * semi_minor")).alias("position")
-    return sources.select("path", "source_no", position).select("path", "source_no", "position.*")
+
+def windowed_centroids(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """Refine the position of every detected source. The window is as wide as the source.
+
+    A source of up to `max_gathered` pixels takes all its steps in one task, a larger one a Spark job per step.
+    """
+    small, large = sources_with_pixels(strips, max_gathered)
+    position = F.arrow_udf(_refine, "xwin double, ywin double")("pixels", "x", "y", F.expr(WINDOW_VARIANCE))
+    refined = small.select(*KEY, position.alias("position")).select(*KEY, "position.*")
+    return refined if large is None else refined.union(_refine_across_tasks(large))
+
+
+def _refine_across_tasks(pixels: DataFrame) -> DataFrame:
+    window = f"exp(-(pow(pixel.x - xwin, 2) + pow(pixel.y - ywin, 2)) / (2 * {WINDOW_VARIANCE}))"
+    means = {
+        f"{axis}win": f"coalesce(try_divide(sum(windowed * pixel.{axis}), sum(windowed)), any_value({axis}win))"
+        for axis in "xy"
+    }
+    positions = stash(pixels.selectExpr(*KEY, "x AS xwin", "y AS ywin").distinct())
+    for _ in range(WINDOW_STEPS):
+        weighted = define(pixels.join(positions, KEY), windowed=f"greatest(pixel.signal, 0) * {window}")
+        positions = stash(summarise(weighted, KEY, **means))
+    return positions
 
 
 def _refine(pixels: pa.Array, start_x: pa.Array, start_y: pa.Array, window_variance: pa.Array) -> pa.Array:

@@ -1,33 +1,98 @@
 """Splitting blended sources by multiple thresholds (Bertin & Arnouts 1996, A&AS 117, 393)."""
 
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.segmentation import MIN_SOURCE_PIXELS, gather, source_fragments, touching_pairs
-from starloom.operators.components import unite
-from starloom.plans.steps import pin, summarise
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, MIN_SOURCE_PIXELS, sources_with_pixels, touching_pairs
+from starloom.operators.components import unite, with_component
+from starloom.operators.near import plane_join
+from starloom.plans.joins import join_back, shuffled
+from starloom.plans.lineage import stash
+from starloom.plans.steps import define, first_row, pin, summarise
 
 N_LEVELS = 32
 MIN_CONTRAST = 0.005
 
+# Pixels of a huge source first look for a peak this near, and then twice as far each time.
+FIRST_REACH = 16
+
+PART = ["path", "source_no", "peak_x", "peak_y"]
+
+
+def deblend(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """One row per part of each source that has several: its peak, and the pixels and flux nearest to that peak.
+
+    A branch is a set of touching pixels above one of the levels. The parts are the leaves: significant
+    branches that hold no significant branch of a higher level. A source of up to `max_gathered` pixels is
+    split in one task, a larger one by joins.
+    """
+    small, large = sources_with_pixels(strips, max_gathered)
+    assigned = _assign_in_tasks(small)
+    if large is not None:
+        pixels = large.select("path", "source_no", "source_id", "pixel_id", "pixel.*")
+        assigned = assigned.union(_assign_across_tasks(pixels, _leaves_across_tasks(pixels)))
+    return summarise(assigned, PART, n_pixels="count(*)", flux="sum(signal)")
 
-def deblend(strips: DataFrame) -> DataFrame:
-    """One row per part of each source that has several: its peak, and the pixels and flux nearest to that peak."""
-    sources = gather(source_fragments(strips), pixels="pixels")
-    find_peaks = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")
-    large = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
-    blends = pin(large.select("path", "source_no", "pixels", find_peaks("pixels").alias("leaves")), peaks="leaves")
-    pixels = blends.where("size(peaks) > 1").selectExpr("path", "source_no", "peaks", "inline(pixels)")
+
+def _assign_in_tasks(sources: DataFrame) -> DataFrame:
+    """The signal of each pixel of a blend, under the part that it goes to."""
+    leaves = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")("pixels").alias("leaves")
+    divisible = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
+    blends = pin(divisible.select("path", "source_no", "pixels", leaves), peaks="leaves").where("size(peaks) > 1")
+    pixels = blends.selectExpr("path", "source_no", "peaks", "inline(pixels)")
     nearest = """array_min(transform(peaks, peak ->
                      struct(pow(x - peak.peak_x, 2) + pow(y - peak.peak_y, 2), peak.peak_y, peak.peak_x)))"""
-    assigned = pixels.selectExpr("path", "source_no", "signal", f"inline(array({nearest}))")
-    return summarise(assigned, ["path", "source_no", "peak_x", "peak_y"], n_pixels="count(*)", flux="sum(signal)")
+    return pixels.selectExpr("path", "source_no", "signal", f"inline(array({nearest}))").select(*PART, "signal")
+
+
+def _leaves_across_tasks(pixels: DataFrame) -> DataFrame:
+    """The peaks (source_id, x, y) of all leaves. A pixel is a node of one graph once for every level below it."""
+    ranges = summarise(pixels, ["source_id"], lowest="min(excess)", highest="max(excess)", total="sum(excess)")
+    layers = define(
+        define(join_back(pixels, ranges, ["source_id"]), step=f"explode(sequence(1, {N_LEVELS - 1}))"),
+        height=f"excess - lowest * pow(highest / lowest, step / {N_LEVELS})",
+        node=f"pixel_id * {N_LEVELS} + step",
+    )
+    place = ["source_id", "step", "x", "y"]
+    nodes = stash(layers.where("height > 0").select(*place, "node", "excess", "height", "total"))
+    earlier = "array(struct(x - 1, y + 0), struct(x - 1, y - 1), struct(x + 0, y - 1), struct(x + 1, y - 1))"
+    neighbours = nodes.selectExpr("source_id", "step", f"inline({earlier}) AS (x, y)", "node AS b")
+    branched = with_component(nodes, "node", nodes.selectExpr(*place, "node AS a").join(shuffled(neighbours), place))
+    branches = summarise(
+        branched,
+        ["source_id", "step", "component"],
+        significant=f"count(*) >= {MIN_SOURCE_PIXELS} AND sum(height) > {MIN_CONTRAST}D * any_value(total)",
+        peak="min(struct(-excess AS depth, y, x, node))",
+    )
+    significant = stash(branches.where("significant"))
+    # The branches that hold a given one are those of its peak pixel at the lower levels.
+    beneath = significant.selectExpr("explode(sequence(peak.node - step, peak.node - 1)) AS node")
+    holding = branched.join(shuffled(beneath), "node", "left_semi")
+    return significant.join(holding, "component", "left_anti").select("source_id", "peak.x", "peak.y")
+
+
+def _assign_across_tasks(pixels: DataFrame, leaves: DataFrame) -> DataFrame:
+    """As `_assign_in_tasks`, by a grid search that widens for the pixels that have found no peak yet."""
+    peaks = stash(leaves.toDF("source_id", "star_u", "star_v"))
+    blends = peaks.groupBy("source_id").count().where("count > 1")
+    pending = join_back(define(pixels, u="double(x)", v="double(y)"), blends, ["source_id"], "left_semi")
+    assigned = []
+    for reach in (FIRST_REACH * 2**doublings for doublings in count()):
+        near = plane_join(pending, peaks, "source_id", reach, side=2 * reach)
+        found = stash(first_row(near, ["pixel_id"], "pow(du, 2) + pow(dv, 2), star_v, star_u"))
+        assigned.append(found.select("path", "source_no", "star_u", "star_v", "signal"))
+        pending = stash(pending.join(found, "pixel_id", "left_anti"))
+        if pending.isEmpty():
+            return reduce(DataFrame.union, assigned)
 
 
 def _leaf_peaks(pixels: pa.Array) -> pa.Array:
-    """Per source, the peaks of its significant branches that hold no significant branch of a higher level.
+    """Per source, the peaks of its leaves.
 
     The level sinks for all sources of the batch together, and branches only ever merge. Pixels are
     numbered from the brightest down, so the root of a branch is its peak.

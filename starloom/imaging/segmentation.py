@@ -15,11 +15,14 @@ from starloom.imaging.pixels import BRIGHT_FIELDS, SATURATION_LEVEL, bright_pixe
 from starloom.imaging.strips import STRIP_COLUMNS, Strip, per_strip
 from starloom.operators.components import unite, with_component
 from starloom.plans.joins import shuffled
-from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import Sql, define, summarise
+from starloom.plans.lineage import checkpoint, stash
+from starloom.plans.steps import Sql, define, spread, summarise
 
 MIN_SOURCE_PIXELS = 5
 
+# The largest source whose pixels are brought together in one task.
+MAX_GATHERED_PIXELS = 100_000
+
 SATURATED_FLAG = 4
 TRUNCATED_FLAG = 8
 
@@ -73,6 +76,23 @@ def gather(fragments: DataFrame, **lists: Sql) -> DataFrame:
     return summarise(fragments.where("flux > 0"), measures, **joined).drop("component")
 
 
+def sources_with_pixels(strips: DataFrame, max_gathered: int) -> tuple[DataFrame, DataFrame | None]:
+    """The detected sources in two shapes, so that no task has to hold a huge one.
+
+    A source of at most `max_gathered` pixels is one row that lists its `pixels`. Larger ones, if there are
+    any, have one row per `pixel` beside their measures, with a `source_id` and a `pixel_id`.
+    """
+    fragments = _joined_fragments(segment(strips.select(*STRIP_COLUMNS), with_pixels=True))
+    lists = shuffled(fragments.select(*SOURCE, "pixels"))
+    sources = checkpoint(define(_measure(fragments).where("flux > 0"), source_id="monotonically_increasing_id()"))
+    small = gather(lists.join(sources.where(f"n_pixels <= {max_gathered}"), SOURCE), pixels="pixels")
+    large = sources.where(f"n_pixels > {max_gathered}")
+    if large.count() == 0:
+        return small, None
+    pixels = define(spread(lists.join(large, SOURCE)), pixel="explode(pixels)").drop("pixels", "component")
+    return small, stash(define(pixels, pixel_id="monotonically_increasing_id()"))
+
+
 def touching_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of all pairs of distinct pixels that share a side or a corner."""
     stride = int(x.max()) + 2

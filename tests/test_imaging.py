@@ -24,6 +24,13 @@ def strips(request, spark, data_dir):
     return checkpoint(cut_strips(valid_images(image_files(spark, data_dir)), request.param))
 
 
+@pytest.fixture
+def max_gathered(request):
+    """With thin strips of the made-up images, all but the smallest sources also count as too large for one task."""
+    chosen = request.node.callspec.params
+    return 30 if (chosen["data_dir"], chosen["strips"]) == ("odd_dir", 1) else segmentation.MAX_GATHERED_PIXELS
+
+
 @pytest.fixture
 def images(data_dir):
     return images_of(data_dir)
@@ -126,13 +133,13 @@ def test_positions_fluxes_and_shapes(strips, sources):
     assert_same_rows(segmentation.detect_sources(strips).select(*expected[0]), expected, "path source_no")
 
 
-def test_windowed_centroids(strips, sources):
+def test_windowed_centroids(strips, sources, max_gathered):
     expected = [source.key | dict(zip(("xwin", "ywin"), source.windowed())) for source in sources]
-    refined = centroids.windowed_centroids(strips)
+    refined = centroids.windowed_centroids(strips, max_gathered)
     assert_same_rows(refined, expected, "path source_no")
 
 
-def test_deblending(strips, sources):
+def test_deblending(strips, sources, max_gathered):
     expected = []
     for source in sources:
         peaks, shares = source.leaf_peaks(), defaultdict(list)
@@ -143,7 +150,7 @@ def test_deblending(strips, sources):
             source.key | dict(peak_x=x + 1, peak_y=y + 1, n_pixels=len(own), flux=sum(own))
             for (y, x), own in shares.items()
         ]
-    parts = deblending.deblend(strips)
+    parts = deblending.deblend(strips, max_gathered)
     assert_same_rows(parts, expected, "path source_no peak_x peak_y")
 
 
