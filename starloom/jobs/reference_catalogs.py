@@ -37,10 +37,9 @@ def pair_catalogs_with_references(
     """
     files = with_named_region(read_files(spark, catalog_folder, CATALOG_SUFFIX)).where("stem IS NOT NULL")
     index = _publish_discs(files.select("path", *DISC_COLUMNS), stars_path, reference_folder)
-    columns = (
+    return files.join(broadcast_if_small(index), "path").selectExpr(
         "path", f"stem || '{IMAGE_SUFFIX}' AS image", "name AS reference_file", "n_rows AS n_reference", "content"
     )
-    return files.join(broadcast_if_small(index), "path").selectExpr(*columns)
 
 
 def convert_star_lists(spark: SparkSession, csv_folder: str, catalog_folder: str, bad_lines_path: str) -> DataFrame:

@@ -32,7 +32,8 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
         return files.where(has_suffix(suffix)) if suffix else files
     location = current_edition(spark, folder)
     scanned = split_skewed_joins(spark).read.load(location, format="binaryFile", pathGlobFilter=f"*{suffix}")
-    files = scanned.selectExpr("path", "modificationTime AS modified_at", "content")
+    openable = scanned.where("NOT contains(_metadata.file_name, ':')")
+    files = openable.selectExpr("path", "modificationTime AS modified_at", "content")
     tasks = TASKS_PER_CORE * task_slots(spark)
     return files.coalesce(tasks).union(_passed_over(spark, location, suffix))
 
@@ -54,11 +55,11 @@ def image_listing(files: DataFrame) -> DataFrame:
 
 
 def _passed_over(spark: SparkSession, location: str, suffix: str) -> DataFrame:
-    """The files that Spark's scan silently skips: empty ones, and data files that it takes for hidden."""
+    """The files that Spark's scan cannot give: empty ones, seemingly hidden ones, and those with a colon."""
 
     def is_passed_over(file: fs.FileInfo) -> bool:
         name = file.base_name
-        skipped = name.endswith(DATA_SUFFIXES) if name.startswith(HIDDEN_PREFIXES) else file.size == 0
+        skipped = name.endswith(DATA_SUFFIXES) if name.startswith(HIDDEN_PREFIXES) else file.size == 0 or ":" in name
         return file.is_file and name.endswith(suffix) and skipped
 
     def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -266,7 +266,7 @@ def _images(rng, stars):
     ]
     odd_cards += ["COMMENT = 3", "ENDTIME = 5", "lower   = ' \xe9 '", "CRVAL2  = -3.32D1", *["HISTORY END     "] * 300]
     return {
-        "north.fits": image(*exposed(0, angle=30.0), FILTER="'g  '"),
+        "north 12:30.fits": image(*exposed(0, angle=30.0), FILTER="'g  '"),
         "south v1.2#b.fits": image(*exposed(1, projection="SIN", crpix1=20.0), -64, FILTER="' r'"),
         "_seam 100%.fits": image(*exposed(2), 16, BZERO=32768, BSCALE=0.5, FILTER="''"),
         "bytes.fits.fits": image(wcs, np.minimum(pixels, 255), 8, BSCALE="'big'", FILTER="'g'", CD1_2=None, CD2_1=None),
