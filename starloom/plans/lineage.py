@@ -5,18 +5,27 @@ Everything lands in the shared folder that the cluster names in `spark.checkpoin
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.session import SKEW_SETTINGS, settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it.
+STASH_SETTINGS = {**SKEW_SETTINGS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# The folder behind each frame that this module has stored. No other path is ever removed.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starloom-"))
     return context.getCheckpointDir()
@@ -30,15 +39,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several readers, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with settings(frame.sparkSession, SKEW_SETTINGS):
+        stored = frame.checkpoint()
+    _folders[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    return stored
 
 
 def stash(frame: DataFrame) -> DataFrame:
-    """Cut lineage through a Parquet table.
+    """Cut lineage through a Parquet table, and free the shuffle files behind it.
 
-    Slower to write than a checkpoint, but the planner sees the true size afterwards. Long loops need
-    that: a checkpoint inherits its size estimate, which every further join multiplies.
+    Slower to write than a checkpoint, but smaller, and the planner sees the true size afterwards. Long
+    loops need that: a checkpoint inherits its size estimate, which every further join multiplies.
     """
-    path = scratch_path(frame.sparkSession, "stash")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stash")
+    with settings(spark, STASH_SETTINGS):
+        frame.write.parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of checkpoints and stashes that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if (folder := _folders.pop(frame, None)) is not None:
+            context = frame.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -17,8 +17,8 @@ SKEW_SETTINGS = {
 
 
 def session_builder(name: str) -> SparkSession.Builder:
-    """A builder with the settings that can only be made before a session starts."""
-    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS)
+    """A builder with the settings that suit these jobs."""
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | SKEW_SETTINGS)
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -29,14 +29,6 @@ def task_slots(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def split_skewed_joins(spark: SparkSession) -> SparkSession:
-    """Let adaptive execution split every crowded join partition, unless the user has set otherwise."""
-    for key, value in SKEW_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.plans.session import settings, split_skewed_joins, task_slots
+from starloom.plans.session import settings, task_slots
 
 # What calibration needs of a catalogue star, in the order of CSV star lists.
 REFERENCE_COLUMNS = (
@@ -64,10 +64,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read the declared columns of a Parquet table. All plans start here, so this also readies the session."""
+    """Read the declared columns of a Parquet table."""
     # Spark would otherwise start one task for each partition folder that it lists.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-    with settings(split_skewed_joins(spark), listing):
+    with settings(spark, listing):
         return spark.read.schema(schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from starloom.catalog import queries as catalog
 from starloom.operators.cones import cone_join
 from starloom.plans import joins
 from starloom.plans.lineage import shared_folder
-from starloom.plans.session import settings, split_skewed_joins
+from starloom.plans.session import settings
 from starloom.plans.steps import summarise
 from starloom.sources import queries as sources
 from starloom.sources.tables import SCHEMAS
@@ -67,7 +67,7 @@ def test_a_cover_is_broadcast_only_if_counted_and_small(spark, sample_dir, monke
 
 def test_a_crowded_key_is_split_when_its_summary_is_joined_back(spark):
     rows = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "rand(1) AS value")
-    with settings(split_skewed_joins(spark), AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE):
         joined = joins.join_back(rows, summarise(rows, ["key"], n="count(*)"), ["key"])
         totals = summarise(joined, [], n="sum(n)", total="sum(value)")
         assert "skew=true" in plan_of(totals, run=True)
@@ -79,7 +79,7 @@ def test_a_crowded_cell_is_split(spark):
         "if(id % 3 = 0, 10 + rand(1) / 1e3, 360 * rand(2)) AS ra", "5D AS dec"
     )
     discs = spark.createDataFrame([(10.0, 5.0, 0.1)], ["center_ra", "center_dec", "search_radius"])
-    with settings(split_skewed_joins(spark), AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE):
         assert "skew=true" in plan_of(cone_join(discs, points).groupBy("hid").count(), run=True)
 
 
@@ -89,7 +89,7 @@ def test_a_crowded_exposure_is_split(spark):
         *("id AS detection_id", "if(id % 3 = 0, 0, id % 200) AS exposure_id", "timestamp(NULL) AS extracted_at"),
         *("rand(1) AS xwin_image", "rand(2) AS ywin_image", "100D AS flux_auto", "1D AS fluxerr_auto"),
     )
-    with settings(split_skewed_joins(spark), AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE):
         located = Observations(exposures, detections, spark.createDataFrame([], SCHEMAS["stars"])).selected
         assert "skew=true" in plan_of(located.groupBy("exposure_id").avg("ra"), run=True)
 
