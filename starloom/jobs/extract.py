@@ -7,7 +7,6 @@ from starloom.functions.wcs import with_sky_disc
 from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.strips import cut_strips
 from starloom.plans.steps import define, summarise
-from starloom.sinks.folders import MAX_NAME_BYTES
 from starloom.sinks.ldac import EXTRACTED_TABLE, write_catalogs
 from starloom.sinks.tables import replace_table
 from starloom.sources.files import read_files
@@ -43,8 +42,7 @@ def extract_catalogs(spark: SparkSession, image_folder: str, catalog_folder: str
     frames = define(
         with_sky_disc(segmented.where("first_y = 1")),
         name=region_name(stem(IMAGE_SUFFIX), "center_ra", "center_dec", "radius"),
-        reason=f"""coalesce(fault, CASE WHEN radius IS NULL THEN 'no_region'
-                                        WHEN octet_length(name) > {MAX_NAME_BYTES} THEN 'long_name' END)""",
+        reason="coalesce(fault, if(radius IS NULL, 'no_region', NULL))",
     )
     rows = define(measure_sources(segmented), **CATALOG_ROW)
     edition = write_catalogs(frames.where("reason IS NULL"), rows, "source_no", EXTRACTED_TABLE, catalog_folder)

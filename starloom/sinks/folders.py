@@ -1,25 +1,29 @@
 """Folders of named files, written by tasks and replaced as a whole.
 
 Each run writes a new edition, a subfolder of its own, and then points the folder's `_CURRENT` file
-at it. Readers see either the old set or the new one, never a mixture or a partial file. Editions
-that are no longer current are not deleted, but left to the storage's retention rules.
+at it. Readers see either the old set or the new one, never a mixture or a partial file. A run removes
+only what it made itself: its drafts, and its whole edition if it fails. Editions of earlier runs are
+left to the storage's retention rules.
 """
 
+import errno
+import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.sources.storage import POINTER_FILE, locate, qualified
-
-MAX_NAME_BYTES = 255
+from starloom.sources.storage import NAMES_FOLDER, POINTER_FILE, locate, qualified
 
 # The subfolder in which a run keeps its unfinished files. It makes this folder itself and removes it at the end.
 DRAFTS = "_drafts"
@@ -39,8 +43,14 @@ def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     store, path = locate(root)
     store.create_dir(f"{path}/{edition}/{DRAFTS}")
-    yield f"{root}/{edition}"
-    _write_whole(store, f"{path}/{edition}", f"{path}/{POINTER_FILE}", [f"{edition}\n".encode()])
+    try:
+        yield f"{root}/{edition}"
+    except Exception:
+        # Tasks that are being cancelled may still hold files; the job's own error is the one to report.
+        with suppress(OSError):
+            store.delete_dir(f"{path}/{edition}")
+        raise
+    store.move(_draft(store, f"{path}/{edition}", [f"{edition}\n".encode()]), f"{path}/{POINTER_FILE}")
     store.delete_dir(f"{path}/{edition}/{DRAFTS}")
 
 
@@ -48,7 +58,8 @@ def publish_files(parts: DataFrame, folder: str, render: Render = concatenate) -
     """Make one file per `name` the content of a folder, and return the subfolder that holds them.
 
     `render` turns the rows of one name, in order of `part_no`, into the file's bytes. Both stream, so
-    no file has to fit in memory.
+    no file has to fit in memory. A name that is too long for the store is replaced by its digest, and
+    `read_files` gives it back in full.
     """
     with new_edition(parts.sparkSession, folder) as edition:
         in_order = parts.repartition("name").sortWithinPartitions("name", "part_no")
@@ -59,17 +70,35 @@ def publish_files(parts: DataFrame, folder: str, render: Render = concatenate) -
 def _write_files(edition: str, render: Render, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, folder = locate(edition)
     rows = (row for batch in batches for row in batch.to_pylist())
+    shortened = {}
     for name, parts in groupby(rows, itemgetter("name")):
         if "/" in name:
             raise ValueError(f"A file name must not hold a slash: {name!r}")
-        _write_whole(store, folder, f"{folder}/{name}", render(parts))
+        draft = _draft(store, folder, render(parts))
+        try:
+            store.move(draft, f"{folder}/{name}")
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            short_name = hashlib.sha256(name.encode()).hexdigest() + PurePosixPath(name).suffix
+            store.move(draft, f"{folder}/{short_name}")
+            shortened[short_name] = name
+    if shortened:
+        store.create_dir(f"{folder}/{NAMES_FOLDER}")
+        write_file(edition, f"{NAMES_FOLDER}/{TaskContext.get().partitionId()}.json", [json.dumps(shortened).encode()])
     return iter(())
 
 
-def _write_whole(store: fs.FileSystem, edition: str, target: str, chunks: Iterable[bytes]) -> None:
-    """Write a draft and then rename it, so that a lost or repeated task shows no partial file."""
+def write_file(edition: str, name: str, chunks: Iterable[bytes]) -> None:
+    """Add one file to an edition that is being written, or replace what an earlier attempt of the task wrote."""
+    store, folder = locate(edition)
+    store.move(_draft(store, folder, chunks), f"{folder}/{name}")
+
+
+def _draft(store: fs.FileSystem, edition: str, chunks: Iterable[bytes]) -> str:
+    """Write a file that is then renamed into place, so that a lost or repeated task shows no partial file."""
     draft = f"{edition}/{DRAFTS}/{uuid.uuid4().hex}"
     with store.open_output_stream(draft, compression=None) as stream:
         for chunk in chunks:
             stream.write(chunk)
-    store.move(draft, target)
+    return draft

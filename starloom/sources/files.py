@@ -1,24 +1,42 @@
 """Whole files as rows of path, modified_at and content."""
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, has_suffix, stem
-from starloom.plans.session import split_skewed_joins, task_slots
-from starloom.sources.storage import current_edition, locate
+from starloom.plans.lineage import checkpoint
+from starloom.plans.session import task_slots
+from starloom.sources.storage import current_edition, full_names, locate
 from starloom.sources.tables import BINARY_FILES, read_parquet
 
 PACKED_SUFFIX = ".parquet"
 
-# Spark hides names that start like this. They are bookkeeping, unless they end like a data file.
+# Names that start like this are bookkeeping, unless they end like a data file.
 HIDDEN_PREFIXES = ("_", ".")
 DATA_SUFFIXES = (IMAGE_SUFFIX, CATALOG_SUFFIX, SOLUTION_SUFFIX, ".csv", ".txt")
 
-# Spark starts a task for every few dozen files, however small they are.
-TASKS_PER_CORE = 2
+# What one task reads at most, what opening a file counts for, and how much is handed to Spark at a time.
+TASK_BYTES = 128 << 20
+OPENING_BYTES = 64 << 10
+BATCH_BYTES = 8 << 20
+
+LISTING = "path string, modified_at timestamp, stored_name string, task int"
+
+
+def list_files(spark: SparkSession, location: str, suffix: str = "") -> DataFrame:
+    """The path, modified_at and stored_name of the files at a qualified location, dealt out to tasks by size.
+
+    The folder is listed once. Every core gets a share, and there are more tasks as the bytes grow.
+    """
+    lister = partial(_list, location, suffix, task_slots(spark))
+    listing = checkpoint(spark.range(1, numPartitions=1).mapInArrow(lister, LISTING))
+    n_tasks = listing.selectExpr("coalesce(max(task), 0) + 1").first()[0]
+    return listing.repartitionById(n_tasks, "task").drop("task")
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -31,11 +49,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
         files = read_parquet(spark, folder, BINARY_FILES)
         return files.where(has_suffix(suffix)) if suffix else files
     location = current_edition(spark, folder)
-    scanned = split_skewed_joins(spark).read.load(location, format="binaryFile", pathGlobFilter=f"*{suffix}")
-    openable = scanned.where("NOT contains(_metadata.file_name, ':')")
-    files = openable.selectExpr("path", "modificationTime AS modified_at", "content")
-    tasks = TASKS_PER_CORE * task_slots(spark)
-    return files.coalesce(tasks).union(_passed_over(spark, location, suffix))
+    return list_files(spark, location, suffix).mapInArrow(partial(_read, location), BINARY_FILES)
 
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -54,24 +68,38 @@ def image_listing(files: DataFrame) -> DataFrame:
     )
 
 
-def _passed_over(spark: SparkSession, location: str, suffix: str) -> DataFrame:
-    """The files that Spark's scan cannot give: empty ones, seemingly hidden ones, and those with a colon."""
-
-    def is_passed_over(file: fs.FileInfo) -> bool:
+def _list(location: str, suffix: str, min_tasks: int, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_wanted(file: fs.FileInfo) -> bool:
         name = file.base_name
-        skipped = name.endswith(DATA_SUFFIXES) if name.startswith(HIDDEN_PREFIXES) else file.size == 0 or ":" in name
-        return file.is_file and name.endswith(suffix) and skipped
-
-    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = locate(location)
-        for file in filter(is_passed_over, store.get_file_info(fs.FileSelector(folder))):
-            with store.open_input_stream(file.path, compression=None) as stream:
-                yield pa.record_batch(
-                    {
-                        "path": [f"{location}/{file.base_name}"],
-                        "modified_at": pa.array([file.mtime], pa.timestamp("us", "UTC")),
-                        "content": [stream.read()],
-                    }
-                )
-
-    return spark.range(1, numPartitions=1).mapInArrow(find, BINARY_FILES)
+        is_data = name.endswith(DATA_SUFFIXES) or not name.startswith(HIDDEN_PREFIXES)
+        return file.is_file and name.endswith(suffix) and is_data
+
+    store, folder = locate(location)
+    files = list(filter(is_wanted, store.get_file_info(fs.FileSelector(folder))))
+    if not files:
+        return
+    names = full_names(store, folder)
+    costs = np.array([min(file.size + OPENING_BYTES, TASK_BYTES) for file in files])
+    shares = (np.cumsum(costs) - costs) // min(TASK_BYTES, costs.sum() / min_tasks)
+    yield pa.record_batch(
+        {
+            "path": [f"{location}/{names.get(file.base_name, file.base_name)}" for file in files],
+            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+            "stored_name": [file.base_name for file in files],
+            "task": np.unique(shares, return_inverse=True)[1].astype(np.int32),
+        }
+    )
+
+
+def _read(location: str, listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, folder = locate(location)
+    for listing in listings:
+        contents, held = [], 0
+        for n_read, name in enumerate(listing["stored_name"].to_pylist(), 1):
+            with store.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+            held += len(contents[-1])
+            if held >= BATCH_BYTES or n_read == len(listing):
+                files = listing[n_read - len(contents) : n_read].drop_columns("stored_name")
+                yield files.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0

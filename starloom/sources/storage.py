@@ -1,5 +1,6 @@
 """Direct access to the storage behind a Spark path, for the single files that Spark has no writer for."""
 
+import json
 import re
 from urllib.parse import quote
 
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 # A published folder keeps each run's files in a subfolder, and this file names the current one.
 POINTER_FILE = "_CURRENT"
 
+# A file whose name the store refuses gets a short one. This subfolder holds JSON maps from short to full names.
+NAMES_FOLDER = "_names"
+
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -40,3 +44,12 @@ def current_edition(spark: SparkSession, folder: str) -> str:
         return location
     with store.open_input_stream(pointer) as stream:
         return f"{location}/{stream.read().decode().strip()}"
+
+
+def full_names(store: fs.FileSystem, folder: str) -> dict[str, str]:
+    """The full name of each file of a folder that is stored under a short one."""
+    names = {}
+    for index in store.get_file_info(fs.FileSelector(f"{folder}/{NAMES_FOLDER}", allow_not_found=True)):
+        with store.open_input_stream(index.path) as stream:
+            names.update(json.loads(stream.read()))
+    return names

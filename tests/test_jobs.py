@@ -83,9 +83,10 @@ def test_extraction_replaces_earlier_catalogs_and_lists_skipped_files(spark, odd
     for name, data in {"only.fits": content, "empty.fits": b"", "x" * 240 + ".fits": content}.items():
         (images / name).write_bytes(data)
     skipped = extract.extract_catalogs(spark, str(images), catalogs)
-    assert sorted(row.reason for row in skipped.collect()) == ["long_name", "no_header"]
-    assert [row.stem for row in extract.catalog_summaries(spark, catalogs).collect()] == ["only"]
-    (file,) = published(catalogs)
+    assert sorted(row.reason for row in skipped.collect()) == ["no_header"]
+    assert sorted(row.stem for row in extract.catalog_summaries(spark, catalogs).collect()) == ["only", "x" * 240]
+    file, twin = published(catalogs)
+    assert file.read_bytes() == twin.read_bytes()
     header, rows = fits.read_catalog(file.read_bytes())
     assert fits.primary_cards(header) == fits.primary_cards(content)
     assert [row["XWIN_IMAGE"] for row in rows] == pytest.approx(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from starloom.plans.session import settings
+from starloom.plans.session import settings, task_slots
 from starloom.sinks.batches import BatchTable
 from starloom.sinks.folders import publish_files
 from starloom.sinks.ldac import LdacColumn, write_catalogs
@@ -45,6 +45,23 @@ def test_a_run_that_fails_leaves_the_earlier_files_current(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         publish_files(parts(spark, "b"), str(tmp_path), failing_in_attempts(range(9)))
     assert contents(spark, tmp_path) == {"0.txt": "a0a2a4", "1.txt": "a1a3a5"}
+    assert sorted(file.name for file in tmp_path.rglob("*") if file.is_file()) == ["0.txt", "1.txt", "_CURRENT"]
+
+
+def test_names_too_long_for_the_store_are_read_back_in_full(spark, tmp_path):
+    named = parts(spark, "a").selectExpr("repeat('é', 200) || name AS name", "part_no", "content")
+    publish_files(named, str(tmp_path))
+    assert contents(spark, tmp_path) == {"é" * 200 + "0.txt": "a0a2a4", "é" * 200 + "1.txt": "a1a3a5"}
+
+
+def test_loose_files_are_spread_over_tasks_by_size(spark, tmp_path, monkeypatch):
+    for minute in range(40):
+        (tmp_path / f"2021-03-04T05:{minute:02}.txt").write_text("x" * 1000)
+
+    assert len(contents(spark, tmp_path)) == 40
+    assert read_text_files(spark, str(tmp_path)).rdd.getNumPartitions() == min(40, task_slots(spark))
+    monkeypatch.setattr("starloom.sources.files.TASK_BYTES", 1000)
+    assert read_text_files(spark, str(tmp_path)).rdd.glom().map(len).collect() == [1] * 40
 
 
 def test_one_catalog_is_encoded_by_many_tasks_in_order(spark, tmp_path):
