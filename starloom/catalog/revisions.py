@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog.layout import SkyLayout, in_file_order, with_pid
 from starloom.functions.healpix import with_cell
-from starloom.plans.lineage import checkpoint
+from starloom.plans.lineage import checkpoint, release
 from starloom.plans.steps import define, first_row
 from starloom.sinks.tables import replace_table
 from starloom.sources.tables import REFERENCE_COLUMNS, SCHEMAS, read_parquet
@@ -48,7 +48,7 @@ def revise_layout(
     pids = _pids(incoming.unionByName(outgoing).groupBy(*stored.columns).count().where("count = 1"))
     if pids:
         staying = stored.where(stored["pid"].isin(pids)).join(winners, "source_id", "left_anti")
-        _rewrite_partitions(staying.unionByName(incoming), pids, table_path)
+        _rewrite_partitions(staying.unionByName(incoming.where(incoming["pid"].isin(pids))), pids, table_path)
     layout.refresh_bounds()
     if table_name is not None:
         spark.catalog.refreshTable(table_name)
@@ -59,10 +59,14 @@ def revise_layout(
 def _rewrite_partitions(stars: DataFrame, pids: list[int], table_path: str) -> None:
     """Make `stars` the content of the partitions `pids`, and leave all others alone."""
     content = checkpoint(in_file_order(stars))
+    filled = set(_pids(content))
+    if strays := filled - set(pids):
+        raise ValueError(f"Writing would replace the partitions {sorted(strays)}, whose stars were not read.")
     content.write.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite", partitionBy="pid")
     # A dynamic overwrite passes over the partitions that lost their last star.
-    for pid in set(pids) - set(_pids(content)):
+    for pid in set(pids) - filled:
         content.drop("pid").limit(0).write.parquet(f"{table_path}/pid={pid}", mode="overwrite")
+    release(content)
 
 
 def _pids(stars: DataFrame) -> list[int]:

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from starloom.catalog import queries
+from starloom.catalog import queries, revisions
 from starloom.catalog.layout import build_layout
 from starloom.catalog.plain_sql import REGION_MEMBERS, STARS_IN_REGIONS
 from starloom.catalog.regions import search_layout
@@ -87,6 +87,43 @@ def test_revisions_rewrite_only_what_changes(spark, tmp_path):
     assert [(row.update_id, row.reason) for row in spark.read.parquet(rejected).collect()] == [(2, "unknown_kind")]
 
 
+def upsert(update_id, row):
+    return row | dict(update_id=update_id, change_kind="upsert", issued_at=START)
+
+
+def test_updates_that_change_nothing_cost_no_star(spark, tmp_path):
+    stars = [star(number, ra, 50.0) for number, ra in enumerate((321, 320, 231, 230, 141, 140, 51, 50))]
+    paths = [str(tmp_path / name) for name in ("table", "bounds", "rejected")]
+    layout = build_layout(spark, write_table(tmp_path, "stars", stars), *paths[:2], n_ranges=4)
+    pid_of = dict(layout.stars().select("source_id", "pid").collect())
+    brighter = stars[4] | dict(phot_g_mean_mag=3.0)
+    feed = [upsert(1, stars[0]), upsert(2, brighter)]
+    delete = dict(update_id=3, source_id=7, change_kind="delete", issued_at=START)
+    for updates, changed, n_left in ((feed, 4, 8), ([*feed, delete], 7, 7)):
+        others = [file for file in Path(paths[0]).glob("pid=*/*") if file.parent.name != f"pid={pid_of[changed]}"]
+        assert revise_layout(spark, write_table(tmp_path, "star_updates", updates), *paths) == [pid_of[changed]]
+        assert others and all(file.exists() for file in others)
+        assert_sound_layout(rows_of(layout.stars_with_bounds()), [*stars[:4], brighter, *stars[5:n_left]])
+
+
+def test_a_revision_that_stops_partway_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    stars = [star(number, ra, 50.0) for number, ra in enumerate((321, 320, 231, 230, 141, 140, 51, 50))]
+    paths = [str(tmp_path / name) for name in ("table", "bounds", "rejected")]
+    layout = build_layout(spark, write_table(tmp_path, "stars", stars), *paths[:2], n_ranges=4)
+    moved, rewrite = stars[7] | dict(source_id=0), revisions._rewrite_partitions
+    updates = write_table(tmp_path, "star_updates", [upsert(1, moved)])
+
+    def rewrite_last_only(rows, pids, path):
+        rewrite(rows.where(f"pid = {pids[-1]}"), pids[-1:], path)
+        raise OSError("made-up stop between two partitions")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(revisions, "_rewrite_partitions", rewrite_last_only)
+        revise_layout(spark, updates, *paths)
+    assert len(revise_layout(spark, updates, *paths)) == 1
+    assert_sound_layout(rows_of(layout.stars_with_bounds()), [moved, *stars[1:]])
+
+
 def test_search_opens_only_needed_partitions(spark, sample_dir, tmp_path):
     layout = build_layout(
         spark, table_path(sample_dir, "stars"), f"{tmp_path}/table", f"{tmp_path}/bounds", n_ranges=24
