@@ -14,14 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starloom.llm.batches import annotate, binary_array, flat_bytes, offsets_of, on_all_cores
+from starloom.llm.batches import annotate, binary_array, flat_bytes, offsets_of, on_all_cores, slices
 from starloom.llm.piece_model import MARK, PieceModel, Segmenter
 
 MODEL_FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the more of its words and prefixes are shared.
-TRIE_BYTES = 12 << 20
+TRIE_BYTES = 8 << 20
 
 SPACE, LINE_FEED = b" \n"
 
@@ -69,10 +69,19 @@ class Codec:
         """The Viterbi search, whose tables last for the task."""
         return Segmenter(self.model)
 
+    @cached_property
+    def surfaces(self) -> pa.Array:
+        """The bytes of every id, and then the same again without a leading word mark."""
+        bare = list(self.model.surfaces)
+        for piece_id in self.model.ids.values():
+            bare[piece_id] = bare[piece_id].removeprefix(b" ")
+        return pa.array(self.model.surfaces + bare, pa.binary())
+
     def encode_and_check(self, texts: pa.Array) -> list[pa.Array]:
         """The ids of UTF-8 texts, their number, and whether they decode to the same bytes."""
         ids = self.encode(texts)
-        same = pc.equal(self.decode(ids).cast(pa.binary()), texts.cast(pa.binary())).fill_null(True)
+        decoded = [self.decode(part["ids"]) for part in slices([pa.record_batch({"ids": ids})], "ids")]
+        same = pc.equal(pa.concat_arrays(decoded).cast(pa.binary()), texts.cast(pa.binary())).fill_null(True)
         return [ids, ids.value_lengths().fill_null(0).cast(pa.int64()), same]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -94,15 +103,12 @@ class Codec:
         flat = ids.flatten().fill_null(-1).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(model.surfaces)), flat, model.processor.unk_id())
         bounds = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        surfaces = list(model.surfaces)
         if model.adds_prefix:
-            # The first piece of a text that shows at all loses its word mark; such forms follow the usual ones.
-            bare = dict(enumerate(surfaces)) | {n: surfaces[n].removeprefix(b" ") for n in model.ids.values()}
-            shown = np.append(np.flatnonzero(np.array(list(map(bool, surfaces)))[flat]), len(flat))
+            # The first piece of a text that shows at all loses its word mark.
+            shown = np.append(np.flatnonzero(pc.binary_length(self.surfaces).to_numpy()[flat]), len(flat))
             firsts = shown[np.searchsorted(shown, bounds[:-1])]
-            flat[firsts[firsts < bounds[1:]]] += len(surfaces)
-            surfaces += bare.values()
-        pieces = pa.ListArray.from_arrays(bounds, pa.array(surfaces, pa.binary()).take(flat), mask=ids.is_null())
+            flat[firsts[firsts < bounds[1:]]] += len(model.surfaces)
+        pieces = pa.ListArray.from_arrays(bounds, self.surfaces.take(flat), mask=ids.is_null())
         return _as_text(pc.binary_join(pieces, b""))
 
     def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
