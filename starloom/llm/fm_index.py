@@ -27,65 +27,80 @@ class WaveletTree:
     def follow(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Follow places down to the leaf of their symbol: the leaf's start plus the symbol's rank at the place."""
         for bit, blocks, before, n_zeros in self.levels:
-            n_ones = _rank(blocks, before, places)
+            block = (places >> 5).astype(np.intp)
+            n_ones = before[1:].take(block) - np.bitwise_count(blocks.take(block) >> (places & 31))
             left = places - n_ones
             places = left + (symbols >> bit & 1) * (n_zeros + n_ones - left)
         return places
 
-    def smallest(self, bounds: np.ndarray) -> np.ndarray:
-        """The smallest value from each `bounds[0]` to before `bounds[1]`. No range may be empty."""
-        values = np.zeros(bounds.shape[1], np.uint32)
-        for _, blocks, before, n_zeros in self.levels:
-            n_ones = _rank(blocks, before, bounds)
-            left = bounds - n_ones
-            only_ones = left[0] == left[1]
-            bounds = left + only_ones * (n_zeros + n_ones - left)
-            values = 2 * values + only_ones
-        return values
-
 
 class FmIndex:
-    """An index of sequences of under 65,536 symbols, each closed by `END` and given an age; lower is older."""
+    """An index of sequences of under 65,536 symbols, each closed by `END` and given an age; lower is older.
+
+    Neither the text nor its suffix array is kept. A *row* is a suffix in sorted order; the rows that start with
+    some pattern are an interval, and each such interval knows the one that encloses it and its oldest sequence.
+    """
 
     def __init__(self, symbols: np.ndarray, ages: np.ndarray):
         """Index the concatenated sequences; `ages` has the age of its sequence for each symbol."""
         suffixes, self.shared = _sort_suffixes(symbols)
         self.transform = WaveletTree(symbols[suffixes - 1])
-        self.ages = WaveletTree(ages[suffixes])
-        alphabet = np.arange(symbols.max() + 1, dtype=np.uint32)
-        first_rows = offsets_of(np.bincount(symbols))[:-1].astype(np.uint32)
-        self.leaf_to_row = first_rows - self.transform.follow(alphabet, np.zeros_like(alphabet))
+        self.first_rows = offsets_of(np.bincount(symbols)).astype(np.uint32)
+        alphabet = np.arange(len(self.first_rows) - 1, dtype=np.uint32)
+        self.leaf_to_row = self.first_rows[:-1] - self.transform.follow(alphabet, np.zeros_like(alphabet))
         self.enclosing = _enclosing_intervals(self.shared)
+        self.row_ages = ages[suffixes].astype(np.min_scalar_type(ages.max()))
+        self.interval_ages = np.zeros_like(self.row_ages)
+        intervals = self.enclosing.compress(self.shared > 0, axis=1)
+        self.interval_ages[self._home(intervals)] = _range_minima(self.row_ages, *intervals)
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, ages: np.ndarray) -> np.ndarray:
         """For each place in the patterns, how many symbols from there on occur together in an older sequence.
 
-        Pattern `p` is `symbols[offsets[p]:offsets[p + 1]]` and has the age `ages[p]`. Each is read backwards while
-        an interval of rows holds the suffixes that match. If the next symbol leaves no older suffix, the match is
-        cut back at its far end to the interval that encloses this one, and the symbol is tried again.
+        Pattern `p` is `symbols[offsets[p]:offsets[p + 1]]`, all of them indexed symbols, and has the age `ages[p]`.
+        Each is read backwards while an interval of rows holds the suffixes that match. If the next symbol leaves no
+        older suffix, the match is cut back at its far end to the enclosing interval, and the symbol is tried again.
         """
         statistics = np.zeros(len(symbols), np.int32)
         places, firsts = offsets[1:] - 1, offsets[:-1]
-        rows = np.repeat(np.array([[0], [len(self.shared) - 1]], np.uint32), len(ages), axis=1)
-        lengths = np.zeros(len(ages), np.int32)
+        all_rows = np.array([[0], [len(self.row_ages)]], np.uint32)
+        rows, lengths = np.repeat(all_rows, len(ages), axis=1), np.zeros(len(ages), np.int32)
         while (active := np.flatnonzero(places >= firsts)).size:
             places, firsts, ages, lengths = (state[active] for state in (places, firsts, ages, lengths))
             rows, wanted = rows.take(active, axis=1), symbols[places]
             longer = self.transform.follow(wanted, rows) + self.leaf_to_row[wanted]
-            found = longer[0] < longer[1]
-            found[found] = self.ages.smallest(longer.compress(found, axis=1)) < ages[found]
-            statistics[places[found]] = lengths[found] + 1
-            places = places - (found | (lengths == 0))
-            edge = np.where(self.shared[rows[0]] >= self.shared[rows[1]], rows[0], rows[1])
-            lengths = np.where(found, lengths + 1, self.shared[edge])
+            found = self._has_older(longer, ages)
+            edge = np.where(self.shared.take(rows[0]) >= self.shared.take(rows[1]), rows[0], rows[1])
+            lengths = np.where(found, lengths + 1, self.shared.take(edge))
             rows = np.where(found, longer, self.enclosing.take(edge, axis=1))
+
+            # A match that is cut back to nothing starts anew, and the rows of one symbol need no search.
+            anew = np.flatnonzero(lengths == 0)
+            alone = self.first_rows.take([wanted[anew], wanted[anew] + 1])
+            lengths[anew], found[anew] = self._has_older(alone, ages[anew]), True
+            rows[:, anew] = np.where(lengths[anew], alone, all_rows)
+            statistics[places] = lengths
+            places = places - found
         return statistics
 
+    def _home(self, rows: np.ndarray) -> np.ndarray:
+        """The end of an interval at which it meets a sibling. No two intervals of several rows have the same."""
+        return np.where(self.shared.take(rows[0]) >= self.shared.take(rows[1]), rows[0], rows[1] - 1)
+
+    def _has_older(self, rows: np.ndarray, ages: np.ndarray) -> np.ndarray:
+        home, n_rows = self._home(rows), rows[1] - rows[0]
+        oldest = np.where(n_rows > 1, self.interval_ages.take(home, mode="clip"), self.row_ages.take(home, mode="clip"))
+        return (n_rows > 0) & (oldest < ages)
+
 
-def _rank(blocks: np.ndarray, before: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """How many bits are set before each place."""
-    block = (places >> 5).astype(np.intp)
-    return before.take(block) + np.bitwise_count(blocks.take(block) & ((np.uint32(1) << (places & 31)) - 1))
+def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest value from each first to before each end, as that of two stretches whose length is a power of 2."""
+    minima, powers = np.zeros(len(firsts), values.dtype), np.frexp(ends - firsts)[1] - 1
+    for power in range(powers.max(initial=0) + 1):
+        size, here = 1 << power, np.flatnonzero(powers == power)
+        minima[here] = np.minimum(values[firsts[here]], values[ends[here] - size])
+        values = np.minimum(values[:-size], values[size:])
+    return minima
 
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +117,7 @@ def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n_classes = ranks[suffixes[-1]] + 1
     shared = np.zeros(size - 1, np.int64)
     for power, ranks in reversed(list(enumerate(rounds))):
-        shared += (ranks[suffixes[:-1] + shared] == ranks[suffixes[1:] + shared]) * (1 << power)
+        shared += (ranks.take(suffixes[:-1] + shared) == ranks.take(suffixes[1:] + shared)) * (1 << power)
     return suffixes, np.pad(shared, 1).astype(np.uint16)
 
 
