@@ -33,6 +33,9 @@ DOCUMENT = ["doc_id", "variant"]
 VARIANT = "hash(text) AS variant"
 SPANS = "array<struct<first: int, end: int>>"
 
+# A fragment's matches return to all its copies under these two independent hashes, and not with its words.
+FRAGMENT = ["route", "tag"]
+
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Cut from documents (doc_id, text) each run of `min_words` or more words that one with a smaller doc_id has.
@@ -59,15 +62,15 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", VARIANT, "binary(text) AS text")
     shard_fragments = max(1, shard_words // (2 * min_words))
     places = _shared_places(texts, min_words, crowd=max(2, shard_fragments // 16))
-    fragments = stash(
-        texts.join(shuffled(places), DOCUMENT).mapInArrow(
-            partial(_fragments, min_words), "doc_id bigint, variant int, first int, route bigint, words binary"
-        )
+    cut_out = texts.join(shuffled(places), DOCUMENT).mapInArrow(
+        partial(_fragments, min_words), "doc_id bigint, variant int, first int, route bigint, words binary"
     )
+    fragments = stash(define(cut_out, tag="xxhash64(words)"))
+    release(places)
     matches = stash(_matches(fragments, min_words, shard_fragments))
-    found = fragments.join(shuffled(matches), ["route", "words"]).where("(doc_id > first_holder) = for_later_holders")
+    found = fragments.join(shuffled(matches), FRAGMENT).where("(doc_id > first_holder) = for_later_holders")
     spans = stash(summarise(found, DOCUMENT, spans="collect_set(struct(first + start AS first, first + stop AS end))"))
-    release(places, fragments, matches)
+    release(fragments, matches)
     return spans
 
 
@@ -86,7 +89,7 @@ def _shared_places(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
 
 def _matches(fragments: DataFrame, min_words: int, shard_fragments: int) -> DataFrame:
     """Search each distinct fragment in its shard, so that a passage with a million copies is indexed once."""
-    distinct = summarise(fragments, ["route", "words"], first_holder="min(doc_id)", last_holder="max(doc_id)")
+    distinct = summarise(fragments, [*FRAGMENT, "words"], first_holder="min(doc_id)", last_holder="max(doc_id)")
     n_shards = max(task_slots(fragments.sparkSession), -(-fragments.count() // shard_fragments))
     sharded = define(distinct, shard=f"pmod(xxhash64(route), {n_shards})")
     n_tasks = max(task_slots(fragments.sparkSession), n_shards // 8)
@@ -94,7 +97,7 @@ def _matches(fragments: DataFrame, min_words: int, shard_fragments: int) -> Data
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(min_words, shard.combine_chunks())
 
-    schema = "route bigint, words binary, first_holder bigint, for_later_holders boolean, start int, stop int"
+    schema = "route bigint, tag bigint, first_holder bigint, for_later_holders boolean, start int, stop int"
     return sharded.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(search, schema)
 
 
@@ -160,7 +163,7 @@ def _search_shard(min_words: int, shard: pa.Table) -> pa.Table:
     pattern = np.searchsorted(offsets, places, side="right") - 1
     starts = (places - offsets[pattern]).astype(np.int32)
     return _with_columns(
-        shard.select(["route", "words", "first_holder"]).take(streamed[pattern]),
+        shard.select([*FRAGMENT, "first_holder"]).take(streamed[pattern]),
         for_later_holders=pattern >= len(shard),
         start=starts,
         stop=starts + lengths[places],
