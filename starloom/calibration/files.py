@@ -13,7 +13,7 @@ from starloom.imaging.strips import cut_strips
 from starloom.operators.cones import DISC_COLUMNS
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import define, summarise
+from starloom.plans.steps import define
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import checked_catalogs, read_objects
 from starloom.sources.text import SOLUTION_CARDS, parse_solutions
@@ -34,11 +34,15 @@ def solve_images(files: DataFrame, layout: SkyLayout, center: str = "crval") ->
     if center == "crval":
         frames = define(frames.drop("center_ra", "center_dec"), center_ra="crval1", center_dec="crval2")
     frames = frames.selectExpr(*FRAME_COLUMNS, f"{base_name()} AS image", "modified_at")
-    detections = measure_sources(segmented).selectExpr(
+    return _solve(frames, image_detections(segmented), layout).select("image", "modified_at", *SOLUTION_COLUMNS)
+
+
+def image_detections(segmented: DataFrame) -> DataFrame:
+    """The sources of segmented images, under the names by which calibration knows detections."""
+    return measure_sources(segmented).selectExpr(
         *("path", "source_no AS detection_id", "x AS xwin_image", "y AS ywin_image"),
         *("flux AS flux_auto", "flux_error AS fluxerr_auto"),
     )
-    return _solve(frames, detections, layout).select("image", "modified_at", *SOLUTION_COLUMNS)
 
 
 def solve_catalogs(files: DataFrame, layout: SkyLayout) -> DataFrame:
@@ -68,6 +72,5 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
-    counts = summarise(found.members(), ["path"], n_points="count(*)")
     located = locate(detections.where(STRONG), broadcast_if_small(usable(frames)), "path")
-    return solve_pointing(frames, located, found.nearby(), counts, "path")
+    return solve_pointing(frames, located, found.nearby(), found.counts("path"), "path")

@@ -14,6 +14,7 @@ from starloom.calibration.matching import (
     strong_detections,
     with_star_plane,
 )
+from starloom.catalog.layout import Catalog, stars_for
 from starloom.operators.cones import cone_counts, cone_join
 from starloom.plans.steps import Sql, define, first_row
 from starloom.sources.tables import read_tables
@@ -29,7 +30,7 @@ class Observations:
 
     exposures: DataFrame
     detections: DataFrame
-    stars: DataFrame
+    catalog: Catalog
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Observations":
@@ -45,6 +46,11 @@ class Observations:
         """Every exposure with its sky disc and fault."""
         return checked_frames(self.exposures)
 
+    @cached_property
+    def stars(self) -> DataFrame:
+        """The catalogue's stars; of a stored layout, only the partitions that the exposures touch."""
+        return stars_for(frame_discs(self.frames, KEY), self.catalog)
+
     @cached_property
     def selected(self) -> DataFrame:
         """The strong detections that have a place on the sky. Repeated rows are still among them."""

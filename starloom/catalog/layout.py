@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.healpix import LAST_LAYOUT_CELL, disc_cover, with_cell
-from starloom.operators.cones import cover_join
+from starloom.operators.cones import cover_counts, cover_join
 from starloom.operators.ranges import range_cuts, range_join
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint, scratch_path
@@ -44,6 +44,10 @@ class Search:
         """One row per disc and star inside it."""
         return cover_join(self.cover, self.stored)
 
+    def counts(self, key: str) -> DataFrame:
+        """The number of stars, as n_points, for each `key` of a disc that holds any."""
+        return cover_counts(self.cover, self.stored, key)
+
 
 @dataclass(frozen=True)
 class SkyLayout:
@@ -75,7 +79,7 @@ class SkyLayout:
         One row per partition is collected. It also tells whether the discs' cells are few enough to
         broadcast, in which case the stars are not shuffled at all.
         """
-        cover = checkpoint(disc_cover(discs).select(*discs.columns, "hid"))
+        cover = checkpoint(disc_cover(discs).select(*discs.columns, "hid", "cell_ra", "cell_dec"))
         cells_by_pid = dict(range_join(cover, self.bounds(), "left").groupBy("pid").count().collect())
         pids = sorted(pid for pid in cells_by_pid if pid is not None)
         log.info("Reading %d partitions of %s: %s", len(pids), self.table_path, pids)
@@ -87,6 +91,22 @@ class SkyLayout:
         bounds.coalesce(BOUNDS_FILES).sortWithinPartitions("pid").write.parquet(self.bounds_path, mode="overwrite")
 
 
+Catalog = DataFrame | SkyLayout
+"""Stars as a plain table, or in a stored layout of which only the needed partitions are read."""
+
+
+def open_catalog(spark: SparkSession, stars_path: str, bounds_path: str | None = None) -> Catalog:
+    """The stars at a path: a stored layout if its `bounds_path` is given, and otherwise a plain table."""
+    if bounds_path is None:
+        return read_parquet(spark, stars_path, SCHEMAS["stars"])
+    return SkyLayout(spark, stars_path, bounds_path)
+
+
+def stars_for(discs: DataFrame, catalog: Catalog) -> DataFrame:
+    """At least the stars in the discs: all of a plain table, or the partitions of a layout that they touch."""
+    return catalog.search(discs).stored.drop("hid", "pid") if isinstance(catalog, SkyLayout) else catalog
+
+
 def build_layout(
     spark: SparkSession,
     stars_path: str,

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.catalog.layout import SkyLayout
+from starloom.catalog.layout import Catalog, SkyLayout, stars_for
 from starloom.functions.healpix import disc_cover, with_cell
 from starloom.functions.numbers import finite, positive
 from starloom.functions.photometry import within_mag_limits
 from starloom.functions.sphere import padded
-from starloom.operators.cones import DISC_COLUMNS, cone_counts, cone_join
+from starloom.operators.cones import DISC_COLUMNS, cone_counts, cone_join, sized_cover
 from starloom.operators.nearest import nearest_join
 from starloom.operators.ranges import range_join
 from starloom.plans.joins import shuffled
@@ -29,9 +29,10 @@ def search_layout(regions: DataFrame, layout: SkyLayout) -> DataFrame:
     return layout.search(search_discs(regions)).members()
 
 
-def match_counts(regions: DataFrame, stars: DataFrame) -> DataFrame:
+def match_counts(regions: DataFrame, catalog: Catalog) -> DataFrame:
     """Per region, valid or not: a status, its number of stars, and how many of them have a measured flux."""
-    counts = cone_counts(search_discs(regions), stars, "path", n_measured=positive("phot_g_mean_flux"))
+    discs = search_discs(regions)
+    counts = cone_counts(discs, stars_for(discs, catalog), "path", n_measured=positive("phot_g_mean_flux"))
     requests = regions.selectExpr("path", f"{VALID_REGION} AS valid").distinct()
     return requests.join(counts, "path", "left").selectExpr(
         "path",
@@ -41,21 +42,22 @@ def match_counts(regions: DataFrame, stars: DataFrame) -> DataFrame:
     )
 
 
-def nested_stars(discs: DataFrame, stars: DataFrame) -> DataFrame:
+def nested_stars(discs: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per disc with all of its stars in one list, by source_id.
 
     This is a hand-over format for per-image work, and a row must fit in memory. Nothing else in the
     package builds on it: calibration and the catalogue writers work on the flat pairs.
     """
     members = f"sort_array(collect_list(struct(source_id, {', '.join(REFERENCE_COLUMNS)})))"
-    return summarise(cone_join(discs, stars), ["path"], n_stars="count(*)", stars=members)
+    return summarise(cone_join(discs, stars_for(discs, catalog)), ["path"], n_stars="count(*)", stars=members)
 
 
-def brightest_stars(regions: DataFrame, stars: DataFrame, limit: int = 20) -> DataFrame:
+def brightest_stars(regions: DataFrame, catalog: Catalog, limit: int = 20) -> DataFrame:
     """The brightest stars with usable photometry in each region, as anchors for matching."""
-    usable = stars.where(f"{positive('phot_g_mean_flux')} AND {within_mag_limits('phot_g_mean_mag')}")
-    contenders = top_rows(usable, ["ra", "dec"], "phot_g_mean_mag, source_id", limit, "place")
-    members = cone_join(search_discs(regions), contenders).selectExpr("path", "source_id", "phot_g_mean_mag AS mag")
+    discs = search_discs(regions)
+    usable = f"{positive('phot_g_mean_flux')} AND {within_mag_limits('phot_g_mean_mag')}"
+    contenders = stars_for(discs, catalog).where(usable)
+    members = cone_join(discs, contenders).selectExpr("path", "source_id", "phot_g_mean_mag AS mag")
     ranked = top_rows(members, ["path"], "mag, source_id", limit, "star_rank")
     return ranked.select("path", "star_rank", "source_id", "mag")
 
@@ -78,10 +80,11 @@ def partition_demand(regions: DataFrame, ranges: DataFrame) -> DataFrame:
     return define(demand, n_needed=f"{demand.count()}L")
 
 
-def overlaps(regions: DataFrame, stars: DataFrame) -> DataFrame:
+def overlaps(regions: DataFrame, catalog: Catalog) -> DataFrame:
     """Each pair of overlapping regions, with the distance of their centres and the stars that they share."""
     discs = search_discs(regions)
-    pairs = _overlapping_pairs(discs).join(_shared_star_counts(discs, stars), ["path_a", "path_b"], "left")
+    shared = _shared_star_counts(discs, stars_for(discs, catalog))
+    pairs = _overlapping_pairs(discs).join(shared, ["path_a", "path_b"], "left")
     return pairs.selectExpr("path_a", "path_b", "distance", "coalesce(n_shared, 0) AS n_shared")
 
 
@@ -99,7 +102,8 @@ def _overlapping_pairs(discs: DataFrame) -> DataFrame:
 
 def _shared_star_counts(discs: DataFrame, stars: DataFrame) -> DataFrame:
     """Count common stars 64 at a time: neighbouring stars share a word, and a region is a bit mask per word."""
-    in_sky_order = with_cell(stars.select("ra", "dec")).repartitionByRange("hid", "dec").sortWithinPartitions("hid")
+    covered = with_cell(stars.select("ra", "dec")).join(sized_cover(discs), "hid", "left_semi")
+    in_sky_order = covered.repartitionByRange("hid", "dec").sortWithinPartitions("hid")
     # The checkpoint fixes the numbering, which a recomputed task would not repeat.
     numbered = checkpoint(define(in_sky_order, star_no="monotonically_increasing_id()"))
     members = define(cone_join(discs, numbered), word="star_no >> 6")

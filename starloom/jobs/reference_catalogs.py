@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.catalog.layout import Catalog, open_catalog, stars_for
 from starloom.catalog.regions import search_discs
 from starloom.catalog.stars import calibration_form
 from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, base_name, with_named_region
@@ -21,14 +22,19 @@ from starloom.sources.text import parse_star_lists
 FILE_NAME = f"concat(right(url_encode({base_name()}), 120), '-', md5(path), '{CATALOG_SUFFIX}')"
 
 
-def write_region_catalogs(spark: SparkSession, regions_path: str, stars_path: str, catalog_folder: str) -> DataFrame:
-    """Publish one reference catalogue per region that has stars. Returns each region's path and file name."""
+def write_region_catalogs(
+    spark: SparkSession, regions_path: str, stars_path: str, catalog_folder: str, bounds_path: str | None = None
+) -> DataFrame:
+    """Publish one reference catalogue per region that has stars. Returns each region's path and file name.
+
+    With `bounds_path` the stars are a stored layout, of which only the needed partitions are read.
+    """
     regions = read_parquet(spark, regions_path, SCHEMAS["sky_regions"])
-    return _publish_discs(search_discs(regions), stars_path, catalog_folder)
+    return _publish_discs(search_discs(regions), open_catalog(spark, stars_path, bounds_path), catalog_folder)
 
 
 def pair_catalogs_with_references(
-    spark: SparkSession, catalog_folder: str, stars_path: str, reference_folder: str
+    spark: SparkSession, catalog_folder: str, stars_path: str, reference_folder: str, bounds_path: str | None = None
 ) -> DataFrame:
     """Publish a reference catalogue for each extracted catalogue whose region has stars.
 
@@ -36,7 +42,8 @@ def pair_catalogs_with_references(
     content, beside the name of its reference file and the number of stars in it.
     """
     files = with_named_region(read_files(spark, catalog_folder, CATALOG_SUFFIX)).where("stem IS NOT NULL")
-    index = _publish_discs(files.select("path", *DISC_COLUMNS), stars_path, reference_folder)
+    catalog = open_catalog(spark, stars_path, bounds_path)
+    index = _publish_discs(checkpoint(files.select("path", *DISC_COLUMNS)), catalog, reference_folder)
     return files.join(broadcast_if_small(index), "path").selectExpr(
         "path", f"stem || '{IMAGE_SUFFIX}' AS image", "name AS reference_file", "n_rows AS n_reference", "content"
     )
@@ -57,8 +64,8 @@ def read_reference_catalogs(index: DataFrame, catalog_folder: str) -> DataFrame:
     return rows.join(broadcast_if_small(index), "name").select(*stored.columns)
 
 
-def _publish_discs(discs: DataFrame, stars_path: str, catalog_folder: str) -> DataFrame:
-    members = cone_join(discs, read_parquet(discs.sparkSession, stars_path, SCHEMAS["stars"]))
+def _publish_discs(discs: DataFrame, catalog: Catalog, catalog_folder: str) -> DataFrame:
+    members = cone_join(discs, stars_for(discs, catalog))
     return _publish(checkpoint(calibration_form(members, ["path", "source_id"])), "source_id", catalog_folder)
 
 

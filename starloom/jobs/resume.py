@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.calibration.matching import SOLUTION_FIELDS
 from starloom.calibration.observations import KEY, Observations
+from starloom.catalog.layout import open_catalog
+from starloom.functions.numbers import finite
 from starloom.sinks.batches import BatchTable
+from starloom.sources.tables import read_tables, table_path
 
 N_BATCHES = 3
 
@@ -34,11 +37,12 @@ class BatchedCalibration:
         return sorted(set(range(self.n_batches)) - {row.batch for row in finished})
 
     def store(self, batch: int) -> None:
-        """Calibrate one batch and merge its rows into the results by exposure_id. Doing so twice changes nothing."""
-        in_batch = f"pmod(xxhash64({KEY}), {self.n_batches}) = {batch}"
-        whole = self.observations
-        part = Observations(whole.exposures.where(in_batch), whole.detections.where(in_batch), whole.stars)
-        self._results.write(part.solutions, batch)
+        """Calibrate one batch and merge its rows into the results by exposure_id. Doing so twice changes nothing.
+
+        A batch is a sector of right ascension, so it needs only that sector's part of a stored layout.
+        """
+        sector = f"if({finite('crval1')}, floor(pmod(crval1, 360) / 360 * {self.n_batches}) % {self.n_batches}, 0)"
+        self._results.write(self.observations.of_exposures(f"{sector} = {batch}").solutions, batch)
 
     def mark_finished(self, batch: int) -> None:
         """Record that a batch's rows are stored."""
@@ -58,7 +62,17 @@ class BatchedCalibration:
 
 
 def calibrate_in_batches(
-    spark: SparkSession, data_dir: str, output_folder: str, n_batches: int = N_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_folder: str,
+    n_batches: int = N_BATCHES,
+    layout_path: str | None = None,
+    bounds_path: str | None = None,
 ) -> DataFrame:
-    """Calibrate all exposures of a data folder in batches, taking up where an earlier run stopped."""
-    return BatchedCalibration(Observations.read(spark, data_dir), output_folder, n_batches).run()
+    """Calibrate all exposures of a data folder in batches, taking up where an earlier run stopped.
+
+    The stars come from the data folder, or from a stored layout if its two paths are given.
+    """
+    catalog = open_catalog(spark, layout_path or table_path(data_dir, "stars"), bounds_path)
+    observations = Observations(*read_tables(spark, data_dir, "exposures", "detections"), catalog)
+    return BatchedCalibration(observations, output_folder, n_batches).run()

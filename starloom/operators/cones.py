@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.healpix import CELL_RADIUS_SCALE, LAYOUT_ORDER, disc_cover, with_cell
+from starloom.functions.healpix import CELL_RADIUS_SCALE, LAST_LAYOUT_CELL, LAYOUT_ORDER, disc_cover, with_cell
 from starloom.functions.sphere import great_circle_distance
 from starloom.functions.wcs import MIDPOINT, ON_FRAME, pixel_to_plane, pixel_to_sky, sky_to_pixel
-from starloom.plans.joins import shuffled
+from starloom.plans.joins import broadcast_if_small
 from starloom.plans.steps import Sql, define, pin, summarise
 
 CELL_RADIUS = CELL_RADIUS_SCALE / 2**LAYOUT_ORDER
@@ -21,15 +21,24 @@ def cone_join(discs: DataFrame, points: DataFrame) -> DataFrame:
     """Pair each disc (`DISC_COLUMNS`) with the points (ra, dec) strictly inside it, and add their `distance`.
 
     A point lies in one cell and a cover lists each cell once, so no pair is doubled. A large disc
-    spreads over many tasks with its cells.
+    spreads over many tasks with its cells. If the discs cover few cells, the points are not shuffled.
     """
-    return cover_join(shuffled(disc_cover(discs)), points)
+    return cover_join(sized_cover(discs), points)
+
+
+def sized_cover(discs: DataFrame) -> DataFrame:
+    """The discs' cells, to be broadcast only if they are few.
+
+    A listed cell lies wholly within two cell radii of its disc, so the area of that wider disc bounds their number.
+    """
+    sky_share = f"pow(sin(radians(least(search_radius + {2 * CELL_RADIUS}D, 180)) / 2), 2)"
+    most_cells = discs.selectExpr(f"ceil(coalesce(sum({sky_share}), 0) * {LAST_LAYOUT_CELL + 1})").first()[0]
+    return broadcast_if_small(disc_cover(discs), most_cells)
 
 
 def cover_join(cover: DataFrame, points: DataFrame) -> DataFrame:
     """As `cone_join`, for discs that are already expanded to their cells. Points may bring their hid along."""
-    placed = points if "hid" in points.columns else with_cell(points)
-    return define(placed.join(cover, "hid").where(INSIDE), distance=CENTRE_DISTANCE)
+    return define(_placed(points).join(cover, "hid").where(INSIDE), distance=CENTRE_DISTANCE)
 
 
 def cone_counts(discs: DataFrame, points: DataFrame, key: str, **conditions: Sql) -> DataFrame:
@@ -38,13 +47,18 @@ def cone_counts(discs: DataFrame, points: DataFrame, key: str, **conditions: Sql
     A cell that lies wholly inside a disc contributes its counts as one row, however crowded it is.
     Points are compared one by one only in the cells on a disc's rim.
     """
-    on_rim = with_cell(sites(points, **{name: f"count_if({condition})" for name, condition in conditions.items()}))
-    totals = {name: f"sum({name})" for name in ("n_points", *conditions)}
-    whole_cells = define(summarise(on_rim, ["hid"], **totals), whole="true")
-    counts = define(on_rim, whole="false").unionByName(whole_cells, allowMissingColumns=True)
+    return cover_counts(sized_cover(discs), points, key, **conditions)
+
+
+def cover_counts(cover: DataFrame, points: DataFrame, key: str, **conditions: Sql) -> DataFrame:
+    """As `cone_counts`, for discs that are already expanded to their cells."""
+    ones = {name: f"if({condition}, 1L, 0L)" for name, condition in {"n_points": "true", **conditions}.items()}
+    singles, totals = define(_placed(points), **ones).select("hid", "ra", "dec", *ones), {n: f"sum({n})" for n in ones}
+    whole_cells = define(summarise(singles, ["hid"], **totals), whole="true")
+    counts = define(singles, whole="false").unionByName(whole_cells, allowMissingColumns=True)
     to_cell = great_circle_distance("center_ra", "center_dec", "cell_ra", "cell_dec")
-    cover = define(disc_cover(discs), whole=f"({to_cell} + {CELL_RADIUS}D < search_radius) IS TRUE")
-    return summarise(counts.join(shuffled(cover), ["hid", "whole"]).where(f"whole OR {INSIDE}"), [key], **totals)
+    cells = define(cover, whole=f"({to_cell} + {CELL_RADIUS}D < search_radius) IS TRUE")
+    return summarise(counts.join(cells, ["hid", "whole"]).where(f"whole OR {INSIDE}"), [key], **totals)
 
 
 def sites(points: DataFrame, *keys: str, **measures: Sql) -> DataFrame:
@@ -65,6 +79,10 @@ def footprint_cells(frames: DataFrame) -> DataFrame:
     return sky_to_pixel(disc_cover(_with_bounding_disc(frames)), "cell_ra", "cell_dec").where(ON_FRAME)
 
 
+def _placed(points: DataFrame) -> DataFrame:
+    return points if "hid" in points.columns else with_cell(points)
+
+
 def _with_bounding_disc(frames: DataFrame) -> DataFrame:
     """Give each frame a disc that holds all of it, however it is turned or sheared.
 

@@ -35,7 +35,9 @@ def near_join(
     low = [f"{coordinate} - {double(reach)}" for coordinate in position]
     high = [f"{coordinate} + {double(reach)}" for coordinate in position]
     visitors = with_touched_cubes(define(partners, **position), low, high, side).drop(*position)
-    close = F.expr(f"home_cube = cube AND {SEPARATION} <= {double(arcsec)} AND ({condition})")
+    # The difference in declination rules out most pairs of a cube before any sine is taken.
+    level = f"abs(dec - near_dec) <= {double(1.001 * arcsec / ARCSEC_PER_DEGREE)}"
+    close = F.expr(f"home_cube = cube AND {level} AND {SEPARATION} <= {double(arcsec)} AND ({condition})")
     return define(points, home_cube=cube_at(unit_vector(), side)).join(shuffled(visitors), close, how).drop("cube")
 
 

@@ -25,6 +25,11 @@ def define(frame: DataFrame, **columns: Sql) -> DataFrame:
     return extended.drop(*intermediate) if intermediate else extended
 
 
+def redefine(frame: DataFrame, **columns: Sql) -> DataFrame:
+    """Replace columns all at once, so that every formula sees the old values."""
+    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
 def pin(frame: DataFrame, **columns: Sql) -> DataFrame:
     """As `define`, for costly columns that must be computed once, here. They may use intermediates, not each other.
 
