@@ -1,8 +1,8 @@
 """Matching star patterns when a header is wrong in rotation and scale as well as in position.
 
 A map turns the detections' plane coordinates, stretches them and shifts them. The identity is tried
-first. Where it leaves most detections without a star, a few anchor detections propose a better
-map. Every map is counted on all detections, and refitted to its matches until it stops gaining.
+first. Unless it matches so many that no map could do much better, all detections vote on a better
+one. Every map is counted on all detections, and refitted to its matches until it stops gaining.
 """
 
 from dataclasses import replace
@@ -10,24 +10,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
-from starloom.calibration.matching import MATCH_ARCSEC
+from starloom.calibration.corrections import repointed, turned
+from starloom.calibration.matching import MATCH_ARCSEC, SOLUTION_COLUMNS, with_star_plane
 from starloom.calibration.observations import KEY, Observations
-from starloom.calibration.proposals import MAX_ANGLE, MAX_SCALE, N_ANCHORS, anchor_matches
+from starloom.calibration.proposals import MAX_ANGLE, MAX_SCALE, PANEL, panel_votes
 from starloom.functions.numbers import double
-from starloom.functions.sphere import ARCSEC_PER_DEGREE
-from starloom.functions.wcs import MATRIX_COLUMNS, plane_to_pixel
+from starloom.functions.wcs import IS_TAN, MATRIX_COLUMNS
 from starloom.operators.near import plane_join
-from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import Sql, define, first_row, summarise
+from starloom.plans.lineage import checkpoint, release, stash
+from starloom.plans.steps import define, first_row, summarise, top_rows
 
 MIN_POINTS = 10
 
-# Which exposures are searched, and from which anchors. First come those nearest the origin, which a wrong
-# angle or scale moves least. A large exposure whose stars lie elsewhere then gets anchors from all over.
-SEARCHES = {
-    f"n_matched < greatest(n_detections / 2, {MIN_POINTS})": "u * u + v * v",
-    f"n_matched < n_detections * 0.4D AND n_detections > {N_ANCHORS} * 4 / 3": "xxhash64(detection_id)",
-}
+# A map that matches this share of the detections is within the same share of the best, and needs no search.
+SUFFICIENT_SHARE = 0.8
+
+# Votes are pooled for maps that move the detections alike within this distance, and the strongest few are counted.
+POOL_ARCSEC = 6
+N_FINALISTS = 3
 
 # A refit that moves no detection by this much is not tried.
 SETTLED_ARCSEC = 1
@@ -58,13 +58,12 @@ def match_patterns(observations: Observations) -> DataFrame:
     # The state is one row per exposure: its `best` map so far, that map's n_matched, and a map yet `untried`.
     state = stash(define(sizes, n_matched="0L", best=IDENTITY, untried=IDENTITY))
     state = _improve(state, _untried(state), detections, stars)
-    for unsolved, anchor_order in SEARCHES.items():
-        pending = state.where(unsolved)
-        if not pending.isEmpty():
-            proposed = _proposals(pending, detections, stars, anchor_order)
-            state = _improve(state, _untried(state).union(proposed), detections, stars)
-        while not _untried(state).isEmpty():
-            state = _improve(state, _untried(state), detections, stars)
+    pending = state.where(f"n_matched < {SUFFICIENT_SHARE} * n_detections")
+    if not pending.isEmpty():
+        state = _improve(state, _untried(state).union(_finalists(pending, detections, stars)), detections, stars)
+    while not _untried(state).isEmpty():
+        state = _improve(state, _untried(state), detections, stars)
+    release(detections, stars)
     return state.select(KEY, "n_detections", "n_reference", "best.*", "n_matched")
 
 
@@ -74,23 +73,37 @@ def repaired(observations: Observations) -> Observations:
     return replace(observations, exposures=checkpoint(apply_maps(observations.exposures, maps)))
 
 
+def solve_mispointed(observations: Observations) -> DataFrame:
+    """Every exposure's solution after its header is repaired, with the matrix that goes with the new pointing.
+
+    The shift is the whole way from the given pointing to the solved one. The reference pixel is the given one.
+    """
+    solved = checkpoint(repaired(observations).solved_frames.select(KEY, *SOLUTION_COLUMNS, *MATRIX_COLUMNS))
+    given = observations.frames.select(KEY, "is_tan", "crval1", "crval2")
+    pointings = solved.where("status = 'ok'").selectExpr(KEY, "crval1 AS ra", "crval2 AS dec")
+    shifts = with_star_plane(given.join(pointings, KEY), "ra", "dec").selectExpr(
+        KEY, "star_u AS shift_u", "star_v AS shift_v"
+    )
+    return solved.drop("shift_u", "shift_v").join(shifts, KEY, "left").select(*solved.columns)
+
+
 def apply_maps(exposures: DataFrame, maps: DataFrame) -> DataFrame:
     """Fold each map into its exposure's WCS, so that plain matching finds the stars. Others stay as they are."""
-    turned = define(exposures.join(maps.select(KEY, *MAP_COLUMNS), KEY), **TURN).selectExpr(
-        f"* EXCEPT ({', '.join(MATRIX_COLUMNS)})",
-        *(f"along * cd1_{axis} - across * cd2_{axis} AS cd1_{axis}" for axis in (1, 2)),
-        *(f"across * cd1_{axis} + along * cd2_{axis} AS cd2_{axis}" for axis in (1, 2)),
-    )
-    x, y = plane_to_pixel(f"(-shift_u / {ARCSEC_PER_DEGREE})", f"(-shift_v / {ARCSEC_PER_DEGREE})")
-    moved = turned.selectExpr("* EXCEPT (crpix1, crpix2)", f"{x} AS crpix1", f"{y} AS crpix2")
+    mapped = define(exposures.join(maps.select(KEY, *MAP_COLUMNS), KEY), is_tan=IS_TAN)
+    moved = repointed(turned(mapped, "radians(angle)", "scale"))
     return exposures.join(maps, KEY, "left_anti").unionByName(moved.select(*exposures.columns))
 
 
-def _proposals(pending: DataFrame, detections: DataFrame, stars: DataFrame, anchor_order: Sql) -> DataFrame:
-    """For each pending exposure, the map that fits the matches of its anchors."""
-    own_detections, own_stars = (rows.join(pending, KEY, "left_semi") for rows in (detections, stars))
-    sums = summarise(anchor_matches(own_detections, own_stars, anchor_order), [KEY], **FIT_SUMS)
-    return stash(_with_refit(sums).select(KEY, "refit.*"))
+def _finalists(pending: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+    """For each pending exposure, the few maps with most votes."""
+    backed = _with_refit(summarise(panel_votes(pending, detections, stars), PANEL, n_votes="sum(n_votes)", **FIT_SUMS))
+    moves = ("extent * radians(angle)", "extent * (scale - 1)", "shift_u", "shift_v")
+    pool = f"array({', '.join(f'bigint(rint({move} / {POOL_ARCSEC}))' for move in moves)})"
+    maps = define(backed.select(KEY, "n_votes", "refit.*").join(pending.select(KEY, "extent"), KEY), pool=pool)
+    leader = f"max(struct(n_votes, {', '.join(MAP_COLUMNS)}))"
+    pooled = summarise(maps, [KEY, "pool"], total="sum(n_votes)", leader=leader)
+    strongest = top_rows(pooled, [KEY], "total DESC, pool", N_FINALISTS, "place")
+    return stash(strongest.select(KEY, "leader.*").drop("n_votes"))
 
 
 def _untried(state: DataFrame) -> DataFrame:
@@ -109,7 +122,9 @@ def _improve(state: DataFrame, maps: DataFrame, detections: DataFrame, stars: Da
         f"if(n_found > n_matched, struct({', '.join(MAP_COLUMNS)}), best) AS best",
         f"if({promising}, refit, NULL) AS untried",
     )
-    return stash(improved)
+    stored = stash(improved)
+    release(state)
+    return stored
 
 
 def _try(maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:

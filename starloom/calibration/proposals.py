@@ -1,13 +1,16 @@
-"""Proposing the map that puts an exposure's anchor detections on stars.
+"""A vote of all detections on the map that puts an exposure's detections on stars.
 
-In complex numbers a map is star = turn * detection + shift, so two anchors with one possible star
-each propose one. Anchors are paired within threes: if over a third of them are catalogue stars,
-some three hold two of those, and the true map is among the proposals.
+In complex numbers a map is star = turn * detection + shift, so two detections with one possible star each
+propose one. The detections of an exposure are dealt at random into panels, and each is paired with the next few
+of its panel: if over a third of them are catalogue stars, some pair holds two, and the true map is proposed. Each
+panel backs the proposal that suits its own members best, and Spark sums the panels' votes.
+
+For a frame with many stars the allowed turns are cut into cells, which are searched apart. A row thus holds one
+panel and a few dozen stars per member, however large the exposure is.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,90 +21,114 @@ from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
 from starloom.calibration.matching import MATCH_ARCSEC
 from starloom.calibration.observations import KEY
 from starloom.functions.numbers import double
-from starloom.plans.joins import join_back
-from starloom.plans.steps import Sql, define, spread, summarise, top_rows
+from starloom.plans.joins import join_back, shuffled
+from starloom.plans.steps import define, spread, summarise
 
 MAX_ANGLE = 5
 MAX_SCALE = 1.2
-N_ANCHORS = 48
 
-# A map from two noisy points is rough: it may exceed the limits by this factor, and miss by this distance.
+PANEL_SIZE = 48
+PAIRS_PER_PANEL = 96
+STARS_PER_CELL = 32
+
+# A map from two noisy points is rough: it may exceed the limits by this factor.
 SLACK = 1.15
-HIT_ARCSEC = 3
+# A member that lands near a star is a vote at each of these distances. In a dense field only the second tells.
+HIT_ARCSEC = (3, 0.75)
 
-# In a crowded field, couples of stars are worked through in portions of this size.
 COUPLES_AT_ONCE = 250_000
 
+PANEL = [KEY, "panel", "cell"]
+BALLOT = "array<struct<u: double, v: double, star_u: double, star_v: double, n_votes: bigint>>"
+
 
-def anchor_matches(detections: DataFrame, stars: DataFrame, anchor_order: Sql) -> DataFrame:
-    """Per exposure, the pairs (u, v, star_u, star_v) of the proposal that puts most anchors on a star.
+def panel_votes(exposures: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+    """Per `PANEL`, the pairs (u, v, star_u, star_v) that its chosen map makes, each with its `n_votes`.
 
-    The anchors are an exposure's first detections in `anchor_order`. A task sees only them and the
-    stars that an allowed map could put them on, however large the exposure is.
+    `exposures` has the n_detections, n_reference and extent of those to be searched.
     """
-    anchors = top_rows(detections, [KEY], f"{anchor_order}, detection_id", N_ANCHORS, "anchor")
-    candidates = join_back(stars, define(anchors, length="hypot(u, v)"), [KEY]).where(_within_reach())
-    listed = summarise(candidates, [KEY], listed="sort_array(collect_set(struct(anchor, u, v, star_u, star_v)))")
-    choose = F.arrow_udf(_choose_in_batch, listed.schema["listed"].dataType.simpleString())
-    return spread(listed).select(KEY, F.inline(choose("listed")))
-
-
-def _within_reach() -> Sql:
-    """Whether some allowed map could put an anchor on a star: a box around the sector that it can sweep."""
-    play, angle = MAX_SHIFT_ARCSEC + MATCH_ARCSEC, math.radians(MAX_ANGLE)
-    return f"""abs(star_v * u - star_u * v) <= length * (length * {double(MAX_SCALE * math.sin(angle))} + {play})
-               AND star_u * u + star_v * v >= length * (length * {double(math.cos(angle) / MAX_SCALE)} - {play})
-               AND star_u * star_u + star_v * star_v <= pow(length * {MAX_SCALE}D + {play}, 2)"""
-
-
-def _choose_in_batch(exposures: pa.Array) -> pa.Array:
-    candidates = exposures.flatten()
-    anchor, u, v, star_u, star_v = (column.to_numpy() for column in candidates.flatten())
-    points, stars = u + 1j * v, star_u + 1j * star_v
-    edges = np.append(0, np.cumsum(exposures.value_lengths()))
-    chosen = np.concatenate([a + _choose(anchor[a:b], points[a:b], stars[a:b]) for a, b in zip(edges, edges[1:])])
-    return pa.ListArray.from_arrays(np.searchsorted(chosen, edges).astype(np.int32), candidates.take(chosen))
-
-
-def _choose(anchor: np.ndarray, points: np.ndarray, stars: np.ndarray) -> np.ndarray:
-    """The indices of the candidates that the best proposal confirms."""
-    starts = np.flatnonzero(np.diff(anchor, prepend=0))
-    corners = HIT_ARCSEC / 2 * np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j])
-    starry = np.unique(_squares(stars[:, None] + corners))
-    best, most = np.empty(0, int), 0
-    for turns, shifts in _proposals(np.append(starts, len(anchor)), points, stars):
-        landed = _squares(turns[:, None] * points[starts] + shifts[:, None])
-        n_hits = (starry.take(np.searchsorted(starry, landed), mode="clip") == landed).sum(axis=1)
-        if n_hits.max(initial=0) > most:
-            winner = n_hits.argmax()
-            misses = np.abs(turns[winner] * points + shifts[winner] - stars)
-            best, most = np.flatnonzero(misses <= HIT_ARCSEC), n_hits[winner]
-    return best
-
-
-def _squares(places: np.ndarray) -> np.ndarray:
-    """The number of each place's square in a grid as fine as a hit."""
-    column, row = (np.floor(part / HIT_ARCSEC).astype(np.int64) for part in (places.real, places.imag))
-    return (column << 32) + row
-
-
-def _proposals(edges: np.ndarray, points: np.ndarray, stars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The allowed turns and shifts of each pair of anchors. Anchor i has the candidates edges[i] to edges[i + 1]."""
-    n_anchors = len(edges) - 1
-    n_threes = max(1, n_anchors // 3)
-    for three in range(n_threes):
-        for i, j in combinations(range(three, n_anchors, n_threes), 2):
-            if points[edges[i]] != points[edges[j]]:
-                first, second = stars[edges[i] : edges[i + 1]], stars[edges[j] : edges[j + 1]]
-                for some in np.array_split(first, math.ceil(len(first) * len(second) / COUPLES_AT_ONCE)):
-                    yield _allowed_maps(points[edges[i]], some[:, None], points[edges[j]], second)
-
-
-def _allowed_maps(a: complex, stars_a: np.ndarray, b: complex, stars_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The turns and shifts within the limits that put two anchors on one of their stars each."""
-    turns = (stars_b - stars_a) / (b - a)
-    shifts = stars_a - turns * a
-    allowed = (turns.real >= MAX_SCALE**-SLACK) & (turns.real <= MAX_SCALE**SLACK)
-    allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(MAX_ANGLE * SLACK))
-    allowed &= np.abs(shifts) <= MAX_SHIFT_ARCSEC * SLACK
-    return turns[allowed], shifts[allowed]
+    angles, log_scales = double(2 * math.radians(MAX_ANGLE)), double(2 * math.log(MAX_SCALE))
+    play = MAX_SHIFT_ARCSEC + MATCH_ARCSEC
+    grids = define(
+        exposures.select(KEY, "n_detections", "n_reference", "extent"),
+        _step=f"greatest(try_divide({2 * play}, extent), sqrt({STARS_PER_CELL} * pi() / n_reference))",
+        n_angles=f"int(ceil({angles} / _step))",
+        n_scales=f"int(ceil({log_scales} / _step))",
+        leeway=f"{MAX_SCALE}D * hypot({angles} / n_angles, {log_scales} / n_scales) / 2",
+        side=f"{play} + extent * leeway",
+    )
+    members = define(
+        define(join_back(detections, grids, [KEY]), cell="explode(sequence(0, n_angles * n_scales - 1))"),
+        draw="xxhash64(detection_id)",
+        panel=f"pmod(draw, ceil(n_detections / {PANEL_SIZE}))",
+        _angle=f"{angles} * ((cell % n_angles + 0.5D) / n_angles - 0.5D)",
+        _scale=f"exp({log_scales} * ((cell DIV n_angles + 0.5D) / n_scales - 0.5D))",
+        aim_u="_scale * (cos(_angle) * u - sin(_angle) * v)",
+        aim_v="_scale * (sin(_angle) * u + cos(_angle) * v)",
+        reach=f"{play} + hypot(u, v) * leeway",
+    )
+    visits, homes = members, join_back(stars.distinct(), grids.select(KEY, "side"), [KEY])
+    for axis in "uv":
+        first, last = (f"floor((aim_{axis} {sign} reach) / side)" for sign in "-+")
+        visits = define(visits, **{f"square_{axis}": f"explode(sequence({first}, {last}))"})
+        homes = define(homes, **{f"square_{axis}": f"floor(star_{axis} / side)"})
+    square = ["square_u", "square_v"]
+    in_reach = visits.select(*PANEL, *square).distinct().join(shuffled(homes), [KEY, *square])
+    panels = summarise(members, PANEL, members="sort_array(collect_list(struct(draw, u, v, aim_u, aim_v, reach)))").join(
+        shuffled(summarise(in_reach, PANEL, stars="sort_array(collect_list(struct(star_u, star_v)))")), PANEL
+    )
+    return spread(panels).select(*PANEL, F.inline(F.arrow_udf(_vote_in_batch, BALLOT)("members", "stars")))
+
+
+def _vote_in_batch(members: pa.Array, stars: pa.Array) -> pa.Array:
+    ballots = []
+    for panel, near in zip(members, stars):
+        _, u, v, aim_u, aim_v, reach = (column.to_numpy() for column in panel.values.flatten())
+        star_u, star_v = (column.to_numpy() for column in near.values.flatten())
+        misses = _best_misses(u + 1j * v, aim_u + 1j * aim_v, reach, star_u + 1j * star_v)
+        nearest, n_votes = misses.argmin(axis=1), (misses.min(axis=1)[:, None] <= HIT_ARCSEC).sum(axis=1)
+        columns = {"u": u, "v": v, "star_u": star_u[nearest], "star_v": star_v[nearest], "n_votes": n_votes}
+        ballots.append(pa.StructArray.from_arrays([column[n_votes > 0] for column in columns.values()], list(columns)))
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ballots)]), pa.concat_arrays(ballots))
+
+
+def _best_misses(points: np.ndarray, aims: np.ndarray, reach: np.ndarray, stars: np.ndarray) -> np.ndarray:
+    """How far each member lands from each star under the proposal with most votes; infinite without any."""
+    corners = np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j]) / 2
+    n_slots = 1 << (1024 * len(stars)).bit_length()
+    starry = np.zeros((len(HIT_ARCSEC), n_slots), np.uint8)
+    for table, side in zip(starry, HIT_ARCSEC):
+        table[_slots(stars[:, None] / side + corners, n_slots)] = 1
+    best, most = np.full(len(points), np.inf), 0
+    for turns, shifts in _proposals(points, stars, np.abs(stars - aims[:, None]) <= reach[:, None]):
+        landed = turns[:, None] * points + shifts[:, None]
+        votes = sum(table[_slots(landed / side, n_slots)] for table, side in zip(starry, HIT_ARCSEC)).sum(axis=1)
+        if votes.max(initial=0) > most:
+            best, most = landed[votes.argmax()], votes.max()
+    return np.abs(stars - best[:, None])
+
+
+def _slots(places: np.ndarray, n_slots: int) -> np.ndarray:
+    """The slot of each place's unit square in a sparse hash table."""
+    squares = np.floor(places.view(np.float64)).astype(np.int64)
+    return (squares[:, 0::2] * 40_503 + squares[:, 1::2]) & (n_slots - 1)
+
+
+def _proposals(points: np.ndarray, stars: np.ndarray, in_reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The turns and shifts within the limits that put two members on one of their stars each."""
+    owners, candidates = np.nonzero(in_reach)
+    counts = in_reach.sum(axis=1)
+    for ahead in range(1, min(len(points) // 2, max(2, PAIRS_PER_PANEL // len(points))) + 1):
+        partners = (owners + ahead) % len(points)
+        n_couples = counts[partners] * (points[partners] != points[owners])
+        for some in np.array_split(np.arange(len(owners)), 1 + n_couples.sum() // COUPLES_AT_ONCE):
+            sizes = n_couples[some]
+            a = np.repeat(some, sizes)
+            b = np.arange(len(a)) + np.repeat(np.cumsum(counts)[partners[some]] - np.cumsum(sizes), sizes)
+            turns = (stars[candidates[b]] - stars[candidates[a]]) / (points[owners[b]] - points[owners[a]])
+            allowed = (turns.real >= MAX_SCALE**-SLACK) & (turns.real <= MAX_SCALE**SLACK)
+            allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(MAX_ANGLE * SLACK))
+            turns, a = turns[allowed], a[allowed]
+            shifts = stars[candidates[a]] - turns * points[owners[a]]
+            allowed = np.abs(shifts) <= MAX_SHIFT_ARCSEC * SLACK
+            yield turns[allowed], shifts[allowed]

@@ -70,8 +70,8 @@ def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_mispointed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pointing solution of every exposure after pattern matching has repaired its header."""
-    return patterns.repaired(Observations.read(spark, data_dir)).solutions
+    """The pointing, total shift and matrix of every exposure after pattern matching has repaired its header."""
+    return patterns.solve_mispointed(Observations.read(spark, data_dir))
 
 
 def fit_linear_wcs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def residual_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joint_astrometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pointing and scatter of every exposure from one fit of all overlapping exposures."""
+    """The pointing, matrix, distortion and scatter of every exposure from one fit of all overlapping exposures."""
     return joint.joint_astrometry(Observations.read(spark, data_dir))
 
 
