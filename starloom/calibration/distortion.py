@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.calibration.observations import KEY, Observations
 from starloom.operators.least_squares import as_lists, as_matrices, solve_normal_equations, solve_systems
-from starloom.plans.lineage import checkpoint
+from starloom.plans.lineage import checkpoint, release, stash
 from starloom.plans.steps import Sql, define, pin, summarise
 
 INSTRUMENT = ("band", "qrunid")
@@ -54,11 +54,15 @@ def fit_models(pairs: DataFrame, u: Sql, v: Sql) -> DataFrame:
     reduced = _normal_equations(pairs, u, v).select(
         KEY, *INSTRUMENT, "n_pairs", eliminate("gram", "moments").alias("rest")
     )
-    solvable = checkpoint(reduced).select("*", "rest.*").where("NOT isnan(affine[0])")
+    stored = checkpoint(reduced)
+    solvable = stored.select("*", "rest.*").where("NOT isnan(affine[0])")
     fits = _solve_per_instrument(solvable, N_CURVED).drop("n_pairs")
     substitute = F.arrow_udf(_substitute_curved, "array<double>")
     curved = F.expr(f"coalesce(fit, array_repeat(0D, {2 * N_CURVED}))")
-    return solvable.join(fits, list(INSTRUMENT), "left").select(KEY, substitute("affine", curved).alias("model"))
+    modelled = solvable.join(fits, list(INSTRUMENT), "left").select(KEY, substitute("affine", curved).alias("model"))
+    models = stash(modelled)
+    release(stored)
+    return models
 
 
 def model_at(value: int) -> Sql:

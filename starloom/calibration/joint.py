@@ -12,38 +12,40 @@ exposure, instrument or object, so no task ever holds a group.
 
 import logging
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 
 from starloom.calibration.astrometry import MIN_LINEAR_PAIRS
+from starloom.calibration.corrections import with_model_applied
 from starloom.calibration.distortion import DETECTOR_PLACE, INSTRUMENT, TERMS, fit_models, model_at
 from starloom.calibration.frames import field_groups
 from starloom.calibration.matching import MATCH_ARCSEC, with_position, with_star_plane
 from starloom.calibration.observations import KEY, Observations
 from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
-from starloom.functions.wcs import DETERMINANT
+from starloom.functions.wcs import DETERMINANT, MATRIX_COLUMNS
 from starloom.operators.friends import friends_of_friends
 from starloom.plans.joins import join_back
-from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import Sql, define, summarise
+from starloom.plans.lineage import checkpoint, release, stash
+from starloom.plans.steps import Sql, define, redefine, summarise
 
 log = logging.getLogger(__name__)
 
 # A catalogue position counts as much as this many detections.
 CATALOG_WEIGHT = 10
 
-MAX_PASSES = 30
-# The fit has settled when a pass moves the objects by less than this in the root mean square.
+# A group has settled when a pass moves its objects by less than this in the root mean square.
 SETTLED_ARCSEC = 0.005
 # Objects are moved a little past their best place. Overlapping exposures drag each other, and this makes up for it.
 OVERRELAXATION = 1.15
-# After each pass, a detection this many times the general scatter away from its object is a false match.
-OUTLIER_RMS = 4
+# A detection that misses its object by this many times the mean miss of its own exposure is a false match,
+# unless it misses by less than the second value.
+OUTLIER_MEANS = 4.5
+NEGLIGIBLE_ARCSEC = 0.02
 
 OBJECT = ["catalogued", "object_id"]
 MOVE = [f"move_{axis}" for axis in AXES]
-PROGRESS = {"step": "sqrt(avg(step_squared))", "miss": "sqrt(sum(misses) / sum(n_sightings))"}
 
 # The axes x and y along which an instrument's distortion is the same in all exposures, each as its components
 # east and north. They are those of the plane, as in `fit_distortion`, or turn with the detector.
@@ -57,26 +59,37 @@ DETECTOR_AXES: Axes = {
 
 
 def joint_astrometry(observations: Observations, axes: Axes = PLANE_AXES) -> DataFrame:
-    """One row per usable exposure, with its field group, its jointly solved pointing and its remaining scatter.
+    """One row per usable exposure, with its field group, its jointly solved WCS and its remaining scatter.
 
-    In arcseconds: rms_before is the scatter about the catalogue after a plain shift, rms_catalog that
-    after the joint fit, and rms_internal the scatter about the other sightings of the same objects. An
-    exposure with too few catalogue stars has status too_few_stars and no solution.
+    The WCS is the pointing, the matrix and the distortion terms of `with_model_applied`. In arcseconds:
+    rms_before is the scatter of all matches about the catalogue after a plain shift, rms_catalog that of the
+    kept ones after the joint fit, and rms_internal the scatter about the other sightings of the same objects.
+    An exposure that keeps under six catalogue stars has status too_few_stars and no solution.
+
+    The fit runs until every group has settled. It must: each pass lowers the sum that it minimises.
     """
-    ties = define(_ties(observations, axes), **dict.fromkeys(MOVE, "0D"))
-    for number in range(MAX_PASSES):
-        corrected = _corrected(ties)
+    groups = stash(field_groups(observations.exposures).select(KEY, "group_id"))
+    start = checkpoint(_ties(observations, axes).join(groups, KEY))
+    ties = define(start, **dict.fromkeys(MOVE, "0D"))
+    for number in count():
+        models = fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy"))
+        corrected = _corrected(ties, models)
         objects = stash(_fit_objects(corrected, OVERRELAXATION if number else 1))
-        rms = summarise(objects, [], **PROGRESS).first()
-        log.info("Pass %d moved the objects by %s arcseconds and left a scatter of %s.", number + 1, *rms)
+        steps = summarise(objects, ["object_group"], step="sqrt(avg(step_squared))")
+        n_moving = steps.where(f"step >= {SETTLED_ARCSEC}D AND NOT isnan(step)").count()
+        log.info("After pass %d, %d groups are still moving.", number + 1, n_moving)
         judged = corrected.drop(*MOVE).join(objects, OBJECT)
-        if (rms.step or 0) < SETTLED_ARCSEC:
-            break
+        if n_moving == 0:
+            return _report(observations.frames.join(groups, KEY), start, judged, axes)
         miss = f"hypot(off_x - {_along('x', 'move')}, off_y - {_along('y', 'move')})"
-        ties = checkpoint(judged.where(f"{miss} <= {double(OUTLIER_RMS * rms.miss)}").select(*ties.columns))
-    else:
-        log.warning("The joint fit was still moving after %d passes.", MAX_PASSES)
-    return _report(observations, judged, axes)
+        earlier, ties = ties, stash(without_false_matches(judged, miss).select(*ties.columns))
+        release(earlier, models, objects)
+
+
+def without_false_matches(pairs: DataFrame, miss: Sql) -> DataFrame:
+    """Drop the pairs whose `miss` stands out in their own exposure. Other exposures have no say."""
+    limits = summarise(pairs, [KEY], largest_miss=f"greatest({OUTLIER_MEANS}D * avg({miss}), {NEGLIGIBLE_ARCSEC}D)")
+    return join_back(pairs, limits, [KEY]).where(f"{miss} <= largest_miss")
 
 
 def _ties(observations: Observations, axes: Axes) -> DataFrame:
@@ -99,7 +112,7 @@ def _ties(observations: Observations, axes: Axes) -> DataFrame:
     for name, (east, north) in axes.items():
         columns.append(f"du * {east} + dv * {north} AS d{name}")
         columns += [f"{east} * {u} + {north} * {v} AS {name}_{axis}" for axis, u, v in plane_axes]
-    return checkpoint(ties.selectExpr(*columns))
+    return ties.selectExpr(*columns)
 
 
 def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame:
@@ -118,12 +131,8 @@ def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame
     )
 
 
-def _corrected(ties: DataFrame) -> DataFrame:
-    """With the objects held where they are, fit the corrections.
-
-    Adds the exposure's model and (off_x, off_y): the corrected detection, seen from its object's starting position.
-    """
-    models = stash(fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy")))
+def _corrected(ties: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the exposure's model and (off_x, off_y): the corrected detection, seen from its object's first position."""
     return define(ties.join(models, KEY), **{f"off_{axis}": f"{model_at(n)} - d{axis}" for n, axis in enumerate("xy")})
 
 
@@ -131,17 +140,13 @@ def _fit_objects(corrected: DataFrame, relaxation: float) -> DataFrame:
     """With the corrections held: each object's next move from its starting position, and the mean of its sightings."""
     means = {f"mean_{axis}": f"avg(off_x * x_{axis} + off_y * y_{axis})" for axis in AXES}
     earlier = {f"earlier_{axis}": f"any_value(move_{axis})" for axis in AXES}
-    explained = " + ".join(f"move_{axis} * (2 * mean_{axis} - move_{axis})" for axis in AXES)
     return define(
-        summarise(
-            corrected, OBJECT, n_sightings="count(*)", squares="sum(off_x * off_x + off_y * off_y)", **means, **earlier
-        ),
+        summarise(corrected, OBJECT, object_group="min(group_id)", n_sightings="count(*)", **means, **earlier),
         _share=f"n_sightings / (n_sightings + if(catalogued, {CATALOG_WEIGHT}, 0))",
         **{f"_step_{axis}": f"{double(relaxation)} * (_share * mean_{axis} - earlier_{axis})" for axis in AXES},
         **{f"move_{axis}": f"earlier_{axis} + _step_{axis}" for axis in AXES},
         step_squared=" + ".join(f"pow(_step_{axis}, 2)" for axis in AXES),
-        misses=f"greatest(squares - n_sightings * ({explained}), 0)",
-    ).drop("squares", *earlier)
+    ).drop(*earlier)
 
 
 def _along(frame_axis: str, vector: str) -> Sql:
@@ -149,26 +154,26 @@ def _along(frame_axis: str, vector: str) -> Sql:
     return "(" + " + ".join(f"{frame_axis}_{axis} * {vector}_{axis}" for axis in AXES) + ")"
 
 
-def _report(observations: Observations, corrected: DataFrame, axes: Axes) -> DataFrame:
+def _report(frames: DataFrame, start: DataFrame, corrected: DataFrame, axes: Axes) -> DataFrame:
     """The solution and scatter of each exposure, beside its field group."""
+    before = summarise(start.where("catalogued"), [KEY], rms_before="sqrt(var_pop(dx) + var_pop(dy))")
     off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "xy")
     solutions = summarise(
         corrected,
         [KEY],
         n_stars="count_if(catalogued)",
         n_shared="count_if(n_sightings > 1)",
-        shift_x="any_value(model[0])",
-        shift_y=f"any_value(model[{len(TERMS)}])",
-        rms_before="sqrt(var_pop(if(catalogued, dx, NULL)) + var_pop(if(catalogued, dy, NULL)))",
+        model="any_value(model)",
         rms_catalog="sqrt(avg(if(catalogued, off_x * off_x + off_y * off_y, NULL)))",
         rms_internal=f"sqrt(avg(({off_centre}) * try_divide(n_sightings, n_sightings - 1)))",
     )
-    frames = observations.frames.join(field_groups(observations.exposures), KEY).join(solutions, KEY, "left")
-    shifts = {f"shift_{axis}": f"shift_x * {x} + shift_y * {y}" for axis, x, y in zip("uv", *axes.values())}
-    return with_position(define(frames, **shifts), *shifts).selectExpr(
+    solved = frames.join(solutions.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(before, KEY), KEY, "left")
+    halves = f"slice(model, 1, {len(TERMS)}), slice(model, {len(TERMS) + 1}, {len(TERMS)})"
+    in_plane = " || ".join(f"zip_with({halves}, (a, b) -> a * {x} + b * {y})" for x, y in zip(*axes.values()))
+    return with_model_applied(checkpoint(redefine(solved, model=in_plane))).selectExpr(
         KEY,
         "group_id",
         "if(n_stars IS NULL, 'too_few_stars', 'ok') AS status",
-        *("coalesce(n_stars, 0) AS n_stars", "coalesce(n_shared, 0) AS n_shared", "ra AS crval1", "dec AS crval2"),
-        *("shift_u", "shift_v", "rms_before", "rms_catalog", "rms_internal"),
+        *("coalesce(n_stars, 0) AS n_stars", "coalesce(n_shared, 0) AS n_shared", "crval1", "crval2"),
+        *("shift_u", "shift_v", *MATRIX_COLUMNS, "sip_a", "sip_b", "rms_before", "rms_catalog", "rms_internal"),
     )

@@ -46,6 +46,11 @@ class Wcs:
     def pixel_plane(self, pixels):
         return (np.asarray(pixels, float) - self.crpix) @ self.matrix.T
 
+    def undistorted(self, pixels, sip_a, sip_b):
+        x, y = (pixels - self.crpix).T
+        terms = np.stack([x * x, x * y, y * y, x**3, x * x * y, x * y * y, y**3], axis=1)
+        return pixels + terms @ np.array([sip_a, sip_b]).T
+
     def plane_sky(self, plane):
         flat = np.radians(plane)
         with np.errstate(invalid="ignore"):

@@ -226,8 +226,40 @@ def test_known_maps_are_found_and_repair_the_headers(spark, tmp_path):
     for row, case, n in zip(sorted(queries.match_patterns(spark, folder).collect()), cases, n_true, strict=True):
         assert row.n_matched >= n >= 10
         assert (row.angle, row.scale) == pytest.approx(case[3:5], abs=0.05)
-    for row, n in zip(sorted(queries.calibrate_mispointed(spark, folder).collect()), n_true, strict=True):
+    solutions = sorted(queries.calibrate_mispointed(spark, folder).collect())
+    for row, header, (*_, angle, scale, shift), n in zip(solutions, headers, cases, n_true, strict=True):
         assert row.status == "ok" and row.n_matched >= n
+        assert (row.shift_u, row.shift_v) == pytest.approx(shift, abs=0.15)
+        given, corners = sky.Wcs(header), np.array([[0, 0], [0, 1], [1, 1], [0.5, 0.5]]) * header["naxis1"]
+        true = given.pixel_plane(corners) @ [1, 1j] * scale * np.exp(1j * np.radians(angle)) + complex(*shift) / 3600
+        solved = given.sky_plane(*sky.Wcs(header | row.asDict()).pixel_sky(corners)) @ [1, 1j]
+        assert 3600 * abs(solved - true).max() < 0.3
+
+
+def test_maps_are_found_in_a_dense_field_and_from_outer_detections_alone(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    headers = [frame(10, 0, (100, 100)), frame(50, 0, (600, 600))]
+    dense, sparse = star_field(rng, 10, 0, 2800, 100 / 3600), star_field(rng, 50, 0, 150, 0.11, first_id=5000)
+    outer = [place for _, *place in seen_on(headers[1], sparse, (30, -25), 1.05 * np.exp(0.04j))]
+    outer = sorted(outer, key=lambda place: -np.hypot(*(np.array(place) - 300)))[:30]
+    pixels = [[place for _, *place in seen_on(headers[0], dense, (20, 15))], [*rng.uniform(200, 400, (30, 2)), *outer]]
+    folder = write_observations(tmp_path, dense + sparse, headers, pixels)
+    assert [row.n_matched for row in sorted(queries.match_patterns(spark, folder).collect())] in (
+        [len(pixels[0]), 30 + by_chance] for by_chance in range(3)
+    )
+
+
+def test_sharp_fields_far_away_do_not_clip_a_noisy_exposure(spark, tmp_path):
+    rng, stars, headers, pixels = np.random.default_rng(6), [], [], []
+    for number, (n_stars, noise) in enumerate([(30, 0.45), *[(400, 0.005)] * 6]):
+        field = star_field(rng, 30 * number, 10, n_stars, 0.05, len(stars))
+        headers.append(frame(30 * number, 10, (400, 400)))
+        true = np.array([place for _, *place in seen_on(headers[-1], field, (0, 0.1))])
+        pixels.append(true + rng.normal(0, noise, true.shape))
+        stars += field
+    noisy = min(queries.joint_astrometry(spark, write_observations(tmp_path, stars, headers, pixels)).collect())
+    assert (noisy.status, noisy.n_stars) == ("ok", 30)
+    assert noisy.shift_v == pytest.approx(0.1, abs=0.2) and 0.4 < noisy.rms_catalog < noisy.rms_before
 
 
 @pytest.mark.parametrize("axes", [joint.PLANE_AXES, joint.DETECTOR_AXES], ids=["plane", "detector"])
@@ -246,7 +278,10 @@ def test_joint_fit_removes_distortion_and_recovers_the_pointing(spark, tmp_path,
     folder = write_observations(tmp_path, objects[:300], [*headers, frame(100, 0)], [*pixels, [(5, 5)]])
     *solved, starless = sorted(joint.joint_astrometry(Observations.read(spark, folder), axes).collect())
     assert (starless.status, starless.group_id) == ("too_few_stars", 8)
-    for row, shift in zip(solved, shifts, strict=True):
+    for row, shift, header, seen in zip(solved, shifts, headers, pixels, strict=True):
+        true = columns([known for known, *_ in seen_on(header, objects, shift)], "ra", "dec").T
+        wcs = sky.Wcs(header | row.asDict())
+        assert 3600 * sky.distance(*wcs.pixel_sky(wcs.undistorted(seen, row.sip_a, row.sip_b)), *true).mean() < 0.04
         assert (row.status, row.group_id) == ("ok", 0)
         assert (row.shift_u, row.shift_v) == pytest.approx(shift, abs=0.015)
         assert row.n_shared > row.n_stars
