@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels
-from starloom.plans.lineage import stash
+from starloom.plans.lineage import release, stash
 from starloom.plans.steps import define, summarise
 
 WINDOW_STEPS = 16
@@ -20,7 +20,18 @@ def windowed_centroids(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXEL
 
     A source of up to `max_gathered` pixels takes all its steps in one task, a larger one a Spark job per step.
     """
-    small, large = sources_with_pixels(strips, max_gathered)
+    return _refine_both(*sources_with_pixels(strips, max_gathered))
+
+
+def refine_pixel_rows(pixels: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """The same for any objects, given as one row per `pixel` beside their n_pixels, centroid and axes."""
+    measures = [*KEY, "x", "y", "semi_major", "semi_minor"]
+    small = summarise(pixels.where(f"n_pixels <= {max_gathered}"), measures, pixels="collect_list(pixel)")
+    large = pixels.where(f"n_pixels > {max_gathered}")
+    return _refine_both(small, None if large.isEmpty() else stash(large))
+
+
+def _refine_both(small: DataFrame, large: DataFrame | None) -> DataFrame:
     position = F.arrow_udf(_refine, "xwin double, ywin double")("pixels", "x", "y", F.expr(WINDOW_VARIANCE))
     refined = small.select(*KEY, position.alias("position")).select(*KEY, "position.*")
     return refined if large is None else refined.union(_refine_across_tasks(large))
@@ -35,7 +46,8 @@ def _refine_across_tasks(pixels: DataFrame) -> DataFrame:
     positions = stash(pixels.selectExpr(*KEY, "x AS xwin", "y AS ywin").distinct())
     for _ in range(WINDOW_STEPS):
         weighted = define(pixels.join(positions, KEY), windowed=f"greatest(pixel.signal, 0) * {window}")
-        positions = stash(summarise(weighted, KEY, **means))
+        earlier, positions = positions, stash(summarise(weighted, KEY, **means))
+        release(earlier)
     return positions
 
 

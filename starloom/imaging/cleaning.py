@@ -9,8 +9,8 @@ passed the threshold.
 from pyspark.sql import DataFrame
 
 from starloom.imaging.photometry import elliptical_radius_squared
-from starloom.imaging.pixels import THRESHOLD_SIGMAS
-from starloom.imaging.segmentation import MIN_SOURCE_PIXELS, gather, source_fragments
+from starloom.imaging.pixels import MIN_SOURCE_PIXELS, THRESHOLD_SIGMAS
+from starloom.imaging.segmentation import gather, source_fragments
 from starloom.imaging.strips import MESH_SIZE
 from starloom.operators.components import with_component
 from starloom.plans.joins import shuffled
@@ -26,14 +26,14 @@ WING_CORE = 2 * (WING_POWER - 2)
 NEGLIGIBLE_SIGMAS = 0.01
 
 
-def clean_sources(strips: DataFrame) -> DataFrame:
+def clean_sources(strips: DataFrame, sigmas: float = THRESHOLD_SIGMAS) -> DataFrame:
     """The sources that stay, each with the pixels of the spurious ones that it gave rise to.
 
     Size, centroid, flux and peak are those of the united pixels, so no pixel and no flux is lost.
-    n_merged counts the sources taken in.
+    n_merged counts the sources taken in. Strips that are already segmented come with the `sigmas` used for it.
     """
     # A source's margin is how far the sky could rise before too few of its pixels pass the threshold.
-    clearances = f"sort_array(transform(pixels, pixel -> pixel.excess - {THRESHOLD_SIGMAS}D * pixel.sigma), false)"
+    clearances = f"sort_array(transform(pixels, pixel -> pixel.excess - {sigmas}D * pixel.sigma), false)"
     sources = gather(source_fragments(strips), clearest=f"slice({clearances}, 1, {MIN_SOURCE_PIXELS})")
     margin = f"sort_array(clearest, false)[{MIN_SOURCE_PIXELS - 1}]"
     described = checkpoint(define(sources, margin=margin, node="monotonically_increasing_id()"))

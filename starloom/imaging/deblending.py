@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, MIN_SOURCE_PIXELS, sources_with_pixels, touching_pairs
+from starloom.imaging.pixels import MIN_SOURCE_PIXELS
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels, touching_pairs
 from starloom.operators.components import unite, with_component
 from starloom.operators.near import plane_join
 from starloom.plans.joins import join_back, shuffled
@@ -31,23 +32,28 @@ def deblend(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataF
     branches that hold no significant branch of a higher level. A source of up to `max_gathered` pixels is
     split in one task, a larger one by joins.
     """
+    return summarise(assign_pixels(strips, max_gathered), PART, n_pixels="count(*)", flux="sum(signal)")
+
+
+def assign_pixels(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """The place (x, y) and signal of each pixel of a blend, under the `PART` that it goes to."""
     small, large = sources_with_pixels(strips, max_gathered)
     assigned = _assign_in_tasks(small)
     if large is not None:
         pixels = large.select("path", "source_no", "source_id", "pixel_id", "pixel.*")
         assigned = assigned.union(_assign_across_tasks(pixels, _leaves_across_tasks(pixels)))
-    return summarise(assigned, PART, n_pixels="count(*)", flux="sum(signal)")
+    return assigned
 
 
 def _assign_in_tasks(sources: DataFrame) -> DataFrame:
-    """The signal of each pixel of a blend, under the part that it goes to."""
+    """As `assign_pixels`, for sources that list their pixels."""
     leaves = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")("pixels").alias("leaves")
     divisible = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
     blends = pin(divisible.select("path", "source_no", "pixels", leaves), peaks="leaves").where("size(peaks) > 1")
     pixels = blends.selectExpr("path", "source_no", "peaks", "inline(pixels)")
     nearest = """array_min(transform(peaks, peak ->
                      struct(pow(x - peak.peak_x, 2) + pow(y - peak.peak_y, 2), peak.peak_y, peak.peak_x)))"""
-    return pixels.selectExpr("path", "source_no", "signal", f"inline(array({nearest}))").select(*PART, "signal")
+    return pixels.selectExpr("*", f"inline(array({nearest}))").select(*PART, "x", "y", "signal")
 
 
 def _leaves_across_tasks(pixels: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def _assign_across_tasks(pixels: DataFrame, leaves: DataFrame) -> DataFrame:
     for reach in (FIRST_REACH * 2**doublings for doublings in count()):
         near = plane_join(pending, peaks, "source_id", reach, side=2 * reach)
         found = stash(first_row(near, ["pixel_id"], "pow(du, 2) + pow(dv, 2), star_v, star_u"))
-        assigned.append(found.select("path", "source_no", "star_u", "star_v", "signal"))
+        assigned.append(found.select("path", "source_no", "star_u", "star_v", "x", "y", "signal"))
         pending = stash(pending.join(found, "pixel_id", "left_anti"))
         if pending.isEmpty():
             return reduce(DataFrame.union, assigned)

@@ -50,10 +50,15 @@ def forced_photometry(images: DataFrame, strips: DataFrame, stars: DataFrame) ->
 
 def kron_photometry(strips: DataFrame) -> DataFrame:
     """The total light of every source, in an ellipse that scales with the mean radius of that light (Kron 1980)."""
-    tiles = checkpoint(signal_tiles(strips))
+    return kron_fluxes(ellipses(strips), signal_tiles(strips))
+
+
+def kron_fluxes(sources: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the tiles of their images."""
+    sources, tiles = sources.select("path", "source_no", *ELLIPSE_COLUMNS), checkpoint(tiles)
     mean_radius = "try_divide(sum(r * greatest(signal, 0)), sum(greatest(signal, 0)))"
     fitted = summarise(
-        aperture_pixels(define(ellipses(strips), radius=f"{PROFILE_RADIUS}D"), tiles),
+        aperture_pixels(define(sources, radius=f"{PROFILE_RADIUS}D"), tiles),
         ["path", "source_no"],
         **{name: f"any_value({name})" for name in ELLIPSE_COLUMNS},
         radius=f"greatest({KRON_FACTOR}D * {mean_radius}, {MIN_KRON_RADIUS}D)",

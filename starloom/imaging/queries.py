@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.imaging import background, centroids, cleaning, deblending, photometry, pixels, segmentation
+from starloom.imaging import background, centroids, cleaning, deblending, extraction, photometry, pixels, segmentation
 from starloom.imaging.strips import cut_strips
 from starloom.sources.fits_headers import valid_images
 from starloom.sources.queries import image_files
@@ -76,6 +76,11 @@ def kron_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return photometry.kron_photometry(_strips(spark, data_dir))
 
 
+def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete catalogue of every image: cleaned, deblended, with windowed centroids and Kron fluxes."""
+    return extraction.extract_sources(_strips(spark, data_dir))
+
+
 def forced_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light at the place of every catalogue star on every image."""
     images = valid_images(image_files(spark, data_dir))

@@ -11,15 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.imaging.pixels import BRIGHT_FIELDS, SATURATION_LEVEL, bright_pixels
+from starloom.imaging.pixels import BRIGHT_FIELDS, MIN_SOURCE_PIXELS, Thresholds, bright_pixels
 from starloom.imaging.strips import STRIP_COLUMNS, Strip, per_strip
 from starloom.operators.components import unite, with_component
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.steps import Sql, define, spread, summarise
 
-MIN_SOURCE_PIXELS = 5
-
 # The largest source whose pixels are brought together in one task.
 MAX_GATHERED_PIXELS = 100_000
 
@@ -33,14 +31,14 @@ FRAGMENT_FIELDS = f"""first_pixel bigint, size bigint, peak double, flags int,
 PIXEL_LIST = f"pixels array<struct<{BRIGHT_FIELDS}>>"
 
 
-def segment(strips: DataFrame, with_pixels: bool = False) -> DataFrame:
+def segment(strips: DataFrame, with_pixels: bool = False, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Replace each strip's pixels by the list of its `fragments`, and keep the result for several readers.
 
     Other columns of the strips are kept too, so select those first. Only `with_pixels` does a fragment
     list its pixels, which makes the result about as large as the images.
     """
     fields = f"{FRAGMENT_FIELDS}, {PIXEL_LIST}" if with_pixels else FRAGMENT_FIELDS
-    fragments = per_strip(partial(_fragments, with_pixels), fields).alias("fragments")
+    fragments = per_strip(partial(_fragments, with_pixels, thresholds), fields).alias("fragments")
     return checkpoint(strips.select("*", fragments).drop("strip"))
 
 
@@ -59,7 +57,7 @@ def detect_sources(strips: DataFrame) -> DataFrame:
 
 def source_fragments(strips: DataFrame) -> DataFrame:
     """One row per fragment with its `pixels`, beside the measures of its source, whose flux may have any sign."""
-    fragments = _joined_fragments(segment(strips.select(*STRIP_COLUMNS), with_pixels=True))
+    fragments = _joined_fragments(_with_pixel_lists(strips))
     return shuffled(fragments.select(*SOURCE, "pixels")).join(_measure(fragments), SOURCE)
 
 
@@ -82,7 +80,7 @@ def sources_with_pixels(strips: DataFrame, max_gathered: int) -> tuple[DataFrame
     A source of at most `max_gathered` pixels is one row that lists its `pixels`. Larger ones, if there are
     any, have one row per `pixel` beside their measures, with a `source_id` and a `pixel_id`.
     """
-    fragments = _joined_fragments(segment(strips.select(*STRIP_COLUMNS), with_pixels=True))
+    fragments = _joined_fragments(_with_pixel_lists(strips))
     lists = shuffled(fragments.select(*SOURCE, "pixels"))
     sources = checkpoint(define(_measure(fragments).where("flux > 0"), source_id="monotonically_increasing_id()"))
     small = gather(lists.join(sources.where(f"n_pixels <= {max_gathered}"), SOURCE), pixels="pixels")
@@ -105,10 +103,26 @@ def touching_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[np.nonzero(hit)[1]], order[found[hit]]
 
 
+def with_shape(sums: DataFrame) -> DataFrame:
+    """Add the centroid, second moments and axes that follow from the weighted sums of a source's pixels."""
+    return define(
+        sums,
+        x="try_divide(weight_x, weight)",
+        y="try_divide(weight_y, weight)",
+        # A twelfth is the variance of light spread evenly over one pixel.
+        x2="try_divide(weight_xx, weight) - x * x + 1 / 12",
+        y2="try_divide(weight_yy, weight) - y * y + 1 / 12",
+        xy="try_divide(weight_xy, weight) - x * y",
+        _split="hypot((x2 - y2) / 2, xy)",
+        semi_major="sqrt((x2 + y2) / 2 + _split)",
+        semi_minor="sqrt((x2 + y2) / 2 - _split)",
+    )
+
+
 def _measure(fragments: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
     """Add up the sums of each source's fragments, number the sources of an image, and derive their measures."""
     totals = summarise(
-        fragments.repartition("path"),
+        fragments,
         [*SOURCE, *image_columns],
         n_pixels="sum(size)",
         first_pixel="min(first_pixel)",
@@ -117,19 +131,13 @@ def _measure(fragments: DataFrame, image_columns: Sequence[str] = ()) -> DataFra
         **{name: f"sum({name})" for name in SUMS},
     )
     large = totals.where(f"n_pixels >= {MIN_SOURCE_PIXELS}")
-    return define(
-        define(large, source_no="row_number() OVER (PARTITION BY path ORDER BY first_pixel)"),
-        flux_error="sqrt(variance)",
-        x="try_divide(weight_x, weight)",
-        y="try_divide(weight_y, weight)",
-        # A twelfth is the variance of light spread evenly over one pixel.
-        x2="try_divide(weight_xx, weight) - x * x + 1 / 12",
-        y2="try_divide(weight_yy, weight) - y * y + 1 / 12",
-        xy="try_divide(weight_xy, weight) - x * y",
-        _split="hypot((x2 - y2) / 2, xy)",
-        semi_major="sqrt((x2 + y2) / 2 + _split)",
-        semi_minor="sqrt((x2 + y2) / 2 - _split)",
-    ).drop("first_pixel", *(set(SUMS) - {"flux", "weight"}))
+    numbered = define(large, source_no="row_number() OVER (PARTITION BY path ORDER BY first_pixel)")
+    return with_shape(define(numbered, flux_error="sqrt(variance)")).drop("first_pixel", "variance", *SUMS[3:])
+
+
+def _with_pixel_lists(strips: DataFrame) -> DataFrame:
+    """Segment strips with their pixels, unless the caller has done so already."""
+    return strips if "fragments" in strips.columns else segment(strips.select(*STRIP_COLUMNS), with_pixels=True)
 
 
 def _joined_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
@@ -149,9 +157,9 @@ def _joined_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -
     return inner.unionByName(with_component(bordering, "fragment_id", edges).drop("fragment_id"))
 
 
-def _fragments(with_pixels: bool, strip: Strip) -> dict[str, pa.Array]:
+def _fragments(with_pixels: bool, thresholds: Thresholds, strip: Strip) -> dict[str, pa.Array]:
     """The fragments of one strip that are sources, or could become part of one across a seam."""
-    pixels = bright_pixels(strip)
+    pixels = bright_pixels(strip, thresholds.sigmas)
     if not len(pixels["x"]):
         return {}
     roots = unite(np.arange(len(pixels["x"])), *touching_pairs(pixels["x"], pixels["y"]))
@@ -173,7 +181,7 @@ def _fragments(with_pixels: bool, strip: Strip) -> dict[str, pa.Array]:
     weight = np.maximum(signal, 0)
     terms = (signal, pixels["sigma"] ** 2, *(weight * factor for factor in (1, x, y, x * x, y * y, x * y)))
     truncated = (x == 1) | (x == width) | (y == 1) | (y == height)
-    flags = SATURATED_FLAG * (pixels["value"] >= SATURATION_LEVEL) + TRUNCATED_FLAG * truncated
+    flags = SATURATED_FLAG * (pixels["value"] >= thresholds.saturation) + TRUNCATED_FLAG * truncated
     columns = {
         "first_pixel": (y[starts] - 1) * width + x[starts] - 1,
         "size": np.diff(edges),

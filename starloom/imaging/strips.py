@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from starloom.plans.session import task_slots
 from starloom.plans.steps import define
 from starloom.sources.fits_headers import PIXEL_TYPES
 
@@ -58,7 +59,8 @@ Kernel = Callable[[Strip], Mapping[str, ArrayLike]]
 def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFrame:
     """Replace the content of checked images by one row per `strip` of about `strip_pixels`, spread over tasks.
 
-    An image with a fault keeps one row, whose strip is null.
+    An image with a fault keeps one row, whose strip is null. Pixels are shuffled only if the input is too
+    small to have more tasks than there are cores; a large archive is worked on where it is read.
     """
     sized = define(
         images,
@@ -74,7 +76,9 @@ def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFrame
             substring(content, int(data_offset + _skipped * _row_bytes + 1),
                       int((least(_last_y + 1, naxis2) - _skipped) * _row_bytes)) AS data), NULL)""",
     )
-    return strips.drop("content", "strip_rows").repartition("path", "first_y")
+    strips = strips.drop("content", "strip_rows")
+    is_spread = images.select("path").rdd.getNumPartitions() > task_slots(images.sparkSession)
+    return strips if is_spread else strips.repartition("path", "first_y")
 
 
 def per_strip(kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -> Column:

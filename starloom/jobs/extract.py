@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, region_name, stem, with_named_region
 from starloom.functions.wcs import with_sky_disc
+from starloom.imaging.extraction import extract_sources
+from starloom.imaging.pixels import Thresholds
 from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.strips import cut_strips
+from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
 from starloom.sinks.ldac import EXTRACTED_TABLE, write_catalogs
 from starloom.sinks.tables import replace_table
@@ -37,16 +40,25 @@ def extract_catalogs(spark: SparkSession, image_folder: str, catalog_folder: str
     more. The new catalogues replace those of an earlier run. The files that were skipped are listed
     with the reason in the table `_reports/skipped` beside them, which is returned.
     """
-    images = checked_images(read_files(spark, image_folder, IMAGE_SUFFIX))
-    segmented = segment(cut_strips(define(images, image_header="substring(content, 1, int(data_offset))")))
-    frames = define(
-        with_sky_disc(segmented.where("first_y = 1")),
-        name=region_name(stem(IMAGE_SUFFIX), "center_ra", "center_dec", "radius"),
-        reason="coalesce(fault, if(radius IS NULL, 'no_region', NULL))",
-    )
-    rows = define(measure_sources(segmented), **CATALOG_ROW)
-    edition = write_catalogs(frames.where("reason IS NULL"), rows, "source_no", EXTRACTED_TABLE, catalog_folder)
-    return replace_table(frames.where("reason IS NOT NULL").select("path", "reason"), f"{edition}/{SKIPPED_TABLE}")
+    segmented = segment(cut_strips(_images(spark, image_folder)))
+    return _publish(segmented.where("first_y = 1"), define(measure_sources(segmented), **CATALOG_ROW), catalog_folder)
+
+
+def extract_full_catalogs(
+    spark: SparkSession,
+    image_folder: str,
+    catalog_folder: str,
+    sigmas: float = Thresholds.sigmas,
+    min_pixels: int = Thresholds.min_pixels,
+    saturation: float = Thresholds.saturation,
+) -> DataFrame:
+    """As `extract_catalogs`, with sources that are cleaned, deblended, centroided under a window and Kron-measured.
+
+    A source is `min_pixels` or more touching pixels that stand `sigmas` above the sky noise.
+    """
+    images = _images(spark, image_folder)
+    rows = extract_sources(cut_strips(images.where("fault IS NULL")), Thresholds(sigmas, min_pixels, saturation))
+    return _publish(checkpoint(images.drop("content")), checkpoint(rows), catalog_folder)
 
 
 def catalog_summaries(spark: SparkSession, catalog_folder: str) -> DataFrame:
@@ -61,3 +73,18 @@ def catalog_summaries(spark: SparkSession, catalog_folder: str) -> DataFrame:
         mean_y="avg(ywin_image)",
     )
     return with_named_region(totals).select("stem", "center_ra", "center_dec", "radius", *totals.columns[1:])
+
+
+def _images(spark: SparkSession, image_folder: str) -> DataFrame:
+    images = checked_images(read_files(spark, image_folder, IMAGE_SUFFIX))
+    return define(images, image_header="substring(content, 1, int(data_offset))")
+
+
+def _publish(images: DataFrame, rows: DataFrame, catalog_folder: str) -> DataFrame:
+    frames = define(
+        with_sky_disc(images),
+        name=region_name(stem(IMAGE_SUFFIX), "center_ra", "center_dec", "radius"),
+        reason="coalesce(fault, if(radius IS NULL, 'no_region', NULL))",
+    )
+    edition = write_catalogs(frames.where("reason IS NULL"), rows, "source_no", EXTRACTED_TABLE, catalog_folder)
+    return replace_table(frames.where("reason IS NOT NULL").select("path", "reason"), f"{edition}/{SKIPPED_TABLE}")

@@ -1,6 +1,8 @@
 """The shape of the plans: what is read, what is broadcast, and whether crowded keys are split."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,13 +10,17 @@ import pytest
 from starloom.calibration import queries as calibration
 from starloom.calibration.observations import Observations
 from starloom.catalog import queries as catalog
+from starloom.catalog import regions
+from starloom.catalog.layout import scratch_layout
+from starloom.imaging import queries as imaging
 from starloom.operators.cones import cone_join
 from starloom.plans import joins
-from starloom.plans.lineage import shared_folder
+from starloom.plans.lineage import checkpoint, release, shared_folder, stash
 from starloom.plans.session import settings
 from starloom.plans.steps import summarise
 from starloom.sources import queries as sources
-from starloom.sources.tables import SCHEMAS
+from starloom.sources.tables import SCHEMAS, read_table, table_path
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_sky import frame
 
 # Makes a few megabytes look like the large tables of a cluster.
@@ -65,6 +71,38 @@ def test_a_cover_is_broadcast_only_if_counted_and_small(spark, sample_dir, monke
     assert "Broadcast" not in plan_of(calibration.footprint_stars(spark, sample_dir))
 
 
+def test_a_few_regions_read_few_partitions_and_shuffle_no_stars(spark, sample_dir):
+    layout = scratch_layout(spark, table_path(sample_dir, "stars"))
+    star = layout.stars().first()
+    one = spark.sql(f"SELECT 'a' AS path, {star.ra}D AS center_ra, {star.dec}D AS center_dec, 0.01D AS radius")
+    for search in (regions.match_counts, regions.brightest_stars):
+        plain, pruned = search(one, read_table(spark, sample_dir, "stars")), search(one, layout)
+        assert sorted(plain.collect()) == sorted(pruned.collect()) != []
+        assert re.search(r"PartitionFilters: \[[^]]*pid#\d+ = \d", plan_of(pruned))
+        assert "BroadcastHashJoin [hid" in plan_of(plain) and "SortMergeJoin [hid" not in plan_of(plain)
+    whole = Observations.read(spark, sample_dir).of_exposures("crval1 < 40")
+    pruned = replace(whole, catalog=layout).solutions
+    assert re.search(r"PartitionFilters: \[[^]]*pid", plan_of(pruned))
+    assert_same_rows(pruned, rows_of(whole.solutions), "exposure_id")
+
+
+def test_pixels_of_a_large_archive_are_not_shuffled(spark, sample_dir):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2KB"}):
+        assert "Exchange" not in plan_of(imaging.threshold_pixels(spark, sample_dir))
+
+
+def test_only_stored_intermediates_are_released(spark, sample_dir):
+    before, given = set(stored_folders(spark)), read_table(spark, sample_dir, "sky_ranges")
+    stored = checkpoint(given), stash(given)
+    assert len(set(stored_folders(spark)) - before) == 2
+    release(given, *stored)
+    assert set(stored_folders(spark)) <= before and given.count() > 0
+
+
+def stored_folders(spark):
+    return Path(shared_folder(spark).removeprefix("file:")).iterdir()
+
+
 def test_a_crowded_key_is_split_when_its_summary_is_joined_back(spark):
     rows = spark.range(0, 300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "rand(1) AS value")
     with settings(spark, AS_IF_LARGE):
@@ -74,7 +112,8 @@ def test_a_crowded_key_is_split_when_its_summary_is_joined_back(spark):
         assert totals.first().n == 100_000**2 + 200_000
 
 
-def test_a_crowded_cell_is_split(spark):
+def test_a_crowded_cell_is_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     points = spark.range(0, 300_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 10 + rand(1) / 1e3, 360 * rand(2)) AS ra", "5D AS dec"
     )
