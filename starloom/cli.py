@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from starloom.catalog.layout import build_layout
 from starloom.catalog.revisions import revise_layout
-from starloom.jobs import calibrate, extract, publish, reference_catalogs, register, resume, validate
+from starloom.jobs import astrometry, calibrate, extract, publish, reference_catalogs, register, resume, validate
 from starloom.plans.session import session_builder
 
 JOBS = (
@@ -16,8 +16,11 @@ JOBS = (
     validate.validate_images,
     validate.validate_catalogs,
     extract.extract_catalogs,
+    extract.extract_full_catalogs,
     calibrate.calibrate_images,
     calibrate.calibrate_catalogs,
+    astrometry.solve_image_headers,
+    astrometry.solve_catalog_headers,
     resume.calibrate_in_batches,
     reference_catalogs.write_region_catalogs,
     reference_catalogs.convert_star_lists,
@@ -50,7 +53,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
     """A job's parameters after the session become arguments, and those with a default become options."""
     command.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        kind = int if parameter.annotation in (int, int | None) else str
+        kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
         if parameter.default is inspect.Parameter.empty:
             command.add_argument(parameter.name, type=kind)
         else:

@@ -8,7 +8,7 @@ from starloom.calibration.observations import Observations
 from starloom.calibration.quality import sky_coverage
 from starloom.catalog.layout import build_layout, scratch_layout
 from starloom.catalog.revisions import revise_layout
-from starloom.jobs import calibrate, extract, load, publish, reference_catalogs, register, validate
+from starloom.jobs import astrometry, calibrate, extract, load, publish, reference_catalogs, register, validate
 from starloom.jobs.resume import BatchedCalibration, calibrate_in_batches
 from starloom.plans.lineage import scratch_path
 from starloom.sinks.tables import publish_table
@@ -68,6 +68,20 @@ def extract_then_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate.calibrate_catalogs(spark, catalogs, layout.table_path, layout.bounds_path, output).drop("path")
 
 
+def solve_image_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete WCS of every FITS image, from a pattern match, a linear fit and a shared distortion."""
+    layout, output = scratch_layout(spark, table_path(data_dir, "stars")), scratch_path(spark, "headers")
+    paths = (layout.table_path, layout.bounds_path, f"{output}/solutions", f"{output}/heads")
+    return astrometry.solve_image_headers(spark, table_path(data_dir, "image_files"), *paths)
+
+
+def solve_catalog_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete WCS of every image from its extracted catalogue."""
+    layout, output = scratch_layout(spark, table_path(data_dir, "stars")), scratch_path(spark, "headers")
+    paths = (layout.table_path, layout.bounds_path, f"{output}/solutions", f"{output}/heads")
+    return astrometry.solve_catalog_headers(spark, table_path(data_dir, "catalog_files"), *paths)
+
+
 def validate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell usable images from broken ones, and quarantine the latter."""
     return validate.validate_images(spark, table_path(data_dir, "image_files"), scratch_path(spark, "quarantine"))

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.calibration.distortion import DEGREE, N_AFFINE, TERMS
 from starloom.functions.paths import SOLUTION_SUFFIX
+from starloom.functions.sphere import ARCSEC_PER_DEGREE
+from starloom.functions.wcs import MATRIX_COLUMNS
+from starloom.plans.steps import Sql, define
 from starloom.sinks.folders import publish_files
 
 COMMENTS = {
@@ -15,9 +19,33 @@ COMMENTS = {
 
 def write_heads(solutions: DataFrame, folder: str) -> str:
     """Publish <exposure_id>.head for each solved exposure. Seventeen digits bring every value back unchanged."""
-    cards = [f"format_string('{name.upper():<8}= %24.16E / {comment}', {name})" for name, comment in COMMENTS.items()]
+    return _publish(solutions, "exposure_id", [_card(name, name, text) for name, text in COMMENTS.items()], folder)
+
+
+def write_wcs_heads(solutions: DataFrame, folder: str) -> str:
+    """Publish <stem>.head with the complete WCS of each solved frame, its distortion in the SIP convention."""
+    cards = [
+        f"""format_string("CTYPE{axis}  = '{name}%s-SIP'", if(is_tan, 'TAN', 'SIN'))"""
+        for axis, name in ((1, "RA---"), (2, "DEC--"))
+    ]
+    cards += [_card(name, name, text) for name, text in COMMENTS.items()]
+    cards += [_card(name, name, "Reference pixel") for name in ("crpix1", "crpix2")]
+    cards += [_card(name, name, "Degrees per pixel") for name in MATRIX_COLUMNS]
+    for letter in "AB":
+        cards.append(f"'{letter}_ORDER = {DEGREE:>20}'")
+        for n, (i, j) in enumerate(TERMS[N_AFFINE:]):
+            cards.append(_card(f"{letter}_{i}_{j}", f"sip_{letter.lower()}[{n}]", "Distortion term"))
+    scatter = {f"astrrms{n}": f"rms_{axis} / {ARCSEC_PER_DEGREE}" for n, axis in enumerate("uv", 1)}
+    return _publish(define(solutions, **scatter), "stem", cards, folder)
+
+
+def _card(keyword: str, value: Sql, comment: str) -> Sql:
+    return f"format_string('{keyword.upper():<8}= %24.16E / {comment}', {value})"
+
+
+def _publish(solutions: DataFrame, stem: Sql, cards: list[Sql], folder: str) -> str:
     files = solutions.where("status = 'ok'").selectExpr(
-        f"concat(exposure_id, '{SOLUTION_SUFFIX}') AS name",
+        f"concat({stem}, '{SOLUTION_SUFFIX}') AS name",
         "0 AS part_no",
         rf"binary(concat_ws('\n', {', '.join(cards)}, 'END\n')) AS content",
     )
