@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.joins import split_by_group_size
-from starloom.plans.lineage import checkpoint, stash
+from starloom.plans.lineage import checkpoint, release, stash
 from starloom.plans.steps import summarise
 
 CLIP_RMS = 3
@@ -42,7 +42,8 @@ def _clip_across_tasks(values: DataFrame, key: str) -> DataFrame:
         measures = dict(n_kept="count(*)", mean_u="avg(u)", mean_v="avg(v)", rms="sqrt(var_pop(u) + var_pop(v))")
         passes.append(stash(summarise(remaining, [key], **measures)))
         kept = remaining.join(passes[-1], key).where(f"rms = 0 OR hypot(u - mean_u, v - mean_v) <= {CLIP_RMS} * rms")
-        remaining, n_before = stash(kept.select(key, "u", "v")), n_now
+        earlier, remaining, n_before = remaining, stash(kept.select(key, "u", "v")), n_now
+        release(earlier)
     return summarise(
         reduce(DataFrame.union, passes),
         [key],

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.plans.joins import join_back, split_by_group_size
-from starloom.plans.lineage import checkpoint, stash
+from starloom.plans.lineage import checkpoint, release, stash
 from starloom.plans.steps import summarise
 
 # The most observations of one group that a single task solves.
@@ -56,11 +56,14 @@ def _solve_group(rows: pa.Table) -> pa.Table:
 def _solve_across_tasks(rows: DataFrame) -> DataFrame:
     links = rows.drop("value")
     start = _imbalance(rows).selectExpr("frame", "n", "0D AS offset", "-imbalance AS residual", "0D AS heading")
-    state, previous = stash(start), 1.0
+    state = stored = stash(start)
+    previous = 1.0
     while (norm := _total(state, "residual * residual / n")) > TOLERANCE**2:
         state = state.withColumn("heading", state["residual"] / state["n"] + norm / previous * state["heading"])
         response = _imbalance(links.join(state.selectExpr("frame", "heading AS value"), "frame"))
         state = stash(state.join(response.drop("n"), "frame"))
+        release(stored)
+        stored = state
         step = norm / _total(state, "heading * imbalance")
         advanced = {
             "offset": state["offset"] + step * state["heading"],

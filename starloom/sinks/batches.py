@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.steps import first_row
-from starloom.sources.storage import exists
+from starloom.plans.steps import define, first_row
+from starloom.sources.storage import exists, locate, qualified
 from starloom.sources.tables import read_parquet
 
+BATCHES_PER_SNAPSHOT = 16
+SNAPSHOTS = "_snapshots"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -16,6 +20,7 @@ class BatchTable:
 
     With a `key`, writing is an upsert: a row supersedes those of earlier batches with the same key.
     The merge happens on reading, which keeps the cost of a write independent of the table's size.
+    Every few batches the merged rows are stored as a snapshot, so a reader never merges more than those few.
     """
 
     spark: SparkSession
@@ -25,6 +30,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
+        if self.key and batch_id - self._snapshot_for(batch_id) >= BATCHES_PER_SNAPSHOT:
+            self.read(before=batch_id).write.parquet(f"{self.path}/{SNAPSHOTS}/{batch_id}", mode="overwrite")
         rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -33,8 +40,20 @@ class BatchTable:
         if not exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = read_parquet(self.spark, self.path, schema)
+        if first := self._snapshot_for(before):
+            merged = read_parquet(self.spark, f"{self.path}/{SNAPSHOTS}/{first}", self.schema)
+            rows = rows.where(f"batch_id >= {first}").unionByName(define(merged, batch_id="-1L"))
         if before is not None:
             rows = rows.where(f"batch_id < {before}")
         if matching is not None:
-            rows = rows.join(matching, list(self.key), "left_semi")
+            rows = rows.join(matching, [name for name in self.key if name in matching.columns], "left_semi")
         return (first_row(rows, self.key, "batch_id DESC") if self.key else rows).drop("batch_id")
+
+    def _snapshot_for(self, before: int | None) -> int:
+        """The first batch that the latest complete snapshot does not hold; 0 if there is none."""
+        store, folder = locate(qualified(self.spark, f"{self.path}/{SNAPSHOTS}"))
+        listed = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        for first in sorted((int(entry.base_name) for entry in listed), reverse=True):
+            if (before is None or first <= before) and store.get_file_info(f"{folder}/{first}/_SUCCESS").is_file:
+                return first
+        return 0

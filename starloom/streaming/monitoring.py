@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from starloom.calibration.frames import TOTAL_EXPTIME
 from starloom.calibration.matching import HIGH_SNR, MIN_SNR, SNR
 from starloom.imaging.segmentation import SATURATED_FLAG
-from starloom.plans.steps import define, summarise
-from starloom.sinks.tables import publish_table
-from starloom.sources.storage import current_edition
-from starloom.sources.tables import read_parquet
+from starloom.plans.lineage import checkpoint, release
+from starloom.plans.steps import define, redefine, summarise
 from starloom.streaming.job import StreamJob
 
 VISIT_GAP = "30 minutes"
@@ -48,29 +46,38 @@ class DetectionRates(StreamJob):
 class FieldVisits(StreamJob):
     """Visits: runs of exposures of one field with no gap of over half an hour.
 
-    A late exposure can join two visits into one, so every batch stores the whole list anew.
+    A batch's own visits are merged with the stored ones of the fields that it touches, and only what changes is
+    written. A late exposure can join two visits; the one that ends that way is overwritten with no exposures.
     """
 
     inputs = ("exposures",)
     result_fields = """field_id bigint, first_observed_at timestamp, last_observed_at timestamp,
                        n_exposures bigint, total_exptime double"""
-    output_mode = "complete"
+    result_key = ("field_id", "first_observed_at")
 
     def stream(self, exposures: DataFrame) -> DataFrame:
-        return summarise(
-            exposures.where("observed_at IS NOT NULL"),
+        return exposures.where("observed_at IS NOT NULL").select("field_id", "observed_at", "exptime")
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        exposures = self.detach(batch)
+        arrived = summarise(
+            exposures,
             ["field_id", F.session_window("observed_at", VISIT_GAP)],
             first_observed_at="min(observed_at)",
             last_observed_at="max(observed_at)",
             n_exposures="count(*)",
             total_exptime=TOTAL_EXPTIME,
         ).drop("session_window")
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, self.results.path)
+        touched = exposures.select("field_id").distinct()
+        stored = checkpoint(self.results.read(before=batch_id, matching=touched).where("n_exposures > 0"))
+        visits = checkpoint(_joined_visits(stored.unionByName(arrived)))
+        ended = redefine(stored.join(visits, list(self.result_key), "left_anti"), n_exposures="0L")
+        changed = visits.join(stored, [*self.result_key, "n_exposures"], "left_anti")
+        self.results.write(ended.unionByName(changed), batch_id)
+        release(stored, visits)
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, current_edition(self.spark, self.results.path), self.result_fields)
+        return self.results.read().where("n_exposures > 0")
 
 
 class ExtractionDelays(StreamJob):
@@ -104,3 +111,18 @@ class ExtractionDelays(StreamJob):
             first_extracted_at="min(first_extracted_at)",
             overdue="sum(n_prompt) = 0",
         )
+
+
+def _joined_visits(visits: DataFrame) -> DataFrame:
+    """Make one visit of those of a field that overlap or lie within the gap of each other."""
+    in_order = "PARTITION BY field_id ORDER BY first_observed_at"
+    reached = f"max(last_observed_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = define(visits, opens=f"first_observed_at > {reached} + INTERVAL {VISIT_GAP}")
+    return summarise(
+        define(marked, visit_no=f"count_if(opens) OVER ({in_order})"),
+        ["field_id", "visit_no"],
+        first_observed_at="min(first_observed_at)",
+        last_observed_at="max(last_observed_at)",
+        n_exposures="sum(n_exposures)",
+        total_exptime="sum(total_exptime)",
+    ).drop("visit_no")

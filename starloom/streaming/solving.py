@@ -14,7 +14,7 @@ from starloom.catalog.regions import VALID_REGION, search_layout
 from starloom.functions.numbers import finite
 from starloom.functions.paths import IMAGE_SUFFIX, has_suffix
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
-from starloom.plans.lineage import checkpoint
+from starloom.plans.lineage import checkpoint, release
 from starloom.plans.steps import define, summarise
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming.job import StreamJob
@@ -71,6 +71,7 @@ class ExposureShifts(StreamJob):
         added = checkpoint(summarise(pairs, [KEY], **RESIDUAL_SUMMARY, last_extracted_at="max(extracted_at)"))
         parts = added.unionByName(self.results.read(before=batch_id, matching=added))
         self.results.write(_pooled(parts), batch_id)
+        release(frames, added)
 
 
 class ImageCalibration(StreamJob):
@@ -93,6 +94,7 @@ class ImageCalibration(StreamJob):
         broken = solutions.where("status NOT IN ('ok', 'no_match', 'no_reference')")
         self.rejected.write(broken.selectExpr("image", "status AS reason"), batch_id)
         self.results.write(solutions, batch_id)
+        release(solutions)
 
 
 def _pooled(parts: DataFrame) -> DataFrame:

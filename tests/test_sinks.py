@@ -81,3 +81,15 @@ def test_batches_upsert_and_may_be_repeated(spark, tmp_path):
         table.write(spark.sql(f"SELECT * FROM VALUES {rows} AS rows(key, value)"), batch_id)
     assert dict(table.read().collect()) == {1: "a", 2: "b", 3: "b"}
     assert dict(table.read(before=1).collect()) == {1: "a", 2: "a"}
+
+
+def test_readers_start_from_the_latest_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sinks.batches.BATCHES_PER_SNAPSHOT", 2)
+    table = BatchTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.write(spark.sql(f"SELECT {batch_id % 3} AS key, {batch_id} AS value"), batch_id)
+    # Made-up damage in a batch that the snapshots hold: reading it would fail.
+    for file in tmp_path.glob("batch_id=1/*.parquet"):
+        file.write_bytes(b"not parquet")
+    assert dict(table.read().collect()) == {0: 3, 1: 4, 2: 2}
+    assert dict(table.read(before=3).collect()) == {0: 0, 1: 1, 2: 2}
