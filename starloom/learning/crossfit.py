@@ -15,7 +15,8 @@ from starloom.plans.steps import Sql, define, summarise
 from starloom.sinks.tables import replace_table
 
 N_FOLDS = 3
-REGRESSION = {"maxIter": 12, "regParam": 1e-3, "tol": 1e-3}
+# Only the tolerance ends a fit.
+REGRESSION = {"maxIter": 2**31 - 1, "regParam": 1e-3, "tol": 1e-3}
 
 # The quality report counts scores in this many bins.
 SCORE_BINS = 10_000
