@@ -72,12 +72,13 @@ def panel_votes(exposures: DataFrame, detections: DataFrame, stars: DataFrame) -
         first, last = (f"floor((aim_{axis} {sign} reach) / side)" for sign in "-+")
         visits = define(visits, **{f"square_{axis}": f"explode(sequence({first}, {last}))"})
         homes = define(homes, **{f"square_{axis}": f"floor(star_{axis} / side)"})
-    square = ["square_u", "square_v"]
-    in_reach = visits.select(*PANEL, *square).distinct().join(shuffled(homes), [KEY, *square])
-    panels = summarise(members, PANEL, members="sort_array(collect_list(struct(draw, u, v, aim_u, aim_v, reach)))").join(
-        shuffled(summarise(in_reach, PANEL, stars="sort_array(collect_list(struct(star_u, star_v)))")), PANEL
+    in_reach = visits.join(shuffled(homes), [KEY, "square_u", "square_v"]).where(
+        "pow(star_u - aim_u, 2) + pow(star_v - aim_v, 2) <= reach * reach"
     )
-    return spread(panels).select(*PANEL, F.inline(F.arrow_udf(_vote_in_batch, BALLOT)("members", "stars")))
+    panels = summarise(members, PANEL, members="sort_array(collect_list(struct(draw, u, v, aim_u, aim_v, reach)))")
+    nearby = summarise(in_reach, PANEL, stars="sort_array(collect_set(struct(star_u, star_v)))")
+    ballot = F.arrow_udf(_vote_in_batch, BALLOT)("members", "stars")
+    return spread(panels.join(shuffled(nearby), PANEL)).select(*PANEL, F.inline(ballot))
 
 
 def _vote_in_batch(members: pa.Array, stars: pa.Array) -> pa.Array:
