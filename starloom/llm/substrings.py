@@ -110,7 +110,10 @@ def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             smallest = np.minimum(smallest[:-1], smallest[1:])
         windows = words.windows(min_words)
         anchors, text_of = smallest[windows].view(np.int64), words.text_of[windows]
-        opens = np.flatnonzero(np.diff(anchors, prepend=0) | np.diff(text_of, prepend=-1))
+        runs = np.flatnonzero(np.diff(anchors, prepend=0) | np.diff(text_of, prepend=-1))
+        # In text that repeats itself an anchor returns without end. Such a run is cut to the length of any other.
+        into_run = ranges(np.zeros_like(runs), np.diff(runs, append=len(windows)))
+        opens = np.flatnonzero(into_run % (min_words - anchor_words + 1) == 0)
         yield _with_columns(
             batch.select(DOCUMENT).take(text_of[opens]),
             first=(windows[opens] - words.first[text_of[opens]]).astype(np.int32),

@@ -47,6 +47,7 @@ def test_odd_rows_and_crowded_passages_over_many_shards(spark, width):
         *((200 + n, corpus.prose(n, 300, n_distinct=2)) for n in range(20)),
         *((300 + n, "\t\n".join(passage.split()[n:26])) for n in range(10, 16)),
         *((400 + n, "la " * 10 * n) for n in range(4)),
+        *((410 + n, "tick tock " * (40_000 + n)) for n in range(2)),
         (-(2**63), long),
         (2**63 - 1, f" start {long[-500:]}"),
         *[(-5, passage[:150]), (-5, passage[:150]), (500, passage), (500, corpus.prose(7, 50)), (None, passage)],
