@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 
 from starloom.catalog.layout import build_layout
 from starloom.catalog.revisions import revise_layout
@@ -45,16 +46,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    job = options.pop("job")
-    job(session_builder(f"starloom {job.__name__}").getOrCreate(), **options)
+    job = options["job"]
+    values = _values(_parameters(job)[1:], options)
+    job(session_builder(f"starloom {job.__name__}").getOrCreate(), **values)
+
+
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
-    """A job's parameters after the session become arguments, and those with a default become options."""
+    """A job's parameters after the session become arguments; one that is a class of settings, a group of them."""
     command.set_defaults(job=job)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
-        if parameter.default is inspect.Parameter.empty:
-            command.add_argument(parameter.name, type=kind)
+    for parameter in _parameters(job)[1:]:
+        if is_dataclass(parameter.annotation):
+            group = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
+            for setting in _parameters(parameter.annotation):
+                _declare(group.add_argument, setting)
         else:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+            _declare(command.add_argument, parameter)
+
+
+def _declare(add_argument: Callable, parameter: inspect.Parameter) -> None:
+    """A parameter with a default becomes an option."""
+    kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
+    if parameter.default is inspect.Parameter.empty:
+        add_argument(parameter.name, type=kind)
+    else:
+        add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+
+
+def _values(parameters: Sequence[inspect.Parameter], options: Mapping[str, object]) -> dict[str, object]:
+    """The parsed value of each parameter, with groups of options put together as their class of settings."""
+    values = {}
+    for parameter in parameters:
+        name, kind = parameter.name, parameter.annotation
+        values[name] = kind(**_values(_parameters(kind), options)) if is_dataclass(kind) else options[name]
+    return values

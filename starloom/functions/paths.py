@@ -30,9 +30,14 @@ def stem(suffix: str, path: Sql = "path") -> Sql:
     return f"if({has_suffix(suffix, path)}, left({name}, length({name}) - {len(suffix)}), NULL)"
 
 
-def region_name(image_stem: Sql, ra: Sql, dec: Sql, radius: Sql) -> Sql:
+def region_name(name: Sql, ra: Sql, dec: Sql, radius: Sql) -> Sql:
     """The catalogue file name for an image's region. Spark prints doubles in digits that read back unchanged."""
-    return f"concat({image_stem}, '#', string({ra}), '#', string({dec}), '#', string({radius}), '{CATALOG_SUFFIX}')"
+    return f"concat({name}, '#', string({ra}), '#', string({dec}), '#', string({radius}), '{CATALOG_SUFFIX}')"
+
+
+def image_stem(path: Sql = "path") -> Sql:
+    """The stem of the image that a catalogue was named after by `region_name`."""
+    return rf"regexp_replace({base_name(path)}, r'(#[^#]*){{3}}\z', '')"
 
 
 def with_named_region(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The sky level and noise of images, in meshes of 64 by 64 pixels."""
+"""The sky level and noise of images, in the square meshes that their strips were cut for."""
 
 from collections import defaultdict
 from collections.abc import Callable
@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starloom.imaging.strips import MESH_SIZE, Strip, strip_rows
+from starloom.imaging.strips import Strip, strip_rows
 from starloom.plans.steps import define, summarise
 
 # The standard deviation of a normal distribution per unit of its median absolute deviation.
@@ -50,12 +50,13 @@ def signal_tiles(strips: DataFrame) -> DataFrame:
 
     The first of them is pixel (tile_x, tile_y), and a row has tile_width of them.
     """
-    tiles = strip_rows(strips, partial(_mesh_rows, _robust_level, True), f"{MESH_FIELDS}, signals array<double>")
+    sized = define(strips, mesh_size="strip.mesh_size")
+    tiles = strip_rows(sized, partial(_mesh_rows, _robust_level, True), f"{MESH_FIELDS}, signals array<double>")
     return define(
         tiles,
-        tile_x=f"mesh_x * {MESH_SIZE} + 1",
-        tile_y=f"mesh_y * {MESH_SIZE} + 1",
-        tile_width=f"least({MESH_SIZE}, naxis1 - tile_x + 1)",
+        tile_x="mesh_x * mesh_size + 1",
+        tile_y="mesh_y * mesh_size + 1",
+        tile_width="least(mesh_size, naxis1 - tile_x + 1)",
     ).select("path", "mesh_x", "mesh_y", "tile_x", "tile_y", "tile_width", "sigma", "signals")
 
 

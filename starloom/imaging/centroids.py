@@ -5,14 +5,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, segment, sources_with_pixels
+from starloom.imaging.strips import STRIP_COLUMNS
 from starloom.plans.lineage import release, stash
 from starloom.plans.steps import define, summarise
 
 WINDOW_STEPS = 16
 WINDOW_VARIANCE = "semi_major * semi_minor"
+WINDOW = f"exp(-(pow(pixel.x - xwin, 2) + pow(pixel.y - ywin, 2)) / (2 * {WINDOW_VARIANCE}))"
+
+# From this ratio of its axes an ellipse counts as round.
+ROUND = 0.999
 
 KEY = ["path", "source_no"]
+MOMENTS = ("xx", "yy", "xy")
+ERROR_ELLIPSE = ("errawin_image", "errbwin_image", "errthetawin_image")
 
 
 def windowed_centroids(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
@@ -20,32 +27,69 @@ def windowed_centroids(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXEL
 
     A source of up to `max_gathered` pixels takes all its steps in one task, a larger one a Spark job per step.
     """
-    return _refine_both(*sources_with_pixels(strips, max_gathered))
+    small, large = sources_with_pixels(strips, max_gathered)
+    refined = _refine_in_tasks(small).select(*KEY, "xwin", "ywin")
+    return refined if large is None else refined.union(_refine_across_tasks(large))
+
 
+def centroid_errors(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """The `ERROR_ELLIPSE` of every windowed centroid: its semi-axes in pixels, and the major one's direction.
+
+    A pixel's variance is that of the sky, plus the source's own photon noise if the image has a gain. The
+    direction is in degrees from x toward y, and 0 for a round ellipse. All are null if the window holds no light.
+    """
+    segmented = segment(strips.select(*STRIP_COLUMNS, "gain"), with_pixels=True)
+    measured = _with_errors(*sources_with_pixels(segmented, max_gathered), segmented.where("first_y = 1"))
+    return measured.select(*KEY, *ERROR_ELLIPSE)
 
-def refine_pixel_rows(pixels: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
-    """The same for any objects, given as one row per `pixel` beside their n_pixels, centroid and axes."""
+
+def refine_pixel_rows(pixels: DataFrame, images: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+    """Position and errors of any objects, given as one row per `pixel` beside their n_pixels, centroid and axes."""
     measures = [*KEY, "x", "y", "semi_major", "semi_minor"]
     small = summarise(pixels.where(f"n_pixels <= {max_gathered}"), measures, pixels="collect_list(pixel)")
     large = pixels.where(f"n_pixels > {max_gathered}")
-    return _refine_both(small, None if large.isEmpty() else stash(large))
+    return _with_errors(small, None if large.isEmpty() else stash(large), images)
+
 
+def _with_errors(small: DataFrame, large: DataFrame | None, images: DataFrame) -> DataFrame:
+    """Refine the sources, and carry the noise of their pixels through the final window."""
+    columns = [*KEY, "xwin", "ywin", "semi_major", "semi_minor"]
+    pixels = _refine_in_tasks(small).selectExpr(*columns, "explode(pixels) AS pixel")
+    if large is not None:
+        pixels = pixels.union(large.join(_refine_across_tasks(large), KEY).select(*columns, "pixel"))
+    offsets = define(pixels, dx="pixel.x - xwin", dy="pixel.y - ywin", light="greatest(pixel.signal, 0)", g=WINDOW)
+    sums = summarise(
+        offsets,
+        [*KEY, "xwin", "ywin"],
+        windowed="sum(g * light)",
+        **{f"sky_{a}{b}": f"sum(pow(g * pixel.sigma, 2) * d{a} * d{b})" for a, b in MOMENTS},
+        **{f"own_{a}{b}": f"sum(g * g * light * d{a} * d{b})" for a, b in MOMENTS},
+    )
+    return define(
+        sums.join(images.select("path", "gain"), "path"),
+        _scale="try_divide(4, windowed * windowed)",
+        **{f"_{ab}": f"_scale * (sky_{ab} + coalesce(own_{ab} / gain, 0))" for ab in MOMENTS},
+        _mean="(_xx + _yy) / 2",
+        _split="hypot((_xx - _yy) / 2, _xy)",
+        errawin_image="sqrt(_mean + _split)",
+        errbwin_image="sqrt(_mean - least(_split, _mean))",
+        errthetawin_image=f"if(errbwin_image >= {ROUND}D * errawin_image, 0, degrees(atan2(2 * _xy, _xx - _yy)) / 2)",
+    ).select(*KEY, "xwin", "ywin", *ERROR_ELLIPSE)
 
-def _refine_both(small: DataFrame, large: DataFrame | None) -> DataFrame:
+
+def _refine_in_tasks(sources: DataFrame) -> DataFrame:
     position = F.arrow_udf(_refine, "xwin double, ywin double")("pixels", "x", "y", F.expr(WINDOW_VARIANCE))
-    refined = small.select(*KEY, position.alias("position")).select(*KEY, "position.*")
-    return refined if large is None else refined.union(_refine_across_tasks(large))
+    return sources.select("*", position.alias("position")).select(*sources.columns, "position.*")
 
 
 def _refine_across_tasks(pixels: DataFrame) -> DataFrame:
-    window = f"exp(-(pow(pixel.x - xwin, 2) + pow(pixel.y - ywin, 2)) / (2 * {WINDOW_VARIANCE}))"
     means = {
         f"{axis}win": f"coalesce(try_divide(sum(windowed * pixel.{axis}), sum(windowed)), any_value({axis}win))"
         for axis in "xy"
     }
     positions = stash(pixels.selectExpr(*KEY, "x AS xwin", "y AS ywin").distinct())
     for _ in range(WINDOW_STEPS):
-        weighted = define(pixels.join(positions, KEY), windowed=f"greatest(pixel.signal, 0) * {window}")
+        weighted = define(pixels.join(positions, KEY), windowed=f"greatest(pixel.signal, 0) * {WINDOW}")
         earlier, positions = positions, stash(summarise(weighted, KEY, **means))
         release(earlier)
     return positions

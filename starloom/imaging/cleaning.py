@@ -9,8 +9,8 @@ passed the threshold.
 from pyspark.sql import DataFrame
 
 from starloom.imaging.photometry import elliptical_radius_squared
-from starloom.imaging.pixels import MIN_SOURCE_PIXELS, THRESHOLD_SIGMAS
 from starloom.imaging.segmentation import gather, source_fragments
+from starloom.imaging.settings import DEFAULTS
 from starloom.imaging.strips import MESH_SIZE
 from starloom.operators.components import with_component
 from starloom.plans.joins import shuffled
@@ -26,20 +26,17 @@ WING_CORE = 2 * (WING_POWER - 2)
 NEGLIGIBLE_SIGMAS = 0.01
 
 
-def clean_sources(strips: DataFrame, sigmas: float = THRESHOLD_SIGMAS) -> DataFrame:
+def clean_sources(strips: DataFrame) -> DataFrame:
     """The sources that stay, each with the pixels of the spurious ones that it gave rise to.
 
     Size, centroid, flux and peak are those of the united pixels, so no pixel and no flux is lost.
-    n_merged counts the sources taken in. Strips that are already segmented come with the `sigmas` used for it.
+    n_merged counts the sources taken in.
     """
-    # A source's margin is how far the sky could rise before too few of its pixels pass the threshold.
-    clearances = f"sort_array(transform(pixels, pixel -> pixel.excess - {sigmas}D * pixel.sigma), false)"
-    sources = gather(source_fragments(strips), clearest=f"slice({clearances}, 1, {MIN_SOURCE_PIXELS})")
-    margin = f"sort_array(clearest, false)[{MIN_SOURCE_PIXELS - 1}]"
-    described = checkpoint(define(sources, margin=margin, node="monotonically_increasing_id()"))
-    # Every source has at most one host, which is brighter: a component is a tree below its brightest source.
+    clearances = f"sort_array(transform(pixels, pixel -> pixel.excess - {DEFAULTS.sigmas}D * pixel.sigma), false)"
+    sources = gather(source_fragments(strips), clearest=f"slice({clearances}, 1, {DEFAULTS.min_pixels})")
+    margin = f"sort_array(clearest, false)[{DEFAULTS.min_pixels - 1}]"
     return summarise(
-        with_component(described, "node", _hosts(described)),
+        with_survivor(define(sources, margin=margin)),
         ["path", "component"],
         source_no="max_by(source_no, flux)",
         n_merged="count(*) - 1",
@@ -52,6 +49,16 @@ def clean_sources(strips: DataFrame, sigmas: float = THRESHOLD_SIGMAS) -> DataFr
     ).drop("component")
 
 
+def with_survivor(sources: DataFrame) -> DataFrame:
+    """Add `component`, which a source that stays shares with all the fainter ones that it takes in.
+
+    A source's `margin` is how far the sky could rise before too few of its pixels pass the threshold.
+    """
+    nodes = checkpoint(define(sources, node="monotonically_increasing_id()"))
+    # Every source has at most one host, which is brighter: a component is a tree below its brightest source.
+    return with_component(nodes, "node", _hosts(nodes))
+
+
 def _hosts(sources: DataFrame) -> DataFrame:
     """Edges from each spurious source (a) to the brighter neighbour (b) whose wing lifts it most."""
     wings = define(

@@ -8,17 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.imaging.pixels import MIN_SOURCE_PIXELS
+from starloom.functions.numbers import double
 from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels, touching_pairs
+from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.operators.components import unite, with_component
 from starloom.operators.near import plane_join
 from starloom.plans.joins import join_back, shuffled
 from starloom.plans.lineage import stash
 from starloom.plans.steps import define, first_row, pin, summarise
 
-N_LEVELS = 32
-MIN_CONTRAST = 0.005
-
 # Pixels of a huge source first look for a peak this near, and then twice as far each time.
 FIRST_REACH = 16
 
@@ -35,20 +33,27 @@ def deblend(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataF
     return summarise(assign_pixels(strips, max_gathered), PART, n_pixels="count(*)", flux="sum(signal)")
 
 
-def assign_pixels(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
+def assign_pixels(
+    strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS, settings: ExtractionSettings = DEFAULTS
+) -> DataFrame:
     """The place (x, y) and signal of each pixel of a blend, under the `PART` that it goes to."""
-    small, large = sources_with_pixels(strips, max_gathered)
-    assigned = _assign_in_tasks(small)
+    small, large = sources_with_pixels(strips, max_gathered, settings.min_pixels)
+    assigned = _assign_in_tasks(small, settings)
     if large is not None:
         pixels = large.select("path", "source_no", "source_id", "pixel_id", "pixel.*")
-        assigned = assigned.union(_assign_across_tasks(pixels, _leaves_across_tasks(pixels)))
+        assigned = assigned.union(_assign_across_tasks(pixels, _leaves_across_tasks(pixels, settings)))
     return assigned
 
 
-def _assign_in_tasks(sources: DataFrame) -> DataFrame:
+def _assign_in_tasks(sources: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """As `assign_pixels`, for sources that list their pixels."""
-    leaves = F.arrow_udf(_leaf_peaks, "array<struct<peak_x: int, peak_y: int>>")("pixels").alias("leaves")
-    divisible = sources.where(f"n_pixels >= {2 * MIN_SOURCE_PIXELS}")
+
+    @F.arrow_udf("array<struct<peak_x: int, peak_y: int>>")
+    def find_peaks(pixels: pa.Array) -> pa.Array:
+        return _leaf_peaks(pixels, settings)
+
+    leaves = find_peaks("pixels").alias("leaves")
+    divisible = sources.where(f"n_pixels >= {2 * settings.min_pixels}")
     blends = pin(divisible.select("path", "source_no", "pixels", leaves), peaks="leaves").where("size(peaks) > 1")
     pixels = blends.selectExpr("path", "source_no", "peaks", "inline(pixels)")
     nearest = """array_min(transform(peaks, peak ->
@@ -56,23 +61,24 @@ def _assign_in_tasks(sources: DataFrame) -> DataFrame:
     return pixels.selectExpr("*", f"inline(array({nearest}))").select(*PART, "x", "y", "signal")
 
 
-def _leaves_across_tasks(pixels: DataFrame) -> DataFrame:
+def _leaves_across_tasks(pixels: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """The peaks (source_id, x, y) of all leaves. A pixel is a node of one graph once for every level below it."""
     ranges = summarise(pixels, ["source_id"], lowest="min(excess)", highest="max(excess)", total="sum(excess)")
     layers = define(
-        define(join_back(pixels, ranges, ["source_id"]), step=f"explode(sequence(1, {N_LEVELS - 1}))"),
-        height=f"excess - lowest * pow(highest / lowest, step / {N_LEVELS})",
-        node=f"pixel_id * {N_LEVELS} + step",
+        define(join_back(pixels, ranges, ["source_id"]), step=f"explode(sequence(1, {settings.n_levels - 1}))"),
+        height=f"excess - lowest * pow(highest / lowest, step / {settings.n_levels})",
+        node=f"pixel_id * {settings.n_levels} + step",
     )
     place = ["source_id", "step", "x", "y"]
     nodes = stash(layers.where("height > 0").select(*place, "node", "excess", "height", "total"))
     earlier = "array(struct(x - 1, y + 0), struct(x - 1, y - 1), struct(x + 0, y - 1), struct(x + 1, y - 1))"
     neighbours = nodes.selectExpr("source_id", "step", f"inline({earlier}) AS (x, y)", "node AS b")
     branched = with_component(nodes, "node", nodes.selectExpr(*place, "node AS a").join(shuffled(neighbours), place))
+    needed_light = f"{double(settings.min_contrast)} * any_value(total)"
     branches = summarise(
         branched,
         ["source_id", "step", "component"],
-        significant=f"count(*) >= {MIN_SOURCE_PIXELS} AND sum(height) > {MIN_CONTRAST}D * any_value(total)",
+        significant=f"count(*) >= {settings.min_pixels} AND sum(height) > {needed_light}",
         peak="min(struct(-excess AS depth, y, x, node))",
     )
     significant = stash(branches.where("significant"))
@@ -97,7 +103,7 @@ def _assign_across_tasks(pixels: DataFrame, leaves: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, assigned)
 
 
-def _leaf_peaks(pixels: pa.Array) -> pa.Array:
+def _leaf_peaks(pixels: pa.Array, settings: ExtractionSettings) -> pa.Array:
     """Per source, the peaks of its leaves.
 
     The level sinks for all sources of the batch together, and branches only ever merge. Pixels are
@@ -109,20 +115,20 @@ def _leaf_peaks(pixels: pa.Array) -> pa.Array:
     order = np.lexsort((x, y, -excess, owner))
     x, y, excess = x[order], y[order], excess[order]
     highest, lowest = excess[edges[:-1]], excess[edges[1:] - 1]
-    needed_light = MIN_CONTRAST * np.bincount(owner, excess)[owner]
+    needed_light = settings.min_contrast * np.bincount(owner, excess)[owner]
 
     # Stacking the sources above each other keeps their pixels from touching.
     left, right = touching_pairs(x, y + owner * (int(y.max()) + 2))
     fainter = np.maximum(left, right)
     roots = np.arange(len(x))
     above, is_leaf_peak = np.zeros((2, len(x)), bool)
-    for step in range(N_LEVELS - 1, 0, -1):
-        height = excess - (lowest * (highest / lowest) ** (step / N_LEVELS))[owner]
+    for step in range(settings.n_levels - 1, 0, -1):
+        height = excess - (lowest * (highest / lowest) ** (step / settings.n_levels))[owner]
         joining = ((height > 0) & ~above)[fainter]
         above = height > 0
         roots = unite(roots, left[joining], right[joining])
         branches = roots[above]
-        significant = np.bincount(branches, minlength=len(x)) >= MIN_SOURCE_PIXELS
+        significant = np.bincount(branches, minlength=len(x)) >= settings.min_pixels
         significant &= np.bincount(branches, height[above], len(x)) > needed_light
         significant[roots[is_leaf_peak]] = False
         is_leaf_peak |= significant

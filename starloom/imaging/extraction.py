@@ -1,71 +1,110 @@
-"""One complete extraction: segment once, then clean, deblend, centroid under a window and measure Kron fluxes."""
+"""One complete extraction: segment once, then deblend, clean, centroid under a window and measure Kron fluxes."""
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.numbers import double
 from starloom.imaging import centroids, cleaning, deblending, photometry
 from starloom.imaging.background import signal_tiles
-from starloom.imaging.pixels import Thresholds
-from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, segment, source_fragments, with_shape
-from starloom.imaging.strips import STRIP_COLUMNS
+from starloom.imaging.segmentation import (
+    MAX_GATHERED_PIXELS,
+    SATURATED_FLAG,
+    TRUNCATED_FLAG,
+    segment,
+    source_fragments,
+    with_shape,
+)
+from starloom.imaging.settings import DEFAULTS, ExtractionSettings
+from starloom.imaging.strips import STRIP_COLUMNS, STRIP_PIXELS, cut_strips
 from starloom.plans.joins import join_back
-from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import define, summarise
+from starloom.plans.lineage import release, stash
+from starloom.plans.steps import define, summarise, top_rows
 
 BLENDED_FLAG = 2
 
-PARENT = ["path", "parent_no"]
-PART = [*PARENT, "peak_y", "peak_x"]
+IMAGE_COLUMNS = ("naxis1", "naxis2", "gain", "saturate")
+SOURCE = ["path", "source_no"]
+# A detection that is no blend is its own only part, with the peak (0, 0).
+PART = ["path", "parent_no", "peak_y", "peak_x"]
 WEIGHTS = {"": "1", "_x": "x", "_y": "y", "_xx": "x * x", "_yy": "y * y", "_xy": "x * y"}
 
 
 def extract_sources(
-    strips: DataFrame, thresholds: Thresholds = Thresholds(), max_gathered: int = MAX_GATHERED_PIXELS
+    images: DataFrame,
+    settings: ExtractionSettings = DEFAULTS,
+    strip_pixels: int = STRIP_PIXELS,
+    max_gathered: int = MAX_GATHERED_PIXELS,
 ) -> DataFrame:
-    """One row per object: path, source_no, n_pixels and the eleven columns of an extracted catalogue.
+    """One row per object of valid images: path, source_no, n_pixels and the eleven columns of a catalogue.
 
-    Detections that only a neighbour's wings have raised are left out. A blend gives one row per part, flagged
-    as blended; the parts share the blend's Kron flux in the ratio of their own pixels' light, so that none is
-    counted twice.
+    Blends are split into their parts of positive flux, which are flagged. What only a neighbour's wings have
+    raised is then given to that neighbour, and each survivor is measured with all its pixels. Kron fluxes mask
+    the other survivors, so no light is counted twice. An image's GAIN card adds photon noise to the errors, and
+    its SATURATE card says what is saturated. Objects are numbered by their first pixel, row by row.
     """
-    segmented = segment(strips.select(*STRIP_COLUMNS, "naxis1", "naxis2"), with_pixels=True, thresholds=thresholds)
-    real = cleaning.clean_sources(segmented, thresholds.sigmas).select("path", "source_no")
-    fragments = source_fragments(segmented).where(f"n_pixels >= {thresholds.min_pixels}")
-    fragments = checkpoint(fragments.join(real, ["path", "source_no"], "left_semi"))
-    sizes = segmented.where("first_y = 1").select("path", "naxis1", "naxis2")
-    parents = fragments.drop("pixels").distinct().join(sizes, "path")
-    light = photometry.kron_fluxes(parents, signal_tiles(strips)).withColumnRenamed("source_no", "parent_no")
-
-    peaks = deblending.assign_pixels(segmented, max_gathered).drop("signal")
-    pixels = fragments.selectExpr("path", "source_no", "flags", "inline(pixels)")
-    pixels = pixels.join(peaks, ["path", "source_no", "x", "y"], "left").fillna(0, ["peak_x", "peak_y"])
-    pixels = stash(pixels.withColumnRenamed("source_no", "parent_no"))
-    parts = stash(_measure_parts(pixels))
-    own_pixels = join_back(pixels.selectExpr(*PART, "struct(x, y, signal) AS pixel"), parts, PART)
-    measured = parts.join(centroids.refine_pixel_rows(own_pixels, max_gathered), ["path", "source_no"])
-    # The error ellipse of a centroid is the object's own, divided by its signal to noise.
-    return measured.join(light.select(*PARENT, "flux_auto", "fluxerr_auto"), PARENT).selectExpr(
-        *("path", "source_no", "n_pixels", "x AS x_image", "y AS y_image", "xwin AS xwin_image", "ywin AS ywin_image"),
-        "share * flux_auto AS flux_auto",
-        "sqrt(share) * fluxerr_auto AS fluxerr_auto",
-        "semi_major * sqrt(variance) / weight AS errawin_image",
-        "semi_minor * sqrt(variance) / weight AS errbwin_image",
-        "degrees(atan2(2 * xy, x2 - y2)) / 2 AS errthetawin_image",
-        f"flags | if(peak_x > 0, {BLENDED_FLAG}, 0) AS flags",
-        "0 AS flags_weight",
+    strips = cut_strips(images, strip_pixels, settings.mesh_size).select(*STRIP_COLUMNS, *IMAGE_COLUMNS)
+    segmented = segment(strips, with_pixels=True, settings=settings)
+    headers = stash(segmented.where("first_y = 1").select("path", *IMAGE_COLUMNS))
+    pixels = stash(_part_pixels(segmented, settings, max_gathered))
+    release(segmented)
+
+    parts = stash(cleaning.with_survivor(_measure_parts(pixels, settings)))
+    survivors = stash(_measure_survivors(parts, headers, settings))
+    heirs = parts.select(*PART, "component").join(survivors, ["path", "component"])
+    owned = join_back(pixels.selectExpr(*PART, "struct(x, y, signal, sigma) AS pixel"), heirs, PART)
+
+    places = centroids.refine_pixel_rows(owned, headers, max_gathered)
+    light = photometry.kron_fluxes(survivors, signal_tiles(strips), settings, owned.select(*SOURCE, "pixel.*"))
+    measured = survivors.join(places, SOURCE).join(light.select(*SOURCE, "flux_auto", "fluxerr_auto"), SOURCE)
+    return measured.selectExpr(
+        *(*SOURCE, "n_pixels", "x AS x_image", "y AS y_image", "xwin AS xwin_image", "ywin AS ywin_image"),
+        "flux_auto",
+        "sqrt(fluxerr_auto * fluxerr_auto + coalesce(greatest(flux_auto, 0) / gain, 0)) AS fluxerr_auto",
+        *(*centroids.ERROR_ELLIPSE, "flags", "0 AS flags_weight"),
     )
 
 
-def _measure_parts(pixels: DataFrame) -> DataFrame:
-    """The shape of each part, its `share` of its parent's light, and its source_no within the image."""
+def _part_pixels(segmented: DataFrame, settings: ExtractionSettings, max_gathered: int) -> DataFrame:
+    """Every pixel of a detection under its `PART`."""
+    detected = source_fragments(segmented, settings.min_pixels).where("flux > 0").selectExpr(*SOURCE, "inline(pixels)")
+    peaks = deblending.assign_pixels(segmented, max_gathered, settings).drop("signal")
+    pixels = detected.join(peaks, [*SOURCE, "x", "y"], "left").fillna(0, ["peak_x", "peak_y"])
+    return pixels.withColumnRenamed("source_no", "parent_no")
+
+
+def _measure_parts(pixels: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The parts of positive flux as sources. One that is smaller than a source may be has no margin to spare."""
     sums = summarise(
         pixels,
-        [*PART, "flags"],
+        PART,
         n_pixels="count(*)",
-        variance="sum(sigma * sigma)",
+        flux="sum(signal)",
+        flux_error="sqrt(sum(sigma * sigma))",
+        first_pixel="min(shiftleft(bigint(y), 32) + x)",
+        highest="max(value)",
+        **{f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xy"},
         **{f"weight{name}": f"sum(greatest(signal, 0) * {factor})" for name, factor in WEIGHTS.items()},
     )
-    return define(
-        with_shape(sums.where("weight > 0")),
-        source_no="row_number() OVER (PARTITION BY path ORDER BY parent_no, peak_y, peak_x)",
-        share="weight / sum(weight) OVER (PARTITION BY path, parent_no)",
+    clearances = pixels.selectExpr(*PART, f"excess - {double(settings.sigmas)} * sigma AS margin")
+    clearest = top_rows(clearances, PART, "margin DESC", settings.min_pixels, "place")
+    margins = clearest.where(f"place = {settings.min_pixels}").drop("place")
+    return _numbered_shapes(sums.where("flux > 0").join(margins, PART, "left").fillna(0, ["margin"]))
+
+
+def _measure_survivors(parts: DataFrame, headers: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """Add up the parts of each `component`, and derive its shape and flags."""
+    on_edge = "least(min_x, min_y) = 1 OR max_x = naxis1 OR max_y = naxis2"
+    flags = f"""{SATURATED_FLAG} * int(bool_or(highest >= coalesce(saturate, {double(settings.saturation)})))
+                + {TRUNCATED_FLAG} * int(bool_or({on_edge})) + {BLENDED_FLAG} * int(max_by(peak_x > 0, flux))"""
+    sums = summarise(
+        parts.join(headers, "path"),
+        ["path", "component", *IMAGE_COLUMNS],
+        n_pixels="sum(n_pixels)",
+        first_pixel="min(first_pixel)",
+        flags=flags,
+        **{f"weight{name}": f"sum(weight{name})" for name in WEIGHTS},
     )
+    return _numbered_shapes(sums)
+
+
+def _numbered_shapes(sums: DataFrame) -> DataFrame:
+    return with_shape(define(sums, source_no="row_number() OVER (PARTITION BY path ORDER BY first_pixel)"))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.functions.numbers import double
 from starloom.functions.photometry import instrumental_mag
 from starloom.functions.wcs import WCS_COLUMNS
 from starloom.imaging.background import signal_tiles
 from starloom.imaging.segmentation import measure_sources, segment
+from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
 from starloom.operators.cones import footprint_join
 from starloom.plans.joins import shuffled
@@ -14,12 +16,11 @@ from starloom.plans.steps import Sql, define, summarise
 
 APERTURE_DIAMETER = 5
 
-# The Kron ellipse: a multiple of the mean radius of the light, and its smallest size.
-KRON_FACTOR = 2.5
-MIN_KRON_RADIUS = 3.5
-# The mean radius is taken within this many times the source's own ellipse.
+# The mean radius of a source's light is taken within this many times its own ellipse.
 PROFILE_RADIUS = 6
 
+TILE = ["path", "mesh_x", "mesh_y"]
+TILE_SIGNAL = "nanvl(get(signals, (pixel_y - tile_y) * tile_width + pixel_x - tile_x), NULL)"
 CIRCLE = {"x2": "1D", "y2": "1D", "xy": "0D", "radius": f"{APERTURE_DIAMETER} / 2"}
 ELLIPSE_COLUMNS = ("naxis1", "naxis2", "x", "y", "x2", "y2", "xy")
 LIGHT = {
@@ -53,19 +54,30 @@ def kron_photometry(strips: DataFrame) -> DataFrame:
     return kron_fluxes(ellipses(strips), signal_tiles(strips))
 
 
-def kron_fluxes(sources: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the tiles of their images."""
-    sources, tiles = sources.select("path", "source_no", *ELLIPSE_COLUMNS), checkpoint(tiles)
+def kron_fluxes(
+    sources: DataFrame, tiles: DataFrame, settings: ExtractionSettings = DEFAULTS, owned: DataFrame | None = None
+) -> DataFrame:
+    """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the tiles of their images.
+
+    Given the pixels (path, source_no, x, y) that are `owned` by each source, neighbours are masked: their pixels
+    take the signal opposite the centroid, or 0 where that is outside the image, missing or a neighbour's too.
+    """
+    sources = sources.select("path", "source_no", *ELLIPSE_COLUMNS)
+    tiles = checkpoint(tiles if owned is None else _with_owners(tiles, owned, settings.mesh_size))
+
+    def pixels_of(apertures: DataFrame) -> DataFrame:
+        if owned is None:
+            return aperture_pixels(apertures, tiles, settings.mesh_size)
+        return _masked_pixels(checkpoint(apertures), tiles, settings.mesh_size)
+
     mean_radius = "try_divide(sum(r * greatest(signal, 0)), sum(greatest(signal, 0)))"
     fitted = summarise(
-        aperture_pixels(define(sources, radius=f"{PROFILE_RADIUS}D"), tiles),
+        pixels_of(define(sources, radius=double(PROFILE_RADIUS))),
         ["path", "source_no"],
         **{name: f"any_value({name})" for name in ELLIPSE_COLUMNS},
-        radius=f"greatest({KRON_FACTOR}D * {mean_radius}, {MIN_KRON_RADIUS}D)",
-    )
-    measured = summarise(
-        aperture_pixels(fitted, tiles), ["path", "source_no"], kron_radius="any_value(radius)", **LIGHT
+        radius=f"greatest({double(settings.kron_factor)} * {mean_radius}, {double(settings.min_kron_radius)})",
     )
+    measured = summarise(pixels_of(fitted), ["path", "source_no"], kron_radius="any_value(radius)", **LIGHT)
     return measured.withColumnsRenamed({"flux": "flux_auto", "flux_error": "fluxerr_auto"})
 
 
@@ -75,7 +87,7 @@ def ellipses(strips: DataFrame) -> DataFrame:
     return measure_sources(segmented, ["naxis1", "naxis2"]).select("path", "source_no", *ELLIPSE_COLUMNS)
 
 
-def aperture_pixels(apertures: DataFrame, tiles: DataFrame) -> DataFrame:
+def aperture_pixels(apertures: DataFrame, tiles: DataFrame, mesh_size: int = MESH_SIZE) -> DataFrame:
     """One row per aperture (path, `ELLIPSE_COLUMNS`, radius) and image pixel in its bounding box.
 
     Adds the pixel's elliptical radius r, its sigma and its signal. The signal is null if the pixel is
@@ -88,15 +100,44 @@ def aperture_pixels(apertures: DataFrame, tiles: DataFrame) -> DataFrame:
             f"low_{axis}": f"int(greatest(ceil({axis} - {extent}), 1))",
             f"high_{axis}": f"int(least(floor({axis} + {extent}), {length}))",
         }
-        first, last = (f"int(({limit} - 1) DIV {MESH_SIZE})" for limit in limits)
+        first, last = (f"int(({limit} - 1) DIV {mesh_size})" for limit in limits)
         apertures = define(define(apertures, **limits), **{f"mesh_{axis}": f"explode(sequence({first}, {last}))"})
-    pixels = apertures.join(shuffled(tiles), ["path", "mesh_x", "mesh_y"], "left")
+    pixels = apertures.join(shuffled(tiles), TILE, "left")
     for axis in "yx":
-        first = f"greatest(low_{axis}, mesh_{axis} * {MESH_SIZE} + 1)"
-        last = f"least(high_{axis}, (mesh_{axis} + 1) * {MESH_SIZE})"
+        first = f"greatest(low_{axis}, mesh_{axis} * {mesh_size} + 1)"
+        last = f"least(high_{axis}, (mesh_{axis} + 1) * {mesh_size})"
         pixels = define(pixels, **{f"pixel_{axis}": f"explode(sequence({first}, {last}))"})
     return define(
         pixels,
         r=f"sqrt({elliptical_radius_squared('(pixel_x - x)', '(pixel_y - y)')})",
-        signal="if(r <= radius, nanvl(signals[(pixel_y - tile_y) * tile_width + pixel_x - tile_x], NULL), NULL)",
+        signal=f"if(r <= radius, {TILE_SIGNAL}, NULL)",
+    )
+
+
+def _with_owners(tiles: DataFrame, owned: DataFrame, mesh_size: int) -> DataFrame:
+    """Add `owners`: row by row over the whole mesh, each pixel's source_no or 0. It ends at the last owned pixel."""
+    placed = define(
+        owned,
+        **{f"mesh_{axis}": f"int(({axis} - 1) DIV {mesh_size})" for axis in "xy"},
+        place=f"(y - 1) % {mesh_size} * {mesh_size} + (x - 1) % {mesh_size}",
+    )
+    listed = summarise(placed, TILE, listed="sort_array(collect_list(struct(place, source_no)))")
+    gap = "array_repeat(0, pixel.place - coalesce(get(listed, i - 1).place + 1, 0))"
+    owners = f"flatten(transform(listed, (pixel, i) -> array_append({gap}, pixel.source_no)))"
+    return tiles.join(shuffled(listed.selectExpr(*TILE, f"{owners} AS owners")), TILE, "left")
+
+
+def _masked_pixels(apertures: DataFrame, tiles: DataFrame, mesh_size: int) -> DataFrame:
+    """As `aperture_pixels`, with neighbours masked. Only their pixels travel, each to its mirror image's tile."""
+    owner = f"get(owners, (pixel_y - tile_y) * {mesh_size} + pixel_x - tile_x)"
+    foreign = f"coalesce({owner} NOT IN (0, source_no), false)"
+    columns = ["path", "source_no", *ELLIPSE_COLUMNS, "radius", "r", "sigma"]
+    pixels = define(aperture_pixels(apertures, tiles, mesh_size), masked=f"r <= radius AND {foreign}")
+    mirrors = pixels.where("masked").selectExpr(
+        *columns, *(f"int(floor(2 * {axis} - pixel_{axis} + 0.5D)) AS pixel_{axis}" for axis in "xy")
+    )
+    mirrors = define(mirrors, **{f"mesh_{axis}": f"int(floor((pixel_{axis} - 1) / {mesh_size}))" for axis in "xy"})
+    stand_ins = mirrors.join(shuffled(tiles.drop("sigma")), TILE, "left").selectExpr(
+        *columns, f"coalesce(if(pixel_x > naxis1 OR {foreign}, NULL, {TILE_SIGNAL}), 0) AS signal"
     )
+    return pixels.where("NOT masked").select(*columns, "signal").union(stand_ins)

@@ -1,36 +1,18 @@
 """Pixel statistics, the detection filter and the detection threshold."""
 
-from dataclasses import dataclass
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from starloom.imaging.background import sky_maps
+from starloom.imaging.settings import DEFAULTS
 from starloom.imaging.strips import Strip, strip_rows
 from starloom.plans.steps import summarise
 
-SATURATION_LEVEL = 50_000
-THRESHOLD_SIGMAS = 1.5
-MIN_SOURCE_PIXELS = 5
-
 BRIGHT_FIELDS = "x int, y int, signal double, excess double, sigma double"
 STATS_FIELDS = """n_present bigint, n_missing bigint, n_saturated bigint,
                   lowest double, highest double, total double, x int, y int"""
 
 
-@dataclass(frozen=True)
-class Thresholds:
-    """How far a pixel must stand out of the sky noise, how many make a source, and which value is saturated."""
-
-    sigmas: float = THRESHOLD_SIGMAS
-    min_pixels: int = MIN_SOURCE_PIXELS
-    saturation: float = SATURATION_LEVEL
-
-    def __post_init__(self) -> None:
-        if self.sigmas <= 0 or self.min_pixels < MIN_SOURCE_PIXELS:
-            raise ValueError(f"A source needs a positive threshold and at least {MIN_SOURCE_PIXELS} pixels.")
-
-
 def pixel_stats(strips: DataFrame) -> DataFrame:
     """Per image: counts of present, missing and saturated pixels, their range and mean, and the brightest one."""
     return summarise(
@@ -73,7 +55,7 @@ def smooth(strip: Strip) -> np.ndarray:
     return np.divide(sums, weights, out=np.full_like(sums, np.nan), where=present[1:-1, 1:-1])
 
 
-def bright_pixels(strip: Strip, sigmas: float = THRESHOLD_SIGMAS) -> dict[str, np.ndarray]:
+def bright_pixels(strip: Strip, sigmas: float = DEFAULTS.sigmas) -> dict[str, np.ndarray]:
     """The `BRIGHT_FIELDS` and the raw value of the pixels above threshold, by y and then x."""
     background, sigma = sky_maps(strip)
     excess = smooth(strip) - background
@@ -100,6 +82,6 @@ def _strip_stats(strip: Strip) -> dict[str, list]:
     stats.update(
         n_present=len(present),
         n_missing=strip.values.size - len(present),
-        n_saturated=np.count_nonzero(present >= SATURATION_LEVEL),
+        n_saturated=np.count_nonzero(present >= DEFAULTS.saturation),
     )
     return {name: [value] for name, value in stats.items()}

@@ -66,6 +66,11 @@ def windowed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return centroids.windowed_centroids(_strips(spark, data_dir))
 
 
+def centroid_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error ellipse of every windowed centroid."""
+    return centroids.centroid_errors(_strips(spark, data_dir))
+
+
 def aperture_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light of every source in a circle five pixels across."""
     return photometry.aperture_photometry(_strips(spark, data_dir))
@@ -78,7 +83,7 @@ def kron_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete catalogue of every image: cleaned, deblended, with windowed centroids and Kron fluxes."""
-    return extraction.extract_sources(_strips(spark, data_dir))
+    return extraction.extract_sources(valid_images(image_files(spark, data_dir)))
 
 
 def forced_photometry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.imaging.pixels import BRIGHT_FIELDS, MIN_SOURCE_PIXELS, Thresholds, bright_pixels
+from starloom.imaging.pixels import BRIGHT_FIELDS, bright_pixels
+from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import STRIP_COLUMNS, Strip, per_strip
 from starloom.operators.components import unite, with_component
 from starloom.plans.joins import shuffled
@@ -28,17 +29,17 @@ SOURCE = ["path", "component"]
 SUMS = ("flux", "variance", "weight", "weight_x", "weight_y", "weight_xx", "weight_yy", "weight_xy")
 FRAGMENT_FIELDS = f"""first_pixel bigint, size bigint, peak double, flags int,
                       {", ".join(f"{name} double" for name in SUMS)}, seam array<struct<x: int, y: int>>"""
-PIXEL_LIST = f"pixels array<struct<{BRIGHT_FIELDS}>>"
+PIXEL_LIST = f"pixels array<struct<{BRIGHT_FIELDS}, value double>>"
 
 
-def segment(strips: DataFrame, with_pixels: bool = False, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def segment(strips: DataFrame, with_pixels: bool = False, settings: ExtractionSettings = DEFAULTS) -> DataFrame:
     """Replace each strip's pixels by the list of its `fragments`, and keep the result for several readers.
 
     Other columns of the strips are kept too, so select those first. Only `with_pixels` does a fragment
     list its pixels, which makes the result about as large as the images.
     """
     fields = f"{FRAGMENT_FIELDS}, {PIXEL_LIST}" if with_pixels else FRAGMENT_FIELDS
-    fragments = per_strip(partial(_fragments, with_pixels, thresholds), fields).alias("fragments")
+    fragments = per_strip(partial(_fragments, with_pixels, settings), fields).alias("fragments")
     return checkpoint(strips.select("*", fragments).drop("strip"))
 
 
@@ -55,10 +56,10 @@ def detect_sources(strips: DataFrame) -> DataFrame:
     return measure_sources(segment(strips.select(*STRIP_COLUMNS)))
 
 
-def source_fragments(strips: DataFrame) -> DataFrame:
+def source_fragments(strips: DataFrame, min_pixels: int = DEFAULTS.min_pixels) -> DataFrame:
     """One row per fragment with its `pixels`, beside the measures of its source, whose flux may have any sign."""
     fragments = _joined_fragments(_with_pixel_lists(strips))
-    return shuffled(fragments.select(*SOURCE, "pixels")).join(_measure(fragments), SOURCE)
+    return shuffled(fragments.select(*SOURCE, "pixels")).join(_measure(fragments, min_pixels=min_pixels), SOURCE)
 
 
 def label_pixels(strips: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def gather(fragments: DataFrame, **lists: Sql) -> DataFrame:
     return summarise(fragments.where("flux > 0"), measures, **joined).drop("component")
 
 
-def sources_with_pixels(strips: DataFrame, max_gathered: int) -> tuple[DataFrame, DataFrame | None]:
+def sources_with_pixels(
+    strips: DataFrame, max_gathered: int, min_pixels: int = DEFAULTS.min_pixels
+) -> tuple[DataFrame, DataFrame | None]:
     """The detected sources in two shapes, so that no task has to hold a huge one.
 
     A source of at most `max_gathered` pixels is one row that lists its `pixels`. Larger ones, if there are
@@ -82,7 +85,8 @@ def sources_with_pixels(strips: DataFrame, max_gathered: int) -> tuple[DataFrame
     """
     fragments = _joined_fragments(_with_pixel_lists(strips))
     lists = shuffled(fragments.select(*SOURCE, "pixels"))
-    sources = checkpoint(define(_measure(fragments).where("flux > 0"), source_id="monotonically_increasing_id()"))
+    measured = _measure(fragments, min_pixels=min_pixels).where("flux > 0")
+    sources = checkpoint(define(measured, source_id="monotonically_increasing_id()"))
     small = gather(lists.join(sources.where(f"n_pixels <= {max_gathered}"), SOURCE), pixels="pixels")
     large = sources.where(f"n_pixels > {max_gathered}")
     if large.count() == 0:
@@ -119,7 +123,9 @@ def with_shape(sums: DataFrame) -> DataFrame:
     )
 
 
-def _measure(fragments: DataFrame, image_columns: Sequence[str] = ()) -> DataFrame:
+def _measure(
+    fragments: DataFrame, image_columns: Sequence[str] = (), min_pixels: int = DEFAULTS.min_pixels
+) -> DataFrame:
     """Add up the sums of each source's fragments, number the sources of an image, and derive their measures."""
     totals = summarise(
         fragments,
@@ -130,7 +136,7 @@ def _measure(fragments: DataFrame, image_columns: Sequence[str] = ()) -> DataFra
         flags="bit_or(flags)",
         **{name: f"sum({name})" for name in SUMS},
     )
-    large = totals.where(f"n_pixels >= {MIN_SOURCE_PIXELS}")
+    large = totals.where(f"n_pixels >= {min_pixels}")
     numbered = define(large, source_no="row_number() OVER (PARTITION BY path ORDER BY first_pixel)")
     return with_shape(define(numbered, flux_error="sqrt(variance)")).drop("first_pixel", "variance", *SUMS[3:])
 
@@ -157,16 +163,16 @@ def _joined_fragments(segmented: DataFrame, image_columns: Sequence[str] = ()) -
     return inner.unionByName(with_component(bordering, "fragment_id", edges).drop("fragment_id"))
 
 
-def _fragments(with_pixels: bool, thresholds: Thresholds, strip: Strip) -> dict[str, pa.Array]:
+def _fragments(with_pixels: bool, settings: ExtractionSettings, strip: Strip) -> dict[str, pa.Array]:
     """The fragments of one strip that are sources, or could become part of one across a seam."""
-    pixels = bright_pixels(strip, thresholds.sigmas)
+    pixels = bright_pixels(strip, settings.sigmas)
     if not len(pixels["x"]):
         return {}
     roots = unite(np.arange(len(pixels["x"])), *touching_pairs(pixels["x"], pixels["y"]))
     width, height, last_y = (strip.header[name] for name in ("naxis1", "naxis2", "last_y"))
     y = pixels["y"]
     pixels["on_seam"] = (y == strip.first_y) & (y > 1) | (y == last_y) & (y < height)
-    promising = (np.bincount(roots) >= MIN_SOURCE_PIXELS) | (np.bincount(roots, pixels["on_seam"]) > 0)
+    promising = (np.bincount(roots) >= settings.min_pixels) | (np.bincount(roots, pixels["on_seam"]) > 0)
     order = np.argsort(roots, kind="stable")
     order = order[promising[roots[order]]]
     pixels = {name: values[order] for name, values in pixels.items()}
@@ -181,7 +187,7 @@ def _fragments(with_pixels: bool, thresholds: Thresholds, strip: Strip) -> dict[
     weight = np.maximum(signal, 0)
     terms = (signal, pixels["sigma"] ** 2, *(weight * factor for factor in (1, x, y, x * x, y * y, x * y)))
     truncated = (x == 1) | (x == width) | (y == 1) | (y == height)
-    flags = SATURATED_FLAG * (pixels["value"] >= thresholds.saturation) + TRUNCATED_FLAG * truncated
+    flags = SATURATED_FLAG * (pixels["value"] >= settings.saturation) + TRUNCATED_FLAG * truncated
     columns = {
         "first_pixel": (y[starts] - 1) * width + x[starts] - 1,
         "size": np.diff(edges),
@@ -191,5 +197,5 @@ def _fragments(with_pixels: bool, thresholds: Thresholds, strip: Strip) -> dict[
         "seam": listed(("x", "y"), np.flatnonzero(pixels["on_seam"])),
     }
     if with_pixels:
-        columns["pixels"] = listed(("x", "y", "signal", "excess", "sigma"), np.arange(len(order)))
+        columns["pixels"] = listed(("x", "y", "signal", "excess", "sigma", "value"), np.arange(len(order)))
     return columns

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
+from starloom.imaging.settings import DEFAULTS
 from starloom.plans.session import task_slots
 from starloom.plans.steps import define
 from starloom.sources.fits_headers import PIXEL_TYPES
 
-MESH_SIZE = 64
+MESH_SIZE = DEFAULTS.mesh_size
 STRIP_PIXELS = 1 << 20
 RESULT_BATCH_BYTES = 1 << 21
 
@@ -47,16 +48,17 @@ class Strip:
     def meshes(self) -> Iterator[tuple[int, int, tuple[slice, slice]]]:
         """Each mesh as mesh_x, mesh_y and its window into `values`."""
         n_rows, n_columns = self.values.shape
-        for row in range(0, n_rows, MESH_SIZE):
-            for column in range(0, n_columns, MESH_SIZE):
-                window = np.s_[row : row + MESH_SIZE, column : column + MESH_SIZE]
-                yield column // MESH_SIZE, (self.first_y - 1 + row) // MESH_SIZE, window
+        size = self.header["mesh_size"]
+        for row in range(0, n_rows, size):
+            for column in range(0, n_columns, size):
+                window = np.s_[row : row + size, column : column + size]
+                yield column // size, (self.first_y - 1 + row) // size, window
 
 
 Kernel = Callable[[Strip], Mapping[str, ArrayLike]]
 
 
-def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFrame:
+def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS, mesh_size: int = MESH_SIZE) -> DataFrame:
     """Replace the content of checked images by one row per `strip` of about `strip_pixels`, spread over tasks.
 
     An image with a fault keeps one row, whose strip is null. Pixels are shuffled only if the input is too
@@ -64,15 +66,16 @@ def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFrame
     """
     sized = define(
         images,
-        strip_rows=f"if(fault IS NULL, int(greatest({strip_pixels // MESH_SIZE} DIV naxis1, 1)) * {MESH_SIZE}, 1)",
+        strip_rows=f"if(fault IS NULL, int(greatest({strip_pixels // mesh_size} DIV naxis1, 1)) * {mesh_size}, 1)",
     )
     strips = define(
         define(sized, first_y="explode(sequence(1, if(fault IS NULL, naxis2, 1), strip_rows))"),
         _last_y="least(first_y + strip_rows - 1, naxis2)",
         _row_bytes="abs(bigint(bitpix)) DIV 8 * naxis1",
+        _mesh_size=str(mesh_size),
         _skipped="greatest(first_y - 2, 0)",
         strip="""if(fault IS NULL, struct(
-            naxis1, naxis2, bitpix, bscale, bzero, first_y, _last_y AS last_y,
+            naxis1, naxis2, bitpix, bscale, bzero, first_y, _last_y AS last_y, _mesh_size AS mesh_size,
             substring(content, int(data_offset + _skipped * _row_bytes + 1),
                       int((least(_last_y + 1, naxis2) - _skipped) * _row_bytes)) AS data), NULL)""",
     )

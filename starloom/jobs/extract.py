@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, region_name, stem, with_named_region
+from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, image_stem, region_name, stem, with_named_region
 from starloom.functions.wcs import with_sky_disc
 from starloom.imaging.extraction import extract_sources
-from starloom.imaging.pixels import Thresholds
 from starloom.imaging.segmentation import measure_sources, segment
+from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import cut_strips
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import define, summarise
@@ -17,6 +17,8 @@ from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import read_objects
 
 SKIPPED_TABLE = "_reports/skipped"
+# Why a valid image is skipped: its midpoint or corner lies beyond the horizon of its projection.
+NO_REGION = "no_region"
 
 # A source as a catalogue row. The error ellipse of a centroid is the source's own, divided by its signal to noise.
 CATALOG_ROW = {
@@ -45,22 +47,20 @@ def extract_catalogs(spark: SparkSession, image_folder: str, catalog_folder: str
 
 
 def extract_full_catalogs(
-    spark: SparkSession,
-    image_folder: str,
-    catalog_folder: str,
-    sigmas: float = Thresholds.sigmas,
-    min_pixels: int = Thresholds.min_pixels,
-    saturation: float = Thresholds.saturation,
+    spark: SparkSession, image_folder: str, catalog_folder: str, extraction: ExtractionSettings = DEFAULTS
 ) -> DataFrame:
-    """As `extract_catalogs`, with sources that are cleaned, deblended, centroided under a window and Kron-measured.
-
-    A source is `min_pixels` or more touching pixels that stand `sigmas` above the sky noise.
-    """
+    """As `extract_catalogs`, with deblended and cleaned sources, windowed centroids, their errors and Kron fluxes."""
     images = _images(spark, image_folder)
-    rows = extract_sources(cut_strips(images.where("fault IS NULL")), Thresholds(sigmas, min_pixels, saturation))
+    rows = extract_sources(images.where("fault IS NULL").drop("image_header"), extraction)
     return _publish(checkpoint(images.drop("content")), checkpoint(rows), catalog_folder)
 
 
+def catalog_rows(spark: SparkSession, catalog_folder: str) -> DataFrame:
+    """Read a catalogue folder back: every stored source under its image's stem and its row_no."""
+    objects = read_objects(read_files(spark, catalog_folder, CATALOG_SUFFIX))
+    return objects.selectExpr(f"{image_stem()} AS stem", *objects.columns[1:])
+
+
 def catalog_summaries(spark: SparkSession, catalog_folder: str) -> DataFrame:
     """Read a catalogue folder back: per file its region, and the number, flux and mean position of its sources."""
     files = read_files(spark, catalog_folder, CATALOG_SUFFIX)
@@ -84,7 +84,7 @@ def _publish(images: DataFrame, rows: DataFrame, catalog_folder: str) -> DataFra
     frames = define(
         with_sky_disc(images),
         name=region_name(stem(IMAGE_SUFFIX), "center_ra", "center_dec", "radius"),
-        reason="coalesce(fault, if(radius IS NULL, 'no_region', NULL))",
+        reason=f"coalesce(fault, if(radius IS NULL, '{NO_REGION}', NULL))",
     )
     edition = write_catalogs(frames.where("reason IS NULL"), rows, "source_no", EXTRACTED_TABLE, catalog_folder)
     return replace_table(frames.where("reason IS NOT NULL").select("path", "reason"), f"{edition}/{SKIPPED_TABLE}")

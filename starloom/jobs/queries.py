@@ -46,6 +46,13 @@ def extract_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.catalog_summaries(spark, catalogs)
 
 
+def extract_full_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the complete catalogue of every valid image, and read its sources back."""
+    catalogs = scratch_path(spark, "catalogs")
+    extract.extract_full_catalogs(spark, table_path(data_dir, "image_files"), catalogs)
+    return extract.catalog_rows(spark, catalogs).drop("flags_weight")
+
+
 def calibrate_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, detect and calibrate every FITS image."""
     layout = scratch_layout(spark, table_path(data_dir, "stars"))

@@ -37,15 +37,15 @@ REFERENCE_TABLE = (
 
 # A catalogue of extracted sources: name, form, unit and display format.
 EXTRACTED_TABLE = (
-    LdacColumn("X_IMAGE", "1E", "pixel", "F11.4"),
-    LdacColumn("Y_IMAGE", "1E", "pixel", "F11.4"),
+    LdacColumn("X_IMAGE", "1D", "pixel", "F11.4"),
+    LdacColumn("Y_IMAGE", "1D", "pixel", "F11.4"),
     LdacColumn("XWIN_IMAGE", "1D", "pixel", "F11.4"),
     LdacColumn("YWIN_IMAGE", "1D", "pixel", "F11.4"),
     LdacColumn("FLUX_AUTO", "1D", "count", "G12.7"),
     LdacColumn("FLUXERR_AUTO", "1D", "count", "G12.7"),
-    LdacColumn("ERRAWIN_IMAGE", "1E", "pixel", "F9.5"),
-    LdacColumn("ERRBWIN_IMAGE", "1E", "pixel", "F9.5"),
-    LdacColumn("ERRTHETAWIN_IMAGE", "1E", "deg", "F6.2"),
+    LdacColumn("ERRAWIN_IMAGE", "1D", "pixel", "F9.5"),
+    LdacColumn("ERRBWIN_IMAGE", "1D", "pixel", "F9.5"),
+    LdacColumn("ERRTHETAWIN_IMAGE", "1D", "deg", "F6.2"),
     LdacColumn("FLAGS", "1I", "", "I3"),
     LdacColumn("FLAGS_WEIGHT", "1I", "", "I1"),
 )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.numbers import DECIMAL
+from starloom.functions.numbers import DECIMAL, if_finite, if_positive
 from starloom.functions.wcs import IS_TAN, MATRIX_COLUMNS, SOUND_WCS
 from starloom.plans.steps import Sql, define, pin
 
@@ -33,7 +33,7 @@ KEYWORDS = (
     *MATRIX_DEFAULTS,
     *(name.upper() for name in WHOLE_COLUMNS + NUMBER_COLUMNS),
     *TEXT_KEYWORDS.values(),
-    *("BSCALE", "BZERO"),
+    *("BSCALE", "BZERO", "GAIN", "SATURATE"),
 )
 HEADER_COLUMNS = (
     *WHOLE_COLUMNS,
@@ -54,9 +54,9 @@ def header_cards(files: DataFrame) -> DataFrame:
 def with_header(files: DataFrame, content: str = "content") -> DataFrame:
     """Add the typed values of the header at the start of the binary column `content`.
 
-    Besides `HEADER_COLUMNS` these are is_tan, bscale, bzero, data_offset, and wcs_fault: the first
-    reason why the header cannot place its image on the sky, or null. Of a repeated keyword the last
-    card counts, and a value that is absent or unreadable is null.
+    Besides `HEADER_COLUMNS` these are is_tan, bscale, bzero, gain, saturate, data_offset, and wcs_fault: the
+    first reason why the header cannot place its image on the sky, or null. Of a repeated keyword the last
+    card counts. A value that is absent or unreadable is null, and so is a gain that is not positive.
     """
     typed = define(
         _with_value_lists(_with_header_text(files, content)),
@@ -66,6 +66,8 @@ def with_header(files: DataFrame, content: str = "content") -> DataFrame:
         **{name: _entry("matrix", name.upper()) for name in MATRIX_COLUMNS},
         bscale=f"coalesce({_entry('numbers', 'BSCALE')}, 1)",
         bzero=f"coalesce({_entry('numbers', 'BZERO')}, 0)",
+        gain=if_positive(_entry("numbers", "GAIN")),
+        saturate=if_finite(_entry("numbers", "SATURATE")),
     )
     judged = pin(typed, is_tan=IS_TAN, wcs_fault=f"coalesce(absence, if({SOUND_WCS}, NULL, 'bad_wcs'))")
     return judged.drop("texts", "numbers", "wholes", "matrix", "absence")

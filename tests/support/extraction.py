@@ -6,11 +6,15 @@ from itertools import product
 
 import numpy as np
 
+from starloom.imaging.settings import ExtractionSettings
 from tests.support import fits
 from tests.support.compare import table_rows
 from tests.support.sky import Wcs
 
 AROUND = list(product((-1, 0, 1), repeat=2))
+USUAL = ExtractionSettings(
+    sigmas=1.5, min_pixels=5, mesh_size=64, n_levels=32, min_contrast=0.005, kron_factor=2.5, min_kron_radius=3.5
+)
 
 
 @cache
@@ -35,8 +39,11 @@ def islands(pixels):
 
 
 class Image:
-    def __init__(self, path, content):
-        self.path = path
+    def __init__(self, path, content, settings=USUAL):
+        self.path, self.settings = path, settings
+        gain, saturate = (fits.number(dict(fits.primary_cards(content)).get(name)) for name in ("GAIN", "SATURATE"))
+        self.gain = gain if gain and gain > 0 else math.inf
+        self.saturation = 50_000 if saturate is None or math.isinf(saturate) else saturate
         self.header = fits.typed_header(fits.primary_cards(content))
         self.wcs = Wcs(self.header)
         self.values = fits.read_pixels(content)
@@ -48,11 +55,11 @@ class Image:
             self.sigma[inside] = 1.4826 * np.median(abs(self.values - self.background)[inside])
         self.signal = self.values - self.background
         self.excess = self.smoothed - self.background
-        self.bright = (self.excess > 1.5 * self.sigma) & (self.sigma > 0)
+        self.bright = (self.excess > settings.sigmas * self.sigma) & (self.sigma > 0)
 
     @cached_property
     def meshes(self):
-        mesh_x, mesh_y = (self.x - 1) // 64, (self.y - 1) // 64
+        mesh_x, mesh_y = (self.x - 1) // self.settings.mesh_size, (self.y - 1) // self.settings.mesh_size
         filled = set(zip(mesh_x[self.present].tolist(), mesh_y[self.present].tolist()))
         return {(i, j): self.present & (mesh_x == i) & (mesh_y == j) for i, j in filled}
 
@@ -65,7 +72,8 @@ class Image:
 
     @cached_property
     def segments(self):
-        large = (island for island in islands(list(zip(*np.nonzero(self.bright)))) if len(island) >= 5)
+        found = islands(list(zip(*np.nonzero(self.bright))))
+        large = (island for island in found if len(island) >= self.settings.min_pixels)
         return [Source(self, number, island) for number, island in enumerate(large, 1)]
 
     @property
@@ -104,9 +112,22 @@ class Source:
             position = np.average(self.places, 1, weights) if weights.sum() else position
         return position
 
+    def error_ellipse(self):
+        offsets = self.places.T - self.windowed()
+        window = np.exp(-(offsets**2).sum(1) / (2 * math.sqrt(np.linalg.det(self.moments))))
+        variance = self.image.sigma[self.index] ** 2 + self.weights / self.image.gain
+        covariance = 4 * (offsets.T * window**2 * variance) @ offsets / (window @ self.weights) ** 2
+        squares, axes = np.linalg.eigh(covariance)
+        minor, major = np.sqrt(squares.clip(0))
+        angle = (math.degrees(math.atan2(axes[1, 1], axes[0, 1])) + 90) % 180 - 90
+        return dict(errawin_image=major, errbwin_image=minor, errthetawin_image=angle * (minor < 0.999 * major))
+
+    def radii(self, places):
+        offsets = places - self.centroid
+        return np.sqrt((offsets @ np.linalg.inv(self.moments) * offsets).sum(-1))
+
     def kron(self):
-        offsets = np.stack([self.image.x, self.image.y], -1) - self.centroid
-        r = np.sqrt((offsets @ np.linalg.inv(self.moments) * offsets).sum(-1))
+        r = self.radii(np.stack([self.image.x, self.image.y], -1))
         lit = (r <= 6) & (self.image.signal > 0)
         radius = max(2.5 * np.average(r[lit], weights=self.image.signal[lit]), 3.5)
         return radius, *self.image.light(r <= radius)
@@ -114,11 +135,12 @@ class Source:
     def leaf_peaks(self):
         excess = {pixel: self.image.excess[pixel] for pixel in self.pixels}
         low, high, total = min(excess.values()), max(excess.values()), sum(excess.values())
-        significant = []
-        for k in range(1, 32):
-            level = low * (high / low) ** (k / 32)
+        significant, settings = [], self.image.settings
+        for k in range(1, settings.n_levels):
+            level = low * (high / low) ** (k / settings.n_levels)
             for branch in islands([pixel for pixel in excess if excess[pixel] > level]):
-                if len(branch) >= 5 and sum(excess[pixel] - level for pixel in branch) > 0.005 * total:
+                light = sum(excess[pixel] - level for pixel in branch)
+                if len(branch) >= settings.min_pixels and light > settings.min_contrast * total:
                     significant.append((k, set(branch)))
         leaves = [branch for k, branch in significant if not any(j > k and inner <= branch for j, inner in significant)]
         return [min(leaf, key=lambda pixel: (-excess[pixel], pixel)) for leaf in leaves]

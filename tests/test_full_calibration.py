@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from starloom.catalog.layout import scratch_layout
+from starloom.cli import main
 from starloom.imaging.extraction import BLENDED_FLAG
-from starloom.jobs import astrometry, extract
+from starloom.jobs import astrometry
 from tests.support import fits, sky
 from tests.support.odd_sky import frame, image, star, write_table
 
@@ -49,7 +50,7 @@ def test_an_image_that_is_off_and_turned_is_solved(spark, scene, tmp_path):
 
 def test_a_blend_gives_two_flagged_rows_that_calibration_uses(spark, scene, tmp_path):
     catalogs = tmp_path / "catalogs"
-    extract.extract_full_catalogs(spark, scene[0], str(catalogs), sigmas=2, min_pixels=9)
+    main(["extract-full-catalogs", scene[0], str(catalogs), "--sigmas", "2", "--min-pixels", "9"])
     _, rows = fits.read_catalog(next(catalogs.glob("*/*.ldac")).read_bytes())
     blended = sorted((row["XWIN_IMAGE"], row["YWIN_IMAGE"]) for row in rows if row["FLAGS"] & BLENDED_FLAG)
     assert np.array(blended) == pytest.approx(BLEND, abs=0.05)
