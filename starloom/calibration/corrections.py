@@ -1,5 +1,7 @@
 """Folding a correction of the plane into a frame's WCS. The reference pixel always stays where it is."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
 from starloom.calibration.distortion import N_AFFINE, TERMS
@@ -8,6 +10,8 @@ from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.functions.wcs import DETERMINANT
 from starloom.plans.steps import Sql, define, redefine
 
+CURVED_TERMS = TERMS[N_AFFINE:]
+
 
 def turned(frames: DataFrame, radians: Sql, scale: Sql = "1") -> DataFrame:
     """Turn the matrix from u toward v, and stretch it."""
@@ -54,3 +58,41 @@ def with_model_applied(frames: DataFrame) -> DataFrame:
         sip_b=in_pixels("-cd2_1", "cd1_1"),
     )
     return repointed(corrected)
+
+
+def undistorted(x: Sql, y: Sql) -> tuple[Sql, Sql]:
+    """Where a pixel would lie without the distortion that the `sip_a` and `sip_b` of its row describe."""
+    terms = [" * ".join([f"({x} - crpix1)"] * i + [f"({y} - crpix2)"] * j) for i, j in CURVED_TERMS]
+    along_x, along_y = (" + ".join(f"sip_{name}[{n}] * {term}" for n, term in enumerate(terms)) for name in "ab")
+    return f"({x} + {along_x})", f"({y} + {along_y})"
+
+
+def with_plane_distortion(frames: DataFrame) -> DataFrame:
+    """Add `pv1` and `pv2`: the distortion of `sip_a` and `sip_b` as a polynomial in the plane, in degrees.
+
+    As in the TPV convention, pv1 has the coefficients of u^2, u v, v^2, u^3, u^2 v, u v^2 and v^3 that are added
+    to u, and pv2 the same with u and v exchanged. Each pixel offset is linear in u and v, so this is exact.
+    """
+    inverse = {"_x_u": "cd2_2", "_x_v": "-cd1_2", "_y_u": "-cd2_1", "_y_v": "cd1_1"}
+
+    def coefficient(row: int, first: str, i: int, j: int) -> Sql:
+        shares = (
+            " * ".join((f"_term_{row}_{n}", *factors))
+            for n, (power_x, power_y) in enumerate(CURVED_TERMS)
+            for factors in product(*[("_x_u", "_x_v")] * power_x, *[("_y_u", "_y_v")] * power_y)
+            if len(factors) == i + j and sum(factor.endswith(first) for factor in factors) == i
+        )
+        return " + ".join(shares)
+
+    return define(
+        frames,
+        **{name: f"try_divide({entry}, {DETERMINANT})" for name, entry in inverse.items()},
+        **{
+            f"_term_{row}_{n}": f"cd{row}_1 * sip_a[{n}] + cd{row}_2 * sip_b[{n}]"
+            for row, n in product((1, 2), range(len(CURVED_TERMS)))
+        },
+        **{
+            f"pv{row}": f"array({', '.join(coefficient(row, first, *term) for term in CURVED_TERMS)})"
+            for row, first in enumerate("uv", 1)
+        },
+    )

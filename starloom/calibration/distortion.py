@@ -31,7 +31,7 @@ def fit_distortion(observations: Observations) -> DataFrame:
 
     The shift is taken out of each exposure's sums and not of its rows, so the pairs are read once.
     """
-    equations = _normal_equations(define(_instrument_pairs(observations), **DETECTOR_PLACE), "du", "dv")
+    equations = normal_equations(define(_instrument_pairs(observations), **DETECTOR_PLACE), "du", "dv")
     n = len(TERMS)
     # The first term is the constant: its moment over n_pairs is the shift, and its row of gram sums each term.
     unshifted = f"transform(moments, (moment, i) -> moment - moments[i - i % {n}] / n_pairs * gram[i % {n}])"
@@ -51,7 +51,7 @@ def fit_models(pairs: DataFrame, u: Sql, v: Sql) -> DataFrame:
     that is unknown or undetermined gets no curved terms.
     """
     eliminate = F.arrow_udf(_eliminate_affine, "gram array<double>, moments array<double>, affine array<double>")
-    reduced = _normal_equations(pairs, u, v).select(
+    reduced = normal_equations(pairs, u, v).select(
         KEY, *INSTRUMENT, "n_pairs", eliminate("gram", "moments").alias("rest")
     )
     stored = checkpoint(reduced)
@@ -98,6 +98,24 @@ def residual_map(observations: Observations) -> DataFrame:
     )
 
 
+def normal_equations(
+    pairs: DataFrame, u: Sql, v: Sql, keys: Sequence[str] = (KEY, *INSTRUMENT), weight: Sql = "1D"
+) -> DataFrame:
+    """Per exposure: n_pairs, the `gram` matrix of the terms, and their `moments` with u and then with v."""
+    products = [(i + k, j + m) for i, j in TERMS for k, m in TERMS]
+    distinct = sorted(set(products))
+    sums = summarise(
+        pairs.selectExpr(*keys, "p", "q", f"{u} AS u", f"{v} AS v", f"{weight} AS weight"),
+        keys,
+        n_pairs="count(*)",
+        powers=_sums([f"weight * {_monomial(*product)}" for product in distinct]),
+        moments=_sums([f"weight * {_monomial(*term)} * {axis}" for axis in "uv" for term in TERMS]),
+    )
+    places = ", ".join(str(distinct.index(product)) for product in products)
+    # Pinned, or the list of sums would be built anew for every entry that is picked from it.
+    return pin(pin(sums, totals="powers"), gram=f"transform(array({places}), place -> totals[place])")
+
+
 def _instrument_pairs(observations: Observations) -> DataFrame:
     return observations.of_exposures("band IS NOT NULL AND qrunid IS NOT NULL").pairs
 
@@ -110,22 +128,6 @@ def _sums(values: Sequence[Sql]) -> Sql:
     return f"array({', '.join(f'sum({value})' for value in values)})"
 
 
-def _normal_equations(pairs: DataFrame, u: Sql, v: Sql) -> DataFrame:
-    """Per exposure: n_pairs, the `gram` matrix of the terms, and their `moments` with u and then with v."""
-    products = [(i + k, j + m) for i, j in TERMS for k, m in TERMS]
-    distinct = sorted(set(products))
-    sums = summarise(
-        pairs.selectExpr(KEY, *INSTRUMENT, "p", "q", f"{u} AS u", f"{v} AS v"),
-        [KEY, *INSTRUMENT],
-        n_pairs="count(*)",
-        powers=_sums([_monomial(*product) for product in distinct]),
-        moments=_sums([f"{_monomial(*term)} * {axis}" for axis in "uv" for term in TERMS]),
-    )
-    places = ", ".join(str(distinct.index(product)) for product in products)
-    # Pinned, or the list of sums would be built anew for every entry that is picked from it.
-    return pin(pin(sums, totals="powers"), gram=f"transform(array({places}), place -> totals[place])")
-
-
 def _solve_per_instrument(equations: DataFrame, n_terms: int) -> DataFrame:
     """Add up the equations of each instrument's exposures, entry by entry, and solve them as `fit`."""
     entries = equations.selectExpr(*INSTRUMENT, "n_pairs", "posexplode(concat(gram, moments)) AS (place, entry)")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from starloom.calibration.frames import frame_discs, usable
 from starloom.calibration.matching import MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, locate, solve_pointing
 from starloom.catalog.layout import SkyLayout
-from starloom.functions.numbers import finite, positive
+from starloom.functions.numbers import double, finite, positive
 from starloom.functions.paths import IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, stem
 from starloom.functions.wcs import WCS_COLUMNS, with_sky_disc
 from starloom.imaging.segmentation import measure_sources, segment
@@ -13,13 +13,17 @@ from starloom.imaging.strips import cut_strips
 from starloom.operators.cones import DISC_COLUMNS
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
-from starloom.plans.steps import define
+from starloom.plans.steps import Sql, define
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import checked_catalogs, read_objects
 from starloom.sources.text import SOLUTION_CARDS, parse_solutions
 
 FRAME_COLUMNS = ("path", "fault", "radius", *DISC_COLUMNS, *WCS_COLUMNS)
-STRONG = f"{finite('flux_auto')} AND {positive('fluxerr_auto')} AND flux_auto >= {MIN_SNR} * fluxerr_auto"
+
+
+def is_strong(min_snr: float = MIN_SNR) -> Sql:
+    """True for a row of a catalogue whose flux is at least `min_snr` times its error."""
+    return f"{finite('flux_auto')} AND {positive('fluxerr_auto')} AND flux_auto >= {double(min_snr)} * fluxerr_auto"
 
 
 def solve_images(files: DataFrame, layout: SkyLayout, center: str = "crval") -> DataFrame:
@@ -72,5 +76,5 @@ def recorded_solutions(exposures: DataFrame, head_files: DataFrame) -> DataFrame
 def _solve(frames: DataFrame, detections: DataFrame, layout: SkyLayout) -> DataFrame:
     frames = checkpoint(frames)
     found = layout.search(frame_discs(frames, "path"))
-    located = locate(detections.where(STRONG), broadcast_if_small(usable(frames)), "path")
+    located = locate(detections.where(is_strong()), broadcast_if_small(usable(frames)), "path")
     return solve_pointing(frames, located, found.nearby(), found.counts("path"), "path")

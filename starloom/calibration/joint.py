@@ -63,8 +63,8 @@ def joint_astrometry(observations: Observations, axes: Axes = PLANE_AXES) -> Dat
 
     The WCS is the pointing, the matrix and the distortion terms of `with_model_applied`. In arcseconds:
     rms_before is the scatter of all matches about the catalogue after a plain shift, rms_catalog that of the
-    kept ones after the joint fit, and rms_internal the scatter about the other sightings of the same objects.
-    An exposure that keeps under six catalogue stars has status too_few_stars and no solution.
+    kept ones after the joint fit (rms_u and rms_v by axis), and rms_internal the scatter about the other sightings
+    of the same objects. An exposure that keeps under six catalogue stars has status too_few_stars and no solution.
 
     The fit runs until every group has settled. It must: each pass lowers the sum that it minimises.
     """
@@ -158,13 +158,15 @@ def _report(frames: DataFrame, start: DataFrame, corrected: DataFrame, axes: Axe
     """The solution and scatter of each exposure, beside its field group."""
     before = summarise(start.where("catalogued"), [KEY], rms_before="sqrt(var_pop(dx) + var_pop(dy))")
     off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "xy")
+    offsets = {f"off_{axis}": f"off_x * {x} + off_y * {y}" for axis, x, y in zip("uv", *axes.values())}
     solutions = summarise(
-        corrected,
+        define(corrected.join(frames.select(KEY, *MATRIX_COLUMNS), KEY), **offsets),
         [KEY],
         n_stars="count_if(catalogued)",
         n_shared="count_if(n_sightings > 1)",
         model="any_value(model)",
         rms_catalog="sqrt(avg(if(catalogued, off_x * off_x + off_y * off_y, NULL)))",
+        **{f"rms_{axis}": f"stddev_pop(if(catalogued, off_{axis}, NULL))" for axis in "uv"},
         rms_internal=f"sqrt(avg(({off_centre}) * try_divide(n_sightings, n_sightings - 1)))",
     )
     solved = frames.join(solutions.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(before, KEY), KEY, "left")
@@ -176,4 +178,5 @@ def _report(frames: DataFrame, start: DataFrame, corrected: DataFrame, axes: Axe
         "if(n_stars IS NULL, 'too_few_stars', 'ok') AS status",
         *("coalesce(n_stars, 0) AS n_stars", "coalesce(n_shared, 0) AS n_shared", "crval1", "crval2"),
         *("shift_u", "shift_v", *MATRIX_COLUMNS, "sip_a", "sip_b", "rms_before", "rms_catalog", "rms_internal"),
+        *("rms_u", "rms_v"),
     )

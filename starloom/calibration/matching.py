@@ -23,6 +23,7 @@ MATCH_ARCSEC = 2
 # What a frame without a solution reports as its pointing and scatter.
 UNSOLVED = -1
 
+CENTROID = ("xwin_image", "ywin_image")
 SNR = f"if({finite('flux_auto')} AND {positive('fluxerr_auto')}, try_divide(flux_auto, fluxerr_auto), NULL)"
 SOLUTION_FIELDS = """status string, n_reference bigint, n_matched bigint, crval1 double, crval2 double,
                      astrrms1 double, astrrms2 double, shift_u double, shift_v double"""
@@ -41,9 +42,9 @@ def strong_detections(detections: DataFrame) -> DataFrame:
     return define(detections, snr=SNR, high_sn=f"snr >= {HIGH_SNR}").where(f"snr >= {MIN_SNR}")
 
 
-def locate(detections: DataFrame, frames: DataFrame, key: str) -> DataFrame:
+def locate(detections: DataFrame, frames: DataFrame, key: str, pixel: tuple[Sql, Sql] = CENTROID) -> DataFrame:
     """The detections that a usable frame places on the sky, with that frame's columns, (u, v) and (ra, dec)."""
-    u, v = pixel_to_plane("xwin_image", "ywin_image")
+    u, v = pixel_to_plane(*pixel)
     placed = plane_to_sky(detections.join(usable(frames), key), u, v).where("ra IS NOT NULL")
     return define(placed, u=f"{u} * {ARCSEC_PER_DEGREE}", v=f"{v} * {ARCSEC_PER_DEGREE}")
 
@@ -55,8 +56,10 @@ def with_star_plane(rows: DataFrame, ra: Sql, dec: Sql) -> DataFrame:
     return scaled.drop("east", "north")
 
 
-def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched: bool = False) -> DataFrame:
-    """Pair each detection with the nearest reference star of its frame within two arcseconds.
+def match_stars(
+    located: DataFrame, stars: DataFrame, key: str, keep_unmatched: bool = False, arcsec: float = MATCH_ARCSEC
+) -> DataFrame:
+    """Pair each detection with the nearest reference star of its frame within `arcsec`.
 
     Adds the star's source_id, position (near_ra, near_dec) and photometry, the separation, and the
     residual (du, dv). The join is by place on the sky and not by frame, so a star is shuffled once
@@ -66,7 +69,7 @@ def match_stars(located: DataFrame, stars: DataFrame, key: str, keep_unmatched:
     photometry = {name: f"min_by({name}, source_id)" for name in ("phot_g_mean_flux", "phot_g_mean_mag")}
     places = as_partners(sites(stars, source_id="min(source_id)", **photometry))
     is_reference = f"{great_circle_distance('center_ra', 'center_dec', 'near_ra', 'near_dec')} < search_radius"
-    candidates = near_join(located, places, MATCH_ARCSEC, is_reference, "left" if keep_unmatched else "inner")
+    candidates = near_join(located, places, arcsec, is_reference, "left" if keep_unmatched else "inner")
     nearest = first_row(
         define(candidates, separation=SEPARATION), ["home_cube", key, "detection_id"], "separation, source_id"
     )

@@ -9,11 +9,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
 from starloom.calibration.corrections import repointed, turned
-from starloom.calibration.matching import MATCH_ARCSEC, SOLUTION_COLUMNS, with_star_plane
+from starloom.calibration.matching import SOLUTION_COLUMNS, with_star_plane
 from starloom.calibration.observations import KEY, Observations
-from starloom.calibration.proposals import MAX_ANGLE, MAX_SCALE, PANEL, panel_votes
+from starloom.calibration.proposals import PANEL, panel_votes
+from starloom.calibration.settings import DEFAULTS, MatchSettings
 from starloom.functions.numbers import double
 from starloom.functions.wcs import IS_TAN, MATRIX_COLUMNS
 from starloom.operators.near import plane_join
@@ -45,8 +45,13 @@ FIT_SUMS = {
 
 def match_patterns(observations: Observations) -> DataFrame:
     """Per exposure with enough detections and stars: the best map found, and how many detections it matches."""
-    detections = checkpoint(observations.selected.select(KEY, "detection_id", "u", "v").distinct())
-    stars = checkpoint(observations.references.select(KEY, "star_u", "star_v"))
+    return find_maps(observations.selected, observations.references)
+
+
+def find_maps(detections: DataFrame, stars: DataFrame, settings: MatchSettings = DEFAULTS) -> DataFrame:
+    """The same from the plane coordinates of each exposure's detections (u, v) and stars (star_u, star_v)."""
+    detections = checkpoint(detections.select(KEY, "detection_id", "u", "v").distinct())
+    stars = checkpoint(stars.select(KEY, "star_u", "star_v"))
     sizes = summarise(
         detections.unionByName(stars.select(KEY), allowMissingColumns=True),
         [KEY],
@@ -57,12 +62,13 @@ def match_patterns(observations: Observations) -> DataFrame:
 
     # The state is one row per exposure: its `best` map so far, that map's n_matched, and a map yet `untried`.
     state = stash(define(sizes, n_matched="0L", best=IDENTITY, untried=IDENTITY))
-    state = _improve(state, _untried(state), detections, stars)
+    state = _improve(state, _untried(state), detections, stars, settings)
     pending = state.where(f"n_matched < {SUFFICIENT_SHARE} * n_detections")
     if not pending.isEmpty():
-        state = _improve(state, _untried(state).union(_finalists(pending, detections, stars)), detections, stars)
+        finalists = _finalists(pending, detections, stars, settings)
+        state = _improve(state, _untried(state).union(finalists), detections, stars, settings)
     while not _untried(state).isEmpty():
-        state = _improve(state, _untried(state), detections, stars)
+        state = _improve(state, _untried(state), detections, stars, settings)
     release(detections, stars)
     return state.select(KEY, "n_detections", "n_reference", "best.*", "n_matched")
 
@@ -94,9 +100,10 @@ def apply_maps(exposures: DataFrame, maps: DataFrame) -> DataFrame:
     return exposures.join(maps, KEY, "left_anti").unionByName(moved.select(*exposures.columns))
 
 
-def _finalists(pending: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+def _finalists(pending: DataFrame, detections: DataFrame, stars: DataFrame, settings: MatchSettings) -> DataFrame:
     """For each pending exposure, the few maps with most votes."""
-    backed = _with_refit(summarise(panel_votes(pending, detections, stars), PANEL, n_votes="sum(n_votes)", **FIT_SUMS))
+    votes = panel_votes(pending, detections, stars, settings)
+    backed = _with_refit(summarise(votes, PANEL, n_votes="sum(n_votes)", **FIT_SUMS), settings)
     moves = ("extent * radians(angle)", "extent * (scale - 1)", "shift_u", "shift_v")
     pool = f"array({', '.join(f'bigint(rint({move} / {POOL_ARCSEC}))' for move in moves)})"
     maps = define(backed.select(KEY, "n_votes", "refit.*").join(pending.select(KEY, "extent"), KEY), pool=pool)
@@ -110,9 +117,11 @@ def _untried(state: DataFrame) -> DataFrame:
     return state.where("untried IS NOT NULL").select(KEY, "untried.*")
 
 
-def _improve(state: DataFrame, maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+def _improve(
+    state: DataFrame, maps: DataFrame, detections: DataFrame, stars: DataFrame, settings: MatchSettings
+) -> DataFrame:
     """Count the maps. One that beats its exposure's record becomes the `best`, and leaves its refit `untried`."""
-    trials = first_row(_try(maps, detections, stars), [KEY], "n_found DESC, hypot(shift_u, shift_v)")
+    trials = first_row(_try(maps, detections, stars, settings), [KEY], "n_found DESC, hypot(shift_u, shift_v)")
     movement = """hypot(refit.shift_u - shift_u, refit.shift_v - shift_v)
                   + extent * hypot(refit.scale - scale, radians(refit.angle - angle))"""
     promising = f"n_found > greatest(n_matched, {MIN_POINTS} / 2) AND {movement} > {SETTLED_ARCSEC}"
@@ -127,33 +136,35 @@ def _improve(state: DataFrame, maps: DataFrame, detections: DataFrame, stars: Da
     return stored
 
 
-def _try(maps: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+def _try(maps: DataFrame, detections: DataFrame, stars: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per map that matches anything: the number of detections n_found, and the `refit` to its matches."""
     mapped = detections.join(define(maps, **TURN), KEY).selectExpr(
         *(KEY, *MAP_COLUMNS, "detection_id", "u AS own_u", "v AS own_v"),
         "along * u - across * v + shift_u AS u",
         "across * u + along * v + shift_v AS v",
     )
-    pairs = plane_join(mapped, stars.join(maps, KEY, "left_semi"), KEY, MATCH_ARCSEC, side=16 * MATCH_ARCSEC)
+    radius = settings.match_arcsec
+    pairs = plane_join(mapped, stars.join(maps, KEY, "left_semi"), KEY, radius, side=16 * radius)
     nearest = summarise(
         pairs,
         [KEY, "square_u", "square_v", *MAP_COLUMNS, "detection_id"],
         **{axis: f"any_value(own_{axis})" for axis in "uv"},
         **{f"star_{axis}": f"min_by(star_{axis}, du * du + dv * dv)" for axis in "uv"},
     )
-    fits = _with_refit(summarise(nearest, [KEY, *MAP_COLUMNS], n_found="count(*)", **FIT_SUMS))
+    fits = _with_refit(summarise(nearest, [KEY, *MAP_COLUMNS], n_found="count(*)", **FIT_SUMS), settings)
     return fits.select(KEY, *MAP_COLUMNS, "n_found", "refit")
 
 
-def _with_refit(sums: DataFrame) -> DataFrame:
+def _with_refit(sums: DataFrame, settings: MatchSettings) -> DataFrame:
     """Add `refit`: the least-squares map from `FIT_SUMS`, held within the limits."""
+    max_angle = double(settings.max_angle)
     return define(
         sums,
-        _angle=f"greatest(-{MAX_ANGLE}, least(degrees(atan2(crossed, parallel)), {MAX_ANGLE}))",
+        _angle=f"greatest(-{max_angle}, least(degrees(atan2(crossed, parallel)), {max_angle}))",
         _stretch="coalesce(try_divide(hypot(parallel, crossed), spread), 1)",
-        _scale=f"greatest({double(1 / MAX_SCALE)}, least(_stretch, {MAX_SCALE}D))",
+        _scale=f"greatest({double(1 / settings.max_scale)}, least(_stretch, {double(settings.max_scale)}))",
         _u="mean_star_u - _scale * (cos(radians(_angle)) * mean_u - sin(radians(_angle)) * mean_v)",
         _v="mean_star_v - _scale * (sin(radians(_angle)) * mean_u + cos(radians(_angle)) * mean_v)",
-        _excess=f"greatest(hypot(_u, _v) / {double(MAX_SHIFT_ARCSEC - 1e-9)}, 1)",
+        _excess=f"greatest(hypot(_u, _v) / {double(settings.max_shift_arcsec - 1e-9)}, 1)",
         refit="struct(_angle AS angle, _scale AS scale, _u / _excess AS shift_u, _v / _excess AS shift_v)",
     )

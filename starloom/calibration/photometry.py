@@ -22,7 +22,12 @@ PAIR_ZEROPOINT = f"""if({positive("phot_g_mean_flux")} AND {finite("phot_g_mean_
 
 def zeropoints(observations: Observations) -> DataFrame:
     """The mean, its error and the exact median of the zero points that each exposure's best pairs imply."""
-    implied = checkpoint(observations.best_pairs.selectExpr(KEY, f"{PAIR_ZEROPOINT} AS z").where("z IS NOT NULL"))
+    return pair_zeropoints(observations.best_pairs)
+
+
+def pair_zeropoints(best_pairs: DataFrame) -> DataFrame:
+    """The same from given pairs, of which each star has one per exposure."""
+    implied = checkpoint(best_pairs.selectExpr(KEY, f"{PAIR_ZEROPOINT} AS z").where("z IS NOT NULL"))
     return summarise(
         with_median_proxy(implied, [KEY], "z", "middling"),
         [KEY],

@@ -17,16 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.calibration.astrometry import MAX_SHIFT_ARCSEC
-from starloom.calibration.matching import MATCH_ARCSEC
 from starloom.calibration.observations import KEY
+from starloom.calibration.settings import MatchSettings
 from starloom.functions.numbers import double
 from starloom.plans.joins import join_back, shuffled
 from starloom.plans.steps import define, spread, summarise
 
-MAX_ANGLE = 5
-MAX_SCALE = 1.2
-
 PANEL_SIZE = 48
 PAIRS_PER_PANEL = 96
 STARS_PER_CELL = 32
@@ -42,19 +38,19 @@ PANEL = [KEY, "panel", "cell"]
 BALLOT = "array<struct<u: double, v: double, star_u: double, star_v: double, n_votes: bigint>>"
 
 
-def panel_votes(exposures: DataFrame, detections: DataFrame, stars: DataFrame) -> DataFrame:
+def panel_votes(exposures: DataFrame, detections: DataFrame, stars: DataFrame, settings: MatchSettings) -> DataFrame:
     """Per `PANEL`, the pairs (u, v, star_u, star_v) that its chosen map makes, each with its `n_votes`.
 
     `exposures` has the n_detections, n_reference and extent of those to be searched.
     """
-    angles, log_scales = double(2 * math.radians(MAX_ANGLE)), double(2 * math.log(MAX_SCALE))
-    play = MAX_SHIFT_ARCSEC + MATCH_ARCSEC
+    angles, log_scales = double(2 * math.radians(settings.max_angle)), double(2 * math.log(settings.max_scale))
+    play = double(settings.max_shift_arcsec + settings.match_arcsec)
     grids = define(
         exposures.select(KEY, "n_detections", "n_reference", "extent"),
-        _step=f"greatest(try_divide({2 * play}, extent), sqrt({STARS_PER_CELL} * pi() / n_reference))",
-        n_angles=f"int(ceil({angles} / _step))",
-        n_scales=f"int(ceil({log_scales} / _step))",
-        leeway=f"{MAX_SCALE}D * hypot({angles} / n_angles, {log_scales} / n_scales) / 2",
+        _step=f"greatest(try_divide(2 * {play}, extent), sqrt({STARS_PER_CELL} * pi() / n_reference))",
+        n_angles=f"greatest(int(ceil({angles} / _step)), 1)",
+        n_scales=f"greatest(int(ceil({log_scales} / _step)), 1)",
+        leeway=f"{double(settings.max_scale)} * hypot({angles} / n_angles, {log_scales} / n_scales) / 2",
         side=f"{play} + extent * leeway",
     )
     members = define(
@@ -77,23 +73,29 @@ def panel_votes(exposures: DataFrame, detections: DataFrame, stars: DataFrame) -
     )
     panels = summarise(members, PANEL, members="sort_array(collect_list(struct(draw, u, v, aim_u, aim_v, reach)))")
     nearby = summarise(in_reach, PANEL, stars="sort_array(collect_set(struct(star_u, star_v)))")
-    ballot = F.arrow_udf(_vote_in_batch, BALLOT)("members", "stars")
-    return spread(panels.join(shuffled(nearby), PANEL)).select(*PANEL, F.inline(ballot))
+
+    @F.arrow_udf(BALLOT)
+    def vote(members: pa.Array, stars: pa.Array) -> pa.Array:
+        return _vote_in_batch(members, stars, settings)
+
+    return spread(panels.join(shuffled(nearby), PANEL)).select(*PANEL, F.inline(vote("members", "stars")))
 
 
-def _vote_in_batch(members: pa.Array, stars: pa.Array) -> pa.Array:
+def _vote_in_batch(members: pa.Array, stars: pa.Array, settings: MatchSettings) -> pa.Array:
     ballots = []
     for panel, near in zip(members, stars):
         _, u, v, aim_u, aim_v, reach = (column.to_numpy() for column in panel.values.flatten())
         star_u, star_v = (column.to_numpy() for column in near.values.flatten())
-        misses = _best_misses(u + 1j * v, aim_u + 1j * aim_v, reach, star_u + 1j * star_v)
+        misses = _best_misses(u + 1j * v, aim_u + 1j * aim_v, reach, star_u + 1j * star_v, settings)
         nearest, n_votes = misses.argmin(axis=1), (misses.min(axis=1)[:, None] <= HIT_ARCSEC).sum(axis=1)
         columns = {"u": u, "v": v, "star_u": star_u[nearest], "star_v": star_v[nearest], "n_votes": n_votes}
         ballots.append(pa.StructArray.from_arrays([column[n_votes > 0] for column in columns.values()], list(columns)))
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ballots)]), pa.concat_arrays(ballots))
 
 
-def _best_misses(points: np.ndarray, aims: np.ndarray, reach: np.ndarray, stars: np.ndarray) -> np.ndarray:
+def _best_misses(
+    points: np.ndarray, aims: np.ndarray, reach: np.ndarray, stars: np.ndarray, settings: MatchSettings
+) -> np.ndarray:
     """How far each member lands from each star under the proposal with most votes; infinite without any."""
     corners = np.array([1 + 1j, 1 - 1j, -1 + 1j, -1 - 1j]) / 2
     n_slots = 1 << (1024 * len(stars)).bit_length()
@@ -101,7 +103,7 @@ def _best_misses(points: np.ndarray, aims: np.ndarray, reach: np.ndarray, stars:
     for table, side in zip(starry, HIT_ARCSEC):
         table[_slots(stars[:, None] / side + corners, n_slots)] = 1
     best, most = np.full(len(points), np.inf), 0
-    for turns, shifts in _proposals(points, stars, np.abs(stars - aims[:, None]) <= reach[:, None]):
+    for turns, shifts in _proposals(points, stars, np.abs(stars - aims[:, None]) <= reach[:, None], settings):
         landed = turns[:, None] * points + shifts[:, None]
         votes = sum(table[_slots(landed / side, n_slots)] for table, side in zip(starry, HIT_ARCSEC)).sum(axis=1)
         if votes.max(initial=0) > most:
@@ -115,7 +117,9 @@ def _slots(places: np.ndarray, n_slots: int) -> np.ndarray:
     return (squares[:, 0::2] * 40_503 + squares[:, 1::2]) & (n_slots - 1)
 
 
-def _proposals(points: np.ndarray, stars: np.ndarray, in_reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _proposals(
+    points: np.ndarray, stars: np.ndarray, in_reach: np.ndarray, settings: MatchSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The turns and shifts within the limits that put two members on one of their stars each."""
     owners, candidates = np.nonzero(in_reach)
     counts = in_reach.sum(axis=1)
@@ -127,9 +131,9 @@ def _proposals(points: np.ndarray, stars: np.ndarray, in_reach: np.ndarray) -> I
             a = np.repeat(some, sizes)
             b = np.arange(len(a)) + np.repeat(np.cumsum(counts)[partners[some]] - np.cumsum(sizes), sizes)
             turns = (stars[candidates[b]] - stars[candidates[a]]) / (points[owners[b]] - points[owners[a]])
-            allowed = (turns.real >= MAX_SCALE**-SLACK) & (turns.real <= MAX_SCALE**SLACK)
-            allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(MAX_ANGLE * SLACK))
+            allowed = (turns.real >= settings.max_scale**-SLACK) & (turns.real <= settings.max_scale**SLACK)
+            allowed &= np.abs(turns.imag) <= turns.real * math.tan(math.radians(settings.max_angle * SLACK))
             turns, a = turns[allowed], a[allowed]
             shifts = stars[candidates[a]] - turns * points[owners[a]]
-            allowed = np.abs(shifts) <= MAX_SHIFT_ARCSEC * SLACK
+            allowed = np.abs(shifts) <= settings.max_shift_arcsec * SLACK
             yield turns[allowed], shifts[allowed]

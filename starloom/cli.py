@@ -20,8 +20,12 @@ JOBS = (
     extract.extract_full_catalogs,
     calibrate.calibrate_images,
     calibrate.calibrate_catalogs,
+    astrometry.solve_images,
+    astrometry.solve_catalogs,
     astrometry.solve_image_headers,
     astrometry.solve_catalog_headers,
+    astrometry.export_joint_solution,
+    astrometry.place_detections,
     resume.calibrate_in_batches,
     reference_catalogs.write_region_catalogs,
     reference_catalogs.convert_star_lists,

@@ -14,6 +14,13 @@ from starloom.plans.steps import Sql, define, pin
 MATRIX_COLUMNS = ("cd1_1", "cd1_2", "cd2_1", "cd2_2")
 WCS_COLUMNS = ("is_tan", "crval1", "crval2", "crpix1", "crpix2", *MATRIX_COLUMNS)
 
+# The header cards of the quadratic and cubic distortion terms, in pixels (SIP) and in the plane (TPV).
+SIP_CARDS = {
+    "sip_a": ("A_2_0", "A_1_1", "A_0_2", "A_3_0", "A_2_1", "A_1_2", "A_0_3"),
+    "sip_b": ("B_2_0", "B_1_1", "B_0_2", "B_3_0", "B_2_1", "B_1_2", "B_0_3"),
+}
+TPV_CARDS = {f"pv{axis}": tuple(f"PV{axis}_{term}" for term in range(4, 11)) for axis in (1, 2)}
+
 IS_TAN = "trim(ctype1) = 'RA---TAN'"
 DETERMINANT = "(cd1_1 * cd2_2 - cd1_2 * cd2_1)"
 SOUND_WCS = f"""coalesce(

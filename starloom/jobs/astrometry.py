@@ -1,27 +1,104 @@
-"""From a folder of images or extracted catalogues to a complete solution header for each image."""
+"""From images, extracted catalogues or a register of exposures to a complete solution header for each frame."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.calibration.corrections import undistorted
 from starloom.calibration.files import image_detections
 from starloom.calibration.full import solve_wcs
+from starloom.calibration.joint import joint_astrometry
+from starloom.calibration.matching import CENTROID, UNSOLVED
+from starloom.calibration.observations import KEY, Observations
+from starloom.calibration.quality import sky_positions
+from starloom.calibration.settings import MatchSettings
+from starloom.calibration.standalone import solve_alone
 from starloom.catalog.layout import SkyLayout
-from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, stem
+from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, SOLUTION_SUFFIX, stem, with_named_region
+from starloom.functions.wcs import MATRIX_COLUMNS, SIP_CARDS, TPV_CARDS, WCS_COLUMNS, pixel_to_sky
 from starloom.imaging.segmentation import segment
+from starloom.imaging.settings import ExtractionSettings
 from starloom.imaging.strips import cut_strips
+from starloom.jobs.extract import extract_full_catalogs, per_image
+from starloom.plans.joins import shuffled
+from starloom.plans.lineage import stash
 from starloom.plans.steps import define
-from starloom.sinks.heads import write_wcs_heads
+from starloom.sinks.heads import write_sip_heads, write_tpv_heads
 from starloom.sinks.tables import replace_table
-from starloom.sources.files import read_files
+from starloom.sources.files import read_files, read_text_files
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import checked_catalogs, read_objects
+from starloom.sources.tables import read_tables
+from starloom.sources.text import SOLUTION_CARDS, parse_wcs_heads
+
+COUNTS = ("n_reference", "n_detections", "n_matched")
+
+
+def solve_catalogs(
+    spark: SparkSession,
+    catalog_folder: str,
+    layout_path: str,
+    bounds_path: str,
+    output_path: str,
+    head_folder: str,
+    matching: MatchSettings = MatchSettings(),
+) -> DataFrame:
+    """Solve each extracted catalogue on its own for WCS, cubic distortion and zero point, even from a wrong header.
+
+    Each solved catalogue gets a .head file of its own name, from which the result's values are read back. One
+    row per file is stored at `output_path` and returned. A bad name or broken file gets its fault as status and
+    never stops the run. Only the layout partitions that the regions need are read.
+    """
+    layout = SkyLayout(spark, layout_path, bounds_path)
+    return replace_table(_solve_folder(catalog_folder, layout, head_folder, matching), output_path)
+
+
+def solve_images(
+    spark: SparkSession,
+    image_folder: str,
+    layout_path: str,
+    bounds_path: str,
+    output_path: str,
+    head_folder: str,
+    catalog_folder: str,
+    extraction: ExtractionSettings = ExtractionSettings(),
+    matching: MatchSettings = MatchSettings(),
+) -> DataFrame:
+    """Take FITS images all the way to solved headers: write their complete catalogues, then solve those.
+
+    One row per .fits file is stored at `output_path` and returned; a broken one has its fault as status.
+    """
+    skipped = extract_full_catalogs(spark, image_folder, catalog_folder, extraction)
+    solved = _solve_folder(catalog_folder, SkyLayout(spark, layout_path, bounds_path), head_folder, matching)
+    return replace_table(per_image(solved, skipped), output_path)
+
+
+def export_joint_solution(spark: SparkSession, data_dir: str, head_folder: str) -> None:
+    """Fit all exposures jointly, and publish <exposure_id>.head with the complete WCS of each solved one."""
+    observations = Observations.read(spark, data_dir)
+    fixed = observations.frames.select(KEY, "is_tan", "crpix1", "crpix2")
+    write_sip_heads(define(stash(joint_astrometry(observations)).join(fixed, KEY), stem=KEY), head_folder)
+
+
+def place_detections(spark: SparkSession, data_dir: str, head_folder: str, output_path: str) -> DataFrame:
+    """Give detections a sky position free of distortion from the headers that `export_joint_solution` stored.
+
+    No star is read and nothing is fitted. Every detection of an exposure that has a header counts once, weak or
+    not. Its position is null beyond the horizon of the projection. The table replaces that at `output_path`.
+    """
+    heads = parse_wcs_heads(read_text_files(spark, head_folder, SOLUTION_SUFFIX), SIP_CARDS)
+    frames = heads.selectExpr(f"try_cast({stem(SOLUTION_SUFFIX)} AS bigint) AS {KEY}", *WCS_COLUMNS, *SIP_CARDS)
+    detections = sky_positions(*read_tables(spark, data_dir, "exposures", "detections"))
+    joined = detections.select("detection_id", KEY, *CENTROID).join(stash(frames), KEY)
+    placed = pixel_to_sky(joined, *undistorted(*CENTROID))
+    return replace_table(placed.select("detection_id", KEY, "ra", "dec"), output_path)
 
 
 def solve_image_headers(
     spark: SparkSession, image_folder: str, layout_path: str, bounds_path: str, output_path: str, head_folder: str
 ) -> DataFrame:
-    """Solve the pointing, matrix and distortion of every FITS image, and publish stem.head for each solved one.
+    """Solve the WCS of FITS images that share their instrument's distortion, and publish stem.head for each.
 
-    One result row per file, broken or not, is stored at `output_path` and returned.
+    This suits frames with too few stars for a distortion of their own. One result row per file, broken or not, is
+    stored at `output_path` and returned.
     """
     segmented = segment(cut_strips(checked_images(read_files(spark, image_folder, IMAGE_SUFFIX))))
     layout = SkyLayout(spark, layout_path, bounds_path)
@@ -39,7 +116,22 @@ def solve_catalog_headers(
     return _publish(solved, CATALOG_SUFFIX, output_path, head_folder)
 
 
+def _solve_folder(catalog_folder: str, layout: SkyLayout, head_folder: str, matching: MatchSettings) -> DataFrame:
+    files = read_files(layout.spark, catalog_folder)
+    detections = read_objects(files).withColumnRenamed("row_no", "detection_id")
+    solutions = solve_alone(checked_catalogs(files), detections, layout, matching)
+    solved = stash(define(solutions, stem=stem(CATALOG_SUFFIX)))
+    write_tpv_heads(solved, head_folder)
+    heads = parse_wcs_heads(read_text_files(layout.spark, head_folder, SOLUTION_SUFFIX), TPV_CARDS)
+    stored = shuffled(define(heads, stem=stem(SOLUTION_SUFFIX)).drop("path"))
+    rows = solved.select("path", "stem", "status", *COUNTS, "shift_u", "shift_v").join(stored, "stem", "left")
+    return with_named_region(rows.drop("stem").fillna(UNSOLVED, list(SOLUTION_CARDS))).selectExpr(
+        *("path", f"stem || '{IMAGE_SUFFIX}' AS image", "status", *COUNTS, "crval1", "crval2", *MATRIX_COLUMNS),
+        *("astrrms1", "astrrms2", "shift_u", "shift_v", *TPV_CARDS, "zeropoint"),
+    )
+
+
 def _publish(solved: DataFrame, suffix: str, output_path: str, head_folder: str) -> DataFrame:
     stored = replace_table(solved, output_path)
-    write_wcs_heads(define(stored, stem=stem(suffix)), head_folder)
+    write_sip_heads(define(stored, stem=stem(suffix)), head_folder)
     return stored

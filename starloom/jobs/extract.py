@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.paths import CATALOG_SUFFIX, IMAGE_SUFFIX, image_stem, region_name, stem, with_named_region
+from starloom.calibration.matching import UNSOLVED
+from starloom.functions.paths import (
+    CATALOG_SUFFIX,
+    IMAGE_SUFFIX,
+    base_name,
+    image_stem,
+    region_name,
+    stem,
+    with_named_region,
+)
 from starloom.functions.wcs import with_sky_disc
 from starloom.imaging.extraction import extract_sources
 from starloom.imaging.segmentation import measure_sources, segment
@@ -15,6 +24,7 @@ from starloom.sinks.tables import replace_table
 from starloom.sources.files import read_files
 from starloom.sources.fits_headers import checked_images
 from starloom.sources.ldac import read_objects
+from starloom.sources.text import SOLUTION_CARDS
 
 SKIPPED_TABLE = "_reports/skipped"
 # Why a valid image is skipped: its midpoint or corner lies beyond the horizon of its projection.
@@ -75,6 +85,18 @@ def catalog_summaries(spark: SparkSession, catalog_folder: str) -> DataFrame:
     return with_named_region(totals).select("stem", "center_ra", "center_dec", "radius", *totals.columns[1:])
 
 
+def per_image(solutions: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The solutions of catalogues by their image's name, and an unsolved row for each image that got no catalogue."""
+    named = solutions.selectExpr(f"{image_stem()} || '{IMAGE_SUFFIX}' AS image", "* EXCEPT (path, image)")
+    unsolved = skipped.selectExpr(
+        f"{base_name()} AS image",
+        f"if(reason = '{NO_REGION}', 'no_reference', reason) AS status",
+        *(f"0L AS {name}" for name in named.columns if name.startswith("n_")),
+        *(f"{UNSOLVED}D AS {name}" for name in SOLUTION_CARDS),
+    )
+    return named.unionByName(unsolved, allowMissingColumns=True)
+
+
 def _images(spark: SparkSession, image_folder: str) -> DataFrame:
     images = checked_images(read_files(spark, image_folder, IMAGE_SUFFIX))
     return define(images, image_header="substring(content, 1, int(data_offset))")

@@ -71,8 +71,30 @@ def extract_then_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract catalogues from the images, then calibrate from those stored files alone."""
     layout = scratch_layout(spark, table_path(data_dir, "stars"))
     catalogs, output = scratch_path(spark, "catalogs"), scratch_path(spark, "solutions")
-    extract.extract_catalogs(spark, table_path(data_dir, "image_files"), catalogs)
-    return calibrate.calibrate_catalogs(spark, catalogs, layout.table_path, layout.bounds_path, output).drop("path")
+    skipped = extract.extract_catalogs(spark, table_path(data_dir, "image_files"), catalogs)
+    solved = calibrate.calibrate_catalogs(spark, catalogs, layout.table_path, layout.bounds_path, output)
+    return extract.per_image(solved, skipped.where(f"reason = '{extract.NO_REGION}'"))
+
+
+def solve_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The WCS, distortion and zero point of each extracted catalogue, solved alone and read back from its header."""
+    layout, output = scratch_layout(spark, table_path(data_dir, "stars")), scratch_path(spark, "solved")
+    paths = (layout.table_path, layout.bounds_path, f"{output}/solutions", f"{output}/heads")
+    return astrometry.solve_catalogs(spark, table_path(data_dir, "catalog_files"), *paths)
+
+
+def solve_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every FITS image, by way of its complete catalogue."""
+    layout, output = scratch_layout(spark, table_path(data_dir, "stars")), scratch_path(spark, "solved")
+    paths = (layout.table_path, layout.bounds_path, f"{output}/solutions", f"{output}/heads", f"{output}/catalogs")
+    return astrometry.solve_images(spark, table_path(data_dir, "image_files"), *paths)
+
+
+def apply_joint_solution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the joint solution as header files, and place the detections on the sky from those files."""
+    output = scratch_path(spark, "joint")
+    astrometry.export_joint_solution(spark, data_dir, f"{output}/heads")
+    return astrometry.place_detections(spark, data_dir, f"{output}/heads", f"{output}/positions")
 
 
 def solve_image_headers(spark: SparkSession, data_dir: str) -> DataFrame:

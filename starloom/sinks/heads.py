@@ -1,13 +1,16 @@
 """Solutions as header text files, which other programs lay over an image's own header."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
-from starloom.calibration.distortion import DEGREE, N_AFFINE, TERMS
+from starloom.calibration.distortion import DEGREE
 from starloom.functions.paths import SOLUTION_SUFFIX
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
-from starloom.functions.wcs import MATRIX_COLUMNS
+from starloom.functions.wcs import MATRIX_COLUMNS, SIP_CARDS, TPV_CARDS
 from starloom.plans.steps import Sql, define
 from starloom.sinks.folders import publish_files
+from starloom.sources.text import ZEROPOINT_CARD
 
 COMMENTS = {
     "crval1": "World coordinate on axis 1",
@@ -22,25 +25,37 @@ def write_heads(solutions: DataFrame, folder: str) -> str:
     return _publish(solutions, "exposure_id", [_card(name, name, text) for name, text in COMMENTS.items()], folder)
 
 
-def write_wcs_heads(solutions: DataFrame, folder: str) -> str:
+def write_sip_heads(solutions: DataFrame, folder: str) -> str:
     """Publish <stem>.head with the complete WCS of each solved frame, its distortion in the SIP convention."""
-    cards = [
-        f"""format_string("CTYPE{axis}  = '{name}%s-SIP'", if(is_tan, 'TAN', 'SIN'))"""
-        for axis, name in ((1, "RA---"), (2, "DEC--"))
-    ]
+    orders = [f"'{letter}_ORDER = {DEGREE:>20}'" for letter in "AB"]
+    cards = _wcs_cards("if(is_tan, 'TAN-SIP', 'SIN-SIP')", SIP_CARDS) + orders
+    scatter = {f"astrrms{n}": f"rms_{axis} / {ARCSEC_PER_DEGREE}" for n, axis in enumerate("uv", 1)}
+    return _publish(define(solutions, **scatter), "stem", cards, folder)
+
+
+def write_tpv_heads(solutions: DataFrame, folder: str) -> str:
+    """The same with the distortion as PV cards, and the zero point if there is one.
+
+    The TPV convention covers only the gnomonic projection. An orthographic frame stays SIN and gets the same cards.
+    """
+    cards = _wcs_cards("if(is_tan, 'TPV', 'SIN')", TPV_CARDS)
+    return _publish(solutions, "stem", [*cards, _card(ZEROPOINT_CARD, "zeropoint", "Magnitude zero point")], folder)
+
+
+def _wcs_cards(projection: Sql, distortion: Mapping[str, Sequence[str]]) -> list[Sql]:
+    axes = enumerate(("RA---", "DEC--"), 1)
+    cards = [f"""format_string("CTYPE{axis}  = '{name}%s'", {projection})""" for axis, name in axes]
     cards += [_card(name, name, text) for name, text in COMMENTS.items()]
     cards += [_card(name, name, "Reference pixel") for name in ("crpix1", "crpix2")]
     cards += [_card(name, name, "Degrees per pixel") for name in MATRIX_COLUMNS]
-    for letter in "AB":
-        cards.append(f"'{letter}_ORDER = {DEGREE:>20}'")
-        for n, (i, j) in enumerate(TERMS[N_AFFINE:]):
-            cards.append(_card(f"{letter}_{i}_{j}", f"sip_{letter.lower()}[{n}]", "Distortion term"))
-    scatter = {f"astrrms{n}": f"rms_{axis} / {ARCSEC_PER_DEGREE}" for n, axis in enumerate("uv", 1)}
-    return _publish(define(solutions, **scatter), "stem", cards, folder)
+    for column, keywords in distortion.items():
+        cards += [_card(keyword, f"{column}[{n}]", "Distortion term") for n, keyword in enumerate(keywords)]
+    return cards
 
 
 def _card(keyword: str, value: Sql, comment: str) -> Sql:
-    return f"format_string('{keyword.upper():<8}= %24.16E / {comment}', {value})"
+    """The text of a card; null, and so left out, without a value."""
+    return f"if({value} IS NULL, NULL, format_string('{keyword.upper():<8}= %24.16E / {comment}', {value}))"
 
 
 def _publish(solutions: DataFrame, stem: Sql, cards: list[Sql], folder: str) -> str:

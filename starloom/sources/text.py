@@ -4,11 +4,12 @@ A bad line never affects another one. The parsers keep every line and mark the `
 that callers can set the rest aside.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import DECIMAL
+from starloom.functions.wcs import MATRIX_COLUMNS
 from starloom.plans.steps import Sql, define, pin, summarise
 from starloom.sources.tables import REFERENCE_COLUMNS
 
@@ -20,6 +21,9 @@ ASCII_LINE = rf"\A *+{DECIMAL}(?: ++{DECIMAL}){{{len(ASCII_COLUMNS) - 1},}}+ *\z
 
 # The cards of a solution, and the word with which the comment of each must begin.
 SOLUTION_CARDS = {"crval1": "World", "crval2": "World", "astrrms1": "Astrom", "astrrms2": "Astrom"}
+ZEROPOINT_CARD = "MAGZEROP"
+
+LINE_START = r"(?<![^\r\n])"
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -52,16 +56,31 @@ def line_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def parse_solutions(files: DataFrame) -> DataFrame:
     """Per solution file: the last value of each of `SOLUTION_CARDS` or null, and whether it is `complete`."""
-
-    def last_value(name: str, comment: str) -> Sql:
-        card = rf"(?<![^\r\n]){name.upper()} *= *({DECIMAL}) */ *{comment}"
-        return f"double(try_element_at(regexp_extract_all(content, r'{card}', 1), -1))"
-
-    values = pin(files, **{name: last_value(name, comment) for name, comment in SOLUTION_CARDS.items()})
+    values = pin(files, **{name: _last_number(name, f" */ *{comment}") for name, comment in SOLUTION_CARDS.items()})
     complete = " AND ".join(f"{name} IS NOT NULL" for name in SOLUTION_CARDS)
     return define(values.drop("content"), complete=complete)
 
 
+def parse_wcs_heads(files: DataFrame, distortion: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per solution file: its WCS, scatter and zeropoint, and a list for each set of `distortion` cards.
+
+    An absent distortion term is zero, and any other absent value null.
+    """
+    terms = {name: (f"coalesce({_last_number(card)}, 0)" for card in cards) for name, cards in distortion.items()}
+    return pin(
+        files,
+        is_tan=f"NOT content RLIKE r'{LINE_START}CTYPE1 *= *.RA---SIN'",
+        **{name: _last_number(name) for name in (*SOLUTION_CARDS, "crpix1", "crpix2", *MATRIX_COLUMNS)},
+        **{name: f"array({', '.join(values)})" for name, values in terms.items()},
+        zeropoint=_last_number(ZEROPOINT_CARD),
+    ).drop("content")
+
+
+def _last_number(keyword: str, followed_by: str = "") -> Sql:
+    card = f"{LINE_START}{keyword.upper()} *= *({DECIMAL}){followed_by}"
+    return f"double(try_element_at(regexp_extract_all(content, r'{card}', 1), -1))"
+
+
 def _parse_numbers(lines: DataFrame, grammar: str, fields: Sql, columns: Sequence[str]) -> DataFrame:
     judged = pin(lines, good=f"line RLIKE r'{grammar}'")
     numbers = {name: f"double(_fields[{index}])" for index, name in enumerate(columns)}

@@ -13,7 +13,7 @@ from starloom.jobs import calibrate, extract, publish, queries, reference_catalo
 from starloom.jobs.resume import BatchedCalibration, calibrate_in_batches
 from starloom.sinks.tables import publish_table
 from starloom.sources.tables import read_table, table_path
-from tests.support import fits, sky
+from tests.support import fits, odd_sky, sky
 from tests.support.compare import assert_same_rows, grouped, rows_of, sql_rows, table_rows, without
 from tests.support.extraction import images_of
 from tests.support.solving import base_name, image_solutions, named_region, solve_catalog, solve_image, star_positions
@@ -60,6 +60,14 @@ def test_calibration_in_two_phases(result, data_dir):
     assert_same_rows(result, expected, "image")
 
 
+def test_an_image_that_reaches_beyond_the_horizon_keeps_its_row(spark, tmp_path):
+    content = odd_sky.image(odd_sky.frame(10, 20, (8, 8), arcsec=50_000, projection="SIN"), np.zeros((8, 8)))
+    odd_sky.write_table(tmp_path, "image_files", [dict(path="all/sky.fits", content=content)])
+    odd_sky.write_table(tmp_path, "stars", [odd_sky.star(1, 10, 20)])
+    (row,) = queries.extract_then_calibrate(spark, str(tmp_path)).collect()
+    assert tuple(row) == ("sky.fits", "no_reference", 0, 0, -1, -1, -1, -1, None, None)
+
+
 def test_calibration_of_a_loose_folder_reports_its_partitions(spark, odd_dir, tmp_path, caplog):
     for row in table_rows(odd_dir, "image_files"):
         (tmp_path / base_name(row["path"])).write_bytes(row["content"])
