@@ -48,7 +48,9 @@ def match_patterns(observations: Observations) -> DataFrame:
     return find_maps(observations.selected, observations.references)
 
 
-def find_maps(detections: DataFrame, stars: DataFrame, settings: MatchSettings = DEFAULTS) -> DataFrame:
+def find_maps(
+    detections: DataFrame, stars: DataFrame, settings: MatchSettings = DEFAULTS, min_points: int = MIN_POINTS
+) -> DataFrame:
     """The same from the plane coordinates of each exposure's detections (u, v) and stars (star_u, star_v)."""
     detections = checkpoint(detections.select(KEY, "detection_id", "u", "v").distinct())
     stars = checkpoint(stars.select(KEY, "star_u", "star_v"))
@@ -58,7 +60,7 @@ def find_maps(detections: DataFrame, stars: DataFrame, settings: MatchSettings =
         n_detections="count(detection_id)",
         n_reference="count_if(detection_id IS NULL)",
         extent="sqrt(max(u * u + v * v))",
-    ).where(f"least(n_detections, n_reference) >= {MIN_POINTS}")
+    ).where(f"least(n_detections, n_reference) >= {min_points}")
 
     # The state is one row per exposure: its `best` map so far, that map's n_matched, and a map yet `untried`.
     state = stash(define(sizes, n_matched="0L", best=IDENTITY, untried=IDENTITY))

@@ -4,6 +4,7 @@ A pattern match repairs the header. Matching and weighted least squares then alt
 gains pairs. Pairs are made by place on the sky and fits from sums, so no task holds a frame, however large.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -24,12 +25,16 @@ from starloom.calibration.patterns import MAP_COLUMNS, MIN_POINTS, find_maps
 from starloom.calibration.photometry import pair_zeropoints
 from starloom.calibration.settings import DEFAULTS, MatchSettings
 from starloom.catalog.layout import SkyLayout
-from starloom.functions.numbers import finite, if_finite
+from starloom.functions.numbers import double, finite, if_finite
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.functions.wcs import DETERMINANT, WCS_COLUMNS, pixel_to_plane
 from starloom.operators.least_squares import as_lists, as_matrices, solve_systems
 from starloom.plans.lineage import release, stash
-from starloom.plans.steps import define, first_row, summarise
+from starloom.plans.steps import Sql, define, first_row, summarise
+
+# A pattern of under ten stars repairs a header only if chance would give one so large in at most this share of frames.
+MIN_PATTERN_POINTS = 5
+MAX_FALSE_ALARMS = 0.001
 
 MIN_CUBIC_PAIRS = 20
 # How many terms are fitted from how many pairs on: a shift, an affine map, the whole cubic.
@@ -68,7 +73,8 @@ def solve_alone(
     found = layout.search(frame_discs(files, KEY))
 
     references = with_star_plane(found.members().join(given.select(*POINTING), KEY), "ra", "dec")
-    maps = find_maps(locate(selected, given, KEY), references, settings).where(f"n_matched >= {MIN_POINTS}")
+    maps = find_maps(locate(selected, given, KEY), references, settings, MIN_PATTERN_POINTS)
+    maps = maps.join(given, KEY).where(f"n_matched >= {MIN_POINTS} OR {_false_alarms(settings)} < {MAX_FALSE_ALARMS}D")
     mapped = given.join(maps.select(KEY, *MAP_COLUMNS), KEY, "left").fillna({"scale": 1}).fillna(0, MAP_COLUMNS)
     repaired = repointed(turned(mapped, "radians(angle)", "scale")).select(*given.columns)
     solved, pairs = _refine(repaired, selected, stash(found.nearby()), settings.match_arcsec)
@@ -93,6 +99,16 @@ def solve_alone(
     )
 
 
+def _false_alarms(settings: MatchSettings) -> Sql:
+    """How many of the maps that the match radius tells apart would reach n_matched among stars strewn at random."""
+    radius = double(settings.match_arcsec / ARCSEC_PER_DEGREE)
+    n_shifts = double(1 + (settings.max_shift_arcsec / settings.match_arcsec) ** 2)
+    spans = (2 * math.radians(settings.max_angle), 2 * math.log(settings.max_scale))
+    n_turns = " * ".join(f"(1 + {double(span)} * radius / {radius})" for span in spans)
+    expected = f"n_detections * n_reference * pow({radius} / search_radius, 2)"
+    return f"{n_shifts} * {n_turns} * pow({expected}, n_matched) / factorial(int(n_matched))"
+
+
 def _refine(frames: DataFrame, detections: DataFrame, stars: DataFrame, arcsec: float) -> tuple[DataFrame, DataFrame]:
     """The frames that have pairs, with their final WCS and `SCATTER`, and those pairs.
 

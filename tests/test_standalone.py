@@ -69,6 +69,24 @@ def star_table(data_dir):
     return columns(stars, "ra", "dec", "phot_g_mean_flux", "phot_g_mean_mag")
 
 
+def write_catalog(folder, name, header, pixels, errors, snr=100):
+    forms = {column.upper(): "1D" for column in (*MEASURE_COLUMNS, *FLAG_COLUMNS)}
+    blank = dict.fromkeys(forms, 0.0) | dict(FLUX_AUTO=1e4, FLUXERR_AUTO=1e4 / snr)
+    objects = [
+        blank | dict(XWIN_IMAGE=x, YWIN_IMAGE=y, ERRAWIN_IMAGE=error, ERRBWIN_IMAGE=error)
+        for (x, y), error in zip(pixels, errors)
+    ]
+    file = folder / "catalogs" / ("#".join([name, *map(repr, sky.Wcs(header).disc())]) + ".ldac")
+    file.parent.mkdir(exist_ok=True)
+    file.write_bytes(fits.ldac(image_header(header), forms, objects))
+
+
+def solve(spark, folder, stars, settings=MatchSettings()):
+    layout = scratch_layout(spark, write_table(folder, "stars", stars))
+    paths = (f"{folder}/catalogs", layout.table_path, layout.bounds_path, f"{folder}/solutions", f"{folder}/heads")
+    return rows_of(astrometry.solve_catalogs(spark, *paths, settings))
+
+
 @pytest.mark.runs(query=queries.solve_catalogs)
 def test_solutions_of_catalogs(result, data_dir):
     files, stars = {file["path"]: file for file in table_rows(data_dir, "catalog_files")}, star_table(data_dir)
@@ -113,22 +131,13 @@ def test_wrong_headers_and_distortions_are_recovered_within_wider_limits(spark,
     # Every third centroid is poor, and its error ellipse says so.
     errors = np.where(np.arange(len(pixels)) % 3, 0.01, 0.45)
     seen = pixels + errors[:, None] * rng.normal(size=pixels.shape)
-    forms = {name.upper(): "1D" for name in (*MEASURE_COLUMNS, *FLAG_COLUMNS)}
-    objects = [
-        dict.fromkeys(forms, 0.0)
-        | dict(XWIN_IMAGE=x, YWIN_IMAGE=y, FLUX_AUTO=1e4, FLUXERR_AUTO=1.5e3, ERRAWIN_IMAGE=error, ERRBWIN_IMAGE=error)
-        for (x, y), error in zip(seen, errors)
-    ]
-    (tmp_path / "catalogs").mkdir()
     for name, (true, given) in cases.items():
         places = sky.Wcs(true).plane_sky(solved_plane(true, bent, pixels))
         stars += [star(len(stars) + number, *place) for number, place in enumerate(zip(*places))]
-        file_name = "#".join([name, *map(repr, sky.Wcs(given).disc())]) + ".ldac"
-        (tmp_path / "catalogs" / file_name).write_bytes(fits.ldac(image_header(given), forms, objects))
-    layout, heads = scratch_layout(spark, write_table(tmp_path, "stars", stars)), f"{tmp_path}/heads"
-    paths = (f"{tmp_path}/catalogs", layout.table_path, layout.bounds_path, f"{tmp_path}/solutions", heads)
-    solved = rows_of(astrometry.solve_catalogs(spark, *paths, MatchSettings(3, 5, max_shift_arcsec=90, max_angle=8)))
+        write_catalog(tmp_path, name, given, seen, errors, snr=7)
+    solved = solve(spark, tmp_path, stars, MatchSettings(3, 5, max_shift_arcsec=90, max_angle=8))
 
+    heads = f"{tmp_path}/heads"
     assert len(solved) == len(cases)
     for row in solved:
         true, given = cases[row["image"][:-5]]
@@ -139,6 +148,24 @@ def test_wrong_headers_and_distortions_are_recovered_within_wider_limits(spark,
     assert all(row.complete for row in parse_solutions(read_text_files(spark, heads)).collect())
 
 
+def test_a_small_pattern_repairs_a_header_unless_chance_explains_it(spark, tmp_path):
+    rng, size = np.random.default_rng(8), (100, 100)
+    pixels, errors = rng.uniform(1, size, (7, 2)), np.zeros(7)
+    places = list(zip(*sky.Wcs(frame(50, 0, size, angle=3)).pixel_sky(pixels)))
+    places += zip(*sky.scattered(50, 0, *rng.uniform(-0.035, 0.035, (2, 25))))
+    write_catalog(tmp_path, "sparse", frame(50 - 30 / 3600, 20 / 3600, size), pixels, errors)
+    # Unrelated stars, dense enough that some map fits most detections, but none where the header puts them.
+    crowded = frame(90, 0, size)
+    strays = rng.uniform(-80, 180, (900, 2))
+    strays = strays[np.linalg.norm(strays[:, None] - pixels, axis=2).min(1) > 3]
+    places += zip(*sky.Wcs(crowded).pixel_sky(strays))
+    write_catalog(tmp_path, "crowded", crowded, pixels, errors)
+    rows = {row["image"]: row for row in solve(spark, tmp_path, [star(n, *place) for n, place in enumerate(places)])}
+    sparse = rows["sparse.fits"]
+    assert (sparse["n_matched"], sparse["shift_u"], sparse["shift_v"]) == pytest.approx((7, 30, -20), abs=0.001)
+    assert rows["crowded.fits"]["status"] == "no_match"
+
+
 @pytest.mark.parametrize("change", [dict(match_arcsec=0), dict(max_angle=90), dict(max_scale=0.8)])
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):
