@@ -82,7 +82,7 @@ def kron_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete catalogue of every image: cleaned, deblended, with windowed centroids and Kron fluxes."""
+    """The complete catalogue of every image: deblended, cleaned, with windowed centroids and Kron fluxes."""
     return extraction.extract_sources(valid_images(image_files(spark, data_dir)))
 
 
