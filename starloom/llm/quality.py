@@ -22,7 +22,8 @@ from starloom.plans.steps import Sql, define, first_row, summarise
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
-MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
+MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
+              n_stutters bigint, n_letterless bigint"""
 
 # What no group's habits excuse: next to no text, or a fifth of it repeated.
 BASE_RULE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
@@ -48,6 +49,8 @@ SIGNALS = (
     Signal("symbols", "try_divide(n_symbols, n_words)", 0.02),
     Signal("duplicate_lines", "try_divide(n_dup_lines, n_words)", 0.01),
     Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.05),
+    Signal("stutter", "try_divide(n_stutters, n_words)", 0.12),
+    Signal("letterless_words", "try_divide(n_letterless, n_words)", 0.2),
 )
 
 
@@ -55,7 +58,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Put counts in the place of `text`, and the verdict `base_failed` of the fixed rule.
 
     The counts are n_words; word_chars, their code points; n_symbols; n_dup_lines, the lines with a word that equal
-    an earlier line; and n_repeat_words, the words in any run of five that the text has more than once.
+    an earlier line; n_repeat_words, the words in any run of five that the text has more than once; n_stutters, the
+    words that equal the one before; and n_letterless, the words that are all ASCII and have no letter.
     """
     counted = annotate(on_all_cores(docs), _measure, MEASURES, drop=("text", "base_failed"))
     return define(counted, base_failed=BASE_RULE)
@@ -127,7 +131,17 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     # In UTF-8 every byte of a code point but its first starts with the bits 10.
     word_chars = words.per_text(words.ends - words.starts) - count_bytes(words.data >> 6 == 2)
-    return [words.counts, word_chars, count_bytes(is_symbol[words.data]), _duplicate_lines(texts), _repeats(words)]
+    repetition = [_duplicate_lines(texts), _repeats(words), _stutters(words)]
+    return [words.counts, word_chars, count_bytes(is_symbol[words.data]), *repetition, _letterless(words)]
+
+
+def _stutters(words: Words) -> np.ndarray:
+    return words.per_text((np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.text_of, prepend=-1) == 0))
+
+
+def _letterless(words: Words) -> np.ndarray:
+    may_be_letter = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+    return words.per_text(~np.logical_or.reduceat(may_be_letter[words.data], words.starts))
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starloom.llm import sketches
-from starloom.llm.quality import judge_quality
+from starloom.llm.quality import judge_quality, measure
 from starloom.llm.queries import quality_verdicts
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows, rows_of, table_rows, without
@@ -32,6 +32,8 @@ def test_sample_is_counted_exactly_and_good_documents_stay(spark, sample_dir):
     assert not any(row["kept"] and row["base_failed"] for row in found)
     good = {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"] == 1}
     assert np.mean([row["kept"] for row in found if row["doc_id"] in good and not row["base_failed"]]) > 0.97
+    junk = {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"] == 0}
+    assert np.mean([row["kept"] for row in found if row["doc_id"] in junk]) < 0.03
 
 
 def test_fences_follow_the_group(spark):
@@ -47,6 +49,27 @@ def test_fences_follow_the_group(spark):
     assert failed == {60: ["symbols"], 200: ["symbols"], 202: ["word_length"]}
 
 
+def test_stutters_and_letterless_words_are_counted_within_each_text(spark):
+    texts = [*corpus.ODD_TEXTS, "la la la", "la 12 12 -- é 3a", "3a", "7"]
+    found = rows_of(measure(corpus.documents(spark, list(enumerate(texts)))))
+    assert len(found) == len(texts)
+    for row in found:
+        tokens = corpus.words(texts[row["doc_id"]])
+        assert row["n_stutters"] == sum(a == b for a, b in zip(tokens, tokens[1:]))
+        assert row["n_letterless"] == sum(word.isascii() and not any(map(str.isalpha, word)) for word in tokens)
+
+
+def test_stutter_fails_and_figures_pass_only_where_they_are_usual(spark):
+    # Made-up junk: every word twice, and nothing but numbers.
+    doubled = " ".join(f"{word} {word}" for word in corpus.words(corpus.prose(0, 8)))
+    figures = [corpus.prose(n, 100).replace("w", "0") for n in range(60)]
+    rows = [*((n, corpus.prose(n, 100)) for n in range(60)), (60, doubled), (61, figures[0])]
+    rows += [(100 + n, text, "en", "tables") for n, text in enumerate(figures)]
+    found = rows_of(judge_quality(corpus.documents(spark, rows)))
+    failed = {row["doc_id"]: row["failed_signals"] for row in found if not row["kept"]}
+    assert failed == {60: ["stutter"], 61: ["letterless_words"]}
+
+
 def test_odd_rows(spark):
     texts = [*corpus.ODD_TEXTS, corpus.prose(0, 400_000, 25), "x" * 3_000_000, "a b c d e f a b c d e <|>", "la " * 6]
     rows = [(n, text, None, None) for n, text in enumerate(texts)] * 2
