@@ -12,11 +12,12 @@ from starloom.plans.joins import broadcast_if_small, join_back
 from starloom.plans.lineage import stash
 from starloom.plans.steps import define, first_row, summarise
 
-# Words that mark gambling, adult, advertising and piracy sites. Without labelled examples they label the corpus.
+# Words that mark gambling, adult, advertising, spam and piracy sites. Without labelled examples they label the corpus.
 SEED_WORDS = """
     casino casinos poker bets betting gambling jackpot roulette
-    porn porno xxx escorts hentai
-    ads adserver popunder clickbait viagra payday
+    adult porn porno xxx nsfw escorts hentai
+    ads adserver popunder clickbait
+    spam phishing pills viagra payday
     warez keygen torrents""".split()
 
 # Each class is smoothed with this many words drawn from both. Adding one to every word instead would swamp

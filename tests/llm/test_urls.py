@@ -51,7 +51,7 @@ def test_sample_follows_the_rules(spark, sample_dir):
     for page in table_rows(sample_dir, "pages"):
         row = found.pop(page["page_id"])
         assert row.items() >= ruling(page["url"], rules).items()
-        assert (row["log_odds"] > 0) == bool(re.search("casino|bets|ads", row["host"]))
+        assert (row["log_odds"] > 0) == bool(re.search("casino|bets|adult|ads|spam|pills", row["host"]))
     assert not found
 
 
