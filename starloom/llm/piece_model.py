@@ -4,6 +4,9 @@ In a unigram model a piece scores its log probability, whatever precedes it. A B
 whose sum means nothing. But a sequence is what BPE makes of a word exactly if BPE leaves each two neighbours apart
 when given just them (Berglund & van der Merwe 2023). A piece therefore scores zero after such a neighbour and minus
 infinity after any other, and the one path that survives is the model's own encoding.
+
+User-defined pieces, such as the markers of a chat format, have no score of their own. A unigram model gives them a
+bonus over all others. A BPE model *freezes* them: they are cut out of the text first and merge with nothing.
 """
 
 import math
@@ -14,13 +17,14 @@ import sentencepiece
 MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
+USER_BONUS_PER_BYTE = 0.1
 IMPOSSIBLE = -math.inf
 
 # Field numbers and values in the model's protocol buffer.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 PIECE_TYPE, MODEL_TYPE = 3, 3
 CHARACTER_MAP, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES = 2, 3, 4
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -48,21 +52,30 @@ class PieceModel:
         self.rewrites_text = bool(normalizer.get(CHARACTER_MAP) or normalizer.get(REMOVE_EXTRA_WHITESPACES, True))
 
         self.ids, self.scores, self.byte_ids, self.surfaces = {}, {}, {}, []
+        user_defined = set()
         for piece_id, entry in enumerate(value for number, value in parts if number == PIECES):
             piece = self.processor.id_to_piece(piece_id).replace(MARK, " ")
             piece_type = dict(_fields(entry)).get(PIECE_TYPE, NORMAL)
-            if piece_type == NORMAL and " " not in piece.lstrip(" "):
+            within_word = " " not in piece.lstrip(" ")
+            if piece_type == NORMAL and within_word:
                 self.ids[piece], self.scores[piece] = piece_id, self.processor.get_score(piece_id)
                 self.surfaces.append(piece.encode())
+            elif piece_type == USER_DEFINED and (within_word or self.kind == BPE):
+                self.ids[piece] = piece_id
+                self.surfaces.append(piece.encode())
+                user_defined.add(piece)
             elif piece_type == BYTE:
                 self.surfaces.append(bytes([int(piece[1:-1], 16)]))
                 self.byte_ids[self.surfaces[-1][0]] = piece_id
             elif piece_type in (UNKNOWN, CONTROL):
                 self.surfaces.append(UNKNOWN_TEXT.encode() if piece_type == UNKNOWN else b"")
             else:
-                raise ValueError(f"Pieces that are user-defined, unused or span words are not supported: {piece!r}")
+                raise ValueError(f"Pieces that are unused or span words are not supported: {piece!r}")
         if self.kind not in (UNIGRAM, BPE):
             raise ValueError("Only unigram and BPE models are supported.")
+        self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
+        self.frozen = user_defined if self.kind == BPE else set()
+        self.scores |= {piece: USER_BONUS_PER_BYTE * (len(piece.encode()) - 1) for piece in user_defined - self.frozen}
 
     def ids_of(self, piece: str) -> tuple[int, ...]:
         """A piece's id; for an unknown character the ids of its bytes, if the model has them."""
@@ -76,7 +89,6 @@ class Segmenter:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        self.unknown_score = min(model.scores.values()) - UNKNOWN_PENALTY
         self.prefixes = {piece[:end] for piece in model.scores for end in range(1, len(piece) + 1)}
         self.steps, self.merges = Memo(self._step), Memo(self._merges)
         self.transitions, self.ids = Memo(self._transitions), Memo(model.ids_of)
@@ -90,6 +102,9 @@ class Segmenter:
         steps, has_one_path, previous = self.steps, self.model.kind == BPE, ""
         stack = [(0.0, "", "")]
         for word in words:
+            if word in self.model.frozen:
+                yield [self.model.ids[word]]
+                continue
             shared = 0
             for ours, theirs in zip(word, previous):
                 if ours != theirs:
@@ -131,7 +146,7 @@ class Segmenter:
     def _transitions(self, piece: str) -> Memo:
         """The score of a piece after each other one; the empty string stands for the start of the word."""
         if self.model.kind == UNIGRAM:
-            return Memo(lambda _: self.model.scores.get(piece, self.unknown_score))
+            return Memo(lambda _: self.model.scores.get(piece, self.model.unknown_score))
         if self.merges[piece][-1][0] != piece:
             return Memo(lambda _: IMPOSSIBLE)
         return Memo(lambda before: 0.0 if not before or self._stay_apart(before, piece) else IMPOSSIBLE)

@@ -6,8 +6,10 @@ their words. Nothing is shuffled.
 """
 
 import os
+import re
 from array import array
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,12 +120,23 @@ class Codec:
         opens = np.zeros(len(data) + 1, bool)
         opens[1:-1] = is_space[1:] & ~is_space[:-1]
         opens[text_offsets] = True
-        if self.model.byte_ids and not any("\n" in piece for piece in self.model.ids):
+        if self.model.byte_ids and not any("\n" in piece for piece in self.model.scores):
             line_feeds = np.flatnonzero(data == LINE_FEED)
             opens[line_feeds] = opens[line_feeds + 1] = True
+        if self.model.frozen:
+            self._cut_out_frozen(data.tobytes(), text_offsets, opens)
         offsets = np.flatnonzero(opens)
         return binary_array(data, offsets).dictionary_encode(), np.searchsorted(offsets, text_offsets)
 
+    def _cut_out_frozen(self, data: bytes, text_offsets: np.ndarray, opens: np.ndarray) -> None:
+        """Make each frozen piece a word of its own: the leftmost first, and of those the longest."""
+        longest_first = sorted(self.model.frozen, key=len, reverse=True)
+        pattern = re.compile(b"|".join(re.escape(piece.encode()) for piece in longest_first))
+        for start, end in pairwise(text_offsets.tolist()):
+            for match in pattern.finditer(data, start, end):
+                opens[match.start() : match.end()] = False
+                opens[match.start()] = opens[match.end()] = True
+
     def _normalise(self, texts: pa.Array) -> pa.Array:
         if self.model.rewrites_text:
             texts = pa.array([self.model.processor.normalize(text or "") for text in texts.to_pylist()], pa.string())

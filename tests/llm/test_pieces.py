@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from starloom.llm import pieces
-from starloom.llm.piece_model import Memo
+from starloom.llm.piece_model import BPE, UNIGRAM, Memo
 from starloom.llm.queries import document_tokens
 from tests.llm import corpus
 from tests.support.compare import rows_of, table_rows
@@ -37,18 +37,38 @@ def test_random_texts_and_ids_agree_with_the_library(codec):
     assert codec.decode(pa.array(framed)).to_pylist() == library.decode(framed)
 
 
-def test_a_unigram_model_takes_the_most_likely_path(tmp_path):
+def write_model(path, draw, kind=UNIGRAM, user_defined=()):
+    """A made-up vocabulary, written as a model file by hand."""
+
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    # A made-up vocabulary, written as a model file by hand.
-    draw = random.Random(1)
     names = sorted({draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(90)})
     entries = [field(1, b"<unk>") + b"\x18\x02"]
     for name in [*names, "▁"]:
         entries.append(field(1, name.encode()) + b"\x15" + struct.pack("<f", -draw.randrange(999) / 64))
-    (tmp_path / "model").write_bytes(b"".join(field(1, entry) for entry in entries))
-    library = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "model"))
+    entries += [field(1, name.encode()) + b"\x18\x04" for name in user_defined]
+    path.write_bytes(b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x18, kind])))
+    return sentencepiece.SentencePieceProcessor(model_file=str(path))
+
+
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_pieces_are_encoded_and_decoded_as_by_the_library(tmp_path, kind):
+    draw = random.Random(2)
+    markers = ["<m>", "<m>>", "▁<é>", "c<", *(["<x▁y>"] if kind == BPE else [])]
+    library = write_model(tmp_path / "model", draw, kind, markers)
+    parts = [*"aabbcc  <>", "<m", "m>", "<m>", "<é>", "<x y>"]
+    texts = ["".join(draw.choices(parts, k=n % 30)) for n in range(3000)]
+    codec = pieces.Codec(str(tmp_path / "model"))
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(ids.flatten().to_pylist()) >= set(library.piece_to_id(markers))
+    assert codec.decode(ids).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
+
+
+def test_a_unigram_model_takes_the_most_likely_path(tmp_path):
+    draw = random.Random(1)
+    library = write_model(tmp_path / "model", draw)
     texts = ["".join(draw.choices("aaabbbccc  x\n", k=n % 40)) for n in range(2000)]
     assert pieces.Codec(str(tmp_path / "model")).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
