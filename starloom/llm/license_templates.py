@@ -2,6 +2,17 @@
 
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
 
+# The conditions of the Creative Commons licences, short and long, and their versions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = ("2.0", "3.0", "4.0")
+
 # The names by which one-line notices call each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -9,20 +20,30 @@ NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License"],
     "ISC": ["the ISC License"],
+    "Zlib": ["the zlib License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "PSF-2.0": ["the Python Software Foundation License"],
+    "Artistic-2.0": ["the Artistic License 2.0"],
+    "EPL-1.0": ["the Eclipse Public License v1.0", "the Eclipse Public License 1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License v2.0"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3", "the GPLv3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
     "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0", "the Creative Commons Zero 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    **{
+        f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {long} {version}"]
+        for short, long in CC_CONDITIONS.items()
+        for version in CC_VERSIONS
+    },
 }
 
 # The standard headers of the public licences, or the opening grants of their texts.
@@ -42,24 +63,41 @@ MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtai
     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies"""
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+ZLIB_GRANT = """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+    and to alter it and redistribute it freely, subject to the following restrictions"""
 TEXTS = [
     ("MIT", MIT_GRANT),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause", BSD_GRANT.format("")),
     ("BSD-3-Clause", BSD_GRANT.format(BSD_THIRD_CLAUSE)),
     ("ISC", ISC_GRANT),
+    ("Zlib", ZLIB_GRANT),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("PSF-2.0", "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2"),
+    ("Artistic-1.0", "The Artistic License Preamble The intent of this document is to state the conditions"),
+    ("Artistic-2.0", "The Artistic License 2.0 Copyright (c) 2000-2006, The Perl Foundation."),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("GPL-1.0", GNU_HEADER.format("General", "1")),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", GNU_HEADER.format("General", "2")),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", GNU_HEADER.format("General", "3")),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", GNU_HEADER.format("Library General", "2")),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", GNU_HEADER.format("Lesser General", "2.1")),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", GNU_HEADER.format("Lesser General", "3")),
     ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("AGPL-3.0", GNU_HEADER.format("Affero General", "3")),
     ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     (PROPRIETARY, "All rights reserved."),

@@ -21,7 +21,7 @@ from starloom.llm.batches import annotate, on_all_cores
 from starloom.llm.license_templates import PROPRIETARY, TEMPLATES
 from starloom.plans.joins import join_back
 from starloom.plans.lineage import stash
-from starloom.plans.steps import define, first_row
+from starloom.plans.steps import define, first_row, summarise
 
 MIN_COSINE = 0.8
 
@@ -117,14 +117,16 @@ def scan_licenses(
 
     A file's own licence is that of its first notice, with "all rights reserved" counting only if it is the only
     kind. A file without one inherits from the nearest folder, its own or one above, that holds a recognised
-    LICENSE, COPYING or the like; of several there, the closest match and then the first path wins.
+    LICENSE, COPYING or the like; of several there, the closest match and then the first path wins. Where a nearer
+    folder has only licence files that match no template, the inherited licence may not hold, as with code copied in
+    from elsewhere; `unrecognised_file` then names the nearest such file, so that it can be read or its folder left out.
 
     Every input row comes back, also a repeated one, without `text` and with `notices`, `license`, its `cosine`,
-    and `inherited_from`, the licence file's path; these replace columns of the same name. The licence is null if
-    none is found. A null or empty text has no notices, and a null path neither inherits nor passes on. Texts of
-    any length are read whole, and an empty table gives an empty result.
+    `inherited_from`, the licence file's path, and `unrecognised_file`; these replace columns of the same name. The
+    licence is null if none is found. A null or empty text has no notices, and a null path neither inherits nor
+    passes on. Texts of any length are read whole, and an empty table gives an empty result.
     """
-    given = on_all_cores(files.drop("license", "cosine", "inherited_from"))
+    given = on_all_cores(files.drop("license", "cosine", "inherited_from", "unrecognised_file"))
     scanned = annotate(given, TemplateIndex(templates, min_cosine).scan, NOTICES)
     rows = stash(
         scanned.selectExpr(
@@ -135,7 +137,7 @@ def scan_licenses(
     )
     is_license_file = f"row.path RLIKE r'{LICENSE_FILE}' AND row.path NOT RLIKE r'{SOURCE_CODE}'"
     declared = first_row(
-        rows.where(f"own IS NOT NULL AND {is_license_file}"), ["folder"], "own.cosine DESC, row.path, own.license"
+        rows.where(is_license_file), ["folder"], "own.cosine DESC NULLS LAST, row.path, own.license"
     ).selectExpr("folder AS ancestor", "own AS inherited", "row.path AS license_file")
 
     folders = define(rows.select("folder").dropna().distinct(), steps="split(folder, '/')")
@@ -143,12 +145,19 @@ def scan_licenses(
         folders.selectExpr("*", "explode(sequence(0, size(steps) - 1)) AS depth"),
         ancestor="array_join(slice(steps, 1, depth) || array(''), '/')",
     )
-    nearest = first_row(join_back(ancestors.drop("steps"), declared, ["ancestor"]), ["folder"], "depth DESC")
+    nearest = summarise(
+        join_back(ancestors.drop("steps"), declared, ["ancestor"]),
+        ["folder"],
+        inherited="max_by(inherited, depth) FILTER (WHERE inherited IS NOT NULL)",
+        license_file="max_by(license_file, depth) FILTER (WHERE inherited IS NOT NULL)",
+        unrecognised="max_by(if(inherited IS NULL, license_file, NULL), depth)",
+    )
     return join_back(rows, nearest, ["folder"], "left").selectExpr(
         "row.*",
         "coalesce(own, inherited).license AS license",
         "coalesce(own, inherited).cosine AS cosine",
         "if(own IS NULL, license_file, NULL) AS inherited_from",
+        "if(own IS NULL, unrecognised, NULL) AS unrecognised_file",
     )
 
 

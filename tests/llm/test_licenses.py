@@ -28,6 +28,9 @@ def test_every_template_is_found_inside_a_wrapped_comment():
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         (MIT_GRANT.replace("this software", "this font").replace("free of charge, ", ""), ["MIT"]),
         (BSD_GRANT.format(BSD_THIRD_CLAUSE.replace("the copyright holder", "Example Inc")), ["BSD-3-Clause"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"]),
+        ("GNU Library General Public Licence\n\nVersion 2, June 1991", ["LGPL-2.0"]),
+        (GNU_HEADER.format("General", "1").replace(" of the License", ", or any later version"), ["GPL-1.0"]),
         ("They studied under the MIT professor who had lost a driving license.", []),
         ("All tables are reserved. Know your rights!", []),
     ],
@@ -61,8 +64,10 @@ def test_files_inherit_from_the_nearest_license_file(spark):
         (None, gpl, "GPL-3.0", None),
     ]
     frame = spark.createDataFrame([file[:2] for file in files], "path string, text string")
-    found = rows_of(scan_licenses(corpus.with_extras(frame, "License", "folder", "own", "notices")))
+    found = rows_of(scan_licenses(corpus.with_extras(frame, "License", "folder", "own", "notices", "unrecognised")))
     corpus.assert_extras_pass_through(found)
     actual = [(row["path"], row["license"], row["inherited_from"]) for row in found]
     assert sorted(actual, key=repr) == sorted(((path, *rest) for path, _, *rest in files), key=repr)
+    doubted = {row["path"]: row["unrecognised_file"] for row in found if row["unrecognised_file"]}
+    assert doubted == dict.fromkeys(["lib/deep/LICENSE", "lib/deep/er/b.c"], "lib/deep/LICENSE")
     assert scan_licenses(frame.limit(0)).collect() == []
