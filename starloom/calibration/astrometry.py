@@ -27,20 +27,21 @@ def recover_pointing(observations: Observations) -> DataFrame:
     """The shift of exposures that are up to an arcminute off: the offset on which most stars agree.
 
     Every offset from a detection to a star votes for the whole-arcsecond points around it. Votes are
-    summed before the shuffle, and an exposure has a fixed number of points however large it is.
+    summed before the shuffle, and an exposure has a fixed number of points however large it is. Detections
+    or stars at one place are merged first and vote with their number, so two piles make a single pair.
     """
-    detections = observations.selected.select(KEY, "detection_id", "u", "v").distinct()
-    stars = observations.references.select(KEY, "star_u", "star_v")
+    detections = summarise(observations.selected, [KEY, "u", "v"], n_detections="count(DISTINCT struct(detection_id))")
+    stars = summarise(observations.references, [KEY, "star_u", "star_v"], n_stars="count(*)")
     offsets = plane_join(detections, stars, KEY, MAX_SHIFT_ARCSEC, side=4 * MAX_SHIFT_ARCSEC)
-    corners = define(offsets, corner="explode(array(0, 1, 2, 3))")
+    corners = define(offsets, weight="n_detections * n_stars", corner="explode(array(0, 1, 2, 3))")
     votes = define(corners, i="floor(du) + (corner & 1)", j="floor(dv) + (corner >> 1)")
     tally = summarise(
         votes.where("i - 1 < du AND j - 1 < dv"),
         [KEY, "i", "j"],
-        n_own="count_if(corner = 0)",
-        n_votes="count(*)",
-        mean_u="avg(du)",
-        mean_v="avg(dv)",
+        n_own="sum(if(corner = 0, weight, 0))",
+        n_votes="sum(weight)",
+        mean_u="sum(weight * du) / sum(weight)",
+        mean_v="sum(weight * dv) / sum(weight)",
     )
     # One sortable number: most votes, then nearest to zero, then smallest i and j. Each of i and j fits 7 bits.
     standing = "shiftleft(-n_votes, 28) + shiftleft(i * i + j * j, 14) + shiftleft(i + 64, 7) + j + 64"
