@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starloom.calibration.frames import frame_discs, usable
-from starloom.calibration.matching import MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, locate, solve_pointing
+from starloom.calibration.matching import CENTROID, MIN_SNR, SOLUTION_COLUMNS, UNSOLVED, locate, solve_pointing
 from starloom.catalog.layout import SkyLayout
 from starloom.functions.numbers import double, finite, positive
 from starloom.functions.paths import IMAGE_SUFFIX, SOLUTION_SUFFIX, base_name, stem
@@ -15,7 +15,7 @@ from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import Sql, define
 from starloom.sources.fits_headers import checked_images
-from starloom.sources.ldac import checked_catalogs, read_objects
+from starloom.sources.ldac import catalogs_and_objects
 from starloom.sources.text import SOLUTION_CARDS, parse_solutions
 
 FRAME_COLUMNS = ("path", "fault", "radius", *DISC_COLUMNS, *WCS_COLUMNS)
@@ -51,8 +51,9 @@ def image_detections(segmented: DataFrame) -> DataFrame:
 
 def solve_catalogs(files: DataFrame, layout: SkyLayout) -> DataFrame:
     """Calibrate from extracted catalogues: path, image and `SOLUTION_COLUMNS` for every file, broken or not."""
-    frames = checked_catalogs(files).selectExpr(*FRAME_COLUMNS, f"stem || '{IMAGE_SUFFIX}' AS image")
-    detections = read_objects(files).withColumnRenamed("row_no", "detection_id")
+    catalogs, objects = catalogs_and_objects(files, (*CENTROID, "flux_auto", "fluxerr_auto"), is_strong())
+    frames = catalogs.selectExpr(*FRAME_COLUMNS, f"stem || '{IMAGE_SUFFIX}' AS image")
+    detections = objects.withColumnRenamed("row_no", "detection_id")
     return _solve(frames, detections, layout).select("path", "image", *SOLUTION_COLUMNS)
 
 

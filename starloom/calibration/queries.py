@@ -6,14 +6,14 @@ from starloom.calibration import astrometry, distortion, frames, joint, patterns
 from starloom.calibration.files import recorded_solutions
 from starloom.calibration.matching import strong_detections
 from starloom.calibration.observations import KEY, Observations, mark_best
-from starloom.operators.cones import footprint_join
+from starloom.catalog.layout import stars_on
 from starloom.sources.tables import read_table, read_tables
 
 
 def footprint_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalogue stars fall on each exposure, and at which pixel."""
     exposures, stars = read_tables(spark, data_dir, "exposures", "stars")
-    return footprint_join(frames.usable(frames.checked_frames(exposures)), stars).select(KEY, "source_id", "x", "y")
+    return stars_on(frames.usable(frames.checked_frames(exposures)), stars).select(KEY, "source_id", "x", "y")
 
 
 def field_groups(spark: SparkSession, data_dir: str) -> DataFrame:

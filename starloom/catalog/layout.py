@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.healpix import LAST_LAYOUT_CELL, disc_cover, with_cell
-from starloom.operators.cones import cover_counts, cover_join
+from starloom.operators.cones import DISC_COLUMNS, cover_counts, cover_join, footprint_join, with_bounding_disc
 from starloom.operators.ranges import range_cuts, range_join
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import checkpoint, scratch_path
@@ -107,6 +107,11 @@ def stars_for(discs: DataFrame, catalog: Catalog) -> DataFrame:
     return catalog.search(discs).stored.drop("hid", "pid") if isinstance(catalog, SkyLayout) else catalog
 
 
+def stars_on(frames: DataFrame, catalog: Catalog) -> DataFrame:
+    """Pair each frame with the stars that fall on it, at their pixel (x, y). A layout is read only under the frames."""
+    return footprint_join(frames, stars_for(with_bounding_disc(frames).select(*DISC_COLUMNS), catalog))
+
+
 def build_layout(
     spark: SparkSession,
     stars_path: str,

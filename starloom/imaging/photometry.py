@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from starloom.catalog.layout import Catalog, stars_on
 from starloom.functions.numbers import double
 from starloom.functions.photometry import instrumental_mag
 from starloom.functions.wcs import WCS_COLUMNS
@@ -9,7 +10,6 @@ from starloom.imaging.background import signal_tiles
 from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
-from starloom.operators.cones import footprint_join
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint
 from starloom.plans.steps import Sql, define, summarise
@@ -41,10 +41,10 @@ def aperture_photometry(strips: DataFrame) -> DataFrame:
     return define(summarise(pixels, ["path", "source_no"], **LIGHT), mag=instrumental_mag("flux"))
 
 
-def forced_photometry(images: DataFrame, strips: DataFrame, stars: DataFrame) -> DataFrame:
+def forced_photometry(images: DataFrame, strips: DataFrame, catalog: Catalog) -> DataFrame:
     """The light in a fixed circle at every catalogue star on every image, detected or not."""
     frames = images.select("path", "naxis1", "naxis2", *WCS_COLUMNS)
-    places = footprint_join(frames, stars).select("path", "source_id", "naxis1", "naxis2", "x", "y")
+    places = stars_on(frames, catalog).select("path", "source_id", "naxis1", "naxis2", "x", "y")
     pixels = aperture_pixels(define(places, **CIRCLE), signal_tiles(strips))
     return summarise(pixels, ["path", "source_id"], x="any_value(x)", y="any_value(y)", **LIGHT)
 

@@ -71,19 +71,15 @@ def sites(points: DataFrame, *keys: str, **measures: Sql) -> DataFrame:
 
 def footprint_join(frames: DataFrame, points: DataFrame) -> DataFrame:
     """Pair each frame (its WCS and size) with the points (ra, dec) that fall on it, and add their pixel (x, y)."""
-    return sky_to_pixel(cone_join(_with_bounding_disc(frames), points), "ra", "dec").where(ON_FRAME)
+    return sky_to_pixel(cone_join(with_bounding_disc(frames), points), "ra", "dec").where(ON_FRAME)
 
 
 def footprint_cells(frames: DataFrame) -> DataFrame:
     """One row per frame and cell (hid) whose centre falls on it."""
-    return sky_to_pixel(disc_cover(_with_bounding_disc(frames)), "cell_ra", "cell_dec").where(ON_FRAME)
+    return sky_to_pixel(disc_cover(with_bounding_disc(frames)), "cell_ra", "cell_dec").where(ON_FRAME)
 
 
-def _placed(points: DataFrame) -> DataFrame:
-    return points if "hid" in points.columns else with_cell(points)
-
-
-def _with_bounding_disc(frames: DataFrame) -> DataFrame:
+def with_bounding_disc(frames: DataFrame) -> DataFrame:
     """Give each frame a disc that holds all of it, however it is turned or sheared.
 
     A path on the sky is never longer than its image in the TAN plane, and longer than its image in the
@@ -103,3 +99,7 @@ def _with_bounding_disc(frames: DataFrame) -> DataFrame:
         search_radius=f"if(_bounded, _reach, 90) + {RIM_MARGIN}",
     )
     return bounded.drop("middle_ra", "middle_dec")
+
+
+def _placed(points: DataFrame) -> DataFrame:
+    return points if "hid" in points.columns else with_cell(points)

@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.functions.paths import with_named_region
-from starloom.plans.steps import define
+from starloom.plans.lineage import checkpoint
+from starloom.plans.steps import Sql, define
 from starloom.sources.fits_headers import BLOCK_BYTES, CARD_BYTES, with_header
 from starloom.sources.tables import EXTRACTOR_FIELDS, FLAG_COLUMNS, MEASURE_COLUMNS
 
 HEADER_TABLE = "LDAC_IMHEAD"
 OBJECTS_TABLE = "LDAC_OBJECTS"
 ROWS_PER_BATCH = 20_000
+FILE_FIELDS = "path string, n_rows bigint, image_header binary"
 
 # TFORM letters of the FITS standard: the numeric types, and the bits that one element of any type takes.
 NUMBER_TYPES = {"B": "u1", "I": ">i2", "J": ">i4", "K": ">i8", "E": ">f4", "D": ">f8"}
@@ -41,18 +44,7 @@ def read_objects(files: DataFrame, fields: str = EXTRACTOR_FIELDS) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            catalogs = (_parse(content.as_py(), wanted.names) for content in batch["content"])
-            tables = {index: catalog.objects for index, catalog in enumerate(catalogs) if catalog}
-            if not tables:
-                continue
-            sizes = [len(table) for table in tables.values()]
-            file_index = np.repeat(list(tables), sizes)
-            row_no = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
-            columns = [row_no, *(_column(list(tables.values()), field) for field in wanted)]
-            for start in range(0, len(row_no), ROWS_PER_BATCH):
-                part = slice(start, start + ROWS_PER_BATCH)
-                arrays = [batch["path"].take(file_index[part]), *(column[part] for column in columns)]
-                yield pa.record_batch(arrays, ["path", "row_no", *wanted.names])
+            yield from _object_rows(batch["path"], _parse_all(batch, wanted.names), wanted)
 
     return files.select("path", "content").mapInArrow(decode, f"path string, row_no int, {fields}")
 
@@ -62,31 +54,76 @@ def catalog_contents(files: DataFrame) -> DataFrame:
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            catalogs = [_parse(content.as_py(), MEASURE_COLUMNS + FLAG_COLUMNS) for content in batch["content"]]
-            yield pa.record_batch(
-                {
-                    "path": batch["path"],
-                    "n_rows": pa.array([catalog and len(catalog.objects) for catalog in catalogs], pa.int64()),
-                    "image_header": pa.array([catalog and catalog.image_header for catalog in catalogs], pa.binary()),
-                }
-            )
+            yield _file_rows(batch["path"], _parse_all(batch))
 
-    return files.select("path", "content").mapInArrow(inspect, "path string, n_rows bigint, image_header binary")
+    return files.select("path", "content").mapInArrow(inspect, FILE_FIELDS)
 
 
 def checked_catalogs(files: DataFrame) -> DataFrame:
     """Catalogue files with the region in their name, their image's WCS, n_rows, and the first `fault` or null."""
-    described = with_header(with_named_region(catalog_contents(files)), "image_header").drop("image_header")
+    return _with_fault(catalog_contents(files))
+
+
+def catalogs_and_objects(files: DataFrame, columns: Sequence[str], keep: Sql = "true") -> tuple[DataFrame, DataFrame]:
+    """The rows of `checked_catalogs` and of `read_objects`, from a single reading of the files.
+
+    Only the given `columns` of the objects that meet `keep` are stored in between.
+    """
+    fields = StructType([field for field in StructType.fromDDL(EXTRACTOR_FIELDS) if field.name in columns])
+    both = StructType([*StructType.fromDDL(f"{FILE_FIELDS}, row_no int"), *fields])
+    wanted, schema = to_arrow_schema(fields), to_arrow_schema(both)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            catalogs = _parse_all(batch)
+            for rows in chain([_file_rows(batch["path"], catalogs)], _object_rows(batch["path"], catalogs, wanted)):
+                blanks = {field.name: pa.nulls(len(rows), field.type) for field in schema}
+                yield pa.record_batch(blanks | dict(zip(rows.schema.names, rows.columns)))
+
+    parsed = checkpoint(files.select("path", "content").mapInArrow(decode, both).where(f"row_no IS NULL OR ({keep})"))
+    contents = parsed.where("row_no IS NULL").drop("row_no", *columns)
+    return _with_fault(contents), parsed.where("row_no IS NOT NULL").select("path", "row_no", *columns)
+
+
+def padding(size: int) -> int:
+    """The number of bytes that fill `size` bytes up to whole FITS blocks."""
+    return -size % BLOCK_BYTES
+
+
+def _with_fault(contents: DataFrame) -> DataFrame:
     return define(
-        described,
+        with_header(with_named_region(contents), "image_header").drop("image_header"),
         fault="""CASE WHEN stem IS NULL THEN 'bad_name' WHEN n_rows IS NULL THEN 'bad_file'
                       WHEN wcs_fault IS NOT NULL THEN 'bad_wcs' END""",
     )
 
 
-def padding(size: int) -> int:
-    """The number of bytes that fill `size` bytes up to whole FITS blocks."""
-    return -size % BLOCK_BYTES
+def _parse_all(files: pa.RecordBatch, columns: Sequence[str] = MEASURE_COLUMNS + FLAG_COLUMNS) -> list[Catalog | None]:
+    return [_parse(content.as_py(), columns) for content in files["content"]]
+
+
+def _file_rows(paths: pa.Array, catalogs: Sequence[Catalog | None]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "path": paths,
+            "n_rows": pa.array([catalog and len(catalog.objects) for catalog in catalogs], pa.int64()),
+            "image_header": pa.array([catalog and catalog.image_header for catalog in catalogs], pa.binary()),
+        }
+    )
+
+
+def _object_rows(paths: pa.Array, catalogs: Sequence[Catalog | None], wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
+    tables = {index: catalog.objects for index, catalog in enumerate(catalogs) if catalog}
+    if not tables:
+        return
+    sizes = [len(table) for table in tables.values()]
+    file_index = np.repeat(list(tables), sizes)
+    row_no = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
+    columns = [row_no, *(_column(list(tables.values()), field) for field in wanted)]
+    for start in range(0, len(row_no), ROWS_PER_BATCH):
+        part = slice(start, start + ROWS_PER_BATCH)
+        arrays = [paths.take(file_index[part]), *(column[part] for column in columns)]
+        yield pa.record_batch(arrays, ["path", "row_no", *wanted.names])
 
 
 def _column(tables: Sequence[np.ndarray], field: pa.Field) -> pa.Array:

@@ -8,10 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from starloom.calibration import queries as calibration
+from starloom.calibration.frames import usable
 from starloom.calibration.observations import Observations
 from starloom.catalog import queries as catalog
 from starloom.catalog import regions
-from starloom.catalog.layout import scratch_layout
+from starloom.catalog.layout import scratch_layout, stars_on
 from starloom.imaging import queries as imaging
 from starloom.operators.cones import cone_join
 from starloom.plans import joins
@@ -19,6 +20,7 @@ from starloom.plans.lineage import checkpoint, release, shared_folder, stash
 from starloom.plans.session import settings
 from starloom.plans.steps import summarise
 from starloom.sources import queries as sources
+from starloom.sources.ldac import catalogs_and_objects, checked_catalogs, read_objects
 from starloom.sources.tables import SCHEMAS, read_table, table_path
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_sky import frame
@@ -86,6 +88,23 @@ def test_a_few_regions_read_few_partitions_and_shuffle_no_stars(spark, sample_di
     assert_same_rows(pruned, rows_of(whole.solutions), "exposure_id")
 
 
+def test_footprints_read_only_the_partitions_under_them(spark, sample_dir):
+    observations = Observations.read(spark, sample_dir).of_exposures("crval1 < 40")
+    frames, layout = usable(observations.frames), scratch_layout(spark, table_path(sample_dir, "stars"))
+    plain, pruned = (stars_on(frames, stars)["exposure_id", "source_id", "x"] for stars in (observations.stars, layout))
+    assert re.search(r"PartitionFilters: \[[^]]*pid", plan_of(pruned))
+    assert sorted(plain.collect()) == sorted(pruned.collect()) != []
+
+
+def test_catalogue_files_are_read_once_for_headers_and_objects(spark, sample_dir):
+    files, columns = read_table(spark, sample_dir, "catalog_files"), ("flux_auto", "flags")
+    catalogs, objects = catalogs_and_objects(files, columns, "flags = 0")
+    assert not catalogs.inputFiles() + objects.inputFiles()
+    assert_same_rows(catalogs, rows_of(checked_catalogs(files)), "path")
+    expected = read_objects(files).where("flags = 0").select("path", "row_no", *columns)
+    assert_same_rows(objects, rows_of(expected), "path row_no")
+
+
 def test_pixels_of_a_large_archive_are_not_shuffled(spark, sample_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2KB"}):
         assert "Exchange" not in plan_of(imaging.threshold_pixels(spark, sample_dir))
