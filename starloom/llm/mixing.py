@@ -105,9 +105,10 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
     phases = small_table(
         [(*slot, phase) for phase, slot in enumerate(slots)], source_no=pa.int32(), turn=pa.int64(), phase=pa.int64()
     )
-    rows = docs.drop(*RESULTS).selectExpr(
-        "struct(*) AS row", "struct(source) AS key", f"xxhash64({seed}, doc_id, text) AS draw"
-    )
+    # Columns travel one by one and not as a struct, so that those the caller drops stay out of the shuffle.
+    given = docs.drop(*RESULTS)
+    carried = [f"c{place}" for place in range(len(given.columns))]
+    rows = given.selectExpr("*", "struct(source)", f"xxhash64({seed}, doc_id, text)").toDF(*carried, "key", "draw")
     ranked = with_rank(rows, "key", "draw", max(sizes.values(), default=0))
     laid_out = define(
         ranked.join(shares, ranked["key.source"].eqNullSafe(shares["source"]), "left").selectExpr(
@@ -126,4 +127,4 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
         position=f"slot * {block_docs} + place % {block_docs}",
         target_weight=f"try_divide(quota, {period})",
     )
-    return placed.select("row.*", *RESULTS)
+    return placed.select(*carried, *RESULTS).toDF(*given.columns, *RESULTS)

@@ -60,3 +60,11 @@ def test_only_large_sources_are_held_back(spark):
     assert tempered_weights(docs) == {"a": 1, "b": 1, "c": 1, "d": 199}
     with pytest.raises(ValueError):
         mix_sources(docs, {"a": -1})
+
+
+def test_columns_that_the_caller_drops_are_not_shuffled(spark):
+    docs = corpus.documents(spark, [(1, "one"), (2, "two")]).selectExpr("*", "binary(text) AS bulk")
+    step = mix_sources(docs, {"web": 1}).drop("bulk")._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() != "Window":
+        step = step.children().head()
+    assert "binary" not in step.schema().catalogString()
