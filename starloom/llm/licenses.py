@@ -9,7 +9,7 @@ use them, so a verdict depends on the file and the templates only.
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from starloom.plans.lineage import stash
 from starloom.plans.steps import define, first_row, summarise
 
 MIN_COSINE = 0.8
+ROUNDING = 1e-9
 
 # Words and version numbers, in lower case.
 TOKEN = re.compile(rb"[0-9]+(?:\.[0-9]+)+|[a-z0-9]+")
@@ -44,7 +45,7 @@ class Notice(NamedTuple):
 
 
 class TemplateIndex:
-    """The templates' vectors, and an inverted index from their cue words to the places of these."""
+    """The templates' vectors, with inverted indexes from terms to their weights and from cue words to their places."""
 
     def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_cosine: float = MIN_COSINE):
         self.min_cosine = min_cosine
@@ -54,8 +55,11 @@ class TemplateIndex:
         self.unseen_weight = 1 + math.log(1 + len(set(self.licenses)))
         self.weights = {term: self.unseen_weight - math.log(1 + n) for term, n in Counter(t for t, _ in used).items()}
         self.vectors = [self.vector(tokens) for tokens in self.tokens]
-        self.places = defaultdict(list)
+        self.telling = {term for vector in self.vectors for term in self._telling_terms(vector)}
+        self.postings, self.places = defaultdict(list), defaultdict(list)
         for template, tokens in enumerate(self.tokens):
+            for term, weight in self.vectors[template].items():
+                self.postings[term].append((template, weight))
             cues = self._cues(template)
             for place, token in enumerate(tokens):
                 if token in cues:
@@ -70,7 +74,10 @@ class TemplateIndex:
     def notices(self, text: bytes) -> list[Notice]:
         """The matches in a text, in order. Of overlapping ones the closest stands, and on a tie the longest."""
         tokens = tokenize(text)
-        aligned = {(t, at - place) for at, token in enumerate(tokens) for t, place in self.places.get(token, ())}
+        if not (possible := self._within_reach(tokens)):
+            return []
+        cues = ((at, self.places[token]) for at, token in enumerate(tokens) if token in self.places)
+        aligned = {(template, at - place) for at, places in cues for template, place in places if template in possible}
         matches = []
         for template, start in aligned:
             first, end = max(start, 0), min(start + len(self.tokens[template]), len(tokens))
@@ -86,12 +93,26 @@ class TemplateIndex:
         return sorted(standing, key=lambda match: match.first)
 
     def scan(self, texts: pa.Array) -> list[pa.Array]:
-        """The notices of each text. One that has no cue word can have none, and is not tokenized."""
-        cues = "|".join(re.escape(cue.decode()) for cue in self.places).replace("license", "licen[cs]e")
-        cued = pc.match_substring_regex(texts, f"(?i)(^|[^a-z])({cues})([^a-z]|$)").fill_null(False).to_pylist()
+        """The notices of each text. One that has no telling term can have none, and is not tokenized."""
+        pattern = f"(^|[^a-z])({'|'.join(sorted(map(_spelling, self.telling)))})"
+        cued = pc.match_substring_regex(texts, pattern, ignore_case=True).fill_null(False).to_pylist()
         found = [self.notices(text.as_py()) if has_cue else [] for text, has_cue in zip(texts, cued)]
         return [pa.array(found, pa.list_(NOTICE))]
 
+    def _within_reach(self, tokens: Sequence[bytes]) -> set[int]:
+        """The templates that some passage may match: no cosine exceeds a template's length on the text's own terms."""
+        squares = [0.0] * len(self.vectors)
+        for term in self.postings.keys() & _terms(tokens).keys():
+            for template, weight in self.postings[term]:
+                squares[template] += weight * weight
+        return {template for template, total in enumerate(squares) if total + ROUNDING >= self.min_cosine**2}
+
+    def _telling_terms(self, vector: dict[tuple, float]) -> Iterator[tuple]:
+        """Terms without any of which a text cannot match a template. Pairs come first, being rarer than words."""
+        rest = sorted(vector, key=lambda term: (len(term), sum(map(len, term)) * vector[term]))
+        while rest and math.hypot(*map(vector.get, rest)) + ROUNDING >= self.min_cosine:
+            yield rest.pop()
+
     def _cues(self, template: int) -> set[bytes]:
         """Words without any of which a passage cannot reach the threshold (Bayardo, Ma & Srikant 2007).
 
@@ -161,5 +182,11 @@ def scan_licenses(
     )
 
 
+def _spelling(term: Sequence[bytes]) -> str:
+    """A pattern for all the ways to write a term. Only a version number may run straight into the next token."""
+    words = (re.escape(word.decode()) + ("[^a-z0-9]*" if b"." in word else "([^a-z0-9]+|$)") for word in term)
+    return "".join(words).replace("license", "licen[cs]e")
+
+
 def _terms(tokens: Sequence[bytes]) -> Counter:
     return Counter([*zip(tokens), *zip(tokens, tokens[1:])])

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm.license_templates import BSD_GRANT, BSD_THIRD_CLAUSE, GNU_HEADER, MIT_GRANT, PROPRIETARY, TEMPLATES
-from starloom.llm.licenses import TemplateIndex, scan_licenses
+from starloom.llm.licenses import Notice, TemplateIndex, scan_licenses
 from tests.llm import corpus
 from tests.support.compare import rows_of
 
@@ -47,6 +47,15 @@ def test_a_passage_without_cue_words_cannot_match():
             assert sum(weight * vector.get(term, 0) for term, weight in INDEX.vector(passage).items()) < 0.8
 
 
+def test_skipping_texts_and_templates_out_of_reach_changes_no_notice(monkeypatch):
+    draw = random.Random(1)
+    garbled = [b" ".join(word for word in tokens if draw.random() > 0.12) for tokens in INDEX.tokens]
+    texts = [b" and ".join(draw.sample(garbled, 2)) for _ in range(60)]
+    found = [[Notice(**notice) for notice in notices] for notices in INDEX.scan(pa.array(texts))[0].to_pylist()]
+    monkeypatch.setattr(INDEX, "_within_reach", lambda _: range(len(TEMPLATES)))
+    assert found == list(map(INDEX.notices, texts)) and any(found) and not all(found)
+
+
 def test_files_inherit_from_the_nearest_license_file(spark):
     gpl = "This program " + GNU_HEADER.format("General", "3")
     files = [
