@@ -43,6 +43,19 @@ def test_complete_catalogs(result, data_dir):
     assert_same_sources(result, expected, "stem row_no")
 
 
+def test_a_source_too_large_for_one_task_is_measured_like_any_other(spark):
+    size = (48, 40)
+    pixels = sum(odd_sky.blob(size, *place) for place in [(18, 20, 900), (25, 21, 500), (40, 8, 60)])
+    pixels += np.random.default_rng(4).normal(100, 3, size[::-1])
+    content = odd_sky.image(odd_sky.frame(10, 20, size), pixels)
+    images = valid_images(spark.createDataFrame([("pair.fits", None, content)], BINARY_FILES))
+    settings = ExtractionSettings(n_levels=4)
+    found = rows_of(extract_sources(images, settings, max_gathered=50).drop("path", "flags_weight"))
+    assert max(row.pop("n_pixels") for row in found) > 50
+    rows = catalog_of(Image("pair.fits", content, settings))
+    assert_same_sources(found, [dict(source_no=n) | row for n, row in enumerate(rows, 1)], "source_no")
+
+
 def test_a_crowded_image_in_thin_strips_follows_its_cards_and_the_settings(spark):
     rng, size = np.random.default_rng(3), (110, 90)
     places = zip(*rng.uniform(0, size, (40, 2)).T, 10 ** rng.uniform(1, 3.5, 40))
