@@ -5,8 +5,8 @@ Each slot goes to the released block with the earliest deadline. The shares add
 missed, and after any t slots a source has had more than w * t - 1 and fewer than w * t + 1 blocks: every
 stretch of the mixture, not just the whole, has the target weights.
 
-The schedule repeats once every source has had its whole-number weight in blocks. Only that one period is worked
-out step by step; a join gives every block of the corpus its slot.
+Shares are exact fractions however fine the weights are, so no source is rounded away. The schedule is worked out
+as far as the sources last, and a join gives every block of the corpus its slot.
 """
 
 import heapq
@@ -15,15 +15,18 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.ranks import with_rank
 from starloom.plans.joins import broadcast_if_small
+from starloom.plans.lineage import stash
 from starloom.plans.steps import define
 
-# The longest period in slots, which also bounds the number of sources. Finer weights are rounded down to fit.
-MAX_PERIOD = 1 << 18
+MAX_SOURCES = 1 << 18
+MAX_BIGINT = (1 << 63) - 1
 
 RESULTS = ("epoch", "block", "release", "deadline", "slot", "position", "target_weight")
 
@@ -32,9 +35,9 @@ Weights = Mapping[str | None, float]
 
 def source_sizes(docs: DataFrame) -> dict[str | None, int]:
     """The number of documents of each source."""
-    sizes = dict(docs.groupBy("source").count().take(MAX_PERIOD + 1))
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"More than {MAX_PERIOD} sources cannot each have a weight; group them first.")
+    sizes = dict(docs.groupBy("source").count().take(MAX_SOURCES + 1))
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"More than {MAX_SOURCES} sources cannot each have a weight; group them first.")
     return sizes
 
 
@@ -49,19 +52,24 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None,
 
 
 def period_quotas(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the ratio of the weights, or the nearest below that fit in `MAX_PERIOD`."""
+    """The smallest whole numbers in the exact ratio of the weights. They may exceed 64 bits."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares)))
+    period = math.lcm(*(share.denominator for share in shares))
     return [int(share * period) for share in shares]
 
 
-def schedule_period(quotas: Sequence[int]) -> list[tuple[int, int]]:
-    """The source and its block for each slot of one period. Equal deadlines go to the source listed first."""
-    period, ready, slots = sum(quotas), [], []
-    releases = defaultdict(list, {0: [(source, 0) for source, quota in enumerate(quotas) if quota]})
-    for now in range(period):
+def schedule_stretch(quotas: Sequence[int], counts: Sequence[int], end: int) -> list[tuple[int, int]]:
+    """The source and its block for each slot before `end`, going on from the `counts` of blocks already placed.
+
+    Equal deadlines go to the source listed first.
+    """
+    period, start, ready, slots, releases = sum(quotas), sum(counts), [], [], defaultdict(list)
+    for source, (quota, block) in enumerate(zip(quotas, counts)):
+        if quota:
+            releases[max(start, block * period // quota)].append((source, block))
+    for now in range(start, end):
         for source, block in releases.pop(now, ()):
             heapq.heappush(ready, (-(-(block + 1) * period // quotas[source]), source, block))
         _, source, block = heapq.heappop(ready)
@@ -70,6 +78,12 @@ def schedule_period(quotas: Sequence[int]) -> list[tuple[int, int]]:
     return slots
 
 
+def schedule(spark: SparkSession, quotas: Sequence[int], n_slots: int) -> DataFrame:
+    """The first `n_slots` rows (source_no, block, slot) of the schedule for positive `quotas`."""
+    sources, blocks = np.array(schedule_stretch(quotas, [0] * len(quotas), n_slots), np.int64).reshape(-1, 2).T
+    return spark.createDataFrame(pa.table({"source_no": sources, "block": blocks, "slot": np.arange(n_slots)}))
+
+
 def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
     """Give documents (doc_id, text, source) their places in a mixture with the target `weights`.
 
@@ -77,7 +91,8 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
     The mixture ends where a slot would go to a source that has run out. Every input row comes back once per
     `epoch`, with its `block`, the block's `release`, `deadline` and `slot`, its own `position` from 0, and the
     source's `target_weight`; these replace columns of the same name. Slot and position are null for a document
-    that the mixture does not reach, and for a source without weight.
+    that the mixture does not reach, and for a source without weight. A release or deadline too far off for a
+    bigint is reported as the largest one.
 
     Weights are scaled to add up to one over the sources that have a block; null is a source like any other. Null
     ids and null, empty or long texts are mixed like all others, repeated rows each get a place of their own, and
@@ -89,22 +104,19 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
     supply = {name: size * epochs // block_docs for name, size in sizes.items() if weights.get(name)}
     sources = sorted((name for name in supply if supply[name]), key=lambda name: (name is None, name))
     quotas = period_quotas([weights[name] for name in sources])
-    slots, period = schedule_period(quotas), sum(quotas)
-    first_missing = (
-        supply[sources[source]] // quotas[source] * period + phase
-        for phase, (source, turn) in enumerate(slots)
-        if turn == supply[sources[source]] % quotas[source]
-    )
-
-    def small_table(rows: list[tuple], **types: pa.DataType) -> DataFrame:
-        table = pa.Table.from_struct_array(pa.array(rows, pa.struct(types)))
-        return broadcast_if_small(docs.sparkSession.createDataFrame(table), len(rows))
-
-    listed = [(name, number, quota, sizes[name]) for number, (name, quota) in enumerate(zip(sources, quotas)) if quota]
-    shares = small_table(listed, source=pa.string(), source_no=pa.int32(), quota=pa.int64(), n_docs=pa.int64())
-    phases = small_table(
-        [(*slot, phase) for phase, slot in enumerate(slots)], source_no=pa.int32(), turn=pa.int64(), phase=pa.int64()
-    )
+    period = sum(quotas)
+    # Some source has run out once its first missing block is due, or once all blocks are used.
+    due = (-(-(supply[name] + 1) * period // quota) for name, quota in zip(sources, quotas))
+    n_slots = min(min(due, default=0), sum(supply.values()))
+
+    listed = [(name, number, sizes[name], quotas[number] / period) for number, name in enumerate(sources)]
+    types = dict(source=pa.string(), source_no=pa.int64(), n_docs=pa.int64(), target_weight=pa.float64())
+    table = pa.Table.from_struct_array(pa.array(listed, pa.struct(types)))
+    shares = broadcast_if_small(docs.sparkSession.createDataFrame(table), len(listed))
+    planned = stash(schedule(docs.sparkSession, quotas, n_slots))
+    missing = planned.join(shares, "source_no").where(f"block >= n_docs * {epochs} DIV {block_docs}")
+    end = missing.selectExpr(f"coalesce(min(slot), {n_slots})").first()[0]
+    slots = broadcast_if_small(planned.where(f"slot < {end}"), end)
     # Columns travel one by one and not as a struct, so that those the caller drops stay out of the shuffle.
     given = docs.drop(*RESULTS)
     carried = [f"c{place}" for place in range(len(given.columns))]
@@ -116,15 +128,26 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
         ),
         place="epoch * n_docs + rank",
         block=f"place DIV {block_docs}",
-        turn="block % quota",
     )
     placed = define(
-        laid_out.join(phases, ["source_no", "turn"], "left"),
-        release=f"block * {period} DIV quota",
-        deadline=f"((block + 1) * {period} + quota - 1) DIV quota",
-        _slot=f"block DIV quota * {period} + phase",
-        slot=f"if(_slot < {min(first_missing, default=0)}, _slot, NULL)",
+        laid_out.join(slots, ["source_no", "block"], "left").withColumn("bounds", _bounds(quotas)),
+        release="bounds.release",
+        deadline="bounds.deadline",
         position=f"slot * {block_docs} + place % {block_docs}",
-        target_weight=f"try_divide(quota, {period})",
     )
     return placed.select(*carried, *RESULTS).toDF(*given.columns, *RESULTS)
+
+
+def _bounds(quotas: Sequence[int]) -> Column:
+    """The release and deadline of each row's source_no and block. The products can outgrow every SQL number."""
+    period, by_source = sum(quotas), np.array(quotas or [1], object)
+
+    @F.arrow_udf("release bigint, deadline bigint")
+    def bounds(sources: pa.Array, blocks: pa.Array) -> pa.Array:
+        quota, block = by_source[sources.fill_null(0).to_numpy()], blocks.fill_null(0).to_numpy().astype(object)
+        unweighted = sources.is_null().to_numpy(zero_copy_only=False)
+        exact = block * period // quota, -(-(block + 1) * period // quota)
+        columns = [pa.array(np.minimum(slots, MAX_BIGINT).astype(np.int64), mask=unweighted) for slots in exact]
+        return pa.StructArray.from_arrays(columns, ["release", "deadline"])
+
+    return bounds("source_no", "block")

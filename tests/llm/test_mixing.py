@@ -1,10 +1,12 @@
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from starloom.llm.mixing import MAX_PERIOD, mix_sources, period_quotas, schedule_period, tempered_weights
+from starloom.llm.mixing import mix_sources, period_quotas, schedule_stretch, tempered_weights
 from starloom.llm.queries import source_mixture
 from tests.llm import corpus
 from tests.support.compare import rows_of, table_rows
@@ -27,12 +29,35 @@ def in_order(rows):
 def test_every_prefix_of_the_schedule_is_fair(seed):
     draw = random.Random(seed)
     quotas = [1, *(draw.choice([0, 1, 1, 2, 7, 30, 200]) for _ in range(seed))]
-    assert_less_than_one_block_off([source for source, _ in schedule_period(quotas)] * 2, dict(enumerate(quotas)))
+    period = schedule_stretch(quotas, [0] * len(quotas), sum(quotas))
+    assert_less_than_one_block_off([source for source, _ in period] * 2, dict(enumerate(quotas)))
 
 
 def test_weights_become_small_whole_numbers():
     assert period_quotas([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert MAX_PERIOD - 2 <= sum(period_quotas([2**0.5, 3**0.5])) <= MAX_PERIOD
+    assert Fraction(*period_quotas([2**0.5, 3**0.5])) == Fraction(str(2**0.5)) / Fraction(str(3**0.5))
+
+
+def test_tiny_sources_keep_their_share_of_a_large_mixture(spark):
+    weights = {"one": 1, "three": 3, "large": 200_003, "medium": 99_993}
+    source = "CASE WHEN id < 1 THEN 'one' WHEN id < 4 THEN 'three' WHEN id < 200007 THEN 'large' ELSE 'medium' END"
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "'text' AS text", f"{source} AS source")
+    mixed = mix_sources(docs, weights).where("position IS NOT NULL").toArrow().sort_by("position").to_pydict()
+    assert Counter(mixed["source"]) == weights and mixed["position"] == list(range(300_000))
+    assert_less_than_one_block_off(mixed["source"], weights)
+
+
+@pytest.mark.parametrize("least", [1e-7, 1e-40])
+def test_releases_and_deadlines_come_from_the_exact_weights(spark, least):
+    weights = {"a": 2**0.5, "b": 3**0.5, "c": least}
+    total = sum(Fraction(str(weight)) for weight in weights.values())
+    found = rows_of(mix_sources(corpus.documents(spark, [(n, "", "en", "abc"[n % 3]) for n in range(90)]), weights))
+    assert in_order(found)
+    for row in found:
+        share = Fraction(str(weights[row["source"]])) / total
+        assert row["target_weight"] == float(share)
+        assert row["release"] == min(math.floor(row["block"] / share), 2**63 - 1)
+        assert row["deadline"] == min(math.ceil((row["block"] + 1) / share), 2**63 - 1)
 
 
 def test_sample_is_mixed_without_repeats(spark, sample_dir):
