@@ -2,7 +2,10 @@
 
 Long words are normal in one language and symbols in one source, so no fixed cutoff suits all. Each signal is
 sketched per language and source, and a document fails if it lies far outside the bulk of its own group.
-Unlike a cut at a fixed percentile, such fences reject nothing from a group that is clean.
+Unlike a cut at a fixed percentile, such fences reject next to nothing from a group that is clean.
+
+The bulk is judged from the median and the nearer quartile of the group's distinct texts. Junk that makes up a
+third of them can take over one quartile, but neither both nor the median, and copies add no weight.
 """
 
 from collections.abc import Sequence
@@ -28,8 +31,12 @@ MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines b
 # What no group's habits excuse: next to no text, or a fifth of it repeated.
 BASE_RULE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-# The quantiles that bound a group's bulk, and how many times its width the fences lie beyond it.
-BULK = {"low": 0.1, "high": 0.9}
+QUARTILES = {"low": 0.25, "median": 0.5, "high": 0.75}
+
+# The bulk is the middle 80% of a group. In a bell curve that is 3.8 times the way from the median to a quartile.
+BULK_WIDTH = "3.8d * least(median - low, high - median)"
+
+# How many times its width the fences lie beyond the bulk.
 REACH = 3.0
 MIN_GROUP_DOCS = 50
 
@@ -55,19 +62,20 @@ SIGNALS = (
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Put counts in the place of `text`, and the verdict `base_failed` of the fixed rule.
+    """Put a `text_hash` and counts in the place of `text`, and the verdict `base_failed` of the fixed rule.
 
     The counts are n_words; word_chars, their code points; n_symbols; n_dup_lines, the lines with a word that equal
     an earlier line; n_repeat_words, the words in any run of five that the text has more than once; n_stutters, the
     words that equal the one before; and n_letterless, the words that are all ASCII and have no letter.
     """
-    counted = annotate(on_all_cores(docs), _measure, MEASURES, drop=("text", "base_failed"))
+    hashed = define(on_all_cores(docs).drop("text_hash"), text_hash="xxhash64(text)")
+    counted = annotate(hashed, _measure, MEASURES, drop=("text", "base_failed"))
     return define(counted, base_failed=BASE_RULE)
 
 
 def signal_sketches(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """A sketch per lang, source and signal, of all measured documents that pass the fixed rule."""
-    passing = measured.where("NOT base_failed")
+    """A sketch per lang, source and signal, of the distinct measured texts that pass the fixed rule."""
+    passing = measured.where("NOT base_failed").dropDuplicates(["lang", "source", "text_hash"])
     rows = passing.selectExpr("lang", "source", f"explode({_values(signals)}) AS (signal, value)")
     return sketches.sketch(rows, ["lang", "source", "signal"], "value")
 
@@ -77,17 +85,17 @@ def thresholds(
 ) -> DataFrame:
     """One row per lang and source with `fences`, a map from each signal to its lowest and highest good value.
 
-    A group of fewer than `min_docs` documents takes the merged sketch of its language, or failing that of all.
+    A group of fewer than `min_docs` distinct texts takes the merged sketch of its language, or failing that of all.
     """
     scopes = "array(to_json(struct(lang, source, 0 AS level)), to_json(struct(lang, 1 AS level)), 'all')"
     scoped = sketched.selectExpr("*", f"posexplode({scopes}) AS (level, scope)")
     options = scoped.select("lang", "source", "signal", "level", "scope").distinct()
-    bulks = options.join(sketches.quantiles(scoped, ["scope", "signal"], **BULK), ["scope", "signal"])
+    bulks = options.join(sketches.quantiles(scoped, ["scope", "signal"], **QUARTILES), ["scope", "signal"])
     chosen = first_row(bulks.where(f"n_values >= {min_docs} OR scope = 'all'"), ["lang", "source", "signal"], "level")
 
     def fence(signal: Signal) -> Sql:
-        margin = f"{reach}d * greatest(high - low, {signal.min_width}d)"
-        return f"struct({f'low - {margin}' if signal.two_sided else '0d'} AS lowest, high + {margin} AS highest)"
+        margin = f"({BULK_WIDTH} / 2 + {reach}d * greatest({BULK_WIDTH}, {signal.min_width}d))"
+        return f"struct({f'median - {margin}' if signal.two_sided else '0d'} AS lowest, median + {margin} AS highest)"
 
     by_signal = " ".join(f"WHEN '{signal.name}' THEN {fence(signal)}" for signal in signals)
     fences = f"map_from_entries(collect_list(struct(signal, CASE signal {by_signal} END)))"
@@ -101,8 +109,8 @@ def judge_quality(
 
     Every input row comes back without `text` and with the columns of `measure`, the `failed_signals`, and `kept`;
     these replace columns of the same name. A null or blank text has no words and fails the fixed rule. A null
-    lang or source is a group like any other. Repeated rows count as often as they occur, a value on a fence
-    passes, texts of any length are read whole, and an empty table gives an empty result.
+    lang or source is a group like any other. Copies of a text count once towards their group's fences, a value on a
+    fence passes, texts of any length are read whole, and an empty table gives an empty result.
     """
     stored = stash(measure(docs.drop("failed_signals", "kept")).selectExpr("struct(*) AS row"))
     sketched = checkpoint(signal_sketches(stored.select("row.*"), signals))

@@ -49,6 +49,20 @@ def test_fences_follow_the_group(spark):
     assert failed == {60: ["symbols"], 200: ["symbols"], 202: ["word_length"]}
 
 
+def test_plentiful_junk_does_not_widen_the_fences(spark):
+    # Made-up junk: words between bars, and words that are far too short or too long.
+    barred = [corpus.prose(n, 100).replace(" ", " | ") for n in range(33)]
+    short = [" ".join(chr(0x4E00 + n + at) for at in range(100)) for n in range(33)]
+    long = [corpus.prose(n, 100, 10**30) for n in range(17)]
+    junk = {f"{share}%": barred[:share] for share in (15, 25, 33)}
+    junk |= {"copies": barred[:1] * 500, "short": short, "both ends": short[:16] + long}
+    rows = [(0, text, "en", source) for source, texts in junk.items() for text in texts]
+    rows += [(1, corpus.prose(n, 100), "en", source) for source in junk for n in range(100 - len(set(junk[source])))]
+    found = rows_of(judge_quality(corpus.documents(spark, rows)))
+    assert len(found) == len(rows)
+    assert {row["source"] for row in found if row["kept"] != (row["doc_id"] == 1)} == set()
+
+
 def test_stutters_and_letterless_words_are_counted_within_each_text(spark):
     texts = [*corpus.ODD_TEXTS, "la la la", "la 12 12 -- é 3a", "3a", "7"]
     found = rows_of(measure(corpus.documents(spark, list(enumerate(texts)))))
