@@ -43,11 +43,11 @@ MIN_GROUP_DOCS = 50
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio that is too high in bad text, or also too low. `min_width` stands in for the width of a narrow bulk."""
+    """A ratio that is too high in bad text, or also too low. `fallback_width` serves where the bulk has no width."""
 
     name: str
     value: Sql
-    min_width: float
+    fallback_width: float
     two_sided: bool = False
 
 
@@ -94,7 +94,7 @@ def thresholds(
     chosen = first_row(bulks.where(f"n_values >= {min_docs} OR scope = 'all'"), ["lang", "source", "signal"], "level")
 
     def fence(signal: Signal) -> Sql:
-        margin = f"({BULK_WIDTH} / 2 + {reach}d * greatest({BULK_WIDTH}, {signal.min_width}d))"
+        margin = f"({BULK_WIDTH} / 2 + {reach}d * coalesce(nullif({BULK_WIDTH}, 0d), {signal.fallback_width}d))"
         return f"struct({f'median - {margin}' if signal.two_sided else '0d'} AS lowest, median + {margin} AS highest)"
 
     by_signal = " ".join(f"WHEN '{signal.name}' THEN {fence(signal)}" for signal in signals)

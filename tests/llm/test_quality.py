@@ -84,6 +84,18 @@ def test_stutter_fails_and_figures_pass_only_where_they_are_usual(spark):
     assert failed == {60: ["stutter"], 61: ["letterless_words"]}
 
 
+def test_a_narrow_bulk_sets_its_own_fence(spark):
+    # Made-up texts whose first words come twice.
+    def stuttering(seed, n_doubled):
+        tokens = corpus.words(corpus.prose(seed, 200))
+        return " ".join(f"{word} {word}" if at < n_doubled else word for at, word in enumerate(tokens))
+
+    rows = [*((n, stuttering(n, n % 5)) for n in range(60)), (60, stuttering(60, 60))]
+    rows += [(100 + n, stuttering(n, 20 + n), "en", "songs") for n in range(60)]
+    found = rows_of(judge_quality(corpus.documents(spark, rows)))
+    assert {row["doc_id"]: row["failed_signals"] for row in found if not row["kept"]} == {60: ["stutter"]}
+
+
 def test_odd_rows(spark):
     texts = [*corpus.ODD_TEXTS, corpus.prose(0, 400_000, 25), "x" * 3_000_000, "a b c d e f a b c d e <|>", "la " * 6]
     rows = [(n, text, None, None) for n, text in enumerate(texts)] * 2
