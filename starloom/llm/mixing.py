@@ -6,13 +6,13 @@ missed, and after any t slots a source has had more than w * t - 1 and fewer tha
 stretch of the mixture, not just the whole, has the target weights.
 
 Shares are exact fractions however fine the weights are, so no source is rounded away. The schedule is worked out
-as far as the sources last, and a join gives every block of the corpus its slot.
+in stretches, side by side, as far as the sources last, and a join gives every block of the corpus its slot.
 """
 
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -23,11 +23,15 @@ from pyspark.sql import functions as F
 from starloom.llm.ranks import with_rank
 from starloom.plans.joins import broadcast_if_small
 from starloom.plans.lineage import stash
-from starloom.plans.steps import define
+from starloom.plans.steps import define, spread
 
 MAX_SOURCES = 1 << 18
 MAX_BIGINT = (1 << 63) - 1
 
+# A stretch grows with the number of sources, so that the counts at its boundaries stay a small part of the work.
+STRETCH_SLOTS = 1 << 16
+STRETCH_SLOTS_PER_SOURCE = 4
+
 RESULTS = ("epoch", "block", "release", "deadline", "slot", "position", "target_weight")
 
 Weights = Mapping[str | None, float]
@@ -78,10 +82,34 @@ def schedule_stretch(quotas: Sequence[int], counts: Sequence[int], end: int) ->
     return slots
 
 
-def schedule(spark: SparkSession, quotas: Sequence[int], n_slots: int) -> DataFrame:
-    """The first `n_slots` rows (source_no, block, slot) of the schedule for positive `quotas`."""
-    sources, blocks = np.array(schedule_stretch(quotas, [0] * len(quotas), n_slots), np.int64).reshape(-1, 2).T
-    return spark.createDataFrame(pa.table({"source_no": sources, "block": blocks, "slot": np.arange(n_slots)}))
+def schedule(spark: SparkSession, quotas: Sequence[int], n_slots: int, stretch_slots: int | None = None) -> DataFrame:
+    """The first `n_slots` rows (source_no, block, slot) of the schedule for positive `quotas`.
+
+    Tasks first find how many blocks can wait out each stretch. That fixes every source's count at the boundaries,
+    and from those the tasks fill the stretches. The rows are those of one unbroken run, whatever `stretch_slots`.
+    """
+    length = stretch_slots or max(STRETCH_SLOTS, STRETCH_SLOTS_PER_SOURCE * len(quotas))
+
+    def find_rooms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for end in batch["id"].to_pylist():
+                yield pa.record_batch({"end": [end], "rooms": [_rooms(quotas, end - length, end)]})
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts in (row.as_py() for row in batch["counts"]):
+                start = sum(counts)
+                end = min(start + length, n_slots)
+                sources, blocks = np.array(schedule_stretch(quotas, counts, end), np.int64).reshape(-1, 2).T
+                yield pa.record_batch({"source_no": sources, "block": blocks, "slot": np.arange(start, end)})
+
+    rooms = []
+    if n_slots > length:
+        found = spark.range(length, n_slots, length).mapInArrow(find_rooms, "end bigint, rooms array<bigint>")
+        ordered = found.toArrow().sort_by("end")
+        rooms = ((end.as_py(), row.as_py()) for end, row in zip(ordered["end"], ordered["rooms"]))
+    starts = spark.createDataFrame(pa.table({"counts": list(_boundary_counts(quotas, rooms))}))
+    return spread(starts).mapInArrow(fill, "source_no bigint, block bigint, slot bigint")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs: int = 1, seed: int = 0) -> DataFrame:
@@ -138,6 +166,41 @@ def mix_sources(docs: DataFrame, weights: Weights, block_docs: int = 1, epochs:
     return placed.select(*carried, *RESULTS).toDF(*given.columns, *RESULTS)
 
 
+def _rooms(quotas: Sequence[int], start: int, end: int) -> np.ndarray:
+    """For each source, the fewest blocks left waiting after a slot of the stretch since its latest release.
+
+    How many wait follows from the releases alone, since every slot takes one block.
+    """
+    period, released, latest = sum(quotas), np.zeros(end - start, np.int64), []
+    for quota in quotas:
+        blocks = range(-(-start * quota // period), -(-end * quota // period))
+        offsets = [block * period // quota - start for block in blocks]
+        released[offsets] += 1
+        latest.append(offsets[-1] if offsets else 0)
+    waiting = sum(-(-start * quota // period) for quota in quotas) - start + np.cumsum(released - 1)
+    return np.minimum.accumulate(waiting[::-1])[::-1][latest]
+
+
+def _boundary_counts(quotas: Sequence[int], stretches: Iterable[tuple[int, Sequence[int]]]) -> Iterator[np.ndarray]:
+    """The blocks that each source has had at slot 0 and after each stretch, given the stretches' ends and `_rooms`.
+
+    At a boundary a source has at most one block that is released but not yet due. Such blocks yield to all others,
+    so they get a slot only when more of them wait than there is room for, and then by earliest deadline.
+    """
+    period, counts = sum(quotas), [0] * len(quotas)
+    yield np.array(counts, np.int64)
+    for end, rooms in stretches:
+        waiting = []
+        for room, source in sorted(zip(rooms, range(len(quotas)))):
+            block, remainder = divmod(end * quotas[source], period)
+            counts[source] = max(counts[source], block)
+            if remainder and counts[source] == block:
+                heapq.heappush(waiting, (-(-(block + 1) * period // quotas[source]), source))
+                if len(waiting) > room:
+                    counts[heapq.heappop(waiting)[1]] += 1
+        yield np.array(counts, np.int64)
+
+
 def _bounds(quotas: Sequence[int]) -> Column:
     """The release and deadline of each row's source_no and block. The products can outgrow every SQL number."""
     period, by_source = sum(quotas), np.array(quotas or [1], object)

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from starloom.llm.mixing import mix_sources, period_quotas, schedule_stretch, tempered_weights
+from starloom.llm.mixing import mix_sources, period_quotas, schedule, schedule_stretch, tempered_weights
 from starloom.llm.queries import source_mixture
 from tests.llm import corpus
 from tests.support.compare import rows_of, table_rows
@@ -33,6 +33,16 @@ def test_every_prefix_of_the_schedule_is_fair(seed):
     assert_less_than_one_block_off([source for source, _ in period] * 2, dict(enumerate(quotas)))
 
 
+@pytest.mark.parametrize("stretch_slots", [1, 7, 400])
+def test_tasks_fill_stretches_as_one_unbroken_run_would(spark, stretch_slots):
+    draw = random.Random(stretch_slots)
+    quotas = [draw.choice([1, 1, 2, 7, 30, 200]) for _ in range(25)]
+    planned = schedule(spark, quotas, 1500, stretch_slots)
+    assert planned._jdf.queryExecution().optimizedPlan().nodeName() == "MapInArrow"
+    found = sorted((row["slot"], (row["source_no"], row["block"])) for row in rows_of(planned))
+    assert found == list(enumerate(schedule_stretch(quotas, [0] * len(quotas), 1500)))
+
+
 def test_weights_become_small_whole_numbers():
     assert period_quotas([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert Fraction(*period_quotas([2**0.5, 3**0.5])) == Fraction(str(2**0.5)) / Fraction(str(3**0.5))
