@@ -6,9 +6,11 @@ rule out a link, and settled without looking at its points when they guarantee e
 that remains goes on in a task, with the blocks' own trees. Equal directions are merged first.
 
 How much is pruned depends on the data. Clustered vectors prune well. Vectors spread evenly over many dimensions
-are all about equally far apart, and then no exact method avoids comparing most blocks with each other.
+are all about equally far apart, and then no exact method avoids comparing most blocks with each other. Time then
+grows with the square of the input, but disk does not: tasks read the stored trees, and none is copied per pair.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -33,6 +35,11 @@ BLOCK_POINTS = 8192
 FAN_OUT = 64
 NET_SAMPLE = 512
 
+# Trees are shuffled to their pairs only if that copies them at most this often on average.
+MAX_TREE_COPIES = 3
+# Otherwise each task compares two partitions of the stored trees, which hold about this many points.
+PARTITION_POINTS = 32_768
+
 
 def _distance(a: str, b: str) -> str:
     return f"sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0d, (total, square) -> total + square))"
@@ -111,6 +118,8 @@ def _traverse(vectors: DataFrame, min_cosine: float, block_points: int) -> Trave
     rows = join_back(units.dropna(), points.select("unit", "point"), ["unit"]).unionByName(
         units.where("unit IS NULL"), allowMissingColumns=True
     )
+    rows = stash(rows.drop("unit"))
+    release(units)
 
     settled = []
     pairs = levels[0].selectExpr("node AS parent_a", "node AS parent_b")
@@ -126,7 +135,9 @@ def _traverse(vectors: DataFrame, min_cosine: float, block_points: int) -> Trave
         settled.append(near.where("is_settled"))
         pairs = near.where("NOT is_settled").selectExpr("node_a AS parent_a", "node_b AS parent_b")
     pairs = reduce(DataFrame.unionByName, settled)
-    return Traversal(rows.drop("unit"), points, pairs.where("is_whole"), _with_trees(pairs, points, reach))
+    top = Traversal(rows, stash(points.drop("unit")), pairs.where("is_whole"), _with_trees(pairs, points, reach))
+    release(points)
+    return top
 
 
 def _grow(points: DataFrame, block_points: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -180,14 +191,33 @@ def _with_trees(pairs: DataFrame, points: DataFrame, reach: float) -> DataFrame:
         tree = CoverTree.build(block["point"].to_numpy(), block["weight"].to_numpy(), _matrix(block), reach)
         return pa.table({"node": block["node"][:1], "tree": [tree.to_bytes()]})
 
-    n_tasks = max(task_slots(points.sparkSession), points.count() // BLOCK_POINTS)
-    blocks = points.repartition(n_tasks, "node").groupBy("node")
-    trees = checkpoint(blocks.applyInArrow(build, "node long, tree binary"))
-    undecided = pairs.where("NOT is_whole").select("node_a", "node_b")
-    both = undecided.join(shuffled(suffixed(trees, "_a")), "node_a").join(shuffled(suffixed(trees, "_b")), "node_b")
+    n_points = points.count()
+    n_tasks = max(task_slots(points.sparkSession), n_points // BLOCK_POINTS)
+    blocks = points.select("node", "point", "weight", "unit").repartition(n_tasks, "node").groupBy("node")
+    trees = blocks.applyInArrow(build, "node long, tree binary")
+    undecided = pairs.where("NOT is_whole")
+    n_copied, n_pairs = undecided.selectExpr("coalesce(sum(n_points_a), 0)", "count(*)").first()
+    if n_copied <= MAX_TREE_COPIES * n_points:
+        both = _shuffle_trees(undecided.select("node_a", "node_b"), checkpoint(trees))
+    else:
+        n_busy = min(n_pairs, 4 * task_slots(points.sparkSession))
+        both = _cross_trees(undecided, trees, max(math.isqrt(n_busy), n_points // PARTITION_POINTS))
     return both.selectExpr("tree_a", "if(node_a != node_b, tree_b, NULL) AS tree_b")
 
 
+def _shuffle_trees(pairs: DataFrame, trees: DataFrame) -> DataFrame:
+    """Send each pair a copy of its trees."""
+    return pairs.join(shuffled(suffixed(trees, "_a")), "node_a").join(shuffled(suffixed(trees, "_b")), "node_b")
+
+
+def _cross_trees(pairs: DataFrame, trees: DataFrame, n_partitions: int) -> DataFrame:
+    """Pick the pairs from the product of the stored trees with themselves, which reads them and writes nothing."""
+    partners = summarise(pairs.withColumnRenamed("node_a", "node"), ["node"], partners="collect_list(node_b)")
+    stored = checkpoint(trees.join(shuffled(partners), "node", "left").repartition(n_partitions))
+    both = suffixed(stored, "_a").crossJoin(suffixed(stored.drop("partners"), "_b").hint("shuffle_replicate_nl"))
+    return both.where("array_contains(partners_a, node_b)")
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["unit"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 

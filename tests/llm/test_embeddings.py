@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from starloom.llm.cover_tree import CoverTree, chord, linked_nodes
-from starloom.llm.embeddings import near_duplicate_vectors, similar_pairs
+from starloom.llm.embeddings import _traverse, near_duplicate_vectors, similar_pairs
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 
@@ -55,6 +55,17 @@ def test_links_across_blocks_match_brute_force(spark):
     assert_same_rows(near_duplicate_vectors(vectors, block_points=100), expected, "vec_id")
 
 
+def test_blocks_that_cannot_be_pruned_are_compared_without_copying_their_trees(spark):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(400, 32))
+    points[300:] = points[:100] + 0.45 * draw.normal(size=(100, 32))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    assert "Exchange" not in _traverse(vectors, 0.9, 50).blocks._jdf.queryExecution().executedPlan().toString()
+    pairs = similar_pairs(vectors, block_points=50)
+    assert sorted(map(list, pairs.collect())) == np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist() != []
+
+
 def test_pairs_are_listed_once(spark):
     draw = np.random.default_rng(2)
     points = np.vstack([draw.normal(size=(150, 4)), [-9, 0, 0, 0] + draw.normal(size=(50, 4)) / 50])
