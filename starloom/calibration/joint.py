@@ -7,7 +7,8 @@ exposures that share them. Exposures share objects only within a field group, an
 in the instruments' terms.
 
 The fit alternates between corrections and object positions. Each half is solved exactly by sums per
-exposure, instrument or object, so no task ever holds a group.
+exposure, instrument or object, so no task ever holds a group. The detections are laid out once, by patch
+of sky, and stay there: a pass shuffles only rows per exposure and the list of false matches.
 """
 
 import logging
@@ -22,12 +23,14 @@ from starloom.calibration.distortion import DETECTOR_PLACE, INSTRUMENT, TERMS, f
 from starloom.calibration.frames import field_groups
 from starloom.calibration.matching import MATCH_ARCSEC, with_position, with_star_plane
 from starloom.calibration.observations import KEY, Observations
+from starloom.calibration.patches import PATCH_SETTINGS, Patches, area_at, join_in_patch
 from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
 from starloom.functions.wcs import DETERMINANT, MATRIX_COLUMNS
 from starloom.operators.friends import friends_of_friends
 from starloom.plans.joins import join_back
-from starloom.plans.lineage import checkpoint, release, stash
+from starloom.plans.lineage import checkpoint, checkpoint_in_place, release, stash
+from starloom.plans.session import settings
 from starloom.plans.steps import Sql, define, redefine, summarise
 
 log = logging.getLogger(__name__)
@@ -69,50 +72,74 @@ def joint_astrometry(observations: Observations, axes: Axes = PLANE_AXES) -> Dat
     The fit runs until every group has settled. It must: each pass lowers the sum that it minimises.
     """
     groups = stash(field_groups(observations.exposures).select(KEY, "group_id"))
-    start = checkpoint(_ties(observations, axes).join(groups, KEY))
-    ties = define(start, **dict.fromkeys(MOVE, "0D"))
-    for number in count():
-        models = fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy"))
-        corrected = _corrected(ties, models)
-        objects = stash(_fit_objects(corrected, OVERRELAXATION if number else 1))
-        steps = summarise(objects, ["object_group"], step="sqrt(avg(step_squared))")
-        n_moving = steps.where(f"step >= {SETTLED_ARCSEC}D AND NOT isnan(step)").count()
-        log.info("After pass %d, %d groups are still moving.", number + 1, n_moving)
-        judged = corrected.drop(*MOVE).join(objects, OBJECT)
-        if n_moving == 0:
-            return _report(observations.frames.join(groups, KEY), start, judged, axes)
-        miss = f"hypot(off_x - {_along('x', 'move')}, off_y - {_along('y', 'move')})"
-        earlier, ties = ties, stash(without_false_matches(judged, miss).select(*ties.columns))
-        release(earlier, models, objects)
+    sightings, anchored = _sightings(observations)
+    frames = observations.frames.join(groups, KEY)
+    patches = Patches.of(sightings, OBJECT)
+    with settings(frames.sparkSession, PATCH_SETTINGS):
+        start = checkpoint_in_place(_ties(patches, anchored.join(groups, KEY), axes))
+        judged, models = _settle(patches, start)
+        judged = join_in_patch(judged, patches.deal(frames.select(KEY, *MATRIX_COLUMNS)), [KEY])
+        return _report(frames, start, judged, models, axes)
 
 
 def without_false_matches(pairs: DataFrame, miss: Sql) -> DataFrame:
     """Drop the pairs whose `miss` stands out in their own exposure. Other exposures have no say."""
-    limits = summarise(pairs, [KEY], largest_miss=f"greatest({OUTLIER_MEANS}D * avg({miss}), {NEGLIGIBLE_ARCSEC}D)")
-    return join_back(pairs, limits, [KEY]).where(f"{miss} <= largest_miss")
+    return join_back(pairs, _miss_limits(pairs, miss), [KEY]).where(f"{miss} <= largest_miss")
 
 
-def _ties(observations: Observations, axes: Axes) -> DataFrame:
-    """Detections with their object, and the residual (dx, dy) to that object's starting position.
+def _miss_limits(pairs: DataFrame, miss: Sql) -> DataFrame:
+    return summarise(pairs, [KEY], largest_miss=f"greatest({OUTLIER_MEANS}D * avg({miss}), {NEGLIGIBLE_ARCSEC}D)")
 
-    Each also carries its frame's axes as vectors in space. An object's move is such a vector too,
-    because the frames that share it may face any way, as they do around a pole.
-    """
-    detections = define(observations.identified, **DETECTOR_PLACE)
-    detections = checkpoint(detections.select(KEY, "p", "q", "u", "v", "du", "dv", "source_id", "is_best"))
+
+def _settle(patches: Patches, start: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alternate until no group moves. Returns the kept ties, corrected and beside their objects, and the models."""
+    miss = f"hypot(off_x - {_along('x', 'move')}, off_y - {_along('y', 'move')})"
+    kept, ties, earlier = start, define(start, **dict.fromkeys(MOVE, "0D")), ()
+    for number in count():
+        models = fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy"))
+        dealt = checkpoint_in_place(patches.deal(models))
+        objects = _fit_objects(_corrected(ties, dealt), OVERRELAXATION if number else 1)
+        moves = checkpoint_in_place(objects.select("patch", *OBJECT, *MOVE, "object_group", "step_squared"))
+        steps = summarise(moves, ["object_group"], step="sqrt(avg(step_squared))")
+        n_moving = steps.where(f"step >= {SETTLED_ARCSEC}D AND NOT isnan(step)").count()
+        log.info("After pass %d, %d groups are still moving.", number + 1, n_moving)
+        if n_moving == 0:
+            return join_in_patch(_corrected(kept, dealt), objects, OBJECT), models
+        judged = join_in_patch(_corrected(kept, dealt), moves, OBJECT)
+        limited = join_in_patch(judged, patches.deal(_miss_limits(judged, miss)), [KEY])
+        trusted = limited.where(f"{miss} <= largest_miss")
+        dropped = stash(join_in_patch(start.select("patch", "tie_id"), trusted, ["tie_id"], "left_anti"))
+        release(models, dealt, *earlier)
+        kept = join_in_patch(start, dropped, ["tie_id"], "left_anti")
+        ties, earlier = join_in_patch(kept, moves.select("patch", *OBJECT, *MOVE), OBJECT), (moves, dropped)
+
+
+def _sightings(observations: Observations) -> tuple[DataFrame, DataFrame]:
+    """Detections with their object, its area and the residual (du, dv) to it; and the frames with stars enough."""
+    detections = define(observations.identified, **DETECTOR_PLACE, area=area_at("near_ra", "near_dec"))
+    detections = checkpoint(detections.select(KEY, "p", "q", "u", "v", "du", "dv", "source_id", "is_best", "area"))
     shifts = summarise(detections.where("is_best"), [KEY], n_stars="count(*)", shift_u="avg(du)", shift_v="avg(dv)")
     frames = stash(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(observations.frames, KEY))
     to_stars = detections.where("is_best").selectExpr(
-        KEY, "p", "q", "true AS catalogued", "source_id AS object_id", "du", "dv"
+        KEY, "p", "q", "true AS catalogued", "source_id AS object_id", "du", "dv", "area"
     )
-    ties = to_stars.union(_ties_without_catalog(detections.where("source_id IS NULL"), frames)).join(frames, KEY)
+    return to_stars.union(stash(_ties_without_catalog(detections.where("source_id IS NULL"), frames))), frames
+
 
-    columns = [KEY, *INSTRUMENT, *OBJECT, "p", "q"]
+def _ties(patches: Patches, frames: DataFrame, axes: Axes) -> DataFrame:
+    """The sightings on the given frames, with their residual as (dx, dy).
+
+    Each also carries its frame's axes as vectors in space. An object's move is such a vector too,
+    because the frames that share it may face any way, as they do around a pole.
+    """
+    columns = ["patch", "monotonically_increasing_id() AS tie_id", KEY, "group_id", *INSTRUMENT, *OBJECT, "p", "q"]
     plane_axes = list(zip(AXES, unit_vector("crval1 + 90", "0"), unit_vector("crval1", "crval2 + 90")))
     for name, (east, north) in axes.items():
         columns.append(f"du * {east} + dv * {north} AS d{name}")
         columns += [f"{east} * {u} + {north} * {v} AS {name}_{axis}" for axis, u, v in plane_axes]
-    return ties.selectExpr(*columns)
+    headers = frames.select(KEY, "group_id", *INSTRUMENT, "crval1", "crval2", *MATRIX_COLUMNS)
+    # With one side already in place, Spark keeps the layout by patch instead of choosing its own.
+    return join_in_patch(patches.sightings, checkpoint_in_place(patches.deal(headers)), [KEY]).selectExpr(*columns)
 
 
 def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame:
@@ -127,21 +154,24 @@ def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame
     # An object with two detections on one exposure is a blend and would pull them together.
     sightings = join_back(members, objects.where("n > 1 AND n = n_exposures"), ["component"])
     return with_star_plane(sightings, "mean_ra", "mean_dec").selectExpr(
-        KEY, "p", "q", "false", "component", "star_u - u", "star_v - v"
+        *(KEY, "p", "q", "false AS catalogued", "component AS object_id", "star_u - u AS du", "star_v - v AS dv"),
+        f"{area_at('mean_ra', 'mean_dec')} AS area",
     )
 
 
 def _corrected(ties: DataFrame, models: DataFrame) -> DataFrame:
     """Add the exposure's model and (off_x, off_y): the corrected detection, seen from its object's first position."""
-    return define(ties.join(models, KEY), **{f"off_{axis}": f"{model_at(n)} - d{axis}" for n, axis in enumerate("xy")})
+    offsets = {f"off_{axis}": f"{model_at(n)} - d{axis}" for n, axis in enumerate("xy")}
+    return define(join_in_patch(ties, models, [KEY]), **offsets)
 
 
 def _fit_objects(corrected: DataFrame, relaxation: float) -> DataFrame:
     """With the corrections held: each object's next move from its starting position, and the mean of its sightings."""
     means = {f"mean_{axis}": f"avg(off_x * x_{axis} + off_y * y_{axis})" for axis in AXES}
     earlier = {f"earlier_{axis}": f"any_value(move_{axis})" for axis in AXES}
+    totals = {"object_group": "min(group_id)", "n_sightings": "count(*)"}
     return define(
-        summarise(corrected, OBJECT, object_group="min(group_id)", n_sightings="count(*)", **means, **earlier),
+        summarise(corrected, ["patch", *OBJECT], **totals, **means, **earlier),
         _share=f"n_sightings / (n_sightings + if(catalogued, {CATALOG_WEIGHT}, 0))",
         **{f"_step_{axis}": f"{double(relaxation)} * (_share * mean_{axis} - earlier_{axis})" for axis in AXES},
         **{f"move_{axis}": f"earlier_{axis} + _step_{axis}" for axis in AXES},
@@ -154,22 +184,22 @@ def _along(frame_axis: str, vector: str) -> Sql:
     return "(" + " + ".join(f"{frame_axis}_{axis} * {vector}_{axis}" for axis in AXES) + ")"
 
 
-def _report(frames: DataFrame, start: DataFrame, corrected: DataFrame, axes: Axes) -> DataFrame:
+def _report(frames: DataFrame, start: DataFrame, corrected: DataFrame, models: DataFrame, axes: Axes) -> DataFrame:
     """The solution and scatter of each exposure, beside its field group."""
     before = summarise(start.where("catalogued"), [KEY], rms_before="sqrt(var_pop(dx) + var_pop(dy))")
     off_centre = " + ".join(f"pow(off_{axis} - {_along(axis, 'mean')}, 2)" for axis in "xy")
     offsets = {f"off_{axis}": f"off_x * {x} + off_y * {y}" for axis, x, y in zip("uv", *axes.values())}
     solutions = summarise(
-        define(corrected.join(frames.select(KEY, *MATRIX_COLUMNS), KEY), **offsets),
+        define(corrected, **offsets),
         [KEY],
         n_stars="count_if(catalogued)",
         n_shared="count_if(n_sightings > 1)",
-        model="any_value(model)",
         rms_catalog="sqrt(avg(if(catalogued, off_x * off_x + off_y * off_y, NULL)))",
         **{f"rms_{axis}": f"stddev_pop(if(catalogued, off_{axis}, NULL))" for axis in "uv"},
         rms_internal=f"sqrt(avg(({off_centre}) * try_divide(n_sightings, n_sightings - 1)))",
     )
-    solved = frames.join(solutions.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(before, KEY), KEY, "left")
+    enough = solutions.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(models, KEY)
+    solved = frames.join(enough.join(before, KEY), KEY, "left")
     halves = f"slice(model, 1, {len(TERMS)}), slice(model, {len(TERMS) + 1}, {len(TERMS)})"
     in_plane = " || ".join(f"zip_with({halves}, (a, b) -> a * {x} + b * {y})" for x, y in zip(*axes.values()))
     return with_model_applied(checkpoint(redefine(solved, model=in_plane))).selectExpr(

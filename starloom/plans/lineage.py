@@ -45,6 +45,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def checkpoint_in_place(frame: DataFrame) -> DataFrame:
+    """As `checkpoint`, and Spark remembers the partitioning, so that a join on its keys shuffles only the other side.
+
+    An adaptive plan does not tell how its result is partitioned. Joins that may be skewed must come earlier.
+    """
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(frame)
+
+
 def stash(frame: DataFrame) -> DataFrame:
     """Cut lineage through a Parquet table, and free the shuffle files behind it.
 

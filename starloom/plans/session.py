@@ -29,6 +29,11 @@ def task_slots(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """How many tasks keep all cores busy and get at most about `per_task` of an `amount` each."""
+    return max(task_slots(spark), -(-amount // per_task))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
