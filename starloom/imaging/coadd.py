@@ -3,6 +3,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starloom.functions.arrays import pixel_cells
@@ -10,47 +11,65 @@ from starloom.functions.photometry import BAND_OR_UNKNOWN
 from starloom.functions.wcs import WCS_COLUMNS
 from starloom.imaging.background import sky_maps
 from starloom.imaging.strips import Strip, strip_rows
-from starloom.plans.steps import pin, summarise
+from starloom.plans.session import task_count
+from starloom.plans.steps import define, summarise
 
 MAP_ORDER = 16
 
+# Cells travel in squares of 16 by 16, whose numbers differ only in these last bits.
+SQUARE_BITS = 8
+# A task stacks about this many pixels, and so holds no more cells than that.
+TASK_PIXELS = 2_000_000
+
 SUMS = {name: f"sum({name})" for name in ("n_pixels", "weight", "weighted_signal")}
-CELL_FIELDS = "cell bigint, n_pixels bigint, weight double, weighted_signal double"
+SQUARE_FIELDS = """square bigint, cells array<bigint>, n_pixels array<bigint>,
+                   weight array<double>, weighted_signal array<double>"""
+PLACE = ["band", "square", "cell"]
 
 
 def coadd(strips: DataFrame, order: int = MAP_ORDER) -> DataFrame:
     """Per band and sky cell, the mean of the background-free pixels in it, weighted by their inverse variance.
 
-    Pixels are summed per cell inside their strip. Once the strips of a tall image are added up too,
-    each row stands for one image, and counting images needs no distinct aggregate.
+    Pixels are summed per cell inside their strip. These sums are dealt out by square of sky before Spark adds them
+    up, to more tasks as the pixels grow, so a task's memory depends neither on the archive nor on how it is split.
     """
-
-    def cell_sums(chosen: DataFrame) -> DataFrame:
-        sums = strip_rows(chosen, partial(_cell_sums, order), CELL_FIELDS, WCS_COLUMNS)
-        return sums.selectExpr("path", f"{BAND_OR_UNKNOWN} AS band", "cell", *SUMS)
-
-    # Pinned, so that both branches read the same shuffled strips.
-    marked = pin(strips, whole="first_y = 1 AND strip.last_y = naxis2")
-    tall = summarise(cell_sums(marked.where("NOT whole")), ["path", "band", "cell"], **SUMS)
+    marked = define(strips, whole="first_y = 1 AND strip.last_y = naxis2")
+    n_pixels, n_tall = marked.selectExpr(
+        "coalesce(sum(bigint(naxis1) * (strip.last_y - first_y + 1)), 0)", "count_if(NOT whole)"
+    ).first()
+    squares = strip_rows(marked, partial(_cell_sums, order), SQUARE_FIELDS, WCS_COLUMNS).selectExpr(
+        f"{BAND_OR_UNKNOWN} AS band", "square", "if(whole, NULL, struct(path)) AS tall_image", "cells", *SUMS
+    )
+    dealt = squares.repartition(task_count(strips.sparkSession, n_pixels, TASK_PIXELS), "band", "square")
+    sums = dealt.selectExpr("*", "posexplode(cells) AS (place, cell)").selectExpr(
+        *PLACE, "tall_image", "1L AS n_images", *(f"{name}[place] AS {name}" for name in SUMS)
+    )
+    if n_tall:
+        # Several strips of a tall image may reach one cell, and count as one image there.
+        sums = summarise(sums, [*PLACE, "tall_image"], n_images="if(tall_image IS NULL, count(*), 1)", **SUMS)
     return summarise(
-        cell_sums(marked.where("whole")).union(tall),
-        ["band", "cell"],
+        sums,
+        PLACE,
         n_pixels="sum(n_pixels)",
-        n_images="count(*)",
+        n_images="sum(n_images)",
         signal="sum(weighted_signal) / sum(weight)",
         signal_error="1 / sqrt(sum(weight))",
-    )
+    ).drop("square")
 
 
-def _cell_sums(order: int, strip: Strip) -> dict[str, np.ndarray]:
+def _cell_sums(order: int, strip: Strip) -> dict[str, np.ndarray | pa.Array]:
     background, sigma = sky_maps(strip)
     rows, columns = used = np.nonzero((sigma > 0) & ~np.isnan(strip.values))
     cells, index = np.unique(pixel_cells(strip.header, columns + 1, rows + strip.first_y, order), return_inverse=True)
     weight = 1 / sigma[used] ** 2
     sums = {
-        "cell": cells,
+        "cells": cells,
         "n_pixels": np.bincount(index),
         "weight": np.bincount(index, weight),
         "weighted_signal": np.bincount(index, weight * (strip.values - background)[used]),
     }
-    return {name: values[cells >= 0] for name, values in sums.items()}
+    on_sky = cells >= 0
+    squares, starts = np.unique(cells[on_sky] >> SQUARE_BITS, return_index=True)
+    edges = np.append(starts, on_sky.sum()).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(edges, values[on_sky]) for name, values in sums.items()}
+    return {"square": squares, **lists}
