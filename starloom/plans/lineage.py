@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.session import SKEW_SETTINGS, settings
+from starloom.plans.session import BATCH_SETTINGS, SKEW_SETTINGS, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several readers, and cut its lineage."""
     shared_folder(frame.sparkSession)
-    with settings(frame.sparkSession, SKEW_SETTINGS):
+    with settings(frame.sparkSession, SKEW_SETTINGS | BATCH_SETTINGS):
         stored = frame.checkpoint()
     _folders[stored] = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
     return stored
@@ -62,7 +62,7 @@ def stash(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "stash")
-    with settings(spark, STASH_SETTINGS):
+    with settings(spark, STASH_SETTINGS | BATCH_SETTINGS):
         frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _folders[stored] = path

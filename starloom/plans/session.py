@@ -15,10 +15,14 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A row may hold a whole file. Spark would hand Python 64 MB of them at a time, and every worker, idle ones too,
+# keeps the memory that its largest batch took.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs."""
-    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | SKEW_SETTINGS)
+    return SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | SKEW_SETTINGS | BATCH_SETTINGS)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.session import BATCH_SETTINGS, settings
 from starloom.sources.storage import NAMES_FOLDER, POINTER_FILE, locate, qualified
 
 # The subfolder in which a run keeps its unfinished files. It makes this folder itself and removes it at the end.
@@ -61,7 +62,7 @@ def publish_files(parts: DataFrame, folder: str, render: Render = concatenate) -
     no file has to fit in memory. A name that is too long for the store is replaced by its digest, and
     `read_files` gives it back in full.
     """
-    with new_edition(parts.sparkSession, folder) as edition:
+    with new_edition(parts.sparkSession, folder) as edition, settings(parts.sparkSession, BATCH_SETTINGS):
         in_order = parts.repartition("name").sortWithinPartitions("name", "part_no")
         in_order.mapInArrow(partial(_write_files, edition, render), "name string").collect()
     return edition

@@ -23,7 +23,7 @@ DATA_SUFFIXES = (IMAGE_SUFFIX, CATALOG_SUFFIX, SOLUTION_SUFFIX, ".csv", ".txt")
 # What one task reads at most, what opening a file counts for, and how much is handed to Spark at a time.
 TASK_BYTES = 128 << 20
 OPENING_BYTES = 64 << 10
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 LISTING = "path string, modified_at timestamp, stored_name string, task int"
 
