@@ -11,7 +11,8 @@ from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
 from starloom.plans.joins import shuffled
-from starloom.plans.lineage import checkpoint
+from starloom.plans.lineage import checkpoint, checkpoint_in_place, stash
+from starloom.plans.session import task_count
 from starloom.plans.steps import Sql, define, summarise
 
 APERTURE_DIAMETER = 5
@@ -19,6 +20,9 @@ APERTURE_DIAMETER = 5
 # The mean radius of a source's light is taken within this many times its own ellipse.
 PROFILE_RADIUS = 6
 
+# Tiles are stored in partitions of about this many pixels.
+TASK_PIXELS = 8_000_000
+
 TILE = ["path", "mesh_x", "mesh_y"]
 TILE_SIGNAL = "nanvl(get(signals, (pixel_y - tile_y) * tile_width + pixel_x - tile_x), NULL)"
 CIRCLE = {"x2": "1D", "y2": "1D", "xy": "0D", "radius": f"{APERTURE_DIAMETER} / 2"}
@@ -62,8 +66,15 @@ def kron_fluxes(
     Given the pixels (path, source_no, x, y) that are `owned` by each source, neighbours are masked: their pixels
     take the signal opposite the centroid, or 0 where that is outside the image, missing or a neighbour's too.
     """
-    sources = sources.select("path", "source_no", *ELLIPSE_COLUMNS)
-    tiles = checkpoint(tiles if owned is None else _with_owners(tiles, owned, settings.mesh_size))
+    sources = stash(sources.select("path", "source_no", *ELLIPSE_COLUMNS))
+    images = sources.select("path", "naxis1", "naxis2").distinct()
+    n_pixels = images.selectExpr("coalesce(sum(bigint(naxis1) * naxis2), 0)").first()[0]
+    n_tasks = task_count(tiles.sparkSession, n_pixels, TASK_PIXELS)
+    # The tiles are shuffled this once. From then on apertures and mirror images come to them.
+    tiles = tiles.repartition(n_tasks, *TILE)
+    if owned is not None:
+        tiles = _with_owners(tiles, owned, settings.mesh_size, n_tasks)
+    tiles = checkpoint_in_place(tiles.sortWithinPartitions(*TILE))
 
     def pixels_of(apertures: DataFrame) -> DataFrame:
         if owned is None:
@@ -114,13 +125,13 @@ def aperture_pixels(apertures: DataFrame, tiles: DataFrame, mesh_size: int = MES
     )
 
 
-def _with_owners(tiles: DataFrame, owned: DataFrame, mesh_size: int) -> DataFrame:
+def _with_owners(tiles: DataFrame, owned: DataFrame, mesh_size: int, n_tasks: int) -> DataFrame:
     """Add `owners`: row by row over the whole mesh, each pixel's source_no or 0. It ends at the last owned pixel."""
     placed = define(
         owned,
         **{f"mesh_{axis}": f"int(({axis} - 1) DIV {mesh_size})" for axis in "xy"},
         place=f"(y - 1) % {mesh_size} * {mesh_size} + (x - 1) % {mesh_size}",
-    )
+    ).repartition(n_tasks, *TILE)
     listed = summarise(placed, TILE, listed="sort_array(collect_list(struct(place, source_no)))")
     gap = "array_repeat(0, pixel.place - coalesce(get(listed, i - 1).place + 1, 0))"
     owners = f"flatten(transform(listed, (pixel, i) -> array_append({gap}, pixel.source_no)))"
