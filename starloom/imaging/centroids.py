@@ -44,10 +44,10 @@ def centroid_errors(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS)
 
 
 def refine_pixel_rows(pixels: DataFrame, images: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
-    """Position and errors of any objects, given as one row per `pixel` beside their n_pixels, centroid and axes."""
+    """Position and errors of any objects, given as rows that list `pixels` beside their n_pixels, centroid and axes."""
     measures = [*KEY, "x", "y", "semi_major", "semi_minor"]
-    small = summarise(pixels.where(f"n_pixels <= {max_gathered}"), measures, pixels="collect_list(pixel)")
-    large = pixels.where(f"n_pixels > {max_gathered}")
+    small = summarise(pixels.where(f"n_pixels <= {max_gathered}"), measures, pixels="flatten(collect_list(pixels))")
+    large = pixels.where(f"n_pixels > {max_gathered}").selectExpr(*measures, "explode(pixels) AS pixel")
     return _with_errors(small, None if large.isEmpty() else stash(large), images)
 
 

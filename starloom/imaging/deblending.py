@@ -30,35 +30,44 @@ def deblend(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataF
     branches that hold no significant branch of a higher level. A source of up to `max_gathered` pixels is
     split in one task, a larger one by joins.
     """
-    return summarise(assign_pixels(strips, max_gathered), PART, n_pixels="count(*)", flux="sum(signal)")
+    pixels = assign_pixels(strips, max_gathered).where("peak_x > 0").selectExpr(*PART, "inline(pixels)")
+    return summarise(pixels, PART, n_pixels="count(*)", flux="sum(signal)")
 
 
 def assign_pixels(
     strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS, settings: ExtractionSettings = DEFAULTS
 ) -> DataFrame:
-    """The place (x, y) and signal of each pixel of a blend, under the `PART` that it goes to."""
+    """Lists of the `pixels` of every source, under the `PART` that they go to.
+
+    A source that is no blend is its own only part, with the peak (0, 0). A part has one list, or one per mesh
+    if its source has more than `max_gathered` pixels.
+    """
     small, large = sources_with_pixels(strips, max_gathered, settings.min_pixels)
     assigned = _assign_in_tasks(small, settings)
-    if large is not None:
-        pixels = large.select("path", "source_no", "source_id", "pixel_id", "pixel.*")
-        assigned = assigned.union(_assign_across_tasks(pixels, _leaves_across_tasks(pixels, settings)))
-    return assigned
+    if large is None:
+        return assigned
+    pixels = large.select("path", "source_no", "source_id", "pixel_id", "pixel.*")
+    peaks = _assign_across_tasks(pixels, _leaves_across_tasks(pixels, settings))
+    placed = define(large.select("path", "source_no", "pixel"), x="pixel.x", y="pixel.y")
+    parts = define(
+        placed.join(peaks, ["path", "source_no", "x", "y"], "left").fillna(0, ["peak_x", "peak_y"]),
+        mesh=f"array(x DIV {settings.mesh_size}, y DIV {settings.mesh_size})",
+    )
+    return assigned.union(summarise(parts, [*PART, "mesh"], pixels="collect_list(pixel)").drop("mesh"))
 
 
 def _assign_in_tasks(sources: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """As `assign_pixels`, for sources that list their pixels."""
 
-    @F.arrow_udf("array<struct<peak_x: int, peak_y: int>>")
-    def find_peaks(pixels: pa.Array) -> pa.Array:
-        return _leaf_peaks(pixels, settings)
+    @F.arrow_udf("array<struct<peak_x: int, peak_y: int, members: array<int>>>")
+    def find_parts(x: pa.Array, y: pa.Array, excess: pa.Array) -> pa.Array:
+        edges = np.append(0, np.cumsum(x.value_lengths().to_numpy()))
+        x, y, excess = (lists.flatten().to_numpy() for lists in (x, y, excess))
+        return _nearest_members(edges, x, y, _leaf_peaks(edges, x, y, excess, settings))
 
-    leaves = find_peaks("pixels").alias("leaves")
-    divisible = sources.where(f"n_pixels >= {2 * settings.min_pixels}")
-    blends = pin(divisible.select("path", "source_no", "pixels", leaves), peaks="leaves").where("size(peaks) > 1")
-    pixels = blends.selectExpr("path", "source_no", "peaks", "inline(pixels)")
-    nearest = """array_min(transform(peaks, peak ->
-                     struct(pow(x - peak.peak_x, 2) + pow(y - peak.peak_y, 2), peak.peak_y, peak.peak_x)))"""
-    return pixels.selectExpr("*", f"inline(array({nearest}))").select(*PART, "x", "y", "signal")
+    parts = sources.select("*", F.inline_outer(find_parts("pixels.x", "pixels.y", "pixels.excess")))
+    pixels = "if(members IS NULL, pixels, transform(members, member -> pixels[member])) AS pixels"
+    return parts.fillna(0, ["peak_x", "peak_y"]).selectExpr(*PART, pixels)
 
 
 def _leaves_across_tasks(pixels: DataFrame, settings: ExtractionSettings) -> DataFrame:
@@ -97,21 +106,21 @@ def _assign_across_tasks(pixels: DataFrame, leaves: DataFrame) -> DataFrame:
     for reach in (FIRST_REACH * 2**doublings for doublings in count()):
         near = plane_join(pending, peaks, "source_id", reach, side=2 * reach)
         found = stash(first_row(near, ["pixel_id"], "pow(du, 2) + pow(dv, 2), star_v, star_u"))
-        assigned.append(found.select("path", "source_no", "star_u", "star_v", "x", "y", "signal"))
+        assigned.append(define(found, peak_x="int(star_u)", peak_y="int(star_v)").select(*PART, "x", "y"))
         pending = stash(pending.join(found, "pixel_id", "left_anti"))
         if pending.isEmpty():
             return reduce(DataFrame.union, assigned)
 
 
-def _leaf_peaks(pixels: pa.Array, settings: ExtractionSettings) -> pa.Array:
-    """Per source, the peaks of its leaves.
+def _leaf_peaks(
+    edges: np.ndarray, x: np.ndarray, y: np.ndarray, excess: np.ndarray, settings: ExtractionSettings
+) -> np.ndarray:
+    """The indices of the peaks of all leaves. The pixels of each source lie between two of the `edges`.
 
     The level sinks for all sources of the batch together, and branches only ever merge. Pixels are
     numbered from the brightest down, so the root of a branch is its peak.
     """
-    sizes = pixels.value_lengths().to_numpy()
-    owner, edges = np.repeat(np.arange(len(sizes)), sizes), np.append(0, np.cumsum(sizes))
-    x, y, excess = (pixels.flatten().field(name).to_numpy() for name in ("x", "y", "excess"))
+    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
     order = np.lexsort((x, y, -excess, owner))
     x, y, excess = x[order], y[order], excess[order]
     highest, lowest = excess[edges[:-1]], excess[edges[1:] - 1]
@@ -132,7 +141,29 @@ def _leaf_peaks(pixels: pa.Array, settings: ExtractionSettings) -> pa.Array:
         significant &= np.bincount(branches, height[above], len(x)) > needed_light
         significant[roots[is_leaf_peak]] = False
         is_leaf_peak |= significant
+    return order[is_leaf_peak]
 
-    peaks = np.flatnonzero(is_leaf_peak)
-    rows = pa.StructArray.from_arrays([x[peaks], y[peaks]], ["peak_x", "peak_y"])
-    return pa.ListArray.from_arrays(np.searchsorted(peaks, edges).astype(np.int32), rows)
+
+def _nearest_members(edges: np.ndarray, x: np.ndarray, y: np.ndarray, peaks: np.ndarray) -> pa.Array:
+    """Per source with several peaks: each peak, and the places in the source's list of the pixels nearest to it.
+
+    Of equally near peaks the first by y and then x wins.
+    """
+    owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    peaks = peaks[np.bincount(owner[peaks])[owner[peaks]] > 1]
+    peaks = peaks[np.lexsort((x[peaks], y[peaks], owner[peaks]))]
+    first_peak = np.searchsorted(owner[peaks], np.arange(len(edges))).astype(np.int32)
+    n_peaks = np.diff(first_peak)[owner]
+    nearest, least = np.zeros(len(x), np.int64), np.full(len(x), np.inf)
+    members = pending = np.flatnonzero(n_peaks)
+    for rank in range(n_peaks.max()):
+        pending = pending[n_peaks[pending] > rank]
+        rival = first_peak[owner[pending]] + rank
+        distance = sum((axis[pending] - axis[peaks[rival]]).astype(np.float64) ** 2 for axis in (x, y))
+        closer = distance < least[pending]
+        nearest[pending[closer]], least[pending[closer]] = rival[closer], distance[closer]
+    members = members[np.argsort(nearest[members], kind="stable")]
+    first_member = np.searchsorted(nearest[members], np.arange(len(peaks) + 1)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(first_member, (members - edges[owner[members]]).astype(np.int32))
+    parts = pa.StructArray.from_arrays([x[peaks], y[peaks], lists], ["peak_x", "peak_y", "members"])
+    return pa.ListArray.from_arrays(first_peak, parts)

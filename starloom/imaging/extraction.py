@@ -5,19 +5,12 @@ from pyspark.sql import DataFrame
 from starloom.functions.numbers import double
 from starloom.imaging import centroids, cleaning, deblending, photometry
 from starloom.imaging.background import signal_tiles
-from starloom.imaging.segmentation import (
-    MAX_GATHERED_PIXELS,
-    SATURATED_FLAG,
-    TRUNCATED_FLAG,
-    segment,
-    source_fragments,
-    with_shape,
-)
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, SATURATED_FLAG, TRUNCATED_FLAG, segment, with_shape
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import STRIP_COLUMNS, STRIP_PIXELS, cut_strips
 from starloom.plans.joins import join_back
-from starloom.plans.lineage import release, stash
-from starloom.plans.steps import define, summarise, top_rows
+from starloom.plans.lineage import checkpoint, release, stash
+from starloom.plans.steps import define, summarise
 
 BLENDED_FLAG = 2
 
@@ -44,16 +37,19 @@ def extract_sources(
     strips = cut_strips(images, strip_pixels, settings.mesh_size).select(*STRIP_COLUMNS, *IMAGE_COLUMNS)
     segmented = segment(strips, with_pixels=True, settings=settings)
     headers = stash(segmented.where("first_y = 1").select("path", *IMAGE_COLUMNS))
-    pixels = stash(_part_pixels(segmented, settings, max_gathered))
+    assigned = deblending.assign_pixels(segmented, max_gathered, settings)
+    pixels = checkpoint(assigned.withColumnRenamed("source_no", "parent_no"))
     release(segmented)
 
     parts = stash(cleaning.with_survivor(_measure_parts(pixels, settings)))
     survivors = stash(_measure_survivors(parts, headers, settings))
-    heirs = parts.select(*PART, "component").join(survivors, ["path", "component"])
-    owned = join_back(pixels.selectExpr(*PART, "struct(x, y, signal, sigma) AS pixel"), heirs, PART)
+    shapes = survivors.select(*SOURCE, "component", "n_pixels", "x", "y", "semi_major", "semi_minor")
+    heirs = parts.select(*PART, "component").join(shapes, ["path", "component"])
+    owned = checkpoint(join_back(pixels, heirs, PART))
+    release(pixels, parts)
 
     places = centroids.refine_pixel_rows(owned, headers, max_gathered)
-    light = photometry.kron_fluxes(survivors, signal_tiles(strips), settings, owned.select(*SOURCE, "pixel.*"))
+    light = photometry.kron_fluxes(survivors, signal_tiles(strips), settings, owned.select(*SOURCE, "pixels"))
     measured = survivors.join(places, SOURCE).join(light.select(*SOURCE, "flux_auto", "fluxerr_auto"), SOURCE)
     return measured.selectExpr(
         *(*SOURCE, "n_pixels", "x AS x_image", "y AS y_image", "xwin AS xwin_image", "ywin AS ywin_image"),
@@ -63,18 +59,10 @@ def extract_sources(
     )
 
 
-def _part_pixels(segmented: DataFrame, settings: ExtractionSettings, max_gathered: int) -> DataFrame:
-    """Every pixel of a detection under its `PART`."""
-    detected = source_fragments(segmented, settings.min_pixels).where("flux > 0").selectExpr(*SOURCE, "inline(pixels)")
-    peaks = deblending.assign_pixels(segmented, max_gathered, settings).drop("signal")
-    pixels = detected.join(peaks, [*SOURCE, "x", "y"], "left").fillna(0, ["peak_x", "peak_y"])
-    return pixels.withColumnRenamed("source_no", "parent_no")
-
-
 def _measure_parts(pixels: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """The parts of positive flux as sources. One that is smaller than a source may be has no margin to spare."""
     sums = summarise(
-        pixels,
+        pixels.selectExpr(*PART, "inline(pixels)"),
         PART,
         n_pixels="count(*)",
         flux="sum(signal)",
@@ -84,9 +72,10 @@ def _measure_parts(pixels: DataFrame, settings: ExtractionSettings) -> DataFrame
         **{f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in "xy"},
         **{f"weight{name}": f"sum(greatest(signal, 0) * {factor})" for name, factor in WEIGHTS.items()},
     )
-    clearances = pixels.selectExpr(*PART, f"excess - {double(settings.sigmas)} * sigma AS margin")
-    clearest = top_rows(clearances, PART, "margin DESC", settings.min_pixels, "place")
-    margins = clearest.where(f"place = {settings.min_pixels}").drop("place")
+    clearances = f"transform(pixels, pixel -> pixel.excess - {double(settings.sigmas)} * pixel.sigma)"
+    clearest = pixels.selectExpr(*PART, f"slice(sort_array({clearances}, false), 1, {settings.min_pixels}) AS clearest")
+    margin = f"get(sort_array(flatten(collect_list(clearest)), false), {settings.min_pixels - 1})"
+    margins = summarise(clearest, PART, margin=margin)
     return _numbered_shapes(sums.where("flux > 0").join(margins, PART, "left").fillna(0, ["margin"]))
 
 

@@ -1,6 +1,9 @@
 """Fluxes in circles and ellipses, summed by joining apertures with the image tiles that they overlap."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.catalog.layout import Catalog, stars_on
 from starloom.functions.numbers import double
@@ -11,7 +14,7 @@ from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
 from starloom.plans.joins import shuffled
-from starloom.plans.lineage import checkpoint, checkpoint_in_place, stash
+from starloom.plans.lineage import checkpoint_in_place, stash
 from starloom.plans.session import task_count
 from starloom.plans.steps import Sql, define, summarise
 
@@ -63,10 +66,11 @@ def kron_fluxes(
 ) -> DataFrame:
     """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the tiles of their images.
 
-    Given the pixels (path, source_no, x, y) that are `owned` by each source, neighbours are masked: their pixels
-    take the signal opposite the centroid, or 0 where that is outside the image, missing or a neighbour's too.
+    Given lists of the `pixels` (x, y) that are `owned` by each source, neighbours are masked: their pixels take
+    the signal opposite the centroid, or 0 where that is outside the image, missing or a neighbour's too.
     """
-    sources = stash(sources.select("path", "source_no", *ELLIPSE_COLUMNS))
+    # Every pixel of every aperture is looked up by this key, and a number is far cheaper to hash than a path.
+    sources = stash(sources.selectExpr("path", "source_no", *ELLIPSE_COLUMNS, "monotonically_increasing_id() AS key"))
     images = sources.select("path", "naxis1", "naxis2").distinct()
     n_pixels = images.selectExpr("coalesce(sum(bigint(naxis1) * naxis2), 0)").first()[0]
     n_tasks = task_count(tiles.sparkSession, n_pixels, TASK_PIXELS)
@@ -79,17 +83,18 @@ def kron_fluxes(
     def pixels_of(apertures: DataFrame) -> DataFrame:
         if owned is None:
             return aperture_pixels(apertures, tiles, settings.mesh_size)
-        return _masked_pixels(checkpoint(apertures), tiles, settings.mesh_size)
+        return _masked_pixels(apertures, tiles, settings.mesh_size)
 
     mean_radius = "try_divide(sum(r * greatest(signal, 0)), sum(greatest(signal, 0)))"
-    fitted = summarise(
+    radii = summarise(
         pixels_of(define(sources, radius=double(PROFILE_RADIUS))),
-        ["path", "source_no"],
-        **{name: f"any_value({name})" for name in ELLIPSE_COLUMNS},
+        ["key"],
         radius=f"greatest({double(settings.kron_factor)} * {mean_radius}, {double(settings.min_kron_radius)})",
     )
-    measured = summarise(pixels_of(fitted), ["path", "source_no"], kron_radius="any_value(radius)", **LIGHT)
-    return measured.withColumnsRenamed({"flux": "flux_auto", "flux_error": "fluxerr_auto"})
+    fitted = stash(sources.join(radii, "key"))
+    return fitted.join(summarise(pixels_of(fitted), ["key"], **LIGHT), "key").selectExpr(
+        "path", "source_no", "radius AS kron_radius", "n_pixels", "flux AS flux_auto", "flux_error AS fluxerr_auto"
+    )
 
 
 def ellipses(strips: DataFrame) -> DataFrame:
@@ -127,22 +132,35 @@ def aperture_pixels(apertures: DataFrame, tiles: DataFrame, mesh_size: int = MES
 
 def _with_owners(tiles: DataFrame, owned: DataFrame, mesh_size: int, n_tasks: int) -> DataFrame:
     """Add `owners`: row by row over the whole mesh, each pixel's source_no or 0. It ends at the last owned pixel."""
-    placed = define(
-        owned,
-        **{f"mesh_{axis}": f"int(({axis} - 1) DIV {mesh_size})" for axis in "xy"},
-        place=f"(y - 1) % {mesh_size} * {mesh_size} + (x - 1) % {mesh_size}",
-    ).repartition(n_tasks, *TILE)
-    listed = summarise(placed, TILE, listed="sort_array(collect_list(struct(place, source_no)))")
-    gap = "array_repeat(0, pixel.place - coalesce(get(listed, i - 1).place + 1, 0))"
-    owners = f"flatten(transform(listed, (pixel, i) -> array_append({gap}, pixel.source_no)))"
+
+    @F.arrow_udf("array<struct<mesh_x: int, mesh_y: int, start: int, stop: int>>")
+    def find_runs(x: pa.Array, y: pa.Array) -> pa.Array:
+        return _runs(x, y, mesh_size)
+
+    runs = owned.select("path", "source_no", F.inline(find_runs("pixels.x", "pixels.y"))).repartition(n_tasks, *TILE)
+    listed = summarise(runs, TILE, listed="sort_array(collect_list(struct(start, stop, source_no)))")
+    gap = "array_repeat(0, run.start - coalesce(get(listed, i - 1).stop, 0))"
+    owners = f"flatten(transform(listed, (run, i) -> {gap} || array_repeat(run.source_no, run.stop - run.start)))"
     return tiles.join(shuffled(listed.selectExpr(*TILE, f"{owners} AS owners")), TILE, "left")
 
 
+def _runs(xs: pa.Array, ys: pa.Array, mesh_size: int) -> pa.Array:
+    """Per list of pixels, its runs of consecutive places in a mesh, which are counted row by row from 0."""
+    owner = np.repeat(np.arange(len(xs)), xs.value_lengths())
+    (mesh_x, column), (mesh_y, row) = (np.divmod(lists.flatten().to_numpy() - 1, mesh_size) for lists in (xs, ys))
+    place = row * mesh_size + column
+    opens = np.ones(len(place), bool)
+    opens[1:] = (np.diff(place) != 1) | np.diff([owner, mesh_x, mesh_y]).any(axis=0)
+    columns = dict(mesh_x=mesh_x[opens], mesh_y=mesh_y[opens], start=place[opens], stop=place[np.roll(opens, -1)] + 1)
+    edges = np.searchsorted(owner[opens], np.arange(len(xs) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(edges, pa.record_batch(columns).to_struct_array())
+
+
 def _masked_pixels(apertures: DataFrame, tiles: DataFrame, mesh_size: int) -> DataFrame:
     """As `aperture_pixels`, with neighbours masked. Only their pixels travel, each to its mirror image's tile."""
     owner = f"get(owners, (pixel_y - tile_y) * {mesh_size} + pixel_x - tile_x)"
     foreign = f"coalesce({owner} NOT IN (0, source_no), false)"
-    columns = ["path", "source_no", *ELLIPSE_COLUMNS, "radius", "r", "sigma"]
+    columns = ["key", "path", "source_no", "naxis1", "r", "sigma"]
     pixels = define(aperture_pixels(apertures, tiles, mesh_size), masked=f"r <= radius AND {foreign}")
     mirrors = pixels.where("masked").selectExpr(
         *columns, *(f"int(floor(2 * {axis} - pixel_{axis} + 0.5D)) AS pixel_{axis}" for axis in "xy")
