@@ -13,3 +13,8 @@ def shuffled_columns(result, capsys):
 def test_kron_passes_shuffle_no_tiles(spark, sample_dir, capsys):
     moved = shuffled_columns(imaging.kron_photometry(spark, sample_dir), capsys)
     assert "radius" in moved and "signals" not in moved
+
+
+def test_masking_neighbours_shuffles_no_tiles(spark, sample_dir, capsys):
+    moved = shuffled_columns(imaging.extract_sources(spark, sample_dir), capsys)
+    assert "pixel_x" in moved and moved.isdisjoint({"signals", "owners"})
