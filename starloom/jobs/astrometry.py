@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.calibration.corrections import undistorted
-from starloom.calibration.files import image_detections
+from starloom.calibration.files import image_detections, is_strong
 from starloom.calibration.full import solve_wcs
 from starloom.calibration.joint import joint_astrometry
 from starloom.calibration.matching import CENTROID, UNSOLVED
@@ -25,11 +25,12 @@ from starloom.sinks.heads import write_sip_heads, write_tpv_heads
 from starloom.sinks.tables import replace_table
 from starloom.sources.files import read_files, read_text_files
 from starloom.sources.fits_headers import checked_images
-from starloom.sources.ldac import checked_catalogs, read_objects
+from starloom.sources.ldac import catalogs_and_objects, checked_catalogs, read_objects
 from starloom.sources.tables import read_tables
 from starloom.sources.text import SOLUTION_CARDS, parse_wcs_heads
 
 COUNTS = ("n_reference", "n_detections", "n_matched")
+FITTED_COLUMNS = (*CENTROID, "flux_auto", "fluxerr_auto", "errawin_image", "errbwin_image")
 
 
 def solve_catalogs(
@@ -118,8 +119,8 @@ def solve_catalog_headers(
 
 def _solve_folder(catalog_folder: str, layout: SkyLayout, head_folder: str, matching: MatchSettings) -> DataFrame:
     files = read_files(layout.spark, catalog_folder)
-    detections = read_objects(files).withColumnRenamed("row_no", "detection_id")
-    solutions = solve_alone(checked_catalogs(files), detections, layout, matching)
+    catalogs, objects = catalogs_and_objects(files, FITTED_COLUMNS, is_strong(matching.min_snr))
+    solutions = solve_alone(catalogs, objects.withColumnRenamed("row_no", "detection_id"), layout, matching)
     solved = stash(define(solutions, stem=stem(CATALOG_SUFFIX)))
     write_tpv_heads(solved, head_folder)
     heads = parse_wcs_heads(read_text_files(layout.spark, head_folder, SOLUTION_SUFFIX), TPV_CARDS)

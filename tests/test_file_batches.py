@@ -1,10 +1,14 @@
 """Files reach Python a few megabytes at a time."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pytest
 
+from starloom.jobs import astrometry
 from starloom.plans.lineage import checkpoint, stash
 from starloom.plans.session import settings
+from starloom.sources.tables import table_path
 
 
 @pytest.mark.parametrize("store", [checkpoint, stash])
@@ -16,3 +20,13 @@ def test_wide_rows_come_in_small_batches_in_any_session(spark, store):
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64MB"}):
         seen = [row.n_bytes for row in store(files.mapInArrow(sizes, "n_bytes long")).collect()]
     assert sum(seen) >= 40_000_000 and max(seen) < 3_000_000
+
+
+def test_catalogues_are_parsed_once_before_they_are_solved(spark, sample_dir, tmp_path, monkeypatch):
+    solve = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(astrometry, "solve_alone", solve)
+    paths = (str(tmp_path / name) for name in ("stars", "bounds", "solutions", "heads"))
+    with pytest.raises(InterruptedError):
+        astrometry.solve_catalogs(spark, table_path(sample_dir, "catalog_files"), *paths)
+    for rows in solve.call_args.args[:2]:
+        assert not rows.inputFiles() and not rows.isEmpty()
