@@ -2,7 +2,7 @@
 
 import re
 
-from starloom.calibration import joint
+from starloom.calibration import joint, patches
 from starloom.calibration.observations import Observations
 from starloom.plans.lineage import stash
 
@@ -26,3 +26,14 @@ def test_passes_neither_shuffle_nor_store_the_detections_again(spark, sample_dir
     n_kept = sum(row.n_stars for row in joint.joint_astrometry(Observations.read(spark, sample_dir)).collect())
     assert len(plans) > 1 and not re.search("Exchange .*object_id", "".join(plans))
     assert max(n_stored) < n_kept / 10
+
+
+def test_a_crowded_area_is_dealt_out_without_parting_an_object(spark, monkeypatch):
+    monkeypatch.setattr(patches, "PATCH_SIGHTINGS", 500)
+    monkeypatch.setattr(patches, "TASK_SIGHTINGS", 250)
+    sightings = spark.range(10_000).selectExpr("id % 5 AS exposure_id", "id DIV 5 AS object_id", "7L AS area")
+    laid_out = patches.Patches.of(sightings, ["object_id"])
+    sizes = [row["count"] for row in laid_out.sightings.groupBy("patch").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 1000 and laid_out.n_tasks >= 40
+    assert laid_out.sightings.select("patch", "object_id").distinct().count() == 2000
+    assert laid_out.deal(spark.range(5).toDF("exposure_id")).count() == 5 * len(sizes)
