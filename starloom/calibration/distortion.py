@@ -50,18 +50,21 @@ def fit_models(pairs: DataFrame, u: Sql, v: Sql) -> DataFrame:
     that add up per instrument. An exposure whose points lie on one line gets no row, and an instrument
     that is unknown or undetermined gets no curved terms.
     """
+    return solve_models(normal_equations(pairs, u, v))
+
+
+def solve_models(equations: DataFrame) -> DataFrame:
+    """As `fit_models`, from the `normal_equations` of each exposure."""
     eliminate = F.arrow_udf(_eliminate_affine, "gram array<double>, moments array<double>, affine array<double>")
-    reduced = normal_equations(pairs, u, v).select(
-        KEY, *INSTRUMENT, "n_pairs", eliminate("gram", "moments").alias("rest")
-    )
-    stored = checkpoint(reduced)
+    stored = checkpoint(equations.select(KEY, *INSTRUMENT, "n_pairs", eliminate("gram", "moments").alias("rest")))
     solvable = stored.select("*", "rest.*").where("NOT isnan(affine[0])")
-    fits = _solve_per_instrument(solvable, N_CURVED).drop("n_pairs")
+    # Stored, so that the planner sees how few the instruments are and does not shuffle the exposures by them.
+    fits = stash(_solve_per_instrument(solvable, N_CURVED).drop("n_pairs"))
     substitute = F.arrow_udf(_substitute_curved, "array<double>")
     curved = F.expr(f"coalesce(fit, array_repeat(0D, {2 * N_CURVED}))")
     modelled = solvable.join(fits, list(INSTRUMENT), "left").select(KEY, substitute("affine", curved).alias("model"))
     models = stash(modelled)
-    release(stored)
+    release(stored, fits)
     return models
 
 

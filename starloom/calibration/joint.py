@@ -8,7 +8,8 @@ in the instruments' terms.
 
 The fit alternates between corrections and object positions. Each half is solved exactly by sums per
 exposure, instrument or object, so no task ever holds a group. The detections are laid out once, by patch
-of sky, and stay there: a pass shuffles only rows per exposure and the list of false matches.
+of sky, and stay there: a pass shuffles only a model and a limit per exposure, the list of false matches,
+and the equations of those exposures that lie in several patches.
 """
 
 import logging
@@ -19,10 +20,10 @@ from pyspark.sql import DataFrame
 
 from starloom.calibration.astrometry import MIN_LINEAR_PAIRS
 from starloom.calibration.corrections import with_model_applied
-from starloom.calibration.distortion import DETECTOR_PLACE, INSTRUMENT, TERMS, fit_models, model_at
+from starloom.calibration.distortion import DETECTOR_PLACE, INSTRUMENT, TERMS, model_at, normal_equations, solve_models
 from starloom.calibration.frames import field_groups
 from starloom.calibration.matching import MATCH_ARCSEC, with_position, with_star_plane
-from starloom.calibration.observations import KEY, Observations
+from starloom.calibration.observations import KEY, Observations, mark_best
 from starloom.calibration.patches import PATCH_SETTINGS, Patches, area_at, join_in_patch
 from starloom.functions.numbers import double
 from starloom.functions.sphere import ARCSEC_PER_DEGREE, AXES, mean_position, unit_vector
@@ -96,7 +97,7 @@ def _settle(patches: Patches, start: DataFrame) -> tuple[DataFrame, DataFrame]:
     miss = f"hypot(off_x - {_along('x', 'move')}, off_y - {_along('y', 'move')})"
     kept, ties, earlier = start, define(start, **dict.fromkeys(MOVE, "0D")), ()
     for number in count():
-        models = fit_models(ties, *(f"d{axis} + {_along(axis, 'move')}" for axis in "xy"))
+        models = solve_models(_equations(ties))
         dealt = checkpoint_in_place(patches.deal(models))
         objects = _fit_objects(_corrected(ties, dealt), OVERRELAXATION if number else 1)
         moves = checkpoint_in_place(objects.select("patch", *OBJECT, *MOVE, "object_group", "step_squared"))
@@ -114,10 +115,19 @@ def _settle(patches: Patches, start: DataFrame) -> tuple[DataFrame, DataFrame]:
         ties, earlier = join_in_patch(kept, moves.select("patch", *OBJECT, *MOVE), OBJECT), (moves, dropped)
 
 
+def _equations(ties: DataFrame) -> DataFrame:
+    """With the objects held: each exposure's normal equations. Those that one patch completes are not shuffled."""
+    targets = [f"d{axis} + {_along(axis, 'move')}" for axis in "xy"]
+    complete = normal_equations(ties.where("in_one_patch"), *targets, ["patch", KEY, *INSTRUMENT]).drop("patch")
+    return complete.union(normal_equations(ties.where("NOT in_one_patch"), *targets))
+
+
 def _sightings(observations: Observations) -> tuple[DataFrame, DataFrame]:
     """Detections with their object, its area and the residual (du, dv) to it; and the frames with stars enough."""
-    detections = define(observations.identified, **DETECTOR_PLACE, area=area_at("near_ra", "near_dec"))
-    detections = checkpoint(detections.select(KEY, "p", "q", "u", "v", "du", "dv", "source_id", "is_best", "area"))
+    matched = define(observations.matched, **DETECTOR_PLACE, area=area_at("near_ra", "near_dec"))
+    # Ranking shuffles every detection, so the rows are narrowed first. Only those without a star need (u, v).
+    ranked = mark_best(redefine(matched, **{axis: f"if(source_id IS NULL, {axis}, NULL)" for axis in "uv"}))
+    detections = checkpoint(ranked.select(KEY, "p", "q", "u", "v", "du", "dv", "source_id", "is_best", "area"))
     shifts = summarise(detections.where("is_best"), [KEY], n_stars="count(*)", shift_u="avg(du)", shift_v="avg(dv)")
     frames = stash(shifts.where(f"n_stars >= {MIN_LINEAR_PAIRS}").join(observations.frames, KEY))
     to_stars = detections.where("is_best").selectExpr(
@@ -127,7 +137,7 @@ def _sightings(observations: Observations) -> tuple[DataFrame, DataFrame]:
 
 
 def _ties(patches: Patches, frames: DataFrame, axes: Axes) -> DataFrame:
-    """The sightings on the given frames, with their residual as (dx, dy).
+    """The sightings on the given frames, with their residual as (dx, dy), and whether their frame is in_one_patch.
 
     Each also carries its frame's axes as vectors in space. An object's move is such a vector too,
     because the frames that share it may face any way, as they do around a pole.
@@ -137,9 +147,11 @@ def _ties(patches: Patches, frames: DataFrame, axes: Axes) -> DataFrame:
     for name, (east, north) in axes.items():
         columns.append(f"du * {east} + dv * {north} AS d{name}")
         columns += [f"{east} * {u} + {north} * {v} AS {name}_{axis}" for axis, u, v in plane_axes]
-    headers = frames.select(KEY, "group_id", *INSTRUMENT, "crval1", "crval2", *MATRIX_COLUMNS)
+    extents = summarise(patches.visits, [KEY], in_one_patch="count(*) = 1")
+    headers = frames.select(KEY, "group_id", *INSTRUMENT, "crval1", "crval2", *MATRIX_COLUMNS).join(extents, KEY)
     # With one side already in place, Spark keeps the layout by patch instead of choosing its own.
-    return join_in_patch(patches.sightings, checkpoint_in_place(patches.deal(headers)), [KEY]).selectExpr(*columns)
+    framed = join_in_patch(patches.sightings, checkpoint_in_place(patches.deal(headers)), [KEY])
+    return framed.selectExpr(*columns, "in_one_patch")
 
 
 def _ties_without_catalog(detections: DataFrame, frames: DataFrame) -> DataFrame:

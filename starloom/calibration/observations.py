@@ -71,10 +71,15 @@ class Observations:
         """Of the pairs of one exposure and star, the closest."""
         return first_row(self.pairs, [KEY, "source_id"], BEST_FIRST)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        """All selected detections, once each, with their star if they have one."""
+        return match_stars(self.selected, self.stars, KEY, keep_unmatched=True)
+
     @cached_property
     def identified(self) -> DataFrame:
-        """All selected detections, once each, with their star if they have one, and is_best."""
-        return mark_best(match_stars(self.selected, self.stars, KEY, keep_unmatched=True))
+        """The same with is_best."""
+        return mark_best(self.matched)
 
     @cached_property
     def solved_frames(self) -> DataFrame:

@@ -10,16 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starloom.calibration.observations import KEY
-from starloom.functions.cubes import cube_at
+from starloom.functions.cubes import cube_at, pack
 from starloom.functions.sphere import chord, unit_vector
 from starloom.plans.joins import broadcast_if_small, join_back
 from starloom.plans.lineage import stash
 from starloom.plans.session import task_count
 from starloom.plans.steps import Sql, define, summarise
 
-AREA_DEGREES = 2.0
-# An area with more sightings than this is dealt out, object by object, to several patches.
+PATCH_DEGREES = 2.0
+# A patch with more sightings than this is halved along each axis, again and again down to a single area.
+# Only an area that still has more is dealt out, object by object, to several patches.
 PATCH_SIGHTINGS = 50_000
+N_HALVINGS = 4
 TASK_SIGHTINGS = 500_000
 
 # Lets a join on the patch and further keys use a partitioning by the patch alone.
@@ -28,7 +30,7 @@ PATCH_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 def area_at(ra: Sql, dec: Sql) -> Sql:
     """The number of the area of sky that holds a position."""
-    return cube_at(unit_vector(ra, dec), chord(AREA_DEGREES))
+    return cube_at(unit_vector(ra, dec), chord(PATCH_DEGREES) / 2**N_HALVINGS)
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,10 @@ class Patches:
     def of(cls, sightings: DataFrame, object_keys: Sequence[str]) -> "Patches":
         """Lay out stored sightings, each of which names the `area` of its object."""
         n_sightings = sightings.count()
-        crowded = summarise(sightings, ["area"], n_patches=f"ceil(count(*) / {PATCH_SIGHTINGS})").where("n_patches > 1")
-        sized = sightings.join(broadcast_if_small(crowded, n_sightings // PATCH_SIGHTINGS), "area", "left")
+        sized = sightings.join(broadcast_if_small(stash(_crowded_areas(sightings))), "area", "left")
+        block = f"coalesce(block, {_block(N_HALVINGS)})"
         share = f"pmod(xxhash64({', '.join(object_keys)}), coalesce(n_patches, 1))"
-        placed = define(sized, patch=f"xxhash64(area, {share})").drop("area", "n_patches")
+        placed = define(sized, patch=f"xxhash64({block}, {share})").drop("area", "block", "n_patches")
         n_tasks = task_count(sightings.sparkSession, n_sightings, TASK_SIGHTINGS)
         return cls(placed.repartition(n_tasks, "patch"), stash(placed.select("patch", KEY).distinct()), n_tasks)
 
@@ -58,3 +60,22 @@ class Patches:
 def join_in_patch(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join within each patch. Under `PATCH_SETTINGS`, what is partitioned by patch is neither moved nor sorted."""
     return rows.join(side.hint("shuffle_hash"), ["patch", *keys], how)
+
+
+def _block(level: int) -> Sql:
+    """The first area of the cube, 2**level areas wide, that holds a row's `area`."""
+    return f"(area & ~{pack([f'{2**level - 1}L'] * 3)})"
+
+
+def _crowded_areas(sightings: DataFrame) -> DataFrame:
+    """Per area whose widest block is too full: the widest `block` that is not, or else itself, and its n_patches."""
+    widest = _block(N_HALVINGS)
+    full = summarise(define(sightings, widest=widest), ["widest"], n="count(*)").where(f"n > {PATCH_SIGHTINGS}")
+    # The whole sky has some 15,000 of the widest blocks.
+    crowd = define(sightings, widest=widest).join(full.hint("broadcast"), "widest", "left_semi")
+    levels = range(N_HALVINGS - 1, 0, -1)
+    totals = {f"n_{level}": f"sum(n) OVER (PARTITION BY widest, {_block(level)})" for level in levels}
+    choices = " ".join(f"WHEN n_{level} <= {PATCH_SIGHTINGS} THEN {_block(level)}" for level in levels)
+    return define(summarise(crowd, ["widest", "area"], n="count(*)"), **totals).selectExpr(
+        "area", f"CASE {choices} ELSE area END AS block", f"ceil(n / {PATCH_SIGHTINGS}) AS n_patches"
+    )

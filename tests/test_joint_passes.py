@@ -2,9 +2,12 @@
 
 import re
 
-from starloom.calibration import joint, patches
+import pytest
+
+from starloom.calibration import distortion, joint, patches
 from starloom.calibration.observations import Observations
 from starloom.plans.lineage import stash
+from tests.test_tile_plans import shuffled_columns
 
 
 def test_passes_neither_shuffle_nor_store_the_detections_again(spark, sample_dir, monkeypatch):
@@ -37,3 +40,37 @@ def test_a_crowded_area_is_dealt_out_without_parting_an_object(spark, monkeypatc
     assert sum(sizes) == 10_000 and max(sizes) < 1000 and laid_out.n_tasks >= 40
     assert laid_out.sightings.select("patch", "object_id").distinct().count() == 2000
     assert laid_out.deal(spark.range(5).toDF("exposure_id")).count() == 5 * len(sizes)
+
+
+def test_small_exposures_of_a_crowded_field_visit_few_patches(spark, monkeypatch):
+    monkeypatch.setattr(patches, "PATCH_SIGHTINGS", 500)
+    ra, dec = "40 + exposure_id % 20 / 10 + id % 7 / 700", "10 + exposure_id DIV 20 / 10 + id % 11 / 1100"
+    sightings = spark.range(20_000).selectExpr(
+        "id DIV 50 AS exposure_id", "id AS object_id", f"{patches.area_at(ra, dec)} AS area"
+    )
+    laid_out = patches.Patches.of(sightings, ["object_id"])
+    sizes = [row["count"] for row in laid_out.sightings.groupBy("patch").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
+    assert laid_out.visits.count() < 1.5 * 400
+
+
+def test_equations_are_shuffled_only_for_exposures_in_several_patches(spark, capsys, monkeypatch):
+    moved = set()
+
+    def watched_stash(frame):
+        moved.update(shuffled_columns(frame, capsys))
+        return stash(frame)
+
+    monkeypatch.setattr(distortion, "stash", watched_stash)
+    ties = spark.range(400).selectExpr(
+        *("id % 4 AS exposure_id", "'g' AS band", "'run' AS qrunid", "sin(id) AS p", "cos(id * id) AS q"),
+        *("exposure_id > 0 AS in_one_patch", "if(in_one_patch, exposure_id, id % 3) AS patch"),
+        *("exposure_id + p * p AS dx", "2 * q AS dy"),
+        *(f"0D AS {vector}_{axis}" for vector in ("x", "y", "move") for axis in joint.AXES),
+    )
+    equations = joint._equations(joint.checkpoint_in_place(ties.repartition(4, "patch")))
+    assert equations._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    models = sorted(distortion.solve_models(equations).collect())
+    assert [row.exposure_id for row in models] == [0, 1, 2, 3] and "affine" not in moved
+    for number, model in models:
+        assert model == pytest.approx([number, 0, 0, 1, *[0] * 6, 0, 0, 2, *[0] * 7], abs=1e-9)
