@@ -64,12 +64,17 @@ def sky_maps(strip: Strip) -> tuple[np.ndarray, np.ndarray]:
     """The background and sigma of each pixel's own mesh."""
     background, sigma = np.zeros((2, *strip.values.shape))
     for _, _, window in strip.meshes():
-        present = _sorted_present(strip.values[window])
-        if len(present):
-            _, background[window], sigma[window] = _robust_level(present)
+        if level := sky_level(strip.values[window]):
+            background[window], sigma[window] = level
     return background, sigma
 
 
+def sky_level(values: np.ndarray) -> tuple[float, float] | None:
+    """The background and sigma of one mesh, if it has pixels."""
+    present = _sorted_present(values)
+    return _robust_level(present)[1:] if len(present) else None
+
+
 def _mesh_rows(estimate: Estimator, with_signals: bool, strip: Strip) -> dict[str, list]:
     columns = defaultdict(list)
     for mesh_x, mesh_y, window in strip.meshes():

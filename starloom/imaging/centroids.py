@@ -46,7 +46,10 @@ def centroid_errors(strips: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS)
 def refine_pixel_rows(pixels: DataFrame, images: DataFrame, max_gathered: int = MAX_GATHERED_PIXELS) -> DataFrame:
     """Position and errors of any objects, given as rows that list `pixels` beside their n_pixels, centroid and axes."""
     measures = [*KEY, "x", "y", "semi_major", "semi_minor"]
-    small = summarise(pixels.where(f"n_pixels <= {max_gathered}"), measures, pixels="flatten(collect_list(pixels))")
+    lists = pixels.where(f"n_pixels <= {max_gathered}")
+    # Most objects come as a single list, which needs no shuffle.
+    gathered = summarise(lists.where("size(pixels) < n_pixels"), measures, pixels="flatten(collect_list(pixels))")
+    small = lists.where("size(pixels) = n_pixels").select(*measures, "pixels").union(gathered)
     large = pixels.where(f"n_pixels > {max_gathered}").selectExpr(*measures, "explode(pixels) AS pixel")
     return _with_errors(small, None if large.isEmpty() else stash(large), images)
 

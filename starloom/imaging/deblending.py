@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import double
-from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels, touching_pairs
+from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, sources_with_pixels, split_off_whole, touching_pairs
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.operators.components import unite, with_component
 from starloom.operators.near import plane_join
@@ -56,6 +56,15 @@ def assign_pixels(
     return assigned.union(summarise(parts, [*PART, "mesh"], pixels="collect_list(pixel)").drop("mesh"))
 
 
+def assign_unranked(segmented: DataFrame, max_gathered: int, settings: ExtractionSettings) -> DataFrame:
+    """As `assign_pixels`, where source_no need only be unique in its image.
+
+    Only the sources that touch a strip border or are huge are shuffled. The others are split where they were found.
+    """
+    whole, rest = split_off_whole(segmented, max_gathered)
+    return _assign_in_tasks(whole, settings).union(assign_pixels(rest, max_gathered, settings))
+
+
 def _assign_in_tasks(sources: DataFrame, settings: ExtractionSettings) -> DataFrame:
     """As `assign_pixels`, for sources that list their pixels."""
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.numbers import double
 from starloom.imaging import centroids, cleaning, deblending, photometry
-from starloom.imaging.background import signal_tiles
 from starloom.imaging.segmentation import MAX_GATHERED_PIXELS, SATURATED_FLAG, TRUNCATED_FLAG, segment, with_shape
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
-from starloom.imaging.strips import STRIP_COLUMNS, STRIP_PIXELS, cut_strips
+from starloom.imaging.strips import STRIP_COLUMNS, STRIP_PIXELS, cut_strips, strips_in_place
 from starloom.plans.joins import join_back
 from starloom.plans.lineage import checkpoint, release, stash
 from starloom.plans.steps import define, summarise
@@ -37,7 +36,7 @@ def extract_sources(
     strips = cut_strips(images, strip_pixels, settings.mesh_size).select(*STRIP_COLUMNS, *IMAGE_COLUMNS)
     segmented = segment(strips, with_pixels=True, settings=settings)
     headers = stash(segmented.where("first_y = 1").select("path", *IMAGE_COLUMNS))
-    assigned = deblending.assign_pixels(segmented, max_gathered, settings)
+    assigned = deblending.assign_unranked(segmented, max_gathered, settings)
     pixels = checkpoint(assigned.withColumnRenamed("source_no", "parent_no"))
     release(segmented)
 
@@ -49,7 +48,8 @@ def extract_sources(
     release(pixels, parts)
 
     places = centroids.refine_pixel_rows(owned, headers, max_gathered)
-    light = photometry.kron_fluxes(survivors, signal_tiles(strips), settings, owned.select(*SOURCE, "pixels"))
+    unmoved = strips_in_place(images, strip_pixels, settings.mesh_size)
+    light = photometry.kron_fluxes(survivors, unmoved, settings, owned.select(*SOURCE, "pixels"))
     measured = survivors.join(places, SOURCE).join(light.select(*SOURCE, "flux_auto", "fluxerr_auto"), SOURCE)
     return measured.selectExpr(
         *(*SOURCE, "n_pixels", "x AS x_image", "y AS y_image", "xwin AS xwin_image", "ywin AS ywin_image"),

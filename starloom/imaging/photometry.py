@@ -13,6 +13,7 @@ from starloom.imaging.background import signal_tiles
 from starloom.imaging.segmentation import measure_sources, segment
 from starloom.imaging.settings import DEFAULTS, ExtractionSettings
 from starloom.imaging.strips import MESH_SIZE, STRIP_COLUMNS
+from starloom.imaging.tiles import TILE, partitioned_tiles
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint_in_place, stash
 from starloom.plans.session import task_count
@@ -26,7 +27,6 @@ PROFILE_RADIUS = 6
 # Tiles are stored in partitions of about this many pixels.
 TASK_PIXELS = 8_000_000
 
-TILE = ["path", "mesh_x", "mesh_y"]
 TILE_SIGNAL = "nanvl(get(signals, (pixel_y - tile_y) * tile_width + pixel_x - tile_x), NULL)"
 CIRCLE = {"x2": "1D", "y2": "1D", "xy": "0D", "radius": f"{APERTURE_DIAMETER} / 2"}
 ELLIPSE_COLUMNS = ("naxis1", "naxis2", "x", "y", "x2", "y2", "xy")
@@ -58,13 +58,13 @@ def forced_photometry(images: DataFrame, strips: DataFrame, catalog: Catalog) ->
 
 def kron_photometry(strips: DataFrame) -> DataFrame:
     """The total light of every source, in an ellipse that scales with the mean radius of that light (Kron 1980)."""
-    return kron_fluxes(ellipses(strips), signal_tiles(strips))
+    return kron_fluxes(ellipses(strips), strips)
 
 
 def kron_fluxes(
-    sources: DataFrame, tiles: DataFrame, settings: ExtractionSettings = DEFAULTS, owned: DataFrame | None = None
+    sources: DataFrame, strips: DataFrame, settings: ExtractionSettings = DEFAULTS, owned: DataFrame | None = None
 ) -> DataFrame:
-    """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the tiles of their images.
+    """The same for given sources (path, source_no, `ELLIPSE_COLUMNS`) on the strips of their images.
 
     Given lists of the `pixels` (x, y) that are `owned` by each source, neighbours are masked: their pixels take
     the signal opposite the centroid, or 0 where that is outside the image, missing or a neighbour's too.
@@ -73,9 +73,9 @@ def kron_fluxes(
     sources = stash(sources.selectExpr("path", "source_no", *ELLIPSE_COLUMNS, "monotonically_increasing_id() AS key"))
     images = sources.select("path", "naxis1", "naxis2").distinct()
     n_pixels = images.selectExpr("coalesce(sum(bigint(naxis1) * naxis2), 0)").first()[0]
-    n_tasks = task_count(tiles.sparkSession, n_pixels, TASK_PIXELS)
+    n_tasks = task_count(strips.sparkSession, n_pixels, TASK_PIXELS)
     # The tiles are shuffled this once. From then on apertures and mirror images come to them.
-    tiles = tiles.repartition(n_tasks, *TILE)
+    tiles = partitioned_tiles(strips, n_tasks)
     if owned is not None:
         tiles = _with_owners(tiles, owned, settings.mesh_size, n_tasks)
     tiles = checkpoint_in_place(tiles.sortWithinPartitions(*TILE))

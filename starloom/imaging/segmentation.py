@@ -17,7 +17,7 @@ from starloom.imaging.strips import STRIP_COLUMNS, Strip, per_strip
 from starloom.operators.components import unite, with_component
 from starloom.plans.joins import shuffled
 from starloom.plans.lineage import checkpoint, stash
-from starloom.plans.steps import Sql, define, spread, summarise
+from starloom.plans.steps import Sql, define, redefine, spread, summarise
 
 # The largest source whose pixels are brought together in one task.
 MAX_GATHERED_PIXELS = 100_000
@@ -95,6 +95,18 @@ def sources_with_pixels(
     return small, stash(define(pixels, pixel_id="monotonically_increasing_id()"))
 
 
+def split_off_whole(segmented: DataFrame, max_gathered: int) -> tuple[DataFrame, DataFrame]:
+    """The sources that are one fragment of at most `max_gathered` pixels, and the strips with their other fragments.
+
+    Such a source lists its `pixels` without a shuffle. Its source_no is negative, and only tells it from the
+    other sources of its image.
+    """
+    is_whole = f"size(fragment.seam) = 0 AND fragment.size <= {max_gathered}"
+    whole = segmented.selectExpr("path", "explode(fragments) AS fragment").where(f"{is_whole} AND fragment.flux > 0")
+    rest = redefine(segmented, fragments=f"filter(fragments, fragment -> NOT ({is_whole}))")
+    return whole.selectExpr("path", "-1 - fragment.first_pixel AS source_no", "fragment.pixels"), rest
+
+
 def touching_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of all pairs of distinct pixels that share a side or a corner."""
     stride = int(x.max()) + 2

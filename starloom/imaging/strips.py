@@ -64,6 +64,13 @@ def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS, mesh_size: i
     An image with a fault keeps one row, whose strip is null. Pixels are shuffled only if the input is too
     small to have more tasks than there are cores; a large archive is worked on where it is read.
     """
+    strips = strips_in_place(images, strip_pixels, mesh_size)
+    is_spread = images.select("path").rdd.getNumPartitions() > task_slots(images.sparkSession)
+    return strips if is_spread else strips.repartition("path", "first_y")
+
+
+def strips_in_place(images: DataFrame, strip_pixels: int = STRIP_PIXELS, mesh_size: int = MESH_SIZE) -> DataFrame:
+    """As `cut_strips`, in the tasks that read the images, for a caller that shuffles the pixels by a key of its own."""
     sized = define(
         images,
         strip_rows=f"if(fault IS NULL, int(greatest({strip_pixels // mesh_size} DIV naxis1, 1)) * {mesh_size}, 1)",
@@ -79,9 +86,7 @@ def cut_strips(images: DataFrame, strip_pixels: int = STRIP_PIXELS, mesh_size: i
             substring(content, int(data_offset + _skipped * _row_bytes + 1),
                       int((least(_last_y + 1, naxis2) - _skipped) * _row_bytes)) AS data), NULL)""",
     )
-    strips = strips.drop("content", "strip_rows")
-    is_spread = images.select("path").rdd.getNumPartitions() > task_slots(images.sparkSession)
-    return strips if is_spread else strips.repartition("path", "first_y")
+    return strips.drop("content", "strip_rows")
 
 
 def per_strip(kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -> Column:
@@ -89,11 +94,19 @@ def per_strip(kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -
 
     The strip's header holds the size of the image and the values of `header_columns`.
     """
+    strip = F.col("strip")
+    for name in header_columns:
+        strip = strip.withField(name, F.col(name))
+    return per_value(lambda header: kernel(_decode(header)), fields, strip)
+
+
+def per_value(kernel: Callable[[dict], Mapping[str, ArrayLike]], fields: str, structs: Column) -> Column:
+    """As `per_strip`, for any column of structs, which `kernel` gets as they are. A null gives an empty list."""
     row_type = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(row_type))
 
-    def rows_of(strip: pa.StructScalar) -> pa.Array:
-        columns = kernel(_decode(strip.as_py())) if strip.is_valid else {}
+    def rows_of(value: pa.StructScalar) -> pa.Array:
+        columns = kernel(value.as_py()) if value.is_valid else {}
         arrays = [pa.array(columns.get(field.name, []), field.type) for field in arrow_fields]
         rows = pa.StructArray.from_arrays(arrays, fields=arrow_fields)
         return pa.ListArray.from_arrays([0, len(rows)], rows)
@@ -102,10 +115,7 @@ def per_strip(kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -
         for batch in batches:
             yield from _gathered(map(rows_of, batch))
 
-    strip = F.col("strip")
-    for name in header_columns:
-        strip = strip.withField(name, F.col(name))
-    return F.arrow_udf(run, ArrayType(row_type))(strip)
+    return F.arrow_udf(run, ArrayType(row_type))(structs)
 
 
 def strip_rows(strips: DataFrame, kernel: Kernel, fields: str, header_columns: Sequence[str] = ()) -> DataFrame:
@@ -113,6 +123,19 @@ def strip_rows(strips: DataFrame, kernel: Kernel, fields: str, header_columns: S
     return strips.select("*", F.inline(per_strip(kernel, fields, header_columns))).drop("strip")
 
 
+def stored_rows(strip: Mapping) -> np.ndarray:
+    """The pixels of a strip and of the rows above and below it, as the file stores them."""
+    return np.frombuffer(strip["data"], PIXEL_TYPES[strip["bitpix"]]).reshape(-1, strip["naxis1"])
+
+
+def pixel_values(stored: np.ndarray, header: Mapping) -> np.ndarray:
+    """Scale stored pixels as their header says. Those that are not finite become NaN."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        values = header["bzero"] + header["bscale"] * stored.astype(np.float64)
+    values[~np.isfinite(values)] = np.nan
+    return values
+
+
 def _gathered(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Join the results of small strips into batches of a few megabytes."""
     waiting, size = [], 0
@@ -127,10 +150,8 @@ def _gathered(results: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _decode(header: dict) -> Strip:
-    stored = np.frombuffer(header.pop("data"), PIXEL_TYPES[header["bitpix"]]).reshape(-1, header["naxis1"])
-    with np.errstate(invalid="ignore", over="ignore"):
-        values = header["bzero"] + header["bscale"] * stored.astype(np.float64)
-    values[~np.isfinite(values)] = np.nan
+    values = pixel_values(stored_rows(header), header)
+    del header["data"]
     framed = np.full((header["last_y"] - header["first_y"] + 3, header["naxis1"] + 2), np.nan)
     top = int(header["first_y"] == 1)
     framed[top : top + len(values), 1:-1] = values
