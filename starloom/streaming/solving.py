@@ -1,8 +1,10 @@
 """Answering region requests and solving pointings as their inputs arrive.
 
-The stars come from a stored layout, of which each batch reads only the partitions that it touches.
+The stars come from a stored layout, of which a search reads only the partitions that it touches.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.calibration.files import solve_images
@@ -48,7 +50,10 @@ class ExposureShifts(StreamJob):
     """Keeps each exposure's pointing solution current while its detections trickle in.
 
     A stored solution is a count, means and scatters, which merge exactly with those of new pairs. A
-    batch therefore reads and upserts only the exposures that it touches, and never old detections.
+    batch therefore reads and upserts only the solutions that it touches, and never old detections.
+
+    Exposures and stars must not change while the job exists. Batches that touch most exposures would all
+    find much the same stars, so they share one search. Any other batch searches only under its own exposures.
     """
 
     inputs = ("detections",)
@@ -65,13 +70,37 @@ class ExposureShifts(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         detections = self.detach(batch)
-        frames = checkpoint(checked_frames(self.exposures.join(detections.select(KEY).distinct(), KEY)))
-        stars = self.layout.search(frame_discs(frames, KEY)).nearby()
+        touched = checkpoint(detections.select(KEY).distinct())
+        if 2 * touched.count() > self._n_exposures:
+            self._upsert(detections, self._all_frames, self._all_stars, batch_id)
+        else:
+            frames = checkpoint(checked_frames(self.exposures.join(touched, KEY)))
+            self._upsert(detections, frames, self._stars_under(frames), batch_id)
+            release(frames)
+        release(touched)
+
+    @cached_property
+    def _n_exposures(self) -> int:
+        return self.exposures.count()
+
+    @cached_property
+    def _all_frames(self) -> DataFrame:
+        return checkpoint(checked_frames(self.exposures))
+
+    @cached_property
+    def _all_stars(self) -> DataFrame:
+        return checkpoint(self._stars_under(self._all_frames))
+
+    def _stars_under(self, frames: DataFrame) -> DataFrame:
+        nearby = self.layout.search(frame_discs(frames, KEY)).nearby()
+        return nearby.select("source_id", "ra", "dec", "phot_g_mean_flux", "phot_g_mean_mag")
+
+    def _upsert(self, detections: DataFrame, frames: DataFrame, stars: DataFrame, batch_id: int) -> None:
         pairs = match_stars(locate(detections, frames, KEY), stars, KEY)
         added = checkpoint(summarise(pairs, [KEY], **RESIDUAL_SUMMARY, last_extracted_at="max(extracted_at)"))
         parts = added.unionByName(self.results.read(before=batch_id, matching=added))
         self.results.write(_pooled(parts), batch_id)
-        release(frames, added)
+        release(added)
 
 
 class ImageCalibration(StreamJob):

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from starloom.catalog.layout import scratch_layout
+from starloom.catalog.layout import SkyLayout, scratch_layout
 from starloom.catalog.plain_sql import STAR_COUNTS_PER_REGION
 from starloom.sources.tables import SCHEMAS, read_table, table_path
 from starloom.streaming import plain_sql
@@ -56,6 +56,40 @@ def test_a_crash_between_storing_and_committing_doubles_nothing(spark, odd_dir,
     assert_same_rows(restarted.result(), sql_rows(odd_dir, sql), key)
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The exposures of each search of a layout."""
+    searched, search = [], SkyLayout.search
+
+    def recording(layout, discs):
+        searched.append({row.exposure_id for row in discs.collect()})
+        return search(layout, discs)
+
+    monkeypatch.setattr(SkyLayout, "search", recording)
+    return searched
+
+
+def test_only_batches_that_touch_most_exposures_share_a_star_search(spark, odd_dir, tmp_path, searches):
+    expected = sql_rows(odd_dir, plain_sql.SHIFT_PER_EXPOSURE)
+    solved = sorted(row["exposure_id"] for row in expected)
+    detections = read_table(spark, odd_dir, "detections")
+    exposures = fixed_input(spark, odd_dir, "exposures").join(detections, "exposure_id", "left_semi")
+    job = ExposureShifts(spark, f"{tmp_path}/in", f"{tmp_path}/out", exposures, fixed_input(spark, odd_dir, "stars"))
+
+    detections.where(f"exposure_id = {solved[0]}").write.parquet(f"{tmp_path}/in/detections")
+    job.catch_up()
+    assert searches == [{solved[0]}]
+
+    assert_same_rows(job.replay(odd_dir, n_deliveries=2), expected, "exposure_id")
+    assert len(searches) == 2 and searches[1] >= set(solved)
+
+
+def test_no_exposures_give_no_shifts(spark, odd_dir, tmp_path):
+    exposures = spark.createDataFrame([], SCHEMAS["exposures"])
+    job = ExposureShifts(spark, f"{tmp_path}/in", f"{tmp_path}/out", exposures, fixed_input(spark, odd_dir, "stars"))
+    assert job.replay(odd_dir, n_deliveries=1).collect() == []
+
+
 def test_invalid_requests_are_set_aside_once(spark, odd_dir, tmp_path):
     job = ConeCounts(spark, f"{tmp_path}/in", f"{tmp_path}/out", fixed_input(spark, odd_dir, "stars"))
     job.replay(odd_dir, n_deliveries=2)
