@@ -6,6 +6,9 @@ Each window of words has an *anchor*, the smallest hash of the short phrases in
 in the shard of that anchor, and a document is streamed to each shard only as far as its fragments belong there.
 A fragment whose anchor occurs nowhere else can match nothing and stays at home. Hashes only route: matches are
 found on the words themselves.
+
+Words are the bulk of every shuffle that has them. The documents are therefore shuffled once and joined where they
+then lie, and of all the copies of a fragment only one sends its words to the shard.
 """
 
 from collections.abc import Iterator
@@ -20,8 +23,8 @@ from starloom.llm.batches import annotate, binary_array, offsets_of, on_all_core
 from starloom.llm.fm_index import END, FmIndex
 from starloom.llm.words import Words
 from starloom.plans.joins import shuffled
-from starloom.plans.lineage import release, stash
-from starloom.plans.session import task_slots
+from starloom.plans.lineage import STASH_SETTINGS, checkpoint_in_place, release, stash
+from starloom.plans.session import settings, task_slots
 from starloom.plans.steps import define, summarise
 
 MIN_WORDS = 13
@@ -33,8 +36,9 @@ DOCUMENT = ["doc_id", "variant"]
 VARIANT = "hash(text) AS variant"
 SPANS = "array<struct<first: int, end: int>>"
 
-# A fragment's matches return to all its copies under these two independent hashes, and not with its words.
+# A fragment's copies are merged, and get its matches, under these two independent hashes and not by their words.
 FRAGMENT = ["route", "tag"]
+TAG = "xxhash64(words)"
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -48,48 +52,81 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int
     repeated rows are treated alike. A row without doc_id is neither earlier nor later than any other. Texts of
     any length are read whole, and an empty table gives an empty result.
     """
-    spans = repeated_spans(docs, min_words, shard_words)
-    rows = docs.drop("removed_spans").selectExpr("struct(*) AS row", "bigint(doc_id) AS doc_id", VARIANT)
+    _check_length(min_words)
+    stored = _by_document(docs.drop("removed_spans"))
+    spans = repeated_spans(docs, min_words, shard_words, stored)
+    rows = stored.toDF("row", *DOCUMENT)
     marked = rows.join(shuffled(spans), DOCUMENT, "left").selectExpr("row.*", "spans AS removed_spans")
     fields = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
     return annotate(marked, _cut, fields, inputs=("binary(text)", "removed_spans"))
 
 
-def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """The doc_id, variant and possibly overlapping word `spans` of each document that repeats an earlier one."""
-    if not 0 < min_words < 2**15:
-        raise ValueError(f"A repeat needs between 1 and 32,767 words, not {min_words}.")
+def repeated_spans(
+    docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int = SHARD_WORDS, stored: DataFrame | None = None
+) -> DataFrame:
+    """The doc_id, variant and possibly overlapping word `spans` of each document that repeats an earlier one.
+
+    A caller that has already `stored` the rows by document saves their shuffle by passing them.
+    """
+    _check_length(min_words)
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", VARIANT, "binary(text) AS text")
     shard_fragments = max(1, shard_words // (2 * min_words))
-    places = _shared_places(texts, min_words, crowd=max(2, shard_fragments // 16))
-    cut_out = texts.join(shuffled(places), DOCUMENT).mapInArrow(
-        partial(_fragments, min_words), "doc_id bigint, variant int, first int, route bigint, words binary"
+    anchors = on_all_cores(texts).mapInArrow(
+        partial(_anchors, min_words), "doc_id bigint, variant int, first int, n_windows int, anchor bigint"
     )
-    fragments = stash(define(cut_out, tag="xxhash64(words)"))
-    release(places)
-    matches = stash(_matches(fragments, min_words, shard_fragments))
+    shared = stash(_shared_anchors(anchors, crowd=max(2, shard_fragments // 16)))
+    rows = _by_document(docs.select("doc_id", "text")) if stored is None else stored
+    in_place = rows.selectExpr("id AS doc_id", "variant", "binary(row.text) AS text").dropDuplicates(DOCUMENT)
+    cut_out = in_place.join(shuffled(_shared_places(anchors, shared)), DOCUMENT).mapInArrow(
+        partial(_fragments, min_words), "doc_id bigint, variant int, first int, n_words int, route bigint, words binary"
+    )
+    fragments = stash(define(cut_out, tag=TAG).drop("words"))
+    release(shared)
+    matches = stash(_matches(fragments, in_place, min_words, shard_fragments))
+    if stored is None:
+        release(rows)
     found = fragments.join(shuffled(matches), FRAGMENT).where("(doc_id > first_holder) = for_later_holders")
     spans = stash(summarise(found, DOCUMENT, spans="collect_set(struct(first + start AS first, first + stop AS end))"))
     release(fragments, matches)
     return spans
 
 
-def _shared_places(texts: DataFrame, min_words: int, crowd: int) -> DataFrame:
-    """Per document, the `places` of the fragments whose anchor occurs again, and whether it draws a crowd."""
-    anchors = on_all_cores(texts).mapInArrow(
-        partial(_anchors, min_words), "doc_id bigint, variant int, first int, n_windows int, anchor bigint"
-    )
-    counts = anchors.groupBy("anchor").count()
-    shared = stash(counts.where("count > 1").selectExpr("anchor", f"count > {crowd} AS crowded"))
+def _check_length(min_words: int) -> None:
+    if not 0 < min_words < 2**15:
+        raise ValueError(f"A repeat needs between 1 and 32,767 words, not {min_words}.")
+
+
+def _by_document(docs: DataFrame) -> DataFrame:
+    """Store each `row` partitioned and sorted by `id` and `variant`, so that no join on these moves it again."""
+    with settings(docs.sparkSession, STASH_SETTINGS):
+        # A checkpoint forgets a partitioning on a column that is merely aliased to its own name.
+        rows = docs.selectExpr("struct(*) AS row", "bigint(doc_id) AS id", VARIANT)
+        return checkpoint_in_place(rows.repartition("id", "variant").sortWithinPartitions("id", "variant"))
+
+
+def _shared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
+    """The anchors that occur more than once, and whether each draws a crowd."""
+    return anchors.groupBy("anchor").count().where("count > 1").selectExpr("anchor", f"count > {crowd} AS crowded")
+
+
+def _shared_places(anchors: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per document, the `places` of the fragments whose anchor is shared."""
     found = anchors.join(shuffled(shared), "anchor")
-    places = stash(summarise(found, DOCUMENT, places="collect_set(struct(first, n_windows, anchor, crowded))"))
-    release(shared)
-    return places
+    return summarise(found, DOCUMENT, places="collect_set(struct(first, n_windows, anchor, crowded))")
 
 
-def _matches(fragments: DataFrame, min_words: int, shard_fragments: int) -> DataFrame:
+def _distinct_fragments(fragments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct fragment with its first and last holder, and its words as cut from the first."""
+    merged = summarise(fragments, FRAGMENT, copy="min(struct(doc_id, variant, first, n_words))", last="max(doc_id)")
+    firsts = merged.select("copy.*", "route", "last")
+    places = summarise(firsts, DOCUMENT, places="collect_list(struct(first, n_words, route, last))")
+    schema = "first_holder bigint, last_holder bigint, route bigint, words binary"
+    return texts.join(shuffled(places), DOCUMENT).mapInArrow(_first_copies, schema)
+
+
+def _matches(fragments: DataFrame, texts: DataFrame, min_words: int, shard_fragments: int) -> DataFrame:
     """Search each distinct fragment in its shard, so that a passage with a million copies is indexed once."""
-    distinct = summarise(fragments, [*FRAGMENT, "words"], first_holder="min(doc_id)", last_holder="max(doc_id)")
+    distinct = _distinct_fragments(fragments, texts)
     n_shards = max(task_slots(fragments.sparkSession), -(-fragments.count() // shard_fragments))
     sharded = define(distinct, shard=f"pmod(xxhash64(route), {n_shards})")
     n_tasks = max(task_slots(fragments.sparkSession), n_shards // 8)
@@ -98,7 +135,7 @@ def _matches(fragments: DataFrame, min_words: int, shard_fragments: int) -> Data
         return _search_shard(min_words, shard.combine_chunks())
 
     schema = "route bigint, tag bigint, first_holder bigint, for_later_holders boolean, start int, stop int"
-    return sharded.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(search, schema)
+    return define(sharded.repartition(n_tasks, "shard"), tag=TAG).groupBy("shard").applyInArrow(search, schema)
 
 
 def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +175,22 @@ def _fragments(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _with_columns(
             batch.select(DOCUMENT).take(text_of[place]),
             first=firsts.astype(np.int32),
+            n_words=(ends - starts).astype(np.int32),
             route=routes,
             words=pa.array(words.phrases(starts, ends), pa.binary()),
         )
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        words, text_of = Words(batch["text"]), pc.list_parent_indices(batch["places"]).to_numpy()
+        firsts, n_words, routes, last_holders = (field.to_numpy() for field in batch["places"].flatten().flatten())
+        starts = words.first[text_of] + firsts
+        phrases = pa.array(words.phrases(starts, starts + n_words), pa.binary())
+        columns = [batch["doc_id"].take(text_of), last_holders, routes, phrases]
+        yield pa.record_batch(columns, names=["first_holder", "last_holder", "route", "words"])
+
+
 def _search_shard(min_words: int, shard: pa.Table) -> pa.Table:
     """Index a shard's fragments, stream them through the index, and report their maximal long matches.
 

@@ -1,13 +1,15 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
+from starloom.llm import substrings
 from starloom.llm.batches import offsets_of
 from starloom.llm.fm_index import END, FmIndex
 from starloom.llm.plain_sql import WORDS_LEFT_AFTER_REPEATS
 from starloom.llm.queries import repeated_passages
-from starloom.llm.substrings import remove_repeats
+from starloom.llm.substrings import remove_repeats, repeated_spans
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -64,3 +66,42 @@ def test_odd_rows_and_crowded_passages_over_many_shards(spark, width):
     for row in found:
         assert sum(span["end"] - span["first"] for span in row["removed_spans"]) == row["n_removed"]
         assert row["n_removed"] or (row["doc_id"], row["text"]) in rows
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The plan, columns and number of rows of each intermediate table."""
+    seen, stash = [], substrings.stash
+
+    def recording(frame):
+        stored = stash(frame)
+        seen.append((plan_of(frame), frame.columns, stored.count()))
+        return stored
+
+    monkeypatch.setattr(substrings, "stash", recording)
+    return seen
+
+
+def plan_of(frame):
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def test_no_join_shuffles_texts_and_words_are_shuffled_once(spark, steps):
+    cleaned = remove_repeats(corpus.documents(spark, [(n, corpus.prose(n % 3, 40)) for n in range(9)]))
+    plans = "".join([*(plan for plan, _, _ in steps), plan_of(cleaned)])
+    shuffles = re.findall(r"\) \w*Exchange\nInput .*", plans)
+    assert not [columns for columns in shuffles if re.search(r"\b(text|row)#", columns)]
+    assert len([columns for columns in shuffles if re.search(r"\bwords#", columns)]) == 1
+    assert {row.doc_id: row.n_removed for row in cleaned.collect()} == {n: 40 * (n >= 3) for n in range(9)}
+
+
+def test_repeated_rows_of_a_first_holder_are_searched_once(spark, steps):
+    passage, others = corpus.prose("passage", 13), [(None, None), (3, None), (4, "")]
+    rows = [(1, passage)] * 50 + [(2, passage)] * 2 + [(None, passage), *others]
+    found = repeated_spans(corpus.documents(spark, rows)).collect()
+    assert [(row.doc_id, row.spans) for row in found] == [(2, [(0, 13)])]
+    assert [n_rows for _, columns, n_rows in steps if "for_later_holders" in columns] == [1]
+
+
+def test_empty_table(spark):
+    assert remove_repeats(corpus.documents(spark, [])).collect() == []
