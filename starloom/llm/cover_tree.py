embedding_groups (op3): rule vectors out cheaply before comparing them

Symptom: grouping 51,282 vectors took 2,125 CPU seconds per GB.
Evidence: comparing blocks took 26 task seconds, in full double-precision products and one small step per point near a cluster; finding equal directions took 6, in a sort and join on whole vectors.
Fix: the cover tree screens node pairs with safe single-precision bounds and opens a node once for all its partners, while double precision still decides every link. Only vectors whose hash repeats are merged, and points are not shuffled to meet a few centres.
Effect: at 0.6 GB of input CPU 299 -> 235 s, shuffle 0.36 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 137 -> 113 MB; at 6 GB of input CPU 8354 -> 4459 s, shuffle 8.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 19.35 -> 18.96 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 0.6 GB of input CPU 325 -> 297 s, shuffle 0.37 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.61 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 137 -> 107 MB.

@@ -18,6 +18,9 @@ SLACK = 1e-6
 NET_CHUNK = 256
 PAIRS_AT_ONCE = 1 << 20
 
+# With fewer nodes than this on either side, screening their pairs costs more than it can save.
+MIN_SCREENED = 256
+
 
 def chord(cosine: float) -> float:
     """The distance between unit vectors with this cosine."""
@@ -121,22 +124,12 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
     reach, pending = chord(min_cosine), [(np.array([0]), np.array([0]))]
     while pending:
         ours, theirs = (tree.children(nodes) for tree, nodes in zip((left, right), pending.pop()))
-        # |x - y| <= p + q, squared, is one matrix product of [x, p, 1] and [y, q, q**2 / 2].
-        q = right.radius[theirs]
-        targets = np.column_stack([right.points[right.first[theirs]], q, q**2 / 2])
-        for chunk in np.array_split(ours, min(len(ours), 1 + len(ours) * len(theirs) // PAIRS_AT_ONCE)):
-            p = left.radius[chunk] + reach + SLACK
-            products = np.column_stack([left.points[left.first[chunk]], p, np.ones_like(p)]) @ targets.T
-            rows, columns = np.divmod(np.flatnonzero(products >= (1 - p**2 / 2)[:, None]), len(theirs))
-            a, b = chunk[rows], theirs[columns]
-            cosines = products[rows, columns] - q[columns] * (p[rows] + q[columns] / 2)
+        for a, b, cosines in _near_pairs(left, right, ours, theirs, reach):
             farthest = np.sqrt(np.maximum(2 - 2 * cosines, 0)) + left.radius[a] + right.radius[b]
             single = (left.size[a] == 1) & (right.size[b] == 1)
             whole = np.where(single, cosines >= min_cosine, farthest <= reach - SLACK)
             yield a[whole], b[whole]
-            a, b = a[~(whole | single)], b[~(whole | single)]
-            nodes, starts = np.unique(a, return_index=True)
-            pending += zip(nodes[:, None], np.split(b, starts[1:]))
+            pending += _fans(a[~(whole | single)], b[~(whole | single)])
 
 
 def link_summary(left: CoverTree, right: CoverTree, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -157,3 +150,64 @@ def link_summary(left: CoverTree, right: CoverTree, min_cosine: float) -> tuple[
         np.add.at(linked, members, np.repeat(credit[nodes], tree.size[nodes]))
         roots = unite(roots, members, np.repeat(shift + tree.first[nodes], tree.size[nodes]))
     return linked, roots
+
+
+def _near_pairs(
+    left: CoverTree, right: CoverTree, ours: np.ndarray, theirs: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of these nodes that their radii do not rule out, with the cosine of their centres."""
+    # |x - y| <= p + q, squared, is one matrix product of [x, p, 1] and [y, q, q**2 / 2].
+    q = right.radius[theirs]
+    targets = np.column_stack([right.points[right.first[theirs]], q, q**2 / 2])
+    screen = _Screen(targets) if min(len(ours), len(theirs)) >= MIN_SCREENED else None
+    for chunk in np.array_split(ours, min(len(ours), 1 + len(ours) * len(theirs) // PAIRS_AT_ONCE)):
+        p = left.radius[chunk] + reach + SLACK
+        sources, bounds = np.column_stack([left.points[left.first[chunk]], p, np.ones_like(p)]), 1 - p**2 / 2
+        kept = screen.passing(sources, bounds) if screen else slice(None)
+        products = sources @ targets[kept].T
+        # A screen that lets most targets through saves nothing.
+        if 2 * products.shape[1] > len(theirs):
+            screen = None
+        rows, columns = np.divmod(np.flatnonzero(products >= bounds[:, None]), products.shape[1])
+        b = theirs[kept][columns]
+        yield chunk[rows], b, products[rows, columns] - right.radius[b] * (p[rows] + right.radius[b] / 2)
+
+
+class _Screen:
+    """Rules targets out by two cheap upper bounds on their products, both in single precision. It accepts no link."""
+
+    def __init__(self, targets: np.ndarray):
+        self.targets = targets.astype(np.float32)
+        self.folded = _fold(self.targets)
+        # No radius or reach exceeds 2, so the terms of a product add up to less than 12 in size.
+        self.error = 12 * (targets.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+    def passing(self, sources: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The targets whose product with some source may reach that source's bound."""
+        sources, bounds = sources.astype(np.float32), (bounds - self.error).astype(np.float32)[:, None]
+        kept = np.flatnonzero((_fold(sources) @ self.folded.T >= bounds).any(axis=0))
+        return kept[(sources @ self.targets[kept].T >= bounds).any(axis=0)]
+
+
+def _fold(rows: np.ndarray) -> np.ndarray:
+    """Replace the first half of each row by its length. No product of two rows gets smaller (Cauchy-Schwarz)."""
+    half = rows.shape[1] // 2
+    return np.column_stack([np.linalg.norm(rows[:, :half], axis=1), rows[:, half:]])
+
+
+def _fans(a: np.ndarray, b: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Group pairs of nodes into one node and all its partners. A pair goes with the node that has more of them."""
+    if not len(a):
+        return []
+    by_left = _n_occurrences(a) >= _n_occurrences(b)
+    return [*_partners(a[by_left], b[by_left]), *(fan[::-1] for fan in _partners(b[~by_left], a[~by_left]))]
+
+
+def _n_occurrences(nodes: np.ndarray) -> np.ndarray:
+    return np.bincount(nodes)[nodes]
+
+
+def _partners(nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    order = np.argsort(nodes, kind="stable")
+    distinct, starts = np.unique(nodes[order], return_index=True)
+    return zip(distinct[:, None], np.split(partners[order], starts[1:]))

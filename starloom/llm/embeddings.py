@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from starloom.llm.batches import annotate, offsets_of
 from starloom.llm.cover_tree import SLACK, CoverTree, chord, link_summary, linked_nodes, net, squared_distances
 from starloom.operators.components import with_component
-from starloom.plans.joins import join_back, shuffled
+from starloom.plans.joins import join_back, shuffled, split_by_group_size
 from starloom.plans.lineage import checkpoint, release, stash
 from starloom.plans.session import task_slots
 from starloom.plans.steps import define, first_row, suffixed, summarise, top_rows
@@ -110,16 +110,9 @@ def _traverse(vectors: DataFrame, min_cosine: float, block_points: int) -> Trave
         raise ValueError(f"The cosine threshold must lie between -1 and 1, not at {min_cosine}.")
     reach = chord(min_cosine)
     given = vectors.selectExpr("bigint(vec_id) AS vec_id", "if(vec_id IS NOT NULL, embedding, NULL) AS embedding")
-    units = checkpoint(
-        annotate(given, _normalise, "unit array<double>", ["cast(embedding AS array<double>)"], drop=["embedding"])
-    )
-    directions = summarise(units.dropna(), ["unit"], point="min(vec_id)", weight="count(*)")
-    points, levels = _grow(define(directions, node="xxhash64(size(unit))", path="array(node)"), block_points)
-    rows = join_back(units.dropna(), points.select("unit", "point"), ["unit"]).unionByName(
-        units.where("unit IS NULL"), allowMissingColumns=True
-    )
-    rows = stash(rows.drop("unit"))
-    release(units)
+    units = annotate(given, _normalise, "unit array<double>", ["cast(embedding AS array<double>)"], drop=["embedding"])
+    rows, points = _merge_directions(units)
+    points, levels = _grow(points, block_points)
 
     settled = []
     pairs = levels[0].selectExpr("node AS parent_a", "node AS parent_b")
@@ -140,13 +133,29 @@ def _traverse(vectors: DataFrame, min_cosine: float, block_points: int) -> Trave
     return top
 
 
+def _merge_directions(units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each row's point, and the points under their root nodes. Only vectors whose hash occurs again are compared."""
+    units = checkpoint(define(units, digest="xxhash64(unit)"))
+    alone, copies = split_by_group_size(units.dropna(), "digest", 1)
+    directions = alone.selectExpr("unit", "vec_id AS point", "1L AS weight")
+    rows = alone.selectExpr("vec_id", "vec_id AS point").union(units.where("unit IS NULL").selectExpr("vec_id", "NULL"))
+    if copies is not None:
+        merged = summarise(copies, ["digest", "unit"], point="min(vec_id)", weight="count(*)")
+        directions = directions.unionByName(merged.drop("digest"))
+        rows = rows.union(join_back(copies, merged, ["digest", "unit"]).select("vec_id", "point"))
+    stored = stash(rows), stash(define(directions, node="xxhash64(size(unit))", path="array(node)", parent="node"))
+    release(units)
+    return stored
+
+
 def _grow(points: DataFrame, block_points: int) -> tuple[DataFrame, list[DataFrame]]:
     """Split nodes until all are blocks. Returns the points and each level's nodes; a block is its own child."""
-    points, levels = stash(define(points, parent="node")), []
+    levels = []
     while True:
         draw = f"xxhash64(point, {len(levels)})"
         heads = first_row(points, ["node"], f"node = xxhash64(parent, point) DESC, {draw}")
-        centres = checkpoint(heads.selectExpr("node", "parent", "point", "unit AS centre"))
+        # With their true size known, few centres are broadcast and the points stay where they are.
+        centres = stash(heads.selectExpr("node", "parent", "point", "unit AS centre"))
         sizes = summarise(
             join_back(points, centres.select("node", "centre"), ["node"]),
             ["node"],

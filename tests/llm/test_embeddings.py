@@ -1,8 +1,10 @@
 import math
+import re
 
 import numpy as np
 import pytest
 
+from starloom.llm import cover_tree, embeddings
 from starloom.llm.cover_tree import CoverTree, chord, linked_nodes
 from starloom.llm.embeddings import _traverse, near_duplicate_vectors, similar_pairs
 from tests.llm import corpus
@@ -35,6 +37,57 @@ def test_dual_traversal_gives_each_pair_once(n_dimensions, cosine):
     assert np.array_equal(seen, points[:400] @ points[400:].T >= cosine)
 
 
+def linked_points(left, right, cosine):
+    return sorted(
+        (x, y)
+        for ours, theirs in linked_nodes(left, right, cosine)
+        for a, b in zip(ours[:, None], theirs[:, None])
+        for x in left.ids[left.members(a)]
+        for y in right.ids[right.members(b)]
+    )
+
+
+def unit_rows(rows):
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("n_dimensions", [64, 769])
+@pytest.mark.parametrize("n_close", [60, 600])
+def test_screening_leaves_close_calls_to_double_precision(n_dimensions, n_close, monkeypatch):
+    monkeypatch.setattr(cover_tree, "PAIRS_AT_ONCE", 250_000)
+    draw = np.random.default_rng(4)
+    ours, theirs = (unit_rows(draw.normal(size=(size, n_dimensions))) for size in (800, 600))
+    aside = unit_rows(theirs - (theirs * ours[:600]).sum(axis=1, keepdims=True) * ours[:600])
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (n_close, 1))
+    theirs[:n_close] = cosines * ours[:n_close] + np.sqrt(1 - cosines**2) * aside[:n_close]
+    assert linked_points(tree_of(ours, 0.9), tree_of(theirs, 0.9), 0.9) == [(n, n) for n in range(0, n_close, 2)]
+
+
+def test_many_points_near_one_cluster_are_compared_with_it_together():
+    draw, axis = np.random.default_rng(5), np.eye(201)[0]
+    around = 0.8 * axis + 0.6 * np.eye(201)[1:]
+    cluster = unit_rows(np.vstack([axis, axis + 0.02 * draw.normal(size=(20, 201)), -axis]))
+    trees = tree_of(around, 0.9), tree_of(cluster, 0.9)
+    for left, right in (trees, trees[::-1]):
+        assert len(list(linked_nodes(left, right, 0.9))) < 20
+
+
+def test_vectors_without_copies_are_not_shuffled_to_merge_or_measure_them(spark, monkeypatch):
+    plans, stash = [], embeddings.stash
+
+    def recording(frame):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+        return stash(frame)
+
+    monkeypatch.setattr(embeddings, "stash", recording)
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(50, 8)).tolist()))
+    top = _traverse(spark.createDataFrame(rows, SCHEMA), 0.9, 100)
+    assert sorted(map(tuple, top.rows.collect())) == [(n, n) for n in range(50)]
+    # Only the choice of centres moves vectors, one per node and task.
+    moving = [plan for plan in plans for _ in re.findall(r"\) Exchange\nInput .*\bunit#", plan)]
+    assert len(moving) == 1 and "row_number(), 1, Partial" in moving[0]
+
+
 def test_levels_are_nested_and_their_scales_halve():
     tree = tree_of(clustered(0, 500, 4), 0.9)
     for node in np.flatnonzero(tree.radius > 1e-5):
