@@ -17,6 +17,7 @@ from starloom.functions.numbers import finite
 from starloom.functions.paths import IMAGE_SUFFIX, has_suffix
 from starloom.functions.sphere import ARCSEC_PER_DEGREE
 from starloom.plans.lineage import checkpoint, release
+from starloom.plans.session import settings
 from starloom.plans.steps import define, summarise
 from starloom.sources.tables import SCHEMAS
 from starloom.streaming.job import StreamJob
@@ -79,6 +80,12 @@ class ExposureShifts(StreamJob):
             release(frames)
         release(touched)
 
+    def catch_up(self, files_per_batch: int | None = None) -> None:
+        # Spark closes a stopped run's state stores only on a timer, so those of quick runs would pile up.
+        single_batch = files_per_batch is None
+        with settings(self.spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"} if single_batch else {}):
+            super().catch_up(files_per_batch)
+
     @cached_property
     def _n_exposures(self) -> int:
         return self.exposures.count()

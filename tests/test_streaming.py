@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, repeated batches and late rows."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -84,10 +85,13 @@ def test_only_batches_that_touch_most_exposures_share_a_star_search(spark, odd_d
     assert len(searches) == 2 and searches[1] >= set(solved)
 
 
-def test_no_exposures_give_no_shifts(spark, odd_dir, tmp_path):
+def test_no_exposures_give_no_shifts_and_no_state_store_stays_open(spark, odd_dir, tmp_path):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    open_before = set(local.glob("StateStoreId*"))
     exposures = spark.createDataFrame([], SCHEMAS["exposures"])
     job = ExposureShifts(spark, f"{tmp_path}/in", f"{tmp_path}/out", exposures, fixed_input(spark, odd_dir, "stars"))
     assert job.replay(odd_dir, n_deliveries=1).collect() == []
+    assert set(local.glob("StateStoreId*")) <= open_before
 
 
 def test_invalid_requests_are_set_aside_once(spark, odd_dir, tmp_path):
